@@ -13,8 +13,12 @@ def literal(moment: datetime) -> str:
 
 
 def to_local(utc: str, zone: str) -> str:
-    """The wall-clock time in ``zone`` at a UTC time."""
-    return f"convert_timezone('UTC', '{zone}', {utc})"
+    """The wall-clock time in ``zone`` at a UTC time, in whole seconds.
+
+    ``convert_timezone`` gives the same, but parses both zone names again for every row.
+    """
+    shifted = f"from_utc_timestamp(timestamp_seconds({epoch_seconds(utc)}), '{zone}')"
+    return from_epoch_seconds(f"unix_seconds({shifted})")
 
 
 def seconds_between(start: str, end: str) -> str:
@@ -22,13 +26,17 @@ def seconds_between(start: str, end: str) -> str:
 
     ``timestampdiff`` would pass through the session's zone and move times in its skipped hour.
     """
-    return f"cast({end} - {start} as bigint)"
+    return f"cast(({end}) - ({start}) as bigint)"
 
 
 def epoch_seconds(time: str) -> str:
     return seconds_between(_EPOCH, time)
 
 
+def from_epoch_seconds(seconds: str) -> str:
+    return f"({_EPOCH} + cast({seconds} as interval second))"
+
+
 def epoch_micros(time: str) -> str:
     return f"cast(cast({time} - {_EPOCH} as decimal(20, 6)) * 1000000 as bigint)"
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchledger.functions import times
+from watchledger.operators.skew import lookup
 from watchledger.reconcile import linking
 from watchledger.reconcile.logs import Logs
 from watchledger.scratch import materialize
@@ -58,7 +59,7 @@ def learn_device_clock_drift(
         "rmse": "sqrt(avg(pow(time_diff - intercept - slope * days, 2)))",
     }
     return (
-        samples.join(lines, device)
+        lookup(samples, lines, device, "inner")
         .groupBy(device)
         .agg(
             F.expr("count(*) as samples"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchledger.learning.logistic import fit_probability, split_by
+from watchledger.operators.skew import lookup
 from watchledger.reconcile import linking
 from watchledger.reconcile.logs import Logs
 from watchledger.scratch import materialize
@@ -43,8 +44,8 @@ def learn_pair_confidence(spark: SparkSession, location: str, settings: Settings
         logs.ledger.selectExpr("view_id", "history_id as partner"), "view_id", "left"
     )
     examples = materialize(
-        candidates.join(views, "view_id")
-        .join(alternatives("history_id", "play"), "history_id")
+        lookup(candidates, views, ["view_id"])
+        .transform(lookup, alternatives("history_id", "play"), ["history_id"])
         .selectExpr(
             "* except (partner)",
             f"if(partner is null, 'open', {split_by('view_id')}) as split",

@@ -17,6 +17,7 @@ from watchledger.learning.logistic import fit_probability, split_by
 from watchledger.operators.keyed import first_per_key
 from watchledger.operators.ordered import nearest_join
 from watchledger.operators.similar_text import similar_texts
+from watchledger.operators.skew import lookup
 from watchledger.reconcile.logs import Logs
 from watchledger.scratch import materialize, materialize_all
 from watchledger.settings import DEFAULTS, MOVIE_TYPE, Settings
@@ -71,38 +72,36 @@ def _nominees(guids: DataFrame, plays: DataFrame) -> DataFrame:
         counts = plays.dropna(subset=list(key)).groupBy(*key, "tracker").count()
         return first_per_key(counts, key, ["-count", "tracker"])
 
+    def named_by(movies: DataFrame, *key: str) -> DataFrame:
+        return lookup(guids, movies, key, "inner").selectExpr("view_id", "tracker", "bigint(null) as gap")
+
     def nearest_play(*key: str) -> DataFrame:
-        needed = [*key, "at"]
-        nearest = nearest_join(guids.dropna(subset=needed), plays.dropna(subset=needed), key, "view_id", "id")
-        return nearest.join(plays.select("id", "tracker"), "id")
+        sides = (side.dropna(subset=[*key, "at"]) for side in (guids, plays))
+        nearest = nearest_join(*sides, key, "view_id", "id").join(plays.select("id", "tracker"), "id")
+        return nearest.selectExpr("view_id", "tracker", "abs(gap) as gap")
 
     def names(rows: DataFrame) -> DataFrame:
         return rows.selectExpr("year", "name as text").dropna()
 
     by_year = most_played("name", "year")
-    misspelt = guids.join(by_year, ["name", "year"], "left_anti")
+    misspelt = materialize(names(lookup(guids, by_year, ["name", "year"], "left_anti")))
     similar = (
-        similar_texts(materialize(names(misspelt)), names(plays), ["year"], _MAX_TYPOS)
-        .join(by_year.withColumnRenamed("name", "target_text"), ["year", "target_text"])
+        similar_texts(misspelt, names(plays), ["year"], _MAX_TYPOS)
+        .transform(lookup, by_year.withColumnRenamed("name", "target_text"), ["year", "target_text"])
         .withColumnRenamed("text", "name")
+        .transform(first_per_key, ["name", "year"], ["distance", "-count", "tracker"])
     )
     found = {
-        "same_title": guids.join(plays.groupBy("title").agg(F.min("tracker").alias("tracker")), "title"),
-        "same_name": guids.join(most_played("name"), "name"),
-        "same_name_and_year": guids.join(by_year, ["name", "year"]),
-        "similar_name": guids.join(first_per_key(similar, ["name", "year"], ["distance", "-count", "tracker"]), ["name", "year"]),
+        "same_title": named_by(plays.groupBy("title").agg(F.min("tracker").alias("tracker")), "title"),
+        "same_name": named_by(most_played("name"), "name"),
+        "same_name_and_year": named_by(by_year, "name", "year"),
+        "similar_name": named_by(similar, "name", "year"),
         "own_play_of_name": nearest_play("account_id", "name"),
         "own_nearest_play": nearest_play("account_id"),
     }
-    nominations = (
-        rows.selectExpr("view_id", "tracker", f"'{clue}' as clue", "abs(gap) as gap" if "gap" in rows.columns else "bigint(null) as gap")
-        for clue, rows in found.items()
-    )
-    return (
-        reduce(DataFrame.union, nominations)
-        .groupBy("view_id", "tracker")
-        .agg(F.min("gap").alias("gap"), *(F.expr(f"bool_or(clue = '{clue}') as {clue}") for clue in CLUES))
-    )
+    nominations = (rows.selectExpr("*", f"'{clue}' as clue") for clue, rows in found.items())
+    flags = (F.expr(f"bool_or(clue = '{clue}') as {clue}") for clue in CLUES)
+    return reduce(DataFrame.union, nominations).groupBy("view_id", "tracker").agg(F.min("gap").alias("gap"), *flags)
 
 
 def learn_title_linker(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from watchledger.functions import guids
 from watchledger.learning.logistic import fit_probability, split_by
+from watchledger.operators.skew import lookup
 from watchledger.reconcile import linking
 from watchledger.reconcile.logs import Logs
 from watchledger.scratch import materialize
@@ -55,7 +56,7 @@ def _with_trait_odds(views: DataFrame) -> DataFrame:
     )
     odds = traits.where("split = 'train'").groupBy("trait", "value").agg(F.expr(f"array({', '.join(per_fold)}) as odds"))
     return (
-        traits.join(odds, ["trait", "value"], "left")
+        lookup(traits, odds, ["trait", "value"])
         .groupBy("view_id", "split", "label")
         .agg(
             *(

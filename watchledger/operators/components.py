@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from watchledger.operators.skew import lookup
 from watchledger.scratch import materialize
 
 
@@ -24,14 +25,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merge = _merge_targets(edges, salt=len(merges))
         merges.append(merge)
         edges = _simplified(
-            edges.join(merge.toDF("a", "new_a"), "a")
-            .join(merge.toDF("b", "new_b"), "b")
+            edges.transform(lookup, merge.toDF("a", "new_a"), ["a"])
+            .transform(lookup, merge.toDF("b", "new_b"), ["b"])
             .selectExpr("new_a as a", "new_b as b")
         )
 
     labels = merges.pop() if merges else edges.toDF("node", "component")
     for merge in reversed(merges):
-        labels = merge.join(labels.toDF("component", "merged_into"), "component", "left").selectExpr(
+        labels = lookup(merge, labels.toDF("component", "merged_into"), ["component"]).selectExpr(
             "node", "coalesce(merged_into, component) as component"
         )
     return labels

@@ -64,7 +64,9 @@ def _match_by_sweeps(entries: DataFrame, layout: Layout) -> DataFrame:
 def _in_contested_lanes(entries: DataFrame, layout: Layout) -> DataFrame:
     """Drop the lanes that have events of one side only."""
     lanes = entries.groupBy(layout.lane_key).agg(F.expr("min(side) < max(side) as contested"))
-    return materialize(entries.join(lanes.where("contested"), layout.lane_key, "left_semi"))
+    # Written down first, a short list is broadcast and a huge lane never meets in one partition.
+    contested = materialize(lanes.where("contested"))
+    return materialize(entries.join(contested, layout.lane_key, "left_semi"))
 
 
 def _with_lane_sets(entries: DataFrame, layout: Layout) -> DataFrame:
@@ -79,7 +81,7 @@ def _with_lane_sets(entries: DataFrame, layout: Layout) -> DataFrame:
         .selectExpr("array_min(lanes) as a", "explode(lanes) as b")
     )
     return materialize(
-        entries.join(connected_components(shared), "node", "left")
+        entries.join(materialize(connected_components(shared)), "node", "left")
         .withColumn("_lane_set", F.coalesce("component", "node"))
         .drop("node", "component")
     )

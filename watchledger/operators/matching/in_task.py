@@ -18,7 +18,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from watchledger.operators.matching.layout import Layout
-from watchledger.operators.skew import shuffle_partitions
+from watchledger.operators.skew import fits_one_task, shuffle_partitions
 
 # The task functions travel with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -29,8 +29,10 @@ def match_in_tasks(entries: DataFrame, layout: Layout) -> DataFrame:
     by, tier_key = list(layout.by), [*layout.by, *layout.priority]
     result = entries.selectExpr(*tier_key, "id as left_id", "id as right_id", "at as gap").schema
     task = partial(_match_partition, by, tier_key, layout.lane_key)
+    # Entries compress so well that adaptive execution would hand a task far too many of them.
+    partitions = [] if fits_one_task(entries) else [shuffle_partitions(entries.sparkSession)]
     return (
-        entries.repartition(shuffle_partitions(entries.sparkSession), *by)
+        entries.repartition(*partitions, *by)
         .sortWithinPartitions(*layout.lane_key, "at", "side", "id")
         .mapInArrow(task, result.toNullable())
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from watchledger.operators.matching.layout import Layout
 from watchledger.operators.ordered import OrderedGroups, running
+from watchledger.operators.skew import reusable
 from watchledger.scratch import materialize
 
 
@@ -26,7 +27,7 @@ def optimal_cost(left: DataFrame, right: DataFrame, by: Sequence[str]) -> DataFr
     by = list(by)
     entries = Layout(by).entries(left, right)
     larger = entries.groupBy(by).agg(F.expr("int(2 * sum(side) > count(*)) as larger_side"))
-    steps = entries.join(larger, by).selectExpr(
+    steps = entries.join(reusable(larger), by).selectExpr(
         *by, "at", "id", "if(side = larger_side, 1, -1) as step"
     )
     order = ["at", "step", "id"]

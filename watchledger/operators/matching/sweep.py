@@ -87,7 +87,7 @@ def _with_rivals(options: DataFrame, layout: Layout) -> DataFrame:
 def _zip_borders(options: DataFrame, layout: Layout) -> DataFrame:
     border = [*layout.lane_key, "border"]
     pair_key = _order_key(layout, "gap", "left_id", "right_id")
-    teeth = (
+    teeth = materialize(
         options.groupBy(*border, "depth")
         .agg(
             F.expr("max(if(side = 0, id, null)) as left_id"),
@@ -100,7 +100,7 @@ def _zip_borders(options: DataFrame, layout: Layout) -> DataFrame:
     breaks = teeth.where("not holds").groupBy(border).agg(F.min("depth").alias("breaks_at"))
     return (
         teeth.where("holds")
-        .join(breaks, border, "left")
+        .join(materialize(breaks), border, "left")
         .where("breaks_at is null or depth < breaks_at")
         .select(layout.pair_columns)
     )
@@ -113,7 +113,10 @@ def _match_front(options: DataFrame, layout: Layout, budget: int) -> DataFrame:
     so among those the matching of the part equals the matching of the whole.
     """
     by = list(layout.by)
-    ranked = with_row_number(options, by, ["best", "side", "id"], "rank")
+    # A group makes no more pairs than its smaller side has options, so no zip gets deeper.
+    reach = options.groupBy(by).agg(F.expr("least(sum(side), sum(1 - side)) as reach"))
+    reachable = options.join(materialize(reach), by).where("depth < reach")
+    ranked = with_row_number(reachable, by, ["best", "side", "id"], "rank")
     ranked = materialize(ranked.where(F.col("rank") <= budget + 1))
     horizon = ranked.where(F.col("rank") > budget).selectExpr(*by, "best as horizon")
     front = ranked.select(*layout.lane_key, "id", "at", "side").distinct()

@@ -13,9 +13,15 @@ from watchledger.scratch import materialize
 ROWS_PER_TASK = "spark.watchledger.rowsPerTask"
 _DEFAULT_ROWS_PER_TASK = 250_000
 
-# A group of twice the limit escapes a sample this dense about once in ten billion times.
+# A group of twice the limit escapes a sample this dense about once in a billion times.
 _SAMPLED_AT_LIMIT = 64
 
+# The least that a row with a unique id and a few other values takes up in a Parquet file.
+_BYTES_PER_ROW = 16
+
+# A join that multiplies a row at most this often is left to adaptive execution.
+_HARMLESS_FAN_OUT = 128
+
 
 def rows_per_task(spark: SparkSession) -> int:
     """The size above which a group is spread over several tasks. It never changes a result."""
@@ -26,17 +32,38 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def heavy_keys(rows: DataFrame, by: Sequence[str], limit: int | None = None) -> DataFrame | None:
-    """The keys with more than about ``limit`` rows, or None if there are none.
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether the size estimate that Spark also uses for broadcasts rules out any large group."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= rows_per_task(rows.sparkSession) * _BYTES_PER_ROW
+
+
+def reusable(rows: DataFrame) -> DataFrame:
+    """Materialize rows that are read several times, unless they are cheaper to compute again."""
+    return rows if fits_one_task(rows) else materialize(rows)
+
+
+def large_groups(rows: DataFrame, by: Sequence[str], limit: int) -> DataFrame:
+    """The keys with more than about ``limit`` rows, and their estimated ``_size``.
 
-    Sizes are estimated, which keeps the shuffle tiny. Callers use the answer only to choose
-    between two exact methods.
+    Estimating keeps the shuffle small. The answer only ever chooses between two exact methods.
     """
-    limit = limit or rows_per_task(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_AT_LIMIT / limit)
-    sizes = rows.select(*by).sample(fraction, seed=0).groupBy(*by).count()
-    heavy = sizes.where(f"count > {limit * fraction}").drop("count")
-    return None if heavy.isEmpty() else materialize(heavy)
+    sampled = rows.select(*by).sample(fraction, seed=0).groupBy(*by)
+    return sampled.agg(F.expr(f"count(*) / {fraction:e} as _size")).where(f"_size > {limit}")
+
+
+def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """Join rows, of which one key may hold any share, to an aggregate with one row per key.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle and
+    nothing after it counts on its partitioning. An aggregation by the join key, before or after,
+    defeats that unnoticed. A redundant further key gives the join shuffles of its own.
+    The keys must have the same types on both sides.
+    """
+    further_key = f"hash({', '.join(on)}) as _hash"
+    rows, table = rows.selectExpr("*", further_key), table.selectExpr("*", further_key)
+    return rows.join(table, [*on, "_hash"], how).drop("_hash")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
@@ -48,10 +75,13 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
 
 def split_heavy(rows: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """The rows of groups that fit a task, and those of the other groups, if there are any."""
-    heavy = heavy_keys(rows, by)
-    if heavy is None:
+    if fits_one_task(rows):
+        return rows, None
+    keys = materialize(large_groups(rows, by, rows_per_task(rows.sparkSession)).drop("_size"))
+    if keys.isEmpty():
         return rows, None
-    return join_null_safe(rows, heavy, by, "left_anti"), join_null_safe(rows, heavy, by, "left_semi")
+    heavy = materialize(join_null_safe(rows, keys, by, "left_semi"))
+    return join_null_safe(rows, keys, by, "left_anti"), heavy
 
 
 def spread_join(
@@ -62,26 +92,27 @@ def spread_join(
     Adaptive execution splits partitions with a large *input*. A key with some thousand rows on
     each side has a small input and millions of results, so it is laid out as a grid instead:
     a left row goes to all cells of one grid row and a right row to all cells of one grid column.
+    ``right`` is read more than once.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"how must be 'inner' or 'left', got {how!r}")
     spark, on = left.sparkSession, list(on)
-    cell_side, partitions = math.isqrt(rows_per_task(spark)), shuffle_partitions(spark)
-    keys = left.selectExpr(*on, "true as is_left").union(right.selectExpr(*on, "false")).dropna()
-    large = heavy_keys(keys, on, cell_side)
-    if large is None:
+    limit, partitions = rows_per_task(spark), shuffle_partitions(spark)
+    crowded = large_groups(right.dropna(subset=on), on, min(_HARMLESS_FAN_OUT, math.isqrt(limit)))
+    if crowded.isEmpty():
         return left.join(right, on, how)
 
-    side = f"greatest({cell_side}, sqrt(lefts / {partitions} * rights / 4))"
+    crowded, left = materialize(crowded.withColumnRenamed("_size", "rights")), reusable(left)
+    lefts = left.join(crowded, on, "left_semi").groupBy(on).agg(F.expr("count(*) as lefts"))
+    most_cells = 4 * partitions
+    side = f"sqrt(greatest({limit}, lefts * rights / {most_cells}))"
     grids = materialize(
-        keys.join(large, on, "left_semi")
-        .groupBy(on)
-        .agg(F.expr("count_if(is_left) as lefts"), F.expr("count_if(not is_left) as rights"))
-        .where("lefts > 0 and rights > 0")
+        crowded.join(lefts, on, "left")
+        .fillna({"lefts": 1})
         .selectExpr(
             *on,
-            f"int(least(ceil(lefts / {side}), {4 * partitions})) as _rows",
-            f"int(least(ceil(rights / {side}), {4 * partitions})) as _columns",
+            f"int(least(ceil(lefts / {side}), {most_cells})) as _rows",
+            f"int(least(ceil(rights / {side}), {most_cells})) as _columns",
         )
     )
     cell = [*on, "_row", "_column"]

@@ -89,10 +89,8 @@ class SyncRun:
         """Do the steps up to a named one, publishing nothing, and return the draft's tables."""
         plan: dict[str, Callable[[Logs], Change]] = {
             "load": partial(_load, self.pages),
-            "pair": _pair_all,
-            "queue": _queue,
-            "insert": _insert,
-            "pair_again": _pair_inserted,
+            "queue": _pair_and_queue,
+            "insert": _insert_and_pair,
             "repair": _repair,
         }
         last = list(plan).index(through)
@@ -125,41 +123,43 @@ def _load(pages: DataFrame, logs: Logs) -> Change:
     return steps.ingest_history(logs, elements) | steps.stage_views(logs) | _log(logs, 1, **found)
 
 
-def _pair_all(logs: Logs) -> Change:
-    return _pair(logs, 1)
-
-
-def _pair_inserted(logs: Logs) -> Change:
-    # The first pass left no candidate open, so only the views staged since then can have one.
-    return _pair(logs.supposing(staged_views=logs.tables.last_written("staged_views")), 2)
-
-
-def _pair(logs: Logs, pass_no: int) -> Change:
+def _pair(logs: Logs) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The new pairs, and the counters of the pass."""
     entries = logs.open_entries()
     pairs = materialize(pairing.standard_pairs(entries))
-    return steps.append_pairs(logs, pairs) | _log(
-        logs,
-        pass_no,
-        views_staged=_count(logs.tables.last_written("staged_views")),
-        open_candidates=pairing.count_inexact_candidates(entries, pairs),
-        nearest_pairs=_count(pairs.where("time_diff != 0")),
+    return pairs, {
+        "open_candidates": pairing.count_inexact_candidates(entries, pairs),
+        "nearest_pairs": _count(pairs.where("time_diff != 0")),
+    }
+
+
+def _pair_and_queue(logs: Logs) -> Change:
+    pairs, counters = _pair(logs)
+    missing = materialize(logs.with_pairs(pairs).missing_plays)
+    # An action whose view cannot pair would come back on every run, so it is not queued.
+    actions = backfill.with_obstacle(logs.actions(missing), logs.accounts, logs.settings)
+    staged = logs.tables.last_written("staged_views")
+    return (
+        steps.append_pairs(logs, pairs)
+        | steps.queue_actions(logs, actions.where("obstacle is null"))
+        | _log(logs, 1, views_staged=_count(staged), missing_plays=_count(missing), **counters)
     )
 
 
-def _queue(logs: Logs) -> Change:
-    """Queue only the actions whose views can pair; the others would come back on every run."""
-    missing = materialize(logs.missing_plays)
-    judged = backfill.with_obstacle(logs.actions(missing), logs.accounts, logs.settings)
-    queued = steps.queue_actions(logs, judged.where("obstacle is null"))
-    return queued | _log(logs, 1, missing_plays=_count(missing))
-
-
-def _insert(logs: Logs) -> Change:
+def _insert_and_pair(logs: Logs) -> Change:
     made = steps.views_for_outbox(logs)
+    # All other views are staged already, and the first pass left none of them a candidate.
+    staged = logs.supposing(server_views=steps.shaped_as("server_views", made)).unstaged_views
+    inserted, (pairs, counters) = concurrently(
+        logs.tables.spark,
+        [lambda: steps.insert_views(logs, made), lambda: _pair(logs.supposing(staged_views=staged))],
+    )
     return (
-        steps.insert_views(logs, made)
-        | steps.stage_views(logs.supposing(server_views=steps.shaped_as("server_views", made)))
+        inserted
+        | Change(append={"staged_views": staged})
+        | steps.append_pairs(logs, pairs)
         | _log(logs, 1, actions=_count(logs.tables.last_written("outbox")))
+        | _log(logs, 2, views_staged=_count(staged), **counters)
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from watchledger.functions import guids, times
 from watchledger.operators.keyed import with_fresh_ids
-from watchledger.operators.skew import spread_join
+from watchledger.operators.skew import lookup, spread_join
 from watchledger.reconcile.linking import links_to_play, with_view_flag
 from watchledger.reconcile.staging import in_sections
 from watchledger.settings import EPISODE_TYPE, MOVIE_TYPE, Settings
@@ -46,8 +46,8 @@ def with_ignore_cause(plays: DataFrame, ignored_shows: DataFrame) -> DataFrame:
         when has_null_entry then 'null_entry' end"""
     return (
         plays.selectExpr("*", "lower(primary_id) as show_key")
-        .join(lists, "account_id", "left")
-        .join(listed, ["account_id", "show_key"], "left")
+        .transform(lookup, lists, ["account_id"])
+        .transform(lookup, listed, ["account_id", "show_key"])
         .selectExpr("* except (show_key, has_null_entry, is_listed)", f"{cause} as ignore_cause")
     )
 
@@ -65,7 +65,9 @@ def missing_plays(
     """
     wanted = drop_ignored_shows(unpaired_plays, ignored_shows)
     missing = with_view_flag(wanted, unpaired_views).where("not has_view")
-    return lookup_tokens(missing.drop("has_view"))
+    return missing.selectExpr(
+        "kind", "history_id", "account_id", *_TOKENS, "watched_at", "primary_address", "tmdb_address"
+    )
 
 
 def _by_token(plays: DataFrame) -> DataFrame:
@@ -106,8 +108,8 @@ def with_library_flag(plays: DataFrame, items: DataFrame) -> DataFrame:
         .distinct()
     )
     return (
-        plays.join(found.toDF("primary_token", "found_1"), "primary_token", "left")
-        .join(found.toDF("tmdb_token", "found_2"), "tmdb_token", "left")
+        plays.transform(lookup, found.toDF("primary_token", "found_1"), ["primary_token"])
+        .transform(lookup, found.toDF("tmdb_token", "found_2"), ["tmdb_token"])
         .selectExpr("* except (found_1, found_2)", "coalesce(found_1, found_2, false) as in_library")
     )
 
@@ -150,7 +152,7 @@ def backfill_views(actions: DataFrame, used_ids: DataFrame) -> DataFrame:
 def blank_item_state(views: DataFrame, item_state: DataFrame) -> DataFrame:
     """A summary row with count 0 for each account and guid of ``views`` that has none yet."""
     key = ["account_id", "guid"]
-    lacking = views.select(key).distinct().join(item_state, key, "left_anti")
+    lacking = views.select(key).distinct().join(item_state.select(key).distinct(), key, "left_anti")
     return with_fresh_ids(lacking, item_state, "account_id", ["guid"]).selectExpr(
         "id", *key, "0L as view_count", "cast(null as timestamp_ntz) as last_viewed_at"
     )

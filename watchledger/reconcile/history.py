@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from watchledger import schemas
 from watchledger.functions import times
 from watchledger.operators.keyed import first_per_key, last_per_key
+from watchledger.operators.skew import fits_one_task, shuffle_partitions
 
 KINDS = tuple(schemas.HISTORY_TABLES)
 
@@ -83,6 +84,11 @@ def _plays_in(body: str) -> str:
     return f"coalesce({json_array(body, _PLAY)}, {one_by_one})"
 
 
+def _on_every_core(pages: DataFrame) -> DataFrame:
+    """Share out a small input: Spark would read it in one task, but it unpacks to much JSON."""
+    return pages.repartition(shuffle_partitions(pages.sparkSession), "response_id") if fits_one_task(pages) else pages
+
+
 def parse_pages(pages: DataFrame) -> DataFrame:
     """One row per element of every successful page, and one per page that cannot be read.
 
@@ -96,11 +102,12 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         "when id is null then 'bad_id' end"
     )
     return (
-        pages.where(f"http_status = 200 and kind in {KINDS} and body != ''")
+        _on_every_core(pages.where(f"http_status = 200 and kind in {KINDS} and body != ''"))
         .selectExpr(*response, "body", f"{_plays_in('body')} as plays")
-        .selectExpr(*response, "body", "size(plays) = 0 as empty", "plays")
-        .selectExpr(*response, "body", "empty", "posexplode_outer(plays) as (position, play)")
-        .where("empty is not true")
+        .selectExpr(*response, "body", "plays is null as unreadable", "plays")
+        .selectExpr(*response, "body", "unreadable", "posexplode_outer(plays) as (position, play)")
+        # Dropping empty pages before the explode would have Spark parse every body twice.
+        .where("position is not null or unreadable")
         .selectExpr(
             *response,
             "body",

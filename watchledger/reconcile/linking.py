@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from watchledger.functions import guids, times
 from watchledger.operators.ordered import nearest_join
-from watchledger.operators.skew import spread_join
+from watchledger.operators.skew import lookup, spread_join
 
 TIME_DIFF = f"{times.seconds_between('viewed_at', 'history_at')} as time_diff"
 
@@ -119,7 +119,7 @@ def with_play_flags(views: DataFrame, keys: DataFrame) -> DataFrame:
     """Add ``has_play`` and ``has_timed_play``: whether the view links to any such play."""
     on = ["account_id", "link"]
     per_link = keys.groupBy(on).agg({"watched_at": "count"}).toDF(*on, "timed_plays")
-    return views.join(per_link, on, "left").selectExpr(
+    return lookup(views, per_link, on).selectExpr(
         "* except (timed_plays)",
         "timed_plays is not null as has_play",
         "coalesce(timed_plays > 0, false) as has_timed_play",
@@ -131,8 +131,8 @@ def with_view_flag(plays: DataFrame, views: DataFrame) -> DataFrame:
     seen = views.selectExpr("account_id", "link", "true as seen").distinct()
     return (
         plays.selectExpr("*", "lower(primary_address) as link_1", "lower(tmdb_address) as link_2")
-        .join(seen.toDF("account_id", "link_1", "seen_1"), ["account_id", "link_1"], "left")
-        .join(seen.toDF("account_id", "link_2", "seen_2"), ["account_id", "link_2"], "left")
+        .transform(lookup, seen.toDF("account_id", "link_1", "seen_1"), ["account_id", "link_1"])
+        .transform(lookup, seen.toDF("account_id", "link_2", "seen_2"), ["account_id", "link_2"])
         .selectExpr(
             "* except (link_1, link_2, seen_1, seen_2)",
             "coalesce(seen_1, seen_2, false) as has_view",

@@ -9,7 +9,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from watchledger.reconcile import backfill, linking, pairing, repair, staging
-from watchledger.scratch import materialize
 from watchledger.settings import DEFAULTS, Settings
 from watchledger.sources.store import open_tables
 from watchledger.sources.tables import Tables
@@ -34,6 +33,10 @@ class Logs:
         """The same logs with some tables exchanged, for asking what a step would lead to."""
         return replace(self, overrides={**self.overrides, **tables})
 
+    def with_pairs(self, pairs: DataFrame) -> Logs:
+        """The same logs with further pairs in the ledger."""
+        return self.supposing(pair_ledger=self.ledger.unionByName(pairs, allowMissingColumns=True))
+
     @cached_property
     def ledger(self) -> DataFrame:
         return self["pair_ledger"]
@@ -96,5 +99,5 @@ class Logs:
 
     def actions(self, missing: DataFrame | None = None) -> DataFrame:
         """The mark-watched actions for the missing plays."""
-        missing = materialize(self.missing_plays) if missing is None else missing
+        missing = self.missing_plays if missing is None else missing
         return backfill.mark_watched_actions(missing, self["library_items"], self.settings.run_time)

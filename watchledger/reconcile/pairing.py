@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from watchledger.functions import guids, times
 from watchledger.operators.matching import match_nearest
-from watchledger.scratch import materialize
+from watchledger.operators.skew import reusable
 
 # Links are tried in this order: by external id as text, a movie before any episode.
 _PRIORITY = ["web_key", "season", "episode"]
@@ -52,7 +52,7 @@ def open_entries(views: DataFrame, keys: DataFrame) -> DataFrame:
         f"{times.epoch_seconds('history_at')} as at",
         "false as is_view",
     )
-    return materialize(view_entries.union(play_entries))
+    return reusable(view_entries.union(play_entries))
 
 
 def _match(entries: DataFrame, priority: list[str]) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchledger.functions import times
+from watchledger.operators.skew import lookup
 from watchledger.reconcile.linking import TIME_DIFF, links_to_play
 from watchledger.reconcile.staging import in_sections
 from watchledger.settings import Settings
@@ -20,7 +21,7 @@ ITEM = ["account_id", "guid"]
 def account_status(accounts: DataFrame, sessions: DataFrame) -> DataFrame:
     """Each listed account's ``server_id``, ``synced`` and ``busy``: any session busies a server."""
     in_use = sessions.selectExpr("server_id", "true as in_use").distinct()
-    return accounts.join(in_use, "server_id", "left").selectExpr(
+    return lookup(accounts, in_use, ["server_id"]).selectExpr(
         "account_id", "server_id", "sync_enabled = 1 as synced", "in_use is not null as busy"
     )
 
@@ -114,7 +115,7 @@ def _with_possible_view(state: DataFrame, summaries: DataFrame) -> DataFrame:
     possible = """actual_count is not null or any_guid or any_account or ownerless_any_guid
         or guid is null and coalesce(any_guid, ownerless_any_guid) is not null"""
     return (
-        state.join(per_account, "account_id", "left")
+        lookup(state, per_account, ["account_id"])
         .join(ownerless.selectExpr("guid", "true as any_account"), "guid", "left")
         .withColumn("ownerless_any_guid", ownerless_any_guid)
         .withColumn("may_have_view", F.expr(f"coalesce({possible}, false)"))
@@ -140,7 +141,7 @@ def refresh_item_state(item_state: DataFrame, views: DataFrame, status: DataFram
     )
     refreshed = "busy is not true and not is_orphan"
     return (
-        _with_possible_view(item_state.join(facts, ITEM, "left"), summaries)
+        _with_possible_view(lookup(item_state, facts, ITEM), summaries)
         .join(status.select("account_id", "synced", "busy"), "account_id", "left")
         .withColumn("is_orphan", F.expr("(synced and not busy and not may_have_view) is true"))
         .withColumns(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchledger.operators.components import connected_components
+from watchledger.operators.skew import lookup
 from watchledger.reconcile.logs import Logs
 from watchledger.scratch import materialize
 from watchledger.settings import DEFAULTS, Settings
@@ -22,7 +23,7 @@ def candidate_components(spark: SparkSession, location: str, settings: Settings
     viewed = logs.views.groupBy(link).agg(F.expr("count(*) as views"), F.expr("min(view_id) as first_view_id"))
     # Plays that are seen through the same links are interchangeable; a is the lower link.
     bundles = materialize(
-        logs.keys.join(viewed, link)
+        lookup(logs.keys, viewed, link, "inner")
         .selectExpr("history_id", "struct(account_id, link, views, first_view_id) as node")
         .groupBy("history_id")
         .agg(F.min("node").alias("a"), F.max("node").alias("b"))
@@ -72,7 +73,8 @@ def title_identity_clusters(
     owners = (
         movies.union(shows).where("tracker_id is not null and id != ''").withColumn("id", F.lower("id")).distinct()
     )
-    edges = owners.join(owners.groupBy(external_id).agg(F.min("tracker_id").alias("lowest")), external_id).selectExpr(
+    lowest_owners = owners.groupBy(external_id).agg(F.min("tracker_id").alias("lowest"))
+    edges = lookup(owners, lowest_owners, external_id).selectExpr(
         "struct(kind, tracker_id) as a", "struct(kind, lowest as tracker_id) as b"
     )
     titles = materialize(
@@ -87,6 +89,6 @@ def title_identity_clusters(
     clusters = titles.groupBy("kind", "component").agg(
         F.expr("min(tracker_id) as cluster_id"), F.expr("count(*) as cluster_size")
     )
-    return titles.join(clusters, ["kind", "component"]).select(
+    return lookup(titles, clusters, ["kind", "component"]).select(
         "kind", "tracker_id", "cluster_id", "cluster_size", "plays"
     )

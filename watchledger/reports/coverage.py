@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchledger.functions import guids
+from watchledger.operators.skew import reusable
 from watchledger.reconcile import backfill, linking, staging
 from watchledger.reconcile.logs import Logs
 from watchledger.scratch import materialize
@@ -22,10 +23,9 @@ def missing_plays(spark: SparkSession, location: str, settings: Settings = DEFAU
 def _after_staging_and_pairing(logs: Logs) -> Logs:
     """The logs as the first half of a run would leave them."""
     needed = ["id", "account_id", "guid", "viewed_at"]
-    added = materialize(logs.unstaged_views.select(needed))
+    added = reusable(logs.unstaged_views.select(needed))
     logs = logs.supposing(staged_views=logs["staged_views"].select(needed).union(added))
-    ids = ["view_id", "history_id"]
-    return logs.supposing(pair_ledger=logs.ledger.select(ids).union(materialize(logs.new_pairs().select(ids))))
+    return logs.with_pairs(materialize(logs.new_pairs()))
 
 
 def unpaired_view_reasons(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:

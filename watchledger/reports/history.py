@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from watchledger.functions import times
 from watchledger.operators.keyed import last_per_key
 from watchledger.operators.ordered import exact_percentiles, with_bursts
+from watchledger.operators.skew import lookup
 from watchledger.reconcile import history, linking, staging
 from watchledger.reconcile.logs import Logs
 from watchledger.scratch import materialize
@@ -34,7 +35,7 @@ def _downloads(pages: DataFrame) -> DataFrame:
     )
     expected = "page between 1 and pages_expected"
     return (
-        totals.join(pages_of_interest, _DOWNLOAD)
+        lookup(pages_of_interest, totals, _DOWNLOAD)
         .groupBy(totals.columns)
         .agg(
             F.expr(f"count_if(good and {expected}) as pages_good"),
@@ -57,7 +58,7 @@ def plays_deleted_upstream(spark: SparkSession, location: str, settings: Setting
     latest = last_per_key(complete, ["account_id", "kind"], ["started_at", "download_id"])
     listed = history.parse_pages(pages).selectExpr(*_DOWNLOAD, "id as history_id").distinct()
     return (
-        logs.plays.join(latest, ["account_id", "kind"])
+        lookup(logs.plays, latest, ["account_id", "kind"], "inner")
         .where(f"date_added < {times.to_local('started_at', settings.time_zone)}")
         .join(listed, [*_DOWNLOAD, "history_id"], "left_anti")
         .join(logs.ledger.select("history_id", "view_id"), "history_id", "left")
@@ -89,7 +90,7 @@ def page_cap_losses(spark: SparkSession, location: str, settings: Settings = DEF
     )
     views = (
         linking.parse_guids(staging.filter_scope(logs["server_views"], logs.accounts, settings))
-        .join(reach.where("in_full"), link)
+        .transform(lookup, reach.where("in_full"), link, "inner")
         .groupBy("account_id")
         .agg(F.expr("count(*) as views_linked"), F.expr("count_if(not in_capped) as views_lost"))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchledger.functions import guids
-from watchledger.operators.skew import spread_join
+from watchledger.operators.skew import lookup, spread_join
 from watchledger.reconcile import backfill
 from watchledger.reconcile.logs import Logs
 from watchledger.scratch import materialize
@@ -77,4 +77,4 @@ def duplicate_library_items(
         .agg(F.expr("count(*) as copies"), F.expr("min(item_id) as first_item_id"))
         .where("copies > 1")
     )
-    return copies.join(several, tracker_item)
+    return lookup(copies, several, tracker_item, "inner")

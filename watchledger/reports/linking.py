@@ -9,6 +9,7 @@ from watchledger.functions import guids, times
 from watchledger.operators.keyed import first_per_key
 from watchledger.operators.ordered import nearest_join
 from watchledger.operators.similar_text import similar_texts
+from watchledger.operators.skew import lookup
 from watchledger.reconcile import linking
 from watchledger.reconcile.logs import Logs
 from watchledger.scratch import materialize, materialize_all
@@ -60,7 +61,7 @@ def link_rates_by_agent(spark: SparkSession, location: str, settings: Settings =
     moments = logs.keys.selectExpr("account_id", "link", "history_at as viewed_at", "true as exact")
     return (
         linking.with_play_flags(logs.views, logs.keys)
-        .join(moments.distinct(), ["account_id", "link", "viewed_at"], "left")
+        .transform(lookup, moments.distinct(), ["account_id", "link", "viewed_at"])
         .join(logs.ledger.select("view_id", "history_id"), "view_id", "left")
         .withColumn("agent", F.expr(guids.agent_of("link")))
         .rollup("library_section_id", "agent")
@@ -93,7 +94,8 @@ def suggest_links_by_title(
     is_movie = f"metadata_type = {MOVIE_TYPE}"
     views = (
         logs.unpaired_views.where(f"metadata_type in ({MOVIE_TYPE}, {EPISODE_TYPE})")
-        .join(logs.keys.select("account_id", "link").distinct(), ["account_id", "link"], "left_anti")
+        .transform(linking.with_play_flags, logs.keys)
+        .where("not has_play")
         .selectExpr(
             "view_id",
             "account_id",

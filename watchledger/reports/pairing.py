@@ -9,6 +9,7 @@ from watchledger.functions import guids, times
 from watchledger.operators.keyed import first_per_key
 from watchledger.operators.matching import match_nearest, optimal_cost
 from watchledger.operators.ordered import with_row_number
+from watchledger.operators.skew import lookup
 from watchledger.reconcile import linking, pairing
 from watchledger.reconcile.logs import Logs
 from watchledger.scratch import materialize
@@ -114,7 +115,7 @@ def optimal_pairing_cost(spark: SparkSession, location: str, settings: Settings
     )
     counts = (F.expr("count_if(is_view) as view_count"), F.expr("count_if(not is_view) as play_count"))
     rewatched = events.groupBy(item).agg(*counts).where("view_count >= 2 and play_count >= 2")
-    events = materialize(events.join(rewatched, item, "left_semi"))
+    events = materialize(lookup(events, rewatched, item, "left_semi"))
 
     views, plays = events.where("is_view"), events.where("not is_view")
     greedy = match_nearest(views, plays, item).groupBy(item).agg(F.expr("sum(abs(gap)) as greedy_cost"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from watchledger.functions import times
 from watchledger.operators.ordered import with_bursts
+from watchledger.operators.skew import lookup
 from watchledger.reconcile import repair
 from watchledger.reconcile.logs import Logs
 from watchledger.settings import DEFAULTS, Settings
@@ -27,11 +28,12 @@ def validate_server_log(spark: SparkSession, location: str, settings: Settings =
     logs = Logs.open(spark, location, settings)
     views, watch = logs["server_views"], ["account_id", "guid", "viewed_at"]
     repeated = views.groupBy(watch).agg(F.expr("min(id) as first_copy"), F.expr("count(*) as copies")).where("copies > 1")
+    library = logs["library_items"].selectExpr("guid", "true as in_library").distinct()
     broken = ", ".join(f"if({condition}, '{name}', null)" for name, condition in VIEW_RULES.items())
     return (
         views.join(logs.accounts, "account_id", "left")
-        .join(logs["library_items"].selectExpr("guid", "true as in_library").distinct(), "guid", "left")
-        .join(repeated, watch, "left")
+        .transform(lookup, library, ["guid"])
+        .transform(lookup, repeated, watch)
         .selectExpr("id as view_id", f"explode(array({broken})) as rule_name", "account_id")
         .where("rule_name is not null")
     )
@@ -42,7 +44,7 @@ def stale_item_summaries(spark: SparkSession, location: str, settings: Settings
     logs = Logs.open(spark, location, settings)
     return (
         logs["item_state"]
-        .join(repair.summarize_views(logs["server_views"]), repair.ITEM)
+        .transform(lookup, repair.summarize_views(logs["server_views"]), repair.ITEM, "inner")
         .selectExpr(
             "id as state_id",
             *repair.ITEM,

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchledger import schemas
+from watchledger.functions import times
 
 _FOLDERS = ("kind", "account_bucket", "pages_from")
 
@@ -48,7 +49,7 @@ def read_raw_pages(spark: SparkSession, path: str, page_cap: int = 0) -> DataFra
     last changed, and an account's files of one kind count as one download of unknown length.
     """
     layout = "value string, kind string, account_id bigint, page_no int"
-    since_epoch = "unix_seconds(_metadata.file_modification_time) * interval 1 second"
+    changed_at = times.from_epoch_seconds("unix_seconds(_metadata.file_modification_time)")
     pages = spark.read.load(path, "text", layout, wholetext=True).selectExpr(
         "xxhash64(_metadata.file_path) as response_id",
         "xxhash64(kind, account_id) as download_id",
@@ -57,7 +58,7 @@ def read_raw_pages(spark: SparkSession, path: str, page_cap: int = 0) -> DataFra
         "page_no",
         "int(null) as page_count",
         "200 as http_status",
-        f"timestamp_ntz'1970-01-01' + {since_epoch} as fetched_at",
+        f"{changed_at} as fetched_at",
         "value as body",
     )
     return limit_pages(pages, page_cap)

@@ -33,7 +33,7 @@ class ConcurrentChange(RuntimeError):
 
 @dataclass(frozen=True)
 class Change:
-    """What one commit does. ``a | b`` combines changes to different tables.
+    """What one commit does. ``a | b`` does both.
 
     Attributes:
         append: Rows to add, by table. A missing table is created.
@@ -49,14 +49,15 @@ class Change:
     upsert_keys: Mapping[str, list[str]] = field(default_factory=dict)
     progress: Mapping[str, Position] = field(default_factory=dict)
 
-    def tables(self) -> set[str]:
-        return {*self.append, *self.replace, *self.adopt}
-
     def __or__(self, other: Change) -> Change:
-        if shared := self.tables() & other.tables():
-            raise ValueError(f"both changes touch {sorted(shared)}")
+        mine, theirs = {*self.replace, *self.adopt}, {*other.replace, *other.adopt}
+        if clashes := mine & {*theirs, *other.append} | theirs & {*self.append}:
+            raise ValueError(f"one change replaces {sorted(clashes)}, which the other also touches")
+        appended = {**self.append}
+        for name, rows in other.append.items():
+            appended[name] = appended[name].unionByName(rows) if name in appended else rows
         return Change(
-            {**self.append, **other.append},
+            appended,
             {**self.replace, **other.replace},
             {**self.adopt, **other.adopt},
             {**self.upsert_keys, **other.upsert_keys},
