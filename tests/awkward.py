@@ -58,7 +58,11 @@ class _Maker(Random):
         )
         odd = [
             *(PREFIX + address, f"{PREFIX}{address.upper()}?", f"{PREFIX}old.{address}?lang=en"),
-            *(f"{PREFIX}{address} ?", f"{PREFIX}{address}?or=imdb://tt1?", f"a//{PREFIX[3:]}{address}?"),
+            *(
+                f"{PREFIX}{address} ?",
+                f"{PREFIX}{address}?or=imdb://tt1?",
+                f"a//{PREFIX[3:]}{address}?",
+            ),
             *(f"{'İ' * 19}{address}?", f"{PREFIX}none://1", f"{PREFIX}://1", "local://7", "", None),
         ]
         return f"{PREFIX}{address}?lang=en" if self.random() < 0.75 else self.choice(odd)
@@ -70,11 +74,15 @@ class _Maker(Random):
             "guid": self.guid(),
             "metadata_type": self.choice([1, 4] * 8 + [10, None]),
             "library_section_id": self.choice([1, 2] * 8 + [3, None]),
-            **{name: self.choice(TITLES) for name in ("grandparent_title", "parent_title", "title")},
+            **{
+                name: self.choice(TITLES) for name in ("grandparent_title", "parent_title", "title")
+            },
             "parent_index": self.choice(NUMBERS),
             "item_index": self.choice(NUMBERS),
             "viewed_at": self.local(),
-            "originally_available_at": self.choice([datetime(1999, 1, 1), datetime(2024, 2, 1), None]),
+            "originally_available_at": self.choice(
+                [datetime(1999, 1, 1), datetime(2024, 2, 1), None]
+            ),
             "device_id": self.choice([1, 1, 2, None]),
         }
 
@@ -139,7 +147,8 @@ class _Maker(Random):
                         page_no=page_no,
                         page_count=self.choice([length] * 6 + [0, None]),
                         http_status=self.choice([200] * 12 + [401, 403, 500]),
-                        fetched_at=datetime(2024, 12, 27, 23) + timedelta(minutes=15 * self.randrange(8)),
+                        fetched_at=datetime(2024, 12, 27, 23)
+                        + timedelta(minutes=15 * self.randrange(8)),
                     )
                 )
         return pages + self.sample(pages, 8)
@@ -189,7 +198,9 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
 
     # Most pairs are made to link; the others name some unrelated, or vanished, play.
     ledger = []
-    for row, partner in zip(make.sample(views, 70), make.sample(movies, 60) + make.sample(episodes, 10)):
+    for row, partner in zip(
+        make.sample(views, 70), make.sample(movies, 60) + make.sample(episodes, 10)
+    ):
         if partner.get("imdb") and make.random() < 0.8:
             row.update(account_id=partner["account_id"], guid=f"{PREFIX}imdb://{partner['imdb']}?")
         history_id = partner["id"] + make.choice([0] * 9 + [5000])

@@ -11,7 +11,9 @@ from watchledger.session import build_session
 
 
 def pytest_addoption(parser):
-    parser.addoption("--tables", help="a folder of tables to compare the jobs on, in place of sf0.01")
+    parser.addoption(
+        "--tables", help="a folder of tables to compare the jobs on, in place of sf0.01"
+    )
 
 
 @pytest.fixture(scope="session")
@@ -40,7 +42,9 @@ def data_dir() -> Path:
 
 @pytest.fixture(scope="session")
 def typical(request) -> str:
-    return request.config.getoption("--tables") or str(request.getfixturevalue("data_dir") / "sf0.01")
+    return (
+        request.config.getoption("--tables") or str(request.getfixturevalue("data_dir") / "sf0.01")
+    )
 
 
 @pytest.fixture(scope="session")

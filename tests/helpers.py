@@ -36,7 +36,9 @@ def write_tables(folder: Path, without: Iterable[str] = (), **tables: list[dict]
     for name in set(INPUT_TABLES) - set(without):
         fields = (field.split() for field in schemas.TABLES[name].split(", "))
         schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in fields])
-        pq.write_table(pa.Table.from_pylist(tables.get(name, []), schema), folder / f"{name}.parquet")
+        pq.write_table(
+            pa.Table.from_pylist(tables.get(name, []), schema), folder / f"{name}.parquet"
+        )
     return str(folder)
 
 
@@ -69,7 +71,9 @@ def assert_same_rows(actual, expected) -> None:
 
     def bag(result) -> Counter:
         return Counter(
-            tuple((name, float(f"{v:.9g}") if isinstance(v, float) else v) for name, v in row.items())
+            tuple(
+                (name, float(f"{v:.9g}") if isinstance(v, float) else v) for name, v in row.items()
+            )
             for row in records(result)
         )
 
@@ -113,11 +117,15 @@ def movie(play_id: int, at: int | None = 0, **fields) -> dict:
 
 
 def episode(play_id: int, at: int | None = 0, **fields) -> dict:
-    return play(play_id, at, **{"show_tvdb": "7", "season_number": 1, "episode_number": 1, **fields})
+    return play(
+        play_id, at, **{"show_tvdb": "7", "season_number": 1, "episode_number": 1, **fields}
+    )
 
 
 def pair(view_id: int, history_id: int, account_id: int = 1) -> dict:
-    return {"view_id": view_id, "history_id": history_id, "account_id": account_id, "date_added": NOON}
+    return {
+        "view_id": view_id, "history_id": history_id, "account_id": account_id, "date_added": NOON
+    }
 
 
 def account(account_id: int = 1, **fields) -> dict:

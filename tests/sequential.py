@@ -60,8 +60,12 @@ class SequentialRun:
         return self.sql(f"SELECT count(*) FROM {source}").fetchall()[0][0]
 
     def ingest(self) -> None:
-        for kind, statement in (("movies", "ingest_movie_history"), ("episodes", "ingest_episode_history")):
-            self.counters[f"{kind}_found", 1] = self.count(f"{of('delivered_plays')} WHERE kind = '{kind}'")
+        for kind, statement in (
+            ("movies", "ingest_movie_history"), ("episodes", "ingest_episode_history")
+        ):
+            self.counters[f"{kind}_found", 1] = self.count(
+                f"{of('delivered_plays')} WHERE kind = '{kind}'"
+            )
             self.copy(of(statement), schemas.HISTORY_TABLES[kind])
 
     def stage(self, pass_no: int = 1) -> None:
@@ -72,10 +76,14 @@ class SequentialRun:
         self.copy(of("pair_views_with_plays"), "accepted")
         exact = "(FROM accepted WHERE time_diff = 0)"
         self.counters["open_candidates", pass_no] = self.count(
-            f"{of('open_candidates')} ANTI JOIN {exact} USING (view_id) ANTI JOIN {exact} USING (history_id)"
+            f"{of('open_candidates')} ANTI JOIN {exact} USING (view_id) "
+            f"ANTI JOIN {exact} USING (history_id)"
         )
         self.counters["nearest_pairs", pass_no] = self.count("accepted WHERE time_diff <> 0")
-        self.sql(f"INSERT INTO pair_ledger SELECT view_id, history_id, account_id, '{run_time}' FROM accepted")
+        self.sql(
+            "INSERT INTO pair_ledger "
+            f"SELECT view_id, history_id, account_id, '{run_time}' FROM accepted"
+        )
 
     def backfill(self, run_time: datetime) -> None:
         self.counters["missing_plays", 1] = self.count(of("missing_plays"))
@@ -96,14 +104,17 @@ class SequentialRun:
         self.sql(f"""
             INSERT INTO item_state
             SELECT {self._next_id} + row_number() OVER (), *, 0, NULL
-            FROM (SELECT account_id, guid FROM outbox EXCEPT SELECT account_id, guid FROM item_state)""")
+            FROM (SELECT account_id, guid FROM outbox EXCEPT SELECT account_id, guid
+                FROM item_state)""")
         self._next_id += self.count("outbox")
 
     def repair(self) -> None:
         repaired = ("server_views", "item_state", "staged_views")
         for name in repaired:
             self.copy(of(f"repair_{name}"), f"next_{name}")
-        self.counters["corrections", 2] = self.count("(FROM next_staged_views EXCEPT FROM staged_views)")
+        self.counters["corrections", 2] = self.count(
+            "(FROM next_staged_views EXCEPT FROM staged_views)"
+        )
         for name in repaired:
             self.copy(f"next_{name}", name)
 

@@ -49,5 +49,10 @@ def test_same_rows_when_groups_are_split(spark, awkward, rows_per_task, name):
 @pytest.mark.slow
 @pytest.mark.parametrize("name", entry_points())
 def test_empty_tables(spark, tmp_path, name):
-    fixed_rows = {"init_store": 5, "sync_counters": 11, "sync_until_settled": 1, "approx_log_overlap": 3}
-    assert entry_points()[name](spark, write_tables(tmp_path)).toArrow().num_rows == fixed_rows.get(name, 0)
+    fixed_rows = {
+        "init_store": 5, "sync_counters": 11, "sync_until_settled": 1, "approx_log_overlap": 3
+    }
+    assert (
+        entry_points()[name](spark, write_tables(tmp_path)).toArrow().num_rows
+        == fixed_rows.get(name, 0)
+    )

@@ -16,13 +16,23 @@ def test_every_entry_point_is_listed_with_its_purpose(capsys):
 
 
 def test_a_first_night(spark, tmp_path, capsys):
-    raw, zone, store, backup, result = (str(tmp_path / name) for name in ("raw", "zone", "store", "backup", "result"))
+    raw, zone, store, backup, result = (
+        str(tmp_path / name) for name in ("raw", "zone", "store", "backup", "result")
+    )
     folder = tmp_path / "raw" / "kind=movies" / "account_id=1" / "page_no=1"
     folder.mkdir(parents=True)
     # Two made-up plays of one movie, of which the server has seen one.
-    plays = [{"id": n, "watched_at": f"2024-01-15T17:0{n}:00.000Z", "movie": {"ids": {"imdb": "tt1"}}} for n in (1, 9)]
+    plays = [
+        {"id": n, "watched_at": f"2024-01-15T17:0{n}:00.000Z", "movie": {"ids": {"imdb": "tt1"}}}
+        for n in (1, 9)
+    ]
     (folder / "page.json").write_text(json.dumps(plays))
-    server = write_tables(tmp_path / "server", server_views=[view(1)], server_accounts=[account()], library_items=[item(1)])
+    server = write_tables(
+        tmp_path / "server",
+        server_views=[view(1)],
+        server_accounts=[account()],
+        library_items=[item(1)],
+    )
 
     main(["land", raw, zone])
     main(["copy-server", server, backup])
@@ -32,7 +42,9 @@ def test_a_first_night(spark, tmp_path, capsys):
     assert values(open_tables(spark, store)["server_views"], "viewed_at") == [local(60), local(540)]
 
     main(["run", "account_sync_coverage", store, "--result", result])
-    assert values(spark.read.parquet(result), "plays", "plays_paired", "views_unpaired") == [(2, 2, 0)]
+    assert values(spark.read.parquet(result), "plays", "plays_paired", "views_unpaired") == [
+        (2, 2, 0)
+    ]
 
     main(["copy-server", backup, store])
     assert values(open_tables(spark, store)["server_views"], "viewed_at") == [local(0)]

@@ -20,12 +20,21 @@ def location(request):
 def test_gap_quantiles(spark, location):
     gaps = defaultdict(list)
     for agent, gap in connect(location).sql(f"""
-            SELECT agent, min(abs(time_diff)) AS gap FROM {of('link_candidates')} JOIN {of('guid_links')} USING (guid)
+            SELECT agent, min(abs(time_diff)) AS gap FROM {of('link_candidates')}
+            JOIN {of('guid_links')} USING (guid)
             WHERE time_diff IS NOT NULL GROUP BY agent, view_id ORDER BY gap""").fetchall():
         gaps[agent].append(gap)
         gaps["all"].append(gap)
-    found = values(estimates.approx_time_gap_quantiles(spark, location), "agent", "pct", "view_count", "gap_seconds")
-    assert [row[:3] for row in found] == [(a, p, len(gaps[a])) for a in sorted(gaps) for p in estimates.PERCENTS]
+    found = values(
+        estimates.approx_time_gap_quantiles(spark, location),
+        "agent",
+        "pct",
+        "view_count",
+        "gap_seconds",
+    )
+    assert [row[:3] for row in found] == [
+        (a, p, len(gaps[a])) for a in sorted(gaps) for p in estimates.PERCENTS
+    ]
     for agent, percent, size, gap in found:
         first, last = bisect_left(gaps[agent], gap) + 1, bisect_right(gaps[agent], gap)
         slack = 1 + size / 1000
@@ -35,13 +44,16 @@ def test_gap_quantiles(spark, location):
 def test_monthly_reach(spark, location):
     exact = connect(location).sql("""
         WITH views AS (
-            SELECT date_trunc('month', viewed_at)::DATE AS month_start, account_id, guid FROM server_views
+            SELECT date_trunc('month', viewed_at)::DATE AS month_start, account_id, guid
+            FROM server_views
             WHERE account_id IS NOT NULL AND guid IS NOT NULL AND viewed_at IS NOT NULL
         ), months AS (
-            SELECT month_start, count(*), count(DISTINCT account_id), count(DISTINCT guid) FROM views GROUP BY 1
+            SELECT month_start, count(*), count(DISTINCT account_id), count(DISTINCT guid)
+            FROM views GROUP BY 1
         )
         SELECT m.*, count(DISTINCT account_id), count(DISTINCT guid)
-        FROM months m JOIN views v ON date_diff('month', v.month_start, m.month_start) BETWEEN 0 AND 11
+        FROM months m JOIN views v
+            ON date_diff('month', v.month_start, m.month_start) BETWEEN 0 AND 11
         GROUP BY ALL ORDER BY 1""").fetchall()
     result = approx_monthly_reach(spark, location)
     for found, true in zip(values(result, *result.columns), exact, strict=True):
@@ -51,20 +63,42 @@ def test_monthly_reach(spark, location):
 def test_log_overlap(spark, location):
     database = connect(location)
     on_server = f"server_views JOIN {of('guid_links')} USING (guid) WHERE account_id IS NOT NULL"
-    sides = [set(database.sql(f"SELECT account_id, link FROM {rows}").fetchall()) for rows in (on_server, of("play_links"))]
-    found = values(estimates.approx_log_overlap(spark, location), "agent", "server_keys", "tracker_keys", "shared_keys")
+    sides = [
+        set(database.sql(f"SELECT account_id, link FROM {rows}").fetchall())
+        for rows in (on_server, of("play_links"))
+    ]
+    found = values(
+        estimates.approx_log_overlap(spark, location),
+        "agent",
+        "server_keys",
+        "tracker_keys",
+        "shared_keys",
+    )
     assert [row[0] for row in found] == ["imdb", "themoviedb", "thetvdb"]
     for agent, *sizes in found:
-        server, tracker = ({key for key in side if key[1].startswith(f"{agent}://")} for side in sides)
-        assert sizes == pytest.approx([len(server), len(tracker), len(server & tracker)], abs=0.03 * len(server | tracker))
+        server, tracker = (
+            {key for key in side if key[1].startswith(f"{agent}://")} for side in sides
+        )
+        assert sizes == pytest.approx(
+            [len(server), len(tracker), len(server & tracker)], abs=0.03 * len(server | tracker)
+        )
 
 
 @pytest.mark.parametrize("share", [0.001, 0.004])
 def test_frequent_unpaired_guids(spark, location, share):
-    true = Counter(values(connect(location).sql(f"FROM {of('purgeable_views')} WHERE guid IS NOT NULL"), "guid"))
+    true = Counter(
+        values(
+            connect(location).sql(f"FROM {of('purgeable_views')} WHERE guid IS NOT NULL"), "guid"
+        )
+    )
     total = true.total()
     found = records(estimates.approx_frequent_unpaired_guids(spark, location, share=share))
-    assert found and {guid for guid, views in true.items() if views >= share * total} <= {row["guid"] for row in found}
+    assert (
+        found
+        and {guid for guid, views in true.items() if views >= share * total} <= {
+            row["guid"] for row in found
+        }
+    )
     for row in found:
         assert row["total_views"] == total and true[row["guid"]] >= share / 2 * total
         assert abs(row["estimated_views"] - true[row["guid"]]) <= share / 4 * total
@@ -79,16 +113,24 @@ def test_sample_for_review(spark, location):
                count(*) OVER (PARTITION BY band) AS band_pairs
         FROM {of('pair_views_with_plays')}"""))
     sample = records(sample_pairs_for_review(spark, location, per_band=5))
-    assert all(row in pairs for row in sample) and len({row["view_id"] for row in sample}) == len(sample)
-    assert Counter(row["band"] for row in sample) == {row["band"]: min(5, row["band_pairs"]) for row in pairs}
+    assert (
+        all(row in pairs for row in sample)
+        and len({row["view_id"] for row in sample}) == len(sample)
+    )
+    assert Counter(row["band"] for row in sample) == {
+        row["band"]: min(5, row["band_pairs"]) for row in pairs
+    }
     assert_same_rows(sample_pairs_for_review(spark, location, per_band=5), sample)
-    assert values(sample_pairs_for_review(spark, location, per_band=5, seed=1), "view_id") != values(sample, "view_id")
+    assert values(
+        sample_pairs_for_review(spark, location, per_band=5, seed=1), "view_id"
+    ) != values(sample, "view_id")
 
 
 def test_optimal_pairing_cost(spark, location):
     groups = defaultdict(list)
     for *group, view_id, history_id, view_at, play_at in connect(location).sql(f"""
-            SELECT account_id, agent, link_key, view_id, history_id, epoch(viewed_at)::BIGINT, epoch(history_at)::BIGINT
+            SELECT account_id, agent, link_key, view_id, history_id, epoch(viewed_at)::BIGINT,
+                   epoch(history_at)::BIGINT
             FROM {of('open_candidates')} JOIN {of('guid_links')} USING (guid)
             ORDER BY abs(time_diff), view_id, history_id""").fetchall():
         groups[tuple(group)].append(((view_id, view_at), (history_id, play_at)))
@@ -97,6 +139,8 @@ def test_optimal_pairing_cost(spark, location):
         views, plays = ([at for _, at in set(side)] for side in zip(*candidates))
         if min(len(views), len(plays)) >= 2:
             greedy = sum(abs(view[1] - play[1]) for view, play in walk(candidates))
-            expected.append((*group, len(views), len(plays), greedy, cheapest_assignment(views, plays)))
+            expected.append(
+                (*group, len(views), len(plays), greedy, cheapest_assignment(views, plays))
+            )
     result = optimal_pairing_cost(spark, location)
     assert expected and values(result, *result.columns) == expected

@@ -15,7 +15,8 @@ SPLIT = "if(view_id % 5 = 0, 'test', 'train')"
 CANDIDATES = f"""
     SELECT view_id, c.history_id, if(l.history_id IS NULL, 'open', {SPLIT}) AS split,
            (l.history_id = c.history_id)::INT AS label, -abs(time_diff) AS baseline
-    FROM {of('link_candidates')} c LEFT JOIN pair_ledger l USING (view_id) WHERE time_diff IS NOT NULL"""
+    FROM {of('link_candidates')} c LEFT JOIN pair_ledger l USING (view_id)
+    WHERE time_diff IS NOT NULL"""
 
 VIEWS = f"""
     SELECT * EXCLUDE (agent), coalesce(
@@ -28,12 +29,15 @@ VIEWS = f"""
 
 GUIDS = f"""
     SELECT guid, if(label IS NULL, 'open', {SPLIT}) AS split, label,
-           (SELECT min(tracker) FROM history_movies m WHERE lower(m.title) = nullif(lower(v.title), '')) AS baseline
+           (SELECT min(tracker) FROM history_movies m
+               WHERE lower(m.title) = nullif(lower(v.title), '')) AS baseline
     FROM (
-        SELECT id AS view_id, guid, title FROM staged_views WHERE metadata_type = 1 AND guid IS NOT NULL
+        SELECT id AS view_id, guid, title FROM staged_views WHERE metadata_type = 1
+            AND guid IS NOT NULL
         QUALIFY id = min(id) OVER (PARTITION BY guid)) v
     LEFT JOIN (
-        SELECT guid, min(tracker_id) AS label FROM {of('guid_links')} JOIN {of('play_links')} USING (link)
+        SELECT guid, min(tracker_id) AS label FROM {of('guid_links')}
+        JOIN {of('play_links')} USING (link)
         WHERE kind = 'movies' GROUP BY guid) USING (guid)"""
 
 
@@ -51,14 +55,20 @@ def area_under_curve(scores: pd.Series, labels: pd.Series) -> float:
 
 @pytest.mark.slow
 def test_pair_confidence_ranks_better_than_the_gap_alone(spark, large):
-    rows = held_out(learn_pair_confidence(spark, large), large, CANDIDATES, ["view_id", "history_id"])
-    assert area_under_curve(rows.probability, rows.label) > area_under_curve(rows.baseline, rows.label)
+    rows = held_out(
+        learn_pair_confidence(spark, large), large, CANDIDATES, ["view_id", "history_id"]
+    )
+    assert area_under_curve(rows.probability, rows.label) > area_under_curve(
+        rows.baseline, rows.label
+    )
 
 
 @pytest.mark.slow
 def test_unreported_views_are_predicted_better_than_by_agent(spark, large):
     rows = held_out(learn_unreported_views(spark, large), large, VIEWS, ["view_id"])
-    assert ((rows.probability - rows.label) ** 2).mean() < ((rows.baseline - rows.label) ** 2).mean()
+    assert (
+        ((rows.probability - rows.label) ** 2).mean() < ((rows.baseline - rows.label) ** 2).mean()
+    )
 
 
 @pytest.mark.slow
@@ -67,7 +77,11 @@ def test_the_linker_finds_more_movies_than_equal_titles_do(spark, large):
     assert (rows.predicted_tracker == rows.label).mean() > (rows.baseline == rows.label).mean()
 
 
-@pytest.mark.parametrize(("job", "truth"), [(learn_pair_confidence, CANDIDATES), (learn_unreported_views, VIEWS)], ids=["pairs", "views"])
+@pytest.mark.parametrize(
+    ("job", "truth"),
+    [(learn_pair_confidence, CANDIDATES), (learn_unreported_views, VIEWS)],
+    ids=["pairs", "views"],
+)
 def test_odd_rows_get_a_probability(spark, awkward, job, truth):
     result = job(spark, awkward)
     held_out(result, awkward, truth, ["view_id"])
@@ -79,7 +93,9 @@ def test_odd_guids_get_a_known_movie_or_none(spark, awkward):
     held_out(result, awkward, GUIDS, ["guid"])
     trackers = values(connect(awkward).sql("FROM history_movies"), "tracker")
     for tracker, confidence in values(result, "predicted_tracker", "confidence"):
-        assert confidence is None if tracker is None else tracker in trackers and 0 <= confidence <= 1
+        assert (
+            confidence is None if tracker is None else tracker in trackers and 0 <= confidence <= 1
+        )
 
 
 def test_held_out_labels_do_not_reach_the_model(spark, tmp_path):
@@ -87,10 +103,14 @@ def test_held_out_labels_do_not_reach_the_model(spark, tmp_path):
 
     def scores(name, reported):
         plays = [movie(n, imdb=f"tt{n}") for n in range(1, 120) if reported(n)]
-        result = learn_unreported_views(spark, write_tables(tmp_path / name, staged_views=views, history_movies=plays))
+        result = learn_unreported_views(
+            spark, write_tables(tmp_path / name, staged_views=views, history_movies=plays)
+        )
         return dict(values(result, "view_id", "probability"))
 
-    assert scores("same", lambda n: n % 3) == pytest.approx(scores("flipped", lambda n: bool(n % 3) == bool(n % 5)))
+    assert scores("same", lambda n: n % 3) == pytest.approx(
+        scores("flipped", lambda n: bool(n % 3) == bool(n % 5))
+    )
 
 
 def test_a_steady_drift_is_recovered(spark, tmp_path):
@@ -100,5 +120,11 @@ def test_a_steady_drift_is_recovered(spark, tmp_path):
         staged_views=[view(n, n * day, device_id=1) for n in range(5)],
         history_movies=[movie(n, n * day + 100 + 2 * n) for n in range(5)],
     )
-    fit = values(learn_device_clock_drift(spark, location), "samples", "offset_seconds", "drift_per_day", "rmse")
+    fit = values(
+        learn_device_clock_drift(spark, location),
+        "samples",
+        "offset_seconds",
+        "drift_per_day",
+        "rmse",
+    )
     assert fit == [(5, pytest.approx(100 - 2 * 14.5), pytest.approx(2), 0)]

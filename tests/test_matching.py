@@ -49,7 +49,9 @@ def one_lane(left_times, right_times):
 
 
 def as_table(entries):
-    return pa.table({name: pa.array([e[i] for e in entries], pa.int64()) for i, name in enumerate(COLUMNS)})
+    return pa.table(
+        {name: pa.array([e[i] for e in entries], pa.int64()) for i, name in enumerate(COLUMNS)}
+    )
 
 
 def both_logs(spark, entries):
@@ -58,12 +60,20 @@ def both_logs(spark, entries):
 
 
 @settings(max_examples=600, deadline=None, database=None)
-@given(st.integers(), st.integers(1, 12), st.sampled_from([1, 3, 8, 200]), st.integers(1, 6), st.integers(1, 30))
+@given(
+    st.integers(),
+    st.integers(1, 12),
+    st.sampled_from([1, 3, 8, 200]),
+    st.integers(1, 6),
+    st.integers(1, 30),
+)
 def test_one_task_whatever_the_batch_size(seed, events, moments, lanes, batch_size):
     entries = random_entries(Random(seed), 3, events, moments, lanes)
     batches = as_table(sorted(entries)).to_batches(batch_size)
     found = _match_partition(COLUMNS[:1], COLUMNS[:2], COLUMNS[:3], iter(batches))
-    assert values([row for batch in found for row in batch.to_pylist()], *PAIR) == brute_force(entries)
+    assert values([row for batch in found for row in batch.to_pylist()], *PAIR) == brute_force(
+        entries
+    )
 
 
 @pytest.mark.parametrize("limit", [2, 10**6])
@@ -85,7 +95,9 @@ def test_a_sweep_accepts_only_true_pairs_and_some_in_every_group(spark, rows_per
 def sweeps(monkeypatch):
     """One item for each distributed sweep that the matcher makes."""
     calls = []
-    monkeypatch.setattr(greedy, "certain_pairs", lambda *given: calls.append(1) or certain_pairs(*given))
+    monkeypatch.setattr(
+        greedy, "certain_pairs", lambda *given: calls.append(1) or certain_pairs(*given)
+    )
     return calls
 
 
@@ -101,7 +113,9 @@ def sweeps(monkeypatch):
 )
 def test_a_lane_too_large_for_a_task(spark, rows_per_task, sweeps, entries, most_sweeps):
     rows_per_task(50)
-    assert values(match_nearest(*both_logs(spark, entries), ["owner"]), *PAIR) == brute_force(entries)
+    assert values(match_nearest(*both_logs(spark, entries), ["owner"]), *PAIR) == brute_force(
+        entries
+    )
     assert 1 <= len(sweeps) <= most_sweeps
 
 
@@ -118,12 +132,16 @@ def test_entangled_lanes_too_large_for_a_task(spark, rows_per_task, sweeps, mome
 @pytest.mark.parametrize("limit", [3, 10**6])
 def test_optimal_cost(spark, rows_per_task, limit):
     rng = Random(limit)
-    groups = {owner: random_entries(rng, 1, 12, rng.choice([3, 40, 900]), 1) for owner in range(300)}
+    groups = {
+        owner: random_entries(rng, 1, 12, rng.choice([3, 40, 900]), 1) for owner in range(300)
+    }
     expected = [
         (owner, cheapest_assignment(*([e[3] for e in group if e[4] == side] for side in (0, 1))))
         for owner, group in groups.items()
         if group
     ]
     rows_per_task(limit)
-    logs = both_logs(spark, [(owner, *entry[1:]) for owner, group in groups.items() for entry in group])
+    logs = both_logs(
+        spark, [(owner, *entry[1:]) for owner, group in groups.items() for entry in group]
+    )
     assert values(optimal_cost(*logs, ["owner"]), "owner", "optimal_cost") == expected

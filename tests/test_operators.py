@@ -56,15 +56,22 @@ def test_scans(spark, rng):
 
 def test_a_large_group_of_equal_times_is_shared_out(spark, rows_per_task):
     rows_per_task(100)
-    groups = OrderedGroups.of(spark.range(8000).selectExpr("1 as owner", "0 as at", "id"), ["owner"], ["at", "id"])
+    groups = OrderedGroups.of(
+        spark.range(8000).selectExpr("1 as owner", "0 as at", "id"), ["owner"], ["at", "id"]
+    )
     assert max(values(groups._rows.groupBy("_slice").count(), "count")) < 2000
 
 
 def test_exact_percentiles(spark, rng):
     rows = [(rng.choice(GROUPS), rng.randrange(-20, 20)) for _ in range(300)]
-    found = exact_percentiles(spark.createDataFrame(rows, "owner int, lag int"), ["owner"], "lag", low=1, mid=50, high=95)
+    found = exact_percentiles(
+        spark.createDataFrame(rows, "owner int, lag int"), ["owner"], "lag", low=1, mid=50, high=95
+    )
     assert set(values(found, "owner", "low", "mid", "high")) == {
-        (group, *(sorted(lags)[math.ceil(len(lags) * percent / 100) - 1][0] for percent in (1, 50, 95)))
+        (
+            group,
+            *(sorted(lags)[math.ceil(len(lags) * percent / 100) - 1][0] for percent in (1, 50, 95)),
+        )
         for group, lags in by_group(rows).items()
     }
 
@@ -74,7 +81,11 @@ def test_nearest_join(spark, rng):
     targets = [(rng.choice(GROUPS), rng.randrange(5, 55, 4), number) for number in range(-30, 30)]
     expected = []
     for group, at, number in probes:
-        near = [(abs(t - at), target, t - at) for g, t, target in targets if g == group and g is not None]
+        near = [
+            (abs(t - at), target, t - at)
+            for g, t, target in targets
+            if g == group and g is not None
+        ]
         expected.append((number, *min(near, default=(None, None, None))[1:]))
     found = nearest_join(
         spark.createDataFrame(probes, "owner int, at long, probe long"),
@@ -88,14 +99,22 @@ def test_nearest_join(spark, rng):
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_spread_join(spark, rng, how):
-    left = spark.createDataFrame([(rng.choice([*GROUPS, 7]), n // 2) for n in range(90)], "key int, a int")
-    right = spark.createDataFrame([(rng.choice([*GROUPS, 8, 8]), n // 2) for n in range(70)], "key int, b int")
+    left = spark.createDataFrame(
+        [(rng.choice([*GROUPS, 7]), n // 2) for n in range(90)], "key int, a int"
+    )
+    right = spark.createDataFrame(
+        [(rng.choice([*GROUPS, 8, 8]), n // 2) for n in range(70)], "key int, b int"
+    )
     assert_same_rows(spread_join(left, right, ["key"], how), left.join(right, "key", how))
 
 
 def test_spread_join_shares_out_one_key(spark):
-    left, right = (spark.range(2000, numPartitions=1).selectExpr("1 as key", f"id as {name}") for name in "ab")
-    sizes = values(spread_join(left, right, ["key"]).groupBy(F.spark_partition_id()).count(), "count")
+    left, right = (
+        spark.range(2000, numPartitions=1).selectExpr("1 as key", f"id as {name}") for name in "ab"
+    )
+    sizes = values(
+        spread_join(left, right, ["key"]).groupBy(F.spark_partition_id()).count(), "count"
+    )
     assert sum(sizes) == 2000**2 and max(sizes) < sum(sizes) / 3
 
 
@@ -103,9 +122,20 @@ def test_connected_components(spark):
     nodes = list(range(2300))
     Random(0).shuffle(nodes)
     chain, star, ring, pair = nodes[:1000], nodes[1000:2200], nodes[2200:2298], nodes[2298:]
-    edges = [*zip(chain, chain[1:]), *product(star[:1], star), *zip(ring, ring[1:] + ring[:1]), pair, pair[::-1]]
-    labels = connected_components(spark.createDataFrame([*map(tuple, edges), (-1, -1)], "a int, b int"))
-    found = [sorted(node for (node,) in members) for members in by_group(values(labels, "component", "node")).values()]
+    edges = [
+        *zip(chain, chain[1:]),
+        *product(star[:1], star),
+        *zip(ring, ring[1:] + ring[:1]),
+        pair,
+        pair[::-1],
+    ]
+    labels = connected_components(
+        spark.createDataFrame([*map(tuple, edges), (-1, -1)], "a int, b int")
+    )
+    found = [
+        sorted(node for (node,) in members)
+        for members in by_group(values(labels, "component", "node")).values()
+    ]
     assert sorted(found) == sorted(map(sorted, (chain, star, ring, pair)))
 
 
@@ -121,8 +151,15 @@ def edit_distance(first, second):
 @pytest.mark.parametrize("limit", [0, 1, 2, 3])
 def test_similar_texts_misses_nothing(spark, limit):
     rng = Random(limit)
-    sides = [{"".join(rng.choices("ab\U0001f3ac", k=rng.randrange(10))) for _ in range(200)} for _ in range(2)]
-    probes, targets = (spark.createDataFrame([(1, text) for text in side], "key int, text string") for side in sides)
-    assert values(similar_texts(probes, targets, ["key"], limit), "text", "target_text", "distance") == sorted(
+    sides = [
+        {"".join(rng.choices("ab\U0001f3ac", k=rng.randrange(10))) for _ in range(200)}
+        for _ in range(2)
+    ]
+    probes, targets = (
+        spark.createDataFrame([(1, text) for text in side], "key int, text string")
+        for side in sides
+    )
+    found = similar_texts(probes, targets, ["key"], limit)
+    assert values(found, "text", "target_text", "distance") == sorted(
         (a, b, distance) for a, b in product(*sides) if (distance := edit_distance(a, b)) <= limit
     )

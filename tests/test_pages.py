@@ -1,4 +1,4 @@
-"""Reading history pages. The JSON here, much of it deliberately broken, is made up for the tests."""
+"""Reading history pages. The JSON, much of it deliberately broken, is made up for the tests."""
 
 import json
 from datetime import datetime
@@ -12,12 +12,29 @@ from watchledger.sources.store import open_tables
 
 def test_a_body_must_be_exactly_one_json_array(spark, tmp_path):
     bad = [
-        *('[{"id":1}] x', '[{"id":1}][]', '[{"id":1}],[]', '[{"id":1}]]', '[{"id":1}]]}', '[{"id":1},]'),
+        *(
+            '[{"id":1}] x',
+            '[{"id":1}][]',
+            '[{"id":1}],[]',
+            '[{"id":1}]]',
+            '[{"id":1}]]}',
+            '[{"id":1},]',
+        ),
         *('[{"id":1},{"id":2', "[{'id':1}]", '[{"id":01}]', '[{"id":NaN}]', '[{"id":1,"a":"\t"}]'),
-        *('[{"id":1,"watched_at":"\\x"}]', '[{"id":1 "a":2}]', '{"id":1}', '"[]"', "null", "7", " "),
+        *(
+            '[{"id":1,"watched_at":"\\x"}]',
+            '[{"id":1 "a":2}]',
+            '{"id":1}',
+            '"[]"',
+            "null",
+            "7",
+            " ",
+        ),
     ]
     good = ["[]", ' \n[ {"id" : 5} ]\r\n', '[{"id":6,"a":1,"a":[{"b":"]"}]}]', "", None]
-    location = write_tables(tmp_path, history_pages=[page(n, body) for n, body in enumerate(bad + good)])
+    location = write_tables(
+        tmp_path, history_pages=[page(n, body) for n, body in enumerate(bad + good)]
+    )
     assert values(quarantine_bad_pages(spark, location), "response_id", "element_no", "reason") == [
         (number, 0, "bad_page") for number in range(len(bad))
     ]
@@ -27,9 +44,14 @@ def test_a_body_must_be_exactly_one_json_array(spark, tmp_path):
 def test_a_bad_element_spares_its_neighbours(spark, tmp_path):
     no_id = [7, None, "text", '{"id":3}', [{"id":3}], {}, {"id": None}]
     bad_id = [{"id": value} for value in (2**63, -1, 1.5, "1 ", "1\n", "", True, {"id": 1})]
-    good = [{"id": 2**63 - 1, "movie": {"title": 'a "{quoted}" \\'}}, {"id": "007", "movie": "text"}]
+    good = [
+        {"id": 2**63 - 1, "movie": {"title": 'a "{quoted}" \\'}}, {"id": "007", "movie": "text"}
+    ]
     location = write_tables(tmp_path, history_pages=[page(1, no_id + bad_id + good)] * 2)
-    reasons = [reason for _, reason in values(quarantine_bad_pages(spark, location), "element_no", "reason")]
+    reasons = [
+        reason
+        for _, reason in values(quarantine_bad_pages(spark, location), "element_no", "reason")
+    ]
     assert reasons == ["no_id"] * len(no_id) + ["bad_id"] * len(bad_id)
     assert values(ingest_movie_history(spark, location), "id", "title") == [
         (7, None),
@@ -39,7 +61,9 @@ def test_a_bad_element_spares_its_neighbours(spark, tmp_path):
 
 def test_long_texts_are_kept_whole_on_irregular_pages(spark, tmp_path):
     title = 'é\\"x' * 50000
-    location = write_tables(tmp_path, history_pages=[page(1, [0, {"id": 1, "movie": {"title": title}}])])
+    location = write_tables(
+        tmp_path, history_pages=[page(1, [0, {"id": 1, "movie": {"title": title}}])]
+    )
     assert values(ingest_movie_history(spark, location), "title") == [title]
 
 
@@ -57,12 +81,16 @@ def test_times_are_read_to_the_nearest_second(spark, tmp_path):
     }
     plays = [{"id": number, "watched_at": text} for number, text in enumerate(expected)]
     location = write_tables(tmp_path, history_pages=[page(1, plays)])
-    assert values(ingest_movie_history(spark, location), "id", "watched_at") == list(enumerate(expected.values()))
+    assert values(ingest_movie_history(spark, location), "id", "watched_at") == list(
+        enumerate(expected.values())
+    )
 
 
 def test_landing_keeps_every_response_and_a_cap_prunes_folders(spark, tmp_path):
     given = [page(n, "[]", page_no=n, account_id=n % 3) for n in (0, 1, 2, 10, 11, 100, 101, 1001)]
-    pages = open_tables(spark, write_tables(tmp_path / "tables", history_pages=given))["history_pages"]
+    pages = open_tables(
+        spark, write_tables(tmp_path / "tables", history_pages=given)
+    )["history_pages"]
     zone = str(tmp_path / "zone")
     land_pages(pages, zone)
     assert_same_rows(read_pages(spark, zone), pages)
@@ -74,7 +102,9 @@ def test_landing_keeps_every_response_and_a_cap_prunes_folders(spark, tmp_path):
 
 
 def test_bare_json_files(spark, tmp_path):
-    for page_no, body in enumerate([json.dumps([{"id": 1}, {"id": 2}], indent=2), '[{"id":3}]', ""], 1):
+    for page_no, body in enumerate(
+        [json.dumps([{"id": 1}, {"id": 2}], indent=2), '[{"id":3}]', ""], 1
+    ):
         folder = tmp_path / "kind=movies" / "account_id=8" / f"page_no={page_no}"
         folder.mkdir(parents=True)
         (folder / "page.json").write_text(body)

@@ -34,7 +34,9 @@ FIVE_YEARS = 5 * 365 * 86400
 # Views, plays, and the expected pairs of their ids.
 PAIRING_CASES = {
     "equal times go first": ([view(1, 0), view(2, 5)], [movie(1, 5)], [(2, 1)]),
-    "greedy, not cheapest": ([view(1, 0), view(2, 10)], [movie(1, 6), movie(2, 17)], [(1, 2), (2, 1)]),
+    "greedy, not cheapest": (
+        [view(1, 0), view(2, 10)], [movie(1, 6), movie(2, 17)], [(1, 2), (2, 1)]
+    ),
     "the id decides before the distance": (
         [view(1, 5), view(2, 9000, guid=BY_TMDB)],
         [movie(1, 0, tmdb="603")],
@@ -81,7 +83,11 @@ def pairs_by_case(spark, tmp_path_factory):
     )
     found = values(pair_views_with_plays(spark, location), "account_id", "view_id", "history_id")
     return {
-        name: [(view_id % 10, history_id % 10) for owner, view_id, history_id in found if owner == number]
+        name: [
+            (view_id % 10, history_id % 10)
+            for owner, view_id, history_id in found
+            if owner == number
+        ]
         for number, name in enumerate(PAIRING_CASES)
     }
 
@@ -104,7 +110,9 @@ def test_guid_shapes(spark, tmp_path):
         "local://7": (None, None, False),
         None: (None, None, False),
     }
-    location = write_tables(tmp_path, server_views=[view(n, guid=g) for n, g in enumerate(expected)])
+    location = write_tables(
+        tmp_path, server_views=[view(n, guid=g) for n, g in enumerate(expected)]
+    )
     found = values(parse_view_guids(spark, location), "view_id", "agent", "link_key", "known_agent")
     assert [row[1:] for row in found] == list(expected.values())
 
@@ -122,20 +130,30 @@ def test_gaps_are_wall_clock_time(spark, tmp_path):
             movie(3, watched_at=datetime(2024, 11, 3, 6, 30), account_id=2),
         ],
     )
-    assert values(link_candidates(spark, location), "history_id", "time_diff") == [(1, 3660), (2, 0), (3, 0)]
+    assert values(link_candidates(spark, location), "history_id", "time_diff") == [
+        (1, 3660), (2, 0), (3, 0)
+    ]
 
 
 def test_scope_and_zone_are_settings(spark, tmp_path):
-    views = [view(1), view(2, library_section_id=5, metadata_type=10), view(3, library_section_id=5)]
+    views = [
+        view(1), view(2, library_section_id=5, metadata_type=10), view(3, library_section_id=5)
+    ]
     location = write_tables(
-        tmp_path, server_views=views, staged_views=[view(9)], history_movies=[movie(1)], server_accounts=[account()]
+        tmp_path,
+        server_views=views,
+        staged_views=[view(9)],
+        history_movies=[movie(1)],
+        server_accounts=[account()],
     )
     settings = Settings(sections=(5,), metadata_types=(10,), time_zone="Europe/Berlin")
     assert values(stage_server_views(spark, location, settings), "id") == [2, 9]
     assert values(link_candidates(spark, location, settings), "time_diff") == [6 * 3600]
 
 
-@pytest.mark.parametrize("wrong", [{"time_zone": "Eastern Time"}, {"page_cap": -1}, {"sections": ()}])
+@pytest.mark.parametrize(
+    "wrong", [{"time_zone": "Eastern Time"}, {"page_cap": -1}, {"sections": ()}]
+)
 def test_wrong_settings_are_refused(wrong):
     with pytest.raises(ValueError):
         Settings(**wrong)
@@ -177,7 +195,9 @@ def test_tokens_are_found_anywhere_in_a_guid(spark, tmp_path):
         ],
         without=["ignored_shows"],
     )
-    assert values(backfill_actions(spark, location), "item_id", "history_id") == [(1, 1), (2, 1), (3, 2)]
+    assert values(backfill_actions(spark, location), "item_id", "history_id") == [
+        (1, 1), (2, 1), (3, 2)
+    ]
 
 
 def test_what_a_purge_spares(spark, tmp_path):
@@ -200,13 +220,21 @@ def test_what_a_purge_spares(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("owner", "view_guid", "kept"),
-    [(2, "a", []), (1, "a", [1, 3]), (1, None, [1, 2, 3]), (None, "b", [2, 3]), (None, None, [1, 2, 3])],
+    [
+        (2, "a", []),
+        (1, "a", [1, 3]),
+        (1, None, [1, 2, 3]),
+        (None, "b", [2, 3]),
+        (None, None, [1, 2, 3]),
+    ],
 )
 def test_a_summary_stays_if_some_view_might_be_its_own(spark, tmp_path, owner, view_guid, kept):
     location = write_tables(
         tmp_path,
         server_views=[view(1, account_id=owner, guid=view_guid, library_section_id=3)],
-        item_state=[{"id": n, "account_id": 1, "guid": g} for n, g in enumerate(["a", "b", None], 1)],
+        item_state=[
+            {"id": n, "account_id": 1, "guid": g} for n, g in enumerate(["a", "b", None], 1)
+        ],
         server_accounts=[account(1)],
     )
     assert values(repair_item_state(spark, location), "id") == kept
@@ -231,7 +259,12 @@ def test_a_whole_run_by_hand(spark, tmp_path):
     twice = guid("imdb://tt2")
     location = write_tables(
         tmp_path,
-        server_views=[view(1, 60), view(2, 0), view(3, 60, account_id=4), view(4, 70, account_id=4)],
+        server_views=[
+            view(1, 60),
+            view(2, 0),
+            view(3, 60, account_id=4),
+            view(4, 70, account_id=4),
+        ],
         staged_views=[view(1, 60)],
         pair_ledger=[pair(1, 10)],
         history_movies=[
@@ -245,7 +278,8 @@ def test_a_whole_run_by_hand(spark, tmp_path):
         server_accounts=[*map(account, range(1, 5)), account(5, server_id=4)],
         server_sessions=[{"session_id": 1, "server_id": 4}],
     )
-    assert values(sync_run(spark, location), "account_id", "history_id", "view_id", "viewed_at") == [
+    log = sync_run(spark, location)
+    assert values(log, "account_id", "history_id", "view_id", "viewed_at") == [
         # An old pair is permanent: it is corrected, and the better view that came later is deleted.
         (1, 10, 1, local(0)),
         # Three missing plays become three views, dated back.

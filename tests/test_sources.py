@@ -19,12 +19,18 @@ from watchledger.sources.text_dump import read_dump
 
 def test_every_text_survives_a_dump(spark, tmp_path):
     # Made-up titles: all short strings of the characters that a text format could trip over.
-    pieces = ["", "\\", "t", "n", "\t", "\n", "\r", '"', ",", " ", "\0", "\ufeff", "\u2028", "\U0001f3ac"]
+    pieces = [
+        "", "\\", "t", "n", "\t", "\n", "\r", '"', ",", " ", "\0", "\ufeff", "\u2028", "\U0001f3ac"
+    ]
     titles = sorted({"".join(parts) for parts in product(pieces, repeat=3)} | {"none", " None"})
     skipped_hour = datetime(2024, 3, 10, 2, 30)
-    views = [view(number, title=title, viewed_at=skipped_hour) for number, title in enumerate(titles)]
+    views = [
+        view(number, title=title, viewed_at=skipped_hour) for number, title in enumerate(titles)
+    ]
     location = write_tables(tmp_path, server_views=views)
-    assert_same_rows(import_view_text_dump(spark, location), open_tables(spark, location)["server_views"])
+    assert_same_rows(
+        import_view_text_dump(spark, location), open_tables(spark, location)["server_views"]
+    )
 
 
 def test_a_cut_off_dump_line_is_an_error(spark, tmp_path):
@@ -38,13 +44,22 @@ def test_sqlite_files_are_read_in_ranges(spark, awkward, tmp_path):
     columns = ["id integer primary key", *views.columns[1:]]
     columns[columns.index("item_index")] = "`index`"
     for server, share in (("empty", "false"), ("server one", "id < 50"), ("two", "id >= 50")):
-        rows = [[str(v) if isinstance(v, datetime) else v for v in row.values()] for row in records(views.where(share))]
+        rows = [
+            [str(v) if isinstance(v, datetime) else v for v in row.values()]
+            for row in records(views.where(share))
+        ]
         with closing(sqlite3.connect(tmp_path / f"{server}.db")) as database, database:
             database.execute(f"create table watch_log ({', '.join(columns)})")
-            database.executemany(f"insert into watch_log values ({', '.join('?' * len(columns))})", rows)
+            database.executemany(
+                f"insert into watch_log values ({', '.join('?' * len(columns))})", rows
+            )
 
-    source = SqliteTable(f"{tmp_path}/*.db", "watch_log", readers=7, renamed={"item_index": "index"})
-    totals = land_database_tables(spark, {"server_views": source}, Settings(output=str(tmp_path / "store")))
+    source = SqliteTable(
+        f"{tmp_path}/*.db", "watch_log", readers=7, renamed={"item_index": "index"}
+    )
+    totals = land_database_tables(
+        spark, {"server_views": source}, Settings(output=str(tmp_path / "store"))
+    )
     assert_same_rows(open_tables(spark, str(tmp_path / "store"))["server_views"], views)
     assert_same_rows(totals, control_totals(views, "server_views"))
 

@@ -24,10 +24,10 @@ from tests.helpers import (
 )
 from watchledger.jobs.backfill import insert_backfilled_views
 from watchledger.jobs.output import working_store
-from watchledger.jobs.repair import repair_server_views
+from watchledger.jobs.repair import reinstate_views, repair_server_views
 from watchledger.plain_sql import plain_sql
 from watchledger.plans import maintenance, sync
-from watchledger.plans.setup import CatalogStore
+from watchledger.plans.setup import CatalogStore, open_store
 from watchledger.plans.sync import Locations, SyncRun, reconcile
 from watchledger.registry import entry_points
 from watchledger.reports.linking import link_candidates
@@ -43,6 +43,7 @@ REPEATABLE_JOBS = [
     "init_store",
     "insert_backfilled_views",
     "pair_views_with_plays",
+    "prune_ledger",
     "quarantine_bad_pages",
     "refresh_staged_views",
     "repair_item_state",
@@ -65,10 +66,13 @@ def test_appends_add_folders_and_old_versions_stay_readable(spark, tmp_path):
     for start in (0, 2):
         store.commit(Change(append={"numbers": spark.range(start, start + 2)}))
     assert values(store.tables.last_written("numbers"), "id") == [2, 3]
+    scattered = store.tables.files["numbers"].paths
     compacted = maintenance.compact(store, ["numbers"])
     assert len(compacted.files["numbers"].paths) == 1
     assert values(open_tables(spark, str(tmp_path))["numbers"], "id") == [0, 1, 2, 3]
     assert values(Store(spark, str(tmp_path), version=1).tables["numbers"], "id") == [0, 1]
+    assert maintenance.unused_folders(store, keep_versions=2) == []
+    assert maintenance.unused_folders(store, keep_versions=1) == scattered
 
 
 def test_a_failed_commit_publishes_nothing(spark, tmp_path):
@@ -96,11 +100,15 @@ def test_changes_that_contradict_each_other_do_not_combine(spark):
 def test_upserts_overwrite_by_key_and_do_not_pile_up(spark, tmp_path):
     store, expected = Store(spark, str(tmp_path)), {}
     for batch in range(19):
-        rows = spark.range(batch % 7, batch % 7 + 3, numPartitions=1).selectExpr("id", f"{batch} as batch")
+        rows = spark.range(batch % 7, batch % 7 + 3, numPartitions=1).selectExpr(
+            "id", f"{batch} as batch"
+        )
         store.commit(upsert(store.tables, "latest", rows, ["id"]))
         expected.update(values(rows, "id", "batch"))
         if batch in (3, 15, 16, 18):
-            assert values(open_tables(spark, str(tmp_path))["latest"], "id", "batch") == sorted(expected.items())
+            assert values(open_tables(spark, str(tmp_path))["latest"], "id", "batch") == sorted(
+                expected.items()
+            )
     assert len(store.tables.files["latest"].paths) == 3
 
 
@@ -128,7 +136,8 @@ def test_backfilled_views_get_fresh_ordered_ids(spark, location, tmp_path):
     action = ("account_id", "item_id", "history_id", "guid", "library_section_id")
     assert values(made, *action) == values(database.sql(plain_sql("backfill_actions")), *action)
 
-    used = "SELECT id FROM server_views UNION SELECT id FROM staged_views UNION SELECT view_id FROM pair_ledger"
+    used = """SELECT id FROM server_views UNION SELECT id FROM staged_views
+        UNION SELECT view_id FROM pair_ledger"""
     ids = values(made, "id")
     assert ids[0] > max(values(database.sql(used), "id")) and len(set(ids)) == len(ids)
     in_action_order = [(row[0], row[-1]) for row in values(made, *action, "id")]
@@ -145,7 +154,9 @@ def test_the_candidate_view_follows_the_store(spark, awkward, tmp_path):
     assert spark.table("followed.candidates").isEmpty()
     for half in ("id < 100", "id >= 100"):
         names = ("staged_views", "history_movies", "history_episodes")
-        store.commit(Change(append={name: given[name].where(half) for name in names}))
+        open_store(spark, str(tmp_path)).commit(
+            Change(append={name: given[name].where(half) for name in names})
+        )
     assert_same_rows(spark.table("followed.candidates"), link_candidates(spark, awkward))
 
 
@@ -170,11 +181,14 @@ def test_a_crashed_run_stays_invisible_and_resumes_where_it_stopped(spark, tmp_p
         patch.setattr(sync, "_repair", crash)
         run()
     assert open_tables(spark, settings.output).files == before.files
+    assert maintenance.unused_folders(Store(spark, settings.output), keep_versions=1) == []
 
     for finished_step in ("_load", "_pair_and_queue", "_insert_and_pair"):
         monkeypatch.setattr(sync, finished_step, crash)
     tables = run()
-    assert values(tables["outbox"], "history_id") == values(tables["pair_ledger"], "history_id") == [1]
+    assert values(tables["outbox"], "history_id") == values(
+        tables["pair_ledger"], "history_id"
+    ) == [1]
     assert values(tables["deleted_views"], "id", "deleted_at") == [(1, RUN_TIME)]
     assert tables["run_log"].count() == 11
 
@@ -182,10 +196,16 @@ def test_a_crashed_run_stays_invisible_and_resumes_where_it_stopped(spark, tmp_p
 def test_runs_take_fresh_snapshots_and_pass_unknown_columns_through(spark, tmp_path):
     def snapshot(name, views):
         plain = write_tables(tmp_path / f"plain-{name}", server_views=views)
-        folder = write_tables(tmp_path / name, server_accounts=[account()], without=["server_views"])
-        rows = open_tables(spark, plain)["server_views"].selectExpr("*", "array(id) as `their tags`")
+        folder = write_tables(
+            tmp_path / name, server_accounts=[account()], without=["server_views"]
+        )
+        rows = open_tables(spark, plain)["server_views"].selectExpr(
+            "*", "array(id) as `their tags`"
+        )
         rows.write.parquet(f"{folder}/server_views.parquet")
-        return Locations(str(tmp_path / "store"), f"{folder}/history_pages.parquet", folder, "nightly")
+        return Locations(
+            str(tmp_path / "store"), f"{folder}/history_pages.parquet", folder, "nightly"
+        )
 
     history = write_tables(tmp_path / "history", history_movies=[movie(1, 0), movie(2, 500)])
     settings = Settings(output=str(tmp_path / "store"))
@@ -193,8 +213,33 @@ def test_runs_take_fresh_snapshots_and_pass_unknown_columns_through(spark, tmp_p
     reconcile(spark, snapshot("monday", [view(1, 9)]), settings)
     next_day = replace(settings, run_time=RUN_TIME + timedelta(days=1))
     tables = reconcile(spark, snapshot("tuesday", [view(1, 0), view(2, 400), view(3, 0)]), next_day)
-    assert values(tables["server_views"], "id", "viewed_at", "their tags") == [(1, local(0), [1]), (2, local(500), [2])]
-    assert values(spark.table("nightly.pair_ledger"), "view_id", "date_added") == [(1, RUN_TIME), (2, next_day.run_time)]
+    assert values(tables["server_views"], "id", "viewed_at", "their tags") == [
+        (1, local(0), [1]), (2, local(500), [2])
+    ]
+    assert values(spark.table("nightly.pair_ledger"), "view_id", "date_added") == [
+        (1, RUN_TIME), (2, next_day.run_time)
+    ]
+
+
+def test_a_deleted_view_returns_when_its_play_arrives(spark, tmp_path):
+    location = write_tables(
+        tmp_path / "tables",
+        server_views=[view(1, 30, device_id=5), view(2, 90), view(3, 10**6)],
+        server_accounts=[account()],
+    )
+    settings = Settings(output=str(tmp_path / "store"))
+    assert repair_server_views(spark, location, settings).isEmpty()
+
+    late = open_tables(
+        spark, write_tables(tmp_path / "late", history_movies=[movie(7, 0), movie(8, 10**7)])
+    )
+    store = Store(spark, settings.output)
+    store.commit(Change(append={"history_movies": late["history_movies"]}))
+    assert values(reinstate_views(store), "view_id", "history_id", "time_diff") == [(1, 7, -30)]
+    assert reinstate_views(store).isEmpty()
+    for table in ("server_views", "staged_views"):
+        assert values(store.tables[table], "id", "device_id") == [(1, 5)]
+    assert store.tables["item_state"].count() == store.tables["pair_ledger"].count() == 1
 
 
 def test_a_faulty_restore_is_noticed(spark, tmp_path):

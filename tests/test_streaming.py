@@ -30,7 +30,10 @@ def feed(spark, awkward, tmp_path):
             for name in names:
                 rows = source[name].selectExpr("*", "int(rand(7) * 3) as part")
                 rows.where(f"part = {part}").write.parquet(str(tmp_path / name), mode="append")
-            streams = [spark.readStream.schema(source.files[name].schema).parquet(str(tmp_path / name)) for name in names]
+            streams = [
+                spark.readStream.schema(source.files[name].schema).parquet(str(tmp_path / name))
+                for name in names
+            ]
             if part == 1:
                 with pytest.raises(Exception, match="the cluster went away"):
                     start(*streams, DyingStore(spark, root)).awaitTermination()
@@ -53,23 +56,35 @@ def test_staging(spark, awkward, tmp_path, feed, expected):
 
 
 def test_item_summaries(feed, expected):
-    assert_same_rows(feed(start_item_summaries, "server_views")["item_summaries"], expected("stream_item_summaries"))
+    assert_same_rows(
+        feed(start_item_summaries, "server_views")["item_summaries"],
+        expected("stream_item_summaries"),
+    )
 
 
 def test_download_health(feed, expected):
-    assert_same_rows(feed(start_download_health, "history_pages")["download_health"], expected("stream_download_health"))
+    assert_same_rows(
+        feed(start_download_health, "history_pages")["download_health"],
+        expected("stream_download_health"),
+    )
 
 
 def test_ingest(feed, expected):
     tables = feed(start_ingest, "history_pages")
     wanted = expected("stream_ingest_history").filter("kind = 'movies'")
     shared = ("id", "account_id", "title", "watched_at")
-    assert values(tables["history_movies"], *shared, "fetched_at") == values(wanted, *shared, "first_fetched_at")
+    assert values(tables["history_movies"], *shared, "fetched_at") == values(
+        wanted, *shared, "first_fetched_at"
+    )
     assert_same_rows(tables["quarantine"].drop("body"), expected("quarantine_bad_pages"))
 
 
 def test_confirmations(feed, expected):
     tables = feed(start_confirmations, "staged_views", "history_movies", "history_episodes")
     wanted = expected("stream_confirm_views")
-    assert_same_rows(tables["confirmed_views"], wanted.filter("confirmed").select("* EXCLUDE (confirmed)"))
-    assert values(tables["unconfirmed_views"], "view_id") == values(wanted.filter("NOT confirmed"), "view_id")
+    assert_same_rows(
+        tables["confirmed_views"], wanted.filter("confirmed").select("* EXCLUDE (confirmed)")
+    )
+    assert values(tables["unconfirmed_views"], "view_id") == values(
+        wanted.filter("NOT confirmed"), "view_id"
+    )

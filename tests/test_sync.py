@@ -10,7 +10,7 @@ from tests.sequential import MADE, SequentialRun, of
 from watchledger import schemas
 from watchledger.jobs import sync
 from watchledger.reports.coverage import unpaired_play_reasons, unpaired_view_reasons
-from watchledger.reports.history import page_cap_losses
+from watchledger.reports.downloads import page_cap_losses
 from watchledger.reports.pairing import rematch_ledger_diff
 from watchledger.settings import Settings
 from watchledger.sources.store import Store
@@ -27,15 +27,20 @@ def test_a_run_and_its_repetition(spark, location, tmp_path):
 
     assert_same_rows(
         sync.sync_item_state(spark, location, settings),
-        expected.sql(f"SELECT if(id < {MADE}, id, NULL) AS state_id, * EXCLUDE (id) FROM item_state"),
+        expected.sql(
+            f"SELECT if(id < {MADE}, id, NULL) AS state_id, * EXCLUDE (id) FROM item_state"
+        ),
     )
     assert_same_rows(
         sync.sync_counters(spark, location, settings),
-        [{"counter": c, "pass_no": p, "total": total} for (c, p), total in expected.counters.items()],
+        [{"counter": c, "pass_no": p, "total": n} for (c, p), n in expected.counters.items()],
     )
     store = Store(spark, settings.output)
     assert store.version == version
-    assert_same_rows(store.tables["staged_views"].drop("id"), expected.sql("SELECT * EXCLUDE (id) FROM staged_views"))
+    assert_same_rows(
+        store.tables["staged_views"].drop("id"),
+        expected.sql("SELECT * EXCLUDE (id) FROM staged_views"),
+    )
     for table in ("server_views", "item_state"):
         assert store.tables[table].groupBy("id").count().where("count > 1").isEmpty()
 
@@ -53,7 +58,8 @@ def test_first_run(spark, location):
         expected.sql(f"""
             SELECT coalesce(o.account_id, v.account_id) AS account_id, count(o.id) AS views_before,
                    count(*) FILTER (v.id IS NULL) AS views_deleted,
-                   count(*) FILTER (o.id = v.id AND o.viewed_at IS DISTINCT FROM v.viewed_at) AS views_corrected,
+                   count(*) FILTER (o.id = v.id AND o.viewed_at IS DISTINCT FROM v.viewed_at)
+                       AS views_corrected,
                    count(*) FILTER (o.id IS NULL) AS views_added, count(v.id) AS views_after
             FROM {CHANGES} GROUP BY 1"""),
     )
@@ -66,7 +72,8 @@ def test_dry_run(spark, location, tmp_path):
         expected.sql(f"""
             SELECT if(o.id IS NULL, 'insert', if(v.id IS NULL, 'delete', 'update')) AS change_kind,
                    o.id AS view_id, history_id, coalesce(o.account_id, v.account_id) AS account_id,
-                   coalesce(o.guid, v.guid) AS guid, o.viewed_at AS old_viewed_at, v.viewed_at AS new_viewed_at
+                   coalesce(o.guid, v.guid) AS guid, o.viewed_at AS old_viewed_at,
+                   v.viewed_at AS new_viewed_at
             FROM {CHANGES} LEFT JOIN pair_ledger l ON l.view_id = v.id
             WHERE (o.id, o.viewed_at) IS DISTINCT FROM (v.id, v.viewed_at)"""),
     )
@@ -77,7 +84,8 @@ def test_resume_after_stop(spark, location):
     assert_same_rows(
         sync.sync_resume_after_stop(spark, location),
         SequentialRun(location).run().sql(f"""
-            SELECT history_id, if(view_id < {MADE}, view_id, NULL) AS view_id, account_id, date_added,
+            SELECT history_id, if(view_id < {MADE}, view_id, NULL) AS view_id, account_id,
+                   date_added,
                    (SELECT count(*) FROM outbox WHERE history_id = l.history_id) AS outbox_actions
             FROM pair_ledger l"""),
     )
@@ -94,11 +102,14 @@ def test_until_settled(spark, location):
             "pairs_added": model.count("pair_ledger") - pairs,
             "views_added": model.count(f"{CHANGES} WHERE o.id IS NULL"),
             "views_deleted": model.count(f"{CHANGES} WHERE v.id IS NULL"),
-            "views_corrected": model.count(f"{CHANGES} WHERE o.id = v.id AND o.viewed_at IS DISTINCT FROM v.viewed_at"),
+            "views_corrected": model.count(
+                f"{CHANGES} WHERE o.id = v.id AND o.viewed_at IS DISTINCT FROM v.viewed_at"
+            ),
         }
         expected.append({"run_no": run_no, **changes, "views_after": model.count("server_views")})
         restaged = model.count(
-            "((FROM old_staged EXCEPT FROM staged_views) UNION (FROM staged_views EXCEPT FROM old_staged))"
+            "((FROM old_staged EXCEPT FROM staged_views) "
+            "UNION (FROM staged_views EXCEPT FROM old_staged))"
         )
         if not any(changes.values()) and not restaged:
             break
@@ -134,7 +145,8 @@ def test_unpaired_view_reasons(spark, location):
             WHEN s.id IS NULL THEN 'not_staged'
             WHEN coalesce(agent, '') NOT IN ('imdb', 'themoviedb', 'thetvdb') THEN 'unknown_agent'
             WHEN v.id IN (SELECT view_id FROM candidates WHERE history_id IS NULL) THEN 'no_play'
-            WHEN v.id NOT IN (SELECT view_id FROM candidates WHERE time_diff IS NOT NULL) THEN 'no_time'
+            WHEN v.id NOT IN (SELECT view_id FROM candidates WHERE time_diff IS NOT NULL)
+                THEN 'no_time'
             ELSE 'surplus' END AS reason
         FROM {of('purgeable_views')} v
         LEFT JOIN staged_views s USING (id)
@@ -146,7 +158,8 @@ def test_unpaired_play_reasons(spark, location):
     expected = staged_and_paired(location).sql(f"""
         SELECT kind, history_id, account_id, CASE
             WHEN history_id IN (SELECT history_id FROM {of('ignored_plays')}) THEN 'ignored'
-            WHEN history_id IN (SELECT history_id FROM candidates ANTI JOIN pair_ledger USING (view_id))
+            WHEN history_id IN (SELECT history_id
+                FROM candidates ANTI JOIN pair_ledger USING (view_id))
                 THEN 'blocked'
             WHEN coalesce(primary_token, tmdb_token) IS NULL THEN 'no_ids'
             WHEN history_id IN (SELECT history_id FROM {of('backfill_actions')}) THEN 'backfill'
@@ -160,8 +173,10 @@ def test_rematch_ledger_diff(spark, location):
     model.copy("pair_ledger", "old_ledger")
     model.empty("pair_ledger").pair()
     expected = model.sql("""
-        SELECT view_id, if(o.view_id IS NULL, 'added', if(n.view_id IS NULL, 'dropped', 'changed')) AS change_kind,
-               o.history_id AS old_history_id, n.history_id AS new_history_id, time_diff AS new_time_diff
+        SELECT view_id, if(o.view_id IS NULL, 'added', if(n.view_id IS NULL, 'dropped', 'changed'))
+            AS change_kind,
+               o.history_id AS old_history_id, n.history_id AS new_history_id,
+               time_diff AS new_time_diff
         FROM old_ledger o FULL JOIN accepted n USING (view_id)
         WHERE o.history_id IS DISTINCT FROM n.history_id""")
     assert_same_rows(rematch_ledger_diff(spark, location), expected)
@@ -174,8 +189,8 @@ def test_page_cap_losses(spark, location):
         model.ingest()
         model.stage()
         model.copy(of("stored_plays"), f"{load}_plays")
-        linked = f"SELECT DISTINCT account_id, view_id FROM {of('link_candidates')} WHERE history_id IS NOT NULL"
-        model.copy(f"({linked})", f"{load}_linked")
+        linked = f"{of('link_candidates')} WHERE history_id IS NOT NULL"
+        model.copy(f"(SELECT DISTINCT account_id, view_id FROM {linked})", f"{load}_linked")
     expected = model.sql("""
         SELECT account_id, count(*) AS plays_full,
                (SELECT count(*) FROM capped_plays WHERE account_id = p.account_id) AS plays_capped,

@@ -9,7 +9,9 @@ from datetime import datetime
 from zoneinfo import ZoneInfo
 
 from watchledger.functions import times
+from watchledger.jobs.repair import reinstate_views
 from watchledger.plans import maintenance
+from watchledger.plans.setup import open_store
 from watchledger.plans.sync import Locations, reconcile
 from watchledger.registry import entry_points
 from watchledger.scratch import scratch_scope
@@ -51,6 +53,14 @@ def _sync(options: argparse.Namespace) -> None:
     log.where(f"run_time = {times.literal(settings.run_time)}").sort("pass_no", "counter").show()
 
 
+def _reinstate(options: argparse.Namespace) -> None:
+    """Bring back the deleted views whose play has been loaded since."""
+    spark = build_session()
+    with scratch_scope(spark):
+        returned = reinstate_views(open_store(spark, options.store), _settings(options))
+        print(f"reinstated: {returned.count()}")
+
+
 def _land(options: argparse.Namespace) -> None:
     """Pack bare JSON pages from kind=K/account_id=A/page_no=P/ folders into a landing zone."""
     land_pages(read_raw_pages(build_session(), options.source), options.target)
@@ -60,19 +70,30 @@ def _copy_server(options: argparse.Namespace) -> None:
     """Copy the servers' log and summaries into a store: to back them up, or to restore them."""
     spark = build_session()
     source = open_tables(spark, options.source)
-    maintenance.verify_restored(source, maintenance.copy_server_tables(source, Store(spark, options.target)))
+    copy = maintenance.copy_server_tables(source, open_store(spark, options.target))
+    maintenance.verify_restored(source, copy)
 
 
 def _compact(options: argparse.Namespace) -> None:
     """Rewrite those tables of a store that lie in many folders."""
-    store = Store(build_session(), options.store)
-    scattered = [name for name, files in store.tables.files.items() if len(files.paths) > options.max_folders]
+    store = open_store(build_session(), options.store)
+    scattered = [
+        name for name, files in store.tables.files.items() if len(files.paths) > options.max_folders
+    ]
     maintenance.compact(store, scattered)
     print(f"compacted: {', '.join(scattered) or 'nothing'}")
 
 
+def _unused(options: argparse.Namespace) -> None:
+    """List the folders of a store that its newest versions do not need. Nothing is removed."""
+    for folder in maintenance.unused_folders(Store(build_session(), options.store), options.keep):
+        print(folder)
+
+
 def _settings(options: argparse.Namespace) -> Settings:
-    settings = Settings(tuple(options.sections), tuple(options.types), options.time_zone, options.page_cap)
+    settings = Settings(
+        tuple(options.sections), tuple(options.types), options.time_zone, options.page_cap
+    )
     now = datetime.now(ZoneInfo(settings.time_zone)).replace(tzinfo=None, microsecond=0)
     return replace(settings, run_time=options.run_time or now)
 
@@ -81,7 +102,9 @@ def _parser() -> argparse.ArgumentParser:
     scope = argparse.ArgumentParser(add_help=False)
     scope.add_argument("--sections", type=int, nargs="+", default=DEFAULTS.sections)
     scope.add_argument("--types", type=int, nargs="+", default=DEFAULTS.metadata_types)
-    scope.add_argument("--time-zone", default=DEFAULTS.time_zone, help="zone of the servers' clocks")
+    scope.add_argument(
+        "--time-zone", default=DEFAULTS.time_zone, help="zone of the servers' clocks"
+    )
     scope.add_argument("--page-cap", type=int, default=0, help="pages read per download; 0 for all")
     scope.add_argument("--run-time", type=datetime.fromisoformat, help="local time; default: now")
 
@@ -89,7 +112,9 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
 
     def add(name: str, command, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__, parents=parents)
+        subparser = commands.add_parser(
+            name, help=command.__doc__, description=command.__doc__, parents=parents
+        )
         subparser.set_defaults(command=command)
         return subparser
 
@@ -107,6 +132,8 @@ def _parser() -> argparse.ArgumentParser:
     sync.add_argument("--server", help="a folder with a fresh snapshot of the servers' tables")
     sync.add_argument("--database", help="a catalog database to show the store's tables in")
 
+    add("reinstate", _reinstate, scope).add_argument("store")
+
     for name, command in (("land", _land), ("copy-server", _copy_server)):
         transfer = add(name, command)
         transfer.add_argument("source")
@@ -115,4 +142,8 @@ def _parser() -> argparse.ArgumentParser:
     compact = add("compact", _compact)
     compact.add_argument("store")
     compact.add_argument("--max-folders", type=int, default=16)
+
+    unused = add("unused", _unused)
+    unused.add_argument("store")
+    unused.add_argument("--keep", type=int, default=7, help="versions that must stay readable")
     return parser

@@ -25,6 +25,10 @@ class Folder:
     def holds(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
+    def matching(self, pattern: str) -> list[str]:
+        """The addresses of the entries that match a glob pattern."""
+        return [entry.getPath().toString() for entry in self._fs.globStatus(self._child(pattern))]
+
     def last_name(self, pattern: str) -> str | None:
         """The name that sorts last among the entries matching a glob pattern."""
         entries = self._fs.globStatus(self._child(pattern))

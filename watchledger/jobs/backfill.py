@@ -20,10 +20,14 @@ def _queue(store: Store, settings: Settings) -> Tables:
         return store.commit(steps.queue_actions(logs, logs.actions()))
 
 
-def backfill_actions(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
+def backfill_actions(
+    spark: SparkSession, location: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Queue one action per missing play and library item, and return this run's actions."""
     outbox = _queue(working_store(spark, location, settings), settings)["outbox"]
-    return outbox.where(f"marked_at = {times.literal(settings.run_time)}").drop("item_type", "title")
+    return outbox.where(f"marked_at = {times.literal(settings.run_time)}").drop(
+        "item_type", "title"
+    )
 
 
 def insert_backfilled_views(

@@ -15,7 +15,7 @@ from watchledger.operators.keyed import absent_from, diff_rows
 from watchledger.plans import steps
 from watchledger.reconcile import history
 from watchledger.reconcile.logs import Logs
-from watchledger.scratch import concurrently, materialize, scratch_path
+from watchledger.scratch import concurrently, materialize, scratch_path, scratch_scope
 from watchledger.settings import DEFAULTS, Settings
 from watchledger.sources.pages import land_pages, limit_pages, read_pages
 from watchledger.sources.store import Change, Store
@@ -36,7 +36,8 @@ def ingest_movie_history(
 ) -> DataFrame:
     """Add the movie plays that the history lacks, and return the whole table."""
     store = working_store(spark, location, settings)
-    _ingest(store, settings, ["movies"])
+    with scratch_scope(spark):
+        _ingest(store, settings, ["movies"])
     return store.tables["history_movies"]
 
 
@@ -45,7 +46,8 @@ def ingest_episode_history(
 ) -> DataFrame:
     """Add the episode plays that the history lacks, and return the whole table."""
     store = working_store(spark, location, settings)
-    _ingest(store, settings, ["episodes"])
+    with scratch_scope(spark):
+        _ingest(store, settings, ["episodes"])
     return store.tables["history_episodes"]
 
 
@@ -60,7 +62,12 @@ def ingest_recent_pages(
         written = store.tables.last_written(schemas.HISTORY_TABLES[kind])
         sources = history.earliest_plays(elements, kind).select("id", "response_id")
         return written.join(sources, "id").selectExpr(
-            f"'{kind}' as kind", "id", "account_id", f"{title} as title", "watched_at", "response_id"
+            f"'{kind}' as kind",
+            "id",
+            "account_id",
+            f"{title} as title",
+            "watched_at",
+            "response_id",
         )
 
     return added("movies", "title").union(added("episodes", "show_title"))
@@ -85,11 +92,17 @@ def upsert_revised_plays(
     """
     store = working_store(spark, location, settings)
     logs = Logs(store.tables, settings)
-    elements = materialize(history.parse_pages(limit_pages(logs["history_pages"], settings.page_cap)))
-    revisions = concurrently(spark, (partial(_revisions, logs, elements, kind) for kind in history.KINDS))
+    elements = materialize(
+        history.parse_pages(limit_pages(logs["history_pages"], settings.page_cap))
+    )
+    revisions = concurrently(
+        spark, (partial(_revisions, logs, elements, kind) for kind in history.KINDS)
+    )
 
     merged = {
-        table: absent_from(logs[table], changes, ["id"]).unionByName(changes.select("new.*", "date_added"))
+        table: absent_from(logs[table], changes, ["id"]).unionByName(
+            changes.select("new.*", "date_added")
+        )
         for table, changes in zip(schemas.HISTORY_TABLES.values(), revisions)
     }
     store.commit(steps.quarantine(logs, elements) | Change(replace=merged))
@@ -111,6 +124,10 @@ def upsert_revised_plays(
 def _revisions(logs: Logs, elements: DataFrame, kind: str) -> DataFrame:
     """How the newest deliveries differ from the stored plays, which keep their ``date_added``."""
     stored = logs[schemas.HISTORY_TABLES[kind]]
-    changes = diff_rows(stored.drop("date_added"), history.latest_plays(elements, kind), "id", deletes=False)
-    dated = steps.stamp_rows(changes, logs, "run_time").join(stored.select("id", "date_added"), "id", "left")
+    changes = diff_rows(
+        stored.drop("date_added"), history.latest_plays(elements, kind), "id", deletes=False
+    )
+    dated = steps.stamp_rows(changes, logs, "run_time").join(
+        stored.select("id", "date_added"), "id", "left"
+    )
     return materialize(dated.withColumn("date_added", F.coalesce("date_added", "run_time")))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from watchledger import schemas
+from watchledger.plans.setup import open_store
 from watchledger.scratch import fresh_path
 from watchledger.settings import Settings
 from watchledger.sources.store import Change, Store, open_tables
@@ -16,13 +17,17 @@ def output_root(spark: SparkSession, settings: Settings) -> str:
     return settings.output or fresh_path(spark, "store")
 
 
+def output_store(spark: SparkSession, settings: Settings) -> Store:
+    return open_store(spark, output_root(spark, settings))
+
+
 def working_store(spark: SparkSession, location: str, settings: Settings) -> Store:
     """Open a job's output store and have it take in the tables at ``location``.
 
     A location is taken in once, and its files must not change afterwards. Its pages and server
     tables replace the store's; of its other tables only those that the store lacks are taken.
     """
-    store = Store(spark, output_root(spark, settings))
+    store = output_store(spark, settings)
     if location != settings.output and store.progress.get("source") != location:
         taken = {
             name: files
@@ -35,4 +40,4 @@ def working_store(spark: SparkSession, location: str, settings: Settings) -> Sto
 
 def publish(spark: SparkSession, settings: Settings, name: str, rows: DataFrame) -> DataFrame:
     """Replace one table of the output store and read it back."""
-    return Store(spark, output_root(spark, settings)).commit(Change(replace={name: rows}))[name]
+    return output_store(spark, settings).commit(Change(replace={name: rows}))[name]

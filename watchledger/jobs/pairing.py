@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from watchledger.functions import times
 from watchledger.jobs.output import publish, working_store
+from watchledger.operators.keyed import absent_from
 from watchledger.operators.ordered import ROW_NUMBER, OrderedGroups, before
 from watchledger.plans import steps
 from watchledger.reconcile.logs import Logs
+from watchledger.reconcile.pairing import faulty_pairs
 from watchledger.scratch import materialize, scratch_scope
 from watchledger.settings import DEFAULTS, Settings
+from watchledger.sources.store import Change
 
 
 def pair_views_with_plays(
@@ -26,7 +29,35 @@ def pair_views_with_plays(
     )
 
 
-def merged_watch_log(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
+def prune_ledger(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Release the pairs that can never be right again, keep them aside, and list them.
+
+    Runs never revise a pair, so a bad one shields its view from repair and its play from backfill
+    for good. The next run pairs, backfills or deletes what is released here.
+    """
+    store = working_store(spark, location, settings)
+    logs = Logs(store.tables, settings)
+    reason = """case
+        when play_missing then 'play_gone'
+        when staged_missing and server_missing then 'view_gone'
+        when unlinked then 'unlinked' end"""
+    released = materialize(
+        faulty_pairs(logs.ledger, logs.views, logs.plays, logs["server_views"])
+        .selectExpr("view_id", "history_id", "account_id", f"{reason} as reason")
+        .where("reason is not null")
+    )
+    store.commit(
+        Change(
+            replace={"pair_ledger": absent_from(logs.ledger, released, ["view_id"])},
+            append={"released_pairs": steps.stamp_rows(released, logs, "released_at")},
+        )
+    )
+    return released
+
+
+def merged_watch_log(
+    spark: SparkSession, location: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Publish one ordered timeline per account from both logs, counting a paired watch once."""
     logs = Logs.open(spark, location, settings)
     views = logs.views.selectExpr("view_id", "account_id as view_account", "viewed_at").join(
@@ -40,7 +71,7 @@ def merged_watch_log(spark: SparkSession, location: str, settings: Settings = DE
     has_play = "account_id is not null"
     watches = both_logs.selectExpr(
         "coalesce(account_id, view_account) as account_id",
-        f"case when view_id is null then 'tracker' when {has_play} then 'both' else 'server' end as side",
+        f"if(view_id is null, 'tracker', if({has_play}, 'both', 'server')) as side",
         f"if({has_play}, history_id, null) as history_id",
         "view_id",
         f"if({has_play}, history_at, viewed_at) as local_at",

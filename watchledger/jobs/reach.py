@@ -45,7 +45,9 @@ def trailing_reach(summaries: DataFrame) -> DataFrame:
     )
 
 
-def approx_monthly_reach(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
+def approx_monthly_reach(
+    spark: SparkSession, location: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Store one summary per month, and estimate monthly and yearly reach from those alone."""
     summaries = monthly_summaries(open_tables(spark, location)["server_views"])
     return trailing_reach(publish(spark, settings, "monthly_summaries", summaries))

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from watchledger.jobs.output import output_root, working_store
-from watchledger.operators.keyed import diff_rows
+from watchledger.operators.keyed import absent_from, diff_rows, last_per_key
 from watchledger.plans import steps
 from watchledger.plans.maintenance import copy_server_tables, verify_restored
+from watchledger.reconcile.backfill import blank_item_state
 from watchledger.reconcile.logs import Logs
+from watchledger.reconcile.pairing import cautious_pairs
 from watchledger.reconcile.repair import format_times
 from watchledger.scratch import materialize, scratch_scope
 from watchledger.settings import DEFAULTS, Settings
@@ -16,7 +18,9 @@ from watchledger.sources.store import Change, Store
 from watchledger.sources.tables import Tables
 
 
-def repair_server_views(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
+def repair_server_views(
+    spark: SparkSession, location: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Give idle servers' paired views the tracker's time, delete unpaired ones; return the log."""
     store = working_store(spark, location, settings)
     logs = Logs(store.tables, settings)
@@ -30,12 +34,16 @@ def _repair_server(store: Store, settings: Settings) -> Tables:
         return store.commit(steps.repair_server(logs, logs.corrections))
 
 
-def repair_item_state(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
+def repair_item_state(
+    spark: SparkSession, location: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Repair idle servers' logs, rebuild their per-item summaries, and return the summaries."""
     return _repair_server(working_store(spark, location, settings), settings)["item_state"]
 
 
-def repair_staged_views(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
+def repair_staged_views(
+    spark: SparkSession, location: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Keep the staging table in step with a repair, and return it."""
     store = working_store(spark, location, settings)
     logs = Logs(store.tables, settings)
@@ -81,3 +89,37 @@ def backup_and_restore_server(
     return brought_back("server_views", "new.viewed_at", "bigint(null)").union(
         brought_back("item_state", "new.last_viewed_at", "new.view_count")
     )
+
+
+def reinstate_views(
+    store: Store, settings: Settings = DEFAULTS, tolerance: int = 86400
+) -> DataFrame:
+    """Bring back the deleted views whose play has arrived since, pair them, and list them.
+
+    Left alone, a late play is backfilled as a bare new view; the original keeps its id, device
+    and titles. Run this after loading history and before the next run. Views still on the server
+    compete for the plays too, and a deleted view returns only if it is the nearest of them all.
+    """
+    logs = Logs(store.tables, settings)
+    deleted = last_per_key(logs["deleted_views"], ["id"], ["deleted_at"]).drop("deleted_at")
+    deleted = materialize(absent_from(deleted, logs["server_views"], ["id"]))
+    everything = logs.supposing(
+        server_views=logs["server_views"].unionByName(deleted, allowMissingColumns=True)
+    )
+    contenders = logs.supposing(staged_views=logs["staged_views"].union(everything.unstaged_views))
+    pairs = cautious_pairs(contenders.open_entries(), tolerance)
+    pairs = materialize(
+        pairs.join(deleted.selectExpr("id as view_id", "guid", "viewed_at"), "view_id")
+    )
+
+    returning = deleted.join(pairs.selectExpr("view_id as id"), "id", "left_semi")
+    store.commit(
+        Change(
+            append={
+                "server_views": returning, "item_state": blank_item_state(pairs, logs["item_state"])
+            }
+        )
+        | steps.stage_views(logs.supposing(server_views=returning))
+        | steps.append_pairs(logs, pairs)
+    )
+    return pairs

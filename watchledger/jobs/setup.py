@@ -9,12 +9,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from watchledger import schemas
-from watchledger.jobs.output import output_root, publish
+from watchledger.jobs.output import output_root, output_store, publish
 from watchledger.plans.setup import CANDIDATE_VIEW, CatalogStore
 from watchledger.scratch import scratch_path, scratch_scope
 from watchledger.settings import DEFAULTS, Settings
 from watchledger.sources.databases import DatabaseTable
-from watchledger.sources.store import Change, Store, open_tables
+from watchledger.sources.store import Change, open_tables
 from watchledger.sources.text_dump import read_dump, write_dump
 
 
@@ -63,9 +63,8 @@ def land_database_tables(
     Returns control totals for each landed table: its size, the range of its key, and a checksum
     of all its values that does not depend on their order.
     """
-    landed = Store(spark, output_root(spark, settings)).commit(
-        Change(replace={name: source.read(spark, schemas.TABLES[name]) for name, source in sources.items()})
-    )
+    scans = {name: source.read(spark, schemas.TABLES[name]) for name, source in sources.items()}
+    landed = output_store(spark, settings).commit(Change(replace=scans))
     return reduce(DataFrame.union, (control_totals(landed[name], name) for name in sources))
 
 

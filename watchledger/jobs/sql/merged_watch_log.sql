@@ -2,7 +2,8 @@
 -- uses: stored_plays
 WITH watches AS (
     SELECT coalesce(p.account_id, v.account_id) AS account_id,
-           CASE WHEN v.id IS NULL THEN 'tracker' WHEN p.history_id IS NULL THEN 'server' ELSE 'both' END AS side,
+           CASE WHEN v.id IS NULL THEN 'tracker' WHEN p.history_id IS NULL THEN 'server'
+               ELSE 'both' END AS side,
            p.history_id, v.id AS view_id,
            if(p.history_id IS NULL, v.viewed_at, p.history_at) AS local_at
     FROM stored_plays p

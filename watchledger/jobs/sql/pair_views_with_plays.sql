@@ -5,7 +5,8 @@ WITH RECURSIVE walk AS (
     SELECT view_id, history_id, account_id, time_diff, turn, false AS accepted FROM open_candidates
     UNION ALL
     SELECT view_id, history_id, account_id, time_diff, turn,
-           turn = min(turn) OVER (PARTITION BY view_id) AND turn = min(turn) OVER (PARTITION BY history_id)
+           turn = min(turn) OVER (PARTITION BY view_id)
+               AND turn = min(turn) OVER (PARTITION BY history_id)
     FROM (
         FROM walk
         QUALIFY NOT bool_or(accepted) OVER (PARTITION BY view_id)

@@ -1,10 +1,12 @@
 -- How the staging table differs from one filled afresh.
 -- uses: wanted_staging
 SELECT id,
-       CASE WHEN s.fields IS NULL THEN 'insert' WHEN w.fields IS NULL THEN 'delete' ELSE 'update' END
+       CASE WHEN s.fields IS NULL THEN 'insert' WHEN w.fields IS NULL THEN 'delete'
+           ELSE 'update' END
            AS change_kind,
        if(change_kind = 'update', array_to_string([
-           field FOR field IN json_keys(s.fields) IF (s.fields ->> field) IS DISTINCT FROM (w.fields ->> field)
+           field FOR field IN json_keys(s.fields)
+               IF (s.fields ->> field) IS DISTINCT FROM (w.fields ->> field)
        ], ','), NULL) AS changed_columns,
        if(w.fields IS NULL, s.account_id, w.account_id) AS account_id,
        if(w.fields IS NULL, s.guid, w.guid) AS guid,

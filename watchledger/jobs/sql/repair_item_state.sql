@@ -16,7 +16,8 @@ UNION ALL
 SELECT id, account_id, guid,
        if(actual_count > 0 AND EXISTS (
            FROM item_state twin
-           WHERE twin.account_id = j.account_id AND twin.guid = j.guid AND twin.view_count <> j.actual_count
+           WHERE twin.account_id = j.account_id AND twin.guid = j.guid
+               AND twin.view_count <> j.actual_count
        ), actual_count, view_count),
        actual_last
 FROM judged j

@@ -14,7 +14,8 @@ SELECT kind, id,
        if(old_fields IS NULL, 'insert', 'update') AS change_kind,
        array_to_string([
            field FOR field IN json_keys(old_fields)
-           IF field <> 'date_added' AND (old_fields ->> field) IS DISTINCT FROM (new_fields ->> field)
+           IF field <> 'date_added'
+               AND (old_fields ->> field) IS DISTINCT FROM (new_fields ->> field)
        ], ',') AS changed_columns,
        account_id, watched_at, old_watched_at
 FROM compared

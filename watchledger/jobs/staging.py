@@ -14,12 +14,18 @@ from watchledger.settings import DEFAULTS, Settings
 from watchledger.sources.store import Change
 
 
-def stage_server_views(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
+def stage_server_views(
+    spark: SparkSession, location: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Stage the servers' new in-scope views, and return the table with the new rows flagged."""
     store = working_store(spark, location, settings)
     before = store.tables
     added = store.commit(steps.stage_views(Logs(before, settings))).last_written("staged_views")
-    return before["staged_views"].selectExpr("*", "false as is_new").union(added.selectExpr("*", "true"))
+    return (
+        before["staged_views"]
+        .selectExpr("*", "false as is_new")
+        .union(added.selectExpr("*", "true"))
+    )
 
 
 def refresh_staged_views(
@@ -32,7 +38,9 @@ def refresh_staged_views(
     """
     store = working_store(spark, location, settings)
     logs = Logs(store.tables, settings)
-    staged, wanted = logs["staged_views"], staged_form(logs["server_views"], logs.accounts, settings)
+    staged, wanted = logs["staged_views"], staged_form(
+        logs["server_views"], logs.accounts, settings
+    )
     changes = materialize(diff_rows(staged, wanted, "id"))
     store.commit(Change(replace={"staged_views": apply_diff(staged, changes, "id")}))
     return (

@@ -63,6 +63,9 @@ def learn_device_clock_drift(
         .groupBy(device)
         .agg(
             F.expr("count(*) as samples"),
-            *(F.expr(f"if(abs({sql}) < {_NEGLIGIBLE}, 0D, {sql}) as {name}") for name, sql in results.items()),
+            *(
+                F.expr(f"if(abs({sql}) < {_NEGLIGIBLE}, 0D, {sql}) as {name}")
+                for name, sql in results.items()
+            ),
         )
     )

@@ -31,6 +31,8 @@ def fit_probability(rows: DataFrame, features: Sequence[str]) -> Column:
         return F.lit((positives + 1) / (total + 2))
 
     vectors = array_to_vector(F.expr(f"array({', '.join(inputs)})")).alias("features")
-    model = LogisticRegression(maxIter=25, regParam=1 / total, tol=1e-4).fit(training.select("label", vectors))
+    model = LogisticRegression(maxIter=25, regParam=1 / total, tol=1e-4).fit(
+        training.select("label", vectors)
+    )
     terms = (f"{weight:.17e} * {value}" for weight, value in zip(model.coefficients, inputs))
     return F.expr(f"1 / (1 + exp(-({model.intercept:.17e} + {' + '.join(terms)})))")

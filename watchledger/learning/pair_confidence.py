@@ -25,7 +25,9 @@ FEATURES = (
 )
 
 
-def learn_pair_confidence(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
+def learn_pair_confidence(
+    spark: SparkSession, location: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Score every candidate that has a time gap with the chance that it is a true pair.
 
     The candidates of paired views carry the labels; those of other views are 'open'.
@@ -38,7 +40,9 @@ def learn_pair_confidence(spark: SparkSession, location: str, settings: Settings
     )
 
     def alternatives(key: str, side: str) -> DataFrame:
-        return candidates.groupBy(key).agg(F.expr(f"min(gap) as {side}_best"), F.expr(f"count(*) as {side}_options"))
+        return candidates.groupBy(key).agg(
+            F.expr(f"min(gap) as {side}_best"), F.expr(f"count(*) as {side}_options")
+        )
 
     views = alternatives("view_id", "view").join(
         logs.ledger.selectExpr("view_id", "history_id as partner"), "view_id", "left"

@@ -6,7 +6,8 @@ WITH nearest AS (
     WHERE time_diff IS NOT NULL AND v.device_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY view_id ORDER BY abs(time_diff), history_id) = 1
 ), fitted AS (
-    SELECT *, regr_intercept(time_diff, x) OVER device AS a, regr_slope(time_diff, x) OVER device AS b
+    SELECT *, regr_intercept(time_diff, x) OVER device AS a,
+           regr_slope(time_diff, x) OVER device AS b
     FROM nearest WHERE abs(time_diff) BETWEEN 1 AND 3600
     WINDOW device AS (PARTITION BY account_id, device_id)
 ), lines AS (

@@ -3,6 +3,7 @@
 Guids that do link by id teach the model. Several clues each nominate a movie for a guid, and a
 classifier weighs the nominees by title, year, account and time. A clue names its best movie by
 aggregation, so a title that thousands of guids and movies share costs no more than its rows.
+A misspelt title is caught by the account's play nearest in time, whose title it resembles.
 """
 
 from __future__ import annotations
@@ -16,13 +17,12 @@ from watchledger.functions import times
 from watchledger.learning.logistic import fit_probability, split_by
 from watchledger.operators.keyed import first_per_key
 from watchledger.operators.ordered import nearest_join
-from watchledger.operators.similar_text import similar_texts
 from watchledger.operators.skew import lookup
 from watchledger.reconcile.logs import Logs
 from watchledger.scratch import materialize, materialize_all
 from watchledger.settings import DEFAULTS, MOVIE_TYPE, Settings
 
-CLUES = ("same_title", "same_name", "same_name_and_year", "similar_name", "own_play_of_name", "own_nearest_play")
+CLUES = ("same_title", "same_name", "same_name_and_year", "own_play_of_name", "own_nearest_play")
 
 FEATURES = (
     *CLUES,
@@ -34,8 +34,6 @@ FEATURES = (
     "log(plays)",
 )
 
-_MAX_TYPOS = 2
-
 
 def _name_of(title: str) -> str:
     """SQL for a title's letters and digits in lower case, or null if it has none."""
@@ -53,10 +51,12 @@ def _guids(logs: Logs) -> DataFrame:
         "year(originally_available_at) as year",
         f"{times.epoch_seconds('viewed_at')} as at",
     )
-    known = logs.keys.where("kind = 'movies'").groupBy("link").agg(F.min("tracker_id").alias("truth"))
+    known = (
+        logs.keys.where("kind = 'movies'").groupBy("link").agg(F.min("tracker_id").alias("truth"))
+    )
     return (
         first_per_key(views, ["guid"], ["view_id"])
-        .join(known, "link", "left")
+        .transform(lookup, known, ["link"])
         .selectExpr(
             "* except (link)",
             f"{_name_of('title')} as name",
@@ -73,38 +73,38 @@ def _nominees(guids: DataFrame, plays: DataFrame) -> DataFrame:
         return first_per_key(counts, key, ["-count", "tracker"])
 
     def named_by(movies: DataFrame, *key: str) -> DataFrame:
-        return lookup(guids, movies, key, "inner").selectExpr("view_id", "tracker", "bigint(null) as gap")
+        return lookup(guids, movies, key, "inner").selectExpr(
+            "view_id", "tracker", "bigint(null) as gap"
+        )
 
     def nearest_play(*key: str) -> DataFrame:
         sides = (side.dropna(subset=[*key, "at"]) for side in (guids, plays))
-        nearest = nearest_join(*sides, key, "view_id", "id").join(plays.select("id", "tracker"), "id")
+        nearest = nearest_join(*sides, key, "view_id", "id").join(
+            plays.select("id", "tracker"), "id"
+        )
         return nearest.selectExpr("view_id", "tracker", "abs(gap) as gap")
 
-    def names(rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("year", "name as text").dropna()
-
-    by_year = most_played("name", "year")
-    misspelt = materialize(names(lookup(guids, by_year, ["name", "year"], "left_anti")))
-    similar = (
-        similar_texts(misspelt, names(plays), ["year"], _MAX_TYPOS)
-        .transform(lookup, by_year.withColumnRenamed("name", "target_text"), ["year", "target_text"])
-        .withColumnRenamed("text", "name")
-        .transform(first_per_key, ["name", "year"], ["distance", "-count", "tracker"])
-    )
     found = {
-        "same_title": named_by(plays.groupBy("title").agg(F.min("tracker").alias("tracker")), "title"),
+        "same_title": named_by(
+            plays.groupBy("title").agg(F.min("tracker").alias("tracker")), "title"
+        ),
         "same_name": named_by(most_played("name"), "name"),
-        "same_name_and_year": named_by(by_year, "name", "year"),
-        "similar_name": named_by(similar, "name", "year"),
+        "same_name_and_year": named_by(most_played("name", "year"), "name", "year"),
         "own_play_of_name": nearest_play("account_id", "name"),
         "own_nearest_play": nearest_play("account_id"),
     }
     nominations = (rows.selectExpr("*", f"'{clue}' as clue") for clue, rows in found.items())
     flags = (F.expr(f"bool_or(clue = '{clue}') as {clue}") for clue in CLUES)
-    return reduce(DataFrame.union, nominations).groupBy("view_id", "tracker").agg(F.min("gap").alias("gap"), *flags)
+    return (
+        reduce(DataFrame.union, nominations)
+        .groupBy("view_id", "tracker")
+        .agg(F.min("gap").alias("gap"), *flags)
+    )
 
 
-def learn_title_linker(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
+def learn_title_linker(
+    spark: SparkSession, location: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """For every staged movie guid, the likeliest tracker movie and the confidence in it."""
     logs = Logs.open(spark, location, settings)
     plays = logs["history_movies"].where("tracker is not null").selectExpr(
@@ -124,11 +124,13 @@ def learn_title_linker(spark: SparkSession, location: str, settings: Settings =
     )
     examples = materialize(
         _nominees(guids, plays)
-        .join(movies, "tracker")
+        .transform(lookup, movies, ["tracker"])
         .join(guids.select("view_id", "name", "year", "split", "truth"), "view_id")
         .selectExpr("*", "int(tracker = truth) as label")
     )
-    scored = examples.select("view_id", "tracker", fit_probability(examples, FEATURES).alias("confidence"))
+    scored = examples.select(
+        "view_id", "tracker", fit_probability(examples, FEATURES).alias("confidence")
+    )
     best = first_per_key(scored, ["view_id"], ["-confidence", "tracker"])
     return guids.join(best, "view_id", "left").selectExpr(
         "guid", "split", "truth as label", "tracker as predicted_tracker", "confidence"

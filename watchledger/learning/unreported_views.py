@@ -16,10 +16,7 @@ from watchledger.settings import DEFAULTS, Settings
 # Traits of a view. Each becomes a feature: the share of unreported training views that have it.
 TRAITS = {
     "agent": guids.agent_of("link"),
-    "guid_shape": "regexp_replace(link, '[1-9][0-9]*', '9')",
-    "item": "guid",
-    "show": "substring_index(link, '/', 3)",
-    "account": "account_id",
+    "movie_or_show": "substring_index(link, '/', 3)",
     "device": "account_id, device_id",
     "device_day": "account_id, device_id, date(viewed_at)",
     "year": "year(viewed_at)",
@@ -31,12 +28,21 @@ _FOLDS = 8
 _PRIOR_WEIGHT = 4
 
 
+def _log_odds(positives: str, negatives: str, prior: float) -> str:
+    ones, zeros = _PRIOR_WEIGHT * prior, _PRIOR_WEIGHT * (1 - prior)
+    return f"log(({positives} + {ones:e}) / ({negatives} + {zeros:e}))"
+
+
 def _with_trait_odds(views: DataFrame) -> DataFrame:
     """Per view and trait, the log-odds of the label among training views outside the view's fold.
 
     Leaving out the fold keeps a training view's own label out of its features. All traits go
     through one aggregation and one join, in long form.
     """
+    is_training = "split = 'train'"
+    (prior,) = (
+        views.where(is_training).selectExpr("(count_if(label = 1) + 1) / (count(*) + 2)").first()
+    )
     hashes = ", ".join(f"xxhash64({columns})" for columns in TRAITS.values())
     traits = views.selectExpr(
         "view_id",
@@ -45,25 +51,24 @@ def _with_trait_odds(views: DataFrame) -> DataFrame:
         f"int(pmod(xxhash64(view_id), {_FOLDS})) as fold",
         f"posexplode(array({hashes})) as (trait, value)",
     )
-    prior = views.where("split = 'train'").selectExpr("(count_if(label = 1) + 1) / (count(*) + 2)").first()[0]
 
-    def log_odds(positives: str, negatives: str) -> str:
-        return f"log(({positives} + {_PRIOR_WEIGHT * prior:e}) / ({negatives} + {_PRIOR_WEIGHT * (1 - prior):e}))"
+    others = "count_if(fold != {} and label = {})"
+    per_fold = ", ".join(
+        _log_odds(others.format(fold, 1), others.format(fold, 0), prior) for fold in range(_FOLDS)
+    )
+    odds = (
+        traits.where(is_training)
+        .groupBy("trait", "value")
+        .agg(F.expr(f"array({per_fold}) as odds"))
+    )
 
-    per_fold = (
-        log_odds(f"count_if(fold != {fold} and label = 1)", f"count_if(fold != {fold} and label = 0)")
-        for fold in range(_FOLDS)
+    unseen = _log_odds("0", "0", prior)
+    features = (
+        F.expr(f"coalesce(max(if(trait = {number}, odds[fold], null)), {unseen}) as {name}")
+        for number, name in enumerate(TRAITS)
     )
-    odds = traits.where("split = 'train'").groupBy("trait", "value").agg(F.expr(f"array({', '.join(per_fold)}) as odds"))
     return (
-        lookup(traits, odds, ["trait", "value"])
-        .groupBy("view_id", "split", "label")
-        .agg(
-            *(
-                F.expr(f"coalesce(max(if(trait = {number}, odds[fold], null)), {log_odds('0', '0')}) as {name}")
-                for number, name in enumerate(TRAITS)
-            )
-        )
+        lookup(traits, odds, ["trait", "value"]).groupBy("view_id", "split", "label").agg(*features)
     )
 
 

@@ -41,7 +41,9 @@ def diff_rows(old: DataFrame, new: DataFrame, key: str, deletes: bool = True) ->
     differing columns in table order, joined by commas; and the structs ``old`` and ``new``.
     Null equals only null. Without ``deletes``, keys that only ``old`` has are no change.
     """
-    differing = ", ".join(f"if(old.`{name}` <=> new.`{name}`, null, '{name}')" for name in old.columns)
+    differing = ", ".join(
+        f"if(old.`{name}` <=> new.`{name}`, null, '{name}')" for name in old.columns
+    )
     row = f"struct({', '.join(f'`{name}`' for name in old.columns)})"
     return (
         new.selectExpr(key, f"{row} as new")
@@ -60,7 +62,9 @@ def diff_rows(old: DataFrame, new: DataFrame, key: str, deletes: bool = True) ->
 
 def apply_diff(table: DataFrame, diff: DataFrame, key: str) -> DataFrame:
     """The table after the inserts, updates and deletes of :func:`diff_rows`."""
-    return absent_from(table, diff, [key]).unionByName(diff.where("new is not null").select("new.*"))
+    return absent_from(table, diff, [key]).unionByName(
+        diff.where("new is not null").select("new.*")
+    )
 
 
 def with_fresh_ids(

@@ -31,6 +31,10 @@ class Scan:
     direction: str
     frame: str
 
+    def over(self, by: Sequence[str], order: Sequence[str], frame: str | None = None) -> str:
+        ordering = ", ".join(f"{name} {self.direction}" for name in order)
+        return f"over (partition by {', '.join(by)} order by {ordering} {frame or self.frame})"
+
 
 def before(fold: str, value: str) -> Scan:
     """Fold the earlier rows of the group; null in its first row."""
@@ -82,11 +86,11 @@ class OrderedGroups:
     def scan(self, **scans: Scan) -> OrderedGroups:
         """Add one column for each named scan."""
         part = [*self._by, "_slice"] if self._sliced else self._by
-        columns = {
-            name: f"{scan.fold}({scan.value}) {_over(part, self._order, scan.direction, scan.frame)}"
+        columns = (
+            f"{scan.fold}({scan.value}) {scan.over(part, self._order)} as {name}"
             for name, scan in scans.items()
-        }
-        rows = self._rows.selectExpr("*", *(f"{sql} as {name}" for name, sql in columns.items()))
+        )
+        rows = self._rows.selectExpr("*", *columns)
         if self._sliced:
             merged = {
                 name: F.expr(_MERGE[scan.fold].format(name, f"_carried_{name}"))
@@ -111,8 +115,7 @@ class OrderedGroups:
             .agg(*(F.expr(f"{scan.fold}({scan.value}) as {name}") for name, scan in scans.items()))
         )
         carried = (
-            f"{scan.fold}({name}) {_over(self._by, ['_slice'], scan.direction, _EARLIER)}"
-            f" as _carried_{name}"
+            f"{scan.fold}({name}) {scan.over(self._by, ['_slice'], _EARLIER)} as _carried_{name}"
             for name, scan in scans.items()
         )
         slices = f"count(*) over (partition by {', '.join(self._by)}) as _slices"
@@ -120,11 +123,6 @@ class OrderedGroups:
         return carries.where("_slices > 1").drop("_slices")
 
 
-def _over(by: Sequence[str], order: Sequence[str], direction: str, frame: str) -> str:
-    ordering = ", ".join(f"{name} {direction}" for name in order)
-    return f"over (partition by {', '.join(by)} order by {ordering} {frame})"
-
-
 def with_row_number(
     rows: DataFrame, by: Sequence[str], order: Sequence[str], name: str
 ) -> DataFrame:

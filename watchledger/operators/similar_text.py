@@ -37,7 +37,13 @@ def similar_texts(
         targets.select(*on, "text")
         .distinct()
         .selectExpr("*", "length(text) as size", f"explode(sequence(0, {max_distance})) as part")
-        .selectExpr(*on, "size", "part", f"substr(text, int({start} + 1), int({width})) as segment", "text as target_text")
+        .selectExpr(
+            *on,
+            "size",
+            "part",
+            f"substr(text, int({start} + 1), int({width})) as segment",
+            "text as target_text",
+        )
     )
     guesses = (
         probes.select(*on, "text")
@@ -45,12 +51,21 @@ def similar_texts(
         .selectExpr("*", f"inline(array({placements})) as (growth, part, shift)")
         .selectExpr("*", "length(text) + growth as size")
         .where(f"size >= 0 and {start} + shift >= 0")
-        .selectExpr(*on, "size", "part", f"substr(text, int({start} + shift + 1), int({width})) as segment", "text")
+        .selectExpr(
+            *on,
+            "size",
+            "part",
+            f"substr(text, int({start} + shift + 1), int({width})) as segment",
+            "text",
+        )
     )
     return (
         spread_join(guesses, segments, signature)
         .selectExpr(
-            *on, "text", "target_text", f"levenshtein(text, target_text, {max_distance}) as distance"
+            *on,
+            "text",
+            "target_text",
+            f"levenshtein(text, target_text, {max_distance}) as distance",
         )
         .where("distance >= 0")
         .distinct()

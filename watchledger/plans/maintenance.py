@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import reduce
 
-from pyspark.sql import DataFrame
 
+from watchledger.files import Folder
 from watchledger.operators.keyed import diff_rows
-from watchledger.sources.store import Change, Store
+from watchledger.plans.sync import DRAFTS
+from watchledger.sources.store import DATA_FOLDERS, Change, Store
 from watchledger.sources.tables import Tables
 
 # The servers' tables that a repair changes. Both are keyed by ``id``.
@@ -21,19 +21,17 @@ class RestoreMismatch(RuntimeError):
 
 def copy_server_tables(source: Tables, target: Store) -> Tables:
     """Copy both repaired tables in one commit: to a backup store, or back from it."""
-    return target.commit(Change(replace={name: source.with_all_columns(name) for name in REPAIRED_TABLES}))
+    return target.commit(
+        Change(replace={name: source.with_all_columns(name) for name in REPAIRED_TABLES})
+    )
 
 
 def verify_restored(original: Tables, restored: Tables) -> None:
     """Raise unless both tables are equal in every row and column."""
-    differences = (
-        diff_rows(original.with_all_columns(name), restored.with_all_columns(name), "id").selectExpr(
-            f"'{name}' as table_name", "id"
-        )
-        for name in REPAIRED_TABLES
-    )
-    if example := reduce(DataFrame.union, differences).first():
-        raise RestoreMismatch(f"{example.table_name} differs at id {example.id}")
+    for name in REPAIRED_TABLES:
+        versions = (tables.with_all_columns(name) for tables in (original, restored))
+        if example := diff_rows(*versions, "id").select("id").first():
+            raise RestoreMismatch(f"{name} differs at id {example.id}")
 
 
 def compact(store: Store, names: Iterable[str]) -> Tables:
@@ -42,3 +40,21 @@ def compact(store: Store, names: Iterable[str]) -> Tables:
     return store.commit(
         Change(replace={name: tables.with_all_columns(name).hint("rebalance") for name in names})
     )
+
+
+def unused_folders(store: Store, keep_versions: int) -> list[str]:
+    """The data folders that neither the newest versions nor an unfinished run refer to.
+
+    They are only listed. Whether they can go is for an operator to say, at a time when no job is
+    writing, since another store may have adopted them.
+    """
+    oldest = max(1, store.version - max(1, keep_versions) + 1)
+    kept = (
+        Store(store.spark, store.root, version=v).tables for v in range(oldest, store.version + 1)
+    )
+    used = {path for tables in kept for files in tables.files.values() for path in files.paths}
+    root = Folder(store.spark, store.root)
+    used.update(root.matching(f"{DRAFTS}/*-from-{store.version}/{DATA_FOLDERS}"))
+    return sorted(
+        {*root.matching(DATA_FOLDERS), *root.matching(f"{DRAFTS}/*/{DATA_FOLDERS}")} - used
+    )

@@ -16,7 +16,9 @@ CANDIDATE_VIEW = "candidates"
 
 def missing_tables(tables: Tables) -> dict[str, TableFiles]:
     """An empty table for each of the store's own that does not exist yet."""
-    return {name: TableFiles(ddl) for name, ddl in schemas.STORE_TABLES.items() if name not in tables}
+    return {
+        name: TableFiles(ddl) for name, ddl in schemas.STORE_TABLES.items() if name not in tables
+    }
 
 
 class CatalogStore(Store):
@@ -41,13 +43,17 @@ class CatalogStore(Store):
                 f"create table if not exists {database}.{name} ({ddl}) "
                 f"using parquet location '{self._location([])}'"
             )
-        sources = (f"{database}.{name}" for name in ("staged_views", *schemas.HISTORY_TABLES.values()))
+        sources = (
+            f"{database}.{name}" for name in ("staged_views", *schemas.HISTORY_TABLES.values())
+        )
         sql(
             f"create view if not exists {database}.{CANDIDATE_VIEW} "
             f"as {link_candidates_sql(*sources, zone)}"
         )
-        if absent := missing_tables(self.tables):
-            super().commit(Change(adopt=absent))
+        if self.progress.get("database") != database:
+            super().commit(
+                Change(adopt=missing_tables(self.tables), progress={"database": database})
+            )
         self._point_at_published_files()
 
     def commit(self, change: Change) -> Tables:
@@ -66,3 +72,12 @@ class CatalogStore(Store):
             return paths[0] if paths else f"{self.root}/_catalog/no_rows"
         parent = commonprefix(paths).rpartition("/")[0] + "/"
         return parent + "{" + ",".join(path.removeprefix(parent) for path in paths) + "}"
+
+
+def open_store(spark: SparkSession, root: str) -> Store:
+    """Open a store for writing, so that its catalog database, if it has one, stays current."""
+    store = Store(spark, root)
+    database = store.progress.get("database")
+    if database and spark.catalog.databaseExists(database):
+        return CatalogStore(spark, root, database)
+    return store

@@ -17,8 +17,6 @@ from watchledger.reconcile.logs import Logs
 from watchledger.scratch import materialize
 from watchledger.sources.store import Change
 
-ACTION_KEY = ["marked_at", "item_id", "history_id"]
-
 
 def stamp_rows(rows: DataFrame, logs: Logs, column: str = "date_added") -> DataFrame:
     """Add the run time as a column."""
@@ -43,7 +41,9 @@ def append_if_absent(logs: Logs, table: str, rows: DataFrame, key: list[str]) ->
 
 def quarantine(logs: Logs, elements: DataFrame) -> Change:
     """Set aside the pages and plays that cannot be loaded."""
-    return append_if_absent(logs, "quarantine", history.rejects(elements), ["response_id", "element_no"])
+    return append_if_absent(
+        logs, "quarantine", history.rejects(elements), ["response_id", "element_no"]
+    )
 
 
 def ingest_history(logs: Logs, elements: DataFrame, kinds: Iterable[str] = history.KINDS) -> Change:
@@ -67,7 +67,7 @@ def append_pairs(logs: Logs, pairs: DataFrame) -> Change:
 
 def queue_actions(logs: Logs, actions: DataFrame) -> Change:
     """Put actions in the outbox, once per run, item and play."""
-    return append_if_absent(logs, "outbox", shaped_as("outbox", actions), ACTION_KEY)
+    return append_if_absent(logs, "outbox", shaped_as("outbox", actions), backfill.ACTION_KEY)
 
 
 def views_for_outbox(logs: Logs) -> DataFrame:
@@ -83,7 +83,7 @@ def views_for_outbox(logs: Logs) -> DataFrame:
         .union(logs.ledger.select("view_id"))
         .union(applied.select("view_id"))
     )
-    pending = absent_from(logs["outbox"], applied, ACTION_KEY)
+    pending = absent_from(logs["outbox"], applied, backfill.ACTION_KEY)
     return materialize(backfill.backfill_views(pending, used_ids))
 
 
@@ -102,7 +102,9 @@ def insert_views(logs: Logs, made: DataFrame) -> Change:
 
 def repair_server_views(logs: Logs, corrections: DataFrame) -> Change:
     """Replace the servers' log by its repaired version and keep the deleted rows aside."""
-    edits = repair.server_edits(logs["server_views"], logs.ledger, corrections, logs.status, logs.settings)
+    edits = repair.server_edits(
+        logs["server_views"], logs.ledger, corrections, logs.status, logs.settings
+    )
     edits = materialize(repair.gate_on_idle(edits))
     views = logs.tables.with_all_columns("server_views")
     return Change(
@@ -115,7 +117,9 @@ def repair_server(logs: Logs, corrections: DataFrame) -> Change:
     """Repair the servers' log, and rebuild their summaries from the repaired log."""
     change = repair_server_views(logs, corrections)
     stored = logs.tables.with_all_columns("item_state")
-    state = materialize(repair.refresh_item_state(stored, change.replace["server_views"], logs.status))
+    state = materialize(
+        repair.refresh_item_state(stored, change.replace["server_views"], logs.status)
+    )
     orphans = state.where("is_orphan").drop("is_orphan")
     return change | Change(
         replace={"item_state": state.where("not is_orphan").drop("is_orphan")},

@@ -9,10 +9,11 @@ from datetime import datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from watchledger import schemas
 from watchledger.plans import steps
-from watchledger.plans.setup import CatalogStore, missing_tables
+from watchledger.plans.setup import CatalogStore, missing_tables, open_store
 from watchledger.reconcile import backfill, history, pairing
 from watchledger.reconcile.logs import Logs
 from watchledger.scratch import concurrently, materialize, scratch_scope
@@ -21,6 +22,9 @@ from watchledger.sources.pages import limit_pages, read_pages
 from watchledger.sources.store import Change, Position, Store, open_tables
 from watchledger.sources.tables import TableFiles, Tables
 
+# The folder of a store in which runs keep their drafts.
+DRAFTS = "runs"
+
 
 @dataclass(frozen=True)
 class Locations:
@@ -49,7 +53,7 @@ def reconcile(spark: SparkSession, locations: Locations, settings: Settings) ->
         store = CatalogStore(spark, locations.store, locations.database)
         store.ensure_tables(settings.time_zone)
     else:
-        store = Store(spark, locations.store)
+        store = open_store(spark, locations.store)
     snapshot = open_tables(spark, locations.server).files if locations.server else {}
     server = {name: files for name, files in snapshot.items() if name in schemas.SERVER_TABLES}
     pages = read_pages(spark, locations.pages, settings.page_cap)
@@ -95,11 +99,15 @@ class SyncRun:
         }
         last = list(plan).index(through)
         draft = self._draft()
-        settings = replace(self.settings, run_time=datetime.fromisoformat(draft.progress["run_time"]))
+        settings = replace(
+            self.settings, run_time=datetime.fromisoformat(draft.progress["run_time"])
+        )
         for number, step in enumerate(plan.values()):
             if number <= last and not draft.reached("step", number):
                 with scratch_scope(draft.spark):
-                    draft.commit(step(Logs(draft.tables, settings)) | Change(progress={"step": number}))
+                    draft.commit(
+                        step(Logs(draft.tables, settings)) | Change(progress={"step": number})
+                    )
         return draft.tables
 
     def _identity(self) -> tuple[str, Position]:
@@ -108,11 +116,13 @@ class SyncRun:
     def _draft(self) -> Store:
         # The store's version is part of the name: a draft of an outdated state is never resumed.
         name = re.sub(r"[^\w-]", "", "{}-{}-from-{}".format(*self._identity(), self.store.version))
-        draft = Store(self.store.spark, f"{self.store.root}/runs/{name}")
+        draft = Store(self.store.spark, f"{self.store.root}/{DRAFTS}/{name}")
         if not draft.version:
             tables = self.store.tables
             start = {**tables.files, **missing_tables(tables), **(self.inputs or {})}
-            draft.commit(Change(adopt=start, progress={"run_time": self.settings.run_time.isoformat()}))
+            draft.commit(
+                Change(adopt=start, progress={"run_time": self.settings.run_time.isoformat()})
+            )
         return draft
 
 
@@ -152,7 +162,10 @@ def _insert_and_pair(logs: Logs) -> Change:
     staged = logs.supposing(server_views=steps.shaped_as("server_views", made)).unstaged_views
     inserted, (pairs, counters) = concurrently(
         logs.tables.spark,
-        [lambda: steps.insert_views(logs, made), lambda: _pair(logs.supposing(staged_views=staged))],
+        [
+            lambda: steps.insert_views(logs, made),
+            lambda: _pair(logs.supposing(staged_views=staged)),
+        ],
     )
     return (
         inserted
@@ -177,13 +190,17 @@ def _repair(logs: Logs) -> Change:
 
 
 def _count(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr("count(*) as total")
+    return rows.selectExpr("1L as amount")
 
 
-def _log(logs: Logs, pass_no: int, **totals: DataFrame) -> Change:
-    """Append named one-row totals to the run log."""
-    rows = (
-        total.selectExpr(f"'{counter}' as counter", f"{pass_no} as pass_no", "total")
-        for counter, total in totals.items()
+def _log(logs: Logs, pass_no: int, **amounts: DataFrame) -> Change:
+    """Append to the run log the sum of each named table of amounts, 0 if it is empty."""
+    zeros = logs.tables.spark.sql(
+        "select explode(:names) as counter, 0L as amount", {"names": list(amounts)}
+    )
+    named = (rows.selectExpr(f"'{counter}'", "amount") for counter, rows in amounts.items())
+    totals = (
+        reduce(DataFrame.union, named, zeros).groupBy("counter").agg(F.sum("amount").alias("total"))
     )
-    return Change(append={"run_log": steps.stamp_rows(reduce(DataFrame.union, rows), logs, "run_time")})
+    entries = totals.selectExpr("counter", f"{pass_no} as pass_no", "total")
+    return Change(append={"run_log": steps.stamp_rows(entries, logs, "run_time")})

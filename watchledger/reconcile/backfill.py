@@ -14,8 +14,12 @@ from watchledger.reconcile.linking import links_to_play, with_view_flag
 from watchledger.reconcile.staging import in_sections
 from watchledger.settings import EPISODE_TYPE, MOVIE_TYPE, Settings
 
+ACTION_KEY = ["marked_at", "item_id", "history_id"]
+
 # A token finds a play in a guid. The closing "?" keeps episode 1 from matching episode 10.
-_TOKENS = ("concat(primary_address, '?') as primary_token", "concat(tmdb_address, '?') as tmdb_token")
+_TOKENS = (
+    "concat(primary_address, '?') as primary_token", "concat(tmdb_address, '?') as tmdb_token"
+)
 
 
 def scan_catalog(library: DataFrame) -> DataFrame:
@@ -53,7 +57,9 @@ def with_ignore_cause(plays: DataFrame, ignored_shows: DataFrame) -> DataFrame:
 
 
 def drop_ignored_shows(plays: DataFrame, ignored_shows: DataFrame) -> DataFrame:
-    return with_ignore_cause(plays, ignored_shows).where("ignore_cause is null").drop("ignore_cause")
+    return (
+        with_ignore_cause(plays, ignored_shows).where("ignore_cause is null").drop("ignore_cause")
+    )
 
 
 def missing_plays(
@@ -66,7 +72,13 @@ def missing_plays(
     wanted = drop_ignored_shows(unpaired_plays, ignored_shows)
     missing = with_view_flag(wanted, unpaired_views).where("not has_view")
     return missing.selectExpr(
-        "kind", "history_id", "account_id", *_TOKENS, "watched_at", "primary_address", "tmdb_address"
+        "kind",
+        "history_id",
+        "account_id",
+        *_TOKENS,
+        "watched_at",
+        "primary_address",
+        "tmdb_address",
     )
 
 
@@ -97,7 +109,9 @@ def resolve_catalog(plays: DataFrame, items: DataFrame) -> DataFrame:
 
 def with_library_flag(plays: DataFrame, items: DataFrame) -> DataFrame:
     """Add ``in_library``: whether :func:`resolve_catalog` would find the play any item."""
-    spans = _by_token_head(items).selectExpr("head", f"{guids.token_span('guid')} as span").distinct()
+    spans = (
+        _by_token_head(items).selectExpr("head", f"{guids.token_span('guid')} as span").distinct()
+    )
     found = (
         _by_token(plays)
         .select("token", "head")
@@ -110,7 +124,9 @@ def with_library_flag(plays: DataFrame, items: DataFrame) -> DataFrame:
     return (
         plays.transform(lookup, found.toDF("primary_token", "found_1"), ["primary_token"])
         .transform(lookup, found.toDF("tmdb_token", "found_2"), ["tmdb_token"])
-        .selectExpr("* except (found_1, found_2)", "coalesce(found_1, found_2, false) as in_library")
+        .selectExpr(
+            "* except (found_1, found_2)", "coalesce(found_1, found_2, false) as in_library"
+        )
     )
 
 
@@ -121,7 +137,7 @@ def mark_watched_actions(missing: DataFrame, library: DataFrame, run_time: datet
 
 
 def with_obstacle(actions: DataFrame, accounts: DataFrame, settings: Settings) -> DataFrame:
-    """Add ``obstacle``: why an action's view would never be staged or linked to its play, or null."""
+    """Add ``obstacle``: why an action's view would never be staged or linked, or null."""
     obstacle = (
         F.when(F.expr("sync_enabled is distinct from 1"), "account")
         .when(~in_sections(settings), "section")
@@ -136,7 +152,7 @@ def with_obstacle(actions: DataFrame, accounts: DataFrame, settings: Settings) -
 
 def backfill_views(actions: DataFrame, used_ids: DataFrame) -> DataFrame:
     """The view that each action leaves on the server, dated to the run, under a fresh ``id``."""
-    return with_fresh_ids(actions, used_ids, "account_id", ["marked_at", "item_id", "history_id"]).selectExpr(
+    return with_fresh_ids(actions, used_ids, "account_id", ACTION_KEY).selectExpr(
         "item_id",
         "history_id",
         "id",

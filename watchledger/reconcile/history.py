@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from watchledger import schemas
 from watchledger.functions import times
 from watchledger.operators.keyed import first_per_key, last_per_key
-from watchledger.operators.skew import fits_one_task, shuffle_partitions
+from watchledger.operators.skew import fits_one_task
 
 KINDS = tuple(schemas.HISTORY_TABLES)
 
@@ -86,7 +86,9 @@ def _plays_in(body: str) -> str:
 
 def _on_every_core(pages: DataFrame) -> DataFrame:
     """Share out a small input: Spark would read it in one task, but it unpacks to much JSON."""
-    return pages.repartition(shuffle_partitions(pages.sparkSession), "response_id") if fits_one_task(pages) else pages
+    if not fits_one_task(pages):
+        return pages
+    return pages.repartition(pages.sparkSession.sparkContext.defaultParallelism, "response_id")
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:

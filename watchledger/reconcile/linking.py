@@ -27,7 +27,9 @@ _PLAY_COLUMNS = {
     "episode_number": ("int(null)", "episode_number"),
     "primary_id": ("imdb", "show_tvdb"),
     "tmdb_id": ("tmdb", "show_tmdb"),
-    "primary_address": ("concat('imdb://', imdb)", f"concat('thetvdb://', show_tvdb, {_EPISODE_PATH})"),
+    "primary_address": (
+        "concat('imdb://', imdb)", f"concat('thetvdb://', show_tvdb, {_EPISODE_PATH})"
+    ),
     "tmdb_address": (
         "concat('themoviedb://', tmdb)",
         f"concat('themoviedb://', show_tmdb, {_EPISODE_PATH})",
@@ -96,9 +98,17 @@ def link_candidates(views: DataFrame, keys: DataFrame) -> DataFrame:
     An item with n views and m plays has n * m candidates. Only jobs whose result is made of
     candidates call this; all others work on the two sides.
     """
-    views = views.select("view_id", "account_id", "link", "guid", "grandparent_title", "title", "viewed_at")
+    views = views.select(
+        "view_id", "account_id", "link", "guid", "grandparent_title", "title", "viewed_at"
+    )
     keys = keys.select(
-        "history_id", "account_id", "link", "web_id", "season_number", "episode_number", "history_at"
+        "history_id",
+        "account_id",
+        "link",
+        "web_id",
+        "season_number",
+        "episode_number",
+        "history_at",
     )
     return spread_join(views, keys, ["account_id", "link"], "left").selectExpr(*_CANDIDATE_COLUMNS)
 
@@ -142,7 +152,11 @@ def with_view_flag(plays: DataFrame, views: DataFrame) -> DataFrame:
 
 def with_nearest_play(views: DataFrame, keys: DataFrame) -> DataFrame:
     """The views that have a time, with ``history_id`` and ``time_diff`` of their nearest play."""
-    probes = views.where("viewed_at is not null").selectExpr("*", f"{times.epoch_seconds('viewed_at')} as at")
-    targets = keys.where("watched_at is not null").selectExpr("*", f"{times.epoch_seconds('history_at')} as at")
+    probes = views.where("viewed_at is not null").selectExpr(
+        "*", f"{times.epoch_seconds('viewed_at')} as at"
+    )
+    targets = keys.where("watched_at is not null").selectExpr(
+        "*", f"{times.epoch_seconds('history_at')} as at"
+    )
     nearest = nearest_join(probes, targets, ["account_id", "link"], "view_id", "history_id")
     return nearest.withColumnRenamed("gap", "time_diff").drop("at")

@@ -80,11 +80,15 @@ class Logs:
 
     @cached_property
     def unstaged_views(self) -> DataFrame:
-        return staging.new_views(self["server_views"], self["staged_views"], self.accounts, self.settings)
+        return staging.new_views(
+            self["server_views"], self["staged_views"], self.accounts, self.settings
+        )
 
     @cached_property
     def missing_plays(self) -> DataFrame:
-        return backfill.missing_plays(self.unpaired_plays, self.unpaired_views, self["ignored_shows"])
+        return backfill.missing_plays(
+            self.unpaired_plays, self.unpaired_views, self["ignored_shows"]
+        )
 
     @cached_property
     def corrections(self) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from watchledger.functions import guids, times
 from watchledger.operators.matching import match_nearest
 from watchledger.operators.skew import reusable
+from watchledger.reconcile.linking import links_to_play
 
 # Links are tried in this order: by external id as text, a movie before any episode.
 _PRIORITY = ["web_key", "season", "episode"]
@@ -38,7 +39,9 @@ def open_entries(views: DataFrame, keys: DataFrame) -> DataFrame:
             f"{guids.key_of('link')} as key",
         )
         .selectExpr("*", f"regexp_substr(key, r'{_SEASON_AND_EPISODE}') as numbers")
-        .selectExpr("*", f"stack(2, {as_movie}, {as_episode}) as (possible, web_key, season, episode)")
+        .selectExpr(
+            "*", f"stack(2, {as_movie}, {as_episode}) as (possible, web_key, season, episode)"
+        )
         .where(f"if(possible, agent in {guids.KNOWN_AGENTS}, false)")
         .selectExpr("account_id", *_LANE, "id", "at", "true as is_view")
     )
@@ -79,13 +82,42 @@ def cautious_pairs(entries: DataFrame, tolerance: int) -> DataFrame:
 
 
 def count_inexact_candidates(entries: DataFrame, pairs: DataFrame) -> DataFrame:
-    """As ``total``, the candidates left open by the exact pairs: views times plays per link."""
+    """Per link, the ``amount`` of candidates that the exact pairs leave open: views times plays."""
     taken = pairs.where("time_diff = 0").selectExpr(
         "stack(2, true, view_id, false, history_id) as (is_view, id)"
     )
     return (
         entries.join(taken, ["is_view", "id"], "left_anti")
         .groupBy("account_id", *_LANE)
-        .agg(F.expr("count_if(is_view) * count_if(not is_view) as candidates"))
-        .selectExpr("coalesce(sum(candidates), 0) as total")
+        .agg(F.expr("count_if(is_view) * count_if(not is_view) as amount"))
+    )
+
+
+def faulty_pairs(
+    ledger: DataFrame, views: DataFrame, plays: DataFrame, server_views: DataFrame
+) -> DataFrame:
+    """The pairs that have gone bad since they were accepted, with a flag for each fault."""
+    flags = {
+        "play_missing": "play_account is null",
+        "staged_missing": "view_account is null",
+        "server_missing": "on_server is null",
+        "account_mismatch": "play_account != account_id or view_account != account_id",
+        "unlinked": (
+            "play_account is not null and view_account is not null "
+            f"and not (play_account = view_account and {links_to_play('link')})"
+        ),
+    }
+    return (
+        ledger.join(
+            views.selectExpr("view_id", "account_id as view_account", "link"), "view_id", "left"
+        )
+        .join(server_views.selectExpr("id as view_id", "true as on_server"), "view_id", "left")
+        .join(plays.withColumnRenamed("account_id", "play_account"), "history_id", "left")
+        .selectExpr(
+            "view_id",
+            "history_id",
+            "account_id",
+            *(f"({rule}) is true as {name}" for name, rule in flags.items()),
+        )
+        .where(" or ".join(flags))
     )

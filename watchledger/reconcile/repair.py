@@ -56,7 +56,11 @@ def format_times(corrections: DataFrame) -> DataFrame:
 
 
 def _edits(
-    views: DataFrame, ledger: DataFrame, corrections: DataFrame, status: DataFrame, purgeable: Column
+    views: DataFrame,
+    ledger: DataFrame,
+    corrections: DataFrame,
+    status: DataFrame,
+    purgeable: Column,
 ) -> DataFrame:
     return (
         views.join(ledger.selectExpr("view_id as id", "true as paired"), "id", "left")
@@ -69,7 +73,11 @@ def _edits(
 
 
 def server_edits(
-    views: DataFrame, ledger: DataFrame, corrections: DataFrame, status: DataFrame, settings: Settings
+    views: DataFrame,
+    ledger: DataFrame,
+    corrections: DataFrame,
+    status: DataFrame,
+    settings: Settings,
 ) -> DataFrame:
     """Paired views get the tracker's time; unpaired managed ones go, whatever their type."""
     return _edits(views, ledger, corrections, status, F.col("synced") & in_sections(settings))
@@ -85,7 +93,9 @@ def staged_edits(
 def apply_edits(views: DataFrame, edits: DataFrame) -> DataFrame:
     """The log after its corrections and purges. All other columns pass through."""
     return (
-        views.join(edits.selectExpr("id", "purged as _purged", "corrected_at as _corrected"), "id", "left")
+        views.join(
+            edits.selectExpr("id", "purged as _purged", "corrected_at as _corrected"), "id", "left"
+        )
         .where("_purged is not true")
         .withColumn("viewed_at", F.coalesce("_corrected", "viewed_at"))
         .select(views.columns)

@@ -23,7 +23,8 @@ SELECT kind, id, account_id, download_id, response_id, page_no, fetched_at, watc
        play ->> '$.episode.ids.imdb' AS episode_imdb,
        play ->> '$.episode.ids.tmdb' AS episode_tmdb,
        play ->> '$.episode.ids.tvrage' AS episode_tvrage,
-       row_number() OVER (PARTITION BY kind, id ORDER BY fetched_at, response_id, element_no) AS arrival,
+       row_number() OVER (PARTITION BY kind, id ORDER BY fetched_at, response_id, element_no)
+           AS arrival,
        count(*) OVER (PARTITION BY kind, id) AS arrivals
 FROM page_elements
 WHERE reason IS NULL

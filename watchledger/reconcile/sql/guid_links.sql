@@ -1,6 +1,7 @@
 -- Every guid in the logs or the library that parses, with its agent, key and link.
 WITH guids AS (
-    SELECT guid FROM server_views UNION SELECT guid FROM staged_views UNION SELECT guid FROM library_items
+    SELECT guid FROM server_views UNION SELECT guid FROM staged_views UNION SELECT guid
+    FROM library_items
 ), cut AS (
     SELECT guid, split_part(guid, '?', 1) AS head, strpos(head, '//') - 1 AS colon FROM guids
 )

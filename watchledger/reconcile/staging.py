@@ -26,7 +26,9 @@ def of_staged_type(settings: Settings) -> Column:
 
 def managed_views(views: DataFrame, accounts: DataFrame, settings: Settings) -> DataFrame:
     """Views of synced accounts in the reconciled sections. Unpaired ones get deleted."""
-    return views.where(in_sections(settings)).join(synced_accounts(accounts), "account_id", "left_semi")
+    return views.where(in_sections(settings)).join(
+        synced_accounts(accounts), "account_id", "left_semi"
+    )
 
 
 def filter_scope(views: DataFrame, accounts: DataFrame, settings: Settings) -> DataFrame:

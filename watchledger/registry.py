@@ -13,7 +13,7 @@ PACKAGES = ("jobs", "reports", "learning", "streaming")
 
 
 def entry_points() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function in ``PACKAGES`` that takes ``(spark, location, settings)``."""
+    """Every public function in ``PACKAGES`` from ``(spark, location, settings)`` to a DataFrame."""
     found = {}
     for name in PACKAGES:
         package = importlib.import_module(f"watchledger.{name}")
@@ -25,8 +25,10 @@ def entry_points() -> dict[str, Callable[..., DataFrame]]:
 
 
 def _is_entry_point(function: object) -> bool:
+    if not inspect.isfunction(function) or function.__name__.startswith("_"):
+        return False
+    signature = inspect.signature(function)
+    leading = list(signature.parameters)[:3]
     return (
-        inspect.isfunction(function)
-        and not function.__name__.startswith("_")
-        and list(inspect.signature(function).parameters)[:3] == ["spark", "location", "settings"]
+        leading == ["spark", "location", "settings"] and signature.return_annotation == "DataFrame"
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from watchledger.functions import times
 from watchledger.operators.ordered import exact_percentiles
 from watchledger.operators.skew import join_null_safe
+from watchledger.reconcile import linking
 from watchledger.reconcile.logs import Logs
 from watchledger.scratch import materialize
 from watchledger.settings import DEFAULTS, Settings
@@ -22,7 +23,9 @@ def _zone_names(spark: SparkSession) -> list[str]:
     return ["UTC", *sorted(name for name in known if "/" in name)]
 
 
-def localize_play_times(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
+def localize_play_times(
+    spark: SparkSession, location: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Every play in its account's own zone, and how far that lies from the servers' zone.
 
     An account whose zone is missing or misspelt gets the servers' zone.
@@ -30,7 +33,9 @@ def localize_play_times(spark: SparkSession, location: str, settings: Settings =
     logs = Logs.open(spark, location, settings)
     zones = logs.accounts.where(f"time_zone in {tuple(_zone_names(spark))}")
     return (
-        logs.plays.join(zones.selectExpr("account_id", "time_zone as zone_name"), "account_id", "left")
+        logs.plays.join(
+            zones.selectExpr("account_id", "time_zone as zone_name"), "account_id", "left"
+        )
         .fillna({"zone_name": settings.time_zone})
         .selectExpr("*", "convert_timezone('UTC', zone_name, watched_at) as local_at")
         .selectExpr(
@@ -45,7 +50,9 @@ def localize_play_times(spark: SparkSession, location: str, settings: Settings =
     )
 
 
-def clock_change_hazards(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
+def clock_change_hazards(
+    spark: SparkSession, location: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The views and plays whose local time the clocks showed twice, or never.
 
     A local time is read under the zone's offset of a day earlier and that of a day later. Near a
@@ -61,7 +68,9 @@ def clock_change_hazards(spark: SparkSession, location: str, settings: Settings
         .selectExpr("'server' as side", "id", "account_id", "viewed_at as local_at")
         .union(logs.plays.selectExpr("'tracker'", "history_id", "account_id", "history_at"))
     )
-    first_fits, second_fits = (f"({times.to_local(utc, zone)} = local_at)" for utc in ("early", "late"))
+    first_fits, second_fits = (
+        f"({times.to_local(utc, zone)} = local_at)" for utc in ("early", "late")
+    )
     return (
         moments.selectExpr(
             "*",
@@ -78,7 +87,9 @@ def clock_change_hazards(spark: SparkSession, location: str, settings: Settings
     )
 
 
-def device_clock_offsets(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
+def device_clock_offsets(
+    spark: SparkSession, location: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Per device, the median offset of its times from the tracker's and the spread around it.
 
     Only pairs not yet in the ledger count, since older ones may have been corrected already.
@@ -86,7 +97,9 @@ def device_clock_offsets(spark: SparkSession, location: str, settings: Settings
     logs = Logs.open(spark, location, settings)
     device = ["account_id", "device_id"]
     gaps = materialize(
-        logs.new_pairs().join(logs.views.select("view_id", "device_id"), "view_id").select(*device, "time_diff")
+        logs.new_pairs()
+        .join(logs.views.select("view_id", "device_id"), "view_id")
+        .select(*device, "time_diff")
     )
     medians = materialize(exact_percentiles(gaps, device, "time_diff", median_offset=50))
     centred = join_null_safe(gaps, medians, device, "inner").selectExpr(
@@ -99,4 +112,36 @@ def device_clock_offsets(spark: SparkSession, location: str, settings: Settings
         F.expr("max(abs(time_diff)) as max_gap"),
     )
     spreads = exact_percentiles(centred, device, "deviation", median_deviation=50)
-    return join_null_safe(totals, spreads, device, "inner").selectExpr("* except (max_gap)", "max_gap")
+    return join_null_safe(totals, spreads, device, "inner").selectExpr(
+        "* except (max_gap)", "max_gap"
+    )
+
+
+def infer_server_zones(
+    spark: SparkSession, location: str, settings: Settings = DEFAULTS, min_views: int = 5
+) -> DataFrame:
+    """Per server, by how much its clock seems to run ahead of the zone that runs assume.
+
+    Each unpaired view within a day of a play votes for its lead over the nearest one, taken to
+    the closest quarter of an hour, the step of all zones. A repair moves every view of a server in
+    another zone, so ``in_other_zone`` flags those where most votes agree on a shift.
+    """
+    logs = Logs.open(spark, location, settings)
+    views = logs.unpaired_views.select("view_id", "account_id", "link", "viewed_at")
+    return (
+        linking.with_nearest_play(views, logs.keys)
+        .where("abs(time_diff) <= 86400")
+        .join(logs.accounts, "account_id")
+        .groupBy("server_id", F.expr("900 * floor((450 - time_diff) / 900) as shift"))
+        .count()
+        .groupBy("server_id")
+        .agg(
+            F.expr("min_by(shift, struct(-count, abs(shift), shift)) as shift_seconds"),
+            F.expr("max(count) as agreeing_views"),
+            F.expr("sum(count) as voting_views"),
+        )
+        .where(F.col("voting_views") >= min_views)
+        .selectExpr(
+            "*", "shift_seconds != 0 and 2 * agreeing_views > voting_views as in_other_zone"
+        )
+    )

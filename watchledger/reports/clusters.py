@@ -12,7 +12,9 @@ from watchledger.scratch import materialize
 from watchledger.settings import DEFAULTS, Settings
 
 
-def candidate_components(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
+def candidate_components(
+    spark: SparkSession, location: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The independent sets of views and plays that compete for each other, with their sizes.
 
     All views and plays of one account and link are connected, so the graph searched has one node
@@ -20,7 +22,9 @@ def candidate_components(spark: SparkSession, location: str, settings: Settings
     """
     logs = Logs.open(spark, location, settings)
     link = ["account_id", "link"]
-    viewed = logs.views.groupBy(link).agg(F.expr("count(*) as views"), F.expr("min(view_id) as first_view_id"))
+    viewed = logs.views.groupBy(link).agg(
+        F.expr("count(*) as views"), F.expr("min(view_id) as first_view_id")
+    )
     # Plays that are seen through the same links are interchangeable; a is the lower link.
     bundles = materialize(
         lookup(logs.keys, viewed, link, "inner")
@@ -50,7 +54,9 @@ def candidate_components(spark: SparkSession, location: str, settings: Settings
             F.expr("sum(own_plays) as play_count"),
             F.expr("sum(node.views * linked_plays) as candidate_count"),
         )
-        .selectExpr("* except (component)", "candidate_count = view_count * play_count as fully_linked")
+        .selectExpr(
+            "* except (component)", "candidate_count = view_count * play_count as fully_linked"
+        )
     )
 
 
@@ -71,7 +77,10 @@ def title_identity_clusters(
     )
     external_id = ["kind", "source", "id"]
     owners = (
-        movies.union(shows).where("tracker_id is not null and id != ''").withColumn("id", F.lower("id")).distinct()
+        movies.union(shows)
+        .where("tracker_id is not null and id != ''")
+        .withColumn("id", F.lower("id"))
+        .distinct()
     )
     lowest_owners = owners.groupBy(external_id).agg(F.min("tracker_id").alias("lowest"))
     edges = lookup(owners, lowest_owners, external_id).selectExpr(
@@ -84,7 +93,9 @@ def title_identity_clusters(
         .agg(F.expr("count(*) as plays"))
         .withColumn("node", F.struct("kind", "tracker_id"))
         .join(connected_components(edges), "node", "left")
-        .selectExpr("kind", "tracker_id", "plays", "coalesce(component.tracker_id, tracker_id) as component")
+        .selectExpr(
+            "kind", "tracker_id", "plays", "coalesce(component.tracker_id, tracker_id) as component"
+        )
     )
     clusters = titles.groupBy("kind", "component").agg(
         F.expr("min(tracker_id) as cluster_id"), F.expr("count(*) as cluster_size")

@@ -28,7 +28,9 @@ def _after_staging_and_pairing(logs: Logs) -> Logs:
     return logs.with_pairs(materialize(logs.new_pairs()))
 
 
-def unpaired_view_reasons(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
+def unpaired_view_reasons(
+    spark: SparkSession, location: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """For every view that a repair would delete after staging and pairing, why it found no play."""
     logs = _after_staging_and_pairing(Logs.open(spark, location, settings))
     reason = f"""case
@@ -36,7 +38,9 @@ def unpaired_view_reasons(spark: SparkSession, location: str, settings: Settings
         when not has_play then 'no_play'
         when viewed_at is null or not has_timed_play then 'no_time'
         else 'surplus' end"""
-    staged = linking.with_play_flags(logs.unpaired_views, logs.keys).selectExpr("view_id", f"{reason} as reason")
+    staged = linking.with_play_flags(logs.unpaired_views, logs.keys).selectExpr(
+        "view_id", f"{reason} as reason"
+    )
     return (
         logs.managed_views.selectExpr("id as view_id", "account_id", "guid")
         .join(logs.ledger, "view_id", "left_anti")
@@ -45,7 +49,9 @@ def unpaired_view_reasons(spark: SparkSession, location: str, settings: Settings
     )
 
 
-def unpaired_play_reasons(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
+def unpaired_play_reasons(
+    spark: SparkSession, location: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """For every play without a view after staging and pairing, 'backfill' or the reason against."""
     logs = _after_staging_and_pairing(Logs.open(spark, location, settings))
     plays = backfill.lookup_tokens(logs.unpaired_plays)
@@ -62,7 +68,9 @@ def unpaired_play_reasons(spark: SparkSession, location: str, settings: Settings
     )
 
 
-def account_sync_coverage(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
+def account_sync_coverage(
+    spark: SparkSession, location: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Per synced account, how much of each log is paired and how much a repair would delete now."""
     logs = Logs.open(spark, location, settings)
     pairs = logs.ledger.select("view_id", "history_id")
@@ -95,10 +103,14 @@ def account_sync_coverage(spark: SparkSession, location: str, settings: Settings
     )
 
 
-def daily_control_totals(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
+def daily_control_totals(
+    spark: SparkSession, location: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Both logs' daily totals per synced account, with a balance that shows when they drifted."""
     logs = Logs.open(spark, location, settings)
-    views = logs["server_views"].where(staging.in_sections(settings) & staging.of_staged_type(settings))
+    views = logs["server_views"].where(
+        staging.in_sections(settings) & staging.of_staged_type(settings)
+    )
     # However many rows an account has, its window holds only one per calendar day.
     balance = "sum(difference) over (partition by account_id order by local_date)"
     return (
@@ -106,14 +118,18 @@ def daily_control_totals(spark: SparkSession, location: str, settings: Settings
         .union(views.selectExpr("account_id", "date(viewed_at)", "false"))
         .where("local_date is not null")
         .groupBy("account_id", "local_date")
-        .agg(F.expr("count_if(is_play) as play_count"), F.expr("count_if(not is_play) as view_count"))
+        .agg(
+            F.expr("count_if(is_play) as play_count"), F.expr("count_if(not is_play) as view_count")
+        )
         .join(staging.synced_accounts(logs.accounts), "account_id", "left_semi")
         .selectExpr("*", "play_count - view_count as difference")
         .selectExpr("*", f"{balance} as running_difference")
     )
 
 
-def show_sync_progress(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
+def show_sync_progress(
+    spark: SparkSession, location: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Per account and show, how many played episodes the server knows, and the first it lacks."""
     logs = Logs.open(spark, location, settings)
     episode = ["account_id", "title_id", "season_number", "episode_number"]

@@ -29,27 +29,38 @@ def approx_time_gap_quantiles(
     They help to choose a pairing tolerance. Ranks are right to one part in ten thousand.
     """
     logs = Logs.open(spark, location, settings)
-    views = logs.views.select("view_id", "account_id", "link", "viewed_at").where(guids.has_known_agent("link"))
+    views = logs.views.select("view_id", "account_id", "link", "viewed_at").where(
+        guids.has_known_agent("link")
+    )
     fractions = tuple(percent / 100 for percent in PERCENTS)
     return (
         linking.with_nearest_play(views, logs.keys)
         .where("time_diff is not null")
-        .selectExpr(f"explode(array({guids.agent_of('link')}, 'all')) as agent", "abs(time_diff) as gap")
+        .selectExpr(
+            f"explode(array({guids.agent_of('link')}, 'all')) as agent", "abs(time_diff) as gap"
+        )
         .groupBy("agent")
-        .agg(F.expr("count(*) as view_count"), F.expr(f"percentile_approx(gap, array{fractions}, 10000) as gaps"))
+        .agg(
+            F.expr("count(*) as view_count"),
+            F.expr(f"percentile_approx(gap, array{fractions}, 10000) as gaps"),
+        )
         .selectExpr("*", f"explode(map_from_arrays(array{PERCENTS}, gaps)) as (pct, gap_seconds)")
         .select("agent", "pct", "view_count", "gap_seconds")
     )
 
 
-def approx_log_overlap(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Per agent, about how many (account, item) keys each log has and they share, without a join."""
+def approx_log_overlap(
+    spark: SparkSession, location: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Per agent, about how many (account, item) keys each log has and how many they share."""
     logs = Logs.open(spark, location, settings)
     on_server = linking.parse_guids(logs["server_views"]).where("account_id is not null")
     keys = (
         on_server.selectExpr("account_id", "link", "true as on_server")
         .union(logs.keys.selectExpr("account_id", "link", "false"))
-        .selectExpr(f"{guids.agent_of('link')} as agent", "xxhash64(account_id, link) as key", "on_server")
+        .selectExpr(
+            f"{guids.agent_of('link')} as agent", "xxhash64(account_id, link) as key", "on_server"
+        )
         .where(f"agent in {guids.KNOWN_AGENTS}")
     )
     every_agent = spark.sql(f"select explode(array{guids.KNOWN_AGENTS}) as agent")
@@ -85,7 +96,10 @@ def approx_frequent_unpaired_guids(
         logs.managed_views.where("guid is not null")
         .join(logs.ledger.selectExpr("view_id as id"), "id", "left_anti")
         .groupBy(F.pmod(F.spark_partition_id(), F.lit(_MERGE_TASKS)))
-        .agg(F.expr(f"approx_top_k_accumulate(guid, {tracked}) as sketch"), F.expr("count(*) as views"))
+        .agg(
+            F.expr(f"approx_top_k_accumulate(guid, {tracked}) as sketch"),
+            F.expr("count(*) as views"),
+        )
         # Grouping by a constant gives no row for no views, where there is no sketch to combine.
         .groupBy(F.lit(True))
         .agg(F.expr(f"{frequent} as frequent"), F.expr("sum(views) as total_views"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchledger.functions import guids
+from watchledger.operators.keyed import first_per_key
 from watchledger.operators.skew import lookup, spread_join
 from watchledger.reconcile import backfill
 from watchledger.reconcile.logs import Logs
@@ -13,8 +14,10 @@ from watchledger.scratch import materialize
 from watchledger.settings import DEFAULTS, Settings
 
 
-def library_gaps(spark: SparkSession, location: str, settings: Settings = DEFAULTS, top: int = 100) -> DataFrame:
-    """The movies and the shows that most accounts have played and the library lookup cannot find."""
+def library_gaps(
+    spark: SparkSession, location: str, settings: Settings = DEFAULTS, top: int = 100
+) -> DataFrame:
+    """The movies and shows that most accounts have played and the library lookup cannot find."""
     logs = Logs.open(spark, location, settings)
     plays = backfill.lookup_tokens(logs.plays.where("title_id is not null"))
     # Spark applies the limit on the rank before the shuffle too, so no kind is gathered whole.
@@ -22,7 +25,9 @@ def library_gaps(spark: SparkSession, location: str, settings: Settings = DEFAUL
     return (
         backfill.with_library_flag(plays, backfill.scan_catalog(logs["library_items"]))
         .where("not in_library")
-        .groupBy(F.expr("if(kind = 'movies', kind, 'shows') as kind"), F.expr("title_id as tracker_id"))
+        .groupBy(
+            F.expr("if(kind = 'movies', kind, 'shows') as kind"), F.expr("title_id as tracker_id")
+        )
         .agg(
             F.expr("max_by(play_title, history_id) as title"),
             F.expr("count(distinct account_id) as accounts"),
@@ -33,7 +38,9 @@ def library_gaps(spark: SparkSession, location: str, settings: Settings = DEFAUL
     )
 
 
-def futile_backfill_items(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
+def futile_backfill_items(
+    spark: SparkSession, location: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The items that would be marked watched on every run, because their views can never pair."""
     logs = Logs.open(spark, location, settings)
     return (
@@ -45,7 +52,9 @@ def futile_backfill_items(spark: SparkSession, location: str, settings: Settings
     )
 
 
-def ignore_list_impact(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
+def ignore_list_impact(
+    spark: SparkSession, location: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """What each ignore list keeps from backfill, including what it drops only for a missing id."""
     logs = Logs.open(spark, location, settings)
     return (
@@ -78,3 +87,42 @@ def duplicate_library_items(
         .where("copies > 1")
     )
     return lookup(copies, several, tracker_item, "inner")
+
+
+def suggest_guid_migrations(
+    spark: SparkSession, location: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """For each logged guid that the library has dropped, the item that took its place.
+
+    Changing an item's agent or language gives it a new guid and strands its views under the old
+    one. The successor has the same link or, failing that, the other link that most of the
+    tracker's plays carry along with it.
+    """
+    logs = Logs.open(spark, location, settings)
+    library, link = logs["library_items"], f"{guids.link_of('guid')} as link"
+    items = backfill.scan_catalog(library).selectExpr(link, "item_id", "guid as library_guid")
+    items = first_per_key(items.where("link is not null"), ["link"], ["item_id"])
+    through_plays = (
+        logs.plays.selectExpr("lower(primary_address) as a", "lower(tmdb_address) as b")
+        .selectExpr("stack(2, a, b, b, a) as (link, other)")
+        .dropna()
+        .groupBy("link", "other")
+        .agg(F.expr("count(*) as supporting_plays"))
+        .transform(lookup, items.withColumnRenamed("link", "other"), ["other"], "inner")
+        .drop("other")
+    )
+    # An item with the very same link has no supporting plays, and null sorts first.
+    successors = first_per_key(
+        items.unionByName(through_plays, allowMissingColumns=True),
+        ["link"],
+        ["-supporting_plays", "item_id"],
+    )
+    return (
+        logs["server_views"]
+        .groupBy("guid")
+        .agg(F.expr("count(*) as view_count"))
+        .join(library.select("guid").distinct(), "guid", "left_anti")
+        .selectExpr("*", link)
+        .transform(lookup, successors, ["link"], "inner")
+        .drop("link")
+    )

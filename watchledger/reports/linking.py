@@ -22,7 +22,9 @@ def link_candidates(spark: SparkSession, location: str, settings: Settings = DEF
     return linking.link_candidates(logs.views, logs.keys)
 
 
-def parse_view_guids(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
+def parse_view_guids(
+    spark: SparkSession, location: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Every server guid split into agent and key, and whether it can link at all."""
     return linking.parse_guids(Logs.open(spark, location, settings)["server_views"]).selectExpr(
         "view_id",
@@ -32,7 +34,9 @@ def parse_view_guids(spark: SparkSession, location: str, settings: Settings = DE
     )
 
 
-def link_key_directory(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
+def link_key_directory(
+    spark: SparkSession, location: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The history by external key. A key that several tracker items share can cause wrong pairs."""
     return (
         Logs.open(spark, location, settings)
@@ -55,8 +59,10 @@ def link_key_directory(spark: SparkSession, location: str, settings: Settings =
     )
 
 
-def link_rates_by_agent(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """How many staged views link, match exactly and are paired, by section and agent, with totals."""
+def link_rates_by_agent(
+    spark: SparkSession, location: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """How many staged views link, match exactly and are paired, by section, agent and in all."""
     logs = Logs.open(spark, location, settings)
     moments = logs.keys.selectExpr("account_id", "link", "history_at as viewed_at", "true as exact")
     return (
@@ -66,7 +72,9 @@ def link_rates_by_agent(spark: SparkSession, location: str, settings: Settings =
         .withColumn("agent", F.expr(guids.agent_of("link")))
         .rollup("library_section_id", "agent")
         .agg(
-            F.expr("case grouping_id() when 0 then 'agent' when 1 then 'section' else 'total' end as grain"),
+            F.expr(
+                "decode(grouping_id(), 0, 'agent', 1, 'section', 'total') as grain"
+            ),
             F.expr("count(*) as view_count"),
             F.expr("count_if(has_play) as linked_views"),
             F.expr("count(exact) as exact_views"),
@@ -123,5 +131,9 @@ def suggest_links_by_title(
         "view_id",
         "history_id",
     )
-    best = first_per_key(nearest.where(f"abs(gap) <= {max_gap}"), ["view_id"], ["distance", "abs(gap)", "history_id"])
-    return best.selectExpr("view_id", "history_id", "account_id", "distance as title_distance", "gap as time_diff")
+    best = first_per_key(
+        nearest.where(f"abs(gap) <= {max_gap}"), ["view_id"], ["distance", "abs(gap)", "history_id"]
+    )
+    return best.selectExpr(
+        "view_id", "history_id", "account_id", "distance as title_distance", "gap as time_diff"
+    )

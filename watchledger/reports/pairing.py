@@ -25,7 +25,9 @@ def _open_sides(logs: Logs) -> tuple[DataFrame, DataFrame]:
     return logs.unpaired_views.where("viewed_at is not null"), keys
 
 
-def rank_open_candidates(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
+def rank_open_candidates(
+    spark: SparkSession, location: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The open candidates, numbered in the order they are tried within account, view and play."""
     candidates = materialize(
         linking.link_candidates(*_open_sides(Logs.open(spark, location, settings)))
@@ -44,7 +46,9 @@ def rank_open_candidates(spark: SparkSession, location: str, settings: Settings
         )
     )
     sort_only = ["inexact", "web_key", "season_number", "episode_number", "distance"]
-    ranked = with_row_number(candidates, ["account_id"], [*sort_only, "view_id", "history_id"], "account_rank")
+    ranked = with_row_number(
+        candidates, ["account_id"], [*sort_only, "view_id", "history_id"], "account_rank"
+    )
     ranked = with_row_number(ranked.drop(*sort_only), ["view_id"], ["account_rank"], "view_rank")
     return with_row_number(ranked, ["history_id"], ["account_rank"], "play_rank")
 
@@ -54,11 +58,15 @@ def pair_within_tolerance(
 ) -> DataFrame:
     """A cautious pairing, nearest first and never far apart, beside the standard one's choice."""
     entries = Logs.open(spark, location, settings).open_entries()
-    standard = pairing.standard_pairs(entries).selectExpr("view_id", "history_id as standard_history_id")
+    standard = pairing.standard_pairs(entries).selectExpr(
+        "view_id", "history_id as standard_history_id"
+    )
     return pairing.cautious_pairs(entries, tolerance).join(standard, "view_id", "left")
 
 
-def rematch_ledger_diff(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
+def rematch_ledger_diff(
+    spark: SparkSession, location: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The views whose partner would differ if everything were paired again from an empty ledger."""
     logs = Logs.open(spark, location, settings)
     fresh = pairing.standard_pairs(pairing.open_entries(logs.views, logs.keys))
@@ -67,7 +75,9 @@ def rematch_ledger_diff(spark: SparkSession, location: str, settings: Settings =
         "else 'changed' end"
     )
     return (
-        fresh.join(logs.ledger.selectExpr("view_id", "history_id as old_history_id"), "view_id", "full")
+        fresh.join(
+            logs.ledger.selectExpr("view_id", "history_id as old_history_id"), "view_id", "full"
+        )
         .where("not history_id <=> old_history_id")
         .selectExpr(
             "view_id",
@@ -82,43 +92,30 @@ def rematch_ledger_diff(spark: SparkSession, location: str, settings: Settings =
 def audit_ledger(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The permanent pairs whose view or play has vanished, changed account or no longer links."""
     logs = Logs.open(spark, location, settings)
-    flags = {
-        "play_missing": "play_account is null",
-        "staged_missing": "view_account is null",
-        "server_missing": "on_server is null",
-        "account_mismatch": "play_account != account_id or view_account != account_id",
-        "unlinked": (
-            "play_account is not null and view_account is not null "
-            f"and not (play_account = view_account and {linking.links_to_play('link')})"
-        ),
-    }
-    return (
-        logs.ledger.join(logs.views.selectExpr("view_id", "account_id as view_account", "link"), "view_id", "left")
-        .join(logs["server_views"].selectExpr("id as view_id", "true as on_server"), "view_id", "left")
-        .join(logs.plays.withColumnRenamed("account_id", "play_account"), "history_id", "left")
-        .selectExpr(
-            "view_id",
-            "history_id",
-            "account_id",
-            *(f"({rule}) is true as {name}" for name, rule in flags.items()),
-        )
-        .where(" or ".join(flags))
-    )
+    return pairing.faulty_pairs(logs.ledger, logs.views, logs.plays, logs["server_views"])
 
 
-def optimal_pairing_cost(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
+def optimal_pairing_cost(
+    spark: SparkSession, location: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """For each rewatched item, the total gap of greedy pairing beside the lowest one possible."""
     views, keys = _open_sides(Logs.open(spark, location, settings))
     item = ["account_id", "link"]
-    events = views.selectExpr(*item, "view_id as id", f"{times.epoch_seconds('viewed_at')} as at", "true as is_view").union(
-        keys.selectExpr(*item, "history_id", times.epoch_seconds("history_at"), "false")
+    events = (
+        views.selectExpr(*item, "view_id as id", "viewed_at as time", "true as is_view")
+        .union(keys.selectExpr(*item, "history_id", "history_at", "false"))
+        .selectExpr("* except (time)", f"{times.epoch_seconds('time')} as at")
+    )
+    counts = (
+        F.expr("count_if(is_view) as view_count"), F.expr("count_if(not is_view) as play_count")
     )
-    counts = (F.expr("count_if(is_view) as view_count"), F.expr("count_if(not is_view) as play_count"))
     rewatched = events.groupBy(item).agg(*counts).where("view_count >= 2 and play_count >= 2")
     events = materialize(lookup(events, rewatched, item, "left_semi"))
 
     views, plays = events.where("is_view"), events.where("not is_view")
-    greedy = match_nearest(views, plays, item).groupBy(item).agg(F.expr("sum(abs(gap)) as greedy_cost"))
+    greedy = (
+        match_nearest(views, plays, item).groupBy(item).agg(F.expr("sum(abs(gap)) as greedy_cost"))
+    )
     return (
         events.groupBy(item)
         .agg(*counts)
@@ -134,10 +131,16 @@ def optimal_pairing_cost(spark: SparkSession, location: str, settings: Settings
 
 
 def sample_pairs_for_review(
-    spark: SparkSession, location: str, settings: Settings = DEFAULTS, per_band: int = 50, seed: int = 0
+    spark: SparkSession,
+    location: str,
+    settings: Settings = DEFAULTS,
+    per_band: int = 50,
+    seed: int = 0,
 ) -> DataFrame:
     """A repeatable uniform sample of the new pairs in each band of time gaps, to check by hand."""
-    limits = " ".join(f"when abs(time_diff) <= {limit} then '{band}'" for band, limit in GAP_BANDS.items())
+    limits = " ".join(
+        f"when abs(time_diff) <= {limit} then '{band}'" for band, limit in GAP_BANDS.items()
+    )
     pairs = Logs.open(spark, location, settings).new_pairs()
     pairs = materialize(pairs.selectExpr("*", f"case {limits} else 'far' end as band"))
     # Spark applies the limit on the rank before the shuffle too, so no band is gathered whole.
@@ -159,13 +162,17 @@ def pair_event_logs(
 ) -> DataFrame:
     """The same matcher on a general event log: each user's events of two types, nearest first."""
     event_type = F.col("event_type")
-    events = Logs.open(spark, location, settings)["events"].where(event_type.isin(left_type, right_type))
+    events = Logs.open(spark, location, settings)["events"].where(
+        event_type.isin(left_type, right_type)
+    )
     events = materialize(
         first_per_key(events.dropna(), ["event_type", "event_id"], ["ts", "user_id"]).selectExpr(
             "event_type", "user_id", "event_id as id", f"{times.epoch_micros('ts')} as at"
         )
     )
-    pairs = match_nearest(events.where(event_type == left_type), events.where(event_type == right_type), ["user_id"])
+    pairs = match_nearest(
+        events.where(event_type == left_type), events.where(event_type == right_type), ["user_id"]
+    )
     return pairs.select("left_id", "right_id", "user_id", "gap").toDF(
         f"{left_type}_event_id", f"{right_type}_event_id", "user_id", "gap_micros"
     )

@@ -23,11 +23,17 @@ VIEW_RULES = {
 }
 
 
-def validate_server_log(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
+def validate_server_log(
+    spark: SparkSession, location: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """One row per server view and rule in ``VIEW_RULES`` that it breaks."""
     logs = Logs.open(spark, location, settings)
     views, watch = logs["server_views"], ["account_id", "guid", "viewed_at"]
-    repeated = views.groupBy(watch).agg(F.expr("min(id) as first_copy"), F.expr("count(*) as copies")).where("copies > 1")
+    repeated = (
+        views.groupBy(watch)
+        .agg(F.expr("min(id) as first_copy"), F.expr("count(*) as copies"))
+        .where("copies > 1")
+    )
     library = logs["library_items"].selectExpr("guid", "true as in_library").distinct()
     broken = ", ".join(f"if({condition}, '{name}', null)" for name, condition in VIEW_RULES.items())
     return (
@@ -39,7 +45,9 @@ def validate_server_log(spark: SparkSession, location: str, settings: Settings =
     )
 
 
-def stale_item_summaries(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
+def stale_item_summaries(
+    spark: SparkSession, location: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The stored per-item counts and last-viewed times that disagree with the server's own log."""
     logs = Logs.open(spark, location, settings)
     return (
@@ -59,7 +67,9 @@ def stale_item_summaries(spark: SparkSession, location: str, settings: Settings
     )
 
 
-def deferred_repairs(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
+def deferred_repairs(
+    spark: SparkSession, location: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The servers in use, and how many corrections and deletions wait for each to fall idle."""
     logs = Logs.open(spark, location, settings)
     busy = logs.status.where("busy")
@@ -67,20 +77,31 @@ def deferred_repairs(spark: SparkSession, location: str, settings: Settings = DE
     waiting = (
         repair.server_edits(views, logs.ledger, logs.corrections, busy, settings)
         .groupBy("server_id")
-        .agg(F.expr("count_if(not purged) as corrections_waiting"), F.expr("count_if(purged) as deletions_waiting"))
+        .agg(
+            F.expr("count_if(not purged) as corrections_waiting"),
+            F.expr("count_if(purged) as deletions_waiting"),
+        )
     )
     return (
         logs["server_sessions"]
         .groupBy("server_id")
         .agg(F.expr("count(*) as sessions"), F.expr("min(started_at) as busy_since"))
-        .join(logs.accounts.groupBy("server_id").agg(F.expr("count(*) as accounts")), "server_id", "left")
+        .join(
+            logs.accounts.groupBy("server_id").agg(F.expr("count(*) as accounts")),
+            "server_id",
+            "left",
+        )
         .join(waiting, "server_id", "left")
         .fillna(0)
     )
 
 
 def bulk_marked_views(
-    spark: SparkSession, location: str, settings: Settings = DEFAULTS, max_gap: int = 5, min_items: int = 3
+    spark: SparkSession,
+    location: str,
+    settings: Settings = DEFAULTS,
+    max_gap: int = 5,
+    min_items: int = 3,
 ) -> DataFrame:
     """The bursts in which one device marked several items watched within seconds of each other."""
     device = ["account_id", "device_id"]

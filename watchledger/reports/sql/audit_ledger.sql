@@ -5,7 +5,8 @@ FROM (
            p.history_id IS NULL AS play_missing,
            v.id IS NULL AS staged_missing,
            l.view_id NOT IN (SELECT id FROM server_views) AS server_missing,
-           coalesce(p.account_id <> l.account_id OR v.account_id <> l.account_id, false) AS account_mismatch,
+           coalesce(p.account_id <> l.account_id OR v.account_id <> l.account_id, false)
+               AS account_mismatch,
            NOT play_missing AND NOT staged_missing AND c.view_id IS NULL AS unlinked
     FROM pair_ledger l
     LEFT JOIN stored_plays p ON p.history_id = l.history_id

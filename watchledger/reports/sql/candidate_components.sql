@@ -12,5 +12,6 @@ WITH RECURSIVE edges AS (
 SELECT first_view_id, min(history_id) AS first_history_id, account_id,
        count(DISTINCT view_id) AS view_count, count(DISTINCT history_id) AS play_count,
        count(*) AS candidate_count, candidate_count = view_count * play_count AS fully_linked
-FROM edges JOIN (SELECT view_id, min(other) AS first_view_id FROM reachable GROUP BY view_id) USING (view_id)
+FROM edges JOIN (SELECT view_id, min(other) AS first_view_id FROM reachable GROUP BY view_id)
+    USING (view_id)
 GROUP BY first_view_id, account_id

@@ -3,7 +3,8 @@
 SELECT account_id, local_date,
        count(*) FILTER (is_play) AS play_count, count(*) FILTER (NOT is_play) AS view_count,
        play_count - view_count AS difference,
-       (sum(difference) OVER (PARTITION BY account_id ORDER BY local_date))::BIGINT AS running_difference
+       (sum(difference) OVER (PARTITION BY account_id ORDER BY local_date))::BIGINT
+           AS running_difference
 FROM (
     SELECT account_id, history_at::DATE AS local_date, true AS is_play FROM stored_plays
     UNION ALL

@@ -6,7 +6,8 @@ WITH devices AS (
 ), centred AS (
     SELECT *, len(gaps) AS pairs, gaps[(pairs + 1) // 2] AS median_offset FROM devices
 )
-SELECT account_id, device_id, pairs, len([gap FOR gap IN gaps IF gap = 0]) AS exact_pairs, median_offset,
+SELECT account_id, device_id, pairs, len([gap FOR gap IN gaps IF gap = 0]) AS exact_pairs,
+       median_offset,
        list_sort([abs(gap - median_offset) FOR gap IN gaps])[(pairs + 1) // 2] AS median_deviation,
        greatest(abs(gaps[1]), abs(gaps[-1])) AS max_gap
 FROM centred

@@ -9,7 +9,8 @@ WITH downloads AS (
            ), []) AS good
     FROM (SELECT DISTINCT * FROM history_pages) GROUP BY ALL
 ), judged AS (
-    SELECT *, [page FOR page IN generate_series(1, pages_expected) IF NOT list_contains(good, page)] AS missing
+    SELECT *, [page FOR page IN generate_series(1, pages_expected) IF NOT list_contains(good, page)]
+        AS missing
     FROM downloads
 )
 SELECT * EXCLUDE (good, missing),

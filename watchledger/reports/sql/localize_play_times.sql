@@ -2,7 +2,8 @@
 -- uses: stored_plays
 WITH zones AS (
     SELECT account_id, time_zone FROM server_accounts
-    WHERE time_zone = 'UTC' OR time_zone IN (SELECT name FROM pg_timezone_names() WHERE name LIKE '%/%')
+    WHERE time_zone = 'UTC'
+        OR time_zone IN (SELECT name FROM pg_timezone_names() WHERE name LIKE '%/%')
 )
 SELECT kind, history_id, account_id, coalesce(time_zone, 'America/New_York') AS zone_name,
        timezone(zone_name, timezone('UTC', watched_at)) AS local_at,

@@ -5,7 +5,8 @@ WITH RECURSIVE distinct_events AS (
 ), walk AS (
     SELECT v.event_id AS view_event_id, p.event_id AS purchase_event_id, user_id,
            epoch_us(p.ts) - epoch_us(v.ts) AS gap_micros,
-           row_number() OVER (ORDER BY abs(gap_micros), v.event_id, p.event_id) AS turn, false AS accepted
+           row_number() OVER (ORDER BY abs(gap_micros), v.event_id, p.event_id) AS turn,
+           false AS accepted
     FROM distinct_events v JOIN distinct_events p USING (user_id)
     WHERE v.event_type = 'view' AND p.event_type = 'purchase'
     UNION ALL

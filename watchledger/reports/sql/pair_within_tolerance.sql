@@ -2,11 +2,13 @@
 -- uses: open_candidates, pair_views_with_plays
 WITH RECURSIVE walk AS (
     SELECT view_id, history_id, account_id, time_diff,
-           row_number() OVER (ORDER BY abs(time_diff), view_id, history_id) AS turn, false AS accepted
+           row_number() OVER (ORDER BY abs(time_diff), view_id, history_id) AS turn,
+           false AS accepted
     FROM open_candidates WHERE abs(time_diff) <= 86400
     UNION ALL
     SELECT view_id, history_id, account_id, time_diff, turn,
-           turn = min(turn) OVER (PARTITION BY view_id) AND turn = min(turn) OVER (PARTITION BY history_id)
+           turn = min(turn) OVER (PARTITION BY view_id)
+               AND turn = min(turn) OVER (PARTITION BY history_id)
     FROM (
         FROM walk
         QUALIFY NOT bool_or(accepted) OVER (PARTITION BY view_id)

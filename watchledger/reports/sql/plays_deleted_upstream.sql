@@ -2,7 +2,8 @@
 -- uses: download_completeness, delivered_plays, stored_plays
 WITH latest AS (
     FROM download_completeness WHERE is_complete
-    QUALIFY row_number() OVER (PARTITION BY account_id, kind ORDER BY started_at DESC, download_id DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY account_id, kind ORDER BY started_at DESC,
+        download_id DESC) = 1
 )
 SELECT p.kind, p.history_id, p.account_id, p.watched_at, d.download_id, l.view_id
 FROM stored_plays p

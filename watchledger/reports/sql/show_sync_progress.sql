@@ -1,7 +1,8 @@
 -- Per account and show, the played episodes that the server knows and the first one it lacks.
 -- uses: play_links, guid_links
 WITH seen AS (
-    SELECT history_id FROM server_views JOIN guid_links USING (guid) JOIN play_links USING (account_id, link)
+    SELECT history_id FROM server_views JOIN guid_links USING (guid)
+    JOIN play_links USING (account_id, link)
 ), episodes AS (
     SELECT account_id, show_tracker, [season_number, episode_number] AS episode, count(*) AS plays,
            bool_or(id IN (FROM seen)) AS on_server, max(watched_at) AS watched_at

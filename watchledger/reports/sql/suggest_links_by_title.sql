@@ -10,17 +10,21 @@ WITH compared AS (
       AND v.id NOT IN (SELECT view_id FROM pair_ledger)
       AND p.history_id NOT IN (SELECT history_id FROM pair_ledger)
       AND (v.metadata_type = 1 AND p.kind = 'movies'
-           OR v.metadata_type = 4 AND p.season_number = v.parent_index AND p.episode_number = v.item_index)
+           OR v.metadata_type = 4 AND p.season_number = v.parent_index
+               AND p.episode_number = v.item_index)
       AND abs(time_diff) <= 10800 AND ours <> '' AND theirs <> ''
 ), measured AS (
     -- DuckDB counts edits in bytes, so each pair's code points are first mapped to single bytes.
     SELECT *, list_distinct(string_split(ours || theirs, '')) AS alphabet,
            levenshtein(
-               array_to_string([chr(list_position(alphabet, c)) FOR c IN string_split(ours, '')], ''),
-               array_to_string([chr(list_position(alphabet, c)) FOR c IN string_split(theirs, '')], '')
+               array_to_string([chr(list_position(alphabet, c)) FOR c IN string_split(ours, '')],
+                   ''),
+               array_to_string([chr(list_position(alphabet, c)) FOR c IN string_split(theirs, '')],
+                   '')
            )::INT AS title_distance
     FROM compared
 )
 SELECT view_id, history_id, account_id, title_distance, time_diff
 FROM measured WHERE title_distance <= 2
-QUALIFY row_number() OVER (PARTITION BY view_id ORDER BY title_distance, abs(time_diff), history_id) = 1
+QUALIFY row_number() OVER (PARTITION BY view_id ORDER BY title_distance, abs(time_diff),
+    history_id) = 1

@@ -1,7 +1,8 @@
 -- Tracker titles clustered by closing "shares an external id" transitively.
 -- uses: stored_plays
 WITH RECURSIVE owned AS (
-    SELECT 'movies' AS kind, tracker AS tracker_id, 'imdb' AS source, lower(imdb) AS id FROM history_movies
+    SELECT 'movies' AS kind, tracker AS tracker_id, 'imdb' AS source, lower(imdb) AS id
+    FROM history_movies
     UNION SELECT 'movies', tracker, 'tmdb', lower(tmdb) FROM history_movies
     UNION SELECT 'shows', show_tracker, 'tvdb', lower(show_tvdb) FROM history_episodes
     UNION SELECT 'shows', show_tracker, 'imdb', lower(show_imdb) FROM history_episodes
@@ -15,7 +16,8 @@ WITH RECURSIVE owned AS (
     SELECT r.kind, r.tracker_id, b.tracker_id
     FROM reachable r
     JOIN owned a ON a.kind = r.kind AND a.tracker_id = r.other AND a.id <> ''
-    JOIN owned b ON b.kind = a.kind AND b.source = a.source AND b.id = a.id AND b.tracker_id IS NOT NULL
+    JOIN owned b ON b.kind = a.kind AND b.source = a.source AND b.id = a.id
+        AND b.tracker_id IS NOT NULL
 )
 SELECT kind, tracker_id, min(other) AS cluster_id, count(*) AS cluster_size, plays
 FROM titles JOIN reachable USING (kind, tracker_id) GROUP BY ALL

@@ -1,0 +1,10 @@
+-- The views up for deletion whose account has no complete download of their kind.
+-- uses: download_completeness, purgeable_views
+WITH at_risk AS (
+    SELECT account_id, if(metadata_type = 1, 'movies', 'episodes') AS kind,
+           count(*) AS views_at_risk, min(viewed_at) AS oldest_view_at
+    FROM purgeable_views WHERE metadata_type IN (1, 4) GROUP BY ALL
+)
+SELECT account_id, kind, views_at_risk, oldest_view_at, count(download_id) AS partial_downloads
+FROM at_risk LEFT JOIN download_completeness USING (account_id, kind)
+GROUP BY ALL HAVING count(*) FILTER (is_complete) = 0

@@ -21,6 +21,9 @@ from watchledger.operators.keyed import absent_from
 from watchledger.scratch import concurrently, materialize
 from watchledger.sources.tables import FORMAT_OPTIONS, TableFiles, Tables, schema_of
 
+# A glob pattern for the folders that commits write: TABLE/VERSION-RANDOM.
+DATA_FOLDERS = "[a-z]*/[0-9]*-*"
+
 _MANIFESTS = "_manifests"
 _MAX_UPSERT_LAYERS = 16
 
@@ -98,7 +101,9 @@ class Store:
         for name, written in zip(batches, concurrently(self.spark, writes)):
             if name in change.append and name in files:
                 written = replace(files[name], paths=files[name].paths + written.paths)
-            files[name] = replace(written, upsert_key=change.upsert_keys.get(name, written.upsert_key))
+            files[name] = replace(
+                written, upsert_key=change.upsert_keys.get(name, written.upsert_key)
+            )
         self._publish(files, {**self.progress, **change.progress})
         return self.tables
 

@@ -29,13 +29,17 @@ class TableFiles:
 
     def read(self, spark: SparkSession) -> DataFrame:
         if not self.paths:
-            return spark.sql(f"select inline(cast(array() as array<struct<{self.schema}>>)) limit 0")
+            return spark.sql(
+                f"select inline(cast(array() as array<struct<{self.schema}>>)) limit 0"
+            )
         if not self.upsert_key or len(self.paths) == 1:
             return self._load(spark, self.paths)
         base, *later = (self._load(spark, path) for path in self.paths)
         aged = (rows.selectExpr("*", f"{place} as _place") for place, rows in enumerate(later))
         newest = last_per_key(reduce(DataFrame.union, aged), self.upsert_key, ["_place"])
-        return absent_from(base, reduce(DataFrame.union, later), self.upsert_key).union(newest.drop("_place"))
+        return absent_from(base, reduce(DataFrame.union, later), self.upsert_key).union(
+            newest.drop("_place")
+        )
 
     def _load(self, spark: SparkSession, paths: str | list[str]) -> DataFrame:
         return spark.read.load(paths, self.format, self.schema, **FORMAT_OPTIONS[self.format])

@@ -31,7 +31,9 @@ def read_dump(spark: SparkSession, path: str, schema: str, null_word: str = NULL
     parts = F.split("value", "\t")
     complaint = F.concat(F.lit(f"expected {len(declared)} fields in dump line: "), "value")
     lines = spark.read.text(path).select(
-        F.when(F.size(parts) == len(declared), parts).otherwise(F.raise_error(complaint)).alias("parts")
+        F.when(F.size(parts) == len(declared), parts)
+        .otherwise(F.raise_error(complaint))
+        .alias("parts")
     )
     columns = []
     for position, field in enumerate(declared):

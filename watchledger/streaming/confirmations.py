@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from watchledger.functions import times
-from watchledger.jobs.output import output_root
+from watchledger.jobs.output import output_store
 from watchledger.operators.keyed import absent_from
 from watchledger.operators.skew import spread_join
 from watchledger.reconcile import linking
@@ -30,7 +30,10 @@ def _confirmations(views_from: DataFrame, plays_from: DataFrame, tolerance: int)
     """Every view and play of one account and link that lie within the tolerance of each other."""
     link = ["account_id", "link"]
     views = views_from.where("view_id is not null").selectExpr(
-        *link, "view_id", "viewed_at", f"{times.slot_of(times.epoch_seconds('viewed_at'), tolerance)} as slot"
+        *link,
+        "view_id",
+        "viewed_at",
+        f"{times.slot_of(times.epoch_seconds('viewed_at'), tolerance)} as slot",
     )
     slots = times.slots_around(times.epoch_seconds("history_at"), tolerance)
     plays = plays_from.where("history_id is not null").selectExpr(
@@ -57,7 +60,9 @@ def start_confirmations(
     watches = (
         linking.parse_guids(views)
         .select(*_VIEW, "link")
-        .unionByName(keys.select("history_id", "account_id", "history_at", "link"), allowMissingColumns=True)
+        .unionByName(
+            keys.select("history_id", "account_id", "history_at", "link"), allowMissingColumns=True
+        )
         .where("coalesce(viewed_at, history_at) is not null")
     )
 
@@ -75,17 +80,24 @@ def start_confirmations(
         confirmed = materialize(confirmed)
         return Change(
             append={"watches_seen": arrived, "confirmed_views": confirmed},
-            replace={"unconfirmed_views": absent_from(waiting, confirmed.select("view_id").distinct(), ["view_id"])},
+            replace={
+                "unconfirmed_views": absent_from(
+                    waiting, confirmed.select("view_id").distinct(), ["view_id"]
+                )
+            },
         )
 
     return start_commits(watches, store, "confirmations", plan, interval)
 
 
 def stream_confirm_views(
-    spark: SparkSession, location: str, settings: Settings = DEFAULTS, resume_at: datetime = WATCHES_RESUME_AT
+    spark: SparkSession,
+    location: str,
+    settings: Settings = DEFAULTS,
+    resume_at: datetime = WATCHES_RESUME_AT,
 ) -> DataFrame:
-    """Replay both logs; return each view with every play within an hour of it, or as unconfirmed."""
-    store = Store(spark, output_root(spark, settings))
+    """Replay both logs; return each view with every play within an hour, or as unconfirmed."""
+    store = output_store(spark, settings)
     names = ["staged_views", "history_movies", "history_episodes"]
     for streams in deliveries(open_tables(spark, location), names, store, resume_at):
         start_confirmations(*streams.values(), store, settings).awaitTermination()

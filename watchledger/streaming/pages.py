@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from watchledger import schemas
-from watchledger.jobs.output import output_root, working_store
+from watchledger.jobs.output import output_store, working_store
 from watchledger.jobs.sync import paired_server_log
 from watchledger.operators.keyed import absent_from
 from watchledger.plans import steps
@@ -64,11 +64,17 @@ def _merge_earliest(logs: Logs, elements: DataFrame, kind: str) -> Change:
 
 
 def start_download_health(
-    pages: DataFrame, store: Store, interval: str | None = None, length: str = "1 hour", slide: str = "15 minutes"
+    pages: DataFrame,
+    store: Store,
+    interval: str | None = None,
+    length: str = "1 hour",
+    slide: str = "15 minutes",
 ) -> StreamingQuery:
     """Keep ``download_health`` current: responses and failures per kind in sliding windows."""
     windows = (
-        pages.selectExpr("response_id", "kind", "fetched_at", "http_status", "nullif(body, '') is null as empty")
+        pages.selectExpr(
+            "response_id", "kind", "fetched_at", "http_status", "nullif(body, '') is null as empty"
+        )
         .dropDuplicates(["response_id"])
         .groupBy(F.window("fetched_at", length, slide), "kind")
         .agg(
@@ -77,7 +83,11 @@ def start_download_health(
             F.expr("count_if(http_status in (401, 403)) as auth_failures"),
             F.expr("count_if(http_status = 200 and empty) as empty_bodies"),
         )
-        .selectExpr("window.start as window_start", "* except (window)", "failed_responses / responses as failure_rate")
+        .selectExpr(
+            "window.start as window_start",
+            "* except (window)",
+            "failed_responses / responses as failure_rate",
+        )
     )
 
     def plan(tables: Tables, changed: DataFrame) -> Change:
@@ -100,16 +110,21 @@ def reconcile_stream(
 
     def run(batch: DataFrame, batch_id: int) -> None:
         if not batch.isEmpty():
-            SyncRun(store, batch, replace(settings, run_time=clock()), identity=("batch", batch_id)).finish()
+            SyncRun(
+                store, batch, replace(settings, run_time=clock()), identity=("batch", batch_id)
+            ).finish()
 
     return start_batches(pages, store, "sync", run, interval)
 
 
 def stream_ingest_history(
-    spark: SparkSession, location: str, settings: Settings = DEFAULTS, resume_at: datetime = PAGES_RESUME_AT
+    spark: SparkSession,
+    location: str,
+    settings: Settings = DEFAULTS,
+    resume_at: datetime = PAGES_RESUME_AT,
 ) -> DataFrame:
     """Replay the landed pages into an empty history, and return its plays."""
-    store = Store(spark, output_root(spark, settings))
+    store = output_store(spark, settings)
     for streams in deliveries(open_tables(spark, location), ["history_pages"], store, resume_at):
         start_ingest(streams["history_pages"], store, settings).awaitTermination()
 
@@ -124,25 +139,35 @@ def stream_ingest_history(
             "fetched_at as first_fetched_at",
         )
 
-    return plays("movies", "title", "tracker").union(plays("episodes", "show_title", "episode_tracker"))
+    return plays("movies", "title", "tracker").union(
+        plays("episodes", "show_title", "episode_tracker")
+    )
 
 
 def stream_download_health(
-    spark: SparkSession, location: str, settings: Settings = DEFAULTS, resume_at: datetime = PAGES_RESUME_AT
+    spark: SparkSession,
+    location: str,
+    settings: Settings = DEFAULTS,
+    resume_at: datetime = PAGES_RESUME_AT,
 ) -> DataFrame:
     """Replay the landed pages into sliding one-hour windows of failures and expired logins."""
-    store = Store(spark, output_root(spark, settings))
+    store = output_store(spark, settings)
     for streams in deliveries(open_tables(spark, location), ["history_pages"], store, resume_at):
         start_download_health(streams["history_pages"], store).awaitTermination()
     return store.tables["download_health"]
 
 
 def stream_sync(
-    spark: SparkSession, location: str, settings: Settings = DEFAULTS, resume_at: datetime = PAGES_RESUME_AT
+    spark: SparkSession,
+    location: str,
+    settings: Settings = DEFAULTS,
+    resume_at: datetime = PAGES_RESUME_AT,
 ) -> DataFrame:
     """Replay the landed pages as two runs a day apart, and return the servers' final log."""
     store = working_store(spark, location, settings)
     for day, streams in enumerate(deliveries(store.tables, ["history_pages"], store, resume_at)):
         run_time = settings.run_time + timedelta(days=day)
-        reconcile_stream(streams["history_pages"], store, lambda: run_time, settings).awaitTermination()
+        reconcile_stream(
+            streams["history_pages"], store, lambda: run_time, settings
+        ).awaitTermination()
     return paired_server_log(store.tables, settings)

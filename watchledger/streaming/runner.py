@@ -82,12 +82,16 @@ def deliveries(
 
     def land(name: str, delivery: str, test: str) -> None:
         if not inbox.holds(f"{name}/{delivery}/_SUCCESS"):
-            rows = source[name].where(f"({_ARRIVAL_TIME[name]} < {times.literal(resume_at)}) {test}")
+            rows = source[name].where(
+                f"({_ARRIVAL_TIME[name]} < {times.literal(resume_at)}) {test}"
+            )
             rows.write.parquet(f"{inbox.path}/{name}/{delivery}")
 
     for delivery, test in (("earlier", "is true"), ("later", "is not true")):
         concurrently(spark, (partial(land, name, delivery, test) for name in names))
         yield {
-            name: spark.readStream.schema(source.files[name].schema).parquet(f"{inbox.path}/{name}/*")
+            name: spark.readStream.schema(source.files[name].schema).parquet(
+                f"{inbox.path}/{name}/*"
+            )
             for name in names
         }

@@ -1,5 +1,6 @@
 -- Responses and failures in one-hour windows that start every quarter of an hour.
-SELECT time_bucket(INTERVAL 15 MINUTE, fetched_at) - back * INTERVAL 15 MINUTE AS window_start, kind,
+SELECT time_bucket(INTERVAL 15 MINUTE, fetched_at) - back * INTERVAL 15 MINUTE AS window_start,
+       kind,
        count(*) AS responses,
        count(*) FILTER (http_status <> 200) AS failed_responses,
        count(*) FILTER (http_status IN (401, 403)) AS auth_failures,

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from watchledger.jobs.output import output_root, working_store
+from watchledger.jobs.output import output_store, working_store
 from watchledger.plans import steps
 from watchledger.reconcile import repair
 from watchledger.reconcile.logs import Logs
@@ -20,7 +20,7 @@ from watchledger.streaming.runner import WATCHES_RESUME_AT, deliveries, start_co
 def start_staging(
     views: DataFrame, store: Store, settings: Settings = DEFAULTS, interval: str | None = None
 ) -> StreamingQuery:
-    """Stage in-scope views as they arrive. The store supplies the accounts and the staging table."""
+    """Stage in-scope views as they arrive. The store holds the accounts and staged views."""
 
     def plan(tables: Tables, batch: DataFrame) -> Change:
         return steps.stage_views(Logs(tables, settings).supposing(server_views=batch))
@@ -28,7 +28,9 @@ def start_staging(
     return start_commits(views, store, "staging", plan, interval)
 
 
-def start_item_summaries(views: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
+def start_item_summaries(
+    views: DataFrame, store: Store, interval: str | None = None
+) -> StreamingQuery:
     """Keep ``item_summaries`` current. Each batch writes only the summaries that it changed."""
     summaries = repair.summarize_views(views.dropna(subset=repair.ITEM)).toDF(
         *repair.ITEM, "view_count", "last_viewed_at"
@@ -41,7 +43,10 @@ def start_item_summaries(views: DataFrame, store: Store, interval: str | None =
 
 
 def stream_stage_views(
-    spark: SparkSession, location: str, settings: Settings = DEFAULTS, resume_at: datetime = WATCHES_RESUME_AT
+    spark: SparkSession,
+    location: str,
+    settings: Settings = DEFAULTS,
+    resume_at: datetime = WATCHES_RESUME_AT,
 ) -> DataFrame:
     """Replay the servers' log through continuous staging, and return the views that it added."""
     store = working_store(spark, location, settings)
@@ -52,10 +57,13 @@ def stream_stage_views(
 
 
 def stream_item_summaries(
-    spark: SparkSession, location: str, settings: Settings = DEFAULTS, resume_at: datetime = WATCHES_RESUME_AT
+    spark: SparkSession,
+    location: str,
+    settings: Settings = DEFAULTS,
+    resume_at: datetime = WATCHES_RESUME_AT,
 ) -> DataFrame:
     """Replay the servers' log into each account's view count and last-viewed time per item."""
-    store = Store(spark, output_root(spark, settings))
+    store = output_store(spark, settings)
     for streams in deliveries(open_tables(spark, location), ["server_views"], store, resume_at):
         start_item_summaries(streams["server_views"], store).awaitTermination()
     return store.tables["item_summaries"]
