@@ -84,6 +84,13 @@ def test_a_failed_commit_publishes_nothing(spark, tmp_path):
     assert contents(open_tables(spark, str(tmp_path))) == before
 
 
+def test_rows_of_another_type_are_not_appended(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    store.commit(Change(append={"numbers": spark.range(1)}))
+    with pytest.raises(TypeError, match="numbers.id is bigint, not string"):
+        store.commit(Change(append={"numbers": spark.sql("select 'one' as id")}))
+
+
 def test_the_second_of_two_writers_is_refused(spark, tmp_path):
     first, second = Store(spark, str(tmp_path)), Store(spark, str(tmp_path))
     first.commit(Change(append={"numbers": spark.range(1)}))
@@ -202,7 +209,7 @@ def test_runs_take_fresh_snapshots_and_pass_unknown_columns_through(spark, tmp_p
         rows = open_tables(spark, plain)["server_views"].selectExpr(
             "*", "array(id) as `their tags`"
         )
-        rows.write.parquet(f"{folder}/server_views.parquet")
+        rows.write.parquet(f"{folder}/server_views.parquet", partitionBy="account_id")
         return Locations(
             str(tmp_path / "store"), f"{folder}/history_pages.parquet", folder, "nightly"
         )

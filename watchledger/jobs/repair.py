@@ -113,12 +113,9 @@ def reinstate_views(
     )
 
     returning = deleted.join(pairs.selectExpr("view_id as id"), "id", "left_semi")
+    summaries = blank_item_state(pairs, logs["item_state"])
     store.commit(
-        Change(
-            append={
-                "server_views": returning, "item_state": blank_item_state(pairs, logs["item_state"])
-            }
-        )
+        Change(append={"server_views": returning, "item_state": summaries})
         | steps.stage_views(logs.supposing(server_views=returning))
         | steps.append_pairs(logs, pairs)
     )

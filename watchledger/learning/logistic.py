@@ -9,7 +9,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from watchledger.scratch import materialize
+
 _TEST_EVERY = 5
+_GRID = 0.125
 
 
 def split_by(row_id: str) -> str:
@@ -20,19 +23,24 @@ def split_by(row_id: str) -> str:
 def fit_probability(rows: DataFrame, features: Sequence[str]) -> Column:
     """Fit a logistic regression on the rows whose ``split`` is 'train', to predict ``label``.
 
-    ``features`` are SQL expressions; null counts as 0. The model comes back as a column
-    expression, so scoring is ordinary generated code. With one class or none to learn from, it
-    is the smoothed share of positives.
+    ``features`` are SQL expressions on a scale of about 1; null counts as 0. Training rows are
+    binned on a fine grid and weighted by their number, so the optimiser's passes stay cheap while
+    every row counts. The model comes back as a column expression. With one class or none to learn
+    from, it is the smoothed share of positives.
     """
     inputs = [f"coalesce(double({feature}), 0)" for feature in features]
-    training = rows.where("split = 'train'")
-    total, positives = training.selectExpr("count(*)", "count_if(label = 1)").first()
+    bins = {f"bin_{n}": f"rint({value} / {_GRID}D) * {_GRID}D" for n, value in enumerate(inputs)}
+    training = materialize(
+        rows.where("split = 'train'")
+        .groupBy("label", *(F.expr(f"{sql} as {name}") for name, sql in bins.items()))
+        .count()
+    )
+    totals = training.selectExpr("coalesce(sum(count), 0)", "coalesce(sum(label * count), 0)")
+    total, positives = totals.first()
     if positives in (0, total):
         return F.lit((positives + 1) / (total + 2))
 
-    vectors = array_to_vector(F.expr(f"array({', '.join(inputs)})")).alias("features")
-    model = LogisticRegression(maxIter=25, regParam=1 / total, tol=1e-4).fit(
-        training.select("label", vectors)
-    )
+    learner = LogisticRegression(weightCol="count", maxIter=25, regParam=1 / total, tol=1e-4)
+    model = learner.fit(training.withColumn("features", array_to_vector(F.array(*bins))))
     terms = (f"{weight:.17e} * {value}" for weight, value in zip(model.coefficients, inputs))
     return F.expr(f"1 / (1 + exp(-({model.intercept:.17e} + {' + '.join(terms)})))")

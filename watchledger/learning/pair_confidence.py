@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from watchledger.functions import times
 from watchledger.learning.logistic import fit_probability, split_by
-from watchledger.operators.skew import lookup
-from watchledger.reconcile import linking
+from watchledger.operators.skew import spread_join
 from watchledger.reconcile.logs import Logs
-from watchledger.scratch import materialize
+from watchledger.scratch import materialize_all
 from watchledger.settings import DEFAULTS, Settings
 
 # How close the two are, and how that compares with each one's other candidates.
@@ -24,37 +24,43 @@ FEATURES = (
     "log(play_options)",
 )
 
+_LINK = ["account_id", "link"]
+
+
+def _candidates(views: DataFrame, keys: DataFrame) -> DataFrame:
+    return spread_join(views, keys, _LINK).selectExpr("*", "abs(play_at - view_at) as gap")
+
 
 def learn_pair_confidence(
     spark: SparkSession, location: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Score every candidate that has a time gap with the chance that it is a true pair.
 
-    The candidates of paired views carry the labels; those of other views are 'open'.
+    The candidates of paired views carry the labels; those of other views are 'open'. Candidates
+    can far outnumber views and plays, so they are never stored or shuffled: what is known of each
+    side is attached to it first, and the join is streamed into training and scoring.
     """
     logs = Logs.open(spark, location, settings)
-    candidates = materialize(
-        linking.link_candidates(logs.views, logs.keys)
-        .where("time_diff is not null")
-        .selectExpr("view_id", "history_id", "abs(time_diff) as gap")
+    view_at, play_at = map(times.epoch_seconds, ("viewed_at", "history_at"))
+    views, keys = materialize_all(
+        logs.views.selectExpr("view_id", *_LINK, f"{view_at} as view_at").dropna(),
+        logs.keys.selectExpr("history_id", *_LINK, f"{play_at} as play_at").dropna(),
     )
+    candidates = _candidates(views, keys)
 
-    def alternatives(key: str, side: str) -> DataFrame:
-        return candidates.groupBy(key).agg(
-            F.expr(f"min(gap) as {side}_best"), F.expr(f"count(*) as {side}_options")
-        )
+    def with_alternatives(rows: DataFrame, key: str, side: str) -> DataFrame:
+        summary = (F.expr(f"min(gap) as {side}_best"), F.expr(f"count(*) as {side}_options"))
+        return rows.join(candidates.groupBy(key).agg(*summary), key)
 
-    views = alternatives("view_id", "view").join(
-        logs.ledger.selectExpr("view_id", "history_id as partner"), "view_id", "left"
+    partners = logs.ledger.selectExpr("view_id", "history_id as partner")
+    views, keys = materialize_all(
+        with_alternatives(views, "view_id", "view").join(partners, "view_id", "left"),
+        with_alternatives(keys, "history_id", "play"),
     )
-    examples = materialize(
-        lookup(candidates, views, ["view_id"])
-        .transform(lookup, alternatives("history_id", "play"), ["history_id"])
-        .selectExpr(
-            "* except (partner)",
-            f"if(partner is null, 'open', {split_by('view_id')}) as split",
-            "int(partner = history_id) as label",
-        )
+    examples = _candidates(views, keys).selectExpr(
+        "*",
+        f"if(partner is null, 'open', {split_by('view_id')}) as split",
+        "int(partner = history_id) as label",
     )
     probability = fit_probability(examples, FEATURES).alias("probability")
     return examples.select("view_id", "history_id", "split", "label", probability)

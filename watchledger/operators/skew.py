@@ -99,20 +99,21 @@ def spread_join(
     spark, on = left.sparkSession, list(on)
     limit, partitions = rows_per_task(spark), shuffle_partitions(spark)
     crowded = large_groups(right.dropna(subset=on), on, min(_HARMLESS_FAN_OUT, math.isqrt(limit)))
+    crowded = crowded if fits_one_task(right) else materialize(crowded)
     if crowded.isEmpty():
         return left.join(right, on, how)
 
-    crowded, left = materialize(crowded.withColumnRenamed("_size", "rights")), reusable(left)
+    left = reusable(left)
     lefts = left.join(crowded, on, "left_semi").groupBy(on).agg(F.expr("count(*) as lefts"))
     most_cells = 4 * partitions
-    side = f"sqrt(greatest({limit}, lefts * rights / {most_cells}))"
+    side = f"sqrt(greatest({limit}, lefts * _size / {most_cells}))"
     grids = materialize(
         crowded.join(lefts, on, "left")
         .fillna({"lefts": 1})
         .selectExpr(
             *on,
             f"int(least(ceil(lefts / {side}), {most_cells})) as _rows",
-            f"int(least(ceil(rights / {side}), {most_cells})) as _columns",
+            f"int(least(ceil(_size / {side}), {most_cells})) as _columns",
         )
     )
     cell = [*on, "_row", "_column"]

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from watchledger.files import Folder
 from watchledger.operators.keyed import absent_from
 from watchledger.scratch import concurrently, materialize
-from watchledger.sources.tables import FORMAT_OPTIONS, TableFiles, Tables, schema_of
+from watchledger.sources.tables import FORMAT_OPTIONS, TableFiles, Tables, as_ddl
 
 # A glob pattern for the folders that commits write: TABLE/VERSION-RANDOM.
 DATA_FOLDERS = "[a-z]*/[0-9]*-*"
@@ -95,6 +95,8 @@ class Store:
 
     def commit(self, change: Change) -> Tables:
         """Write and publish a change, and return the tables as it leaves them."""
+        for name in change.append.keys() & self.tables.files.keys():
+            self._check_types(name, change.append[name])
         batches = {**change.append, **change.replace}
         writes = (partial(self._write, name, rows) for name, rows in batches.items())
         files = {**self.tables.files, **change.adopt}
@@ -107,10 +109,17 @@ class Store:
         self._publish(files, {**self.progress, **change.progress})
         return self.tables
 
+    def _check_types(self, name: str, rows: DataFrame) -> None:
+        """Refuse rows that would make a table unreadable."""
+        stored = self.tables.files[name].types()
+        for column, data_type in rows.dtypes:
+            if stored.get(column, data_type) != data_type:
+                raise TypeError(f"{name}.{column} is {stored[column]}, not {data_type}")
+
     def _write(self, name: str, rows: DataFrame) -> TableFiles:
         path = f"{self.root}/{name}/{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
         rows.write.save(path, self._format, **FORMAT_OPTIONS[self._format])
-        return TableFiles(schema_of(rows), [path], self._format)
+        return TableFiles(as_ddl(dict(rows.dtypes)), [path], self._format)
 
     def _publish(self, files: dict[str, TableFiles], progress: dict[str, Position]) -> None:
         version = self.version + 1

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from watchledger import schemas
 from watchledger.files import Folder
@@ -19,34 +20,47 @@ FORMAT_OPTIONS = {"parquet": {}, "csv": {"header": "true"}}
 class TableFiles:
     """Where a table's rows lie: files or folders, oldest first, that share one schema.
 
-    In a table with an ``upsert_key``, a row hides the rows with its key in all older folders.
+    Attributes:
+        partitioned: Whether the first folder has ``column=value`` subfolders.
+        upsert_key: If given, a row hides the rows with its key in all older folders.
     """
 
     schema: str
     paths: list[str] = field(default_factory=list)
     format: str = "parquet"
+    partitioned: bool = False
     upsert_key: list[str] = field(default_factory=list)
 
+    def types(self) -> dict[str, str]:
+        return {
+            column.name: column.dataType.simpleString()
+            for column in StructType.fromDDL(self.schema)
+        }
+
     def read(self, spark: SparkSession) -> DataFrame:
         if not self.paths:
-            return spark.sql(
-                f"select inline(cast(array() as array<struct<{self.schema}>>)) limit 0"
-            )
-        if not self.upsert_key or len(self.paths) == 1:
-            return self._load(spark, self.paths)
-        base, *later = (self._load(spark, path) for path in self.paths)
-        aged = (rows.selectExpr("*", f"{place} as _place") for place, rows in enumerate(later))
-        newest = last_per_key(reduce(DataFrame.union, aged), self.upsert_key, ["_place"])
-        return absent_from(base, reduce(DataFrame.union, later), self.upsert_key).union(
-            newest.drop("_place")
-        )
+            no_rows = f"cast(array() as array<struct<{self.schema}>>)"
+            return spark.sql(f"select inline({no_rows}) limit 0")
+        first, *later = self.paths
+        if self.upsert_key and later:
+            return self._overlay(self._load(spark, first), [self._load(spark, p) for p in later])
+        if self.partitioned:
+            # Spark reads a partitioned folder only on its own.
+            rows = self._load(spark, first).select(*self.types())
+            return rows.unionByName(self._load(spark, later)) if later else rows
+        return self._load(spark, self.paths)
 
     def _load(self, spark: SparkSession, paths: str | list[str]) -> DataFrame:
         return spark.read.load(paths, self.format, self.schema, **FORMAT_OPTIONS[self.format])
 
+    def _overlay(self, base: DataFrame, layers: list[DataFrame]) -> DataFrame:
+        numbered = (rows.selectExpr("*", f"{place} as _layer") for place, rows in enumerate(layers))
+        newest = last_per_key(reduce(DataFrame.union, numbered), self.upsert_key, ["_layer"])
+        return absent_from(base, newest, self.upsert_key).union(newest.drop("_layer"))
+
 
-def schema_of(rows: DataFrame) -> str:
-    return ", ".join(f"`{name}` {data_type}" for name, data_type in rows.dtypes)
+def as_ddl(types: Mapping[str, str]) -> str:
+    return ", ".join(f"`{name}` {data_type}" for name, data_type in types.items())
 
 
 @dataclass(frozen=True)
@@ -57,17 +71,15 @@ class Tables:
     files: Mapping[str, TableFiles]
 
     @classmethod
-    def in_folder(
-        cls, spark: SparkSession, path: str, names: Iterable[str] = schemas.TABLES
-    ) -> Tables:
+    def in_folder(cls, spark: SparkSession, path: str) -> Tables:
         """The tables that lie in a folder as ``NAME.parquet``, under their declared schemas."""
         folder = Folder(spark, path)
-        uri = folder.uri()
-        present = (name for name in names if folder.holds(f"{name}.parquet"))
-        return cls(
-            spark,
-            {name: TableFiles(schemas.TABLES[name], [f"{uri}/{name}.parquet"]) for name in present},
-        )
+        uri, files = folder.uri(), {}
+        for name, schema in schemas.TABLES.items():
+            if folder.holds(entry := f"{name}.parquet"):
+                partitioned = folder.last_name(f"{entry}/*=*") is not None
+                files[name] = TableFiles(schema, [f"{uri}/{entry}"], partitioned=partitioned)
+        return cls(spark, files)
 
     def __contains__(self, name: str) -> bool:
         return name in self.files
@@ -84,8 +96,8 @@ class Tables:
         table = self.files[name]
         if not table.paths:
             return self[name]
-        found = self.spark.read.load(table.paths[0], table.format)
-        return replace(table, schema=schema_of(found)).read(self.spark)
+        found = dict(self.spark.read.load(table.paths[0], table.format).dtypes)
+        return replace(table, schema=as_ddl(found | table.types())).read(self.spark)
 
     def last_written(self, name: str) -> DataFrame:
         """The rows that the latest append to a table, or replacement of it, wrote."""

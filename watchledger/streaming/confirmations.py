@@ -78,13 +78,10 @@ def start_confirmations(
         else:
             confirmed = _confirmations(arrived, arrived, tolerance)
         confirmed = materialize(confirmed)
+        waiting = absent_from(waiting, confirmed.select("view_id").distinct(), ["view_id"])
         return Change(
             append={"watches_seen": arrived, "confirmed_views": confirmed},
-            replace={
-                "unconfirmed_views": absent_from(
-                    waiting, confirmed.select("view_id").distinct(), ["view_id"]
-                )
-            },
+            replace={"unconfirmed_views": waiting},
         )
 
     return start_commits(watches, store, "confirmations", plan, interval)
