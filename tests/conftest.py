@@ -11,6 +11,7 @@ from watchledger.session import build_session
 
 
 def pytest_addoption(parser):
+    parser.addoption("--awkward-seed", type=int, default=1, help="draws other corner cases")
     parser.addoption(
         "--tables", help="a folder of tables to compare the jobs on, in place of sf0.01"
     )
@@ -53,8 +54,9 @@ def large(data_dir) -> str:
 
 
 @pytest.fixture(scope="session")
-def awkward(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
+def awkward(request, tmp_path_factory) -> str:
+    tables = awkward_tables(request.config.getoption("--awkward-seed", 1))
+    return write_tables(tmp_path_factory.mktemp("awkward"), **tables)
 
 
 @pytest.fixture(params=["awkward", pytest.param("typical", marks=pytest.mark.slow)])

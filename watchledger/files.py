@@ -22,6 +22,9 @@ class Folder:
         """The absolute address of the folder, with its scheme."""
         return self._fs.makeQualified(self._hadoop_path(self.path)).toString()
 
+    def create(self) -> None:
+        self._fs.mkdirs(self._hadoop_path(self.path))
+
     def holds(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 

@@ -7,6 +7,7 @@ from os.path import commonprefix
 from pyspark.sql import SparkSession
 
 from watchledger import schemas
+from watchledger.files import Folder
 from watchledger.reconcile.linking import link_candidates_sql
 from watchledger.sources.store import Change, Store
 from watchledger.sources.tables import TableFiles, Tables
@@ -37,11 +38,13 @@ class CatalogStore(Store):
     def ensure_tables(self, zone: str) -> None:
         """Create the database, its four tables and the candidate view where they are absent."""
         database, sql = self.database, self.spark.sql
+        no_rows = Folder(self.spark, self._location([]))
+        no_rows.create()
         sql(f"create database if not exists {database} location '{self.root}/_catalog'")
         for name, ddl in schemas.STORE_TABLES.items():
             sql(
                 f"create table if not exists {database}.{name} ({ddl}) "
-                f"using parquet location '{self._location([])}'"
+                f"using parquet location '{no_rows.path}'"
             )
         sources = (
             f"{database}.{name}" for name in ("staged_views", *schemas.HISTORY_TABLES.values())
