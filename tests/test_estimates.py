@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tests.helpers import assert_same_rows, connect, records, values
+from tests.helpers import account, assert_same_rows, connect, records, values, write_tables
 from tests.sequential import cheapest_assignment, of, walk
 from watchledger.jobs.reach import approx_monthly_reach
 from watchledger.reports import estimates
@@ -104,6 +104,21 @@ def test_frequent_unpaired_guids(spark, location, share):
         assert abs(row["estimated_views"] - true[row["guid"]]) <= share / 4 * total
 
 
+def test_frequent_guids_when_the_sketch_overflows(spark, tmp_path):
+    location = write_tables(tmp_path, without=["server_views"], server_accounts=[account()])
+    # Of every 10,000 made-up views, 5 guids have 10 each and 5 have 4 each; the rest are unique.
+    guid = """case when id % 10000 < 50 then 'frequent ' || id % 5
+        when id % 10000 < 70 then 'rare ' || id % 5 else string(id) end"""
+    views = spark.range(10**6).selectExpr(
+        "id", "1L as account_id", "1 as library_section_id", f"{guid} as guid"
+    )
+    views.write.parquet(f"{location}/server_views.parquet")
+    found = dict(
+        values(estimates.approx_frequent_unpaired_guids(spark, location), "guid", "estimated_views")
+    )
+    assert found == pytest.approx({f"frequent {n}": 1000 for n in range(5)}, abs=250)
+
+
 def test_sample_for_review(spark, location):
     pairs = records(connect(location).sql(f"""
         SELECT view_id, history_id, account_id, time_diff,

@@ -76,7 +76,7 @@ def test_one_task_whatever_the_batch_size(seed, events, moments, lanes, batch_si
     )
 
 
-@pytest.mark.parametrize("limit", [2, 10**6])
+@pytest.mark.parametrize("limit", [2, 7, 15, 10**6])
 def test_a_sweep_accepts_only_true_pairs_and_some_in_every_group(spark, rows_per_task, limit):
     rng = Random(limit)
     entries = [
@@ -85,7 +85,7 @@ def test_a_sweep_accepts_only_true_pairs_and_some_in_every_group(spark, rows_per
         for entry in random_entries(rng, 1, 10, rng.choice([2, 6, 200]), rng.choice([1, 2, 5]))
     ]
     rows_per_task(limit)
-    found = values(certain_pairs(LAYOUT.entries(*both_logs(spark, entries)), LAYOUT), *PAIR)
+    found = values(certain_pairs(LAYOUT.entries(*both_logs(spark, entries)), LAYOUT, limit), *PAIR)
     expected = brute_force(entries)
     assert len(set(found)) == len(found) and set(found) <= set(expected)
     assert {pair[0] for pair in found} == {pair[0] for pair in expected}
@@ -109,6 +109,7 @@ def sweeps(monkeypatch):
         pytest.param(one_lane(range(0, 3000, 10), range(1, 3001, 10)), 1, id="steady offset"),
         pytest.param(one_lane(range(0, 4000, 10), [1001, 1002, 1003, 3005]), 1, id="few plays"),
         pytest.param(one_lane(range(0, 500, 10), range(5, 505, 10)), 3, id="equal gaps"),
+        pytest.param(one_lane([10] * 60, [0, 20] * 30), 3, id="copies at equal gaps"),
     ],
 )
 def test_a_lane_too_large_for_a_task(spark, rows_per_task, sweeps, entries, most_sweeps):

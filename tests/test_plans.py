@@ -75,6 +75,11 @@ def test_the_pattern_knows_a_bad_plan(spark):
     assert DOES_NOT_SCALE.search(plan_of(numbers.selectExpr("row_number() over (order by -id)")))
 
 
+@pytest.mark.parametrize("name", ["library_gaps", "sample_pairs_for_review"])
+def test_top_rows_are_chosen_before_the_shuffle_too(spark, awkward, name):
+    assert re.search(r"WindowGroupLimit .*Partial", plan_of(entry_points()[name](spark, awkward)))
+
+
 def test_a_hot_key_is_split_between_two_aggregations(spark):
     rows = spark.range(300000, numPartitions=8).selectExpr("id", "if(id % 9 > 0, 0, id) as key")
     lowest = rows.groupBy("key").min("id")

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from watchledger import schemas
 from watchledger.jobs.output import output_root, output_store, publish
 from watchledger.plans.setup import CANDIDATE_VIEW, CatalogStore
+from watchledger.reconcile.linking import count_candidates
+from watchledger.reconcile.logs import Logs
 from watchledger.scratch import scratch_path, scratch_scope
 from watchledger.settings import DEFAULTS, Settings
 from watchledger.sources.databases import DatabaseTable
@@ -32,17 +34,23 @@ def init_store(spark: SparkSession, location: str, settings: Settings = DEFAULTS
     store.commit(Change(append={name: given[name] for name in empty if name in given}))
     store.ensure_tables(settings.time_zone)
 
+    logs = Logs(store.tables, settings)
+    sizes = {
+        name: spark.sql(f"select count(*) as row_count from {database}.{name}")
+        for name in schemas.STORE_TABLES
+    }
+    sizes[CANDIDATE_VIEW] = count_candidates(logs.views, logs.keys)
+
     def describe(name: str) -> DataFrame:
-        rows = spark.table(f"{database}.{name}")
         is_view = spark.catalog.getTable(f"{database}.{name}").tableType == "VIEW"
-        return rows.selectExpr(
+        return sizes[name].selectExpr(
             f"'{name}' as object_name",
             f"'{'view' if is_view else 'table'}' as object_type",
-            f"{len(rows.columns)} as column_count",
-            "count(*) as row_count",
+            f"{len(spark.table(f'{database}.{name}').columns)} as column_count",
+            "row_count",
         )
 
-    return reduce(DataFrame.union, map(describe, [*schemas.STORE_TABLES, CANDIDATE_VIEW]))
+    return reduce(DataFrame.union, map(describe, sizes))
 
 
 def import_view_text_dump(

@@ -13,9 +13,14 @@ from watchledger.operators.components import connected_components
 from watchledger.operators.matching.in_task import match_in_tasks
 from watchledger.operators.matching.layout import Layout
 from watchledger.operators.matching.sweep import certain_pairs
-from watchledger.operators.skew import split_heavy
+from watchledger.operators.skew import rows_per_task, split_heavy
 from watchledger.scratch import materialize
 
+# Where ties chain the decisions together, sweeps achieve little. Once one leaves this share of
+# its entries, tasks are given a fixed multiple of their usual rows.
+_SLOW_SWEEP_LEAVES = 0.9
+_STRETCH = 8
+
 
 def match_nearest(
     left: DataFrame,
@@ -49,16 +54,19 @@ def match_nearest(
 
 
 def _match_by_sweeps(entries: DataFrame, layout: Layout) -> DataFrame:
-    found = []
+    found, usual_budget = [], rows_per_task(entries.sparkSession)
+    budget = usual_budget
     while True:
-        light, heavy = split_heavy(entries, layout.by)
+        light, heavy = split_heavy(entries, layout.by, budget)
         found.append(match_in_tasks(light, layout))
         if heavy is None:
             return reduce(DataFrame.unionByName, found)
-        pairs = certain_pairs(heavy, layout)
+        pairs = certain_pairs(heavy, layout, budget)
         found.append(pairs)
-        taken = pairs.selectExpr(*layout.by, "posexplode(array(left_id, right_id)) as (side, id)")
-        entries = _in_contested_lanes(heavy.join(taken, layout.event_key, "left_anti"), layout)
+        free = heavy.join(layout.events_of(pairs), layout.event_key, "left_anti")
+        entries = _in_contested_lanes(free, layout)
+        if entries.count() > _SLOW_SWEEP_LEAVES * heavy.count():
+            budget = _STRETCH * usual_budget
 
 
 def _in_contested_lanes(entries: DataFrame, layout: Layout) -> DataFrame:

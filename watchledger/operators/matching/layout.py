@@ -14,8 +14,7 @@ class Layout:
 
     An *event* is a ``side`` (0 left, 1 right), an ``id`` and a numeric time ``at``, and belongs to
     one *group*. A *lane* is a part of a group in which every left event is a candidate for every
-    right one. An event has one *entry* row for each of the few lanes that it is in. Two events
-    meet in one lane at most.
+    right one. An event has one *entry* row for each of the few lanes that it is in.
 
     Attributes:
         by: Columns of the group.
@@ -43,3 +42,8 @@ class Layout:
         """Both logs in one table."""
         columns = [*self.lane_key, "bigint(id) as id", "bigint(at) as at"]
         return left.selectExpr(*columns, "0 as side").union(right.selectExpr(*columns, "1 as side"))
+
+    def events_of(self, pairs: DataFrame, *columns: str) -> DataFrame:
+        """Both events of every pair, with any further columns of the pair."""
+        both = "posexplode(array(left_id, right_id)) as (side, id)"
+        return pairs.selectExpr(*self.by, both, *columns)

@@ -15,18 +15,19 @@ from pyspark.sql import functions as F
 from watchledger.operators.matching.in_task import match_in_tasks
 from watchledger.operators.matching.layout import Layout
 from watchledger.operators.ordered import OrderedGroups, after, before, with_row_number
-from watchledger.operators.skew import rows_per_task
 from watchledger.scratch import materialize
 
 
-def certain_pairs(entries: DataFrame, layout: Layout) -> DataFrame:
-    """Some pairs of the greedy matching: at least one for each group that has a candidate."""
+def certain_pairs(entries: DataFrame, layout: Layout, budget: int) -> DataFrame:
+    """Some pairs of the greedy matching: at least one for each group that has a candidate.
+
+    No task is given more than ``budget`` entries of a group.
+    """
     options = materialize(_with_rivals(_options(entries, layout), layout))
     pairs = materialize(_zip_borders(options, layout))
-    budget = rows_per_task(entries.sparkSession)
     if pairs.count() >= budget // 2:
         return pairs
-    # Evenly spaced events make each decision wait for the one before, which starves the zips.
+    # Equal gaps make each decision wait for the one before, which starves the zips.
     return materialize(pairs.unionByName(_match_front(options, layout, budget)).distinct())
 
 
@@ -95,7 +96,7 @@ def _zip_borders(options: DataFrame, layout: Layout) -> DataFrame:
             F.expr("max(if(side = 1, at, null)) - max(if(side = 0, at, null)) as gap"),
             F.min("rival").alias("rival"),
         )
-        .withColumn("holds", F.expr(f"gap is not null and (rival is null or {pair_key} < rival)"))
+        .withColumn("holds", F.expr(f"gap is not null and (rival is null or {pair_key} <= rival)"))
     )
     breaks = teeth.where("not holds").groupBy(border).agg(F.min("depth").alias("breaks_at"))
     return (
@@ -103,27 +104,43 @@ def _zip_borders(options: DataFrame, layout: Layout) -> DataFrame:
         .join(materialize(breaks), border, "left")
         .where("breaks_at is null or depth < breaks_at")
         .select(layout.pair_columns)
+        # Two events that meet in several lanes of one priority are zipped in each.
+        .distinct()
     )
 
 
 def _match_front(options: DataFrame, layout: Layout, budget: int) -> DataFrame:
-    """Settle the candidates that are tried first, as many as one task can take of each group.
+    """Match in one task the entries next to the borders that are tried first.
 
-    Candidates that sort before the best option left out involve only entries that were taken,
-    so among those the matching of the part equals the matching of the whole.
+    An entry that is left out cannot pair before its own best candidate comes up, nor while the
+    entry ahead of it is free. Up to the first such moment, the *horizon*, the matching of the
+    front equals the matching of the whole.
     """
-    by = list(layout.by)
-    # A group makes no more pairs than its smaller side has options, so no zip gets deeper.
-    reach = options.groupBy(by).agg(F.expr("least(sum(side), sum(1 - side)) as reach"))
-    reachable = options.join(materialize(reach), by).where("depth < reach")
-    ranked = with_row_number(reachable, by, ["best", "side", "id"], "rank")
-    ranked = materialize(ranked.where(F.col("rank") <= budget + 1))
-    horizon = ranked.where(F.col("rank") > budget).selectExpr(*by, "best as horizon")
-    front = ranked.select(*layout.lane_key, "id", "at", "side").distinct()
-    pair_key = _order_key(layout, "gap", "left_id", "right_id")
+    by, border = list(layout.by), [*layout.lane_key, "border"]
+    openings = options.where("depth = 0 and side = 0").select(*border, "best")
+    turns = materialize(with_row_number(openings, by, ["best"], "turn").drop("best"))
+    spread = options.join(turns, border).withColumn("remoteness", F.greatest("turn", "depth"))
+    ranked = materialize(
+        with_row_number(spread, by, ["remoteness", "turn", "depth", "side"], "rank")
+    )
+    front, rest = ranked.where(f"rank <= {budget}"), ranked.where(f"rank > {budget}")
+
+    pairs = match_in_tasks(front.select(*layout.lane_key, "id", "at", "side").distinct(), layout)
+    pairs = materialize(
+        pairs.withColumn("key", F.expr(_order_key(layout, "gap", "left_id", "right_id")))
+    )
+    place = [*border, "side", "depth"]
+    uncovered = front.join(layout.events_of(pairs, "key"), layout.event_key).selectExpr(
+        *border, "side", "depth + 1 as depth", "key as uncovered_at"
+    )
+    horizons = (
+        rest.join(uncovered, place, "left")
+        .where("depth = 0 or uncovered_at is not null")
+        .groupBy(by)
+        .agg(F.min(F.greatest("best", "uncovered_at")).alias("horizon"))
+    )
     return (
-        match_in_tasks(front, layout)
-        .join(horizon, by, "left")
-        .where(f"horizon is null or {pair_key} < horizon")
+        pairs.join(horizons, by, "left")
+        .where("horizon is null or key < horizon")
         .select(layout.pair_columns)
     )

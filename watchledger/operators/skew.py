@@ -73,11 +73,14 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(twins), F.expr(same), how).drop(*twins.values())
 
 
-def split_heavy(rows: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+def split_heavy(
+    rows: DataFrame, by: Sequence[str], limit: int | None = None
+) -> tuple[DataFrame, DataFrame | None]:
     """The rows of groups that fit a task, and those of the other groups, if there are any."""
     if fits_one_task(rows):
         return rows, None
-    keys = materialize(large_groups(rows, by, rows_per_task(rows.sparkSession)).drop("_size"))
+    limit = limit or rows_per_task(rows.sparkSession)
+    keys = materialize(large_groups(rows, by, limit).drop("_size"))
     if keys.isEmpty():
         return rows, None
     heavy = materialize(join_null_safe(rows, keys, by, "left_semi"))

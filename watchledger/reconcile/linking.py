@@ -125,6 +125,14 @@ def link_candidates_sql(staged: str, movies: str, episodes: str, zone: str) -> s
         left join (select *, {_BOTH_LINKS} from ({plays})) using (account_id, link)"""
 
 
+def count_candidates(views: DataFrame, keys: DataFrame) -> DataFrame:
+    """As ``row_count``, the size of :func:`link_candidates`, found without forming its rows."""
+    on = ["account_id", "link"]
+    return lookup(views, keys.groupBy(on).count(), on).selectExpr(
+        "coalesce(sum(coalesce(count, 1)), 0) as row_count"
+    )
+
+
 def with_play_flags(views: DataFrame, keys: DataFrame) -> DataFrame:
     """Add ``has_play`` and ``has_timed_play``: whether the view links to any such play."""
     on = ["account_id", "link"]

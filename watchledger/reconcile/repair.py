@@ -37,7 +37,7 @@ def time_corrections(ledger: DataFrame, views: DataFrame, plays: DataFrame) -> D
         ledger.select("view_id", "history_id")
         .join(views.select("view_id", "account_id", "link", "viewed_at"), "view_id")
         .join(plays, ["history_id", "account_id"])
-        .where(f"{links_to_play('link')}")
+        .where(links_to_play("link"))
         .selectExpr("view_id", "history_id", "account_id", "viewed_at", "history_at", TIME_DIFF)
         .where("time_diff != 0")
     )

@@ -41,15 +41,27 @@ def library_gaps(
 def futile_backfill_items(
     spark: SparkSession, location: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The items that would be marked watched on every run, because their views can never pair."""
+    """The items that would be marked watched on every run, because their views can never pair.
+
+    Replays of one account and library copies of one guid are collapsed before they are matched,
+    so the actions are counted without being listed.
+    """
     logs = Logs.open(spark, location, settings)
-    return (
-        backfill.with_obstacle(logs.actions(), logs.accounts, settings)
-        .selectExpr("*", "coalesce(obstacle, if(watched_at is null, 'no_time', null)) as reason")
+    items, copy_of = backfill.scan_catalog(logs["library_items"]), ["guid", "library_section_id"]
+    missing = logs.missing_plays.selectExpr(
+        "* except (history_id, watched_at)", "watched_at is null as no_time"
+    )
+    actions = backfill.resolve_catalog(
+        missing.groupBy(missing.columns).count(), items.select(copy_of).distinct()
+    )
+    futile = (
+        backfill.with_obstacle(actions, logs.accounts, settings)
+        .selectExpr("*", "coalesce(obstacle, if(no_time, 'no_time', null)) as reason")
         .where("reason is not null")
-        .groupBy("item_id", "reason", "guid")
-        .agg(F.expr("count(*) as actions"), F.expr("count(distinct account_id) as accounts"))
+        .groupBy(*copy_of, "reason")
+        .agg(F.expr("sum(count) as actions"), F.expr("count(distinct account_id) as accounts"))
     )
+    return items.join(futile, copy_of).select("item_id", "reason", "guid", "actions", "accounts")
 
 
 def ignore_list_impact(

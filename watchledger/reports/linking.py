@@ -72,9 +72,7 @@ def link_rates_by_agent(
         .withColumn("agent", F.expr(guids.agent_of("link")))
         .rollup("library_section_id", "agent")
         .agg(
-            F.expr(
-                "decode(grouping_id(), 0, 'agent', 1, 'section', 'total') as grain"
-            ),
+            F.expr("decode(grouping_id(), 0, 'agent', 1, 'section', 'total') as grain"),
             F.expr("count(*) as view_count"),
             F.expr("count_if(has_play) as linked_views"),
             F.expr("count(exact) as exact_views"),
