@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import partial
 
 
 from watchledger.files import Folder
 from watchledger.operators.keyed import diff_rows
 from watchledger.plans.sync import DRAFTS
+from watchledger.scratch import concurrently
 from watchledger.sources.store import DATA_FOLDERS, Change, Store
 from watchledger.sources.tables import Tables
 
@@ -28,10 +30,14 @@ def copy_server_tables(source: Tables, target: Store) -> Tables:
 
 def verify_restored(original: Tables, restored: Tables) -> None:
     """Raise unless both tables are equal in every row and column."""
-    for name in REPAIRED_TABLES:
+
+    def verify(name: str) -> None:
         versions = (tables.with_all_columns(name) for tables in (original, restored))
-        if example := diff_rows(*versions, "id").select("id").first():
-            raise RestoreMismatch(f"{name} differs at id {example.id}")
+        (lowest_id,) = diff_rows(*versions, "id").selectExpr("min(id)").first()
+        if lowest_id is not None:
+            raise RestoreMismatch(f"{name} differs at id {lowest_id}")
+
+    concurrently(original.spark, (partial(verify, name) for name in REPAIRED_TABLES))
 
 
 def compact(store: Store, names: Iterable[str]) -> Tables:
