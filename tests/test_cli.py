@@ -46,5 +46,7 @@ def test_a_first_night(spark, tmp_path, capsys):
         (2, 2, 0)
     ]
 
+    assert values(open_tables(spark, store)["history_pages"], "kind", "page_no") == [("movies", 1)]
+
     main(["copy-server", backup, store])
     assert values(open_tables(spark, store)["server_views"], "viewed_at") == [local(0)]

@@ -55,9 +55,10 @@ def reconcile(spark: SparkSession, locations: Locations, settings: Settings) ->
     else:
         store = open_store(spark, locations.store)
     snapshot = open_tables(spark, locations.server).files if locations.server else {}
-    server = {name: files for name, files in snapshot.items() if name in schemas.SERVER_TABLES}
+    inputs = {name: files for name, files in snapshot.items() if name in schemas.SERVER_TABLES}
+    inputs["history_pages"] = TableFiles.at(spark, schemas.PAGES, locations.pages)
     pages = read_pages(spark, locations.pages, settings.page_cap)
-    return SyncRun(store, pages, settings, server).finish()
+    return SyncRun(store, pages, settings, inputs).finish()
 
 
 @dataclass(frozen=True)

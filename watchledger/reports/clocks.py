@@ -124,7 +124,8 @@ def infer_server_zones(
 
     Each unpaired view within a day of a play votes for its lead over the nearest one, taken to
     the closest quarter of an hour, the step of all zones. A repair moves every view of a server in
-    another zone, so ``in_other_zone`` flags those where most votes agree on a shift.
+    another zone, so ``in_other_zone`` flags those where most votes agree on an hour or more.
+    Smaller shifts are usually one device's wrong clock.
     """
     logs = Logs.open(spark, location, settings)
     views = logs.unpaired_views.select("view_id", "account_id", "link", "viewed_at")
@@ -142,6 +143,6 @@ def infer_server_zones(
         )
         .where(F.col("voting_views") >= min_views)
         .selectExpr(
-            "*", "shift_seconds != 0 and 2 * agreeing_views > voting_views as in_other_zone"
+            "*", "abs(shift_seconds) >= 3600 and 2 * agreeing_views > voting_views as in_other_zone"
         )
     )

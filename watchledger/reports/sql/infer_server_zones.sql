@@ -10,7 +10,7 @@ WITH nearest AS (
 ), tallied AS (
     SELECT *, (sum(agreeing_views) OVER (PARTITION BY server_id))::BIGINT AS voting_views FROM votes
 )
-SELECT *, shift_seconds <> 0 AND agreeing_views > voting_views / 2 AS in_other_zone
+SELECT *, abs(shift_seconds) >= 3600 AND agreeing_views > voting_views / 2 AS in_other_zone
 FROM tallied WHERE voting_views >= 5
 QUALIFY row_number() OVER (
     PARTITION BY server_id ORDER BY agreeing_views DESC, abs(shift_seconds), shift_seconds

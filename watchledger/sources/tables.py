@@ -31,6 +31,13 @@ class TableFiles:
     partitioned: bool = False
     upsert_key: list[str] = field(default_factory=list)
 
+    @classmethod
+    def at(cls, spark: SparkSession, schema: str, paths: str | list[str]) -> TableFiles:
+        """Describe Parquet files or folders that already exist."""
+        folders = [Folder(spark, path) for path in ([paths] if isinstance(paths, str) else paths)]
+        partitioned = folders[0].last_name("*=*") is not None
+        return cls(schema, [folder.uri() for folder in folders], partitioned=partitioned)
+
     def types(self) -> dict[str, str]:
         return {
             column.name: column.dataType.simpleString()
@@ -74,11 +81,11 @@ class Tables:
     def in_folder(cls, spark: SparkSession, path: str) -> Tables:
         """The tables that lie in a folder as ``NAME.parquet``, under their declared schemas."""
         folder = Folder(spark, path)
-        uri, files = folder.uri(), {}
-        for name, schema in schemas.TABLES.items():
-            if folder.holds(entry := f"{name}.parquet"):
-                partitioned = folder.last_name(f"{entry}/*=*") is not None
-                files[name] = TableFiles(schema, [f"{uri}/{entry}"], partitioned=partitioned)
+        files = {
+            name: TableFiles.at(spark, schema, f"{folder.path}/{name}.parquet")
+            for name, schema in schemas.TABLES.items()
+            if folder.holds(f"{name}.parquet")
+        }
         return cls(spark, files)
 
     def __contains__(self, name: str) -> bool:
