@@ -91,7 +91,7 @@ def test_resume_after_stop(spark, location):
     )
 
 
-def test_until_settled(spark, location):
+def test_until_settled(spark, location, tmp_path):
     model, expected = SequentialRun(location).empty("server_sessions"), []
     for run_no in count(1):
         model.copy("server_views", "original_views")
@@ -114,7 +114,10 @@ def test_until_settled(spark, location):
         if not any(changes.values()) and not restaged:
             break
     assert len(expected) > 2
-    assert_same_rows(sync.sync_until_settled(spark, location), expected)
+    settings = Settings(output=str(tmp_path))
+    assert_same_rows(sync.sync_until_settled(spark, location, settings), expected)
+    # Later runs on this store must still see which servers are in use.
+    assert not Store(spark, settings.output).tables["server_sessions"].isEmpty()
 
 
 def test_streamed_runs(spark, location, tmp_path):

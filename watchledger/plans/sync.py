@@ -75,6 +75,7 @@ class SyncRun:
         settings: Scope, zone, page cap and run time.
         inputs: Tables that take the place of the store's, such as a fresh server snapshot.
         identity: The job and position by which a restart knows the run; the run time by default.
+        assume_idle: Repair every server, whatever the session table says.
     """
 
     store: Store
@@ -82,6 +83,7 @@ class SyncRun:
     settings: Settings
     inputs: Mapping[str, TableFiles] | None = None
     identity: tuple[str, Position] | None = None
+    assume_idle: bool = False
 
     def finish(self) -> Tables:
         """Do the steps that are left and publish. A run that is published already does nothing."""
@@ -100,17 +102,21 @@ class SyncRun:
         }
         last = list(plan).index(through)
         draft = self._draft()
-        settings = replace(
-            self.settings, run_time=datetime.fromisoformat(draft.progress["run_time"])
-        )
         for number, step in enumerate(plan.values()):
             if number <= last and not draft.reached("step", number):
                 with scratch_scope(draft.spark):
-                    draft.commit(
-                        step(Logs(draft.tables, settings)) | Change(progress={"step": number})
-                    )
+                    draft.commit(step(self._logs(draft)) | Change(progress={"step": number}))
         return draft.tables
 
+    def _logs(self, draft: Store) -> Logs:
+        """The draft's tables, under the run time with which the draft was begun."""
+        run_time = datetime.fromisoformat(draft.progress["run_time"])
+        logs = Logs(draft.tables, replace(self.settings, run_time=run_time))
+        if self.assume_idle:
+            no_sessions = TableFiles(schemas.TABLES["server_sessions"]).read(draft.spark)
+            return logs.supposing(server_sessions=no_sessions)
+        return logs
+
     def _identity(self) -> tuple[str, Position]:
         return self.identity or ("sync", self.settings.run_time.isoformat())
 
