@@ -15,11 +15,14 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from watchledger.files import TemporaryFolder
+from watchledger.session import configured
 
 T = TypeVar("T")
 
 _open_scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
 
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -62,10 +65,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     The rows go to Parquet rather than to an RDD checkpoint, so that later reads prune columns
     and Spark decides what to broadcast from the true size of the files.
     """
-    spark = rows.sparkSession
+    return _written(rows, scratch_path(rows.sparkSession))
+
+
+def distill(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the result of a computation and free the disk space that it needed on the way.
+
+    Its intermediate results are removed at the end, and the shuffle files of each of its steps as
+    soon as that step is written, instead of whenever the JVM next collects its garbage.
+    """
     path = scratch_path(spark)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with scratch_scope(spark), configured(spark, _RELEASE_SHUFFLES):
+        return _written(compute(), path)
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
