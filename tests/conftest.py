@@ -3,9 +3,10 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.awkward import awkward_tables
-from tests.helpers import write_tables
+from tests.helpers import plan_of, write_tables
 from watchledger.operators.skew import ROWS_PER_TASK
 from watchledger.session import build_session
 
@@ -69,3 +70,16 @@ def rows_per_task(spark):
     """Set the size above which groups are split, so that small data takes the paths of large."""
     yield lambda rows: spark.conf.set(ROWS_PER_TASK, str(rows))
     spark.conf.unset(ROWS_PER_TASK)
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plan of everything that gets written, intermediate results included."""
+    plans, create_writer = [], DataFrameWriter.__init__
+
+    def record(writer, rows):
+        plans.append(plan_of(rows))
+        create_writer(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record)
+    return plans

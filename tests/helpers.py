@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import io
 import json
+import re
 from collections import Counter
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -29,6 +32,18 @@ _ARROW_TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
 }
 
+# Nested loops, row-by-row Python, and windows without a partition.
+DOES_NOT_SCALE = re.compile(
+    r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
+    r"|Window .*\n.*Sort .*\n.*Exchange SinglePartition"
+)
+
+
+def plan_of(rows) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
 
 def write_tables(folder: Path, without: Iterable[str] = (), **tables: list[dict]) -> str:
     """Write a folder of tables. Tables not given are empty and fields not given null."""

@@ -1,12 +1,10 @@
 """The shape of the physical plans, with broadcasts off as they are on large tables."""
 
-import io
 import re
-from contextlib import redirect_stdout
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
+from tests.helpers import DOES_NOT_SCALE, plan_of
 from watchledger.jobs.sync import sync_run
 from watchledger.operators.skew import lookup
 from watchledger.reconcile.history import parse_pages
@@ -14,18 +12,6 @@ from watchledger.reconcile.logs import Logs
 from watchledger.registry import entry_points
 from watchledger.sources.pages import land_pages, read_pages
 
-# Nested loops, row-by-row Python, and windows without a partition.
-DOES_NOT_SCALE = re.compile(
-    r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
-    r"|Window .*\n.*Sort .*\n.*Exchange SinglePartition"
-)
-
-
-def plan_of(rows) -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        rows.explain()
-    return text.getvalue()
-
 
 @pytest.fixture(autouse=True)
 def like_large_tables(spark):
@@ -44,19 +30,6 @@ def like_large_tables(spark):
         spark.conf.set(key, value)
 
 
-@pytest.fixture
-def written_plans(monkeypatch):
-    """The plan of everything that gets written, intermediate results included."""
-    plans, create_writer = [], DataFrameWriter.__init__
-
-    def record(writer, rows):
-        plans.append(plan_of(rows))
-        create_writer(writer, rows)
-
-    monkeypatch.setattr(DataFrameWriter, "__init__", record)
-    return plans
-
-
 def test_no_step_of_a_run_is_quadratic_or_serial(spark, awkward, written_plans):
     sync_run(spark, awkward)
     assert len(written_plans) > 20
