@@ -3,9 +3,13 @@
 import json
 from datetime import datetime
 
-from tests.helpers import assert_same_rows, page, values, write_tables
-from watchledger.jobs.ingest import ingest_movie_history, quarantine_bad_pages
+import pytest
+
+from tests.helpers import account, assert_same_rows, page, values, write_tables
+from watchledger.jobs.ingest import ingest_movie_history, ingest_recent_pages, quarantine_bad_pages
 from watchledger.reconcile.history import parse_pages
+from watchledger.reports.downloads import page_cap_losses, plan_page_refetch
+from watchledger.settings import Settings
 from watchledger.sources.pages import land_pages, read_pages, read_raw_pages
 from watchledger.sources.store import open_tables
 
@@ -111,3 +115,12 @@ def test_bare_json_files(spark, tmp_path):
     plays = parse_pages(read_raw_pages(spark, str(tmp_path)))
     assert values(plays, "account_id", "page_no", "id") == [(8, 1, 1), (8, 1, 2), (8, 2, 3)]
     assert values(parse_pages(read_raw_pages(spark, str(tmp_path), page_cap=1)), "id") == [1, 2]
+
+
+@pytest.mark.parametrize(("cap", "loaded"), [(None, [1]), (2, [1, 2]), (0, [1, 2, 3])])
+def test_a_cap_of_zero_loads_every_page(spark, tmp_path, cap, loaded):
+    pages = [page(n, [{"id": n}], page_no=n) for n in (1, 2, 3)]
+    location, settings = write_tables(tmp_path, history_pages=pages), Settings(page_cap=cap)
+    assert values(ingest_recent_pages(spark, location, settings), "id") == loaded
+    losses = page_cap_losses(spark, location, settings)
+    assert values(losses, "plays_full", "plays_capped") == [(3, len(loaded))]

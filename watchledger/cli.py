@@ -105,7 +105,7 @@ def _parser() -> argparse.ArgumentParser:
     scope.add_argument(
         "--time-zone", default=DEFAULTS.time_zone, help="zone of the servers' clocks"
     )
-    scope.add_argument("--page-cap", type=int, default=0, help="pages read per download; 0 for all")
+    scope.add_argument("--page-cap", type=int, help="pages read per download; 0 for all")
     scope.add_argument("--run-time", type=datetime.fromisoformat, help="local time; default: now")
 
     parser = argparse.ArgumentParser("watchledger", description="Reconcile watch logs on Spark.")

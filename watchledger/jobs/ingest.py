@@ -56,7 +56,7 @@ def ingest_recent_pages(
 ) -> DataFrame:
     """Load only the newest pages of each download, one by default, and return the added plays."""
     store = working_store(spark, location, settings)
-    elements = _ingest(store, replace(settings, page_cap=settings.page_cap or 1), history.KINDS)
+    elements = _ingest(store, replace(settings, page_cap=settings.routine_page_cap), history.KINDS)
 
     def added(kind: str, title: str) -> DataFrame:
         written = store.tables.last_written(schemas.HISTORY_TABLES[kind])

@@ -80,7 +80,7 @@ def page_cap_losses(spark: SparkSession, location: str, settings: Settings = DEF
     logs = Logs.open(spark, location, settings)
     elements = materialize(history.loadable(history.parse_pages(logs["history_pages"])))
 
-    def load(cap: int) -> DataFrame:
+    def load(cap: int, capped: bool) -> DataFrame:
         within_cap = limit_pages(elements, cap)
         movies, episodes = (
             history.earliest_plays(within_cap, kind).withColumnRenamed("fetched_at", "date_added")
@@ -92,10 +92,10 @@ def page_cap_losses(spark: SparkSession, location: str, settings: Settings = DEF
             "tmdb_id",
             "primary_address",
             "tmdb_address",
-            f"{cap > 0} as capped",
+            f"{capped} as capped",
         )
 
-    plays = materialize(load(0).union(load(settings.page_cap or 1)))
+    plays = materialize(load(0, capped=False).union(load(settings.routine_page_cap, capped=True)))
     link = ["account_id", "link"]
     reach = (
         linking.history_keys(plays)

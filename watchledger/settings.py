@@ -19,7 +19,8 @@ class Settings:
         sections: Library sections whose views are reconciled.
         metadata_types: Types of view that are staged for pairing.
         time_zone: IANA zone of the wall-clock times that the servers log.
-        page_cap: Pages read of each history download; 0 reads all of them.
+        page_cap: Pages read of each history download; 0 reads all of them. So does None, except
+            in the two jobs that are about the cap, which then read one.
         run_time: Local time that stamps new rows and names the run. Jobs never read the clock,
             so that a restart writes the same rows; the command line passes the current time.
         output: The store that a job writes to. By default each job makes a new one in the
@@ -29,12 +30,12 @@ class Settings:
     sections: tuple[int, ...] = (1, 2)
     metadata_types: tuple[int, ...] = (MOVIE_TYPE, EPISODE_TYPE)
     time_zone: str = "America/New_York"
-    page_cap: int = 0
+    page_cap: int | None = None
     run_time: datetime = datetime(2025, 1, 1)
     output: str | None = None
 
     def __post_init__(self) -> None:
-        if self.page_cap < 0:
+        if self.page_cap is not None and self.page_cap < 0:
             raise ValueError(f"page_cap must not be negative, got {self.page_cap}")
         if not self.sections or not self.metadata_types:
             raise ValueError("sections and metadata_types must not be empty")
@@ -43,5 +44,10 @@ class Settings:
         except (ZoneInfoNotFoundError, ValueError) as error:
             raise ValueError(f"unknown time zone {self.time_zone!r}") from error
 
+    @property
+    def routine_page_cap(self) -> int:
+        """The cap of an incremental load: the first page, unless a cap is set."""
+        return 1 if self.page_cap is None else self.page_cap
+
 
 DEFAULTS = Settings()

@@ -31,7 +31,7 @@ def land_pages(pages: DataFrame, path: str, account_buckets: int = 4) -> None:
     )
 
 
-def read_pages(spark: SparkSession, path: str | list[str], page_cap: int = 0) -> DataFrame:
+def read_pages(spark: SparkSession, path: str | list[str], page_cap: int | None = 0) -> DataFrame:
     """Read a landing zone, or plain Parquet files of responses, up to a page cap.
 
     Folders that lie wholly beyond the cap are not opened.
@@ -42,7 +42,7 @@ def read_pages(spark: SparkSession, path: str | list[str], page_cap: int = 0) ->
     return limit_pages(pages, page_cap).select(schemas.columns_of("history_pages"))
 
 
-def read_raw_pages(spark: SparkSession, path: str, page_cap: int = 0) -> DataFrame:
+def read_raw_pages(spark: SparkSession, path: str, page_cap: int | None = 0) -> DataFrame:
     """Read bare response bodies, one JSON file each, from ``kind=K/account_id=A/page_no=P/``.
 
     Such files carry no headers. Each counts as a successful response fetched when the file was
@@ -64,6 +64,6 @@ def read_raw_pages(spark: SparkSession, path: str, page_cap: int = 0) -> DataFra
     return limit_pages(pages, page_cap)
 
 
-def limit_pages(pages: DataFrame, page_cap: int) -> DataFrame:
-    """Keep the first ``page_cap`` pages of every download; 0 keeps them all."""
+def limit_pages(pages: DataFrame, page_cap: int | None) -> DataFrame:
+    """Keep the first ``page_cap`` pages of every download; 0 or None keeps them all."""
     return pages.where(F.col("page_no") <= page_cap) if page_cap else pages
