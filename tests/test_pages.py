@@ -10,7 +10,7 @@ from watchledger.jobs.ingest import ingest_movie_history, ingest_recent_pages, q
 from watchledger.reconcile.history import parse_pages
 from watchledger.reports.downloads import page_cap_losses, plan_page_refetch
 from watchledger.settings import Settings
-from watchledger.sources.pages import land_pages, read_pages, read_raw_pages
+from watchledger.sources.pages import land_pages, land_raw_pages, read_pages, read_raw_pages
 from watchledger.sources.store import open_tables
 
 
@@ -23,6 +23,7 @@ def test_a_body_must_be_exactly_one_json_array(spark, tmp_path):
             '[{"id":1}]]',
             '[{"id":1}]]}',
             '[{"id":1},]',
+            '[{"id":1}],[{"id":"watchledger_end_of_page"}]',
         ),
         *('[{"id":1},{"id":2', "[{'id':1}]", '[{"id":01}]', '[{"id":NaN}]', '[{"id":1,"a":"\t"}]'),
         *(
@@ -124,3 +125,50 @@ def test_a_cap_of_zero_loads_every_page(spark, tmp_path, cap, loaded):
     assert values(ingest_recent_pages(spark, location, settings), "id") == loaded
     losses = page_cap_losses(spark, location, settings)
     assert values(losses, "plays_full", "plays_capped") == [(3, len(loaded))]
+
+
+def test_a_value_of_the_wrong_type_is_null_but_text_that_looks_like_one_stays(spark, tmp_path):
+    lookalike = '{"title":{}, "id":-0}'
+    plays = [
+        {"id": 1, "movie": {"title": {"title": "x"}, "ids": {"tmdb": {}, "imdb": False}}},
+        {"id": 2, "movie": {"title": lookalike, "ids": {"tmdb": [7], "imdb": "false"}}},
+    ]
+    pages = [page(1, plays), page(2, '[{"id" : -0}, {"id":0}]')]
+    location = write_tables(tmp_path, history_pages=pages)
+    assert values(ingest_movie_history(spark, location), "id", "title", "tmdb", "imdb") == [
+        (0, None, None, None),
+        (1, None, None, None),
+        (2, lookalike, None, "false"),
+    ]
+    assert values(quarantine_bad_pages(spark, location), "element_no", "reason") == [(1, "bad_id")]
+
+
+def test_a_routine_load_of_a_landing_zone_opens_only_first_pages(spark, tmp_path):
+    pages = [page(n, [{"id": n}], page_no=n) for n in (1, 2, 30)]
+    flat = open_tables(spark, write_tables(tmp_path / "flat", history_pages=pages))
+    location = write_tables(tmp_path / "zoned", without=["history_pages"])
+    land_pages(flat["history_pages"], f"{location}/history_pages.parquet")
+    later = [path for path in tmp_path.rglob("part-*") if path.parent.name != "pages_from=1"]
+    for path in later:
+        path.write_text("deliberately corrupted")
+    assert len(later) == 2 and values(ingest_recent_pages(spark, location), "id") == [1]
+
+
+def test_a_raw_download_is_complete_once_all_its_pages_have_landed(spark, tmp_path):
+    raw = tmp_path / "raw"
+    location = write_tables(
+        tmp_path / "tables", without=["history_pages"], server_accounts=[account()]
+    )
+
+    def land(page_no, body):
+        folder = raw / f"kind=movies/account_id=1/download_id=7/page_count=2/page_no={page_no}"
+        folder.mkdir(parents=True, exist_ok=True)
+        (folder / "page.json").write_text(body)
+        land_raw_pages(spark, str(raw), f"{location}/history_pages.parquet")
+        work = plan_page_refetch(spark, location).where("kind = 'movies'")
+        return values(work, "action", "download_id", "from_page")
+
+    assert land(1, "[]") == land(2, '[{"id":') == [("resume", 7, 2)]
+    assert land(2, '[{"id":1}]') == []
+    ids = values(open_tables(spark, location)["history_pages"], "response_id")
+    assert len(ids) == len(set(ids)) == 3

@@ -17,7 +17,7 @@ from watchledger.registry import entry_points
 from watchledger.scratch import scratch_scope
 from watchledger.session import build_session
 from watchledger.settings import DEFAULTS, Settings
-from watchledger.sources.pages import land_pages, read_raw_pages
+from watchledger.sources.pages import land_raw_pages
 from watchledger.sources.store import Store, open_tables
 
 
@@ -62,8 +62,8 @@ def _reinstate(options: argparse.Namespace) -> None:
 
 
 def _land(options: argparse.Namespace) -> None:
-    """Pack bare JSON pages from kind=K/account_id=A/page_no=P/ folders into a landing zone."""
-    land_pages(read_raw_pages(build_session(), options.source), options.target)
+    """Add the new responses in a downloader's folder of journals or pages to a landing zone."""
+    land_raw_pages(build_session(), options.source, options.target)
 
 
 def _copy_server(options: argparse.Namespace) -> None:

@@ -15,53 +15,45 @@ from watchledger.operators.keyed import absent_from, diff_rows
 from watchledger.plans import steps
 from watchledger.reconcile import history
 from watchledger.reconcile.logs import Logs
-from watchledger.scratch import concurrently, materialize, scratch_path, scratch_scope
+from watchledger.scratch import concurrently, materialize, scratch_scope
 from watchledger.settings import DEFAULTS, Settings
-from watchledger.sources.pages import land_pages, limit_pages, read_pages
-from watchledger.sources.store import Change, Store
+from watchledger.sources.pages import limit_pages, read_pages
+from watchledger.sources.store import Change
+from watchledger.sources.tables import Tables
 
 
-def _ingest(store: Store, settings: Settings, kinds: Sequence[str]) -> DataFrame:
-    """Lay the responses out as page files, load those up to the cap, and return their elements."""
-    landing_zone = scratch_path(store.spark)
-    land_pages(store.tables["history_pages"].where(F.col("kind").isin(*kinds)), landing_zone)
-    pages = read_pages(store.spark, landing_zone, settings.page_cap)
-    elements = materialize(history.parse_pages(pages))
-    store.commit(steps.ingest_history(Logs(store.tables, settings), elements, kinds))
-    return elements
+def _ingest(spark: SparkSession, location: str, settings: Settings, kinds: Sequence[str]) -> Tables:
+    """Load pages where they lie. In a landing zone, other kinds and later pages stay unopened."""
+    store = working_store(spark, location, settings)
+    pages = read_pages(spark, store.tables.files["history_pages"].paths, settings.page_cap)
+    with scratch_scope(spark):
+        elements = materialize(history.parse_pages(pages.where(F.col("kind").isin(*kinds))))
+        return store.commit(steps.ingest_history(Logs(store.tables, settings), elements, kinds))
 
 
 def ingest_movie_history(
     spark: SparkSession, location: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Add the movie plays that the history lacks, and return the whole table."""
-    store = working_store(spark, location, settings)
-    with scratch_scope(spark):
-        _ingest(store, settings, ["movies"])
-    return store.tables["history_movies"]
+    return _ingest(spark, location, settings, ["movies"])["history_movies"]
 
 
 def ingest_episode_history(
     spark: SparkSession, location: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Add the episode plays that the history lacks, and return the whole table."""
-    store = working_store(spark, location, settings)
-    with scratch_scope(spark):
-        _ingest(store, settings, ["episodes"])
-    return store.tables["history_episodes"]
+    return _ingest(spark, location, settings, ["episodes"])["history_episodes"]
 
 
 def ingest_recent_pages(
     spark: SparkSession, location: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Load only the newest pages of each download, one by default, and return the added plays."""
-    store = working_store(spark, location, settings)
-    elements = _ingest(store, replace(settings, page_cap=settings.routine_page_cap), history.KINDS)
+    capped = replace(settings, page_cap=settings.routine_page_cap)
+    tables = _ingest(spark, location, capped, history.KINDS)
 
     def added(kind: str, title: str) -> DataFrame:
-        written = store.tables.last_written(schemas.HISTORY_TABLES[kind])
-        sources = history.earliest_plays(elements, kind).select("id", "response_id")
-        return written.join(sources, "id").selectExpr(
+        return tables.last_written(schemas.HISTORY_TABLES[kind], response_id="bigint").selectExpr(
             f"'{kind}' as kind",
             "id",
             "account_id",

@@ -32,10 +32,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size estimate that Spark also uses for broadcasts."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def fits_one_task(rows: DataFrame) -> bool:
-    """Whether the size estimate that Spark also uses for broadcasts rules out any large group."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate <= rows_per_task(rows.sparkSession) * _BYTES_PER_ROW
+    """Whether the size estimate rules out any large group."""
+    return estimated_bytes(rows) <= rows_per_task(rows.sparkSession) * _BYTES_PER_ROW
 
 
 def reusable(rows: DataFrame) -> DataFrame:

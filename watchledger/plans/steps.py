@@ -16,6 +16,7 @@ from watchledger.reconcile import backfill, history, repair
 from watchledger.reconcile.logs import Logs
 from watchledger.scratch import materialize
 from watchledger.sources.store import Change
+from watchledger.sources.tables import TableFiles
 
 
 def stamp_rows(rows: DataFrame, logs: Logs, column: str = "date_added") -> DataFrame:
@@ -23,20 +24,26 @@ def stamp_rows(rows: DataFrame, logs: Logs, column: str = "date_added") -> DataF
     return rows.selectExpr("*", f"{times.literal(logs.settings.run_time)} as {column}")
 
 
-def shaped_as(table: str, rows: DataFrame) -> DataFrame:
-    """Exactly a table's declared columns, null where ``rows`` lacks one."""
+def shaped_as(table: str, rows: DataFrame, *notes: str) -> DataFrame:
+    """A table's declared columns, null where ``rows`` lacks one.
+
+    ``notes`` are further columns that say how a row came about. They stay in the files for audits,
+    and readers of the table do not see them.
+    """
     fields = (field.split() for field in schemas.TABLES[table].split(", "))
     present = set(rows.columns)
     return rows.selectExpr(
-        *(name if name in present else f"cast(null as {kind}) as {name}" for name, kind in fields)
+        *(name if name in present else f"cast(null as {kind}) as {name}" for name, kind in fields),
+        *notes,
     )
 
 
 def append_if_absent(logs: Logs, table: str, rows: DataFrame, key: list[str]) -> Change:
     """Insert the rows whose key is new. Stored rows are never refreshed."""
     if table in logs.tables:
-        rows = absent_from(rows, logs[table], key)
-    return Change(append={table: rows})
+        return Change(append={table: absent_from(rows, logs[table], key)})
+    declared = {table: TableFiles(schemas.TABLES[table])} if table in schemas.TABLES else {}
+    return Change(append={table: rows}, adopt=declared)
 
 
 def quarantine(logs: Logs, elements: DataFrame) -> Change:
@@ -51,8 +58,8 @@ def ingest_history(logs: Logs, elements: DataFrame, kinds: Iterable[str] = histo
     change = quarantine(logs, elements)
     for kind in kinds:
         table = schemas.HISTORY_TABLES[kind]
-        plays = shaped_as(table, stamp_rows(history.earliest_plays(elements, kind), logs))
-        change |= append_if_absent(logs, table, plays, ["id"])
+        plays = stamp_rows(history.earliest_plays(elements, kind), logs)
+        change |= append_if_absent(logs, table, shaped_as(table, plays, "response_id"), ["id"])
     return change
 
 

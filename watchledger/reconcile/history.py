@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,7 +57,11 @@ _EPISODE_COLUMNS = (
 
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
-_END_MARK = "watchledger_end_of_page"
+# Drawn at random, so that no page can imitate it.
+_END_MARK = f"end_{uuid.uuid4().hex}"
+
+_LEAVES = "|".join(("watched_at", "title", "year", "season", "number", *_SHOW_IDS))
+_MISSHAPEN = rf'"(?:(?:{_LEAVES})(?="\s*:\s*[{{\[tf])|id"\s*:\s*-(?=0(?!\d)))'
 
 
 def json_array(body: str, element_type: str = "string") -> str:
@@ -72,16 +78,35 @@ def json_array(body: str, element_type: str = "string") -> str:
     return f"transform({parsed_once}, parsed -> if({good}, {items}[0], null))[0]"
 
 
-def _plays_in(body: str) -> str:
+def _without_misshapen_leaves(body: str) -> str:
+    """SQL for a page in which no value of the wrong type can pass for text, as ``{}`` would.
+
+    A digit is added to the name of a leaf that holds an object, an array or a boolean, which makes
+    it an ignored extra field, and to the id ``-0``, which would be read as 0.
+    """
+    return rf"regexp_replace({body}, r'{_MISSHAPEN}', r'$0\1')"
+
+
+def _play_id(text: str) -> str:
+    return rf"if({text} rlike r'^[0-9]+\z', try_cast({text} as bigint), null)"
+
+
+def listed_ids(body: str) -> str:
+    """SQL for the id of each element of a page, or null if the page cannot be read."""
+    return f"transform({_plays_in(body, 'struct<id string>')}, play -> {_play_id('play.id')})"
+
+
+def _plays_in(body: str, play: str = _PLAY) -> str:
     """SQL for a page's plays, null where an element is no object.
 
     One pass reads a regular page. A page with a misshapen element is read again element by
     element; a copy with its strings emptied tells objects from strings that look like objects.
     """
+    body = _without_misshapen_leaves(body)
     shapes = json_array(f"""regexp_replace({body}, r'{_JSON_STRING}', '""')""")
-    one_play = f"if(startswith(shape, '{{'), from_json(element, '{_PLAY}'), null)"
+    one_play = f"if(startswith(shape, '{{'), from_json(element, '{play}'), null)"
     one_by_one = f"zip_with({json_array(body)}, {shapes}, (element, shape) -> {one_play})"
-    return f"coalesce({json_array(body, _PLAY)}, {one_by_one})"
+    return f"coalesce({json_array(body, play)}, {one_by_one})"
 
 
 def _on_every_core(pages: DataFrame) -> DataFrame:
@@ -115,7 +140,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
             "body",
             "play",
             "coalesce(position + 1, 0) as element_no",
-            r"if(play.id rlike r'^[0-9]+\z', try_cast(play.id as bigint), null) as id",
+            f"{_play_id('play.id')} as id",
         )
         .selectExpr(
             *response,

@@ -19,9 +19,31 @@ _OWNER = ["account_id", "kind"]
 _START = ["started_at", "download_id"]
 
 
-def _downloads(pages: DataFrame) -> DataFrame:
-    is_good = f"http_status = 200 and {history.json_array('body')} is not null"
-    responses = materialize(pages.selectExpr("* except (body)", f"{is_good} as good").distinct())
+def _with_ids(pages: DataFrame) -> DataFrame:
+    """The deliveries with the play ``ids`` in their bodies, null unless the response is good."""
+    ids = f"if(http_status = 200, {history.listed_ids('body')}, null) as ids"
+    return materialize(pages.selectExpr("* except (body)", ids))
+
+
+def summarize_downloads(pages: DataFrame) -> DataFrame:
+    """One row per download, with its counts of responses and pages and ``is_complete``."""
+    is_good = f"http_status = 200 and {history.json_array('body')} is not null as good"
+    return _downloads(pages.selectExpr("* except (body)", is_good))
+
+
+def describe_responses(pages: DataFrame) -> DataFrame:
+    """Each delivery with its body's size and digest, and whether its download is complete."""
+    complete = summarize_downloads(pages).select(*_DOWNLOAD, "is_complete")
+    described = pages.selectExpr(
+        "* except (body)",
+        "bigint(octet_length(body)) as body_bytes",
+        "sha2(body, 256) as body_sha256",
+    )
+    return lookup(described, complete, _DOWNLOAD).select(*described.columns, "is_complete")
+
+
+def _downloads(deliveries: DataFrame) -> DataFrame:
+    responses = materialize(deliveries.distinct())
     totals = responses.groupBy(_DOWNLOAD).agg(
         F.expr("min(fetched_at) as started_at"),
         F.expr("count(*) as responses"),
@@ -54,7 +76,7 @@ def download_completeness(
     spark: SparkSession, location: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Whether all pages of each download arrived readable. A partial history gets views deleted."""
-    return _downloads(Logs.open(spark, location, settings)["history_pages"])
+    return summarize_downloads(Logs.open(spark, location, settings)["history_pages"])
 
 
 def plays_deleted_upstream(
@@ -62,10 +84,13 @@ def plays_deleted_upstream(
 ) -> DataFrame:
     """The stored plays that the latest complete download no longer lists, and their views."""
     logs = Logs.open(spark, location, settings)
-    pages = logs["history_pages"]
-    complete = _downloads(pages).where("is_complete").select(*_DOWNLOAD, "started_at")
-    latest = last_per_key(complete, _OWNER, _START)
-    listed = history.parse_pages(pages).selectExpr(*_DOWNLOAD, "id as history_id").distinct()
+    pages = _with_ids(logs["history_pages"])
+    downloads = _downloads(pages.selectExpr("* except (ids)", "ids is not null as good"))
+    complete = downloads.where("is_complete").select(*_DOWNLOAD, "started_at")
+    latest = materialize(last_per_key(complete, _OWNER, _START))
+    listed = pages.join(latest, _DOWNLOAD, "left_semi").selectExpr(
+        *_DOWNLOAD, "explode(ids) as history_id"
+    )
     return (
         lookup(logs.plays, latest, _OWNER, "inner")
         .where(f"date_added < {times.to_local('started_at', settings.time_zone)}")
@@ -133,7 +158,7 @@ def plan_page_refetch(
     Each account and kind is judged by its latest download, and left out if that is complete.
     """
     logs = Logs.open(spark, location, settings)
-    latest = last_per_key(_downloads(logs["history_pages"]), _OWNER, _START)
+    latest = last_per_key(summarize_downloads(logs["history_pages"]), _OWNER, _START)
     action = "if(download_id is null, 'download', if(auth_expired, 'login', 'resume'))"
     return (
         _wanted_downloads(logs)
@@ -157,7 +182,7 @@ def unsafe_purges(spark: SparkSession, location: str, settings: Settings = DEFAU
     """
     logs = Logs.open(spark, location, settings)
     landed = (
-        _downloads(logs["history_pages"])
+        summarize_downloads(logs["history_pages"])
         .groupBy(_OWNER)
         .agg(
             F.expr("bool_or(is_complete) as ever_complete"), F.expr("count(*) as partial_downloads")

@@ -6,18 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchledger import schemas
+from watchledger.files import Folder
 from watchledger.functions import times
+from watchledger.operators.keyed import absent_from
+from watchledger.operators.skew import estimated_bytes
+from watchledger.scratch import materialize, scratch_scope
 
 _FOLDERS = ("kind", "account_bucket", "pages_from")
+_BYTES_PER_BUCKET = 1 << 30
+_MOST_BUCKETS = 4096
 
+_RAW_RESPONSE = schemas.PAGES.removeprefix("response_id bigint, ")
 
-def land_pages(pages: DataFrame, path: str, account_buckets: int = 4) -> None:
+
+def land_pages(pages: DataFrame, path: str) -> None:
     """Add responses to a landing zone laid out by kind, account and page.
 
     A folder per account and page would hold a single response each. So accounts are hashed into
-    buckets and pages are banded (1, 2 to 10, 11 to 100, ...); ``pages_from`` names a band's first
-    page. Inside a file, rows are ordered by account and page.
+    a bucket per gigabyte and pages are banded (1, 2 to 10, 11 to 100, ...); ``pages_from`` names a
+    band's first page. Inside a file, rows are ordered by account and page.
     """
+    account_buckets = min(estimated_bytes(pages) // _BYTES_PER_BUCKET + 1, _MOST_BUCKETS)
     band_start = "if(page_no <= 1, page_no, int(pow(10, floor(log10(page_no - 1)))) + 1)"
     (
         pages.selectExpr(
@@ -42,26 +51,55 @@ def read_pages(spark: SparkSession, path: str | list[str], page_cap: int | None
     return limit_pages(pages, page_cap).select(schemas.columns_of("history_pages"))
 
 
+def land_raw_pages(spark: SparkSession, raw: str, path: str) -> None:
+    """Add to a landing zone the responses of a downloader's folder that it does not have yet."""
+    key = ["download_id", "response_id"]
+    pages = read_raw_pages(spark, raw).dropDuplicates(key)
+    if Folder(spark, path).last_name("kind=*"):
+        pages = absent_from(pages, read_pages(spark, path), key)
+    with scratch_scope(spark):
+        land_pages(materialize(pages), path)
+
+
 def read_raw_pages(spark: SparkSession, path: str, page_cap: int | None = 0) -> DataFrame:
-    """Read bare response bodies, one JSON file each, from ``kind=K/account_id=A/page_no=P/``.
+    """Read the responses in a downloader's folder, which holds either journals or bare bodies.
 
-    Such files carry no headers. Each counts as a successful response fetched when the file was
-    last changed, and an account's files of one kind count as one download of unknown length.
+    A journal has a line of JSON for each response, with all its columns but ``response_id``. That
+    is a hash of the others, so a response keeps its id and a page fetched again gets a new one.
     """
-    layout = "value string, kind string, account_id bigint, page_no int"
+    if Folder(spark, path).last_name("kind=*"):
+        responses = _bare_bodies(spark, path)
+    else:
+        responses = spark.read.json(path, _RAW_RESPONSE, mode="FAILFAST", recursiveFileLookup=True)
+    pages = responses.fillna({"body": ""})
+    headers = ", ".join(name for name in pages.columns if name != "body")
+    response_id = f"xxhash64(to_json(struct({headers})), body) as response_id"
+    return limit_pages(pages.selectExpr(response_id, "*"), page_cap)
+
+
+def _bare_bodies(spark: SparkSession, path: str) -> DataFrame:
+    """Read one body from each file under ``kind=K/account_id=A/page_no=P/``.
+
+    Further folder levels may give the ``download_id``, ``page_count`` and ``http_status``. Without
+    them, an account's files of one kind are one successful download of unknown length, which can
+    never count as complete. A file was fetched when it was last changed.
+    """
+    files = spark.read.text(path, wholetext=True)
+
+    def stated(name: str, otherwise: str) -> str:
+        return name if name in files.columns else otherwise
+
     changed_at = times.from_epoch_seconds("unix_seconds(_metadata.file_modification_time)")
-    pages = spark.read.load(path, "text", layout, wholetext=True).selectExpr(
-        "xxhash64(_metadata.file_path) as response_id",
-        "xxhash64(kind, account_id) as download_id",
-        "account_id",
+    return files.selectExpr(
+        f"bigint({stated('download_id', 'xxhash64(kind, bigint(account_id))')}) as download_id",
+        "bigint(account_id) as account_id",
         "kind",
-        "page_no",
-        "int(null) as page_count",
-        "200 as http_status",
+        "int(page_no) as page_no",
+        f"int({stated('page_count', 'null')}) as page_count",
+        f"int({stated('http_status', '200')}) as http_status",
         f"{changed_at} as fetched_at",
         "value as body",
     )
-    return limit_pages(pages, page_cap)
 
 
 def limit_pages(pages: DataFrame, page_cap: int | None) -> DataFrame:

@@ -106,10 +106,14 @@ class Tables:
         found = dict(self.spark.read.load(table.paths[0], table.format).dtypes)
         return replace(table, schema=as_ddl(found | table.types())).read(self.spark)
 
-    def last_written(self, name: str) -> DataFrame:
-        """The rows that the latest append to a table, or replacement of it, wrote."""
+    def last_written(self, name: str, **notes: str) -> DataFrame:
+        """The rows that the latest append to a table, or replacement of it, wrote.
+
+        ``notes`` gives the types of columns that it wrote beside the table's own.
+        """
         table = self.files[name]
-        return replace(table, paths=table.paths[-1:]).read(self.spark)
+        schema = as_ddl(table.types() | notes)
+        return replace(table, schema=schema, paths=table.paths[-1:]).read(self.spark)
 
     def appended_since(self, earlier: Tables, name: str) -> DataFrame:
         """The rows that were appended to a table after an earlier moment."""
