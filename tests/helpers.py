@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 
 from watchledger import schemas
 
-INPUT_TABLES = [name for name in schemas.TABLES if name not in schemas.BACKFILL_TABLES]
+INPUT_TABLES = sorted(schemas.TABLES.keys() - {*schemas.BACKFILL_TABLES, "deleted_item_state"})
 
 PREFIX = "org.example.agents."
 RUN_TIME = datetime(2025, 1, 1)

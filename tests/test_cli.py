@@ -38,6 +38,8 @@ def test_a_first_night(spark, tmp_path, capsys):
     main(["copy-server", server, backup])
     main(["sync", "--store", store, "--pages", zone, "--server", server])
     assert "movies_found" in capsys.readouterr().out
+    main(["hand-over", store])
+    assert capsys.readouterr().out == "server_views: 2 changes\nitem_state: 1 changes\n"
     main(["compact", store, "--max-folders", "1"])
     assert values(open_tables(spark, store)["server_views"], "viewed_at") == [local(60), local(540)]
 

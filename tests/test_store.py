@@ -37,7 +37,6 @@ from watchledger.sources.store import Change, ConcurrentChange, Store, open_tabl
 
 REPEATABLE_JOBS = [
     "backfill_actions",
-    "export_time_corrections",
     "ingest_movie_history",
     "ingest_recent_pages",
     "init_store",
@@ -46,6 +45,7 @@ REPEATABLE_JOBS = [
     "prune_ledger",
     "quarantine_bad_pages",
     "refresh_staged_views",
+    "reinstate_deleted_views",
     "repair_item_state",
     "repair_staged_views",
     "stage_server_views",

@@ -3,14 +3,12 @@
 from datetime import timedelta
 from itertools import count
 
-import pytest
-
 from tests.helpers import RUN_TIME, assert_same_rows, records
 from tests.sequential import MADE, SequentialRun, of
 from watchledger import schemas
 from watchledger.jobs import sync
 from watchledger.reports.coverage import unpaired_play_reasons, unpaired_view_reasons
-from watchledger.reports.downloads import page_cap_losses
+from watchledger.reports.downloads import page_cap_losses, unsafe_purges
 from watchledger.reports.pairing import rematch_ledger_diff
 from watchledger.settings import Settings
 from watchledger.sources.store import Store
@@ -19,8 +17,26 @@ from watchledger.streaming.pages import stream_sync
 CHANGES = "original_views o FULL JOIN server_views v USING (id)"
 
 
+def net_changes(table, original, time, count):
+    old, new = (
+        f"(SELECT id, account_id, guid, {time} AS t, {count} AS n FROM {name})"
+        for name in (original, table)
+    )
+    return f"""
+        SELECT '{table}' AS table_name,
+               if(o.id IS NULL, 'insert', if(v.id IS NULL, 'delete', 'update')) AS change_kind,
+               o.id AS row_id, server_id, coalesce(o.account_id, v.account_id) AS account_id,
+               coalesce(o.guid, v.guid) AS guid, o.t AS old_time, v.t AS new_time,
+               o.n AS old_count, v.n AS new_count
+        FROM {old} o FULL JOIN {new} v USING (id)
+        LEFT JOIN server_accounts a ON a.account_id = coalesce(o.account_id, v.account_id)
+        WHERE (o.id, o.t, o.n) IS DISTINCT FROM (v.id, v.t, v.n)"""
+
+
 def test_a_run_and_its_repetition(spark, location, tmp_path):
-    expected = SequentialRun(location).run()
+    expected = SequentialRun(location)
+    expected.copy("item_state", "old_state")
+    expected.run()
     settings = Settings(output=str(tmp_path))
     assert_same_rows(sync.sync_run(spark, location, settings), expected.server_log())
     version = Store(spark, settings.output).version
@@ -35,6 +51,14 @@ def test_a_run_and_its_repetition(spark, location, tmp_path):
         sync.sync_counters(spark, location, settings),
         [{"counter": c, "pass_no": p, "total": n} for (c, p), n in expected.counters.items()],
     )
+    for _ in range(2):
+        assert_same_rows(
+            sync.hand_over_run_changes(spark, location, settings),
+            expected.sql(
+                f"{net_changes('server_views', 'original_views', 'viewed_at', 'NULL::BIGINT')} "
+                f"UNION ALL {net_changes('item_state', 'old_state', 'last_viewed_at', 'view_count')}"
+            ),
+        )
     store = Store(spark, settings.output)
     assert store.version == version
     assert_same_rows(
@@ -45,7 +69,6 @@ def test_a_run_and_its_repetition(spark, location, tmp_path):
         assert store.tables[table].groupBy("id").count().where("count > 1").isEmpty()
 
 
-@pytest.mark.slow
 def test_a_run_with_split_groups(spark, awkward, rows_per_task):
     rows_per_task(24)
     assert_same_rows(sync.sync_run(spark, awkward), SequentialRun(awkward).run().server_log())
@@ -203,3 +226,20 @@ def test_page_cap_losses(spark, location):
         FROM full_plays p GROUP BY account_id""")
     assert any(row["views_lost"] for row in records(expected))
     assert_same_rows(page_cap_losses(spark, location), expected)
+
+
+def test_unsafe_purges(spark, location):
+    model = SequentialRun(location)
+    model.ingest()
+    model.stage()
+    model.pair()
+    expected = model.sql(f"""
+        SELECT account_id, kind, views_at_risk, oldest_view_at,
+               count(download_id) AS partial_downloads
+        FROM (
+            SELECT account_id, if(metadata_type = 1, 'movies', 'episodes') AS kind,
+                   count(*) AS views_at_risk, min(viewed_at) AS oldest_view_at
+            FROM {of('purgeable_views')} WHERE metadata_type IN (1, 4) GROUP BY ALL)
+        LEFT JOIN {of('download_completeness')} USING (account_id, kind)
+        GROUP BY ALL HAVING count(*) FILTER (is_complete) = 0""")
+    assert_same_rows(unsafe_purges(spark, location), expected)

@@ -10,7 +10,7 @@ from zoneinfo import ZoneInfo
 
 from watchledger.functions import times
 from watchledger.jobs.repair import reinstate_views
-from watchledger.plans import maintenance
+from watchledger.plans import handover, maintenance
 from watchledger.plans.setup import open_store
 from watchledger.plans.sync import Locations, reconcile
 from watchledger.registry import entry_points
@@ -55,10 +55,16 @@ def _sync(options: argparse.Namespace) -> None:
 
 def _reinstate(options: argparse.Namespace) -> None:
     """Bring back the deleted views whose play has been loaded since."""
-    spark = build_session()
-    with scratch_scope(spark):
-        returned = reinstate_views(open_store(spark, options.store), _settings(options))
-        print(f"reinstated: {returned.count()}")
+    returned = reinstate_views(open_store(build_session(), options.store), _settings(options))
+    print(f"reinstated: {returned.count()}")
+
+
+def _hand_over(options: argparse.Namespace) -> None:
+    """Export what a finished run changed, by default the latest, to exports/run_changes."""
+    store = Store(build_session(), options.store)
+    run_time = options.run_time or store.tables["run_log"].selectExpr("max(run_time)").first()[0]
+    for name, changes in handover.export_changes(store, run_time).items():
+        print(f"{name}: {changes.count()} changes")
 
 
 def _land(options: argparse.Namespace) -> None:
@@ -134,6 +140,10 @@ def _parser() -> argparse.ArgumentParser:
 
     add("reinstate", _reinstate, scope).add_argument("store")
 
+    hand_over = add("hand-over", _hand_over)
+    hand_over.add_argument("store")
+    hand_over.add_argument("--run-time", type=datetime.fromisoformat)
+
     for name, command in (("land", _land), ("copy-server", _copy_server)):
         transfer = add(name, command)
         transfer.add_argument("source")

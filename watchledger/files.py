@@ -28,6 +28,16 @@ class Folder:
     def holds(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
+    def size(self) -> tuple[int, int]:
+        """The number of files in the folder and below it, and their bytes."""
+        summary = self._fs.getContentSummary(self._hadoop_path(self.path))
+        return summary.getFileCount(), summary.getLength()
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry a name that is not in use."""
+        if self.holds(new_name) or not self._fs.rename(self._child(name), self._child(new_name)):
+            raise FileExistsError(f"{self.path}/{new_name}")
+
     def matching(self, pattern: str) -> list[str]:
         """The addresses of the entries that match a glob pattern."""
         return [entry.getPath().toString() for entry in self._fs.globStatus(self._child(pattern))]
@@ -46,14 +56,13 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Make a new file appear whole or not at all. An existing file is never replaced."""
-        draft = self._child(f"_draft-{uuid.uuid4().hex}")
-        stream = self._fs.create(draft, False)
+        draft = f"_draft-{uuid.uuid4().hex}"
+        stream = self._fs.create(self._child(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.holds(name) or not self._fs.rename(draft, self._child(name)):
-            raise FileExistsError(f"{self.path}/{name}")
+        self.rename(draft, name)
 
 
 class TemporaryFolder(Folder):

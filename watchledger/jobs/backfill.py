@@ -36,6 +36,9 @@ def insert_backfilled_views(
     """Queue the actions and carry them out in bulk, and return the server views that they made."""
     store = working_store(spark, location, settings)
     logs = Logs(_queue(store, settings), settings)
-    made = steps.views_for_outbox(logs)
-    store.commit(steps.insert_views(logs, made))
-    return made
+    with scratch_scope(spark):
+        made = materialize(steps.views_for_outbox(logs))
+        summaries = Change(append={"item_state": steps.blank_summaries(logs, made)})
+        tables = store.commit(steps.insert_views(logs, made) | summaries)
+    actions = tables.last_written("applied_actions").withColumnRenamed("view_id", "id")
+    return tables.last_written("server_views").join(actions, "id").select(made.columns)

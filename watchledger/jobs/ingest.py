@@ -15,10 +15,10 @@ from watchledger.operators.keyed import absent_from, diff_rows
 from watchledger.plans import steps
 from watchledger.reconcile import history
 from watchledger.reconcile.logs import Logs
-from watchledger.scratch import concurrently, materialize, scratch_scope
+from watchledger.scratch import concurrently, distill, materialize, scratch_scope
 from watchledger.settings import DEFAULTS, Settings
 from watchledger.sources.pages import limit_pages, read_pages
-from watchledger.sources.store import Change
+from watchledger.sources.store import Change, Store
 from watchledger.sources.tables import Tables
 
 
@@ -83,12 +83,16 @@ def upsert_revised_plays(
     Normal loads never refresh a stored play, so later corrections at the tracker need this job.
     """
     store = working_store(spark, location, settings)
+    return distill(spark, partial(_upsert_plays, store, settings))
+
+
+def _upsert_plays(store: Store, settings: Settings) -> DataFrame:
     logs = Logs(store.tables, settings)
     elements = materialize(
         history.parse_pages(limit_pages(logs["history_pages"], settings.page_cap))
     )
     revisions = concurrently(
-        spark, (partial(_revisions, logs, elements, kind) for kind in history.KINDS)
+        store.spark, (partial(_revisions, logs, elements, kind) for kind in history.KINDS)
     )
 
     merged = {

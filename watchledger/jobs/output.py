@@ -21,6 +21,21 @@ def output_store(spark: SparkSession, settings: Settings) -> Store:
     return open_store(spark, output_root(spark, settings))
 
 
+def is_taken_in(location: str, store: Store, settings: Settings) -> bool:
+    return location == settings.output or store.progress.get("source") == location
+
+
+def seeded_store(spark: SparkSession, location: str, settings: Settings) -> Store:
+    """Open a run's output store and give it the stored state at ``location`` that it lacks.
+
+    Pages and server tables are left to the run, which publishes them only once they are repaired.
+    """
+    store, given = output_store(spark, settings), open_tables(spark, location).files
+    if lacking := given.keys() - _INPUTS - store.tables.files.keys():
+        store.commit(Change(adopt={name: given[name] for name in sorted(lacking)}))
+    return store
+
+
 def working_store(spark: SparkSession, location: str, settings: Settings) -> Store:
     """Open a job's output store and have it take in the tables at ``location``.
 
@@ -28,7 +43,7 @@ def working_store(spark: SparkSession, location: str, settings: Settings) -> Sto
     tables replace the store's; of its other tables only those that the store lacks are taken.
     """
     store = output_store(spark, settings)
-    if location != settings.output and store.progress.get("source") != location:
+    if not is_taken_in(location, store, settings):
         taken = {
             name: files
             for name, files in open_tables(spark, location).files.items()

@@ -22,10 +22,10 @@ def pair_views_with_plays(
     """Pair the free views and plays one-to-one, extend the ledger, and return the new pairs."""
     store = working_store(spark, location, settings)
     logs = Logs(store.tables, settings)
-    pairs = materialize(logs.new_pairs())
-    store.commit(steps.append_pairs(logs, pairs))
-    return steps.stamp_rows(
-        pairs.selectExpr("*", "if(time_diff = 0, 'exact', 'nearest') as match_kind"), logs
+    with scratch_scope(spark):
+        tables = store.commit(steps.append_pairs(logs, logs.new_pairs()))
+    return tables.last_written("pair_ledger", time_diff="bigint").selectExpr(
+        "* except (date_added)", "if(time_diff = 0, 'exact', 'nearest') as match_kind", "date_added"
     )
 
 
@@ -33,26 +33,29 @@ def prune_ledger(spark: SparkSession, location: str, settings: Settings = DEFAUL
     """Release the pairs that can never be right again, keep them aside, and list them.
 
     Runs never revise a pair, so a bad one shields its view from repair and its play from backfill
-    for good. The next run pairs, backfills or deletes what is released here.
+    for good. The next run pairs, backfills or deletes what is released here. A view that has left
+    its server leaves the staging table too, or it would pair again.
     """
     store = working_store(spark, location, settings)
     logs = Logs(store.tables, settings)
     reason = """case
         when play_missing then 'play_gone'
-        when staged_missing and server_missing then 'view_gone'
+        when server_missing then 'view_gone'
         when unlinked then 'unlinked' end"""
-    released = materialize(
-        faulty_pairs(logs.ledger, logs.views, logs.plays, logs["server_views"])
-        .selectExpr("view_id", "history_id", "account_id", f"{reason} as reason")
-        .where("reason is not null")
-    )
-    store.commit(
-        Change(
-            replace={"pair_ledger": absent_from(logs.ledger, released, ["view_id"])},
-            append={"released_pairs": steps.stamp_rows(released, logs, "released_at")},
+    with scratch_scope(spark):
+        faulty = materialize(
+            faulty_pairs(logs.ledger, logs.views, logs.plays, logs["server_views"])
+            .selectExpr("view_id", "history_id", "account_id", f"{reason} as reason", "server_missing")
+            .where("reason is not null")
         )
-    )
-    return released
+        gone = faulty.where("server_missing").selectExpr("view_id as id")
+        remaining = {
+            "pair_ledger": absent_from(logs.ledger, faulty, ["view_id"]),
+            "staged_views": absent_from(logs["staged_views"], gone, ["id"]),
+        }
+        released = steps.stamp_rows(faulty.drop("server_missing"), logs, "released_at")
+        tables = store.commit(Change(replace=remaining, append={"released_pairs": released}))
+    return tables.last_written("released_pairs").drop("released_at")
 
 
 def merged_watch_log(

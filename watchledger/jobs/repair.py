@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from watchledger.jobs.output import output_root, working_store
-from watchledger.operators.keyed import absent_from, diff_rows, last_per_key
+from watchledger.operators.keyed import absent_from, diff_rows, last_per_key, with_fresh_ids
 from watchledger.plans import steps
 from watchledger.plans.maintenance import copy_server_tables, verify_restored
-from watchledger.reconcile.backfill import blank_item_state
+from watchledger.reconcile.history import parse_pages
 from watchledger.reconcile.logs import Logs
 from watchledger.reconcile.pairing import cautious_pairs
-from watchledger.reconcile.repair import format_times
+from watchledger.reconcile.repair import format_times, repaired_staging
 from watchledger.scratch import materialize, scratch_scope
 from watchledger.settings import DEFAULTS, Settings
+from watchledger.sources.exports import export
+from watchledger.sources.pages import limit_pages
 from watchledger.sources.store import Change, Store
 from watchledger.sources.tables import Tables
 
@@ -25,13 +28,16 @@ def repair_server_views(
     store = working_store(spark, location, settings)
     logs = Logs(store.tables, settings)
     with scratch_scope(spark):
-        return store.commit(steps.repair_server_views(logs, logs.corrections))["server_views"]
+        change = steps.repair_server_views(logs, logs.paired, logs.status)
+        return store.commit(change)["server_views"]
 
 
 def _repair_server(store: Store, settings: Settings) -> Tables:
     logs = Logs(store.tables, settings)
     with scratch_scope(store.spark):
-        return store.commit(steps.repair_server(logs, logs.corrections))
+        change = steps.repair_server_views(logs, logs.paired, logs.status)
+        summaries = steps.repair_item_state(logs, change.replace["server_views"], logs.status)
+        return store.commit(change | summaries)
 
 
 def repair_item_state(
@@ -47,9 +53,8 @@ def repair_staged_views(
     """Keep the staging table in step with a repair, and return it."""
     store = working_store(spark, location, settings)
     logs = Logs(store.tables, settings)
-    with scratch_scope(spark):
-        edits = materialize(steps.staging_edits(logs, logs.corrections))
-        return store.commit(steps.repair_staging(logs, edits))["staged_views"]
+    staged = repaired_staging(logs["staged_views"], logs.paired, logs.status).drop("corrected")
+    return store.commit(Change(replace={"staged_views": staged}))["staged_views"]
 
 
 def export_time_corrections(
@@ -57,11 +62,13 @@ def export_time_corrections(
 ) -> DataFrame:
     """Export each wrongly dated view's right time as CSV, for servers that repair themselves.
 
-    A new export takes the place of the previous one. The rows returned are read from the files.
+    ``exports/time_corrections`` in the output holds the latest export and nothing else. The rows
+    returned are read from there.
     """
     corrections = format_times(Logs.open(spark, location, settings).corrections)
-    exports = Store(spark, output_root(spark, settings), file_format="csv")
-    return exports.commit(Change(replace={"time_corrections": corrections}))["time_corrections"]
+    write = corrections.write.option("header", True).csv
+    folder = export(spark, output_root(spark, settings), "time_corrections", write)
+    return spark.read.csv(folder, corrections.schema, header=True)
 
 
 def backup_and_restore_server(
@@ -91,32 +98,66 @@ def backup_and_restore_server(
     )
 
 
+def reinstate_deleted_views(
+    spark: SparkSession, location: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Load the landed pages, bring back the deleted views that now have a play, and list them."""
+    store = working_store(spark, location, settings)
+    logs = Logs(store.tables, settings)
+    with scratch_scope(spark):
+        elements = materialize(parse_pages(limit_pages(logs["history_pages"], settings.page_cap)))
+        store.commit(steps.ingest_history(logs, elements))
+    return reinstate_views(store, settings)
+
+
 def reinstate_views(
     store: Store, settings: Settings = DEFAULTS, tolerance: int = 86400
 ) -> DataFrame:
     """Bring back the deleted views whose play has arrived since, pair them, and list them.
 
-    Left alone, a late play is backfilled as a bare new view; the original keeps its id, device
-    and titles. Run this after loading history and before the next run. Views still on the server
-    compete for the plays too, and a deleted view returns only if it is the nearest of them all.
+    Left alone, a late play is backfilled as a bare new view; the original keeps its device and
+    titles, and its id unless that has been given to another view. Run this after loading history
+    and before the next run. Views still on the server compete for the plays too, and a deleted
+    view returns only if it is the nearest of them all.
     """
     logs = Logs(store.tables, settings)
+    with scratch_scope(store.spark):
+        deleted = _still_deleted(logs)
+        everything = logs.supposing(
+            server_views=logs["server_views"].unionByName(deleted, allowMissingColumns=True)
+        )
+        staged = logs["staged_views"].union(everything.unstaged_views)
+        pairs = cautious_pairs(logs.supposing(staged_views=staged).open_entries(), tolerance)
+        details = deleted.selectExpr("id as view_id", "guid", "viewed_at", "deleted_view_id")
+        pairs = materialize(pairs.join(details, "view_id"))
+
+        returning = deleted.join(pairs.selectExpr("view_id as id"), "id", "left_semi")
+        returning = returning.drop("deleted_view_id")
+        added = {
+            "server_views": returning,
+            "item_state": steps.blank_summaries(logs, pairs),
+            "reinstated_views": pairs,
+        }
+        return store.commit(
+            Change(append=added)
+            | steps.stage_views(logs.supposing(server_views=returning))
+            | steps.append_pairs(logs, pairs)
+        ).last_written("reinstated_views")
+
+
+def _still_deleted(logs: Logs) -> DataFrame:
+    """The deleted views that nobody has put back, each under an ``id`` that it can return with."""
+    item, living = ["account_id", "guid"], logs["server_views"]
     deleted = last_per_key(logs["deleted_views"], ["id"], ["deleted_at"]).drop("deleted_at")
-    deleted = materialize(absent_from(deleted, logs["server_views"], ["id"]))
-    everything = logs.supposing(
-        server_views=logs["server_views"].unionByName(deleted, allowMissingColumns=True)
-    )
-    contenders = logs.supposing(staged_views=logs["staged_views"].union(everything.unstaged_views))
-    pairs = cautious_pairs(contenders.open_entries(), tolerance)
-    pairs = materialize(
-        pairs.join(deleted.selectExpr("id as view_id", "guid", "viewed_at"), "view_id")
-    )
-
-    returning = deleted.join(pairs.selectExpr("view_id as id"), "id", "left_semi")
-    summaries = blank_item_state(pairs, logs["item_state"])
-    store.commit(
-        Change(append={"server_views": returning, "item_state": summaries})
-        | steps.stage_views(logs.supposing(server_views=returning))
-        | steps.append_pairs(logs, pairs)
-    )
-    return pairs
+    deleted = absent_from(absent_from(deleted, living, ["id", *item]), living, [*item, "viewed_at"])
+    deleted = deleted.withColumn("deleted_view_id", F.col("id"))
+    if "reinstated_views" in logs.tables:
+        moved = logs["reinstated_views"].where("view_id != deleted_view_id")
+        deleted = absent_from(deleted, moved, ["deleted_view_id", *item])
+    deleted = materialize(deleted)
+
+    others = absent_from(logs["staged_views"], deleted, ["id", *item]).select("id")
+    taken = others.union(living.select("id")).union(logs.ledger.select("view_id"))
+    clashing = materialize(deleted.join(taken, "id", "left_semi"))
+    moved = with_fresh_ids(clashing, steps.used_view_ids(logs), "account_id", ["deleted_view_id"])
+    return materialize(absent_from(deleted, clashing, ["id"]).unionByName(moved))

@@ -1,5 +1,5 @@
 -- The pairs that can never be right again.
 -- uses: audit_ledger
 SELECT view_id, history_id, account_id,
-       if(play_missing, 'play_gone', if(unlinked, 'unlinked', 'view_gone')) AS reason
-FROM audit_ledger WHERE play_missing OR unlinked OR staged_missing AND server_missing
+       if(play_missing, 'play_gone', if(server_missing, 'view_gone', 'unlinked')) AS reason
+FROM audit_ledger WHERE play_missing OR server_missing OR unlinked

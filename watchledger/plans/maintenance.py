@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import partial
 
+from pyspark.sql import DataFrame
 
 from watchledger.files import Folder
 from watchledger.operators.keyed import diff_rows
 from watchledger.plans.sync import DRAFTS
 from watchledger.scratch import concurrently
+from watchledger.sources.exports import STALE_EXPORTS
 from watchledger.sources.store import DATA_FOLDERS, Change, Store
 from watchledger.sources.tables import Tables
 
@@ -18,7 +20,7 @@ REPAIRED_TABLES = ("server_views", "item_state")
 
 
 class RestoreMismatch(RuntimeError):
-    """A restored table differs from the one that was backed up."""
+    """A table that was restored, or rebuilt from changes, differs from what it should be."""
 
 
 def copy_server_tables(source: Tables, target: Store) -> Tables:
@@ -28,24 +30,29 @@ def copy_server_tables(source: Tables, target: Store) -> Tables:
     )
 
 
+def verify_equal(name: str, expected: DataFrame, actual: DataFrame) -> None:
+    """Raise unless two versions of a table, keyed by ``id``, are equal in every row and column."""
+    (lowest_id,) = diff_rows(expected, actual, "id").selectExpr("min(id)").first()
+    if lowest_id is not None:
+        raise RestoreMismatch(f"{name} differs at id {lowest_id}")
+
+
 def verify_restored(original: Tables, restored: Tables) -> None:
-    """Raise unless both tables are equal in every row and column."""
+    """Raise unless both repaired tables are as they were."""
 
     def verify(name: str) -> None:
-        versions = (tables.with_all_columns(name) for tables in (original, restored))
-        (lowest_id,) = diff_rows(*versions, "id").selectExpr("min(id)").first()
-        if lowest_id is not None:
-            raise RestoreMismatch(f"{name} differs at id {lowest_id}")
+        verify_equal(name, original.with_all_columns(name), restored.with_all_columns(name))
 
     concurrently(original.spark, (partial(verify, name) for name in REPAIRED_TABLES))
 
 
 def compact(store: Store, names: Iterable[str]) -> Tables:
     """Rewrite tables that many appends have scattered, as evenly sized files in one folder each."""
-    tables = store.tables
-    return store.commit(
-        Change(replace={name: tables.with_all_columns(name).hint("rebalance") for name in names})
-    )
+
+    def whole(name: str) -> DataFrame:
+        return store.tables.with_all_columns(name) if name in REPAIRED_TABLES else store.tables[name]
+
+    return store.commit(Change(replace={name: whole(name).hint("rebalance") for name in names}))
 
 
 def unused_folders(store: Store, keep_versions: int) -> list[str]:
@@ -61,6 +68,5 @@ def unused_folders(store: Store, keep_versions: int) -> list[str]:
     used = {path for tables in kept for files in tables.files.values() for path in files.paths}
     root = Folder(store.spark, store.root)
     used.update(root.matching(f"{DRAFTS}/*-from-{store.version}/{DATA_FOLDERS}"))
-    return sorted(
-        {*root.matching(DATA_FOLDERS), *root.matching(f"{DRAFTS}/*/{DATA_FOLDERS}")} - used
-    )
+    patterns = (DATA_FOLDERS, f"{DRAFTS}/*/{DATA_FOLDERS}", STALE_EXPORTS)
+    return sorted({folder for pattern in patterns for folder in root.matching(pattern)} - used)

@@ -6,8 +6,10 @@ A step compares its result with what is stored, so committing it a second time c
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from watchledger import schemas
 from watchledger.functions import times
@@ -18,6 +20,17 @@ from watchledger.scratch import materialize
 from watchledger.sources.store import Change
 from watchledger.sources.tables import TableFiles
 
+# For each of the servers' tables that repairs change, the table that lists those changes.
+CHANGES = {"server_views": "server_view_changes", "item_state": "item_state_changes"}
+
+_VIEW_IDS = {
+    "server_views": "id",
+    "staged_views": "id",
+    "deleted_views": "id",
+    "pair_ledger": "view_id",
+    "applied_actions": "view_id",
+}
+
 
 def stamp_rows(rows: DataFrame, logs: Logs, column: str = "date_added") -> DataFrame:
     """Add the run time as a column."""
@@ -38,12 +51,18 @@ def shaped_as(table: str, rows: DataFrame, *notes: str) -> DataFrame:
     )
 
 
+def _append(logs: Logs, table: str, rows: DataFrame) -> Change:
+    """Append rows. A table that has a declared schema is created with that, not with theirs."""
+    is_new = table in schemas.TABLES and table not in logs.tables
+    declared = {table: TableFiles(schemas.TABLES[table])} if is_new else {}
+    return Change(append={table: rows}, adopt=declared)
+
+
 def append_if_absent(logs: Logs, table: str, rows: DataFrame, key: list[str]) -> Change:
     """Insert the rows whose key is new. Stored rows are never refreshed."""
     if table in logs.tables:
-        return Change(append={table: absent_from(rows, logs[table], key)})
-    declared = {table: TableFiles(schemas.TABLES[table])} if table in schemas.TABLES else {}
-    return Change(append={table: rows}, adopt=declared)
+        rows = absent_from(rows, logs[table], key)
+    return _append(logs, table, rows)
 
 
 def quarantine(logs: Logs, elements: DataFrame) -> Change:
@@ -69,7 +88,8 @@ def stage_views(logs: Logs) -> Change:
 
 def append_pairs(logs: Logs, pairs: DataFrame) -> Change:
     """Extend the ledger. The pairs come from unpaired rows only, so both ids stay unique."""
-    return Change(append={"pair_ledger": shaped_as("pair_ledger", stamp_rows(pairs, logs))})
+    rows = shaped_as("pair_ledger", stamp_rows(pairs, logs), "time_diff")
+    return Change(append={"pair_ledger": rows})
 
 
 def queue_actions(logs: Logs, actions: DataFrame) -> Change:
@@ -77,68 +97,103 @@ def queue_actions(logs: Logs, actions: DataFrame) -> Change:
     return append_if_absent(logs, "outbox", shaped_as("outbox", actions), backfill.ACTION_KEY)
 
 
+def used_view_ids(logs: Logs) -> DataFrame:
+    """Every view ``id`` that any table remembers, deleted views' too."""
+    ids = (logs[table].selectExpr(f"{column} as id") for table, column in _VIEW_IDS.items())
+    return reduce(DataFrame.union, ids)
+
+
 def views_for_outbox(logs: Logs) -> DataFrame:
-    """A new server view for each queued action that has not been carried out yet.
+    """A new server view, under an id never used, for each queued action not yet carried out."""
+    pending = absent_from(logs["outbox"], logs["applied_actions"], backfill.ACTION_KEY)
+    return backfill.backfill_views(pending, used_view_ids(logs))
 
-    Its id is above every id that any table remembers, so not even a deleted view's id comes back.
-    """
-    applied = logs["applied_actions"]
-    used_ids = (
-        logs["server_views"]
-        .select("id")
-        .union(logs["staged_views"].select("id"))
-        .union(logs.ledger.select("view_id"))
-        .union(applied.select("view_id"))
+
+def insert_views(logs: Logs, made: DataFrame) -> Change:
+    """Add backfilled views to the servers' log and tick off their actions."""
+    ticks = made.withColumnsRenamed({"viewed_at": "marked_at", "id": "view_id"})
+    return Change(append={"server_views": shaped_as("server_views", made)}) | _append(
+        logs, "applied_actions", shaped_as("applied_actions", ticks, "account_id", "guid")
     )
-    pending = absent_from(logs["outbox"], applied, backfill.ACTION_KEY)
-    return materialize(backfill.backfill_views(pending, used_ids))
 
 
-def insert_views(logs: Logs, made: DataFrame) -> Change:
-    """Add backfilled views to the servers' tables and tick off their actions."""
+def blank_summaries(logs: Logs, views: DataFrame) -> DataFrame:
+    return backfill.blank_item_state(views, logs["item_state"], logs["deleted_item_state"])
+
+
+def release_backfills(logs: Logs) -> Change:
+    """Forget the made views that a fresh snapshot of the servers' log does not hold.
+
+    A made view only stands in for the one that its server logs, under an id of its own, when it
+    carries out the action. With the stand-in's staged row and pair gone, that view is staged and
+    paired like any other, and a play whose action was never carried out is queued again.
+    """
+    if "applied_actions" not in logs.tables:
+        return Change()
+    applied, staged = logs["applied_actions"], logs["staged_views"]
+    gone = materialize(backfill.unconfirmed_backfills(applied, staged, logs["server_views"]))
+    if gone.isEmpty():
+        return Change()
+    standing = applied.where("view_id is not null")
+    released = standing.join(gone, "view_id", "left_semi").drop("view_id")
     return Change(
-        append={
-            "server_views": shaped_as("server_views", made),
-            "item_state": backfill.blank_item_state(made, logs["item_state"]),
-            "applied_actions": made.selectExpr(
-                "item_id", "history_id", "viewed_at as marked_at", "id as view_id"
-            ),
+        replace={
+            "staged_views": absent_from(staged, gone.toDF("id"), ["id"]),
+            "pair_ledger": absent_from(logs.ledger, gone, ["view_id"]),
+            "applied_actions": applied.where("view_id is null")
+            .union(absent_from(standing, gone, ["view_id"]))
+            .union(shaped_as("applied_actions", released)),
         }
     )
 
 
-def repair_server_views(logs: Logs, corrections: DataFrame) -> Change:
-    """Replace the servers' log by its repaired version and keep the deleted rows aside."""
-    edits = repair.server_edits(
-        logs["server_views"], logs.ledger, corrections, logs.status, logs.settings
-    )
-    edits = materialize(repair.gate_on_idle(edits))
+def repair_server_views(
+    logs: Logs, paired: DataFrame, status: DataFrame, is_new: str = "false"
+) -> Change:
+    """Replace the servers' log by its repaired version; keep the deleted rows and the changes.
+
+    ``is_new`` is SQL for whether a view was added since the servers last saw their log.
+    """
+    edits = repair.server_edits(logs["server_views"], paired, status, logs.settings)
     views = logs.tables.with_all_columns("server_views")
+    marked = repair.with_edits(views, materialize(repair.gate_on_idle(edits)))
+    touched = materialize(marked.where(f"_purged is not null or {is_new}"))
+    changes = touched.where(f"not (_purged <=> true and {is_new})").selectExpr(
+        f"if({is_new}, 'insert', if(_purged, 'delete', 'update')) as change_kind",
+        f"if({is_new}, null, viewed_at) as old_viewed_at",
+        "* except (viewed_at, _purged, _corrected)",
+        "coalesce(_corrected, viewed_at) as viewed_at",
+    )
     return Change(
-        replace={"server_views": repair.apply_edits(views, edits)},
-        append={"deleted_views": stamp_rows(repair.purged_views(views, edits), logs, "deleted_at")},
+        replace={"server_views": repair.apply_edits(marked)},
+        append={
+            "deleted_views": stamp_rows(repair.purged_views(touched), logs, "deleted_at"),
+            CHANGES["server_views"]: stamp_rows(changes, logs, "run_time"),
+        },
     )
 
 
-def repair_server(logs: Logs, corrections: DataFrame) -> Change:
-    """Repair the servers' log, and rebuild their summaries from the repaired log."""
-    change = repair_server_views(logs, corrections)
+def repair_item_state(
+    logs: Logs, views: DataFrame, status: DataFrame, added: DataFrame | None = None
+) -> Change:
+    """Rebuild the servers' summaries, and any ``added`` ones, from their repaired log."""
     stored = logs.tables.with_all_columns("item_state")
-    state = materialize(
-        repair.refresh_item_state(stored, change.replace["server_views"], logs.status)
+    rows = stored.selectExpr("*", "false as is_new")
+    if added is not None:
+        rows = rows.unionByName(added.selectExpr("*", "true as is_new"), allowMissingColumns=True)
+    state = materialize(repair.refresh_item_state(rows, views, status))
+    same = "view_count <=> old_view_count and last_viewed_at <=> old_last_viewed_at"
+    changes = state.where(f"is_new != is_orphan or not ({same})").select(
+        F.expr("if(is_new, 'insert', if(is_orphan, 'delete', 'update')) as change_kind"),
+        F.expr("if(is_new, null, old_view_count) as old_view_count"),
+        "old_last_viewed_at",
+        *stored.columns,
     )
-    orphans = state.where("is_orphan").drop("is_orphan")
-    return change | Change(
-        replace={"item_state": state.where("not is_orphan").drop("is_orphan")},
-        append={"deleted_item_state": stamp_rows(orphans, logs, "deleted_at")},
+    orphans = state.where("is_orphan").select(stored.columns)
+    return Change(
+        replace={"item_state": state.where("not is_orphan").select(stored.columns)},
+        append={
+            "deleted_item_state": stamp_rows(orphans, logs, "deleted_at"),
+            CHANGES["item_state"]: stamp_rows(changes, logs, "run_time"),
+        },
     )
-
-
-def staging_edits(logs: Logs, corrections: DataFrame) -> DataFrame:
-    """What a repair does to the staged views of idle servers."""
-    edits = repair.staged_edits(logs["staged_views"], logs.ledger, corrections, logs.status)
-    return repair.gate_on_idle(edits)
-
-
-def repair_staging(logs: Logs, edits: DataFrame) -> Change:
-    return Change(replace={"staged_views": repair.apply_edits(logs["staged_views"], edits)})

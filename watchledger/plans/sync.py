@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from datetime import datetime
-from functools import partial, reduce
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from watchledger import schemas
+from watchledger.files import Folder
 from watchledger.plans import steps
 from watchledger.plans.setup import CatalogStore, missing_tables, open_store
-from watchledger.reconcile import backfill, history, pairing
+from watchledger.reconcile import backfill, history, linking, pairing, repair, staging
 from watchledger.reconcile.logs import Logs
-from watchledger.scratch import concurrently, materialize, scratch_scope
+from watchledger.reconcile.unpaired import Unpaired
+from watchledger.scratch import concurrently, materialize, observed, scratch_scope, totals_of
 from watchledger.settings import Settings
 from watchledger.sources.pages import limit_pages, read_pages
 from watchledger.sources.store import Change, Position, Store, open_tables
@@ -25,6 +27,13 @@ from watchledger.sources.tables import TableFiles, Tables
 # The folder of a store in which runs keep their drafts.
 DRAFTS = "runs"
 
+# Tables with this prefix carry results from one step to the next and are not published.
+_WORK = "work_"
+
+
+class RunTimeTaken(ValueError):
+    """A run was given inputs that the finished run of its time did not have."""
+
 
 @dataclass(frozen=True)
 class Locations:
@@ -47,8 +56,14 @@ class Locations:
 def reconcile(spark: SparkSession, locations: Locations, settings: Settings) -> Tables:
     """Perform the run of ``settings.run_time``, or finish it, and return the published tables.
 
-    Runs move forward in time: one that is not later than the last published run does nothing.
+    Runs move forward in time. Repeating a finished run does nothing, and giving it, or any time
+    before it, inputs that it did not have raises :class:`RunTimeTaken`.
     """
+    return prepare_run(spark, locations, settings).finish()
+
+
+def prepare_run(spark: SparkSession, locations: Locations, settings: Settings) -> SyncRun:
+    """The run of ``settings.run_time`` on these locations, not yet begun or not yet resumed."""
     if locations.database:
         store = CatalogStore(spark, locations.store, locations.database)
         store.ensure_tables(settings.time_zone)
@@ -58,7 +73,7 @@ def reconcile(spark: SparkSession, locations: Locations, settings: Settings) ->
     inputs = {name: files for name, files in snapshot.items() if name in schemas.SERVER_TABLES}
     inputs["history_pages"] = TableFiles.at(spark, schemas.PAGES, locations.pages)
     pages = read_pages(spark, locations.pages, settings.page_cap)
-    return SyncRun(store, pages, settings, inputs).finish()
+    return SyncRun(store, pages, settings, inputs, locations.server)
 
 
 @dataclass(frozen=True)
@@ -74,6 +89,7 @@ class SyncRun:
         pages: The responses to load.
         settings: Scope, zone, page cap and run time.
         inputs: Tables that take the place of the store's, such as a fresh server snapshot.
+        source: The location of that snapshot, which the store notes as taken in.
         identity: The job and position by which a restart knows the run; the run time by default.
         assume_idle: Repair every server, whatever the session table says.
     """
@@ -81,33 +97,57 @@ class SyncRun:
     store: Store
     pages: DataFrame
     settings: Settings
-    inputs: Mapping[str, TableFiles] | None = None
+    inputs: Mapping[str, TableFiles] = field(default_factory=dict)
+    source: str | None = None
     identity: tuple[str, Position] | None = None
     assume_idle: bool = False
 
     def finish(self) -> Tables:
         """Do the steps that are left and publish. A run that is published already does nothing."""
         job, position = self._identity()
+        record = f"inputs of {position}"
         if self.store.reached(job, position):
+            if not self._input_digests <= set(self.store.progress.get(record, "").split()):
+                raise RunTimeTaken(f"new inputs need a run time after {self.store.progress[job]}")
             return self.store.tables
-        return self.store.commit(Change(adopt=self.advance().files, progress={job: position}))
+        files = self.advance().files
+        notes = {record: " ".join(sorted(self._input_digests)), "source": self.source}
+        return self.store.commit(
+            Change(
+                adopt={name: files[name] for name in files if not name.startswith(_WORK)},
+                progress={job: position} | {key: note for key, note in notes.items() if note},
+            )
+        )
 
-    def advance(self, through: str = "repair") -> Tables:
+    def advance(self, through: str = "log") -> Tables:
         """Do the steps up to a named one, publishing nothing, and return the draft's tables."""
+        draft = self._draft()
         plan: dict[str, Callable[[Logs], Change]] = {
+            "release": steps.release_backfills,
             "load": partial(_load, self.pages),
             "queue": _pair_and_queue,
             "insert": _insert_and_pair,
-            "repair": _repair,
+            "compare": lambda logs: Change(replace={f"{_WORK}paired": logs.paired}),
+            "repair": lambda logs: _repair(logs, draft.progress["first made id"]),
+            "summarize": _summarize,
+            "log": lambda logs: _log(logs, draft.progress),
         }
         last = list(plan).index(through)
-        draft = self._draft()
         for number, step in enumerate(plan.values()):
             if number <= last and not draft.reached("step", number):
                 with scratch_scope(draft.spark):
                     draft.commit(step(self._logs(draft)) | Change(progress={"step": number}))
         return draft.tables
 
+    @cached_property
+    def _input_digests(self) -> set[str]:
+        """For each input table, a digest of where its files lie and how large they are."""
+        spark = self.store.spark
+        return {
+            _digest([name, *((path, Folder(spark, path).size()) for path in files.paths)])
+            for name, files in self.inputs.items()
+        }
+
     def _logs(self, draft: Store) -> Logs:
         """The draft's tables, under the run time with which the draft was begun."""
         run_time = datetime.fromisoformat(draft.progress["run_time"])
@@ -121,93 +161,120 @@ class SyncRun:
         return self.identity or ("sync", self.settings.run_time.isoformat())
 
     def _draft(self) -> Store:
-        # The store's version is part of the name: a draft of an outdated state is never resumed.
-        name = re.sub(r"[^\w-]", "", "{}-{}-from-{}".format(*self._identity(), self.store.version))
+        # Named after the store's version and the inputs, an outdated draft is never resumed.
+        parts = (*self._identity(), _digest(sorted(self._input_digests)), self.store.version)
+        name = re.sub(r"[^\w-]", "", "{}-{}-{}-from-{}".format(*parts))
         draft = Store(self.store.spark, f"{self.store.root}/{DRAFTS}/{name}")
         if not draft.version:
             tables = self.store.tables
-            start = {**tables.files, **missing_tables(tables), **(self.inputs or {})}
+            start = {**tables.files, **missing_tables(tables), **self.inputs}
             draft.commit(
                 Change(adopt=start, progress={"run_time": self.settings.run_time.isoformat()})
             )
         return draft
 
 
+def _digest(parts: list) -> str:
+    return hashlib.sha256(repr(parts).encode()).hexdigest()[:12]
+
+
+def _counted(pass_no: int, **totals: int | Callable[[], int]) -> Change:
+    """Note counters in the draft's progress, from where the last step takes them to the run log."""
+    return Change(progress={f"counter {name} {pass_no}": total for name, total in totals.items()})
+
+
 def _load(pages: DataFrame, logs: Logs) -> Change:
     elements = materialize(history.parse_pages(limit_pages(pages, logs.settings.page_cap)))
     delivered = history.loadable(elements).select("kind", "response_id", "element_no").distinct()
-    found = {f"{kind}_found": _count(delivered.where(f"kind = '{kind}'")) for kind in history.KINDS}
-    return steps.ingest_history(logs, elements) | steps.stage_views(logs) | _log(logs, 1, **found)
+    by_kind = {f"{kind}_found": f"count_if(kind = '{kind}')" for kind in history.KINDS}
+    staged, seen = observed(logs.unstaged_views, rows="count(*)")
+    return (
+        steps.ingest_history(logs, elements)
+        | Change(append={"staged_views": staged}, replace={f"{_WORK}status": logs.status})
+        | _counted(1, views_staged=lambda: seen.get["rows"], **totals_of(delivered, **by_kind))
+    )
 
 
-def _pair(logs: Logs) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """The new pairs, and the counters of the pass."""
-    entries = logs.open_entries()
-    pairs = materialize(pairing.standard_pairs(entries))
-    return pairs, {
-        "open_candidates": pairing.count_inexact_candidates(entries, pairs),
-        "nearest_pairs": _count(pairs.where("time_diff != 0")),
-    }
+def _pair(unpaired: Unpaired) -> tuple[DataFrame, dict[str, int]]:
+    """The new pairs, and how many of them are ``exact`` and ``nearest``."""
+    pairs, seen = observed(
+        pairing.standard_pairs(unpaired.entries()),
+        exact="count_if(time_diff = 0)",
+        nearest="count_if(time_diff != 0)",
+    )
+    return materialize(pairs), seen.get
+
+
+def _open_candidates(unpaired: Unpaired) -> int:
+    amounts = pairing.candidates_per_link(unpaired.entries())
+    return totals_of(amounts, total="sum(amount)")["total"] or 0
 
 
 def _pair_and_queue(logs: Logs) -> Change:
-    pairs, counters = _pair(logs)
-    missing = materialize(logs.with_pairs(pairs).missing_plays)
+    unpaired = Unpaired.of(logs.views, logs.plays).without(logs.ledger).written()
+    pairs, found = _pair(unpaired)
+    inexact, left = unpaired.after(pairs)
+    missing, seen = observed(
+        backfill.missing_plays(left.plays, left.views, logs["ignored_shows"]), rows="count(*)"
+    )
+    missing, candidates = concurrently(
+        logs.tables.spark, [partial(materialize, missing), partial(_open_candidates, inexact)]
+    )
     # An action whose view cannot pair would come back on every run, so it is not queued.
     actions = backfill.with_obstacle(logs.actions(missing), logs.accounts, logs.settings)
-    staged = logs.tables.last_written("staged_views")
     return (
         steps.append_pairs(logs, pairs)
         | steps.queue_actions(logs, actions.where("obstacle is null"))
-        | _log(logs, 1, views_staged=_count(staged), missing_plays=_count(missing), **counters)
+        | Change(replace={f"{_WORK}unpaired_plays": left.plays})
+        | _counted(1, open_candidates=candidates, nearest_pairs=found["nearest"])
+        | _counted(1, missing_plays=seen.get["rows"])
     )
 
 
 def _insert_and_pair(logs: Logs) -> Change:
-    made = steps.views_for_outbox(logs)
+    made, seen = observed(steps.views_for_outbox(logs), rows="count(*)", first_id="min(id)")
+    made = materialize(made)
+    views = steps.shaped_as("server_views", made)
+    staged = staging.staged_form(views, logs.accounts, logs.settings)
     # All other views are staged already, and the first pass left none of them a candidate.
-    staged = logs.supposing(server_views=steps.shaped_as("server_views", made)).unstaged_views
-    inserted, (pairs, counters) = concurrently(
-        logs.tables.spark,
-        [
-            lambda: steps.insert_views(logs, made),
-            lambda: _pair(logs.supposing(staged_views=staged)),
-        ],
-    )
+    views = linking.parse_guids(staged)
+    plays = linking.with_view_flag(logs[f"{_WORK}unpaired_plays"], linking.parse_guids(made))
+    rows = Unpaired.of(views, plays.where("has_view")).rows
+    rows, entered = observed(rows, views="count_if(is_view)")
+    unpaired = Unpaired(rows).written()
+    pairs, found = _pair(unpaired)
+    inexact = unpaired.without(pairs.where("time_diff = 0")) if found["exact"] else unpaired
     return (
-        inserted
-        | Change(append={"staged_views": staged})
+        steps.insert_views(logs, made)
+        | Change(append={"staged_views": staged}, progress={"first made id": seen.get["first_id"]})
         | steps.append_pairs(logs, pairs)
-        | _log(logs, 1, actions=_count(logs.tables.last_written("outbox")))
-        | _log(logs, 2, views_staged=_count(staged), **counters)
+        | _counted(1, actions=seen.get["rows"])
+        | _counted(2, views_staged=entered.get["views"], nearest_pairs=found["nearest"])
+        | _counted(2, open_candidates=_open_candidates(inexact))
     )
 
 
-def _repair(logs: Logs) -> Change:
-    corrections = materialize(logs.corrections)
-    server, edits = concurrently(
-        logs.tables.spark,
-        [
-            lambda: steps.repair_server(logs, corrections),
-            lambda: materialize(steps.staging_edits(logs, corrections)),
-        ],
-    )
-    corrected = _count(edits.where("not purged"))
-    return server | steps.repair_staging(logs, edits) | _log(logs, 2, corrections=corrected)
+def _repair(logs: Logs, first_made_id: int | None) -> Change:
+    is_made = "false" if first_made_id is None else f"id >= {first_made_id}"
+    return steps.repair_server_views(logs, logs[f"{_WORK}paired"], logs[f"{_WORK}status"], is_made)
 
 
-def _count(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr("1L as amount")
+def _summarize(logs: Logs) -> Change:
+    """Bring the item summaries and the staged views in step with the repaired log."""
+    status = logs[f"{_WORK}status"]
+    made = logs.tables.last_written("applied_actions", account_id="bigint", guid="string")
+    added = materialize(steps.blank_summaries(logs, made))
+    staged = repair.repaired_staging(logs["staged_views"], logs[f"{_WORK}paired"], status)
+    staged, seen = observed(staged, corrected="count_if(corrected)")
+    return (
+        steps.repair_item_state(logs, logs["server_views"], status, added)
+        | Change(replace={"staged_views": staged.drop("corrected")})
+        | _counted(2, corrections=lambda: seen.get["corrected"])
+    )
 
 
-def _log(logs: Logs, pass_no: int, **amounts: DataFrame) -> Change:
-    """Append to the run log the sum of each named table of amounts, 0 if it is empty."""
-    zeros = logs.tables.spark.sql(
-        "select explode(:names) as counter, 0L as amount", {"names": list(amounts)}
-    )
-    named = (rows.selectExpr(f"'{counter}'", "amount") for counter, rows in amounts.items())
-    totals = (
-        reduce(DataFrame.union, named, zeros).groupBy("counter").agg(F.sum("amount").alias("total"))
-    )
-    entries = totals.selectExpr("counter", f"{pass_no} as pass_no", "total")
+def _log(logs: Logs, progress: Mapping[str, Position]) -> Change:
+    counters = ((*key.split(), total) for key, total in progress.items() if "counter " in key)
+    rows = ", ".join(f"('{name}', {pass_no}, {total}L)" for _, name, pass_no, total in counters)
+    entries = logs.tables.spark.sql(f"values {rows} as log(counter, pass_no, total)").coalesce(1)
     return Change(append={"run_log": steps.stamp_rows(entries, logs, "run_time")})

@@ -165,10 +165,23 @@ def backfill_views(actions: DataFrame, used_ids: DataFrame) -> DataFrame:
     )
 
 
-def blank_item_state(views: DataFrame, item_state: DataFrame) -> DataFrame:
+def blank_item_state(views: DataFrame, item_state: DataFrame, deleted: DataFrame) -> DataFrame:
     """A summary row with count 0 for each account and guid of ``views`` that has none yet."""
     key = ["account_id", "guid"]
-    lacking = views.select(key).distinct().join(item_state.select(key).distinct(), key, "left_anti")
-    return with_fresh_ids(lacking, item_state, "account_id", ["guid"]).selectExpr(
+    lacking = views.select(key).distinct().join(item_state, key, "left_anti")
+    used_ids = item_state.select("id").union(deleted.select("id"))
+    return with_fresh_ids(lacking, used_ids, "account_id", ["guid"]).selectExpr(
         "id", *key, "0L as view_count", "cast(null as timestamp_ntz) as last_viewed_at"
     )
+
+
+def unconfirmed_backfills(applied: DataFrame, staged: DataFrame, views: DataFrame) -> DataFrame:
+    """The ``view_id`` of each made view that the servers' log does not hold as it was staged."""
+    same = ["id", "struct(account_id, guid, viewed_at) as watch"]
+    made = applied.where("view_id is not null").selectExpr("view_id as id")
+    held = (
+        staged.join(made, "id", "left_semi")
+        .selectExpr(same)
+        .join(views.selectExpr(same), ["id", "watch"])
+    )
+    return made.join(held, "id", "left_anti").toDF("view_id")

@@ -94,6 +94,10 @@ class Logs:
     def corrections(self) -> DataFrame:
         return repair.time_corrections(self.ledger, self.views, self.plays)
 
+    @cached_property
+    def paired(self) -> DataFrame:
+        return repair.paired_views(self.ledger, self.views, self.plays)
+
     def open_entries(self) -> DataFrame:
         """The views and plays that are still free to pair."""
         return pairing.open_entries(self.unpaired_views, linking.history_keys(self.unpaired_plays))

@@ -81,16 +81,10 @@ def cautious_pairs(entries: DataFrame, tolerance: int) -> DataFrame:
     return _match(entries, []).where(f"abs(time_diff) <= {tolerance}")
 
 
-def count_inexact_candidates(entries: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Per link, the ``amount`` of candidates that the exact pairs leave open: views times plays."""
-    taken = pairs.where("time_diff = 0").selectExpr(
-        "stack(2, true, view_id, false, history_id) as (is_view, id)"
-    )
-    return (
-        entries.join(taken, ["is_view", "id"], "left_anti")
-        .groupBy("account_id", *_LANE)
-        .agg(F.expr("count_if(is_view) * count_if(not is_view) as amount"))
-    )
+def candidates_per_link(entries: DataFrame) -> DataFrame:
+    """For each link, its ``amount`` of candidates: views times plays."""
+    amount = F.expr("count_if(is_view) * count_if(not is_view) as amount")
+    return entries.groupBy("account_id", *_LANE).agg(amount)
 
 
 def faulty_pairs(

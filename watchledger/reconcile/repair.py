@@ -6,13 +6,14 @@ The wide log is then rewritten in one pass, without a shuffle when the edits are
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchledger.functions import times
 from watchledger.operators.skew import lookup
 from watchledger.reconcile.linking import TIME_DIFF, links_to_play
 from watchledger.reconcile.staging import in_sections
+from watchledger.scratch import materialize, observed
 from watchledger.settings import Settings
 
 ITEM = ["account_id", "guid"]
@@ -20,9 +21,10 @@ ITEM = ["account_id", "guid"]
 
 def account_status(accounts: DataFrame, sessions: DataFrame) -> DataFrame:
     """Each listed account's ``server_id``, ``synced`` and ``busy``: any session busies a server."""
-    in_use = sessions.selectExpr("server_id", "true as in_use").distinct()
-    return lookup(accounts, in_use, ["server_id"]).selectExpr(
-        "account_id", "server_id", "sync_enabled = 1 as synced", "in_use is not null as busy"
+    in_use = sessions.selectExpr("server_id as in_use")
+    busy = in_use.where(F.col("in_use") == F.col("server_id").outer()).exists()
+    return accounts.select(
+        "account_id", "server_id", F.expr("sync_enabled = 1 as synced"), busy.alias("busy")
     )
 
 
@@ -55,55 +57,60 @@ def format_times(corrections: DataFrame) -> DataFrame:
     )
 
 
-def _edits(
-    views: DataFrame,
-    ledger: DataFrame,
-    corrections: DataFrame,
-    status: DataFrame,
-    purgeable: Column,
+def paired_views(ledger: DataFrame, views: DataFrame, plays: DataFrame) -> DataFrame:
+    """The ``id`` of each paired view, with ``corrected_at`` if it is among the time corrections."""
+    corrects = f"account_id = view_account and {links_to_play('link')} and history_at != viewed_at"
+    views = views.selectExpr("view_id", "account_id as view_account", "link", "viewed_at")
+    return (
+        ledger.select("view_id", "history_id")
+        .join(views, "view_id", "left")
+        .join(plays, "history_id", "left")
+        .selectExpr("view_id as id", f"if({corrects}, history_at, null) as corrected_at")
+    )
+
+
+def server_edits(
+    views: DataFrame, paired: DataFrame, status: DataFrame, settings: Settings
 ) -> DataFrame:
+    """Paired views get the tracker's time; unpaired managed ones go, whatever their type."""
     return (
-        views.join(ledger.selectExpr("view_id as id", "true as paired"), "id", "left")
-        .join(corrections.selectExpr("view_id as id", "history_at as corrected_at"), "id", "left")
+        views.join(paired.selectExpr("*", "true as paired"), "id", "left")
         .where("paired is null or corrected_at is not null and not corrected_at <=> viewed_at")
         .join(status, "account_id", "left")
-        .where(F.col("paired") | purgeable)
+        .where(F.col("paired") | F.col("synced") & in_sections(settings))
         .selectExpr("id", "server_id", "busy", "paired is null as purged", "corrected_at")
     )
 
 
-def server_edits(
-    views: DataFrame,
-    ledger: DataFrame,
-    corrections: DataFrame,
-    status: DataFrame,
-    settings: Settings,
-) -> DataFrame:
-    """Paired views get the tracker's time; unpaired managed ones go, whatever their type."""
-    return _edits(views, ledger, corrections, status, F.col("synced") & in_sections(settings))
+def repaired_staging(staged: DataFrame, paired: DataFrame, status: DataFrame) -> DataFrame:
+    """The staged views that a repair leaves, with ``corrected`` set on those that it moved."""
+    return (
+        staged.join(paired.selectExpr("*", "true as paired"), "id", "left")
+        .join(status.where("busy").select("account_id", "busy"), "account_id", "left")
+        .where("paired or busy")
+        .withColumn("corrected", F.expr("busy is null and corrected_at is not null"))
+        .withColumn("viewed_at", F.expr("if(corrected, corrected_at, viewed_at)"))
+        .select(*staged.columns, "corrected")
+    )
 
 
-def staged_edits(
-    staged: DataFrame, ledger: DataFrame, corrections: DataFrame, status: DataFrame
-) -> DataFrame:
-    """Paired views get the tracker's time; every unpaired one goes."""
-    return _edits(staged, ledger, corrections, status, F.lit(True))
+def with_edits(views: DataFrame, edits: DataFrame) -> DataFrame:
+    """Add ``_purged`` and ``_corrected``, which are both null for a view without an edit."""
+    marks = edits.selectExpr("id", "purged as _purged", "corrected_at as _corrected")
+    return views.join(marks, "id", "left").select(*views.columns, "_purged", "_corrected")
 
 
-def apply_edits(views: DataFrame, edits: DataFrame) -> DataFrame:
+def apply_edits(marked: DataFrame) -> DataFrame:
     """The log after its corrections and purges. All other columns pass through."""
     return (
-        views.join(
-            edits.selectExpr("id", "purged as _purged", "corrected_at as _corrected"), "id", "left"
-        )
-        .where("_purged is not true")
+        marked.where("_purged is not true")
         .withColumn("viewed_at", F.coalesce("_corrected", "viewed_at"))
-        .select(views.columns)
+        .drop("_purged", "_corrected")
     )
 
 
-def purged_views(views: DataFrame, edits: DataFrame) -> DataFrame:
-    return views.join(edits.where("purged"), "id", "left_semi").select(views.columns)
+def purged_views(marked: DataFrame) -> DataFrame:
+    return marked.where("_purged").drop("_purged", "_corrected")
 
 
 def summarize_views(views: DataFrame) -> DataFrame:
@@ -113,33 +120,36 @@ def summarize_views(views: DataFrame) -> DataFrame:
     )
 
 
-def _with_possible_view(state: DataFrame, summaries: DataFrame) -> DataFrame:
+def _with_possible_view(state: DataFrame, summaries: DataFrame, unknown: dict) -> DataFrame:
     """Add ``may_have_view``, which takes a null account or guid to be possibly any.
 
     A null-tolerant join would be a nested loop, so each way of being unknown is looked up alone.
     """
     per_account = summaries.groupBy("account_id").agg(F.expr("bool_or(guid is null) as any_guid"))
-    ownerless = summaries.where("account_id is null")
-    # Null if no view lacks its account; true if one lacks its guid as well.
-    ownerless_any_guid = ownerless.selectExpr("bool_or(guid is null)").scalar()
-    possible = """actual_count is not null or any_guid or any_account or ownerless_any_guid
-        or guid is null and coalesce(any_guid, ownerless_any_guid) is not null"""
-    return (
-        lookup(state, per_account, ["account_id"])
-        .join(ownerless.selectExpr("guid", "true as any_account"), "guid", "left")
-        .withColumn("ownerless_any_guid", ownerless_any_guid)
-        .withColumn("may_have_view", F.expr(f"coalesce({possible}, false)"))
-    )
+    state = lookup(state, per_account, ["account_id"])
+    possible = "actual_count is not null or any_guid or guid is null and any_guid is not null"
+    if unknown["account"]:
+        ownerless = summaries.where("account_id is null").selectExpr("guid", "true as any_account")
+        state = state.join(ownerless, "guid", "left")
+        possible += f" or any_account or guid is null or {unknown['both']}"
+    return state.withColumn("may_have_view", F.expr(f"coalesce({possible}, false)"))
 
 
 def refresh_item_state(item_state: DataFrame, views: DataFrame, status: DataFrame) -> DataFrame:
     """Every summary row as a repair leaves it, with ``is_orphan`` set on those that it deletes.
 
+    ``old_view_count`` and ``old_last_viewed_at`` keep what the row said before.
+
     Orphans and the rows of busy accounts keep their values. Elsewhere the last-viewed time follows
     the log. So does the count, except that it is never reset for lack of views, and that a null
     count is filled in only where a twin row of the same item holds a wrong one.
     """
-    summaries = summarize_views(views)
+    summaries, unknown = observed(
+        summarize_views(views),
+        account="count_if(account_id is null) > 0",
+        both="count_if(account_id is null and guid is null) > 0",
+    )
+    summaries = materialize(summaries)
     stored_counts = item_state.groupBy(ITEM).agg(
         F.expr("min(view_count) as lowest_count"), F.expr("max(view_count) as highest_count")
     )
@@ -151,14 +161,16 @@ def refresh_item_state(item_state: DataFrame, views: DataFrame, status: DataFram
     )
     refreshed = "busy is not true and not is_orphan"
     return (
-        _with_possible_view(lookup(item_state, facts, ITEM), summaries)
+        _with_possible_view(lookup(item_state, facts, ITEM), summaries, unknown.get)
         .join(status.select("account_id", "synced", "busy"), "account_id", "left")
         .withColumn("is_orphan", F.expr("(synced and not busy and not may_have_view) is true"))
         .withColumns(
             {
+                "old_view_count": F.col("view_count"),
+                "old_last_viewed_at": F.col("last_viewed_at"),
                 "view_count": F.expr(f"if({refreshed} and count_stale, actual_count, view_count)"),
                 "last_viewed_at": F.expr(f"if({refreshed}, actual_last, last_viewed_at)"),
             }
         )
-        .select(*item_state.columns, "is_orphan")
+        .select(*item_state.columns, "is_orphan", "old_view_count", "old_last_viewed_at")
     )

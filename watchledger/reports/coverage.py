@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchledger.functions import guids
-from watchledger.operators.skew import reusable
+from watchledger.plans.preview import after_staging_and_pairing
 from watchledger.reconcile import backfill, linking, staging
 from watchledger.reconcile.logs import Logs
-from watchledger.scratch import materialize
 from watchledger.settings import DEFAULTS, Settings
 
 
@@ -20,19 +19,11 @@ def missing_plays(spark: SparkSession, location: str, settings: Settings = DEFAU
     )
 
 
-def _after_staging_and_pairing(logs: Logs) -> Logs:
-    """The logs as the first half of a run would leave them."""
-    needed = ["id", "account_id", "guid", "viewed_at"]
-    added = reusable(logs.unstaged_views.select(needed))
-    logs = logs.supposing(staged_views=logs["staged_views"].select(needed).union(added))
-    return logs.with_pairs(materialize(logs.new_pairs()))
-
-
 def unpaired_view_reasons(
     spark: SparkSession, location: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """For every view that a repair would delete after staging and pairing, why it found no play."""
-    logs = _after_staging_and_pairing(Logs.open(spark, location, settings))
+    logs = after_staging_and_pairing(Logs.open(spark, location, settings))
     reason = f"""case
         when not {guids.has_known_agent('link')} then 'unknown_agent'
         when not has_play then 'no_play'
@@ -53,7 +44,7 @@ def unpaired_play_reasons(
     spark: SparkSession, location: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """For every play without a view after staging and pairing, 'backfill' or the reason against."""
-    logs = _after_staging_and_pairing(Logs.open(spark, location, settings))
+    logs = after_staging_and_pairing(Logs.open(spark, location, settings))
     plays = backfill.lookup_tokens(logs.unpaired_plays)
     plays = backfill.with_library_flag(plays, backfill.scan_catalog(logs["library_items"]))
     plays = backfill.with_ignore_cause(plays, logs["ignored_shows"])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from watchledger.functions import times
 from watchledger.operators.keyed import last_per_key
 from watchledger.operators.skew import lookup
+from watchledger.plans.preview import after_loading, after_staging_and_pairing
 from watchledger.reconcile import history, linking, staging
 from watchledger.reconcile.logs import Logs
 from watchledger.scratch import materialize
@@ -175,12 +176,13 @@ def plan_page_refetch(
 
 
 def unsafe_purges(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The unpaired views that a repair would delete although their history never landed whole.
+    """The views that a run would delete although their history never landed whole.
 
-    One row per account and kind without a complete download. Such a view may lack its play only
-    because the page with that play was not fetched.
+    One row per account and kind without a complete download, counting the views that are still
+    unpaired after loading and pairing. Such a view may lack its play only because the page with
+    that play was not fetched. No store is needed, so this can precede a first run.
     """
-    logs = Logs.open(spark, location, settings)
+    logs = after_staging_and_pairing(after_loading(Logs.open(spark, location, settings)))
     landed = (
         summarize_downloads(logs["history_pages"])
         .groupBy(_OWNER)

@@ -75,7 +75,7 @@ def deferred_repairs(
     busy = logs.status.where("busy")
     views = logs["server_views"].join(busy, "account_id", "left_semi")
     waiting = (
-        repair.server_edits(views, logs.ledger, logs.corrections, busy, settings)
+        repair.server_edits(views, logs.paired, busy, settings)
         .groupBy("server_id")
         .agg(
             F.expr("count_if(not purged) as corrections_waiting"),

@@ -48,7 +48,7 @@ STORE_TABLES = {
     "pair_ledger": "view_id bigint, history_id bigint, account_id bigint, date_added timestamp_ntz",
 }
 
-# Queued mark-watched actions, and the view that each one became.
+# Queued mark-watched actions, and the view that each one became; null once that is released.
 BACKFILL_TABLES = {
     "outbox": (
         "item_id bigint, history_id bigint, account_id bigint, guid string, "
@@ -57,17 +57,24 @@ BACKFILL_TABLES = {
     "applied_actions": "item_id bigint, history_id bigint, marked_at timestamp_ntz, view_id bigint",
 }
 
+# The rows that repairs removed from the servers' tables.
+DELETED_TABLES = {
+    "deleted_views": f"{VIEWS}, deleted_at timestamp_ntz",
+    "deleted_item_state": f"{SERVER_TABLES['item_state']}, deleted_at timestamp_ntz",
+}
+
 TABLES = {
     "history_pages": PAGES,
     "events": EVENTS,
     **SERVER_TABLES,
     **STORE_TABLES,
     **BACKFILL_TABLES,
+    **DELETED_TABLES,
 }
 
 # Tables that count as empty while they do not exist. Any other missing table is an error:
 # a missing ledger or session table taken for an empty one would get views deleted.
-OPTIONAL_TABLES = frozenset({"ignored_shows", *BACKFILL_TABLES})
+OPTIONAL_TABLES = frozenset({"ignored_shows", *BACKFILL_TABLES, *DELETED_TABLES})
 
 HISTORY_TABLES = {"movies": "history_movies", "episodes": "history_episodes"}
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from watchledger.files import Folder
 from watchledger.operators.keyed import absent_from
 from watchledger.scratch import concurrently, materialize
-from watchledger.sources.tables import FORMAT_OPTIONS, TableFiles, Tables, as_ddl
+from watchledger.sources.tables import TableFiles, Tables, as_ddl
 
 # A glob pattern for the folders that commits write: TABLE/VERSION-RANDOM.
 DATA_FOLDERS = "[a-z]*/[0-9]*-*"
@@ -43,14 +43,15 @@ class Change:
         replace: The whole new content, by table.
         adopt: Existing files that become a table without being copied.
         upsert_keys: For tables in ``append`` whose rows take the place of stored ones, the key.
-        progress: How far each named job has come once this commit is published.
+        progress: How far each named job has come once this commit is published. A function is
+            called after the rows are written, so it can tell what was observed on the way.
     """
 
     append: Mapping[str, DataFrame] = field(default_factory=dict)
     replace: Mapping[str, DataFrame] = field(default_factory=dict)
     adopt: Mapping[str, TableFiles] = field(default_factory=dict)
     upsert_keys: Mapping[str, list[str]] = field(default_factory=dict)
-    progress: Mapping[str, Position] = field(default_factory=dict)
+    progress: Mapping[str, Position | Callable[[], Position]] = field(default_factory=dict)
 
     def __or__(self, other: Change) -> Change:
         mine, theirs = {*self.replace, *self.adopt}, {*other.replace, *other.adopt}
@@ -71,16 +72,9 @@ class Change:
 class Store:
     """The store under ``root``, as of its newest commit or of an earlier ``version``."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        file_format: str = "parquet",
-        version: int | None = None,
-    ):
+    def __init__(self, spark: SparkSession, root: str, version: int | None = None):
         self.spark = spark
         self.root = Folder(spark, root).uri()
-        self._format = file_format
         self._manifests = Folder(spark, f"{self.root}/{_MANIFESTS}")
         name = _manifest_name(version) if version else self._manifests.last_name("*.json")
         manifest = json.loads(self._manifests.read_text(name)) if name else {}
@@ -106,7 +100,8 @@ class Store:
             files[name] = replace(
                 written, upsert_key=change.upsert_keys.get(name, written.upsert_key)
             )
-        self._publish(files, {**self.progress, **change.progress})
+        reached = {job: at() if callable(at) else at for job, at in change.progress.items()}
+        self._publish(files, self.progress | reached)
         return self.tables
 
     def _check_types(self, name: str, rows: DataFrame) -> None:
@@ -118,8 +113,8 @@ class Store:
 
     def _write(self, name: str, rows: DataFrame) -> TableFiles:
         path = f"{self.root}/{name}/{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
-        rows.write.save(path, self._format, **FORMAT_OPTIONS[self._format])
-        return TableFiles(as_ddl(dict(rows.dtypes)), [path], self._format)
+        rows.write.parquet(path)
+        return TableFiles(as_ddl(dict(rows.dtypes)), [path])
 
     def _publish(self, files: dict[str, TableFiles], progress: dict[str, Position]) -> None:
         version = self.version + 1

@@ -13,8 +13,6 @@ from watchledger import schemas
 from watchledger.files import Folder
 from watchledger.operators.keyed import absent_from, last_per_key
 
-FORMAT_OPTIONS = {"parquet": {}, "csv": {"header": "true"}}
-
 
 @dataclass(frozen=True)
 class TableFiles:
@@ -58,7 +56,7 @@ class TableFiles:
         return self._load(spark, self.paths)
 
     def _load(self, spark: SparkSession, paths: str | list[str]) -> DataFrame:
-        return spark.read.load(paths, self.format, self.schema, **FORMAT_OPTIONS[self.format])
+        return spark.read.load(paths, self.format, self.schema)
 
     def _overlay(self, base: DataFrame, layers: list[DataFrame]) -> DataFrame:
         numbered = (rows.selectExpr("*", f"{place} as _layer") for place, rows in enumerate(layers))
