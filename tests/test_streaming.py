@@ -1,8 +1,12 @@
 """Streams give the batch result whatever the order of arrival, and survive a lost commit."""
 
+from datetime import datetime
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from tests.helpers import assert_same_rows, connect, values
+from tests.helpers import assert_same_rows, connect, movie, page, values, view, write_tables
+from watchledger import schemas
 from watchledger.jobs.output import working_store
 from watchledger.plain_sql import plain_sql
 from watchledger.settings import Settings
@@ -55,11 +59,12 @@ def test_staging(spark, awkward, tmp_path, feed, expected):
     assert_same_rows(tables.appended_since(before, "staged_views"), expected("stream_stage_views"))
 
 
-def test_item_summaries(feed, expected):
+def test_item_summaries(feed, expected, tmp_path):
     assert_same_rows(
         feed(start_item_summaries, "server_views")["item_summaries"],
         expected("stream_item_summaries"),
     )
+    assert list(tmp_path.rglob("*.changelog")), "the state is not in RocksDB"
 
 
 def test_download_health(feed, expected):
@@ -85,6 +90,68 @@ def test_confirmations(feed, expected):
     assert_same_rows(
         tables["confirmed_views"], wanted.filter("confirmed").select("* EXCLUDE (confirmed)")
     )
-    assert values(tables["unconfirmed_views"], "view_id") == values(
+    assert values(tables["view_verdicts"].where("not confirmed"), "view_id") == values(
         wanted.filter("NOT confirmed"), "view_id"
     )
+
+
+def shuffled_rows(node):
+    """The number of rows that an executed plan sent through shuffles."""
+    if node.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_rows(node.executedPlan())
+    if node.nodeName().endswith("QueryStage"):
+        return shuffled_rows(node.plan())
+    written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+    below = sum(shuffled_rows(children.apply(n)) for n in range(children.size()))
+    return below + (written.get().value() if written.isDefined() else 0)
+
+
+PAST = range(1, 2000)
+
+
+@pytest.mark.parametrize(
+    ("start", "past", "batch"),
+    [
+        (start_staging, {"server_views": [view(n) for n in PAST]}, view(0)),
+        (
+            start_ingest,
+            {"history_pages": [page(1, [{"id": n} for n in PAST])]},
+            page(2, [{"id": 7}], fetched_at=datetime(2024, 1, 1)),
+        ),
+        (
+            start_confirmations,
+            {
+                "staged_views": [view(n, n * 50_000) for n in PAST],
+                "history_movies": [movie(n, n * 50_000 + 9_000) for n in PAST],
+                "history_episodes": [],
+            },
+            view(0, 59_000),
+        ),
+    ],
+    ids=["staging", "ingest", "confirmations"],
+)
+def test_one_row_neither_rewrites_nor_shuffles_the_past(
+    spark, awkward, tmp_path, monkeypatch, start, past, batch
+):
+    settings = Settings(output=str(tmp_path / "store"))
+    if start is start_staging:
+        working_store(spark, awkward, settings)
+
+    def deliver(folder, tables):
+        write_tables(tmp_path / "in" / folder, **tables)
+        streams = (
+            spark.readStream.schema(schemas.TABLES[name]).parquet(f"{tmp_path}/in/*/{name}.parquet")
+            for name in past
+        )
+        start(*streams, Store(spark, settings.output)).awaitTermination()
+
+    deliver("past", past)
+    moved, create_writer = [], DataFrameWriter.__init__
+
+    def record(writer, rows):
+        moved.append(len(rows.collect()) + shuffled_rows(rows._jdf.queryExecution().executedPlan()))
+        create_writer(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record)
+    deliver("batch", {next(iter(past)): [batch]})
+    assert 0 < sum(moved) < 30

@@ -34,6 +34,17 @@ def absent_from(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataF
     return rows.join(stored, list(key), "left_anti").select(rows.columns)
 
 
+def narrowed_to(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose key is in a batch, which is read twice.
+
+    Files outside the batch's range of keys are skipped, and a small batch is broadcast to the
+    others, so the stored table is not shuffled.
+    """
+    lowest, highest = batch.selectExpr(f"min({key})", f"max({key})").first()
+    in_range = stored.where(F.col(key).between(lowest, highest))
+    return in_range.join(batch.select(key), key, "left_semi")
+
+
 def diff_rows(old: DataFrame, new: DataFrame, key: str, deletes: bool = True) -> DataFrame:
     """One row for each key whose row differs between two versions of a table.
 

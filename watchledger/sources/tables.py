@@ -104,6 +104,10 @@ class Tables:
         found = dict(self.spark.read.load(table.paths[0], table.format).dtypes)
         return replace(table, schema=as_ddl(found | table.types())).read(self.spark)
 
+    def every_version(self, name: str) -> DataFrame:
+        """A table's rows and those that upserts have overwritten: a plain scan of its files."""
+        return replace(self.files[name], upsert_key=[]).read(self.spark)
+
     def last_written(self, name: str, **notes: str) -> DataFrame:
         """The rows that the latest append to a table, or replacement of it, wrote.
 

@@ -1,8 +1,9 @@
 """Confirming views as the tracker's plays come in, whichever of the two arrives first.
 
 Either side may be years late, so nothing seen can ever be forgotten. The past is therefore kept
-as a Parquet table rather than as join state: a batch is joined with a scan of it, and the views
-that nothing has confirmed can be listed at any time instead of only after a watermark.
+as a Parquet table, in order of days, rather than as join state. A batch reads the days around its
+own and writes only the verdicts that it changes, and the views that nothing has confirmed can be
+listed at any time instead of only after a watermark.
 """
 
 from __future__ import annotations
@@ -10,37 +11,52 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from watchledger.functions import times
 from watchledger.jobs.output import output_store
-from watchledger.operators.keyed import absent_from
 from watchledger.operators.skew import spread_join
 from watchledger.reconcile import linking
 from watchledger.scratch import materialize
 from watchledger.settings import DEFAULTS, Settings
-from watchledger.sources.store import Change, Store, open_tables
+from watchledger.sources.store import Change, Store, open_tables, upsert
 from watchledger.sources.tables import Tables
 from watchledger.streaming.runner import WATCHES_RESUME_AT, deliveries, start_commits
 
 _VIEW = ["view_id", "account_id", "viewed_at"]
+_LINK = ["account_id", "link"]
+_AT = times.epoch_seconds("coalesce(viewed_at, history_at)")
+_DAY = 86400
+
+# A batch that touches more days than this is compared with all of the past.
+_MOST_LISTED_DAYS = 1000
+
+
+def _within_reach(seen: DataFrame, arrived: DataFrame, tolerance: int) -> DataFrame:
+    """The earlier watches that share their link and day, give or take, with an arrived one."""
+    days = f"sequence(floor(({_AT} - {tolerance}) / {_DAY}), floor(({_AT} + {tolerance}) / {_DAY}))"
+    wanted = arrived.selectExpr(*_LINK, f"explode({days}) as day")
+    listed = wanted.select("day").distinct().take(_MOST_LISTED_DAYS + 1)
+    if len(listed) <= _MOST_LISTED_DAYS:
+        seen = seen.where(F.col("day").isin([row.day for row in listed]))
+    return materialize(seen.join(wanted, [*_LINK, "day"], "left_semi").select(seen.columns))
 
 
 def _confirmations(views_from: DataFrame, plays_from: DataFrame, tolerance: int) -> DataFrame:
     """Every view and play of one account and link that lie within the tolerance of each other."""
-    link = ["account_id", "link"]
     views = views_from.where("view_id is not null").selectExpr(
-        *link,
+        *_LINK,
         "view_id",
         "viewed_at",
         f"{times.slot_of(times.epoch_seconds('viewed_at'), tolerance)} as slot",
     )
     slots = times.slots_around(times.epoch_seconds("history_at"), tolerance)
     plays = plays_from.where("history_id is not null").selectExpr(
-        *link, "history_id", "history_at", f"explode({slots}) as slot"
+        *_LINK, "history_id", "history_at", f"explode({slots}) as slot"
     )
     return (
-        spread_join(views, plays, [*link, "slot"])
+        spread_join(views, plays, [*_LINK, "slot"])
         .selectExpr("view_id", "history_id", "account_id", "viewed_at", linking.TIME_DIFF)
         .where(f"abs(time_diff) <= {tolerance}")
     )
@@ -55,7 +71,11 @@ def start_confirmations(
     interval: str | None = None,
     tolerance: int = 3600,
 ) -> StreamingQuery:
-    """Keep ``confirmed_views`` and ``unconfirmed_views`` current from the three streams."""
+    """Keep two tables current from the three streams.
+
+    ``confirmed_views`` has each view with every play that confirms it, and ``view_verdicts`` every
+    view with whether it is ``confirmed`` so far.
+    """
     keys = linking.history_keys(linking.union_history(movies, episodes, settings.time_zone))
     watches = (
         linking.parse_guids(views)
@@ -64,25 +84,28 @@ def start_confirmations(
             keys.select("history_id", "account_id", "history_at", "link"), allowMissingColumns=True
         )
         .where("coalesce(viewed_at, history_at) is not null")
+        .selectExpr("*", f"floor({_AT} / {_DAY}) as day")
     )
 
     def plan(tables: Tables, batch: DataFrame) -> Change:
         arrived = materialize(batch)
-        waiting = arrived.where("view_id is not null").select(_VIEW)
         if "watches_seen" in tables:
-            seen = tables["watches_seen"]
-            waiting = waiting.union(tables["unconfirmed_views"])
+            seen = _within_reach(tables["watches_seen"], arrived, tolerance)
             confirmed = _confirmations(arrived, seen.union(arrived), tolerance).union(
                 _confirmations(seen, arrived, tolerance)
             )
         else:
             confirmed = _confirmations(arrived, arrived, tolerance)
         confirmed = materialize(confirmed)
-        waiting = absent_from(waiting, confirmed.select("view_id").distinct(), ["view_id"])
-        return Change(
-            append={"watches_seen": arrived, "confirmed_views": confirmed},
-            replace={"unconfirmed_views": waiting},
+        verdicts = (
+            arrived.where("view_id is not null")
+            .selectExpr(*_VIEW, "false as confirmed")
+            .union(confirmed.selectExpr(*_VIEW, "true"))
+            .groupBy(_VIEW)
+            .agg(F.expr("bool_or(confirmed) as confirmed"))
         )
+        added = {"watches_seen": arrived.sort("day", *_LINK), "confirmed_views": confirmed}
+        return Change(append=added) | upsert(tables, "view_verdicts", verdicts, ["view_id"])
 
     return start_commits(watches, store, "confirmations", plan, interval)
 
@@ -98,8 +121,6 @@ def stream_confirm_views(
     names = ["staged_views", "history_movies", "history_episodes"]
     for streams in deliveries(open_tables(spark, location), names, store, resume_at):
         start_confirmations(*streams.values(), store, settings).awaitTermination()
-    return (
-        store.tables["confirmed_views"]
-        .unionByName(store.tables["unconfirmed_views"], allowMissingColumns=True)
-        .selectExpr("*", "history_id is not null as confirmed")
-    )
+    confirmed = store.tables["confirmed_views"].selectExpr("*", "true as confirmed")
+    unconfirmed = store.tables["view_verdicts"].where("not confirmed")
+    return confirmed.unionByName(unconfirmed, allowMissingColumns=True)

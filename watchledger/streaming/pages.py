@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from watchledger import schemas
 from watchledger.jobs.output import output_store, working_store
 from watchledger.jobs.sync import paired_server_log
-from watchledger.operators.keyed import absent_from
+from watchledger.operators.keyed import narrowed_to
 from watchledger.plans import steps
 from watchledger.plans.sync import SyncRun
 from watchledger.reconcile import history
@@ -46,21 +46,24 @@ def start_ingest(
 
 
 def _merge_earliest(logs: Logs, elements: DataFrame, kind: str) -> Change:
-    """Append the new plays. The table is rewritten only if an earlier fetch has landed late."""
+    """Write the new plays, and over the stored ones those whose earlier fetch has landed late."""
     table = schemas.HISTORY_TABLES[kind]
     plays = steps.stamp_rows(history.earliest_plays(elements, kind), logs)
     if table not in logs.tables:
         return Change(append={table: plays})
-    stored, arrival = logs[table], f"struct({', '.join(history.ARRIVAL)})"
+    arrival = f"struct({', '.join(history.ARRIVAL)})"
+    stored = (
+        narrowed_to(logs.tables.every_version(table), elements.where(F.col("kind") == kind), "id")
+        .groupBy("id")
+        .agg(F.expr(f"min({arrival}) as displaced"))
+    )
     winners = materialize(
-        plays.join(stored.selectExpr("id", f"{arrival} as displaced"), "id", "left").where(
-            f"displaced is null or {arrival} < displaced"
-        )
+        plays.join(stored, "id", "left").where(f"displaced is null or {arrival} < displaced")
     )
     rows = winners.drop("displaced")
     if winners.where("displaced is not null").isEmpty():
         return Change(append={table: rows})
-    return Change(replace={table: absent_from(stored, rows, ["id"]).unionByName(rows)})
+    return upsert(logs.tables, table, rows, ["id"])
 
 
 def start_download_health(

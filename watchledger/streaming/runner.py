@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from watchledger.files import Folder
 from watchledger.functions import times
 from watchledger.scratch import concurrently, scratch_scope
+from watchledger.session import STATE_ON_DISK, configured
 from watchledger.sources.store import Change, Store
 from watchledger.sources.tables import Tables
 
@@ -39,14 +40,17 @@ def start_batches(
     """Start a stream whose checkpoint lies in the store.
 
     With an ``interval`` such as '1 minute' it runs until stopped; without one it ends when it has
-    handled what is there.
+    handled what is there. Its state is kept in RocksDB, unless the session names another store.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
-        rows.writeStream.foreachBatch(handle)
-        .trigger(**trigger)
-        .start(outputMode=output_mode, checkpointLocation=f"{store.root}/_streams/{name}")
-    )
+    spark = rows.sparkSession
+    unset = {key: value for key, value in STATE_ON_DISK.items() if not spark.conf.get(key, None)}
+    with configured(spark, unset):
+        return (
+            rows.writeStream.foreachBatch(handle)
+            .trigger(**trigger)
+            .start(outputMode=output_mode, checkpointLocation=f"{store.root}/_streams/{name}")
+        )
 
 
 def start_commits(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from watchledger.jobs.output import output_store, working_store
+from watchledger.operators.keyed import narrowed_to
 from watchledger.plans import steps
 from watchledger.reconcile import repair
 from watchledger.reconcile.logs import Logs
@@ -23,7 +24,9 @@ def start_staging(
     """Stage in-scope views as they arrive. The store holds the accounts and staged views."""
 
     def plan(tables: Tables, batch: DataFrame) -> Change:
-        return steps.stage_views(Logs(tables, settings).supposing(server_views=batch))
+        known = narrowed_to(tables["staged_views"].select("id"), batch, "id")
+        logs = Logs(tables, settings).supposing(server_views=batch, staged_views=known)
+        return steps.stage_views(logs)
 
     return start_commits(views, store, "staging", plan, interval)
 
