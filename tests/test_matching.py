@@ -48,6 +48,10 @@ def one_lane(left_times, right_times):
     return [(0, 0, 0, at, side, event) for side, times in sides for event, at in enumerate(times)]
 
 
+def shuffled(times):
+    return Random(times[0]).sample(times, len(times))
+
+
 def as_table(entries):
     return pa.table(
         {name: pa.array([e[i] for e in entries], pa.int64()) for i, name in enumerate(COLUMNS)}
@@ -84,6 +88,13 @@ def test_a_sweep_accepts_only_true_pairs_and_some_in_every_group(spark, rows_per
         for owner in range(150)
         for entry in random_entries(rng, 1, 10, rng.choice([2, 6, 200]), rng.choice([1, 2, 5]))
     ]
+    # Alternating sides at nearly equal gaps, with the odd copy and the odd entry in a second lane.
+    for owner in range(150, 300):
+        at, ids = 0, rng.choice([range(16), range(16, 0, -1), rng.sample(range(16), 16)])
+        for place, event in enumerate(ids):
+            at, side = at + rng.choice([0, 1, 2, 2, 2, 2, 2, 3, 4]), place % 2 ^ (rng.random() < 0.1)
+            lanes = {1, rng.choice([0, 1, 1, 1, 1, 1, 1, 2])}
+            entries += [(owner, lane // 2, lane, at, side, event) for lane in lanes]
     rows_per_task(limit)
     found = values(certain_pairs(LAYOUT.entries(*both_logs(spark, entries)), LAYOUT, limit), *PAIR)
     expected = brute_force(entries)
@@ -108,7 +119,10 @@ def sweeps(monkeypatch):
         pytest.param(one_lane([1000] * 300, range(300)), 1, id="backfilled"),
         pytest.param(one_lane(range(0, 3000, 10), range(1, 3001, 10)), 1, id="steady offset"),
         pytest.param(one_lane(range(0, 4000, 10), [1001, 1002, 1003, 3005]), 1, id="few plays"),
-        pytest.param(one_lane(range(0, 500, 10), range(5, 505, 10)), 3, id="equal gaps"),
+        pytest.param(one_lane(range(0, 500, 10), range(5, 505, 10)), 1, id="equal gaps"),
+        pytest.param(one_lane(range(990, 0, -10), range(995, 0, -10)), 1, id="falling ids"),
+        pytest.param(one_lane(*(shuffled(range(s, 400, 2)) for s in (0, 1))), 2, id="shuffled ids"),
+        pytest.param(one_lane(*([n * n for n in range(s, 200, 2)] for s in (8, 9))), 1, id="slowing"),
         pytest.param(one_lane([10] * 60, [0, 20] * 30), 3, id="copies at equal gaps"),
     ],
 )
@@ -120,6 +134,13 @@ def test_a_lane_too_large_for_a_task(spark, rows_per_task, sweeps, entries, most
     assert 1 <= len(sweeps) <= most_sweeps
 
 
+def test_two_long_regular_logs_take_one_sweep(spark, rows_per_task, sweeps):
+    rows_per_task(100)
+    entries = one_lane(range(0, 100_000, 10), range(5, 100_005, 10))
+    found = values(match_nearest(*both_logs(spark, entries), ["owner"]), *PAIR)
+    assert found == [(0, n, n, 5) for n in range(10_000)] and len(sweeps) == 1
+
+
 @pytest.mark.slow
 @pytest.mark.parametrize("moments", [20, 5000])
 def test_entangled_lanes_too_large_for_a_task(spark, rows_per_task, sweeps, moments):

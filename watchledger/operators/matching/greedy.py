@@ -16,11 +16,6 @@ from watchledger.operators.matching.sweep import certain_pairs
 from watchledger.operators.skew import rows_per_task, split_heavy
 from watchledger.scratch import materialize
 
-# Where ties chain the decisions together, sweeps achieve little. Once one leaves this share of
-# its entries, tasks are given a fixed multiple of their usual rows.
-_SLOW_SWEEP_LEAVES = 0.9
-_STRETCH = 8
-
 
 def match_nearest(
     left: DataFrame,
@@ -54,8 +49,7 @@ def match_nearest(
 
 
 def _match_by_sweeps(entries: DataFrame, layout: Layout) -> DataFrame:
-    found, usual_budget = [], rows_per_task(entries.sparkSession)
-    budget = usual_budget
+    found, budget = [], rows_per_task(entries.sparkSession)
     while True:
         light, heavy = split_heavy(entries, layout.by, budget)
         found.append(match_in_tasks(light, layout))
@@ -65,8 +59,6 @@ def _match_by_sweeps(entries: DataFrame, layout: Layout) -> DataFrame:
         found.append(pairs)
         free = heavy.join(layout.events_of(pairs), layout.event_key, "left_anti")
         entries = _in_contested_lanes(free, layout)
-        if entries.count() > _SLOW_SWEEP_LEAVES * heavy.count():
-            budget = _STRETCH * usual_budget
 
 
 def _in_contested_lanes(entries: DataFrame, layout: Layout) -> DataFrame:

@@ -5,6 +5,9 @@ matching works outwards like a zip: the two events next to the border, then the
 and so on. The zip holds for as long as each pair beats every other candidate of both its events,
 whether across the run's other border or in another lane. All those pairs are in the greedy
 matching, and taking them out does not change the matching of the rest.
+
+Where the two sides alternate at equal gaps, as machines' logs do, each pair waits for the one
+before it. Such a *chain* is a path, along which greedy matching takes every other border.
 """
 
 from __future__ import annotations
@@ -24,10 +27,12 @@ def certain_pairs(entries: DataFrame, layout: Layout, budget: int) -> DataFrame:
     No task is given more than ``budget`` entries of a group.
     """
     options = materialize(_with_rivals(_options(entries, layout), layout))
-    pairs = materialize(_zip_borders(options, layout))
+    # Two events that meet in several lanes of one priority are found in each.
+    pairs = _zip_borders(options, layout).union(_follow_chains(options, layout)).distinct()
+    pairs = materialize(pairs)
     if pairs.count() >= budget // 2:
         return pairs
-    # Equal gaps make each decision wait for the one before, which starves the zips.
+    # Stacks of copies at equal gaps can starve both the zips and the chains.
     return materialize(pairs.unionByName(_match_front(options, layout, budget)).distinct())
 
 
@@ -40,8 +45,9 @@ def _order_key(layout: Layout, gap: str, left_id: str, right_id: str) -> str:
 def _options(entries: DataFrame, layout: Layout) -> DataFrame:
     """One row per entry and direction in time in which its lane has an event of the other side.
 
-    ``border`` numbers the nearest border that way, ``depth`` counts the entries that stand closer
-    to it, and ``best`` is the order key of the entry's best candidate across it.
+    ``border`` numbers the nearest border that way by the place of the entry before it, ``depth``
+    counts the entries that stand closer to it, and ``best`` is the order key of the entry's best
+    candidate across it.
     """
     lane = layout.lane_key
     placed = materialize(with_row_number(entries, lane, ["at", "side", "id"], "place"))
@@ -69,7 +75,7 @@ def _options(entries: DataFrame, layout: Layout) -> DataFrame:
     ids = ("if(side = 0, id, other.first_id)", "if(side = 0, other.first_id, id)")
     return (
         placed.join(facing, [*lane, "at", "side"])
-        .selectExpr(*lane, "side", "id", "at", directions)
+        .selectExpr(*lane, "side", "id", "at", "place", directions)
         .where("other is not null")
         .withColumn("best", F.expr(_order_key(layout, "other.at - at", *ids)))
         .drop("other")
@@ -77,11 +83,22 @@ def _options(entries: DataFrame, layout: Layout) -> DataFrame:
 
 
 def _with_rivals(options: DataFrame, layout: Layout) -> DataFrame:
-    """Add ``rival``, the best candidate among the event's other options (two per lane at most)."""
-    window = f"over (partition by {', '.join(layout.event_key)} order by best)"
+    """Add ``rival`` and ``outside_rival``, the event's best other option and best in another lane.
+
+    An event has at most two options in each of its few lanes.
+    """
+    lane = f"struct({', '.join(layout.lane_key)})"
+    event = f"over (partition by {', '.join(layout.event_key)})"
+
+    def best_of(chosen: str) -> str:
+        return f"array_min(filter(options, option -> {chosen})).best"
+
     return options.selectExpr(
-        "*",
-        f"if(row_number() {window} = 1, lead(best) {window}, first(best) {window}) as rival",
+        "*", f"collect_list(struct(best, border, {lane} as lane)) {event} as options"
+    ).selectExpr(
+        "* except (options)",
+        f"{best_of(f'option.lane != {lane} or option.border != border')} as rival",
+        f"{best_of(f'option.lane != {lane}')} as outside_rival",
     )
 
 
@@ -104,8 +121,47 @@ def _zip_borders(options: DataFrame, layout: Layout) -> DataFrame:
         .join(materialize(breaks), border, "left")
         .where("breaks_at is null or depth < breaks_at")
         .select(layout.pair_columns)
-        # Two events that meet in several lanes of one priority are zipped in each.
-        .distinct()
+    )
+
+
+def _follow_chains(options: DataFrame, layout: Layout) -> DataFrame:
+    """The pairs that follow, every other border, from a pair that nothing can beat.
+
+    Suppose that a border's two entries have no better option, except that one of them prefers its
+    other neighbour. If that neighbour pairs across the next border, and what lies beyond that pair
+    is further away, this border's pair is certain too. A scan in each direction finds for every
+    border whether an unbroken chain of such steps leads to a pair that is certain by itself.
+    """
+    entry = "struct(side, id, at, best, (rival >= best) is not false as sure, outside_rival)"
+    borders = materialize(
+        options.where("depth = 0")
+        .groupBy(*layout.lane_key, "border")
+        .agg(
+            F.expr(f"min_by({entry}, place) as early"), F.expr(f"max_by({entry}, place) as late")
+        )
+        .selectExpr("*", "border % 2 as parity", "early.sure and late.sure as certain")
+    )
+    chains = OrderedGroups.of(borders, [*layout.lane_key, "parity"], ["border"]).scan(
+        beyond_early=before("max", "struct(border, early.side, early.at)"),
+        beyond_late=after("min", "struct(border, late.side, late.at)"),
+    )
+
+    def follows(near: str, far: str) -> str:
+        return f"""coalesce(
+            abs(beyond_{near}.border - border) = 2 and beyond_{near}.side = {near}.side
+            and abs(beyond_{near}.at - {near}.at) > late.at - early.at
+            and {far}.sure and ({near}.outside_rival >= {near}.best) is not false, false)"""
+
+    forwards, backwards = follows("early", "late"), follows("late", "early")
+    ends = chains.scan(
+        origin=before("max", f"if(certain or not {forwards}, struct(border, certain), null)"),
+        goal=after("min", f"if(certain or not {backwards}, struct(border, certain), null)"),
+    )
+    return (
+        ends.rows.where(f"{forwards} and origin.certain or {backwards} and goal.certain")
+        .selectExpr("*", "least(early, late) as left", "greatest(early, late) as right")
+        .selectExpr("*", "left.id as left_id", "right.id as right_id", "right.at - left.at as gap")
+        .select(layout.pair_columns)
     )
 
 
