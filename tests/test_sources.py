@@ -8,8 +8,9 @@ from itertools import product
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.helpers import assert_same_rows, records, view, write_tables
+from tests.helpers import assert_same_rows, records, values, view, write_tables
 from watchledger import schemas
+from watchledger.cli import main
 from watchledger.jobs.setup import control_totals, import_view_text_dump, land_database_tables
 from watchledger.settings import Settings
 from watchledger.sources.databases import JdbcTable, SqliteTable
@@ -72,4 +73,33 @@ def test_jdbc_tables_are_read_in_ranges(spark, awkward, tmp_path):
     source = JdbcTable(url, "pairs", key='"view_id"', readers=3, renamed={"history_id": "play"})
     rows = source.read(spark, schemas.TABLES["pair_ledger"])
     assert rows.selectExpr("spark_partition_id()").distinct().count() == 3
-    assert_same_rows(rows, ledger)
+    assert_same_rows(rows, ledger.selectExpr("*", "string(null) as unreadable"))
+
+
+def summaries_file(path, *rows):
+    with closing(sqlite3.connect(path)) as database, database:
+        database.execute("pragma journal_mode = wal")
+        database.execute("create table settings (id, account_id, guid, views, last_viewed_at)")
+        database.executemany("insert into settings values (?, 1, 'g', 1, ?)", rows)
+
+
+def test_dirty_rows_are_set_aside_and_clashing_ids_refused(spark, tmp_path):
+    store = str(tmp_path / "store")
+    command = ["land-database", f"{tmp_path}/*.db", store]
+    command += ["--tables", "item_state=settings", "--columns", "view_count=views"]
+    summaries_file(tmp_path / "a.db", (1, "2024-01-01 00:00:00"), (2, ""), (3, None))
+    main(command)
+    summaries_file(tmp_path / "b.db", (1, None))
+    with pytest.raises(ValueError, match="item_state has id 1 more than once"):
+        main(command)
+    tables = open_tables(spark, store)
+    assert values(tables["item_state"], "id") == [1, 3]
+    assert ['"id":"2"' in row for row in values(tables["rejected_rows"], "row")] == [True]
+
+
+def test_sqlite_files_that_only_spark_can_open(spark, tmp_path):
+    summaries_file(tmp_path / "a.db", (1, None), (5, None))
+    link = f"fs.viewfs.mounttable.{tmp_path.name.replace('_', '')}.link./files"
+    spark._jsc.hadoopConfiguration().set(link, tmp_path.as_uri())
+    source = SqliteTable(f"viewfs://{link.split('.')[3]}/files/*.db", "settings")
+    assert values(source.read(spark, "id bigint"), "id") == [1, 5]

@@ -10,6 +10,7 @@ from zoneinfo import ZoneInfo
 
 from watchledger.functions import times
 from watchledger.jobs.repair import reinstate_views
+from watchledger.jobs.setup import land_database_tables
 from watchledger.plans import handover, maintenance
 from watchledger.plans.setup import open_store
 from watchledger.plans.sync import Locations, reconcile
@@ -17,6 +18,7 @@ from watchledger.registry import entry_points
 from watchledger.scratch import scratch_scope
 from watchledger.session import build_session
 from watchledger.settings import DEFAULTS, Settings
+from watchledger.sources.databases import JdbcTable, SqliteTable
 from watchledger.sources.pages import land_raw_pages
 from watchledger.sources.store import Store, open_tables
 
@@ -72,6 +74,21 @@ def _land(options: argparse.Namespace) -> None:
     land_raw_pages(build_session(), options.source, options.target)
 
 
+def _land_database(options: argparse.Namespace) -> None:
+    """Copy tables into a store from SQLite files or from a database with a jdbc: address."""
+    kind = JdbcTable if options.source.startswith("jdbc:") else SqliteTable
+    sources = {
+        name: kind(options.source, theirs, renamed=dict(options.columns))
+        for name, theirs in options.tables
+    }
+    land_database_tables(build_session(), sources, Settings(output=options.target)).show()
+
+
+def _ours_and_theirs(text: str) -> tuple[str, str]:
+    ours, _, theirs = text.partition("=")
+    return ours, theirs or ours
+
+
 def _copy_server(options: argparse.Namespace) -> None:
     """Copy the servers' log and summaries into a store: to back them up, or to restore them."""
     spark = build_session()
@@ -149,6 +166,13 @@ def _parser() -> argparse.ArgumentParser:
         transfer.add_argument("source")
         transfer.add_argument("target")
 
+    database = add("land-database", _land_database)
+    database.add_argument("source")
+    database.add_argument("target")
+    names = {"type": _ours_and_theirs, "nargs": "+", "metavar": "NAME[=THEIRS]"}
+    database.add_argument("--tables", required=True, **names)
+    database.add_argument("--columns", default=[], help="columns with other names there", **names)
+
     compact = add("compact", _compact)
     compact.add_argument("store")
     compact.add_argument("--max-folders", type=int, default=16)

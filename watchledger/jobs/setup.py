@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +14,7 @@ from watchledger.jobs.output import output_root, output_store, publish
 from watchledger.plans.setup import CANDIDATE_VIEW, CatalogStore
 from watchledger.reconcile.linking import count_candidates
 from watchledger.reconcile.logs import Logs
-from watchledger.scratch import scratch_path, scratch_scope
+from watchledger.scratch import concurrently, materialize, scratch_path, scratch_scope
 from watchledger.settings import DEFAULTS, Settings
 from watchledger.sources.databases import DatabaseTable
 from watchledger.sources.store import Change, open_tables
@@ -69,10 +70,22 @@ def land_database_tables(
     """Read tables from their databases in parallel and publish them together.
 
     Returns control totals for each landed table: its size, the range of its key, and a checksum
-    of all its values that does not depend on their order.
+    of all its values that does not depend on their order. A row with a value that does not fit its
+    column goes to ``rejected_rows``. If a key occurs twice, as when several servers each count
+    from 1, nothing is published: a run would take the two rows for one.
     """
-    scans = {name: source.read(spark, schemas.TABLES[name]) for name, source in sources.items()}
-    landed = output_store(spark, settings).commit(Change(replace=scans))
+
+    def land(name: str) -> Change:
+        rows = materialize(sources[name].read(spark, schemas.TABLES[name]))
+        readable, key = rows.where("unreadable is null").drop("unreadable"), rows.columns[0]
+        if clash := readable.groupBy(key).count().where("count > 1").first():
+            raise ValueError(f"{name} has {key} {clash[key]} more than once")
+        rejected = rows.selectExpr(f"'{name}' as table_name", "unreadable as row").dropna()
+        return Change(replace={name: readable}, append={"rejected_rows": rejected})
+
+    with scratch_scope(spark):
+        changes = concurrently(spark, (partial(land, name) for name in sources))
+        landed = output_store(spark, settings).commit(reduce(or_, changes))
     return reduce(DataFrame.union, (control_totals(landed[name], name) for name in sources))
 
 

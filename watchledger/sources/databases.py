@@ -2,57 +2,76 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from watchledger.files import Folder
 
-class DatabaseTable(Protocol):
-    def read(self, spark: SparkSession, schema: str) -> DataFrame: ...
+
+class DatabaseTable(ABC):
+    """A table in a database. ``renamed`` maps a declared column to its name there."""
+
+    renamed: Mapping[str, str]
+
+    @abstractmethod
+    def scan(self, spark: SparkSession, columns: list[str]) -> DataFrame:
+        """The named columns, in whatever types the database gives them."""
+
+    def read(self, spark: SparkSession, schema: str) -> DataFrame:
+        """The declared columns, and ``unreadable``: the raw row as JSON if a value does not fit."""
+        declared = StructType.fromDDL(schema)
+        names = [self.renamed.get(name, name) for name in declared.names]
+        rows = self.scan(spark, names)
+        typed = [rows[name].try_cast(column.dataType) for name, column in zip(names, declared)]
+        misfits = (value.isNull() & rows[name].isNotNull() for name, value in zip(names, typed))
+        raw = F.when(F.array_contains(F.array(*misfits), True), F.to_json(F.struct(*names)))
+        return rows.select(*typed, raw).toDF(*declared.names, "unreadable")
 
 
 @dataclass(frozen=True)
-class JdbcTable:
+class JdbcTable(DatabaseTable):
     """A table behind a JDBC URL, read by ``readers`` tasks in ranges of an integer ``key``.
 
-    ``renamed`` maps a declared column to its name in the database, where the two differ.
+    The key is by default the first declared column.
     ``options`` go to Spark's JDBC source, for example ``user`` and ``password``.
     """
 
     url: str
     table: str
-    key: str = "id"
+    key: str | None = None
     readers: int = 8
     renamed: Mapping[str, str] = field(default_factory=dict)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
-    def read(self, spark: SparkSession, schema: str) -> DataFrame:
+    def scan(self, spark: SparkSession, columns: list[str]) -> DataFrame:
         options = {"url": self.url, "preferTimestampNTZ": True, "fetchsize": 10000, **self.options}
-        bounds = f"select min({self.key}) as lowest, max({self.key}) as highest from {self.table}"
+        key = self.key or columns[0]
+        bounds = f"select min({key}) as lowest, max({key}) as highest from {self.table}"
         lowest, highest = spark.read.load(format="jdbc", query=bounds, **options).first()
         rows = spark.read.load(
             format="jdbc",
             dbtable=self.table,
-            partitionColumn=self.key,
+            partitionColumn=key,
             lowerBound=int(lowest or 0),
             upperBound=int(highest or 0),
             numPartitions=self.readers,
             **options,
         )
-        return _as_declared(rows, StructType.fromDDL(schema), self.renamed)
+        return rows.select(columns)
 
 
 @dataclass(frozen=True)
-class SqliteTable:
-    """A table in the SQLite files that match ``files``, on storage mounted on every executor.
+class SqliteTable(DatabaseTable):
+    """A table in the SQLite files that match ``files``, which must not change meanwhile.
 
-    Each file is cut into ``readers`` ranges of row ids, so that both many small servers and
-    one large one are read in parallel. The files are opened read-only and must not change
-    meanwhile: use a backup, or a stopped server's file.
+    A ``file:`` path must be mounted on every executor, and each file there is cut into ``readers``
+    ranges of row ids. From any other file system Spark hands a task one whole file, which limits
+    those to 2 GB each.
     """
 
     files: str
@@ -60,17 +79,15 @@ class SqliteTable:
     readers: int = 8
     renamed: Mapping[str, str] = field(default_factory=dict)
 
-    def read(self, spark: SparkSession, schema: str) -> DataFrame:
-        declared = StructType.fromDDL(schema)
-        columns = [self.renamed.get(name, name) for name in declared.names]
-        ranges = (
-            spark.read.load(self.files, "binaryFile")
-            .selectExpr("path", f"explode(sequence(0, {self.readers - 1})) as part")
-            .repartition(spark.sparkContext.defaultParallelism)
-        )
+    def scan(self, spark: SparkSession, columns: list[str]) -> DataFrame:
+        files = spark.read.load(self.files, "binaryFile")
+        if Folder(spark, self.files).uri().startswith("file:"):
+            parts, each = self.readers, f"explode(sequence(0, {self.readers - 1})) as part"
+            ranges = files.selectExpr("path", each).repartition(spark.sparkContext.defaultParallelism)
+        else:
+            parts, ranges = 1, files.selectExpr("content", "0 as part")
         as_text = ", ".join(f"`{name}` string" for name in columns)
-        rows = ranges.mapInArrow(_range_reader(self.table, columns, self.readers), as_text)
-        return _as_declared(rows, declared, self.renamed)
+        return ranges.mapInArrow(_range_reader(self.table, columns, parts), as_text)
 
 
 def _range_reader(table: str, columns: list[str], parts: int):
@@ -86,9 +103,18 @@ def _range_reader(table: str, columns: list[str], parts: int):
 
         import pyarrow as pa
 
+        def connect(wanted: dict) -> sqlite3.Connection:
+            if "path" in wanted:
+                address = Path(wanted["path"].removeprefix("file:")).as_uri()
+                return sqlite3.connect(f"{address}?mode=ro", uri=True)
+            content, database = bytearray(wanted["content"]), sqlite3.connect(":memory:")
+            # These two bytes of the header may ask for a write-ahead log, which memory lacks.
+            content[18:20] = b"\x01\x01"
+            database.deserialize(content)
+            return database
+
         for wanted in (row for batch in batches for row in batch.to_pylist()):
-            address = Path(wanted["path"].removeprefix("file:")).as_uri()
-            with closing(sqlite3.connect(f"{address}?mode=ro", uri=True)) as database:
+            with closing(connect(wanted)) as database:
                 lowest, highest = database.execute(bounds_query).fetchone()
                 if lowest is None:
                     continue
@@ -100,9 +126,3 @@ def _range_reader(table: str, columns: list[str], parts: int):
                     yield pa.record_batch(arrays, names=columns)
 
     return read_ranges
-
-
-def _as_declared(rows: DataFrame, declared: StructType, renamed: Mapping[str, str]) -> DataFrame:
-    return rows.select(
-        [F.col(renamed.get(c.name, c.name)).cast(c.dataType).alias(c.name) for c in declared]
-    )
