@@ -2,7 +2,8 @@
 
 import csv
 from dataclasses import replace
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
+from zoneinfo import ZoneInfo
 
 import pytest
 
@@ -29,6 +30,7 @@ from watchledger.jobs.repair import (
 )
 from watchledger.jobs.sync import sync_dry_run, sync_run
 from watchledger.plans.sync import RunTimeTaken
+from watchledger.reports.clocks import infer_server_zones
 from watchledger.reports.downloads import unsafe_purges
 from watchledger.settings import Settings
 from watchledger.sources.store import Store, open_tables
@@ -147,3 +149,23 @@ def test_the_export_folder_holds_only_the_latest_export(spark, tmp_path):
     files = (tmp_path / "store/exports/time_corrections").rglob("*.csv")
     rows = [row for path in files for row in csv.DictReader(path.read_text().splitlines())]
     assert values(rows, "view_id", "new_time") == [("1", "2024-01-15 17:00:00")]
+
+
+def test_a_zone_without_clock_changes_is_noticed(spark, tmp_path):
+    zones = {1: "Asia/Tokyo", 2: "America/Bogota", 3: "America/New_York"}
+    moments = [datetime(2024, month, day, 18) for month in (1, 7) for day in range(1, 21)]
+    views, plays = [], []
+    for owner, zone in zones.items():
+        for moment in moments:
+            number = len(views)
+            shown = moment.replace(tzinfo=UTC).astimezone(ZoneInfo(zone)).replace(tzinfo=None)
+            watched = guid(f"imdb://tt{number}")
+            views.append(view(number, account_id=owner, guid=watched, viewed_at=shown))
+            plays.append(movie(number, account_id=owner, imdb=f"tt{number}", watched_at=moment))
+    location = write_tables(
+        tmp_path, staged_views=views, history_movies=plays, server_accounts=[*map(account, zones)]
+    )
+    found = infer_server_zones(spark, location)
+    assert values(found, "server_id", "shift_seconds", "agreeing_views", "in_other_zone") == [
+        (1, 13 * 3600, 40, True), (2, 0, 40, True), (3, 0, 40, False)
+    ]

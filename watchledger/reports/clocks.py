@@ -123,26 +123,38 @@ def infer_server_zones(
     """Per server, by how much its clock seems to run ahead of the zone that runs assume.
 
     Each unpaired view within a day of a play votes for its lead over the nearest one, taken to
-    the closest quarter of an hour, the step of all zones. A repair moves every view of a server in
-    another zone, so ``in_other_zone`` flags those where most votes agree on an hour or more.
-    Smaller shifts are usually one device's wrong clock.
+    the closest quarter of an hour, the step of all zones. Winter and summer vote apart, since a
+    zone with other clock changes, or none, has a different lead in each. ``agreeing_views`` side
+    with their season's winner, and ``shift_seconds`` is the winner with the most votes.
+
+    A repair moves every view of a server in another zone, so ``in_other_zone`` flags those where
+    most votes, of all or of one season, agree on an hour or more. Smaller shifts are usually one
+    device's wrong clock.
     """
     logs = Logs.open(spark, location, settings)
     views = logs.unpaired_views.select("view_id", "account_id", "link", "viewed_at")
+    season = times.seconds_between("viewed_at", times.to_local("viewed_at", settings.time_zone))
+    winner = "min_by(shift, struct(-votes, abs(shift), shift))"
+    shifted = "abs(shift) >= 3600 and 2 * votes > voters"
     return (
         linking.with_nearest_play(views, logs.keys)
         .where("abs(time_diff) <= 86400")
         .join(logs.accounts, "account_id")
-        .groupBy("server_id", F.expr("900 * floor((450 - time_diff) / 900) as shift"))
-        .count()
+        .selectExpr("*", f"{season} as season", "900 * floor((450 - time_diff) / 900) as shift")
+        .groupBy("server_id", "season", "shift")
+        .agg(F.expr("count(*) as votes"))
+        .groupBy("server_id", "season")
+        .agg(F.expr(winner), F.max("votes"), F.sum("votes"))
+        .toDF("server_id", "season", "shift", "votes", "voters")
         .groupBy("server_id")
         .agg(
-            F.expr("min_by(shift, struct(-count, abs(shift), shift)) as shift_seconds"),
-            F.expr("max(count) as agreeing_views"),
-            F.expr("sum(count) as voting_views"),
+            F.expr(f"{winner} as shift_seconds"),
+            F.expr("sum(votes) as agreeing_views"),
+            F.expr("sum(voters) as voting_views"),
+            F.expr(
+                f"bool_or({shifted} and votes >= {min_views}) "
+                f"or 2 * sum(if({shifted}, votes, 0)) > sum(voters) as in_other_zone"
+            ),
         )
         .where(F.col("voting_views") >= min_views)
-        .selectExpr(
-            "*", "abs(shift_seconds) >= 3600 and 2 * agreeing_views > voting_views as in_other_zone"
-        )
     )
