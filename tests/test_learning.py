@@ -53,7 +53,6 @@ def area_under_curve(scores: pd.Series, labels: pd.Series) -> float:
     return (scores.rank()[labels == 1].mean() - (positives + 1) / 2) / negatives
 
 
-@pytest.mark.slow
 def test_pair_confidence_ranks_better_than_the_gap_alone(spark, large):
     rows = held_out(
         learn_pair_confidence(spark, large), large, CANDIDATES, ["view_id", "history_id"]
@@ -63,7 +62,6 @@ def test_pair_confidence_ranks_better_than_the_gap_alone(spark, large):
     )
 
 
-@pytest.mark.slow
 def test_unreported_views_are_predicted_better_than_by_agent(spark, large):
     rows = held_out(learn_unreported_views(spark, large), large, VIEWS, ["view_id"])
     assert (
@@ -71,7 +69,6 @@ def test_unreported_views_are_predicted_better_than_by_agent(spark, large):
     )
 
 
-@pytest.mark.slow
 def test_the_linker_finds_more_movies_than_equal_titles_do(spark, large):
     rows = held_out(learn_title_linker(spark, large), large, GUIDS, ["guid"])
     assert (rows.predicted_tracker == rows.label).mean() > (rows.baseline == rows.label).mean()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
@@ -12,7 +13,6 @@ from pyspark.sql import functions as F
 from watchledger.scratch import materialize
 
 _TEST_EVERY = 5
-_GRID = 0.125
 
 
 def split_by(row_id: str) -> str:
@@ -20,16 +20,19 @@ def split_by(row_id: str) -> str:
     return f"if(pmod({row_id}, {_TEST_EVERY}) = 0, 'test', 'train')"
 
 
-def fit_probability(rows: DataFrame, features: Sequence[str]) -> Column:
+def fit_probability(
+    rows: DataFrame, features: Sequence[str], grid: float = 0.125, max_iterations: int = 200
+) -> Column:
     """Fit a logistic regression on the rows whose ``split`` is 'train', to predict ``label``.
 
     ``features`` are SQL expressions on a scale of about 1; null counts as 0. Training rows are
-    binned on a fine grid and weighted by their number, so the optimiser's passes stay cheap while
-    every row counts. The model comes back as a column expression. With one class or none to learn
-    from, it is the smoothed share of positives.
+    binned to multiples of ``grid`` and weighted by their number, so the optimiser's passes stay
+    cheap while every row counts. It warns if it has not converged within ``max_iterations``. The
+    model comes back as a column expression. With one class or none to learn from, it is the
+    smoothed share of positives.
     """
     inputs = [f"coalesce(double({feature}), 0)" for feature in features]
-    bins = {f"bin_{n}": f"rint({value} / {_GRID}D) * {_GRID}D" for n, value in enumerate(inputs)}
+    bins = {f"bin_{n}": f"rint({value} / {grid}D) * {grid}D" for n, value in enumerate(inputs)}
     training = materialize(
         rows.where("split = 'train'")
         .groupBy("label", *(F.expr(f"{sql} as {name}") for name, sql in bins.items()))
@@ -40,7 +43,11 @@ def fit_probability(rows: DataFrame, features: Sequence[str]) -> Column:
     if positives in (0, total):
         return F.lit((positives + 1) / (total + 2))
 
-    learner = LogisticRegression(weightCol="count", maxIter=25, regParam=1 / total, tol=1e-4)
+    learner = LogisticRegression(
+        weightCol="count", maxIter=max_iterations, regParam=1 / total, tol=1e-4
+    )
     model = learner.fit(training.withColumn("features", array_to_vector(F.array(*bins))))
+    if model.summary.totalIterations >= max_iterations:
+        warnings.warn(f"no convergence in {max_iterations} iterations", RuntimeWarning, stacklevel=2)
     terms = (f"{weight:.17e} * {value}" for weight, value in zip(model.coefficients, inputs))
     return F.expr(f"1 / (1 + exp(-({model.intercept:.17e} + {' + '.join(terms)})))")

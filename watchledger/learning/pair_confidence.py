@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from watchledger.functions import times
 from watchledger.learning.logistic import fit_probability, split_by
-from watchledger.operators.skew import spread_join
+from watchledger.operators.ordered import nearest_join
+from watchledger.operators.skew import lookup, spread_join
 from watchledger.reconcile.logs import Logs
 from watchledger.scratch import materialize_all
 from watchledger.settings import DEFAULTS, Settings
@@ -27,8 +28,16 @@ FEATURES = (
 _LINK = ["account_id", "link"]
 
 
-def _candidates(views: DataFrame, keys: DataFrame) -> DataFrame:
-    return spread_join(views, keys, _LINK).selectExpr("*", "abs(play_at - view_at) as gap")
+def _with_alternatives(rows: DataFrame, others: DataFrame, side: str) -> DataFrame:
+    """Add each event's smallest gap and number of candidates, without forming the candidates."""
+    key, other_key = rows.columns[0], others.columns[0]
+    nearest = nearest_join(rows, others, _LINK, key, other_key)
+    summary = (
+        lookup(nearest, others.groupBy(_LINK).count(), _LINK, "inner")
+        .groupBy(key)
+        .agg(F.expr(f"min(abs(gap)) as {side}_best"), F.expr(f"sum(count) as {side}_options"))
+    )
+    return rows.withColumnRenamed("at", f"{side}_at").join(summary, key)
 
 
 def learn_pair_confidence(
@@ -43,22 +52,17 @@ def learn_pair_confidence(
     logs = Logs.open(spark, location, settings)
     view_at, play_at = map(times.epoch_seconds, ("viewed_at", "history_at"))
     views, keys = materialize_all(
-        logs.views.selectExpr("view_id", *_LINK, f"{view_at} as view_at").dropna(),
-        logs.keys.selectExpr("history_id", *_LINK, f"{play_at} as play_at").dropna(),
+        logs.views.selectExpr("view_id", *_LINK, f"{view_at} as at").dropna(),
+        logs.keys.selectExpr("history_id", *_LINK, f"{play_at} as at").dropna(),
     )
-    candidates = _candidates(views, keys)
-
-    def with_alternatives(rows: DataFrame, key: str, side: str) -> DataFrame:
-        summary = (F.expr(f"min(gap) as {side}_best"), F.expr(f"count(*) as {side}_options"))
-        return rows.join(candidates.groupBy(key).agg(*summary), key)
-
     partners = logs.ledger.selectExpr("view_id", "history_id as partner")
     views, keys = materialize_all(
-        with_alternatives(views, "view_id", "view").join(partners, "view_id", "left"),
-        with_alternatives(keys, "history_id", "play"),
+        _with_alternatives(views, keys, "view").join(partners, "view_id", "left"),
+        _with_alternatives(keys, views, "play"),
     )
-    examples = _candidates(views, keys).selectExpr(
+    examples = spread_join(views, keys, _LINK).selectExpr(
         "*",
+        "abs(play_at - view_at) as gap",
         f"if(partner is null, 'open', {split_by('view_id')}) as split",
         "int(partner = history_id) as label",
     )
