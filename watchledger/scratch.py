@@ -85,14 +85,14 @@ def _written(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def observed(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, Observation]:
+def observed(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, Observation]:
     """The same rows, and aggregates over them that can be read once the rows have been written."""
     observation = Observation()
     columns = (F.expr(sql).alias(name) for name, sql in aggregates.items())
     return rows.observe(observation, *columns), observation
 
 
-def totals_of(rows: DataFrame, **aggregates: str) -> dict:
+def totals_of(rows: DataFrame, /, **aggregates: str) -> dict:
     """Aggregates over all rows, without the further shuffle and job that a query for them takes."""
     rows, observation = observed(rows, **aggregates)
     rows.write.save(format="noop", mode="append")
