@@ -1,6 +1,7 @@
 """Runs on successive nights, and the jobs that guard their deletions, worked out by hand."""
 
 import csv
+import json
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 from zoneinfo import ZoneInfo
@@ -28,6 +29,7 @@ from watchledger.jobs.repair import (
     reinstate_deleted_views,
     repair_item_state,
 )
+from watchledger.jobs.rescue import export_unreported_views
 from watchledger.jobs.sync import sync_dry_run, sync_run
 from watchledger.plans.sync import RunTimeTaken
 from watchledger.reports.clocks import infer_server_zones
@@ -169,3 +171,37 @@ def test_a_zone_without_clock_changes_is_noticed(spark, tmp_path):
     assert values(found, "server_id", "shift_seconds", "agreeing_views", "in_other_zone") == [
         (1, 13 * 3600, 40, True), (2, 0, 40, True), (3, 0, 40, False)
     ]
+
+
+def test_views_without_any_play_are_exported_as_the_tracker_would_list_them(spark, tmp_path):
+    skipped_hour, repeated_hour = datetime(2024, 3, 10, 2, 30), datetime(2024, 11, 3, 1, 30)
+    location = write_tables(
+        tmp_path / "tables",
+        history_pages=[page(1, [{"id": 1, "movie": {"ids": {"imdb": "tt1"}}}])],
+        server_views=[
+            view(1),
+            view(2, None, guid=THIRD),
+            view(3, guid=guid("thetvdb://7/01/2")),
+            view(4, guid=guid("TheTVDB://7/0/2"), viewed_at=skipped_hour, title="Pilot"),
+            view(5, guid=guid("thetvdb://7/0/2"), viewed_at=skipped_hour),
+            view(6, guid=guid("themoviedb://8/1/1"), viewed_at=repeated_hour),
+            *(view(100 + n, -n, guid=SECOND) for n in range(101)),
+        ],
+        server_accounts=[account()],
+    )
+    plays = export_unreported_views(spark, location, Settings(output=str(tmp_path / "out")))
+    assert values(plays, *plays.columns) == [
+        (4, 1, "episodes", 1, "thetvdb", "7", 0, 2, datetime(2024, 3, 10, 7, 30)),
+        (6, 1, "episodes", 1, "themoviedb", "8", 1, 1, datetime(2024, 11, 3, 5, 30)),
+        *(
+            (100 + n, 1, "movies", 1 + n // 100, "imdb", "tt2", None, None, local(5 * 3600 - n))
+            for n in range(101)
+        ),
+    ]
+    pages = spark.read.json(str(tmp_path / "out/exports/unreported_views"))
+    assert json.loads(pages.where("kind = 'episodes'").first().body)[1] == {
+        "view_id": 4,
+        "watched_at": "2024-03-10T07:30:00.000Z",
+        "show": {"title": "", "ids": {"tvdb": 7}},
+        "episode": {"season": 0, "number": 2, "title": "Pilot"},
+    }
