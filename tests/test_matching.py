@@ -17,6 +17,7 @@ from watchledger.operators.matching.sweep import certain_pairs
 COLUMNS = ["owner", "tier", "lane", "at", "side", "id"]
 LAYOUT = Layout(["owner"], ["tier"], ["lane"])
 PAIR = ("owner", "left_id", "right_id", "gap")
+SQUARES = [n * n for n in range(8, 200)]
 
 
 def brute_force(entries):
@@ -92,7 +93,8 @@ def test_a_sweep_accepts_only_true_pairs_and_some_in_every_group(spark, rows_per
     for owner in range(150, 300):
         at, ids = 0, rng.choice([range(16), range(16, 0, -1), rng.sample(range(16), 16)])
         for place, event in enumerate(ids):
-            at, side = at + rng.choice([0, 1, 2, 2, 2, 2, 2, 3, 4]), place % 2 ^ (rng.random() < 0.1)
+            at += rng.choice([0, 1, 2, 2, 2, 2, 2, 3, 4])
+            side = place % 2 ^ (rng.random() < 0.1)
             lanes = {1, rng.choice([0, 1, 1, 1, 1, 1, 1, 2])}
             entries += [(owner, lane // 2, lane, at, side, event) for lane in lanes]
     rows_per_task(limit)
@@ -122,7 +124,7 @@ def sweeps(monkeypatch):
         pytest.param(one_lane(range(0, 500, 10), range(5, 505, 10)), 1, id="equal gaps"),
         pytest.param(one_lane(range(990, 0, -10), range(995, 0, -10)), 1, id="falling ids"),
         pytest.param(one_lane(*(shuffled(range(s, 400, 2)) for s in (0, 1))), 2, id="shuffled ids"),
-        pytest.param(one_lane(*([n * n for n in range(s, 200, 2)] for s in (8, 9))), 1, id="slowing"),
+        pytest.param(one_lane(SQUARES[::2], SQUARES[1::2]), 1, id="growing gaps"),
         pytest.param(one_lane([10] * 60, [0, 20] * 30), 3, id="copies at equal gaps"),
     ],
 )

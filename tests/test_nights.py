@@ -67,7 +67,8 @@ def test_a_server_carries_out_the_outbox_under_its_own_ids(spark, tmp_path):
             assert values(tables[log], "id", "guid", "viewed_at") == values(
                 repaired, "id", "guid", "viewed_at"
             )
-        assert values(tables["pair_ledger"], "view_id", "history_id") == [(1, 1), (2, 2), (made_id, 3)]
+        pairs = values(tables["pair_ledger"], "view_id", "history_id")
+        assert pairs == [(1, 1), (2, 2), (made_id, 3)]
         assert values(tables["outbox"], "history_id") == [2] and tables["deleted_views"].isEmpty()
 
     store = Store(spark, str(tmp_path / "store"))
@@ -117,7 +118,8 @@ def test_a_pair_whose_view_left_the_server_is_released_for_backfill(spark, tmp_p
         library_items=[item(1)],
     )
     settings = Settings(output=str(tmp_path / "store"))
-    assert values(prune_ledger(spark, location, settings), "view_id", "reason") == [(1, "view_gone")]
+    released = prune_ledger(spark, location, settings)
+    assert values(released, "view_id", "reason") == [(1, "view_gone")]
     assert values(backfill_actions(spark, location, settings), "history_id") == [1]
 
 
@@ -130,9 +132,8 @@ def test_previews_need_no_store_and_no_summaries(spark, tmp_path):
         server_views=[view(1), view(2, 60, guid=SECOND), view(3, account_id=2)],
         server_accounts=[account(1), account(2)],
     )
-    assert values(unsafe_purges(spark, location), "account_id", "views_at_risk", "oldest_view_at") == [
-        (1, 1, local(60))
-    ]
+    at_risk = unsafe_purges(spark, location)
+    assert values(at_risk, "account_id", "views_at_risk", "oldest_view_at") == [(1, 1, local(60))]
     assert values(sync_dry_run(spark, location), "change_kind", "view_id") == [
         ("delete", 2), ("delete", 3)
     ]

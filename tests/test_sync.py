@@ -51,13 +51,12 @@ def test_a_run_and_its_repetition(spark, location, tmp_path):
         sync.sync_counters(spark, location, settings),
         [{"counter": c, "pass_no": p, "total": n} for (c, p), n in expected.counters.items()],
     )
+    of_views = net_changes("server_views", "original_views", "viewed_at", "NULL::BIGINT")
+    of_state = net_changes("item_state", "old_state", "last_viewed_at", "view_count")
     for _ in range(2):
         assert_same_rows(
             sync.hand_over_run_changes(spark, location, settings),
-            expected.sql(
-                f"{net_changes('server_views', 'original_views', 'viewed_at', 'NULL::BIGINT')} "
-                f"UNION ALL {net_changes('item_state', 'old_state', 'last_viewed_at', 'view_count')}"
-            ),
+            expected.sql(f"{of_views} UNION ALL {of_state}"),
         )
     store = Store(spark, settings.output)
     assert store.version == version

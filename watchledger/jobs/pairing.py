@@ -45,7 +45,7 @@ def prune_ledger(spark: SparkSession, location: str, settings: Settings = DEFAUL
     with scratch_scope(spark):
         faulty = materialize(
             faulty_pairs(logs.ledger, logs.views, logs.plays, logs["server_views"])
-            .selectExpr("view_id", "history_id", "account_id", f"{reason} as reason", "server_missing")
+            .selectExpr("*", f"{reason} as reason")
             .where("reason is not null")
         )
         gone = faulty.where("server_missing").selectExpr("view_id as id")
@@ -53,7 +53,8 @@ def prune_ledger(spark: SparkSession, location: str, settings: Settings = DEFAUL
             "pair_ledger": absent_from(logs.ledger, faulty, ["view_id"]),
             "staged_views": absent_from(logs["staged_views"], gone, ["id"]),
         }
-        released = steps.stamp_rows(faulty.drop("server_missing"), logs, "released_at")
+        released = faulty.select("view_id", "history_id", "account_id", "reason")
+        released = steps.stamp_rows(released, logs, "released_at")
         tables = store.commit(Change(replace=remaining, append={"released_pairs": released}))
     return tables.last_written("released_pairs").drop("released_at")
 

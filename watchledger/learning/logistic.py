@@ -48,6 +48,6 @@ def fit_probability(
     )
     model = learner.fit(training.withColumn("features", array_to_vector(F.array(*bins))))
     if model.summary.totalIterations >= max_iterations:
-        warnings.warn(f"no convergence in {max_iterations} iterations", RuntimeWarning, stacklevel=2)
+        warnings.warn(f"no convergence in {max_iterations} iterations", stacklevel=2)
     terms = (f"{weight:.17e} * {value}" for weight, value in zip(model.coefficients, inputs))
     return F.expr(f"1 / (1 + exp(-({model.intercept:.17e} + {' + '.join(terms)})))")

@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from watchledger import schemas
 from watchledger.files import Folder
 from watchledger.operators.keyed import diff_rows
 from watchledger.plans.sync import DRAFTS
@@ -48,9 +49,10 @@ def verify_restored(original: Tables, restored: Tables) -> None:
 
 def compact(store: Store, names: Iterable[str]) -> Tables:
     """Rewrite tables that many appends have scattered, as evenly sized files in one folder each."""
+    tables = store.tables
 
     def whole(name: str) -> DataFrame:
-        return store.tables.with_all_columns(name) if name in REPAIRED_TABLES else store.tables[name]
+        return tables[name] if name in schemas.OWN_TABLES else tables.with_all_columns(name)
 
     return store.commit(Change(replace={name: whole(name).hint("rebalance") for name in names}))
 

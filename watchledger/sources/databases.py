@@ -82,8 +82,9 @@ class SqliteTable(DatabaseTable):
     def scan(self, spark: SparkSession, columns: list[str]) -> DataFrame:
         files = spark.read.load(self.files, "binaryFile")
         if Folder(spark, self.files).uri().startswith("file:"):
-            parts, each = self.readers, f"explode(sequence(0, {self.readers - 1})) as part"
-            ranges = files.selectExpr("path", each).repartition(spark.sparkContext.defaultParallelism)
+            parts = self.readers
+            ranges = files.selectExpr("path", f"explode(sequence(0, {parts - 1})) as part")
+            ranges = ranges.repartition(spark.sparkContext.defaultParallelism)
         else:
             parts, ranges = 1, files.selectExpr("content", "0 as part")
         as_text = ", ".join(f"`{name}` string" for name in columns)
