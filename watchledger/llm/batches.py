@@ -33,18 +33,23 @@ def slices(sizes: np.ndarray, budget: int) -> Iterator[slice]:
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches by the size of their ``text``, which bounds a task's working memory."""
     for batch in batches:
-        yield from (batch[part] for part in _by_size(batch["text"]))
+        yield from (batch[part] for part in by_size(batch["text"]))
 
 
-def _by_size(texts: pa.Array) -> Iterator[slice]:
-    return slices(pc.binary_length(texts).to_numpy(), _SLICE_BYTES)
+def by_size(texts: pa.Array, slice_bytes: int = _SLICE_BYTES) -> Iterator[slice]:
+    return slices(pc.binary_length(texts).to_numpy(), slice_bytes)
 
 
-def per_text(compute: Callable[[pa.Array], pa.Array], schema: str, text: str | Column) -> Column:
+def per_text(
+    compute: Callable[[pa.Array], pa.Array],
+    schema: str,
+    text: str | Column,
+    slice_bytes: int = _SLICE_BYTES,
+) -> Column:
     """A column with one value of ``compute``, a function of many texts at once, for each text."""
 
     def in_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[part]) for part in _by_size(texts)])
+        return pa.concat_arrays([compute(texts[part]) for part in by_size(texts, slice_bytes)])
 
     # Otherwise a filter on the result is pushed below the projection and computes it again.
     return F.arrow_udf(in_slices, schema).asNondeterministic()(whole_text(text))

@@ -2,50 +2,59 @@
 
 SentencePiece writes spaces as a marker. If no piece has a marker after another character, a text
 falls into *chunks*, a run of markers and the word after it, that are segmented independently. Most
-chunks recur, so each is segmented once and its ids are put back at all its positions.
+chunks recur, so each is segmented once and its ids are joined back to all its positions.
 
-Spark counts the corpus's chunks, and the table of the frequent ones is segmented once and
-broadcast. Each worker adds the rare chunks that it meets to its copy. Joining those by a shuffle
-instead would move all the documents' ids across the network to save a few segmentations.
+The table has two parts. Spark counts the corpus's chunks, and the frequent ones are segmented once
+and broadcast. Each worker extends its copy by the others as it meets them: joining those by a
+shuffle would move all the documents' ids across the network to save a few segmentations.
 """
 
 from __future__ import annotations
 
 import os
-from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain, filterfalse, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from watchledger.llm.batches import per_text, struct_of, text_slices, whole_text, with_fields
+from watchledger.llm.batches import by_size, distinct, per_text, struct_of, whole_text, with_fields
 from watchledger.scratch import distill, scratch_scope
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 _MARKER = "\N{LOWER ONE EIGHTH BLOCK}"
-# This byte is in no UTF-8 text.
-_CUT = b"\xff"
+_IDS = pa.list_(pa.int32())
+_NO_CHUNKS = pa.schema({"chunk": pa.string(), "ids": _IDS}).empty_table()
 _LONGEST_SHARED_CHUNK = 64
+_MOST_REMEMBERED = 800_000
+_BATCH_BYTES = 16 << 20
+_CHUNKS_PER_CALL = 16
 
 # Appended to a serialised model, this protobuf field overrides the normaliser's settings: no
 # character map, no leading marker, no trimming. Chunks are normalised already.
-_NORMALISER_OFF = b"\x1a\x06" + b"\x12\x00" + b"\x18\x00" + b"\x20\x00"
+_NORMALISER_OFF = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
 
 
 @dataclass(frozen=True)
 class PieceModel:
-    """A SentencePiece model, once as it is and once for text that it has already normalised."""
+    """A SentencePiece model.
+
+    Attributes:
+        segmenter: The same model for text that it has already normalised.
+        marked, blank: By id, whether the piece begins with a marker and whether it has only those.
+    """
 
     processor: sentencepiece.SentencePieceProcessor
     segmenter: sentencepiece.SentencePieceProcessor
+    marked: np.ndarray
+    blank: np.ndarray
 
     @classmethod
     def load(cls, path: str | None = None) -> PieceModel:
@@ -55,23 +64,49 @@ class PieceModel:
         """
         content = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)).read_bytes()
         processor = sentencepiece.SentencePieceProcessor(model_proto=content)
-        for piece in processor.id_to_piece(list(range(len(processor)))):
+        pieces = processor.id_to_piece(list(range(len(processor))))
+        if _MARKER not in pieces:
+            raise ValueError("the model has no piece for the white-space marker")
+        for piece in pieces:
             if _MARKER in piece.lstrip(_MARKER):
                 raise ValueError(f"the piece {piece!r} crosses a white-space marker")
         segmenter = sentencepiece.SentencePieceProcessor(model_proto=content + _NORMALISER_OFF)
-        return cls(processor, segmenter)
-
-    def chunks(self, text: str) -> list[bytes]:
-        marker = _MARKER.encode()
-        marked = self.processor.normalize(text).encode()
-        return marked.replace(marker, _CUT + marker).replace(marker + _CUT, marker).split(_CUT)
-
-    def segment(self, chunks: list[bytes]) -> list[bytes]:
-        """The ids of each chunk as little-endian 32-bit integers."""
-        ids = self.segmenter.encode([chunk.decode() for chunk in chunks], num_threads=1)
-        packed = _packed(chain.from_iterable(ids))
-        ends = np.cumsum([0, *map(len, ids)]) * 4
-        return [packed[start:end] for start, end in pairwise(ends.tolist())]
+        kinds = np.array([(piece.startswith(_MARKER), piece.endswith(_MARKER)) for piece in pieces])
+        return cls(processor, segmenter, *kinds.T)
+
+    def chunks(self, texts: pa.Array) -> pa.ListArray:
+        """Each text's chunks, as views of its normalised form."""
+        marked = pa.concat_arrays(
+            [
+                pa.array(map(self.processor.normalize, texts[part].to_pylist()), pa.string())
+                for part in by_size(texts)
+            ]
+        )
+        _, offsets, content = marked.buffers()
+        bounds = np.frombuffer(offsets, np.int32, len(marked) + 1)
+        octets, marker = np.frombuffer(content, np.uint8, bounds[-1]), _MARKER.encode()
+        at = np.flatnonzero(octets == marker[0]).astype(np.int32)
+        at = at[(octets[at + 1] == marker[1]) & (octets[at + 2] == marker[2])]
+        opens_run = np.diff(at, prepend=-1 - len(marker)) > len(marker)
+        cuts = distinct(np.concatenate([bounds, at[opens_run]]))
+        chunks = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)
+        return pa.ListArray.from_arrays(np.searchsorted(cuts, bounds).astype(np.int32), chunks)
+
+    def segment(self, chunks: pa.Array) -> pa.ListArray:
+        """Each chunk's ids.
+
+        A call of the library costs more than a word does. So chunks go in several at a time, and
+        their ids are cut apart where a run of markers opens. Those without such a cut go alone.
+        """
+        usual = pc.and_not(pc.starts_with(chunks, _MARKER), pc.ends_with(chunks, _MARKER))
+        alone = ~usual.to_numpy(zero_copy_only=False)
+        opens_call = alone | np.roll(alone, 1) | (np.arange(len(chunks)) % _CHUNKS_PER_CALL == 0)
+        calls = pc.binary_join(_runs(chunks, opens_call), "").to_pylist()
+        by_call = pa.array(self.segmenter.encode(calls, num_threads=1), _IDS)
+        ids = by_call.values.to_numpy()
+        opens_chunk = self.marked[ids] & ~np.roll(self.blank[ids], 1)
+        opens_chunk[by_call.offsets.to_numpy()[:-1]] = True
+        return _runs(by_call.values, opens_chunk)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         decoded = (
@@ -81,12 +116,36 @@ class PieceModel:
         return pa.array(decoded, pa.string())
 
 
+def frequent_chunks(docs: DataFrame, model: PieceModel, max_chunks: int = 400_000) -> pa.Table:
+    """Each ``chunk`` that recurs most in the whole corpus, ``max_chunks`` at most, and its ``ids``.
+
+    Chunks of over 64 bytes are left out, so the table's size is bounded.
+    """
+
+    def with_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch.append_column("ids", model.segment(batch["chunk"])) for batch in batches)
+
+    spark, texts = docs.sparkSession, docs.select(whole_text("text").alias("text"))
+    counted = texts.mapInArrow(partial(_count_chunks, model=model), "chunk string, n long")
+    with scratch_scope(spark):
+        counts = distill(spark, lambda: counted.groupBy("chunk").agg(F.sum("n").alias("n")))
+        counts = counts.withColumn("level", F.expr("int(8 * log2(n))"))
+        levels, room = [], max_chunks
+        for level, size in sorted(counts.groupBy("level").count().collect(), reverse=True):
+            room -= size
+            if room >= 0:
+                levels.append(level)
+        frequent = counts.where(F.col("level").isin(levels)).select("chunk")
+        table = frequent.mapInArrow(with_ids, "chunk string, ids array<int>").toArrow()
+    return table.cast(_NO_CHUNKS.schema)
+
+
 def encode_documents(
     docs: DataFrame,
     model: PieceModel,
+    table: pa.Table = _NO_CHUNKS,
     packed_as: str | None = None,
     decode: bool = False,
-    table_size: int = 400_000,
 ) -> DataFrame:
     """Add ``ids`` and ``n_tokens``: each row's whole ``text`` between the begin and the end id.
 
@@ -94,21 +153,17 @@ def encode_documents(
     encoded on its own, and input columns with the names of the new ones are replaced.
 
     Args:
+        table: The :func:`frequent_chunks` of this or a similar corpus. It never changes the result.
         packed_as: A NumPy type such as ``<u2``, to get the ids as bytes instead of an array.
         decode: Whether to add ``decoded``, the text that the ids decode to, in the same pass.
-        table_size: The most chunks that are broadcast, and that a worker adds. It never changes
-            the result.
     """
     if packed_as and len(model.processor) - 1 > np.iinfo(packed_as).max:
         raise ValueError(f"the model's ids do not fit {packed_as}")
-    shared = frequent_chunks(docs, model, table_size)
-    table, n_shared = docs.sparkSession.sparkContext.broadcast(shared), len(shared)
+    # A worker keeps its copy of a broadcast between tasks, and with it what it has added.
+    shared = docs.sparkSession.sparkContext.broadcast([table.combine_chunks()])
 
     def encode(texts: pa.Array) -> pa.StructArray:
-        ids = _look_up(texts, model, table.value)
-        if len(table.value) > n_shared + table_size:
-            while len(table.value) > n_shared:
-                table.value.popitem()
+        ids, shared.value[0] = _join_ids(model.chunks(texts), shared.value[0], model)
         return struct_of(
             ids=_as_bytes(ids, packed_as) if packed_as else ids,
             n_tokens=ids.value_lengths().cast(pa.int64()),
@@ -116,11 +171,12 @@ def encode_documents(
         )
 
     schema = f"ids {'binary' if packed_as else 'array<int>'}, n_tokens long"
-    return with_fields(docs, per_text(encode, schema + ", decoded string" * decode, "text"))
+    schema += ", decoded string" if decode else ""
+    return with_fields(docs, per_text(encode, schema, "text", _BATCH_BYTES))
 
 
 def decode_ids(ids: str | Column, model: PieceModel) -> Column:
-    """The text of an array of ids; null for null. Begin and end ids leave no trace."""
+    """The text of an array of ids; null for null. Null, begin and end ids leave no trace."""
 
     def decode(arrays: pa.Array) -> pa.Array:
         return model.decode(arrays)
@@ -128,67 +184,45 @@ def decode_ids(ids: str | Column, model: PieceModel) -> Column:
     return F.arrow_udf(decode, "string")(F.array_compact(ids))
 
 
-def frequent_chunks(docs: DataFrame, model: PieceModel, max_chunks: int) -> dict[bytes, bytes]:
-    """The packed ids of the chunks that recur most in the whole corpus: ``max_chunks`` at most."""
-    spark, texts = docs.sparkSession, docs.select(whole_text("text").alias("text"))
-    counted = texts.mapInArrow(partial(_count_chunks, model=model), "chunk binary, n long")
-    with scratch_scope(spark):
-        counts = distill(spark, lambda: counted.groupBy("chunk").agg(F.sum("n").alias("n")))
-        counts = counts.withColumn("level", F.expr("int(8 * log2(n))"))
-        levels, room = [], max_chunks
-        for level, size in sorted(counts.groupBy("level").count().collect(), reverse=True):
-            room -= size
-            if room >= 0:
-                levels.append(level)
-        table = (
-            counts.where(F.col("level").isin(levels))
-            .select("chunk")
-            .mapInArrow(partial(_segment_chunks, model=model), "chunk binary, ids binary")
-            .toArrow()
-        )
-    return dict(zip(table["chunk"].to_pylist(), table["ids"].to_pylist()))
+def _runs(values: pa.Array, opens_run: np.ndarray) -> pa.ListArray:
+    offsets = np.append(np.flatnonzero(opens_run), len(values))
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
 
 
 def _count_chunks(batches: Iterator[pa.RecordBatch], model: PieceModel) -> Iterator[pa.RecordBatch]:
     """Count within each batch. A chunk that is alone in its batch is not worth a shuffled row."""
     for batch in batches:
-        counts = Counter()
-        for part in text_slices([batch]):
-            counts.update(chain.from_iterable(map(model.chunks, part["text"].to_pylist())))
-        chunks = [c for c, n in counts.items() if n > 1 and len(c) <= _LONGEST_SHARED_CHUNK]
-        uses = pa.array(map(counts.get, chunks), pa.int64())
-        yield pa.record_batch({"chunk": pa.array(chunks, pa.binary()), "n": uses})
-
-
-def _segment_chunks(
-    batches: Iterator[pa.RecordBatch], model: PieceModel
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids = model.segment(batch["chunk"].to_pylist())
-        yield batch.append_column("ids", pa.array(ids, pa.binary()))
-
-
-def _look_up(texts: pa.Array, model: PieceModel, table: dict[bytes, bytes]) -> pa.ListArray:
-    """Put the ids of each text's chunks in their positions, adding new chunks to the table."""
-    begin, end = (
-        _packed([special] if special >= 0 else [])
-        for special in (model.processor.bos_id(), model.processor.eos_id())
-    )
-    encoded = []
-    for chunks in map(model.chunks, texts.to_pylist()):
-        new = list(set(filterfalse(table.__contains__, chunks)))
-        if new:
-            table.update(zip(new, model.segment(new)))
-        encoded.append(begin + b"".join(map(table.__getitem__, chunks)) + end)
-        for chunk in new:
-            if len(chunk) > _LONGEST_SHARED_CHUNK:
-                del table[chunk]
-    offsets = (np.cumsum([0, *map(len, encoded)]) // 4).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(encoded), "<i4"))
-
-
-def _packed(ids: Iterable[int]) -> bytes:
-    return np.fromiter(ids, "<i4").tobytes()
+        for part in by_size(batch["text"], _BATCH_BYTES):
+            chunks, uses = model.chunks(batch["text"][part]).values.value_counts().flatten()
+            counts = pa.record_batch({"chunk": chunks, "n": uses})
+            yield counts.filter(_worth_keeping(chunks, uses.to_numpy()))
+
+
+def _worth_keeping(chunks: pa.Array, uses: np.ndarray) -> np.ndarray:
+    return (uses > 1) & (pc.binary_length(chunks).to_numpy() <= _LONGEST_SHARED_CHUNK)
+
+
+def _join_ids(
+    chunks: pa.ListArray, table: pa.Table, model: PieceModel
+) -> tuple[pa.ListArray, pa.Table]:
+    """Each text's ids, and the table with the recurring ones of the chunks that it lacked."""
+    coded = pa.concat_arrays([*table["chunk"].chunks, chunks.values]).dictionary_encode()
+    codes, new_chunks = coded.indices.to_numpy()[len(table) :], coded.dictionary[len(table) :]
+    new_ids = model.segment(new_chunks)
+    ends = (model.processor.bos_id(), model.processor.eos_id())
+    end_ids = pa.array([[end] if end >= 0 else [] for end in ends], _IDS)
+    entries = pa.concat_arrays([*table["ids"].chunks, new_ids, end_ids])
+
+    bounds, n_texts = chunks.offsets.to_numpy(), len(chunks)
+    end_codes = np.tile([len(entries) - 2, len(entries) - 1], n_texts)
+    joined = entries.take(np.insert(codes, np.repeat(bounds, 2)[1:-1], end_codes))
+    offsets = joined.offsets.take(bounds + 2 * np.arange(n_texts + 1))
+
+    if len(table) < _MOST_REMEMBERED:
+        uses = np.bincount(codes, minlength=len(coded.dictionary))[len(table) :]
+        new = pa.table([new_chunks, new_ids], schema=table.schema)
+        table = pa.concat_tables([table, new.filter(_worth_keeping(new_chunks, uses))])
+    return pa.ListArray.from_arrays(offsets, joined.values), table.combine_chunks()
 
 
 def _as_bytes(ids: pa.ListArray, id_type: str) -> pa.Array:

@@ -13,7 +13,7 @@ from watchledger.llm.corpus import in_fold
 from watchledger.llm.decontamination import find_contamination
 from watchledger.llm.language import fit_languages, identify_languages
 from watchledger.llm.passages import find_repeated_passages
-from watchledger.llm.pieces import PieceModel, encode_documents
+from watchledger.llm.pieces import PieceModel, encode_documents, frequent_chunks
 from watchledger.llm.quality import fit_quality, judge_quality
 from watchledger.llm.shards import ShardLayout, write_shards
 from watchledger.llm.simhash import SimHash, group_near_duplicates
@@ -67,7 +67,9 @@ def training_shards(spark: SparkSession, location: str, output: str | None = Non
 def piece_digests(spark: SparkSession, location: str) -> DataFrame:
     """Encode and decode every document, and give the digests of its ids and of the decoded text."""
     docs = read_table(spark, location, "documents").select("doc_id", "text")
-    return encode_documents(docs, PieceModel.load(), packed_as="<u4", decode=True).select(
+    model = PieceModel.load()
+    table = frequent_chunks(docs, model)
+    return encode_documents(docs, model, table, packed_as="<u4", decode=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("ids", 256).alias("ids_sha256"),
