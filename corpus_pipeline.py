@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from watchledger.llm.decontamination import drop_contaminated
 from watchledger.llm.language import fit_languages, keep_identified
 from watchledger.llm.passages import cut_repeated_passages
-from watchledger.llm.pieces import PieceModel, encode_documents
+from watchledger.llm.pieces import PieceModel, encode_documents, frequent_chunks
 from watchledger.llm.queries import read_table
 from watchledger.llm.simhash import SimHash, drop_near_duplicates
 from watchledger.scratch import distill
@@ -46,7 +46,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace ``text`` by ``ids``, ``n_tokens`` and ``lossless``: whether the ids decode to it."""
-    encoded = encode_documents(docs, PieceModel.load(), decode=True)
+    model = PieceModel.load()
+    encoded = encode_documents(docs, model, frequent_chunks(docs, model), decode=True)
     lossless = F.expr("decoded = coalesce(text, '')")
     return encoded.withColumn("lossless", lossless).drop("text", "decoded")
 
