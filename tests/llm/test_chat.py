@@ -22,7 +22,8 @@ def conversation(rng, conv_id, n_turns):
         lines = [prose(rng, rng.randint(2, 12)) for _ in range(rng.randint(1, 3))]
         content = "\n".join(lines + ["Note: mind this"] * (rng.random() < 0.2))
         marker = "" if turn % 5 == 3 else f"{names[turn % 2]}: "
-        rows.append((conv_id, turn, ("user", "assistant")[turn % 2], f"{marker}{content}\n", content))
+        role = ("user", "assistant")[turn % 2]
+        rows.append((conv_id, turn, role, f"{marker}{content}\n", content))
     return rows
 
 
@@ -34,7 +35,8 @@ def rendering(turns):
 def model(spark):
     rng = Random(1)
     rows = [row[:4] for n in range(150) for row in conversation(rng, n, 6)]
-    rows += [(None, None, "user", "x"), (1, 7, None, "x"), (1, 8, "user", None), (2, 9, "tool", "x")]
+    rows += [(None, None, "user", "x"), (1, 7, None, "x")]
+    rows += [(1, 8, "user", None), (2, 9, "tool", "x")]
     return fit_transcripts(table(spark, rows, TURNS))
 
 
@@ -60,7 +62,7 @@ def test_unseen_conversations_come_back(spark, model):
 def test_a_conversation_cut_into_many_pieces_renders_as_a_whole(spark, model, rows_per_task):
     rows = conversation(Random(3), 2000, 60)
     lines = "\n".join(row[3] for row in rows).split("\n")
-    parts = table(spark, [(None, n, line) for n, line in enumerate(lines)] + [(1, 0, "AI: hi")], PARTS)
+    parts = table(spark, [(1, 0, "AI: hi"), *((None, *part) for part in enumerate(lines))], PARTS)
     rows_per_task(20)
     found = values(format_transcripts(parts, model, 90, fan_in=12), "conv_id", "piece", "text")
     assert found[0] == (1, 0, rendering([("assistant", "hi")])) and len(found) > 50

@@ -43,9 +43,8 @@ def test_same_overlaps_as_brute_force(spark, written_plans, max_broadcast_seeds)
     texts = [",\n".join(text).title() for text in texts]
     items = list(enumerate(map(" ".join, items)))
 
-    found = find_contamination(
-        documents(spark, enumerate(texts)), table(spark, items, ITEMS), Overlap(), max_broadcast_seeds
-    )
+    docs, benchmark = documents(spark, enumerate(texts)), table(spark, items, ITEMS)
+    found = find_contamination(docs, benchmark, Overlap(), max_broadcast_seeds)
     expected = [(n, *brute_force(text, items)) for n, text in enumerate(texts)]
     assert values(found, "doc_id", "contaminated", "n_overlaps", "item_ids") == expected
     assert 100 < sum(row[1] for row in expected) < len(texts) - 10

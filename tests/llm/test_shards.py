@@ -38,7 +38,7 @@ def test_round_trip(spark, tmp_path):
     docs = [(n, (*rng.choices(range(10, 65536), k=size), END)) for n, size in enumerate(lengths)]
     docs += [docs[7], (None, (11, END)), (8, (12, END))]
     rows = [(n, np.array(ids, "<u2").tobytes()) for n, ids in docs] + [(900, None), (901, b"")]
-    tokens = table(spark, rows, TOKENS).selectExpr("*", "'extra' as slot", "0 as start", "1 as size")
+    tokens = table(spark, rows, TOKENS).selectExpr("*", "2 as slot", "0 as start", "1 as size")
     path = str(tmp_path / "with space")
     index = sorted(records(write_shards(tokens, path, LAYOUT)), key=lambda row: row["slot"])
 

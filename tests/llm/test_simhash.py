@@ -71,10 +71,8 @@ def test_documents_and_odd_rows(spark):
     rows = [(doc_id, text[:20_000] if text is VERY_LONG else text) for doc_id, text in rows]
     prints = [plain_fingerprint(text) for _, text in rows]
     reach = close_components(set(prints), 4)
-    firsts = [
-        min((n for (n, _), p in zip(rows, prints) if p in reach[own] and n is not None), default=None)
-        for own in prints
-    ]
+    named = [(doc_id, own) for (doc_id, _), own in zip(rows, prints) if doc_id is not None]
+    firsts = [min((n for n, other in named if other in reach[own]), default=None) for own in prints]
     docs = documents(spark, rows)
     assert_same_rows(
         group_near_duplicates(docs).drop("is_duplicate"),

@@ -75,12 +75,12 @@ class TranscriptModel:
 
 
 def fit_transcripts(turns: DataFrame, max_speakers: int = 1_000) -> TranscriptModel:
-    """Count states and features in all labelled ``turns``: ``conv_id``, ``turn``, ``role``, ``text``.
+    """Count the states and features in all labelled ``turns``.
 
-    ``text`` is the turn as the transcript shows it, marker included. The ``max_speakers`` names
-    that open the most turns are learned one by one and the rest as one. Rows with no text or no
-    known role teach nothing. Without rows the model has only its prior, the usual names and
-    speakers who alternate.
+    They have ``conv_id``, ``turn``, ``role`` and ``text``, the turn as the transcript shows it,
+    marker included. The ``max_speakers`` names that open the most turns are learned one by one and
+    the rest as one. Rows with no text or no known role teach nothing. Without rows the model has
+    only its prior, the usual names and speakers who alternate.
     """
     known = turns.selectExpr("conv_id", "turn", "lower(role) as role", "text").where(
         F.col("role").isin(*ROLES) & F.col("text").rlike(r"\S")
@@ -183,7 +183,7 @@ def _observe(line: str) -> dict[str, str]:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count by state the values of each feature, and as the feature ``next`` the following state."""
+    """Count by state the values of each feature, and as ``next`` the following state."""
     for batch in batches:
         counts = Counter()
         for role, text, is_first, next_role in zip(*batch.to_pydict().values()):

@@ -132,6 +132,7 @@ def _seeds(texts: DataFrame, key: list[str], overlap: Overlap) -> DataFrame:
     """
     shortest = min(map(len, overlap.masks))
     before, after = (f"array_repeat(0L, {size})" for size in (overlap.reach, overlap.length))
+    padded = f"concat({before}, tokens, {after})"
     seeds = (
         f"xxhash64({number}, "
         + ", ".join(f"tokens[at + {overlap.reach + offset}]" for offset in _picked(mask))
@@ -142,7 +143,7 @@ def _seeds(texts: DataFrame, key: list[str], overlap: Overlap) -> DataFrame:
     return (
         # A generator keeps the optimizer from copying the tokenisation into later filters.
         texts.selectExpr(*key, f"explode(array({_TOKENS})) as tokens")
-        .selectExpr(*key, "size(tokens) as n_tokens", f"concat({before}, tokens, {after}) as tokens")
+        .selectExpr(*key, "size(tokens) as n_tokens", f"{padded} as tokens")
         .where(f"{last} >= 0")
         .selectExpr("*", f"explode(sequence(0, {last}, {_BLOCK})) as block")
         .withColumn("tokens", F.expr(f"slice(tokens, block + 1, {_BLOCK + overlap.context})"))

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from watchledger.llm.batches import per_row, whole_text
+from watchledger.llm.batches import per_row, whole_text, with_fields
 from watchledger.llm.markup import HEADINGS, Element, Text, read_page
 from watchledger.operators.keyed import first_per_key
 from watchledger.scratch import distill, materialize
@@ -61,8 +61,8 @@ def deduce_templates(pages: DataFrame, deduction: Deduction = Deduction()) -> Da
     """
 
     def deduce() -> DataFrame:
-        described = pages.select(_host(), per_row(_describe, _TOKENS, whole_text("html")).alias("d"))
-        described = described.where("host is not null").select("host", "d.*")
+        hosted = pages.select(_host(), whole_text("html").alias("html")).where("host is not null")
+        described = with_fields(hosted, per_row(_describe, _TOKENS, "html")).drop("html")
         tokenised = distill(
             pages.sparkSession, lambda: first_per_key(described, ["host", "page"], ["sequence"])
         )
@@ -125,7 +125,9 @@ def _occurrence_vectors(tokenised: DataFrame) -> DataFrame:
     )
 
 
-def _equivalence_classes(vectors: DataFrame, tokenised: DataFrame, deduction: Deduction) -> DataFrame:
+def _equivalence_classes(
+    vectors: DataFrame, tokenised: DataFrame, deduction: Deduction
+) -> DataFrame:
     return (
         vectors.where(F.col("support") >= deduction.min_pages)
         .join(materialize(tokenised.groupBy("host").count()), "host")

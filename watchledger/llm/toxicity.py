@@ -201,10 +201,8 @@ def _features(texts: pa.Array, insults: Sequence[str], lexicon: Lexicon) -> np.n
         "obfuscation_rate": ratio(words.total(obfuscated), n_words),
     }
 
-    unlisted = len(lexicon.terms)
-    entries = np.stack(
-        [pc.index_in(terms, lexicon.terms).fill_null(unlisted).to_numpy() for terms in _terms(forms)]
-    )
+    found = (pc.index_in(terms, lexicon.terms) for terms in _terms(forms))
+    entries = np.stack([indices.fill_null(len(lexicon.terms)).to_numpy() for indices in found])
     for tier in _TIERS:
         weight = np.append(lexicon.weight * (lexicon.evidence >= tier), 0)[entries].max(axis=0)
         telling, top_weight = weight >= _TELLING_WEIGHT, np.zeros(len(texts))
