@@ -190,7 +190,7 @@ def test_a_crashed_run_stays_invisible_and_resumes_where_it_stopped(spark, tmp_p
     assert open_tables(spark, settings.output).files == before.files
     assert maintenance.unused_folders(Store(spark, settings.output), keep_versions=1) == []
 
-    for finished_step in ("_load", "_pair_and_queue", "_insert_and_pair"):
+    for finished_step in ("_load", "_pair", "_queue", "_make_views", "_insert", "_compare"):
         monkeypatch.setattr(sync, finished_step, crash)
     tables = run()
     assert values(tables["outbox"], "history_id") == values(

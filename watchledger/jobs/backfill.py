@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from watchledger.functions import times
 from watchledger.jobs.output import working_store
 from watchledger.plans import steps
+from watchledger.plans.sync import DRAFTS
 from watchledger.reconcile.logs import Logs
-from watchledger.scratch import materialize, scratch_scope
+from watchledger.scratch import scratch_scope
 from watchledger.settings import DEFAULTS, Settings
 from watchledger.sources.store import Change, Store
 from watchledger.sources.tables import Tables
@@ -37,8 +38,12 @@ def insert_backfilled_views(
     store = working_store(spark, location, settings)
     logs = Logs(_queue(store, settings), settings)
     with scratch_scope(spark):
-        made = materialize(steps.views_for_outbox(logs))
-        summaries = Change(append={"item_state": steps.blank_summaries(logs, made)})
-        tables = store.commit(steps.insert_views(logs, made) | summaries)
-    actions = tables.last_written("applied_actions").withColumnRenamed("view_id", "id")
-    return tables.last_written("server_views").join(actions, "id").select(made.columns)
+        made = Change(replace={"made_views": steps.views_for_outbox(logs)})
+        # As in a run, the views are first written to a draft that readers do not see.
+        draft = Store(spark, f"{store.root}/{DRAFTS}/backfill-from-{store.version}")
+        logs = Logs(draft.commit(Change(adopt=logs.tables.files) | made), settings)
+        summaries = steps.blank_summaries(logs, logs["made_views"])
+        store.commit(
+            steps.insert_views(logs, "made_views") | Change(append={"item_state": summaries})
+        )
+    return logs["made_views"].drop("view_id", "marked_at")

@@ -27,7 +27,7 @@ def _ingest(spark: SparkSession, location: str, settings: Settings, kinds: Seque
     store = working_store(spark, location, settings)
     pages = read_pages(spark, store.tables.files["history_pages"].paths, settings.page_cap)
     with scratch_scope(spark):
-        elements = materialize(history.parse_pages(pages.where(F.col("kind").isin(*kinds))))
+        elements = history.parsed_once(pages.where(F.col("kind").isin(*kinds)))
         return store.commit(steps.ingest_history(Logs(store.tables, settings), elements, kinds))
 
 
@@ -88,9 +88,7 @@ def upsert_revised_plays(
 
 def _upsert_plays(store: Store, settings: Settings) -> DataFrame:
     logs = Logs(store.tables, settings)
-    elements = materialize(
-        history.parse_pages(limit_pages(logs["history_pages"], settings.page_cap))
-    )
+    elements = history.parsed_once(limit_pages(logs["history_pages"], settings.page_cap))
     revisions = concurrently(
         store.spark, (partial(_revisions, logs, elements, kind) for kind in history.KINDS)
     )

@@ -9,7 +9,7 @@ from watchledger.jobs.output import output_root, working_store
 from watchledger.operators.keyed import absent_from, diff_rows, last_per_key, with_fresh_ids
 from watchledger.plans import steps
 from watchledger.plans.maintenance import copy_server_tables, verify_restored
-from watchledger.reconcile.history import parse_pages
+from watchledger.reconcile.history import parsed_once
 from watchledger.reconcile.logs import Logs
 from watchledger.reconcile.pairing import cautious_pairs
 from watchledger.reconcile.repair import format_times, repaired_staging
@@ -105,7 +105,7 @@ def reinstate_deleted_views(
     store = working_store(spark, location, settings)
     logs = Logs(store.tables, settings)
     with scratch_scope(spark):
-        elements = materialize(parse_pages(limit_pages(logs["history_pages"], settings.page_cap)))
+        elements = parsed_once(limit_pages(logs["history_pages"], settings.page_cap))
         store.commit(steps.ingest_history(logs, elements))
     return reinstate_views(store, settings)
 

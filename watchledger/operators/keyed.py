@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchledger.operators.ordered import with_row_number
+from watchledger.scratch import totals_of
 
 _ID_STRIPES = 64
 
@@ -86,7 +87,7 @@ def with_fresh_ids(
     Owners are hashed onto interleaved stripes of the id space, so no global numbering is needed
     and a recomputed task arrives at the same ids.
     """
-    highest = used_ids.selectExpr("coalesce(max(id), 0)").scalar()
+    highest = totals_of(used_ids, highest="max(id)")["highest"] or 0
     striped = rows.selectExpr("*", f"pmod(xxhash64({owner}), {_ID_STRIPES}) as _stripe")
     return (
         with_row_number(striped, ["_stripe"], [owner, *order], "_place")

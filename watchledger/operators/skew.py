@@ -105,8 +105,11 @@ def spread_join(
         raise ValueError(f"how must be 'inner' or 'left', got {how!r}")
     spark, on = left.sparkSession, list(on)
     limit, partitions = rows_per_task(spark), shuffle_partitions(spark)
-    crowded = large_groups(right.dropna(subset=on), on, min(_HARMLESS_FAN_OUT, math.isqrt(limit)))
-    crowded = crowded if fits_one_task(right) else materialize(crowded)
+    keyed, fan_out = right.dropna(subset=on), min(_HARMLESS_FAN_OUT, math.isqrt(limit))
+    if fits_one_task(right):
+        crowded = large_groups(keyed.coalesce(1), on, fan_out)
+    else:
+        crowded = materialize(large_groups(keyed, on, fan_out))
     if crowded.isEmpty():
         return left.join(right, on, how)
 

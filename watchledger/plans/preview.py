@@ -8,7 +8,7 @@ from watchledger import schemas
 from watchledger.operators.skew import reusable
 from watchledger.plans import steps
 from watchledger.plans.setup import missing_tables
-from watchledger.reconcile.history import parse_pages
+from watchledger.reconcile.history import parsed_once
 from watchledger.reconcile.logs import Logs
 from watchledger.scratch import materialize, materialize_all
 from watchledger.sources.pages import limit_pages
@@ -18,7 +18,7 @@ def after_loading(logs: Logs) -> Logs:
     """With the landed pages' new plays. As in a run, store tables that do not exist are empty."""
     tables = replace(logs.tables, files={**logs.tables.files, **missing_tables(logs.tables)})
     logs, names = replace(logs, tables=tables), schemas.HISTORY_TABLES.values()
-    elements = materialize(parse_pages(limit_pages(logs["history_pages"], logs.settings.page_cap)))
+    elements = parsed_once(limit_pages(logs["history_pages"], logs.settings.page_cap))
     appended = steps.ingest_history(logs, elements).append
     added = materialize_all(*(steps.shaped_as(name, appended[name]) for name in names))
     stored = (steps.shaped_as(name, logs[name]) for name in names)

@@ -6,6 +6,7 @@ A step compares its result with what is stored, so committing it a second time c
 from __future__ import annotations
 
 from collections.abc import Iterable
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -103,18 +104,28 @@ def used_view_ids(logs: Logs) -> DataFrame:
     return reduce(DataFrame.union, ids)
 
 
-def views_for_outbox(logs: Logs) -> DataFrame:
-    """A new server view, under an id never used, for each queued action not yet carried out."""
+def views_for_outbox(logs: Logs, known_id: int | None = None) -> DataFrame:
+    """A new server view, under an id never used, for each queued action not yet carried out.
+
+    With a high ``known_id`` that is in use, the search for the highest skips most files.
+    """
     pending = absent_from(logs["outbox"], logs["applied_actions"], backfill.ACTION_KEY)
-    return backfill.backfill_views(pending, used_view_ids(logs))
+    used = used_view_ids(logs).where("true" if known_id is None else f"id >= {known_id}")
+    made = backfill.backfill_views(pending, used)
+    return made.selectExpr("*", "id as view_id", "viewed_at as marked_at")
 
 
-def insert_views(logs: Logs, made: DataFrame) -> Change:
-    """Add backfilled views to the servers' log and tick off their actions."""
-    ticks = made.withColumnsRenamed({"viewed_at": "marked_at", "id": "view_id"})
-    return Change(append={"server_views": shaped_as("server_views", made)}) | _append(
-        logs, "applied_actions", shaped_as("applied_actions", ticks, "account_id", "guid")
-    )
+def insert_views(logs: Logs, made: str) -> Change:
+    """Add a stored table of :func:`views_for_outbox` to the servers' log and tick off its actions.
+
+    Its files have the columns of both tables, so both take them in as they are.
+    """
+
+    def extended(name: str) -> TableFiles:
+        files = logs.tables.files.get(name, TableFiles(schemas.TABLES[name]))
+        return replace(files, paths=files.paths + logs.tables.files[made].paths)
+
+    return Change(adopt={name: extended(name) for name in ("server_views", "applied_actions")})
 
 
 def blank_summaries(logs: Logs, views: DataFrame) -> DataFrame:
@@ -178,12 +189,12 @@ def repair_item_state(
 ) -> Change:
     """Rebuild the servers' summaries, and any ``added`` ones, from their repaired log."""
     stored = logs.tables.with_all_columns("item_state")
-    rows = stored.selectExpr("*", "false as is_new")
-    if added is not None:
-        rows = rows.unionByName(added.selectExpr("*", "true as is_new"), allowMissingColumns=True)
-    state = materialize(repair.refresh_item_state(rows, views, status))
+    added = stored.limit(0) if added is None else added
     same = "view_count <=> old_view_count and last_viewed_at <=> old_last_viewed_at"
-    changes = state.where(f"is_new != is_orphan or not ({same})").select(
+    state = repair.refresh_item_state(stored, added, views, status)
+    state = state.selectExpr("*", f"is_new != is_orphan or not ({same}) as is_changed")
+    state = materialize(state, "is_orphan", "is_changed")
+    changes = state.where("is_changed").select(
         F.expr("if(is_new, 'insert', if(is_orphan, 'delete', 'update')) as change_kind"),
         F.expr("if(is_new, null, old_view_count) as old_view_count"),
         "old_last_viewed_at",

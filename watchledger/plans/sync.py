@@ -27,8 +27,8 @@ from watchledger.sources.tables import TableFiles, Tables
 # The folder of a store in which runs keep their drafts.
 DRAFTS = "runs"
 
-# Tables with this prefix carry results from one step to the next and are not published.
-_WORK = "work_"
+# These tables carry results from one step to a later one and are not published.
+_WORK = _STATUS, _UNPAIRED, _MADE, _PAIRED = "status", "unpaired", "made_views", "paired_views"
 
 
 class RunTimeTaken(ValueError):
@@ -114,7 +114,7 @@ class SyncRun:
         notes = {record: " ".join(sorted(self._input_digests)), "source": self.source}
         return self.store.commit(
             Change(
-                adopt={name: files[name] for name in files if not name.startswith(_WORK)},
+                adopt={name: files[name] for name in files if name not in _WORK},
                 progress={job: position} | {key: note for key, note in notes.items() if note},
             )
         )
@@ -125,9 +125,14 @@ class SyncRun:
         plan: dict[str, Callable[[Logs], Change]] = {
             "release": steps.release_backfills,
             "load": partial(_load, self.pages),
-            "queue": _pair_and_queue,
-            "insert": _insert_and_pair,
-            "compare": lambda logs: Change(replace={f"{_WORK}paired": logs.paired}),
+            "set apart": _set_apart,
+            "pair": partial(_pair, 1),
+            "queue": _queue,
+            "make views": lambda logs: _make_views(logs, draft.progress["last staged id"]),
+            "insert": _insert,
+            "set apart again": _set_apart_again,
+            "pair again": partial(_pair, 2),
+            "compare": lambda logs: _compare(logs, draft.progress["exact pairs"]),
             "repair": lambda logs: _repair(logs, draft.progress["first made id"]),
             "summarize": _summarize,
             "log": lambda logs: _log(logs, draft.progress),
@@ -184,25 +189,35 @@ def _counted(pass_no: int, **totals: int | Callable[[], int]) -> Change:
 
 
 def _load(pages: DataFrame, logs: Logs) -> Change:
-    elements = materialize(history.parse_pages(limit_pages(pages, logs.settings.page_cap)))
+    elements = history.parsed_once(limit_pages(pages, logs.settings.page_cap))
     delivered = history.loadable(elements).select("kind", "response_id", "element_no").distinct()
     by_kind = {f"{kind}_found": f"count_if(kind = '{kind}')" for kind in history.KINDS}
-    staged, seen = observed(logs.unstaged_views, rows="count(*)")
+    staged, seen = observed(logs.unstaged_views, rows="count(*)", last_id="max(id)")
     return (
         steps.ingest_history(logs, elements)
-        | Change(append={"staged_views": staged}, replace={f"{_WORK}status": logs.status})
+        | Change(append={"staged_views": staged}, replace={_STATUS: logs.status})
+        | Change(progress={"last staged id": lambda: seen.get["last_id"]})
         | _counted(1, views_staged=lambda: seen.get["rows"], **totals_of(delivered, **by_kind))
     )
 
 
-def _pair(unpaired: Unpaired) -> tuple[DataFrame, dict[str, int]]:
-    """The new pairs, and how many of them are ``exact`` and ``nearest``."""
-    pairs, seen = observed(
-        pairing.standard_pairs(unpaired.entries()),
-        exact="count_if(time_diff = 0)",
-        nearest="count_if(time_diff != 0)",
+def _set_apart(logs: Logs) -> Change:
+    unpaired = Unpaired.of(logs.views, logs.plays).without(logs.ledger)
+    return Change(replace={_UNPAIRED: unpaired.rows})
+
+
+def _pair(pass_no: int, logs: Logs) -> Change:
+    pairs = pairing.standard_pairs(Unpaired(logs[_UNPAIRED]).entries())
+    pairs, seen = observed(pairs, rows="count(*)", exact="count_if(time_diff = 0)")
+    return (
+        steps.append_pairs(logs, pairs)
+        | Change(progress={"exact pairs": lambda: seen.get["exact"]})
+        | _counted(pass_no, nearest_pairs=lambda: seen.get["rows"] - seen.get["exact"])
     )
-    return materialize(pairs), seen.get
+
+
+def _new_pairs(logs: Logs) -> DataFrame:
+    return logs.tables.last_written("pair_ledger", time_diff="bigint")
 
 
 def _open_candidates(unpaired: Unpaired) -> int:
@@ -210,10 +225,8 @@ def _open_candidates(unpaired: Unpaired) -> int:
     return totals_of(amounts, total="sum(amount)")["total"] or 0
 
 
-def _pair_and_queue(logs: Logs) -> Change:
-    unpaired = Unpaired.of(logs.views, logs.plays).without(logs.ledger).written()
-    pairs, found = _pair(unpaired)
-    inexact, left = unpaired.after(pairs)
+def _queue(logs: Logs) -> Change:
+    inexact, left = Unpaired(logs[_UNPAIRED]).after(_new_pairs(logs))
     missing, seen = observed(
         backfill.missing_plays(left.plays, left.views, logs["ignored_shows"]), rows="count(*)"
     )
@@ -223,48 +236,55 @@ def _pair_and_queue(logs: Logs) -> Change:
     # An action whose view cannot pair would come back on every run, so it is not queued.
     actions = backfill.with_obstacle(logs.actions(missing), logs.accounts, logs.settings)
     return (
-        steps.append_pairs(logs, pairs)
-        | steps.queue_actions(logs, actions.where("obstacle is null"))
-        | Change(replace={f"{_WORK}unpaired_plays": left.plays})
-        | _counted(1, open_candidates=candidates, nearest_pairs=found["nearest"])
-        | _counted(1, missing_plays=seen.get["rows"])
+        steps.queue_actions(logs, actions.where("obstacle is null"))
+        | Change(replace={_UNPAIRED: left.rows.where("not is_view")})
+        | _counted(1, open_candidates=candidates, missing_plays=seen.get["rows"])
     )
 
 
-def _insert_and_pair(logs: Logs) -> Change:
-    made, seen = observed(steps.views_for_outbox(logs), rows="count(*)", first_id="min(id)")
-    made = materialize(made)
-    views = steps.shaped_as("server_views", made)
-    staged = staging.staged_form(views, logs.accounts, logs.settings)
-    # All other views are staged already, and the first pass left none of them a candidate.
-    views = linking.parse_guids(staged)
-    plays = linking.with_view_flag(logs[f"{_WORK}unpaired_plays"], linking.parse_guids(made))
-    rows = Unpaired.of(views, plays.where("has_view")).rows
-    rows, entered = observed(rows, views="count_if(is_view)")
-    unpaired = Unpaired(rows).written()
-    pairs, found = _pair(unpaired)
-    inexact = unpaired.without(pairs.where("time_diff = 0")) if found["exact"] else unpaired
+def _make_views(logs: Logs, last_staged_id: int | None) -> Change:
+    made = steps.views_for_outbox(logs, last_staged_id)
+    made, seen = observed(made, rows="count(*)", first_id="min(id)")
+    return Change(
+        replace={_MADE: made}, progress={"first made id": lambda: seen.get["first_id"]}
+    ) | _counted(1, actions=lambda: seen.get["rows"])
+
+
+def _insert(logs: Logs) -> Change:
+    views = steps.shaped_as("server_views", logs[_MADE])
+    staged, seen = observed(staging.staged_form(views, logs.accounts, logs.settings), n="count(*)")
     return (
-        steps.insert_views(logs, made)
-        | Change(append={"staged_views": staged}, progress={"first made id": seen.get["first_id"]})
-        | steps.append_pairs(logs, pairs)
-        | _counted(1, actions=seen.get["rows"])
-        | _counted(2, views_staged=entered.get["views"], nearest_pairs=found["nearest"])
-        | _counted(2, open_candidates=_open_candidates(inexact))
+        steps.insert_views(logs, _MADE)
+        | Change(append={"staged_views": staged})
+        | _counted(2, views_staged=lambda: seen.get["n"])
     )
 
 
+def _set_apart_again(logs: Logs) -> Change:
+    """Only the made views can still pair: the first pass left no other view a candidate."""
+    views = linking.parse_guids(logs.tables.last_written("staged_views"))
+    plays = linking.with_view_flag(Unpaired(logs[_UNPAIRED]).plays, views).where("has_view")
+    return Change(replace={_UNPAIRED: Unpaired.of(views, plays).rows})
+
+
+def _compare(logs: Logs, exact_pairs: int) -> Change:
+    inexact = Unpaired(logs[_UNPAIRED])
+    if exact_pairs:
+        inexact = inexact.without(_new_pairs(logs).where("time_diff = 0"))
+    counters = _counted(2, open_candidates=_open_candidates(inexact))
+    return Change(replace={_PAIRED: logs.paired}) | counters
+
+
 def _repair(logs: Logs, first_made_id: int | None) -> Change:
     is_made = "false" if first_made_id is None else f"id >= {first_made_id}"
-    return steps.repair_server_views(logs, logs[f"{_WORK}paired"], logs[f"{_WORK}status"], is_made)
+    return steps.repair_server_views(logs, logs[_PAIRED], logs[_STATUS], is_made)
 
 
 def _summarize(logs: Logs) -> Change:
     """Bring the item summaries and the staged views in step with the repaired log."""
-    status = logs[f"{_WORK}status"]
-    made = logs.tables.last_written("applied_actions", account_id="bigint", guid="string")
-    added = materialize(steps.blank_summaries(logs, made))
-    staged = repair.repaired_staging(logs["staged_views"], logs[f"{_WORK}paired"], status)
+    status = logs[_STATUS]
+    added = steps.blank_summaries(logs, logs[_MADE])
+    staged = repair.repaired_staging(logs["staged_views"], logs[_PAIRED], status)
     staged, seen = observed(staged, corrected="count_if(corrected)")
     return (
         steps.repair_item_state(logs, logs["server_views"], status, added)

@@ -40,19 +40,26 @@ def with_ignore_cause(plays: DataFrame, ignored_shows: DataFrame) -> DataFrame:
     The list errs on the side of not marking. Once an account has an entry, an episode whose show
     has no id might be listed, and an entry without an id might mean any show.
     """
-    entries = ignored_shows.where("enabled = 1").selectExpr("account_id", "lower(tvdb) as show_key")
-    lists = entries.groupBy("account_id").agg(F.expr("bool_or(show_key is null) as has_null_entry"))
-    listed = entries.distinct().selectExpr("*", "true as is_listed")
+    list_key = "concat('list ', account_id)"
+    both_keys = f"explode(array({list_key}, concat(account_id, ' ', lower(tvdb)))) as key"
+    # One aggregate serves both lookups: that of an account's list and that of a single entry.
+    entries = (
+        ignored_shows.where("enabled = 1")
+        .selectExpr(both_keys, "tvdb")
+        .groupBy("key")
+        .agg(F.expr("bool_or(tvdb is null)"))
+    )
     cause = """case
         when kind != 'episodes' or has_null_entry is null then null
-        when is_listed then 'listed'
+        when entry is not null then 'listed'
         when show_key is null then 'no_tvdb'
         when has_null_entry then 'null_entry' end"""
     return (
-        plays.selectExpr("*", "lower(primary_id) as show_key")
-        .transform(lookup, lists, ["account_id"])
-        .transform(lookup, listed, ["account_id", "show_key"])
-        .selectExpr("* except (show_key, has_null_entry, is_listed)", f"{cause} as ignore_cause")
+        plays.selectExpr("*", f"{list_key} as list_key")
+        .selectExpr("*", "concat(account_id, ' ', lower(primary_id)) as show_key")
+        .transform(lookup, entries.toDF("list_key", "has_null_entry"), ["list_key"])
+        .transform(lookup, entries.toDF("show_key", "entry"), ["show_key"])
+        .selectExpr(*plays.columns, f"{cause} as ignore_cause")
     )
 
 

@@ -11,6 +11,7 @@ from watchledger import schemas
 from watchledger.functions import times
 from watchledger.operators.keyed import first_per_key, last_per_key
 from watchledger.operators.skew import fits_one_task
+from watchledger.scratch import materialize
 
 KINDS = tuple(schemas.HISTORY_TABLES)
 
@@ -74,8 +75,8 @@ def json_array(body: str, element_type: str = "string") -> str:
     schema = f"{_END_MARK} array<array<{element_type}>>, _corrupt_record string"
     items = f"parsed.{_END_MARK}"
     good = f"parsed._corrupt_record is null and contains(string(get({items}, 1)), '{_END_MARK}')"
-    parsed_once = f"array(from_json({wrapped}, '{schema}', {_STRICT_JSON}))"
-    return f"transform({parsed_once}, parsed -> if({good}, {items}[0], null))[0]"
+    in_array = f"array(from_json({wrapped}, '{schema}', {_STRICT_JSON}))"
+    return f"transform({in_array}, parsed -> if({good}, {items}[0], null))[0]"
 
 
 def _without_misshapen_leaves(body: str) -> str:
@@ -155,6 +156,11 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     )
 
 
+def parsed_once(pages: DataFrame) -> DataFrame:
+    """:func:`parse_pages`, written down so that each kind and the rejects can be read alone."""
+    return materialize(parse_pages(pages), "kind", "reason")
+
+
 def rejects(elements: DataFrame) -> DataFrame:
     """The pages and elements that cannot be loaded, each once, with the raw page text."""
     columns = ["response_id", "element_no", "account_id", "kind", "page_no", "reason", "body"]

@@ -55,11 +55,12 @@ def open_entries(views: DataFrame, keys: DataFrame) -> DataFrame:
         f"{times.epoch_seconds('history_at')} as at",
         "false as is_view",
     )
-    return reusable(view_entries.union(play_entries))
+    return view_entries.union(play_entries)
 
 
 def _match(entries: DataFrame, priority: list[str]) -> DataFrame:
     lane = [name for name in _LANE if name not in priority]
+    entries = reusable(entries)
     views, plays = entries.where("is_view"), entries.where("not is_view")
     return match_nearest(views, plays, ["account_id"], priority, lane).selectExpr(
         "left_id as view_id", "right_id as history_id", "account_id", "gap as time_diff"

@@ -21,10 +21,13 @@ ITEM = ["account_id", "guid"]
 
 def account_status(accounts: DataFrame, sessions: DataFrame) -> DataFrame:
     """Each listed account's ``server_id``, ``synced`` and ``busy``: any session busies a server."""
-    in_use = sessions.selectExpr("server_id", "true as in_use").distinct()
-    return lookup(accounts, in_use, ["server_id"]).selectExpr(
-        "account_id", "server_id", "sync_enabled = 1 as synced", "in_use is not null as busy"
+    busy, idle = (
+        accounts.join(sessions.select("server_id"), "server_id", how).selectExpr(
+            "account_id", "server_id", "sync_enabled = 1 as synced", f"{how == 'semi'} as busy"
+        )
+        for how in ("semi", "anti")
     )
+    return busy.union(idle)
 
 
 def gate_on_idle(edits: DataFrame) -> DataFrame:
@@ -119,57 +122,70 @@ def summarize_views(views: DataFrame) -> DataFrame:
     )
 
 
-def _with_possible_view(state: DataFrame, summaries: DataFrame, unknown: dict) -> DataFrame:
+def _with_possible_view(state: DataFrame, viewed: DataFrame, unknown: dict) -> DataFrame:
     """Add ``may_have_view``, which takes a null account or guid to be possibly any.
 
-    A null-tolerant join would be a nested loop, so each way of being unknown is looked up alone.
+    A null-tolerant join would be a nested loop. So the viewed items are summed up by account, or
+    by guid where they have none, and a row looks up both its account and its guid.
     """
-    per_account = summaries.groupBy("account_id").agg(F.expr("bool_or(guid is null) as any_guid"))
-    state = lookup(state, per_account, ["account_id"])
-    possible = "actual_count is not null or any_guid or guid is null and any_guid is not null"
-    if unknown["account"]:
-        ownerless = summaries.where("account_id is null").selectExpr("guid", "true as any_account")
-        state = state.join(ownerless, "guid", "left")
-        possible += f" or any_account or guid is null or {unknown['both']}"
-    return state.withColumn("may_have_view", F.expr(f"coalesce({possible}, false)"))
+    by_account, by_guid = "concat('account ', account_id)", "concat('guid ', guid)"
+    known = viewed.groupBy(F.expr(f"coalesce({by_account}, {by_guid})")).agg(
+        F.expr("bool_or(account_id is null or guid is null)")
+    )
+    possible = f"""actual_count is not null or any_guid or any_account or {unknown['both']}
+        or guid is null and (any_guid is not null or {unknown['account']})"""
+    return (
+        state.selectExpr("*", f"{by_account} as account_key", f"{by_guid} as guid_key")
+        .transform(lookup, known.toDF("account_key", "any_guid"), ["account_key"])
+        .transform(lookup, known.toDF("guid_key", "any_account"), ["guid_key"])
+        .withColumn("may_have_view", F.expr(f"coalesce({possible}, false)"))
+    )
 
 
-def refresh_item_state(item_state: DataFrame, views: DataFrame, status: DataFrame) -> DataFrame:
-    """Every summary row as a repair leaves it, with ``is_orphan`` set on those that it deletes.
+def refresh_item_state(
+    stored: DataFrame, added: DataFrame, views: DataFrame, status: DataFrame
+) -> DataFrame:
+    """Every stored and added summary row as a repair leaves it.
 
+    ``is_new`` marks the added rows and ``is_orphan`` those that the repair deletes.
     ``old_view_count`` and ``old_last_viewed_at`` keep what the row said before.
 
     Orphans and the rows of busy accounts keep their values. Elsewhere the last-viewed time follows
     the log. So does the count, except that it is never reset for lack of views, and that a null
     count is filled in only where a twin row of the same item holds a wrong one.
     """
-    summaries, unknown = observed(
-        summarize_views(views),
+    both = views.selectExpr(*ITEM, "viewed_at", "true as is_view").unionByName(
+        stored.select(*ITEM, "view_count"), allowMissingColumns=True
+    )
+    stale = "min(view_count) != count(is_view) or max(view_count) != count(is_view)"
+    viewed = both.groupBy(ITEM).agg(
+        F.expr("count(is_view) as actual_count"),
+        F.expr("max(viewed_at) as actual_last"),
+        F.expr(f"{stale} as count_stale"),
+    )
+    viewed, unknown = observed(
+        viewed.where("actual_count > 0"),
         account="count_if(account_id is null) > 0",
         both="count_if(account_id is null and guid is null) > 0",
     )
-    summaries = materialize(summaries)
-    stored_counts = item_state.groupBy(ITEM).agg(
-        F.expr("min(view_count) as lowest_count"), F.expr("max(view_count) as highest_count")
-    )
-    facts = summaries.join(stored_counts, ITEM).selectExpr(
-        *ITEM,
-        "actual_count",
-        "actual_last",
-        "lowest_count != actual_count or highest_count != actual_count as count_stale",
+    viewed = materialize(viewed)
+
+    state = stored.selectExpr("*", "false as is_new").unionByName(
+        added.selectExpr("*", "true as is_new"), allowMissingColumns=True
     )
     refreshed = "busy is not true and not is_orphan"
+    recounted = f"{refreshed} and (count_stale or view_count != actual_count)"
     return (
-        _with_possible_view(lookup(item_state, facts, ITEM), summaries, unknown.get)
+        _with_possible_view(lookup(state, viewed, ITEM), viewed, unknown.get)
         .join(status.select("account_id", "synced", "busy"), "account_id", "left")
         .withColumn("is_orphan", F.expr("(synced and not busy and not may_have_view) is true"))
         .withColumns(
             {
                 "old_view_count": F.col("view_count"),
                 "old_last_viewed_at": F.col("last_viewed_at"),
-                "view_count": F.expr(f"if({refreshed} and count_stale, actual_count, view_count)"),
+                "view_count": F.expr(f"if({recounted}, actual_count, view_count)"),
                 "last_viewed_at": F.expr(f"if({refreshed}, actual_last, last_viewed_at)"),
             }
         )
-        .select(*item_state.columns, "is_orphan", "old_view_count", "old_last_viewed_at")
+        .select(*state.columns, "is_orphan", "old_view_count", "old_last_viewed_at")
     )

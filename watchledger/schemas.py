@@ -57,9 +57,6 @@ BACKFILL_TABLES = {
     "applied_actions": "item_id bigint, history_id bigint, marked_at timestamp_ntz, view_id bigint",
 }
 
-# Tables that have exactly their declared columns; the servers' tables may have more.
-OWN_TABLES = frozenset({*STORE_TABLES, *BACKFILL_TABLES})
-
 # The rows that repairs removed from the servers' tables.
 DELETED_TABLES = {
     "deleted_views": f"{VIEWS}, deleted_at timestamp_ntz",

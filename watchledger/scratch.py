@@ -66,13 +66,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         scope.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *apart: str) -> DataFrame:
     """Compute ``rows`` once and cut their lineage.
 
     The rows go to Parquet rather than to an RDD checkpoint, so that later reads prune columns
-    and Spark decides what to broadcast from the true size of the files.
+    and Spark decides what to broadcast from the true size of the files. Rows that differ in the
+    columns ``apart`` go to different folders, so that a filter on those reads only its share.
     """
-    return _written(rows, scratch_path(rows.sparkSession))
+    return _written(rows, scratch_path(rows.sparkSession), *apart)
 
 
 def distill(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
@@ -86,8 +87,8 @@ def distill(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
         return _written(compute(), path)
 
 
-def _written(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path, compression="zstd")
+def _written(rows: DataFrame, path: str, *apart: str) -> DataFrame:
+    rows.write.parquet(path, partitionBy=list(apart) or None, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -20,6 +20,7 @@ class TableFiles:
 
     Attributes:
         partitioned: Whether the first folder has ``column=value`` subfolders.
+        foreign: Whether another system wrote the first folder, which may then have more columns.
         upsert_key: If given, a row hides the rows with its key in all older folders.
     """
 
@@ -27,6 +28,7 @@ class TableFiles:
     paths: list[str] = field(default_factory=list)
     format: str = "parquet"
     partitioned: bool = False
+    foreign: bool = False
     upsert_key: list[str] = field(default_factory=list)
 
     @classmethod
@@ -34,7 +36,8 @@ class TableFiles:
         """Describe Parquet files or folders that already exist."""
         folders = [Folder(spark, path) for path in ([paths] if isinstance(paths, str) else paths)]
         partitioned = folders[0].last_name("*=*") is not None
-        return cls(schema, [folder.uri() for folder in folders], partitioned=partitioned)
+        paths = [folder.uri() for folder in folders]
+        return cls(schema, paths, partitioned=partitioned, foreign=True)
 
     def types(self) -> dict[str, str]:
         return {
@@ -99,7 +102,7 @@ class Tables:
     def with_all_columns(self, name: str) -> DataFrame:
         """A server's table with the columns that no job declares but a repair must pass on."""
         table = self.files[name]
-        if not table.paths:
+        if not table.foreign:
             return self[name]
         found = dict(self.spark.read.load(table.paths[0], table.format).dtypes)
         return replace(table, schema=as_ddl(found | table.types())).read(self.spark)
