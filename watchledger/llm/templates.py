@@ -35,6 +35,9 @@ _LANDMARK_BONUS = 3.0
 _RECORD_DISCOUNT = 0.25
 _MENU_LINK_SHARE = 0.6
 
+# Fewer pages than this may share a headline or an ordinary paragraph by chance.
+_BEYOND_CHANCE = 6
+
 
 @dataclass(frozen=True)
 class Deduction:
@@ -57,7 +60,8 @@ def deduce_templates(pages: DataFrame, deduction: Deduction = Deduction()) -> Da
     """The template of each ``host`` of the pages (``url``, ``html``) that has one.
 
     ``markup`` maps the token of each of its elements to the mean weight of the text that fills
-    that element's slot. ``fixed_text`` lists the tokens of the text that the template writes.
+    that element's slot. ``fixed_text`` maps the token of each text that the template writes to its
+    number of pages.
     """
 
     def deduce() -> DataFrame:
@@ -198,6 +202,7 @@ def _with_slots(classes: DataFrame, vectors: DataFrame) -> DataFrame:
         .agg(F.sum("weight").alias("filling"))
     )
     discount = f"if(occurrences > 1.1 * support, {_RECORD_DISCOUNT}, 1)"
+    fixed = "if(owner is null, null, struct(token, support))"
     slot = f"struct(token, coalesce(filling, 0) / support * {discount})"
     return (
         vectors.join(members, ["host", "token"], "left_semi")
@@ -205,13 +210,22 @@ def _with_slots(classes: DataFrame, vectors: DataFrame) -> DataFrame:
         .groupBy("host")
         .agg(
             F.expr(f"map_from_entries(collect_list(if(owner is null, {slot}, null))) as markup"),
-            F.expr("collect_list(if(owner is null, null, token)) as fixed_text"),
+            F.expr(f"map_from_entries(collect_list({fixed})) as fixed_text"),
         )
     )
 
 
-def _extract(html: str, markup: list[tuple] | None, fixed_text: list[int] | None) -> str:
-    return _article(read_page(html), dict(markup or ()), set(fixed_text or ()))
+def _extract(html: str, markup: list[tuple] | None, fixed_text: list[tuple] | None) -> str:
+    page, support = read_page(html), dict(fixed_text or ())
+    texts = [item for item in page if isinstance(item, Text)]
+    prose = {text.parent.token for text in texts if text.token not in support}
+    fixed = {
+        text.token
+        for text in texts
+        if support.get(text.token, 0) >= _BEYOND_CHANCE
+        or text.token in support and text.parent.token not in prose and text.parent.tag != "h1"
+    }
+    return _article(page, dict(markup or ()), fixed)
 
 
 def _article(page: list[Element | Text], slots: dict[int, float], fixed: set[int]) -> str:
