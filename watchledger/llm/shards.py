@@ -105,8 +105,8 @@ def write_shards(
     """
     spark = tokens.sparkSession
     folder = Folder(spark, path)
-    if folder.holds(MANIFEST):
-        raise FileExistsError(f"{path} already holds shards")
+    if folder.last_name("*"):
+        raise FileExistsError(f"{path} is not empty")
     folder.create()
     with scratch_scope(spark):
         stream, n_tokens = _end_to_end(tokens, layout)
@@ -117,11 +117,10 @@ def write_shards(
         for ends in pairwise(sorted({n_shards * wave // waves for wave in range(waves + 1)})):
             write = partial(_write_range, pieces, range(*ends), folder.uri(), layout)
             index = index.union(distill(spark, write))
-        index_name = f"index-{uuid.uuid4().hex}"
-        index.write.parquet(f"{folder.path}/{index_name}")
-    totals = {"n_tokens": n_tokens, "n_sequences": n_sequences, "index": index_name}
+        index.write.parquet(f"{folder.path}/index")
+    totals = {"n_tokens": n_tokens, "n_sequences": n_sequences}
     folder.create_text(MANIFEST, json.dumps({"layout": asdict(layout), **totals}))
-    return spark.read.schema(_INDEX).parquet(f"{folder.path}/{index_name}")
+    return spark.read.schema(_INDEX).parquet(f"{folder.path}/index")
 
 
 def read_sequences(path: str, first_slot: int = 0) -> Iterator[np.ndarray]:
