@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,13 +31,21 @@ def slices(sizes: np.ndarray, budget: int) -> Iterator[slice]:
     return (slice(*ends) for ends in pairwise([0, *cuts.tolist(), len(sizes)]))
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def text_slices(
+    batches: Iterable[pa.RecordBatch], slice_bytes: int = _SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
     """Cut batches by the size of their ``text``, which bounds a task's working memory."""
     for batch in batches:
-        yield from (batch[part] for part in by_size(batch["text"]))
+        yield from (batch[part] for part in _by_size(batch["text"], slice_bytes))
+        _release_memory()
 
 
-def by_size(texts: pa.Array, slice_bytes: int = _SLICE_BYTES) -> Iterator[slice]:
+def _release_memory() -> None:
+    """Workers outlive their tasks, and Arrow's allocator would keep each one's highest demand."""
+    pa.default_memory_pool().release_unused()
+
+
+def _by_size(texts: pa.Array, slice_bytes: int = _SLICE_BYTES) -> Iterator[slice]:
     return slices(pc.binary_length(texts).to_numpy(), slice_bytes)
 
 
@@ -48,8 +57,10 @@ def per_text(
 ) -> Column:
     """A column with one value of ``compute``, a function of many texts at once, for each text."""
 
-    def in_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[part]) for part in by_size(texts, slice_bytes)])
+    def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield from (compute(texts[part]) for part in _by_size(texts, slice_bytes))
+            _release_memory()
 
     # Otherwise a filter on the result is pushed below the projection and computes it again.
     return F.arrow_udf(in_slices, schema).asNondeterministic()(whole_text(text))

@@ -24,7 +24,14 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from watchledger.llm.batches import by_size, distinct, per_text, struct_of, whole_text, with_fields
+from watchledger.llm.batches import (
+    distinct,
+    per_text,
+    struct_of,
+    text_slices,
+    whole_text,
+    with_fields,
+)
 from watchledger.scratch import distill, scratch_scope
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -33,14 +40,17 @@ _MARKER = "\N{LOWER ONE EIGHTH BLOCK}"
 _IDS = pa.list_(pa.int32())
 _NO_CHUNKS = pa.schema({"chunk": pa.string(), "ids": _IDS}).empty_table()
 _LONGEST_SHARED_CHUNK = 64
-_MOST_REMEMBERED = 800_000
-_BATCH_BYTES = 16 << 20
+_MOST_REMEMBERED = 300_000
+_SLICE_BYTES = 6 << 20
 _CHUNKS_PER_CALL = 16
 
 # Appended to a serialised model, this protobuf field overrides the normaliser's settings: no
 # character map, no leading marker, no trimming. Chunks are normalised already.
 _NORMALISER_OFF = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
 
+# How the settings of a normaliser that leaves all characters alone begin.
+_NO_CHARACTER_MAP = b"\x0a\x08identity\x12\x00"
+
 
 @dataclass(frozen=True)
 class PieceModel:
@@ -49,12 +59,14 @@ class PieceModel:
     Attributes:
         segmenter: The same model for text that it has already normalised.
         marked, blank: By id, whether the piece begins with a marker and whether it has only those.
+        only_marks_spaces: Whether normalising is so simple that Arrow can do it.
     """
 
     processor: sentencepiece.SentencePieceProcessor
     segmenter: sentencepiece.SentencePieceProcessor
     marked: np.ndarray
     blank: np.ndarray
+    only_marks_spaces: bool
 
     @classmethod
     def load(cls, path: str | None = None) -> PieceModel:
@@ -72,16 +84,19 @@ class PieceModel:
                 raise ValueError(f"the piece {piece!r} crosses a white-space marker")
         segmenter = sentencepiece.SentencePieceProcessor(model_proto=content + _NORMALISER_OFF)
         kinds = np.array([(piece.startswith(_MARKER), piece.endswith(_MARKER)) for piece in pieces])
-        return cls(processor, segmenter, *kinds.T)
+        marks_spaces = processor.normalize(" a  b") == "  a  b".replace(" ", _MARKER)
+        return cls(processor, segmenter, *kinds.T, marks_spaces and _NO_CHARACTER_MAP in content)
+
+    def normalise(self, texts: pa.Array) -> pa.Array:
+        if not self.only_marks_spaces:
+            return pa.array(map(self.processor.normalize, texts.to_pylist()), pa.string())
+        prefix = pc.if_else(pc.equal(texts, ""), "", " ")
+        spaced = pc.binary_join_element_wise(prefix, texts.cast(pa.string()), "")
+        return pc.replace_substring(spaced, " ", _MARKER)
 
     def chunks(self, texts: pa.Array) -> pa.ListArray:
         """Each text's chunks, as views of its normalised form."""
-        marked = pa.concat_arrays(
-            [
-                pa.array(map(self.processor.normalize, texts[part].to_pylist()), pa.string())
-                for part in by_size(texts)
-            ]
-        )
+        marked = self.normalise(texts)
         _, offsets, content = marked.buffers()
         bounds = np.frombuffer(offsets, np.int32, len(marked) + 1)
         octets, marker = np.frombuffer(content, np.uint8, bounds[-1]), _MARKER.encode()
@@ -172,7 +187,7 @@ def encode_documents(
 
     schema = f"ids {'binary' if packed_as else 'array<int>'}, n_tokens long"
     schema += ", decoded string" if decode else ""
-    return with_fields(docs, per_text(encode, schema, "text", _BATCH_BYTES))
+    return with_fields(docs, per_text(encode, schema, "text", _SLICE_BYTES))
 
 
 def decode_ids(ids: str | Column, model: PieceModel) -> Column:
@@ -190,12 +205,11 @@ def _runs(values: pa.Array, opens_run: np.ndarray) -> pa.ListArray:
 
 
 def _count_chunks(batches: Iterator[pa.RecordBatch], model: PieceModel) -> Iterator[pa.RecordBatch]:
-    """Count within each batch. A chunk that is alone in its batch is not worth a shuffled row."""
-    for batch in batches:
-        for part in by_size(batch["text"], _BATCH_BYTES):
-            chunks, uses = model.chunks(batch["text"][part]).values.value_counts().flatten()
-            counts = pa.record_batch({"chunk": chunks, "n": uses})
-            yield counts.filter(_worth_keeping(chunks, uses.to_numpy()))
+    """Count within each slice. A chunk that is alone in its slice is not worth a shuffled row."""
+    for batch in text_slices(batches, _SLICE_BYTES):
+        chunks, uses = model.chunks(batch["text"]).values.value_counts().flatten()
+        counts = pa.record_batch({"chunk": chunks, "n": uses})
+        yield counts.filter(_worth_keeping(chunks, uses.to_numpy()))
 
 
 def _worth_keeping(chunks: pa.Array, uses: np.ndarray) -> np.ndarray:
