@@ -114,21 +114,27 @@ def sweeps(monkeypatch):
     return calls
 
 
+ONE_SWEEP = {
+    "copies": one_lane([5] * 300, [5] * 200),
+    "backfilled": one_lane([1000] * 300, range(300)),
+    "steady offset": one_lane(range(0, 3000, 10), range(1, 3001, 10)),
+    "few plays": one_lane(range(0, 4000, 10), [1001, 1002, 1003, 3005]),
+    "equal gaps": one_lane(range(0, 500, 10), range(5, 505, 10)),
+    "falling ids": one_lane(range(990, 0, -10), range(995, 0, -10)),
+    "growing gaps": one_lane(SQUARES[::2], SQUARES[1::2]),
+}
+
+
 @pytest.mark.parametrize(
-    ("entries", "most_sweeps"),
+    ("lanes", "most_sweeps"),
     [
-        pytest.param(one_lane([5] * 300, [5] * 200), 1, id="copies"),
-        pytest.param(one_lane([1000] * 300, range(300)), 1, id="backfilled"),
-        pytest.param(one_lane(range(0, 3000, 10), range(1, 3001, 10)), 1, id="steady offset"),
-        pytest.param(one_lane(range(0, 4000, 10), [1001, 1002, 1003, 3005]), 1, id="few plays"),
-        pytest.param(one_lane(range(0, 500, 10), range(5, 505, 10)), 1, id="equal gaps"),
-        pytest.param(one_lane(range(990, 0, -10), range(995, 0, -10)), 1, id="falling ids"),
-        pytest.param(one_lane(*(shuffled(range(s, 400, 2)) for s in (0, 1))), 2, id="shuffled ids"),
-        pytest.param(one_lane(SQUARES[::2], SQUARES[1::2]), 1, id="growing gaps"),
-        pytest.param(one_lane([10] * 60, [0, 20] * 30), 3, id="copies at equal gaps"),
+        pytest.param(ONE_SWEEP.values(), 1, id="usual shapes"),
+        pytest.param([one_lane(*(shuffled(range(s, 400, 2)) for s in (0, 1)))], 2, id="shuffled"),
+        pytest.param([one_lane([10] * 60, [0, 20] * 30)], 3, id="copies at equal gaps"),
     ],
 )
-def test_a_lane_too_large_for_a_task(spark, rows_per_task, sweeps, entries, most_sweeps):
+def test_lanes_too_large_for_a_task(spark, rows_per_task, sweeps, lanes, most_sweeps):
+    entries = [(owner, *entry[1:]) for owner, lane in enumerate(lanes) for entry in lane]
     rows_per_task(50)
     assert values(match_nearest(*both_logs(spark, entries), ["owner"]), *PAIR) == brute_force(
         entries
