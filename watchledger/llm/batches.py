@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import Iterator
@@ -10,13 +10,15 @@ from typing import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 SPACE = ord(" ")
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 6_000_000
 _SLICE_BYTES = 2 << 20
 
 
@@ -31,14 +33,32 @@ def slices(sizes: np.ndarray, budget: int) -> Iterator[slice]:
     return (slice(*ends) for ends in pairwise([0, *cuts.tolist(), len(sizes)]))
 
 
-def text_slices(
-    batches: Iterable[pa.RecordBatch], slice_bytes: int = _SLICE_BYTES
-) -> Iterator[pa.RecordBatch]:
-    """Cut batches by the size of their ``text``, which bounds a task's working memory."""
-    for batch in batches:
-        yield from (batch[part] for part in _by_size(batch["text"], slice_bytes))
+def map_texts(
+    rows: DataFrame,
+    compute: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: str,
+    slice_bytes: int = _SLICE_BYTES,
+) -> DataFrame:
+    """``mapInArrow`` over batches cut by the size of their ``text``, to bound a task's memory."""
+
+    def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from compute(
+            batch[part] for batch in batches for part in _by_size(batch["text"], slice_bytes)
+        )
         _release_memory()
 
+    _ask_for_small_batches(rows.sparkSession)
+    return rows.mapInArrow(in_slices, schema)
+
+
+def _ask_for_small_batches(spark: SparkSession) -> None:
+    """Lower the session's Arrow batch size, unless it has one: a batch is buffered several times.
+
+    Spark reads the setting when a plan runs, so it has to stay set.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
 
 def _release_memory() -> None:
     """Workers outlive their tasks, and Arrow's allocator would keep each one's highest demand."""
@@ -60,8 +80,9 @@ def per_text(
     def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             yield from (compute(texts[part]) for part in _by_size(texts, slice_bytes))
-            _release_memory()
+        _release_memory()
 
+    _ask_for_small_batches(SparkSession.active())
     # Otherwise a filter on the result is pushed below the projection and computes it again.
     return F.arrow_udf(in_slices, schema).asNondeterministic()(whole_text(text))
 

@@ -22,10 +22,10 @@ from watchledger.llm.batches import (
     SPACE,
     Spelling,
     Words,
+    map_texts,
     per_text,
     run_starts,
     struct_of,
-    text_slices,
     whole_text,
     with_fields,
 )
@@ -76,7 +76,7 @@ def fit_languages(docs: DataFrame, max_languages: int = 256) -> LanguageModel:
     if len(names) > max_languages:
         raise ValueError(f"lang has more than {max_languages} different values")
     totals = (
-        labelled.mapInArrow(partial(_count_grams, names=names), "cell int, n long")
+        map_texts(labelled, partial(_count_grams, names=names), "cell int, n long")
         .groupBy("cell")
         .agg(F.sum("n").alias("n"))
         .toArrow()
@@ -155,7 +155,7 @@ class _Grams:
 
 def _count_grams(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[pa.RecordBatch]:
     counts: dict[int, np.ndarray] = {}
-    for batch in text_slices(batches):
+    for batch in batches:
         words = Words.of(batch["text"])
         grams = _Grams.of(words.vocabulary)
         languages = pc.index_in(batch["lang"], pa.array(names, batch["lang"].type)).to_numpy()

@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 
 from watchledger.llm.batches import (
     distinct,
+    map_texts,
     per_text,
     struct_of,
-    text_slices,
     whole_text,
     with_fields,
 )
@@ -141,7 +141,8 @@ def frequent_chunks(docs: DataFrame, model: PieceModel, max_chunks: int = 400_00
         return (batch.append_column("ids", model.segment(batch["chunk"])) for batch in batches)
 
     spark, texts = docs.sparkSession, docs.select(whole_text("text").alias("text"))
-    counted = texts.mapInArrow(partial(_count_chunks, model=model), "chunk string, n long")
+    count = partial(_count_chunks, model=model)
+    counted = map_texts(texts, count, "chunk string, n long", _SLICE_BYTES)
     with scratch_scope(spark):
         counts = distill(spark, lambda: counted.groupBy("chunk").agg(F.sum("n").alias("n")))
         counts = counts.withColumn("level", F.expr("int(8 * log2(n))"))
@@ -206,7 +207,7 @@ def _runs(values: pa.Array, opens_run: np.ndarray) -> pa.ListArray:
 
 def _count_chunks(batches: Iterator[pa.RecordBatch], model: PieceModel) -> Iterator[pa.RecordBatch]:
     """Count within each slice. A chunk that is alone in its slice is not worth a shuffled row."""
-    for batch in text_slices(batches, _SLICE_BYTES):
+    for batch in batches:
         chunks, uses = model.chunks(batch["text"]).values.value_counts().flatten()
         counts = pa.record_batch({"chunk": chunks, "n": uses})
         yield counts.filter(_worth_keeping(chunks, uses.to_numpy()))

@@ -21,11 +21,11 @@ from watchledger.llm.batches import (
     SPACE,
     Spelling,
     Words,
+    map_texts,
     per_text,
     ratio,
     run_starts,
     struct_of,
-    text_slices,
     with_fields,
 )
 from watchledger.llm.boosting import FREE, RISING, Boosting, Forest, Isotonic, fit_forest
@@ -118,7 +118,7 @@ def fit_toxicity(
         sample = distill(spark, lambda: _in_folds(labelled_sample(docs, labels, "toxic", max_rows)))
         *held_back, lexicon = _mine_lexicons(sample, max_terms)
         describe = partial(_describe_sample, insults=insults, lexicons=held_back)
-        described = sample.mapInArrow(describe, "doc_id long, fold int, label int, x array<double>")
+        described = map_texts(sample, describe, "doc_id long, fold int, label int, x array<double>")
         table = described.toArrow().sort_by("doc_id")
     features = pc.list_flatten(table["x"]).to_numpy().reshape(-1, len(FEATURES))
     toxic, folds = table["label"].to_numpy(), table["fold"].to_numpy()
@@ -252,7 +252,7 @@ def _in_folds(sample: DataFrame) -> DataFrame:
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The number of documents with each term, by fold and label. The empty term sums all terms."""
-    for batch in text_slices(batches):
+    for batch in batches:
         words = Words.of(batch["text"]).unique()
         group = batch["label"].to_numpy() * _FOLDS + batch["fold"].to_numpy()
         for terms in _terms(_plain_forms(words.vocabulary)[0]):
@@ -275,7 +275,7 @@ def _mine_lexicons(sample: DataFrame, max_terms: int) -> list[Lexicon]:
     names = _count_names()
     counts = distill(
         sample.sparkSession,
-        lambda: sample.mapInArrow(_count_terms, "term string, " + " long, ".join(names) + " long")
+        lambda: map_texts(sample, _count_terms, "term string, " + " long, ".join(names) + " long")
         .groupBy("term")
         .agg(*(F.sum(name).alias(name) for name in names))
         .where(f"{' + '.join(_count_names(['toxic']))} > 1"),
@@ -311,7 +311,7 @@ def _mine_lexicons(sample: DataFrame, max_terms: int) -> list[Lexicon]:
 def _describe_sample(
     batches: Iterator[pa.RecordBatch], insults: Sequence[str], lexicons: list[Lexicon]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches):
+    for batch in batches:
         for fold, lexicon in enumerate(lexicons):
             own = batch.filter(pc.equal(batch["fold"], fold))
             rows = pa.array(list(_features(own["text"], insults, lexicon)), pa.list_(pa.float64()))
