@@ -243,10 +243,11 @@ def _in_folds(sample: DataFrame) -> DataFrame:
     families = sample.withColumn("family", per_text(least_shingle, "long", "text")).selectExpr(
         "bigint(doc_id)", "label", "text", "coalesce(family, xxhash64(text)) as family"
     )
-    # The files of a small sample would otherwise be merged, leaving the next steps a single task.
-    families = families.repartition(shuffle_partitions(sample.sparkSession), "family")
-    return first_per_key(families, ["family", "label"], ["doc_id"]).selectExpr(
-        "doc_id", "label", "text", f"int(pmod(family, {_FOLDS})) as fold"
+    return (
+        first_per_key(families, ["family", "label"], ["doc_id"])
+        .selectExpr("doc_id", "label", "text", f"int(pmod(family, {_FOLDS})) as fold")
+        # The files of a small sample would otherwise be merged, leaving later steps a single task.
+        .repartition(shuffle_partitions(sample.sparkSession), "doc_id")
     )
 
 
