@@ -32,6 +32,7 @@ from watchledger.plans.sync import Locations, SyncRun, reconcile
 from watchledger.registry import entry_points
 from watchledger.reports.linking import link_candidates
 from watchledger.scratch import materialize, scratch_scope, shared_folder
+from watchledger.session import configured
 from watchledger.settings import Settings
 from watchledger.sources.store import Change, ConcurrentChange, Store, open_tables, upsert
 
@@ -167,6 +168,40 @@ def test_the_candidate_view_follows_the_store(spark, awkward, tmp_path):
     assert_same_rows(spark.table("followed.candidates"), link_candidates(spark, awkward))
 
 
+def candidate_view(spark, location, root, database):
+    store, given = CatalogStore(spark, str(root), database), open_tables(spark, location)
+    store.ensure_tables("America/New_York")
+    names = ("staged_views", "history_movies", "history_episodes")
+    store.commit(Change(append={name: given[name] for name in names}))
+    return spark.table(f"{database}.candidates")
+
+
+def test_the_candidate_view_has_the_same_rows_with_empty_cells(
+    spark, awkward, tmp_path, rows_per_task
+):
+    expected = records(link_candidates(spark, awkward))
+    rows_per_task(1)
+    assert_same_rows(candidate_view(spark, awkward, tmp_path, "tiny_cells"), expected)
+
+
+def test_the_candidate_view_shares_out_one_item(spark, tmp_path, rows_per_task):
+    location = write_tables(
+        tmp_path / "tables",
+        staged_views=[view(n) for n in range(1000)],
+        history_movies=[movie(n) for n in range(1000)],
+    )
+    rows_per_task(10000)
+    candidates = candidate_view(spark, location, tmp_path / "store", "one_item")
+    conf = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with configured(spark, conf):
+        tasks = candidates.selectExpr("spark_partition_id() as task")
+        sizes = values(tasks.groupBy("task").count(), "count")
+    assert sum(sizes) == 1000**2 and max(sizes) < sum(sizes) / 3
+
+
 def test_a_crashed_run_stays_invisible_and_resumes_where_it_stopped(spark, tmp_path, monkeypatch):
     location = write_tables(
         tmp_path / "tables",

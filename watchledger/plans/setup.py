@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from math import isqrt
 from os.path import commonprefix
 
 from pyspark.sql import SparkSession
 
 from watchledger import schemas
 from watchledger.files import Folder
+from watchledger.operators.skew import rows_per_task
 from watchledger.reconcile.linking import link_candidates_sql
 from watchledger.sources.store import Change, Store
 from watchledger.sources.tables import TableFiles, Tables
@@ -51,7 +53,7 @@ class CatalogStore(Store):
         )
         sql(
             f"create view if not exists {database}.{CANDIDATE_VIEW} "
-            f"as {link_candidates_sql(*sources, zone)}"
+            f"as {link_candidates_sql(*sources, zone, isqrt(rows_per_task(self.spark)))}"
         )
         if self.progress.get("database") != database:
             super().commit(

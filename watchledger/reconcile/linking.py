@@ -113,16 +113,45 @@ def link_candidates(views: DataFrame, keys: DataFrame) -> DataFrame:
     return spread_join(views, keys, ["account_id", "link"], "left").selectExpr(*_CANDIDATE_COLUMNS)
 
 
-def link_candidates_sql(staged: str, movies: str, episodes: str, zone: str) -> str:
-    """:func:`link_candidates` over three catalog tables, as the text of a view."""
+def link_candidates_sql(staged: str, movies: str, episodes: str, zone: str, cell_side: int) -> str:
+    """:func:`link_candidates` over three catalog tables, as the text of a view.
+
+    An item with more than ``cell_side`` views or plays is laid out as a grid, as by
+    :func:`spread_join`, whose cells hold about that many of each. It never changes the rows.
+    """
     plays = " union all ".join(
         f"select {', '.join(columns)} from {table}"
         for columns, table in zip(_play_projections(zone), (movies, episodes))
     )
     return f"""
+        with view_links as (select {', '.join(_VIEW_COLUMNS)} from {staged}),
+        play_links as (select *, {_BOTH_LINKS} from ({plays})),
+        grids as (
+            select account_id, link,
+                ceil(count_if(is_view) / {cell_side}) as n_rows,
+                ceil(count_if(not is_view) / {cell_side}) as n_columns
+            from (
+                select account_id, link, true as is_view from view_links
+                union all select account_id, link, false from play_links
+            )
+            group by account_id, link
+            having n_rows * n_columns > 1
+        ),
+        view_cells as (
+            select *, n_rows is not null as gridded,
+                pmod(hash(view_id), coalesce(n_rows, 1)) as grid_row,
+                explode(sequence(0L, coalesce(n_columns, 1) - 1)) as grid_column
+            from view_links left join grids using (account_id, link)
+        ),
+        play_cells as (
+            select *,
+                explode(sequence(0L, coalesce(n_rows, 1) - 1)) as grid_row,
+                pmod(hash(history_id), coalesce(n_columns, 1)) as grid_column
+            from play_links left join grids using (account_id, link)
+        )
         select {', '.join(_CANDIDATE_COLUMNS)}
-        from (select {', '.join(_VIEW_COLUMNS)} from {staged})
-        left join (select *, {_BOTH_LINKS} from ({plays})) using (account_id, link)"""
+        from view_cells left join play_cells using (account_id, link, grid_row, grid_column)
+        where history_id is not null or not gridded"""
 
 
 def count_candidates(views: DataFrame, keys: DataFrame) -> DataFrame:
