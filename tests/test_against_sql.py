@@ -14,6 +14,7 @@ SPLITTING = [
     "bulk_marked_views",
     "duplicate_library_items",
     "duplicate_plays",
+    "futile_backfill_items",
     "late_play_lag",
     "learn_device_clock_drift",
     "link_candidates",
@@ -21,6 +22,9 @@ SPLITTING = [
     "pair_event_logs",
     "pair_views_with_plays",
     "rank_open_candidates",
+    "repair_item_state",
+    "repair_staged_views",
+    "stream_stage_views",
     "suggest_links_by_title",
 ]
 

@@ -20,7 +20,8 @@ from watchledger.operators.ordered import (
     running,
 )
 from watchledger.operators.similar_text import similar_texts
-from watchledger.operators.skew import spread_join
+from watchledger.operators.skew import ROWS_PER_TASK, salted_join, spread_join
+from watchledger.session import configured
 
 GROUPS = [0] * 10 + [None] * 5 + [1, 2, 3]
 
@@ -118,6 +119,35 @@ def test_spread_join_shares_out_one_key(spark):
     assert sum(sizes) == 2000**2 and max(sizes) < sum(sizes) / 3
 
 
+@pytest.mark.parametrize("how", ["left", "left_semi"])
+def test_salted_join(spark, rng, how):
+    rows = spark.createDataFrame(
+        [(n // 2 or None, rng.choice([*GROUPS, 7, 7, 7])) for n in range(90)], "id int, key int"
+    )
+    table = spark.createDataFrame([(0, 1), (0, 2), (1, 3), (8, 4), (None, 5)], "key int, b int")
+    assert_same_rows(salted_join(rows, table, "key", how), rows.join(table, "key", how))
+
+
+@pytest.mark.parametrize("hot", ["0", "null"])
+def test_salted_join_shares_out_one_key_without_adaptive_execution(spark, hot):
+    rows = spark.range(20000).selectExpr("id", f"if(id % 9 > 0, {hot}, id) as key")
+    table = spark.range(20000).selectExpr("id as key", "-id as value")
+    conf = {
+        ROWS_PER_TASK: "100",
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with configured(spark, conf):
+        joined = salted_join(rows, table, "key")
+        sizes = values(joined.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(sizes) == 20000 and max(sizes) < sum(sizes) / 3
+
+
+def test_salted_join_refuses_to_keep_unmatched_copies(spark):
+    with pytest.raises(ValueError, match="repeat"):
+        salted_join(spark.range(1), spark.range(1), "id", "full")
+
+
 def test_connected_components(spark):
     nodes = list(range(2300))
     Random(0).shuffle(nodes)

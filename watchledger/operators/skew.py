@@ -77,6 +77,49 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(twins), F.expr(same), how).drop(*twins.values())
 
 
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    how: str = "left",
+    salt_from: str = "id",
+    sized_by: DataFrame | None = None,
+) -> DataFrame:
+    """Join rows to a table with few rows per key, dealing the largest keys over several tasks.
+
+    Only those keys' rows of ``table`` are copied. A table that is small enough for Spark to
+    broadcast is joined plainly, and so is a stream, which cannot be sampled.
+
+    Args:
+        how: Any kind of join that keeps no unmatched row of ``table``.
+        salt_from: A column that varies within a key, or ``*`` for all. Salts are hashes of it, so
+            a retried task deals its rows the same way.
+        sized_by: Rows with about the same keys as ``rows`` that are cheaper to read once more.
+    """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"a {how!r} join would repeat the copied rows")
+    if rows.isStreaming or fits_one_task(table):
+        return rows.join(table, key, how)
+    limit, partitions = rows_per_task(rows.sparkSession), shuffle_partitions(rows.sparkSession)
+    # This bounds the broadcast: any further key has fewer rows than an average partition.
+    largest = materialize(
+        large_groups(rows if sized_by is None else sized_by, [key], limit)
+        .orderBy(F.desc("_size"))
+        .limit(partitions)
+        .selectExpr(key, f"int(least(ceil(_size / {limit}), {4 * partitions})) as _salts")
+    )
+    if largest.isEmpty():
+        return rows.join(table, key, how)
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        side = join_null_safe(side, F.broadcast(largest), [key], "left").fillna({"_salts": 1})
+        return side.withColumn("_salt", F.expr(salt)).drop("_salts")
+
+    dealt = salted(rows, f"pmod(hash({salt_from}), _salts)")
+    copied = salted(table, "explode(sequence(0, _salts - 1))")
+    return dealt.join(copied, [key, "_salt"], how).drop("_salt")
+
+
 def split_heavy(
     rows: DataFrame, by: Sequence[str], limit: int | None = None
 ) -> tuple[DataFrame, DataFrame | None]:

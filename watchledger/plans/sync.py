@@ -234,7 +234,7 @@ def _queue(logs: Logs) -> Change:
         logs.tables.spark, [partial(materialize, missing), partial(_open_candidates, inexact)]
     )
     # An action whose view cannot pair would come back on every run, so it is not queued.
-    actions = backfill.with_obstacle(logs.actions(missing), logs.accounts, logs.settings)
+    actions = backfill.with_obstacle(logs.actions(missing), logs.accounts, logs.settings, missing)
     return (
         steps.queue_actions(logs, actions.where("obstacle is null"))
         | Change(replace={_UNPAIRED: left.rows.where("not is_view")})

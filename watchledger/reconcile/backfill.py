@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from watchledger.functions import guids, times
 from watchledger.operators.keyed import with_fresh_ids
-from watchledger.operators.skew import lookup, spread_join
+from watchledger.operators.skew import lookup, salted_join, spread_join
 from watchledger.reconcile.linking import links_to_play, with_view_flag
 from watchledger.reconcile.staging import in_sections
 from watchledger.settings import EPISODE_TYPE, MOVIE_TYPE, Settings
@@ -143,15 +143,21 @@ def mark_watched_actions(missing: DataFrame, library: DataFrame, run_time: datet
     return resolved.selectExpr("*", f"{times.literal(run_time)} as marked_at")
 
 
-def with_obstacle(actions: DataFrame, accounts: DataFrame, settings: Settings) -> DataFrame:
-    """Add ``obstacle``: why an action's view would never be staged or linked, or null."""
+def with_obstacle(
+    actions: DataFrame, accounts: DataFrame, settings: Settings, plays: DataFrame | None = None
+) -> DataFrame:
+    """Add ``obstacle``: why an action's view would never be staged or linked, or null.
+
+    With ``plays``, those behind the actions, large accounts are found without forming the actions.
+    """
     obstacle = (
         F.when(F.expr("sync_enabled is distinct from 1"), "account")
         .when(~in_sections(settings), "section")
         .when(~F.expr(links_to_play(guids.link_of("guid"))), "guid")
     )
+    switches = accounts.select("account_id", "sync_enabled")
     return (
-        actions.join(accounts.select("account_id", "sync_enabled"), "account_id", "left")
+        salted_join(actions, switches, "account_id", salt_from="*", sized_by=plays)
         .withColumn("obstacle", obstacle)
         .drop("sync_enabled")
     )

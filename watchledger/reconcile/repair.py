@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchledger.functions import times
-from watchledger.operators.skew import lookup
+from watchledger.operators.skew import lookup, salted_join
 from watchledger.reconcile.linking import TIME_DIFF, links_to_play
 from watchledger.reconcile.staging import in_sections
 from watchledger.scratch import materialize, observed
@@ -78,7 +78,7 @@ def server_edits(
     return (
         views.join(paired.selectExpr("*", "true as paired"), "id", "left")
         .where("paired is null or corrected_at is not null and not corrected_at <=> viewed_at")
-        .join(status, "account_id", "left")
+        .transform(salted_join, status, "account_id", sized_by=views)
         .where(F.col("paired") | F.col("synced") & in_sections(settings))
         .selectExpr("id", "server_id", "busy", "paired is null as purged", "corrected_at")
     )
@@ -86,9 +86,10 @@ def server_edits(
 
 def repaired_staging(staged: DataFrame, paired: DataFrame, status: DataFrame) -> DataFrame:
     """The staged views that a repair leaves, with ``corrected`` set on those that it moved."""
+    busy = status.where("busy").select("account_id", "busy")
     return (
         staged.join(paired.selectExpr("*", "true as paired"), "id", "left")
-        .join(status.where("busy").select("account_id", "busy"), "account_id", "left")
+        .transform(salted_join, busy, "account_id", sized_by=staged)
         .where("paired or busy")
         .withColumn("corrected", F.expr("busy is null and corrected_at is not null"))
         .withColumn("viewed_at", F.expr("if(corrected, corrected_at, viewed_at)"))
@@ -177,7 +178,7 @@ def refresh_item_state(
     recounted = f"{refreshed} and (count_stale or view_count != actual_count)"
     return (
         _with_possible_view(lookup(state, viewed, ITEM), viewed, unknown.get)
-        .join(status.select("account_id", "synced", "busy"), "account_id", "left")
+        .transform(salted_join, status.drop("server_id"), "account_id", sized_by=stored)
         .withColumn("is_orphan", F.expr("(synced and not busy and not may_have_view) is true"))
         .withColumns(
             {

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from watchledger import schemas
 from watchledger.operators.keyed import absent_from
+from watchledger.operators.skew import salted_join
 from watchledger.settings import Settings
 
 _TITLES = ["grandparent_title", "parent_title", "title"]
@@ -26,8 +27,8 @@ def of_staged_type(settings: Settings) -> Column:
 
 def managed_views(views: DataFrame, accounts: DataFrame, settings: Settings) -> DataFrame:
     """Views of synced accounts in the reconciled sections. Unpaired ones get deleted."""
-    return views.where(in_sections(settings)).join(
-        synced_accounts(accounts), "account_id", "left_semi"
+    return salted_join(
+        views.where(in_sections(settings)), synced_accounts(accounts), "account_id", "left_semi"
     )
 
 
