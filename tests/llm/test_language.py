@@ -46,6 +46,24 @@ def test_mixtures_are_measured_and_a_stray_word_is_not_a_language(spark, model):
     assert values(keep_identified(docs, model), "doc_id") == [0, 2, 3]
 
 
+def test_a_text_can_be_in_every_language_of_the_model(spark):
+    rng = Random(4)
+    alphabets = {"aa": "abcd", "bb": "efgh", "cc": "ijkl", "dd": "mnop", "ee": "qrst"}
+
+    def written(lang, n_words):
+        return " ".join("".join(rng.choices(alphabets[lang], k=5)) for _ in range(n_words))
+
+    rows = [(n, written(lang, 500), lang) for n, lang in enumerate(alphabets)]
+    model = fit_languages(documents(spark, rows, "lang string"))
+    shares = {"aa": 0.4, "bb": 0.18, "cc": 0.16, "dd": 0.14, "ee": 0.12}
+    text = " ".join(written(lang, round(800 * share)) for lang, share in shares.items())
+    docs = documents(spark, [(1, text)])
+    (row,) = records(identify_languages(docs, model))
+    assert {x["lang"]: x["share"] for x in row["languages"]} == pytest.approx(shares, abs=0.01)
+    assert row["score"] == pytest.approx(0.4, abs=0.01)
+    assert keep_identified(docs, model).isEmpty()
+
+
 def test_odd_rows(spark, model):
     docs = documents(spark, ODD_ROWS)
     found = records(identify_languages(docs, model))

@@ -61,7 +61,6 @@ class Mixture:
             information criterion's half logarithm of the number of segments.
     """
 
-    max_languages: int = 3
     penalty: float = 20.0
 
 
@@ -237,15 +236,18 @@ class _Segments:
 
 
 def _select_languages(segments: _Segments, mixture: Mixture) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's leading languages, and their responsibilities: 0 for those not selected."""
+    """Each text's languages by weight, and their responsibilities: 0 for those not selected."""
     likelihood = np.exp(segments.log_likelihood)
     weight = segments.by_text(segments.maximise(likelihood)[0])
-    leading = np.argsort(-weight, axis=0, kind="stable")[: mixture.max_languages]
+    leading = np.argsort(-weight, axis=0, kind="stable")
     likelihood = np.take_along_axis(likelihood, segments.spread(leading), axis=0)
 
     cost = mixture.penalty + np.log(segments.size) / 2
     best, chosen = np.full(len(segments.size), -np.inf), np.zeros_like(likelihood)
     for n_languages in range(1, len(leading) + 1):
+        # No fit is above 0, so from here on even a perfect one would not pay for its languages.
+        if (best >= -n_languages * cost).all():
+            break
         responsibility, fit = segments.maximise(likelihood[:n_languages])
         penalised = fit - n_languages * cost
         np.copyto(chosen[:n_languages], responsibility, where=segments.spread(penalised > best))
@@ -255,7 +257,7 @@ def _select_languages(segments: _Segments, mixture: Mixture) -> tuple[np.ndarray
 
 def _predict(texts: pa.Array, model: LanguageModel, mixture: Mixture) -> pa.StructArray:
     names = pa.array([*model.languages, UNDETERMINED])
-    shape = (len(texts), max(1, min(mixture.max_languages, len(model.languages))))
+    shape = (len(texts), max(1, len(model.languages)))
     languages, shares = np.full(shape, len(model.languages)), np.zeros(shape)
     score = np.zeros(len(texts))
     if segments := _Segments.of(texts, model):
