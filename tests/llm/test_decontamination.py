@@ -52,13 +52,29 @@ def test_same_overlaps_as_brute_force(spark, written_plans, max_broadcast_seeds)
     assert not re.search("Python|Pandas|InArrow", plans) and not DOES_NOT_SCALE.search(plans)
 
 
+@pytest.mark.parametrize("max_broadcast_seeds", [500_000, 3])
+def test_all_items_that_share_a_passage_are_listed(spark, max_broadcast_seeds):
+    rng = Random(4)
+    passage, copied, unnamed = words(rng, 50), prose(rng, 20), prose(rng, 13)
+    items = [(n, " ".join(words(rng, 10) + passage + words(rng, 10))) for n in (1, 2, 3)]
+    items += [(4, copied), (5, copied)]
+    inside = " ".join(passage[15:32])
+    texts = [inside, copied, f"{inside} {copied}"]
+    docs = documents(spark, enumerate([*texts, unnamed]))
+    benchmark = table(spark, [*items, (None, unnamed)], ITEMS)
+    found = find_contamination(docs, benchmark, Overlap(), max_broadcast_seeds)
+    expected = [(n, *brute_force(text, items)) for n, text in enumerate(texts)] + [(3, True, 1, [])]
+    assert values(found, "doc_id", "contaminated", "n_overlaps", "item_ids") == expected
+    assert expected[2][3] == [1, 2, 3, 4, 5]
+
+
 def test_odd_rows(spark):
     leak = prose(Random(2), 15)
     items = table(spark, [(8, leak), (8, leak), (7, leak), (None, leak), (1, None), (2, "")], ITEMS)
     leaks = [(9009, leak), (None, leak), (None, leak)]
     docs = documents(spark, ODD_ROWS + leaks)
     found = values(find_contamination(docs, items), "contaminated", "doc_id", "item_ids")
-    assert found[len(ODD_ROWS) :] == [(True, doc_id, [7]) for doc_id, _ in leaks]
+    assert found[len(ODD_ROWS) :] == [(True, doc_id, [7, 8]) for doc_id, _ in leaks]
     kept = drop_contaminated(docs, items)
     assert values(kept, *docs.columns) == values(documents(spark, ODD_ROWS), *docs.columns)
 

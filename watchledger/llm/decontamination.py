@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchledger.llm.corpus import KEY, Corpus
+from watchledger.operators.skew import lookup
 from watchledger.scratch import distill, materialize
 
 # Tokens are the runs of letters, marks and digits, in lower case, and go by their hashes.
@@ -76,8 +77,8 @@ def find_contamination(
     """Report for each row of ``docs`` its overlaps with ``benchmark`` (``item_id``, ``text``).
 
     Columns: ``doc_id``; ``contaminated``; ``n_overlaps``, the number of tokens at which one starts;
-    and ``item_ids``, in ascending order. Where items share a passage, the lowest id stands for
-    them, and a null id is not listed. Case, punctuation and spacing are ignored. Null and empty
+    and ``item_ids``, in ascending order. Where items share a passage, all of them are listed,
+    but a null id never is. Case, punctuation and spacing are ignored. Null and empty
     texts on either side match nothing, and rows with a repeated or null ``doc_id`` are each judged
     by their own text.
 
@@ -111,14 +112,23 @@ def _contaminated(
 ) -> DataFrame:
     def search() -> DataFrame:
         index = materialize(_benchmark_seeds(benchmark, overlap))
-        hits = _join_seeds(_seeds(corpus.texts, KEY, overlap), index, overlap, max_broadcast_seeds)
-        return (
+        seeds = _seeds(corpus.texts, KEY, overlap)
+        hits = _join_seeds(seeds, index.drop("item_ids"), overlap, max_broadcast_seeds)
+        found = (
             _verified(hits, overlap)
             .groupBy(KEY)
             .agg(
                 F.expr("bigint(size(collect_set(start))) as n_overlaps"),
-                F.expr("array_sort(collect_set(item_id)) as item_ids"),
+                F.expr("collect_set(item_set) as item_sets"),
             )
+            .selectExpr(*KEY, "n_overlaps", "explode(item_sets) as item_set")
+        )
+        members = index.select("item_set", "item_ids").distinct()
+        return (
+            lookup(found, members, ["item_set"], "inner")
+            .selectExpr(*KEY, "n_overlaps", "explode_outer(item_ids) as item_id")
+            .groupBy(*KEY, "n_overlaps")
+            .agg(F.expr("array_sort(collect_set(item_id)) as item_ids"))
         )
 
     return distill(benchmark.sparkSession, search)
@@ -153,7 +163,10 @@ def _seeds(texts: DataFrame, key: list[str], overlap: Overlap) -> DataFrame:
 
 
 def _benchmark_seeds(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
-    """Each different seed and context of the benchmark, however many items have it."""
+    """Each different seed and context of the benchmark, with the ``item_ids`` that have it.
+
+    ``item_set``, a hash of those ids, stands for them in the search, which keeps its rows small.
+    """
     return (
         _seeds(benchmark.select("item_id", "text"), ["item_id"], overlap)
         .groupBy(
@@ -161,7 +174,8 @@ def _benchmark_seeds(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
             F.expr(f"slice(tokens, at + 1, {overlap.context}) as expected"),
             F.expr(f"least(n_tokens, {overlap.length}) as width"),
         )
-        .agg(F.min("item_id").alias("item_id"))
+        .agg(F.expr("array_sort(collect_set(item_id)) as item_ids"))
+        .withColumn("item_set", F.xxhash64("item_ids"))
     )
 
 
@@ -175,7 +189,7 @@ def _join_seeds(seeds: DataFrame, index: DataFrame, overlap: Overlap, limit: int
     columns = [*KEY, "seed", "block + at as position", context]
     if index.count() <= limit:
         return seeds.join(F.broadcast(index), "seed").selectExpr(
-            *columns, "expected", "width", "item_id"
+            *columns, "expected", "width", "item_set"
         )
     cell, bit = f"pmod(shiftright(seed, 6), {8 * max(limit, 1)}) as cell", "int(seed & 63)"
     sieve = index.groupBy(F.expr(cell)).agg(F.expr(f"bit_or(shiftleft(1L, {bit})) as bits"))
@@ -200,7 +214,7 @@ def _verified(hits: DataFrame, overlap: Overlap) -> DataFrame:
     return (
         hits.selectExpr(
             *KEY,
-            "item_id",
+            "item_set",
             "position",
             "width",
             f"{bits('actual[{0}] != expected[{0}]')} as differing",
@@ -208,5 +222,5 @@ def _verified(hits: DataFrame, overlap: Overlap) -> DataFrame:
         )
         .selectExpr("*", f"explode(sequence(0, {overlap.reach})) as shift")
         .where(f"(outside & {window}) = 0 and bit_count(differing & {window}) <= {allowed}")
-        .selectExpr(*KEY, "item_id", f"position - {overlap.reach} + shift as start")
+        .selectExpr(*KEY, "item_set", f"position - {overlap.reach} + shift as start")
     )
