@@ -144,7 +144,8 @@ def frequent_chunks(docs: DataFrame, model: PieceModel, max_chunks: int = 400_00
     count = partial(_count_chunks, model=model)
     counted = map_texts(texts, count, "chunk string, n long", _SLICE_BYTES)
     with scratch_scope(spark):
-        counts = distill(spark, lambda: counted.groupBy("chunk").agg(F.sum("n").alias("n")))
+        totals = counted.groupBy("chunk").agg(F.sum("n").alias("n"))
+        counts = distill(spark, lambda: totals.where("n > 1"))
         counts = counts.withColumn("level", F.expr("int(8 * log2(n))"))
         levels, room = [], max_chunks
         for level, size in sorted(counts.groupBy("level").count().collect(), reverse=True):
@@ -206,15 +207,19 @@ def _runs(values: pa.Array, opens_run: np.ndarray) -> pa.ListArray:
 
 
 def _count_chunks(batches: Iterator[pa.RecordBatch], model: PieceModel) -> Iterator[pa.RecordBatch]:
-    """Count within each slice. A chunk that is alone in its slice is not worth a shuffled row."""
+    """Count within each slice. A chunk that is alone in its slice may still recur in others."""
     for batch in batches:
         chunks, uses = model.chunks(batch["text"]).values.value_counts().flatten()
         counts = pa.record_batch({"chunk": chunks, "n": uses})
-        yield counts.filter(_worth_keeping(chunks, uses.to_numpy()))
+        yield counts.filter(_is_short(chunks))
+
+
+def _is_short(chunks: pa.Array) -> np.ndarray:
+    return pc.binary_length(chunks).to_numpy() <= _LONGEST_SHARED_CHUNK
 
 
 def _worth_keeping(chunks: pa.Array, uses: np.ndarray) -> np.ndarray:
-    return (uses > 1) & (pc.binary_length(chunks).to_numpy() <= _LONGEST_SHARED_CHUNK)
+    return (uses > 1) & _is_short(chunks)
 
 
 def _join_ids(
