@@ -1,6 +1,6 @@
 """Each operator, with its default settings, applied to a folder of ``NAME.parquet`` tables.
 
-The tables are ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality, toxic),
+The tables are ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic),
 ``benchmark`` (item_id, text) and ``pages`` (page_id, url, html).
 """
 
@@ -9,8 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from watchledger.llm.alignment import Aligner, align_tokens, score_links
+from watchledger.llm.byte_pairs import BytePairModel, encode_byte_pairs
 from watchledger.llm.corpus import in_fold
 from watchledger.llm.decontamination import find_contamination
+from watchledger.llm.filter_audit import audit_filters, flag_documents
 from watchledger.llm.language import fit_languages, identify_languages
 from watchledger.llm.passages import find_repeated_passages
 from watchledger.llm.pieces import PieceModel, encode_documents, frequent_chunks
@@ -19,6 +22,7 @@ from watchledger.llm.shards import ShardLayout, write_shards
 from watchledger.llm.simhash import SimHash, group_near_duplicates
 from watchledger.llm.templates import deduce_templates, extract_main_text
 from watchledger.llm.toxicity import fit_toxicity, score_toxicity
+from watchledger.llm.vocabularies import ByteLevelVocabulary, PieceVocabulary
 from watchledger.scratch import fresh_path
 
 
@@ -94,3 +98,33 @@ def simhash_components(spark: SparkSession, location: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, location: str) -> DataFrame:
     """Cut from every document the passages of fifty words that an earlier one has, or nearly."""
     return find_repeated_passages(read_table(spark, location, "documents"))
+
+
+def byte_pair_digests(spark: SparkSession, location: str) -> DataFrame:
+    """Encode every document by byte-level BPE and decode it, and give the digests of both."""
+    docs = read_table(spark, location, "documents").select("doc_id", "text")
+    return encode_byte_pairs(docs, BytePairModel.load(), decode=True).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def filter_interactions(spark: SparkSession, location: str) -> DataFrame:
+    """Count per source what five filters remove in each of their orders."""
+    flagged = flag_documents(read_table(spark, location, "documents"))
+    return audit_filters(flagged, read_table(spark, location, "labels"))
+
+
+def tokenizer_alignment(spark: SparkSession, location: str) -> DataFrame:
+    """Align every document's byte-level and SentencePiece tokens, and score their links."""
+    docs = read_table(spark, location, "documents").select("doc_id", "text")
+    aligned = align_tokens(docs, Aligner(ByteLevelVocabulary.load(), PieceVocabulary.load()))
+    digested = aligned.withColumn(
+        "groups_sha256", F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    )
+    return score_links(digested.drop("text", "groups")).select(
+        F.col("doc_id").cast("long"),
+        *("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"),
+    )
