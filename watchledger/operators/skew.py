@@ -84,6 +84,7 @@ def salted_join(
     how: str = "left",
     salt_from: str = "id",
     sized_by: DataFrame | None = None,
+    row_weight: int = 1,
 ) -> DataFrame:
     """Join rows to a table with few rows per key, dealing the largest keys over several tasks.
 
@@ -95,12 +96,14 @@ def salted_join(
         salt_from: A column that varies within a key, or ``*`` for all. Salts are hashes of it, so
             a retried task deals its rows the same way.
         sized_by: Rows with about the same keys as ``rows`` that are cheaper to read once more.
+        row_weight: How many ordinary rows one joined row is worth, if it is much wider.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how!r} join would repeat the copied rows")
     if rows.isStreaming or fits_one_task(table):
         return rows.join(table, key, how)
-    limit, partitions = rows_per_task(rows.sparkSession), shuffle_partitions(rows.sparkSession)
+    limit = max(rows_per_task(rows.sparkSession) // row_weight, 1)
+    partitions = shuffle_partitions(rows.sparkSession)
     # This bounds the broadcast: any further key has fewer rows than an average partition.
     largest = materialize(
         large_groups(rows if sized_by is None else sized_by, [key], limit)
