@@ -23,7 +23,7 @@ def words_of(text):
 
 def failed_filters(docs):
     first = {}
-    for doc_id, text, _ in sorted(doc[:1] + (doc[1] or "", 0) for doc in docs if doc[0] is not None):
+    for doc_id, text in sorted((doc[0], doc[1] or "") for doc in docs if doc[0] is not None):
         first.setdefault(text, doc_id)
     for doc_id, text, _ in docs:
         text, words = text or "", words_of(text)
@@ -92,7 +92,8 @@ def test_odd_rows_and_rows_on_the_thresholds(spark, rows_per_task, task_rows):
     labels = [(0, 1, 0), (0, 0, 1), (2, 1, None), (5, None, 1), (9008, 1, 1), (None, 1, 1)]
     rows_per_task(task_rows)
     flagged = flag_documents(documents(spark, docs, "source string").selectExpr("*", "1 as A"))
-    assert_same_rows(audit_filters(flagged, table(spark, labels, LABELS)), every_order(docs, labels))
+    audit = audit_filters(flagged, table(spark, labels, LABELS))
+    assert_same_rows(audit, every_order(docs, labels))
 
 
 def test_no_rows_and_no_words(spark):

@@ -1,27 +1,36 @@
 """A sparse document-term matrix, in shards of compressed sparse rows over one global dictionary.
 
 Each batch of texts becomes a shard with a vocabulary of its own. Only those vocabularies are
-shuffled to number the corpus's words, so the most frequent word costs one row per shard, and the
-dictionary is never gathered or broadcast. Each shard then exchanges its codes for the global ids.
+shuffled, in parts by the hash of the word, to number the corpus's words. So the most frequent word
+moves once per shard, and the dictionary is never gathered or broadcast. Each shard then exchanges
+its own codes for the global ids.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
-from watchledger.llm.batches import Words, map_texts, run_starts, whole_text
+from watchledger.llm.batches import Words, map_texts, run_starts, struct_of, whole_text
+from watchledger.operators.skew import estimated_bytes, shuffle_partitions
 from watchledger.scratch import distill, materialize
 
 _SHARD_BYTES = 8 << 20
 
-# Words are numbered within hash buckets, whose ids interleave, so no global sort is needed.
-_BUCKETS = 1 << 20
+# A task holds the different words of one bucket at a time, so there are more buckets for more text.
+_BYTES_PER_BUCKET = 4 << 20
+_MOST_BUCKETS = 1 << 26
+
+_NUMBERED = "bucket int, shard long, ids array<long>, new_terms array<string>, first_new long"
 
 
 @dataclass(frozen=True)
@@ -31,8 +40,8 @@ class TermMatrix:
     A word is a run of characters other than ASCII white space, and case matters.
 
     Attributes:
-        dictionary: Each ``term`` of the corpus and its ``term_id``. The ids depend on the set of
-            words alone, and need not be consecutive.
+        dictionary: Each ``term`` of the corpus and its ``term_id``. The ids hold for this matrix
+            only, and need not be consecutive.
         shards: One row per shard. ``rows`` has a struct for each of its documents, with all their
             columns but the text. Document i has the ascending term ids ``indices``, as many times
             as ``counts`` says, from position ``indptr[i]`` up to ``indptr[i + 1]``.
@@ -52,20 +61,25 @@ class TermMatrix:
         row = F.struct(*(docs[f"`{name.replace('`', '``')}`"] for name in others))
         labelled = docs.select(row.alias("row"), whole_text("text").alias("text"))
         rows = labelled.select(F.array("row").alias("rows")).schema.toNullable().toDDL()
+        by_size = min(estimated_bytes(docs) // _BYTES_PER_BUCKET, _MOST_BUCKETS)
+        n_buckets = max(by_size, 4 * shuffle_partitions(docs.sparkSession))
 
-        schema = f"{rows}, terms array<string>, indptr array<int>, codes binary, counts binary"
-        local = map_texts(labelled, _local_shards, schema, shard_bytes)
+        schema = f"{rows}, parts array<struct<bucket: int, terms: string>>, indptr array<int>"
+        build = partial(_local_shards, n_buckets=n_buckets)
+        local = map_texts(labelled, build, f"{schema}, codes binary, counts binary", shard_bytes)
         # Written down first, the shards keep their numbers whichever tasks are repeated later.
         local = materialize(local.withColumn("shard", F.monotonically_increasing_id()))
-        numbered = distill(docs.sparkSession, lambda: _numbered_terms(local))
+        numbered = distill(docs.sparkSession, lambda: _numbered_parts(local, n_buckets))
 
-        ids = numbered.groupBy("shard").agg(F.collect_list(F.struct("code", "term_id")).alias("ids"))
-        shards = local.drop("terms").join(ids.hint("merge"), "shard", "left")
-        schema = f"{rows}, indptr array<int>, indices array<long>, counts array<int>"
-        return cls(
-            numbered.where("term is not null").select("term", "term_id"),
-            shards.mapInArrow(_with_global_ids, schema),
+        ids = numbered.groupBy("shard").agg(
+            F.expr("flatten(sort_array(collect_list(struct(bucket, ids))).ids) as ids")
+        )
+        shards = local.drop("parts").join(ids.hint("merge"), "shard", "left")
+        dictionary = numbered.selectExpr("*", "posexplode(new_terms) as (place, term)").selectExpr(
+            "term", f"(first_new + place) * {n_buckets} + bucket as term_id"
         )
+        schema = f"{rows}, indptr array<int>, indices array<long>, counts array<int>"
+        return cls(dictionary, shards.mapInArrow(_with_global_ids, schema))
 
     def row_totals(self) -> DataFrame:
         """Per document its ``row``, the row sum ``n_words`` and the nonzeros ``n_distinct``."""
@@ -75,18 +89,19 @@ class TermMatrix:
         return self.shards.selectExpr(f"inline(transform(rows, (row, i) -> {totals}))")
 
 
-def _local_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each batch as one shard, whose ``codes`` are positions in its own list of ``terms``."""
+def _local_shards(batches: Iterator[pa.RecordBatch], n_buckets: int) -> Iterator[pa.RecordBatch]:
+    """Each batch as one shard. Its ``codes`` count through the terms of its ``parts``, in order."""
     for batch in filter(len, batches):
         words = Words.of(batch["text"])
-        cells = np.sort(words.text << 32 | words.code)
+        parts, code_of = _by_bucket(words.vocabulary, n_buckets)
+        cells = np.sort(words.text << 32 | code_of[words.code])
         opens = np.flatnonzero(run_starts(cells))
         nonzero = cells[opens]
         indptr = np.searchsorted(nonzero >> 32, np.arange(len(batch) + 1))
         yield pa.record_batch(
             {
                 "rows": _as_one_list(batch["row"]),
-                "terms": _as_one_list(words.vocabulary),
+                "parts": _as_one_list(parts),
                 "indptr": _as_one_list(indptr.astype(np.int32)),
                 "codes": [nonzero.astype("<u4").tobytes()],
                 "counts": [np.diff(opens, append=len(cells)).astype("<i4").tobytes()],
@@ -94,28 +109,60 @@ def _local_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         )
 
 
-def _numbered_terms(local: DataFrame) -> DataFrame:
-    """The global ``term_id`` of each ``shard`` and ``code``. One row of each id has the ``term``."""
-    in_bucket = "over (partition by bucket order by term)"
-    return (
-        local.selectExpr("shard", "posexplode(terms) as (code, term)")
-        .where("term != ''")
-        .selectExpr("*", f"pmod(hash(term), {_BUCKETS}) as bucket")
-        .selectExpr(
-            "shard",
-            "code",
-            f"(dense_rank() {in_bucket} - 1L) * {_BUCKETS} + bucket as term_id",
-            f"if(term = lag(term) {in_bucket}, null, term) as term",
-        )
+def _by_bucket(vocabulary: pa.Array, n_buckets: int) -> tuple[pa.StructArray, np.ndarray]:
+    """Each bucket's words, joined by spaces, and the place of each word in that order."""
+    spelt = vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    bucket = (np.fromiter(map(xxh3_64_intdigest, spelt), np.uint64) % n_buckets).astype(np.int32)
+    order = np.argsort(bucket, kind="stable")
+    order = order[pc.binary_length(vocabulary).to_numpy()[order] > 0]
+    place = np.zeros(len(vocabulary), np.int64)
+    place[order] = np.arange(len(order))
+
+    opens = np.flatnonzero(run_starts(bucket[order]))
+    offsets = np.append(opens, len(order)).astype(np.int32)
+    terms = pa.ListArray.from_arrays(offsets, vocabulary.cast(pa.string()).take(order))
+    return struct_of(bucket=bucket[order[opens]], terms=pc.binary_join(terms, " ")), place
+
+
+def _numbered_parts(local: DataFrame, n_buckets: int) -> DataFrame:
+    """The global ``ids`` of each part, and those of its terms that it is the first to have.
+
+    The buckets' ids interleave, so each bucket is numbered without knowing of the others.
+    """
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, known = None, None
+        for batch in filter(len, batches):
+            opens = np.flatnonzero(run_starts(batch["bucket"].to_numpy())).tolist()
+            for parts in (batch[start:end] for start, end in pairwise([*opens, len(batch)])):
+                if (bucket := parts["bucket"][0].as_py()) != current:
+                    current, known = bucket, pa.array([], pa.string())
+                terms = pc.split_pattern(parts["terms"].cast(pa.string()), " ")
+                coded = pa.concat_arrays([known, terms.values]).dictionary_encode()
+                codes = coded.indices.to_numpy().astype(np.int64)
+                # Codes are given out in order of first appearance.
+                n_seen = np.append(0, np.maximum.accumulate(codes) + 1)
+                n_seen = n_seen[len(known) + terms.offsets.to_numpy()]
+                ids = codes[len(known) :] * n_buckets + bucket
+                ids = pa.ListArray.from_arrays(terms.offsets, ids)
+                fresh = (n_seen - len(known)).astype(np.int32), coded.dictionary[len(known) :]
+                known = coded.dictionary
+                yield pa.record_batch(
+                    {"bucket": parts["bucket"], "shard": parts["shard"], "ids": ids}
+                    | {"new_terms": pa.ListArray.from_arrays(*fresh), "first_new": n_seen[:-1]}
+                )
+
+    parts = local.selectExpr("shard", "inline(parts)")
+    return parts.repartition("bucket").sortWithinPartitions("bucket", "shard").mapInArrow(
+        number, _NUMBERED
     )
 
 
 def _with_global_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for shard in (batch[index : index + 1] for batch in batches for index in range(len(batch))):
-        code, term_id = (np.asarray(field) for field in shard["ids"].flatten().flatten())
-        by_id = np.argsort(term_id)
-        rank = np.zeros(code.max(initial=0) + 1, np.int64)
-        rank[code[by_id]] = np.arange(len(code))
+        term_id = shard["ids"].flatten().to_numpy()
+        by_id, rank = np.argsort(term_id), np.empty_like(term_id)
+        rank[by_id] = np.arange(len(term_id))
 
         ranks = rank[np.frombuffer(shard["codes"][0].as_buffer(), "<u4")]
         sizes = np.diff(shard["indptr"].flatten().to_numpy())
