@@ -28,7 +28,8 @@ from watchledger.llm.byte_pairs import (
 from watchledger.llm.queries import byte_pair_digests
 
 FRAGMENTS = [*" \n\t\x1c\x85\xa0 　'.,#7٣aé漢の。、", "  ", "'s", "'re", "ll", "<|endoftext|>"]
-TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8"), max_size=40).map("".join)
+PIECES = st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8")
+TEXTS = st.lists(PIECES, max_size=40).map("".join)
 
 model = cache(BytePairModel.load)
 
@@ -52,7 +53,8 @@ def merged_by_hand(match):
 
 
 def plain_ids(text):
-    return [n for match in regex.findall(SPLIT_PATTERN, text) for n in merged_by_hand(match.encode())]
+    matches = regex.findall(SPLIT_PATTERN, text)
+    return [rank for match in matches for rank in merged_by_hand(match.encode())]
 
 
 @settings(deadline=None, database=None, max_examples=500)
@@ -89,7 +91,8 @@ def test_odd_rows(spark):
 
 def test_ids_that_end_inside_a_character_decode_to_its_bytes(spark):
     first, *rest = plain_ids("\U00010348")
-    rows = table(spark, [(1, [first]), (2, [None, *rest]), (3, []), (4, None)], "n int, ids array<int>")
+    lists = [[first], [None, *rest], [], None]
+    rows = table(spark, enumerate(lists, 1), "n int, ids array<int>")
     decoded = values(rows.withColumn("raw", decode_byte_pairs("ids", model())), "n", "raw")
     assert rest and decoded[0][1] + decoded[1][1] == "\U00010348".encode()
     assert decoded[2:] == [(3, b""), (4, None)]

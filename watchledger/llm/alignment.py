@@ -86,7 +86,7 @@ class Aligner:
     def _written(
         self, a: np.ndarray, b: np.ndarray, a_to: np.ndarray, b_to: np.ndarray, bounds: np.ndarray
     ) -> pa.Array:
-        """Each text's groups in writing. ``a_to`` and ``b_to`` count the tokens up to their ends."""
+        """Each text's groups in writing. ``a_to`` and ``b_to`` count the tokens to their ends."""
         group_ends = np.append(0, a_to + b_to)
         side_ends = a_to + np.append(0, b_to)[:-1]
         steps = np.zeros(group_ends[-1] + 1, np.int8)

@@ -82,7 +82,8 @@ class Bitmaps:
 
     def postings(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The key, member and weight of each set bit. A pair's weights add up to its ``times``."""
-        marks = np.flatnonzero(np.unpackbits(self.bits.view(np.uint8), bitorder="little").view(bool))
+        is_set = np.unpackbits(self.bits.view(np.uint8), bitorder="little").view(bool)
+        marks = np.flatnonzero(is_set)
         word = marks >> _WORD_BITS
         member = self.index[word] << _WORD_BITS | _low(marks, _WORD_BITS)
         return self.key[word], member, 1 << self.plane[word]
