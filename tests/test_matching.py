@@ -9,10 +9,11 @@ from hypothesis import strategies as st
 
 from tests.helpers import values
 from tests.sequential import cheapest_assignment, walk
-from watchledger.operators.matching import greedy, match_nearest, optimal_cost
+from watchledger.operators.matching import greedy, match_nearest, optimal_cost, sweep
 from watchledger.operators.matching.in_task import _match_partition
 from watchledger.operators.matching.layout import Layout
 from watchledger.operators.matching.sweep import certain_pairs
+from watchledger.operators.ordered import clamped_sums
 
 COLUMNS = ["owner", "tier", "lane", "at", "side", "id"]
 LAYOUT = Layout(["owner"], ["tier"], ["lane"])
@@ -143,6 +144,65 @@ def test_two_long_regular_logs_take_one_sweep(spark, rows_per_task, sweeps):
     assert found == [(0, n, n, 5) for n in range(10_000)] and len(sweeps) == 1
 
 
+def stacked(rng, n_stacks, sizes, gaps=(5,)):
+    """Alternating sides with some copies at each time. Ids rise with the time."""
+    times, at = ([], []), 0
+    for number in range(n_stacks):
+        at += rng.choice(gaps)
+        times[number % 2].extend([at] * rng.choice(sizes))
+    return times
+
+
+def test_chains_of_stacks_give_only_true_pairs(spark, monkeypatch):
+    rng, entries = Random(1), []
+    orders = [sorted, lambda t: t[::-1], lambda t: t[::2] + t[1::2], lambda t: t and shuffled(t)]
+    for owner in range(400):
+        times = stacked(rng, rng.randint(2, 12), [0, *[1, 2, 3, 4] * 4], [0, 1, 3, *[2] * 12])
+        order = rng.choice(orders)
+        for *_, at, side, event in one_lane(*map(order, times)):
+            lanes = {1, rng.choice([0, 2, *[1] * 40])}
+            entries += [(owner, lane // 2, lane, at, side, event) for lane in lanes]
+
+    def found(options_per_pair):
+        monkeypatch.setattr(sweep, "_OPTIONS_PER_PAIR", options_per_pair)
+        return values(certain_pairs(LAYOUT.entries(*both_logs(spark, entries)), LAYOUT, 2), *PAIR)
+
+    with_stacks = found(0)
+    assert len(set(with_stacks)) == len(with_stacks) > 1.1 * len(found(10**6))
+    assert set(with_stacks) <= {
+        pair for owner in range(400) for pair in brute_force([e for e in entries if e[0] == owner])
+    }
+
+
+def test_tied_chains_with_copies_take_a_few_sweeps(spark, rows_per_task, sweeps):
+    rng = Random(2)
+    shapes = [
+        stacked(rng, 160, [3]),
+        stacked(rng, 160, [1, 2, 3, 4]),
+        [times[::-1] for times in stacked(rng, 160, [2, 3])],
+        [times * 2 for times in stacked(rng, 160, [1])],
+    ]
+    groups = [[(n, *entry[1:]) for entry in one_lane(*times)] for n, times in enumerate(shapes)]
+    groups[0] += [(0, 0, 1, *entry[3:]) for entry in groups[0]]
+    rows_per_task(60)
+    found = match_nearest(*both_logs(spark, sum(groups, [])), ["owner"], ["tier"], ["lane"])
+    assert values(found, *PAIR) == sum(map(brute_force, groups), [])
+    assert 1 <= len(sweeps) <= 3
+
+
+def test_clamped_sums(spark):
+    rng, rows, expected = Random(3), [], []
+    for owner, size in enumerate([1, 40, 1500]):
+        total = 0
+        for step in sorted(rng.sample(range(2 * size), size)):
+            addend, low = rng.randint(-5, 5), rng.choice([-1000] * 40 + [-3])
+            high = rng.choice([1000] * 40 + [4])
+            rows.append({"owner": owner, "step": step, "addend": addend, "low": low, "high": high})
+            expected.append((owner, step, total, total := max(low, min(high, total + addend))))
+    found = clamped_sums(spark.createDataFrame(pa.Table.from_pylist(rows)), ["owner"])
+    assert values(found, "owner", "step", "carried", "total") == expected
+
+
 @pytest.mark.slow
 @pytest.mark.parametrize("moments", [20, 5000])
 def test_entangled_lanes_too_large_for_a_task(spark, rows_per_task, sweeps, moments):

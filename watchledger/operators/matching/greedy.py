@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchledger.operators.components import connected_components
+from watchledger.operators.keyed import first_per_key
 from watchledger.operators.matching.in_task import match_in_tasks
 from watchledger.operators.matching.layout import Layout
 from watchledger.operators.matching.sweep import certain_pairs
@@ -62,10 +63,17 @@ def _match_by_sweeps(entries: DataFrame, layout: Layout) -> DataFrame:
 
 
 def _in_contested_lanes(entries: DataFrame, layout: Layout) -> DataFrame:
-    """Drop the lanes that have events of one side only."""
-    lanes = entries.groupBy(layout.lane_key).agg(F.expr("min(side) < max(side) as contested"))
+    """Drop the lanes that have events of one side only, or just those of a lane tried no later.
+
+    Sets of events are compared by a digest of 128 bits.
+    """
+    halves = ", ".join(f"bit_xor(xxhash64({seed}, side, id))" for seed in (1, 2))
+    lanes = entries.groupBy(layout.lane_key).agg(
+        F.expr("min(side) < max(side) as _contested"), F.expr(f"array({halves}) as _events")
+    )
+    contested = first_per_key(lanes.where("_contested"), [*layout.by, "_events"], layout.lane_key)
     # Written down first, a short list is broadcast and a huge lane never meets in one partition.
-    contested = materialize(lanes.where("contested"))
+    contested = materialize(contested.select(layout.lane_key))
     return materialize(entries.join(contested, layout.lane_key, "left_semi"))
 
 

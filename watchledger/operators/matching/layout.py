@@ -38,6 +38,20 @@ class Layout:
     def pair_columns(self) -> list[str]:
         return [*self.by, *self.priority, "left_id", "right_id", "gap"]
 
+    @property
+    def pair_of_entries(self) -> list[str]:
+        """Aggregates that make a pair of one entry of each side. With one only, the gap is null."""
+        return [
+            "max(if(side = 0, id, null)) as left_id",
+            "max(if(side = 1, id, null)) as right_id",
+            "max(if(side = 1, at, null)) - max(if(side = 0, at, null)) as gap",
+        ]
+
+    def order_key(self, gap: str, left_id: str, right_id: str) -> str:
+        """SQL for a struct that sorts candidates in the order in which they are tried."""
+        fields = [f"{gap} != 0 as inexact", *self.priority, f"abs({gap}) as distance"]
+        return f"struct({', '.join(fields)}, {left_id} as left_id, {right_id} as right_id)"
+
     def entries(self, left: DataFrame, right: DataFrame) -> DataFrame:
         """Both logs in one table."""
         columns = [*self.lane_key, "bigint(id) as id", "bigint(at) as at"]

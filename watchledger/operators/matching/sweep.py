@@ -8,6 +8,7 @@ matching, and taking them out does not change the matching of the rest.
 
 Where the two sides alternate at equal gaps, as machines' logs do, each pair waits for the one
 before it. Such a *chain* is a path, along which greedy matching takes every other border.
+With copies at each time it is a chain of stacks (see :mod:`watchledger.operators.matching.stacks`).
 """
 
 from __future__ import annotations
@@ -17,9 +18,13 @@ from pyspark.sql import functions as F
 
 from watchledger.operators.matching.in_task import match_in_tasks
 from watchledger.operators.matching.layout import Layout
+from watchledger.operators.matching.stacks import follow_stacks
 from watchledger.operators.ordered import OrderedGroups, after, before, with_row_number
 from watchledger.scratch import materialize
 
+# A sweep that finds fewer pairs than this is stalling, and goes on to the chains of stacks.
+_OPTIONS_PER_PAIR = 20
+
 
 def certain_pairs(entries: DataFrame, layout: Layout, budget: int) -> DataFrame:
     """Some pairs of the greedy matching: at least one for each group that has a candidate.
@@ -30,18 +35,18 @@ def certain_pairs(entries: DataFrame, layout: Layout, budget: int) -> DataFrame:
     # Two events that meet in several lanes of one priority are found in each.
     pairs = _zip_borders(options, layout).union(_follow_chains(options, layout)).distinct()
     pairs = materialize(pairs)
-    if pairs.count() >= budget // 2:
+    n_pairs = pairs.count()
+    if n_pairs * _OPTIONS_PER_PAIR < options.count():
+        placed = options.select(*layout.lane_key, "side", "id", "at", "place", "outside_rival")
+        pairs = pairs.union(follow_stacks(materialize(placed.distinct()), layout))
+        pairs = materialize(pairs.distinct())
+        n_pairs = pairs.count()
+    if n_pairs >= budget // 2:
         return pairs
-    # Stacks of copies at equal gaps can starve both the zips and the chains.
+    # Lanes that contend for the same events can starve the zips and both kinds of chain.
     return materialize(pairs.unionByName(_match_front(options, layout, budget)).distinct())
 
 
-def _order_key(layout: Layout, gap: str, left_id: str, right_id: str) -> str:
-    """A struct that sorts candidates in the order in which they are tried."""
-    fields = [f"{gap} != 0 as inexact", *layout.priority, f"abs({gap}) as distance"]
-    return f"struct({', '.join(fields)}, {left_id} as left_id, {right_id} as right_id)"
-
-
 def _options(entries: DataFrame, layout: Layout) -> DataFrame:
     """One row per entry and direction in time in which its lane has an event of the other side.
 
@@ -77,7 +82,7 @@ def _options(entries: DataFrame, layout: Layout) -> DataFrame:
         placed.join(facing, [*lane, "at", "side"])
         .selectExpr(*lane, "side", "id", "at", "place", directions)
         .where("other is not null")
-        .withColumn("best", F.expr(_order_key(layout, "other.at - at", *ids)))
+        .withColumn("best", F.expr(layout.order_key("other.at - at", *ids)))
         .drop("other")
     )
 
@@ -104,15 +109,10 @@ def _with_rivals(options: DataFrame, layout: Layout) -> DataFrame:
 
 def _zip_borders(options: DataFrame, layout: Layout) -> DataFrame:
     border = [*layout.lane_key, "border"]
-    pair_key = _order_key(layout, "gap", "left_id", "right_id")
+    pair_key = layout.order_key("gap", "left_id", "right_id")
     teeth = materialize(
         options.groupBy(*border, "depth")
-        .agg(
-            F.expr("max(if(side = 0, id, null)) as left_id"),
-            F.expr("max(if(side = 1, id, null)) as right_id"),
-            F.expr("max(if(side = 1, at, null)) - max(if(side = 0, at, null)) as gap"),
-            F.min("rival").alias("rival"),
-        )
+        .agg(*map(F.expr, layout.pair_of_entries), F.min("rival").alias("rival"))
         .withColumn("holds", F.expr(f"gap is not null and (rival is null or {pair_key} <= rival)"))
     )
     breaks = teeth.where("not holds").groupBy(border).agg(F.min("depth").alias("breaks_at"))
@@ -183,7 +183,7 @@ def _match_front(options: DataFrame, layout: Layout, budget: int) -> DataFrame:
 
     pairs = match_in_tasks(front.select(*layout.lane_key, "id", "at", "side").distinct(), layout)
     pairs = materialize(
-        pairs.withColumn("key", F.expr(_order_key(layout, "gap", "left_id", "right_id")))
+        pairs.withColumn("key", F.expr(layout.order_key("gap", "left_id", "right_id")))
     )
     place = [*border, "side", "depth"]
     uncovered = front.join(layout.events_of(pairs, "key"), layout.event_key).selectExpr(

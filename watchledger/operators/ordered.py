@@ -21,6 +21,9 @@ _MERGE = {
 _EARLIER = "rows between unbounded preceding and 1 preceding"
 _UP_TO_HERE = "rows between unbounded preceding and current row"
 
+_STEPS_PER_BLOCK = 32
+_EXTREMES = {"low": -(2**62), "high": 2**62}
+
 
 @dataclass(frozen=True)
 class Scan:
@@ -130,6 +133,36 @@ def with_row_number(
     return OrderedGroups.of(rows, by, order).scan(**{name: ROW_NUMBER}).rows
 
 
+def clamped_sums(steps: DataFrame, by: Sequence[str]) -> DataFrame:
+    """A running sum from 0 that each row holds between bounds of its own after adding to it.
+
+    Rows have an ``addend``, the bounds ``low`` and ``high``, and a non-negative ``step`` that is
+    unique in their group. The result has each step's ``total`` and the one before, ``carried``.
+
+    No window can fold this. But several such steps act like a single one, so blocks of steps are
+    summed up, the blocks are scanned in the same way, and each then goes through its own steps.
+    """
+
+    def through(start: str, steps: str = "steps") -> str:
+        clamp = "greatest(step.low, least(step.high, total + step.addend))"
+        return f"aggregate({steps}, {start}, (total, step) -> {clamp})"
+
+    blocks = materialize(
+        steps.groupBy(*by, F.expr(f"step div {_STEPS_PER_BLOCK} as step")).agg(
+            F.expr("array_sort(collect_list(struct(step, addend, low, high))) as steps"),
+            F.sum("addend").alias("addend"),
+        )
+    )
+    if blocks.where("step > 0").isEmpty():
+        blocks = blocks.selectExpr("*", "0L as carried")
+    else:
+        bounds = (f"{through(f'{end}L')} as {name}" for name, end in _EXTREMES.items())
+        blocks = blocks.join(clamped_sums(blocks.selectExpr("*", *bounds), by), [*by, "step"])
+    totals = (through("carried", f"slice(steps, 1, {count})") for count in ("i", "i + 1"))
+    each = f"transform(steps, (own, i) -> struct(own.step, {', '.join(totals)}))"
+    return blocks.selectExpr(*by, f"inline({each}) as (step, carried, total)")
+
+
 def with_bursts(rows: DataFrame, by: Sequence[str], row_id: str, max_gap: int) -> DataFrame:
     """Cut each group's timeline wherever more than ``max_gap`` passes between two rows.
 
