@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 
 from watchledger import schemas
 
-INPUT_TABLES = sorted(schemas.TABLES.keys() - {*schemas.BACKFILL_TABLES, "deleted_item_state"})
+_WRITTEN_BY_RUNS = {*schemas.BACKFILL_TABLES, *schemas.REVERSAL_TABLES, "deleted_item_state"}
+INPUT_TABLES = sorted(schemas.TABLES.keys() - _WRITTEN_BY_RUNS)
 
 PREFIX = "org.example.agents."
 RUN_TIME = datetime(2025, 1, 1)
@@ -45,6 +46,21 @@ def plan_of(rows) -> str:
     return text.getvalue()
 
 
+def scanned(rows: DataFrame, metric: str, column: str) -> int:
+    """A metric, summed over the scans that read a column, of rows that have been collected."""
+
+    def total(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return total(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return total(node.plan())
+        if node.nodeName().startswith("Scan parquet") and column in node.schema().fieldNames():
+            return node.metrics().apply(metric).value()
+        return sum(total(node.children().apply(n)) for n in range(node.children().size()))
+
+    return total(rows._jdf.queryExecution().executedPlan())
+
+
 def write_tables(folder: Path, without: Iterable[str] = (), **tables: list[dict]) -> str:
     """Write a folder of tables. Tables not given are empty and fields not given null."""
     folder.mkdir(parents=True, exist_ok=True)

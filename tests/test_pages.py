@@ -172,3 +172,20 @@ def test_a_raw_download_is_complete_once_all_its_pages_have_landed(spark, tmp_pa
     assert land(2, '[{"id":1}]') == []
     ids = values(open_tables(spark, location)["history_pages"], "response_id")
     assert len(ids) == len(set(ids)) == 3
+
+
+def test_an_empty_refusal_lands_and_asks_for_a_login(spark, tmp_path):
+    location = write_tables(
+        tmp_path / "tables", without=["history_pages"], server_accounts=[account()]
+    )
+    folder = tmp_path / "raw/kind=movies/account_id=1/http_status=401/page_no=1"
+    folder.mkdir(parents=True)
+    for name in ("page.json", "_SUCCESS"):
+        (folder / name).touch()
+    for _ in range(2):
+        land_raw_pages(spark, str(tmp_path / "raw"), f"{location}/history_pages.parquet")
+    landed = open_tables(spark, location)["history_pages"]
+    assert values(landed, "http_status", "body") == [(401, "")]
+    assert values(plan_page_refetch(spark, location), "kind", "action") == [
+        ("episodes", "download"), ("movies", "login")
+    ]

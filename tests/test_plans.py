@@ -71,4 +71,4 @@ def test_a_page_cap_prunes_folders_and_no_filter_parses_json(spark, awkward, tmp
     land_pages(Logs.open(spark, awkward)["history_pages"], str(tmp_path))
     plan = plan_of(parse_pages(read_pages(spark, str(tmp_path), page_cap=1)))
     assert re.search(r"PartitionFilters: \[[^\]]*pages_from#\d+ <= 1", plan)
-    assert sum("from_json" in line for line in plan.splitlines()) == 1
+    assert sum("parseJson" in line for line in plan.splitlines()) == 1

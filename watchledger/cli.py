@@ -9,11 +9,13 @@ from datetime import datetime
 from zoneinfo import ZoneInfo
 
 from watchledger.functions import times
+from watchledger.jobs.lists import ingest_list
 from watchledger.jobs.repair import reinstate_views
 from watchledger.jobs.setup import land_database_tables
 from watchledger.plans import handover, maintenance
+from watchledger.plans.incremental import IncrementalRun
 from watchledger.plans.setup import open_store
-from watchledger.plans.sync import Locations, reconcile
+from watchledger.plans.sync import Locations, SyncRun, reconcile
 from watchledger.registry import entry_points
 from watchledger.scratch import scratch_scope
 from watchledger.session import build_session
@@ -22,6 +24,12 @@ from watchledger.sources.databases import JdbcTable, SqliteTable
 from watchledger.sources.pages import land_raw_pages
 from watchledger.sources.store import Store, open_tables
 
+_SAFEGUARDS = {
+    "heal_ledger": "first release the pairs that have gone bad",
+    "hold_unsafe_deletions": "delete a view only if its history has arrived whole",
+    "undo_early_deletions": "bring back the views that were deleted before their play came in",
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
@@ -51,10 +59,18 @@ def _sync(options: argparse.Namespace) -> None:
     settings = _settings(options)
     locations = Locations(options.store, options.pages, options.server, options.database)
     print(f"run time: {settings.run_time.isoformat()}")
-    log = reconcile(build_session(), locations, settings)["run_log"]
+    kind = IncrementalRun if options.incremental else SyncRun
+    log = reconcile(build_session(), locations, settings, kind)["run_log"]
     log.where(f"run_time = {times.literal(settings.run_time)}").sort("pass_no", "counter").show()
 
 
+def _ingest_list(options: argparse.Namespace) -> None:
+    """Load one of the tracker's named lists, such as watched, from its landing zone."""
+    store = open_store(build_session(), options.store)
+    entries = ingest_list(store, options.zone, options.name, _settings(options))
+    print(f"{options.name}: {entries.count()} entries")
+
+
 def _reinstate(options: argparse.Namespace) -> None:
     """Bring back the deleted views whose play has been loaded since."""
     returned = reinstate_views(open_store(build_session(), options.store), _settings(options))
@@ -100,9 +116,7 @@ def _copy_server(options: argparse.Namespace) -> None:
 def _compact(options: argparse.Namespace) -> None:
     """Rewrite those tables of a store that lie in many folders."""
     store = open_store(build_session(), options.store)
-    scattered = [
-        name for name, files in store.tables.files.items() if len(files.paths) > options.max_folders
-    ]
+    scattered = maintenance.scattered_tables(store, options.max_folders)
     maintenance.compact(store, scattered)
     print(f"compacted: {', '.join(scattered) or 'nothing'}")
 
@@ -115,7 +129,12 @@ def _unused(options: argparse.Namespace) -> None:
 
 def _settings(options: argparse.Namespace) -> Settings:
     settings = Settings(
-        tuple(options.sections), tuple(options.types), options.time_zone, options.page_cap
+        tuple(options.sections),
+        tuple(options.types),
+        options.time_zone,
+        options.page_cap,
+        account_buckets=options.account_buckets,
+        **{name: getattr(options, name) for name in _SAFEGUARDS},
     )
     now = datetime.now(ZoneInfo(settings.time_zone)).replace(tzinfo=None, microsecond=0)
     return replace(settings, run_time=options.run_time or now)
@@ -130,6 +149,9 @@ def _parser() -> argparse.ArgumentParser:
     )
     scope.add_argument("--page-cap", type=int, help="pages read per download; 0 for all")
     scope.add_argument("--run-time", type=datetime.fromisoformat, help="local time; default: now")
+    scope.add_argument("--account-buckets", type=int, help="parts of an incremental store")
+    for name, purpose in _SAFEGUARDS.items():
+        scope.add_argument(f"--{name.replace('_', '-')}", action="store_true", help=purpose)
 
     parser = argparse.ArgumentParser("watchledger", description="Reconcile watch logs on Spark.")
     commands = parser.add_subparsers(required=True)
@@ -154,6 +176,11 @@ def _parser() -> argparse.ArgumentParser:
     sync.add_argument("--pages", required=True, help="the landed history pages")
     sync.add_argument("--server", help="a folder with a fresh snapshot of the servers' tables")
     sync.add_argument("--database", help="a catalog database to show the store's tables in")
+    sync.add_argument("--incremental", action="store_true", help="rework only accounts with work")
+
+    named_list = add("ingest-list", _ingest_list, scope)
+    for argument in ("name", "zone", "store"):
+        named_list.add_argument(argument)
 
     add("reinstate", _reinstate, scope).add_argument("store")
 

@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
 
+def digest(parts: list) -> str:
+    """A short fingerprint of some plain values."""
+    return hashlib.sha256(repr(parts).encode()).hexdigest()[:12]
+
+
 class Folder:
     """A folder on the cluster's shared storage. It need not exist yet."""
 
@@ -28,10 +35,15 @@ class Folder:
     def holds(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
-    def size(self) -> tuple[int, int]:
-        """The number of files in the folder and below it, and their bytes."""
-        summary = self._fs.getContentSummary(self._hadoop_path(self.path))
-        return summary.getFileCount(), summary.getLength()
+    def files(self) -> Iterator[tuple[str, int, int]]:
+        """The address, size and millisecond of last change of each file at or below the path."""
+        waiting = [self._hadoop_path(self.path)]
+        while waiting:
+            for entry in self._fs.listStatus(waiting.pop()):
+                if entry.isDirectory():
+                    waiting.append(entry.getPath())
+                else:
+                    yield entry.getPath().toString(), entry.getLen(), entry.getModificationTime()
 
     def rename(self, name: str, new_name: str) -> None:
         """Give an entry a name that is not in use."""

@@ -17,18 +17,22 @@ from watchledger.reconcile import history
 from watchledger.reconcile.logs import Logs
 from watchledger.scratch import concurrently, distill, materialize, scratch_scope
 from watchledger.settings import DEFAULTS, Settings
-from watchledger.sources.pages import limit_pages, read_pages
+from watchledger.sources.pages import limit_pages
 from watchledger.sources.store import Change, Store
 from watchledger.sources.tables import Tables
 
 
 def _ingest(spark: SparkSession, location: str, settings: Settings, kinds: Sequence[str]) -> Tables:
-    """Load pages where they lie. In a landing zone, other kinds and later pages stay unopened."""
+    """Load pages where they lie. In a landing zone, other kinds and later pages stay unopened.
+
+    So do the files that a load of the same kinds has recorded in the store.
+    """
     store = working_store(spark, location, settings)
-    pages = read_pages(spark, store.tables.files["history_pages"].paths, settings.page_cap)
+    logs = Logs(store.tables, settings)
     with scratch_scope(spark):
+        pages, record = steps.unloaded_pages(logs, f"loaded_files_of_{'_and_'.join(kinds)}")
         elements = history.parsed_once(pages.where(F.col("kind").isin(*kinds)))
-        return store.commit(steps.ingest_history(Logs(store.tables, settings), elements, kinds))
+        return store.commit(steps.ingest_history(logs, elements, kinds) | record)
 
 
 def ingest_movie_history(

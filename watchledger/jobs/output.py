@@ -8,7 +8,7 @@ from watchledger import schemas
 from watchledger.plans.setup import open_store
 from watchledger.scratch import fresh_path
 from watchledger.settings import Settings
-from watchledger.sources.store import Change, Store, open_tables
+from watchledger.sources.store import Change, Store, open_tables, taken_in
 
 _INPUTS = {"history_pages", *schemas.SERVER_TABLES}
 
@@ -21,10 +21,6 @@ def output_store(spark: SparkSession, settings: Settings) -> Store:
     return open_store(spark, output_root(spark, settings))
 
 
-def is_taken_in(location: str, store: Store, settings: Settings) -> bool:
-    return location == settings.output or store.progress.get("source") == location
-
-
 def seeded_store(spark: SparkSession, location: str, settings: Settings) -> Store:
     """Open a run's output store and give it the stored state at ``location`` that it lacks.
 
@@ -39,17 +35,15 @@ def seeded_store(spark: SparkSession, location: str, settings: Settings) -> Stor
 def working_store(spark: SparkSession, location: str, settings: Settings) -> Store:
     """Open a job's output store and have it take in the tables at ``location``.
 
-    A location is taken in once, and its files must not change afterwards. Its pages and server
-    tables replace the store's; of its other tables only those that the store lacks are taken.
+    The location's pages and server tables replace the store's, unless their files are still those
+    that it last took in. Of its other tables only those that the store lacks are taken.
     """
     store = output_store(spark, settings)
-    if not is_taken_in(location, store, settings):
-        taken = {
-            name: files
-            for name, files in open_tables(spark, location).files.items()
-            if name in _INPUTS or name not in store.tables
-        }
-        store.commit(Change(adopt=taken, progress={"source": location}))
+    if location != settings.output:
+        given = open_tables(spark, location).files
+        fresh = store.not_taken_in({name: given[name] for name in given if name in _INPUTS})
+        if taken := fresh | {name: given[name] for name in given if name not in store.tables}:
+            store.commit(Change(adopt=taken, progress=taken_in(spark, fresh)))
     return store
 
 

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchledger.operators.ordered import with_row_number
 from watchledger.scratch import totals_of
 
 _ID_STRIPES = 64
+_MOST_LISTED_KEYS = 2000
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -35,15 +36,27 @@ def absent_from(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataF
     return rows.join(stored, list(key), "left_anti").select(rows.columns)
 
 
+def may_be_in(batch: DataFrame, key: str) -> Column:
+    """A test on a whole-number key that all of a batch's keys pass and a scan can apply to files.
+
+    A few keys are listed, so that Bloom filters rule out the row groups between an old key and a
+    new one. More of them would match some filter everywhere, and only their range is tested.
+    """
+    keys = batch.select(key).dropna()
+    first = keys.limit(_MOST_LISTED_KEYS + 1).collect()
+    if len(first) > _MOST_LISTED_KEYS:
+        return F.col(key).between(*keys.selectExpr(f"min({key})", f"max({key})").first())
+    listed = ", ".join(f"{value}L" for value in sorted({row[0] for row in first}))
+    return F.expr(f"{key} in ({listed})" if listed else "false")
+
+
 def narrowed_to(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The stored rows whose key is in a batch, which is read twice.
+    """The stored rows whose key is in a batch, which is read more than once.
 
-    Files outside the batch's range of keys are skipped, and a small batch is broadcast to the
+    Row groups that cannot hold one of its keys are skipped, and a small batch is broadcast to the
     others, so the stored table is not shuffled.
     """
-    lowest, highest = batch.selectExpr(f"min({key})", f"max({key})").first()
-    in_range = stored.where(F.col(key).between(lowest, highest))
-    return in_range.join(batch.select(key), key, "left_semi")
+    return stored.where(may_be_in(batch, key)).join(batch.select(key), key, "left_semi")
 
 
 def diff_rows(old: DataFrame, new: DataFrame, key: str, deletes: bool = True) -> DataFrame:

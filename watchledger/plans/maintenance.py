@@ -11,6 +11,7 @@ from watchledger.files import Folder
 from watchledger.operators.keyed import diff_rows
 from watchledger.plans.sync import DRAFTS
 from watchledger.scratch import concurrently
+from watchledger.sources.buckets import bucket_of
 from watchledger.sources.exports import STALE_EXPORTS
 from watchledger.sources.store import DATA_FOLDERS, Change, Store
 from watchledger.sources.tables import Tables
@@ -46,6 +47,15 @@ def verify_restored(original: Tables, restored: Tables) -> None:
     concurrently(original.spark, (partial(verify, name) for name in REPAIRED_TABLES))
 
 
+def scattered_tables(store: Store, max_folders: int) -> list[str]:
+    """The tables that lie in more than so many folders. Buckets of accounts are never scattered."""
+    return [
+        name
+        for name, files in store.tables.files.items()
+        if sum(bucket_of(path) is None for path in files.paths) > max_folders
+    ]
+
+
 def compact(store: Store, names: Iterable[str]) -> Tables:
     """Rewrite tables that many appends have scattered, as evenly sized files in one folder each."""
     tables = store.tables
@@ -68,4 +78,8 @@ def unused_folders(store: Store, keep_versions: int) -> list[str]:
     root = Folder(store.spark, store.root)
     used.update(root.matching(f"{DRAFTS}/*-from-{store.version}/{DATA_FOLDERS}"))
     patterns = (DATA_FOLDERS, f"{DRAFTS}/*/{DATA_FOLDERS}", STALE_EXPORTS)
-    return sorted({folder for pattern in patterns for folder in root.matching(pattern)} - used)
+    folders = {folder for pattern in patterns for folder in root.matching(pattern)} - used
+    # Of a commit's buckets, some may have been written anew since and others not.
+    in_part = {path.rpartition("/")[0] for path in used if bucket_of(path) is not None} & folders
+    buckets = {path for folder in in_part for path in Folder(store.spark, folder).matching("*=*")}
+    return sorted(folders - in_part | buckets - used)

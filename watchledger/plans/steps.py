@@ -9,15 +9,17 @@ from collections.abc import Iterable
 from dataclasses import replace
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchledger import schemas
 from watchledger.functions import times
-from watchledger.operators.keyed import absent_from
-from watchledger.reconcile import backfill, history, repair
+from watchledger.operators.keyed import absent_from, may_be_in
+from watchledger.operators.skew import fits_one_task
+from watchledger.reconcile import backfill, downloads, history, repair
 from watchledger.reconcile.logs import Logs
 from watchledger.scratch import materialize
+from watchledger.sources.pages import read_new_pages
 from watchledger.sources.store import Change
 from watchledger.sources.tables import TableFiles
 
@@ -30,6 +32,7 @@ _VIEW_IDS = {
     "deleted_views": "id",
     "pair_ledger": "view_id",
     "applied_actions": "view_id",
+    "released_pairs": "view_id",
 }
 
 
@@ -59,13 +62,30 @@ def _append(logs: Logs, table: str, rows: DataFrame) -> Change:
     return Change(append={table: rows}, adopt=declared)
 
 
-def append_if_absent(logs: Logs, table: str, rows: DataFrame, key: list[str]) -> Change:
-    """Insert the rows whose key is new. Stored rows are never refreshed."""
+def append_if_absent(
+    logs: Logs, table: str, rows: DataFrame, key: list[str], batch: DataFrame | None = None
+) -> Change:
+    """Insert the rows whose key is new. Stored rows are never refreshed.
+
+    ``batch`` has the rows' values of the key's first column and is cheap to read. With it, only
+    those row groups of a large table are read that can hold one of them.
+    """
     if table in logs.tables:
-        rows = absent_from(rows, logs[table], key)
+        stored = logs[table]
+        if batch is not None and not fits_one_task(stored):
+            stored = stored.where(may_be_in(batch, key[0]))
+        rows = absent_from(rows, stored, key)
     return _append(logs, table, rows)
 
 
+def unloaded_pages(logs: Logs, record: str) -> tuple[DataFrame, Change]:
+    """The pages in the files that the table ``record`` lacks, and the change that adds those."""
+    tables, zone = logs.tables, logs.tables.files["history_pages"].paths
+    loaded = tables[record] if record in tables else None
+    pages, files = read_new_pages(tables.spark, zone, loaded, logs.settings.page_cap)
+    return pages, Change(append={record: stamp_rows(files, logs, "run_time")})
+
+
 def quarantine(logs: Logs, elements: DataFrame) -> Change:
     """Set aside the pages and plays that cannot be loaded."""
     return append_if_absent(
@@ -79,10 +99,18 @@ def ingest_history(logs: Logs, elements: DataFrame, kinds: Iterable[str] = histo
     for kind in kinds:
         table = schemas.HISTORY_TABLES[kind]
         plays = stamp_rows(history.earliest_plays(elements, kind), logs)
-        change |= append_if_absent(logs, table, shaped_as(table, plays, "response_id"), ["id"])
+        delivered = elements.where(F.col("kind") == kind)
+        rows = shaped_as(table, plays, "response_id")
+        change |= append_if_absent(logs, table, rows, ["id"], delivered)
     return change
 
 
+def record_responses(logs: Logs, pages: DataFrame, elements: DataFrame) -> Change:
+    """Note the responses that no earlier run has loaded, so that downloads can be judged later."""
+    responses = downloads.received(pages, elements)
+    return append_if_absent(logs, "received_responses", responses, ["response_id"], pages)
+
+
 def stage_views(logs: Logs) -> Change:
     return Change(append={"staged_views": logs.unstaged_views})
 
@@ -98,20 +126,31 @@ def queue_actions(logs: Logs, actions: DataFrame) -> Change:
     return append_if_absent(logs, "outbox", shaped_as("outbox", actions), backfill.ACTION_KEY)
 
 
-def used_view_ids(logs: Logs) -> DataFrame:
-    """Every view ``id`` that any table remembers, deleted views' too."""
+def used_view_ids(logs: Logs, known_id: int | None = None) -> DataFrame:
+    """Every view ``id`` that any table remembers, deleted views' too.
+
+    A ``known_id`` stands for all ids up to itself, so the search for the highest skips most files.
+    """
     ids = (logs[table].selectExpr(f"{column} as id") for table, column in _VIEW_IDS.items())
-    return reduce(DataFrame.union, ids)
+    return _from_id(reduce(DataFrame.union, ids), known_id)
 
 
-def views_for_outbox(logs: Logs, known_id: int | None = None) -> DataFrame:
-    """A new server view, under an id never used, for each queued action not yet carried out.
+def used_state_ids(logs: Logs, known_id: int | None = None) -> DataFrame:
+    """As :func:`used_view_ids`, for the rows of the servers' summaries."""
+    ids = logs["item_state"].select("id").union(logs["deleted_item_state"].select("id"))
+    return _from_id(ids, known_id)
 
-    With a high ``known_id`` that is in use, the search for the highest skips most files.
-    """
+
+def _from_id(ids: DataFrame, known_id: int | None) -> DataFrame:
+    if known_id is None:
+        return ids
+    return ids.where(f"id > {known_id}").union(ids.sparkSession.sql(f"values {known_id}L"))
+
+
+def views_for_outbox(logs: Logs, known_id: int | None = None) -> DataFrame:
+    """A new server view, under an id never used, for each queued action not yet carried out."""
     pending = absent_from(logs["outbox"], logs["applied_actions"], backfill.ACTION_KEY)
-    used = used_view_ids(logs).where("true" if known_id is None else f"id >= {known_id}")
-    made = backfill.backfill_views(pending, used)
+    made = backfill.backfill_views(pending, used_view_ids(logs, known_id))
     return made.selectExpr("*", "id as view_id", "viewed_at as marked_at")
 
 
@@ -128,8 +167,8 @@ def insert_views(logs: Logs, made: str) -> Change:
     return Change(adopt={name: extended(name) for name in ("server_views", "applied_actions")})
 
 
-def blank_summaries(logs: Logs, views: DataFrame) -> DataFrame:
-    return backfill.blank_item_state(views, logs["item_state"], logs["deleted_item_state"])
+def blank_summaries(logs: Logs, views: DataFrame, known_id: int | None = None) -> DataFrame:
+    return backfill.blank_item_state(views, logs["item_state"], used_state_ids(logs, known_id))
 
 
 def release_backfills(logs: Logs) -> Change:
@@ -159,26 +198,28 @@ def release_backfills(logs: Logs) -> Change:
 
 
 def repair_server_views(
-    logs: Logs, paired: DataFrame, status: DataFrame, is_new: str = "false"
+    logs: Logs, paired: DataFrame, status: DataFrame, is_new: Column | bool = False
 ) -> Change:
     """Replace the servers' log by its repaired version; keep the deleted rows and the changes.
 
-    ``is_new`` is SQL for whether a view was added since the servers last saw their log.
+    ``is_new`` tells whether a view was added since the servers last saw their log.
     """
     edits = repair.server_edits(logs["server_views"], paired, status, logs.settings)
     views = logs.tables.with_all_columns("server_views")
     marked = repair.with_edits(views, materialize(repair.gate_on_idle(edits)))
-    touched = materialize(marked.where(f"_purged is not null or {is_new}"))
-    changes = touched.where(f"not (_purged <=> true and {is_new})").selectExpr(
-        f"if({is_new}, 'insert', if(_purged, 'delete', 'update')) as change_kind",
-        f"if({is_new}, null, viewed_at) as old_viewed_at",
-        "* except (viewed_at, _purged, _corrected)",
+    touched = marked.withColumn("_new", F.lit(is_new)).where("_purged is not null or _new")
+    touched = materialize(touched)
+    changes = touched.where("not (_purged <=> true and _new)").selectExpr(
+        "if(_new, 'insert', if(_purged, 'delete', 'update')) as change_kind",
+        "if(_new, null, viewed_at) as old_viewed_at",
+        "* except (viewed_at, _purged, _corrected, _new)",
         "coalesce(_corrected, viewed_at) as viewed_at",
     )
+    purged = repair.purged_views(touched.drop("_new"))
     return Change(
         replace={"server_views": repair.apply_edits(marked)},
         append={
-            "deleted_views": stamp_rows(repair.purged_views(touched), logs, "deleted_at"),
+            "deleted_views": stamp_rows(purged, logs, "deleted_at"),
             CHANGES["server_views"]: stamp_rows(changes, logs, "run_time"),
         },
     )

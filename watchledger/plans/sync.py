@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import re
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
@@ -10,25 +9,33 @@ from datetime import datetime
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from watchledger import schemas
-from watchledger.files import Folder
-from watchledger.plans import steps
+from watchledger.files import digest
+from watchledger.plans import safeguards, steps
 from watchledger.plans.setup import CatalogStore, missing_tables, open_store
 from watchledger.reconcile import backfill, history, linking, pairing, repair, staging
 from watchledger.reconcile.logs import Logs
 from watchledger.reconcile.unpaired import Unpaired
 from watchledger.scratch import concurrently, materialize, observed, scratch_scope, totals_of
 from watchledger.settings import Settings
-from watchledger.sources.pages import limit_pages, read_pages
-from watchledger.sources.store import Change, Position, Store, open_tables
+from watchledger.sources.pages import limit_pages
+from watchledger.sources.store import Change, Position, Store, open_tables, taken_in
 from watchledger.sources.tables import TableFiles, Tables
 
 # The folder of a store in which runs keep their drafts.
 DRAFTS = "runs"
 
+# If a draft's progress has these, new views and summaries get ids above them.
+VIEW_IDS, STATE_IDS = "highest view id", "highest state id"
+
 # These tables carry results from one step to a later one and are not published.
-_WORK = _STATUS, _UNPAIRED, _MADE, _PAIRED = "status", "unpaired", "made_views", "paired_views"
+_STATUS, _UNPAIRED, _MADE, _PAIRED = "status", "unpaired", "made_views", "paired_views"
+_RETURNING = "returning_views"
+_WORK = (_STATUS, _UNPAIRED, _MADE, _PAIRED, _RETURNING)
+
+Step = Callable[[Logs], Change]
 
 
 class RunTimeTaken(ValueError):
@@ -42,8 +49,9 @@ class Locations:
     Attributes:
         store: The store, created on first use. Nothing else is written to.
         pages: The landing zone, or Parquet files of responses.
-        server: A folder or store with a fresh snapshot of the servers' tables. Without it the
-            run goes on from the tables that the previous run published.
+        server: A folder or store with a snapshot of the servers' tables. Those whose files have
+            changed since the last run, in place or not, are taken in. For the others, and without
+            a snapshot, the run goes on from what the previous run published.
         database: A catalog database under which SQL users find the store's tables.
     """
 
@@ -53,27 +61,36 @@ class Locations:
     database: str | None = None
 
 
-def reconcile(spark: SparkSession, locations: Locations, settings: Settings) -> Tables:
+def reconcile(
+    spark: SparkSession, locations: Locations, settings: Settings, kind: type[SyncRun] | None = None
+) -> Tables:
     """Perform the run of ``settings.run_time``, or finish it, and return the published tables.
 
     Runs move forward in time. Repeating a finished run does nothing, and giving it, or any time
     before it, inputs that it did not have raises :class:`RunTimeTaken`.
     """
-    return prepare_run(spark, locations, settings).finish()
+    return prepare_run(spark, locations, settings, kind).finish()
 
 
-def prepare_run(spark: SparkSession, locations: Locations, settings: Settings) -> SyncRun:
+def prepare_run(
+    spark: SparkSession, locations: Locations, settings: Settings, kind: type[SyncRun] | None = None
+) -> SyncRun:
     """The run of ``settings.run_time`` on these locations, not yet begun or not yet resumed."""
     if locations.database:
         store = CatalogStore(spark, locations.store, locations.database)
         store.ensure_tables(settings.time_zone)
     else:
         store = open_store(spark, locations.store)
-    snapshot = open_tables(spark, locations.server).files if locations.server else {}
-    inputs = {name: files for name, files in snapshot.items() if name in schemas.SERVER_TABLES}
+    inputs = fresh_server_tables(store, locations.server)
     inputs["history_pages"] = TableFiles.at(spark, schemas.PAGES, locations.pages)
-    pages = read_pages(spark, locations.pages, settings.page_cap)
-    return SyncRun(store, pages, settings, inputs, locations.server)
+    return (kind or SyncRun)(store, None, settings, inputs)
+
+
+def fresh_server_tables(store: Store, server: str | None) -> dict[str, TableFiles]:
+    """The tables of a snapshot that the store has not taken in as they are now."""
+    snapshot = open_tables(store.spark, server).files if server else {}
+    names = snapshot.keys() & schemas.SERVER_TABLES.keys()
+    return store.not_taken_in({name: snapshot[name] for name in names})
 
 
 @dataclass(frozen=True)
@@ -86,72 +103,84 @@ class SyncRun:
 
     Attributes:
         store: The store that the run starts from and publishes to.
-        pages: The responses to load.
-        settings: Scope, zone, page cap and run time.
+        pages: The responses to load. None stands for those files of ``history_pages`` that no
+            earlier run has loaded, which ``loaded_files`` then records.
+        settings: Scope, zone, page cap, run time and safeguards.
         inputs: Tables that take the place of the store's, such as a fresh server snapshot.
-        source: The location of that snapshot, which the store notes as taken in.
         identity: The job and position by which a restart knows the run; the run time by default.
         assume_idle: Repair every server, whatever the session table says.
     """
 
     store: Store
-    pages: DataFrame
+    pages: DataFrame | None
     settings: Settings
     inputs: Mapping[str, TableFiles] = field(default_factory=dict)
-    source: str | None = None
     identity: tuple[str, Position] | None = None
     assume_idle: bool = False
 
     def finish(self) -> Tables:
         """Do the steps that are left and publish. A run that is published already does nothing."""
         job, position = self._identity()
-        record = f"inputs of {position}"
         if self.store.reached(job, position):
-            if not self._input_digests <= set(self.store.progress.get(record, "").split()):
+            had = self.store.progress.get(f"inputs of {position}", "").split()
+            if not set(self._sources.values()) <= set(had):
                 raise RunTimeTaken(f"new inputs need a run time after {self.store.progress[job]}")
             return self.store.tables
-        files = self.advance().files
-        notes = {record: " ".join(sorted(self._input_digests)), "source": self.source}
-        return self.store.commit(
-            Change(
-                adopt={name: files[name] for name in files if name not in _WORK},
-                progress={job: position} | {key: note for key, note in notes.items() if note},
-            )
-        )
+        return self.store.commit(self._publication(self._advanced()))
 
-    def advance(self, through: str = "log") -> Tables:
+    def advance(self, through: str | None = None) -> Tables:
         """Do the steps up to a named one, publishing nothing, and return the draft's tables."""
+        return self._advanced(through).tables
+
+    def _advanced(self, through: str | None = None) -> Store:
         draft = self._draft()
-        plan: dict[str, Callable[[Logs], Change]] = {
+        plan = self._plan(draft)
+        last = list(plan).index(through) if through else len(plan)
+        for number, step in enumerate(plan.values()):
+            if number <= last and not draft.reached("step", number):
+                with scratch_scope(draft.spark):
+                    draft.commit(step(self._logs(draft)) | Change(progress={"step": number}))
+        return draft
+
+    def _plan(self, draft: Store) -> dict[str, Step]:
+        """The steps in order. Each reads the draft's progress only when its turn has come."""
+        settings = self.settings
+        plan = {
             "release": steps.release_backfills,
             "load": partial(_load, self.pages),
+            "heal": settings.heal_ledger and safeguards.heal_ledger,
             "set apart": _set_apart,
             "pair": partial(_pair, 1),
+            "find deleted": settings.undo_early_deletions and _find_deleted,
             "queue": _queue,
-            "make views": lambda logs: _make_views(logs, draft.progress["last staged id"]),
+            "return deleted": settings.undo_early_deletions and _return_deleted,
+            "make views": lambda logs: _make_views(logs, draft.progress),
             "insert": _insert,
             "set apart again": _set_apart_again,
             "pair again": partial(_pair, 2),
             "compare": lambda logs: _compare(logs, draft.progress["exact pairs"]),
+            "hold": settings.hold_unsafe_deletions and _hold,
             "repair": lambda logs: _repair(logs, draft.progress["first made id"]),
-            "summarize": _summarize,
+            "summarize": lambda logs: _summarize(logs, draft.progress.get(STATE_IDS)),
             "log": lambda logs: _log(logs, draft.progress),
         }
-        last = list(plan).index(through)
-        for number, step in enumerate(plan.values()):
-            if number <= last and not draft.reached("step", number):
-                with scratch_scope(draft.spark):
-                    draft.commit(step(self._logs(draft)) | Change(progress={"step": number}))
-        return draft.tables
+        return {name: step for name, step in plan.items() if step}
+
+    def _publication(self, draft: Store) -> Change:
+        job, position = self._identity()
+        record = {f"inputs of {position}": " ".join(sorted(self._sources.values()))}
+        return Change(
+            adopt={name: files for name, files in draft.tables.files.items() if name not in _WORK},
+            progress={job: position} | self._sources | (record if self.inputs else {}),
+        )
+
+    def _known_progress(self) -> dict[str, Position]:
+        """What a new draft knows from earlier runs."""
+        return {}
 
     @cached_property
-    def _input_digests(self) -> set[str]:
-        """For each input table, a digest of where its files lie and how large they are."""
-        spark = self.store.spark
-        return {
-            _digest([name, *((path, Folder(spark, path).size()) for path in files.paths)])
-            for name, files in self.inputs.items()
-        }
+    def _sources(self) -> dict[str, Position]:
+        return taken_in(self.store.spark, self.inputs)
 
     def _logs(self, draft: Store) -> Logs:
         """The draft's tables, under the run time with which the draft was begun."""
@@ -166,38 +195,52 @@ class SyncRun:
         return self.identity or ("sync", self.settings.run_time.isoformat())
 
     def _draft(self) -> Store:
-        # Named after the store's version and the inputs, an outdated draft is never resumed.
-        parts = (*self._identity(), _digest(sorted(self._input_digests)), self.store.version)
+        # Named after the store's version, inputs and rules, an outdated draft is never resumed.
+        given = digest([type(self).__name__, self.settings.rules, sorted(self._sources.items())])
+        parts = (*self._identity(), given, self.store.version)
         name = re.sub(r"[^\w-]", "", "{}-{}-{}-from-{}".format(*parts))
         draft = Store(self.store.spark, f"{self.store.root}/{DRAFTS}/{name}")
         if not draft.version:
             tables = self.store.tables
             start = {**tables.files, **missing_tables(tables), **self.inputs}
-            draft.commit(
-                Change(adopt=start, progress={"run_time": self.settings.run_time.isoformat()})
-            )
+            progress = {"run_time": self.settings.run_time.isoformat(), **self._known_progress()}
+            draft.commit(Change(adopt=start, progress=progress))
         return draft
 
 
-def _digest(parts: list) -> str:
-    return hashlib.sha256(repr(parts).encode()).hexdigest()[:12]
-
-
 def _counted(pass_no: int, **totals: int | Callable[[], int]) -> Change:
     """Note counters in the draft's progress, from where the last step takes them to the run log."""
     return Change(progress={f"counter {name} {pass_no}": total for name, total in totals.items()})
 
 
-def _load(pages: DataFrame, logs: Logs) -> Change:
-    elements = history.parsed_once(limit_pages(pages, logs.settings.page_cap))
+def _load(pages: DataFrame | None, logs: Logs) -> Change:
+    return load_pages(pages, logs) | stage(logs)
+
+
+def load_pages(pages: DataFrame | None, logs: Logs) -> Change:
+    """Store the new plays and responses of some pages, by default of the files not loaded yet."""
+    record = Change()
+    if pages is None:
+        pages, record = steps.unloaded_pages(logs, "loaded_files")
+    pages = limit_pages(pages.select(schemas.columns_of("history_pages")), logs.settings.page_cap)
+    elements = history.parsed_once(pages)
     delivered = history.loadable(elements).select("kind", "response_id", "element_no").distinct()
     by_kind = {f"{kind}_found": f"count_if(kind = '{kind}')" for kind in history.KINDS}
+    return (
+        record
+        | steps.ingest_history(logs, elements)
+        | steps.record_responses(logs, pages, elements)
+        | _counted(1, **totals_of(delivered, **by_kind))
+    )
+
+
+def stage(logs: Logs) -> Change:
+    """Stage the servers' new views, and note which accounts are synced and which are busy."""
     staged, seen = observed(logs.unstaged_views, rows="count(*)", last_id="max(id)")
     return (
-        steps.ingest_history(logs, elements)
-        | Change(append={"staged_views": staged}, replace={_STATUS: logs.status})
+        Change(append={"staged_views": staged}, replace={_STATUS: logs.status})
         | Change(progress={"last staged id": lambda: seen.get["last_id"]})
-        | _counted(1, views_staged=lambda: seen.get["rows"], **totals_of(delivered, **by_kind))
+        | _counted(1, views_staged=lambda: seen.get["rows"])
     )
 
 
@@ -216,6 +259,17 @@ def _pair(pass_no: int, logs: Logs) -> Change:
     )
 
 
+def _find_deleted(logs: Logs) -> Change:
+    """Choose the deleted views that return, and keep their plays from being backfilled."""
+    returning = materialize(safeguards.early_deletions(logs, logs[_STATUS]))
+    left = Unpaired(logs[_UNPAIRED]).without(returning.selectExpr("id as view_id", "history_id"))
+    return Change(replace={_RETURNING: returning, _UNPAIRED: left.rows})
+
+
+def _return_deleted(logs: Logs) -> Change:
+    return safeguards.return_views(logs, logs[_RETURNING])
+
+
 def _new_pairs(logs: Logs) -> DataFrame:
     return logs.tables.last_written("pair_ledger", time_diff="bigint")
 
@@ -242,8 +296,9 @@ def _queue(logs: Logs) -> Change:
     )
 
 
-def _make_views(logs: Logs, last_staged_id: int | None) -> Change:
-    made = steps.views_for_outbox(logs, last_staged_id)
+def _make_views(logs: Logs, progress: Mapping[str, Position]) -> Change:
+    known = (progress.get(key) or 0 for key in ("last staged id", VIEW_IDS))
+    made = steps.views_for_outbox(logs, max(known))
     made, seen = observed(made, rows="count(*)", first_id="min(id)")
     return Change(
         replace={_MADE: made}, progress={"first made id": lambda: seen.get["first_id"]}
@@ -275,15 +330,25 @@ def _compare(logs: Logs, exact_pairs: int) -> Change:
     return Change(replace={_PAIRED: logs.paired}) | counters
 
 
+def _hold(logs: Logs) -> Change:
+    """List the views that must not go yet. The repair spares them as it does paired ones."""
+    held = materialize(safeguards.views_to_hold(logs, logs[_STATUS]))
+    return Change(replace={"held_views": held}, append={_PAIRED: held.selectExpr("view_id as id")})
+
+
 def _repair(logs: Logs, first_made_id: int | None) -> Change:
-    is_made = "false" if first_made_id is None else f"id >= {first_made_id}"
-    return steps.repair_server_views(logs, logs[_PAIRED], logs[_STATUS], is_made)
+    is_new = F.lit(False) if first_made_id is None else F.col("id") >= first_made_id
+    if _RETURNING in logs.tables:
+        is_new |= F.col("id").isin(logs[_RETURNING].select("id"))
+    return steps.repair_server_views(logs, logs[_PAIRED], logs[_STATUS], is_new)
 
 
-def _summarize(logs: Logs) -> Change:
+def _summarize(logs: Logs, known_id: int | None) -> Change:
     """Bring the item summaries and the staged views in step with the repaired log."""
-    status = logs[_STATUS]
-    added = steps.blank_summaries(logs, logs[_MADE])
+    status, new_views = logs[_STATUS], logs[_MADE].select(repair.ITEM)
+    if _RETURNING in logs.tables:
+        new_views = new_views.union(logs[_RETURNING].select(repair.ITEM))
+    added = steps.blank_summaries(logs, new_views, known_id)
     staged = repair.repaired_staging(logs["staged_views"], logs[_PAIRED], status)
     staged, seen = observed(staged, corrected="count_if(corrected)")
     return (

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchledger import schemas
-from watchledger.functions import times
+from watchledger.functions import times, variants
 from watchledger.operators.keyed import first_per_key, last_per_key
 from watchledger.operators.skew import fits_one_task
 from watchledger.scratch import materialize
@@ -24,97 +22,50 @@ _SHOW_IDS = ("tracker", "slug", "tvdb", "imdb", "tmdb", "tvrage")
 _EPISODE_IDS = ("tracker", "tvdb", "imdb", "tmdb", "tvrage")
 
 
-def _texts(*names: str) -> str:
-    return ", ".join(f"{name} string" for name in names)
-
-
-def _integer(text: str) -> str:
-    return f"try_cast({text} as int)"
-
-
-# Every leaf is read as text and typed afterwards, so that an odd value spoils only itself.
-_PLAY = (
-    f"struct<{_texts('id', 'watched_at')}, "
-    f"movie struct<{_texts('title', 'year')}, ids struct<{_texts(*_MOVIE_IDS)}>>, "
-    f"show struct<{_texts('title', 'year')}, ids struct<{_texts(*_SHOW_IDS)}>>, "
-    f"episode struct<{_texts('season', 'number', 'title')}, ids struct<{_texts(*_EPISODE_IDS)}>>>"
-)
-
-_MOVIE_COLUMNS = (
-    "play.movie.title as title",
-    f"{_integer('play.movie.year')} as movie_year",
-    *(f"play.movie.ids.{name} as {name}" for name in _MOVIE_IDS),
-)
-
-_EPISODE_COLUMNS = (
-    "play.show.title as show_title",
-    f"{_integer('play.show.year')} as show_year",
-    f"{_integer('play.episode.season')} as season_number",
-    f"{_integer('play.episode.number')} as episode_number",
-    "play.episode.title as episode_title",
-    *(f"play.show.ids.{name} as show_{name}" for name in _SHOW_IDS),
-    *(f"play.episode.ids.{name} as episode_{name}" for name in _EPISODE_IDS),
-)
-
-_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
-# Drawn at random, so that no page can imitate it.
-_END_MARK = f"end_{uuid.uuid4().hex}"
-
-_LEAVES = "|".join(("watched_at", "title", "year", "season", "number", *_SHOW_IDS))
-_MISSHAPEN = rf'"(?:(?:{_LEAVES})(?="\s*:\s*[{{\[tf])|id"\s*:\s*-(?=0(?!\d)))'
+def _text(path: str) -> str:
+    """Every leaf is read as text and typed afterwards, so that an odd value spoils only itself."""
+    return variants.text_at("play", path)
 
 
-def json_array(body: str, element_type: str = "string") -> str:
-    """SQL for the elements of a text that is exactly one JSON array of a type; otherwise null.
+def _integer(path: str) -> str:
+    return f"try_cast({_text(path)} as int)"
 
-    ``from_json`` overlooks whatever follows the first value. So the text is parsed as the first
-    item of a list, and is good only if the second item is a mark put there for the purpose.
-    """
-    wrapped = f"""concat('{{"{_END_MARK}":[', {body}, ',[{{"id":"{_END_MARK}"}}]]}}')"""
-    schema = f"{_END_MARK} array<array<{element_type}>>, _corrupt_record string"
-    items = f"parsed.{_END_MARK}"
-    good = f"parsed._corrupt_record is null and contains(string(get({items}, 1)), '{_END_MARK}')"
-    in_array = f"array(from_json({wrapped}, '{schema}', {_STRICT_JSON}))"
-    return f"transform({in_array}, parsed -> if({good}, {items}[0], null))[0]"
-
-
-def _without_misshapen_leaves(body: str) -> str:
-    """SQL for a page in which no value of the wrong type can pass for text, as ``{}`` would.
-
-    A digit is added to the name of a leaf that holds an object, an array or a boolean, which makes
-    it an ignored extra field, and to the id ``-0``, which would be read as 0.
-    """
-    return rf"regexp_replace({body}, r'{_MISSHAPEN}', r'$0\1')"
 
+_MOVIE_COLUMNS = {
+    "title": _text("movie.title"),
+    "movie_year": _integer("movie.year"),
+    **{name: _text(f"movie.ids.{name}") for name in _MOVIE_IDS},
+}
 
-def _play_id(text: str) -> str:
-    return rf"if({text} rlike r'^[0-9]+\z', try_cast({text} as bigint), null)"
+_EPISODE_COLUMNS = {
+    "show_title": _text("show.title"),
+    "show_year": _integer("show.year"),
+    "season_number": _integer("episode.season"),
+    "episode_number": _integer("episode.number"),
+    "episode_title": _text("episode.title"),
+    **{f"show_{name}": _text(f"show.ids.{name}") for name in _SHOW_IDS},
+    **{f"episode_{name}": _text(f"episode.ids.{name}") for name in _EPISODE_IDS},
+}
 
+_GIVEN_ID = "try_variant_get(play, '$.id', 'string')"
+_PLAY_ID = rf"""if(
+    schema_of_variant(try_variant_get(play, '$.id')) in ('BIGINT', 'STRING')
+        and {_GIVEN_ID} rlike r'^[0-9]+\z',
+    try_cast({_GIVEN_ID} as bigint),
+    null)"""
 
-def listed_ids(body: str) -> str:
-    """SQL for the id of each element of a page, or null if the page cannot be read."""
-    return f"transform({_plays_in(body, 'struct<id string>')}, play -> {_play_id('play.id')})"
+# The parser drops the sign of -0, which would then pass for the id 0.
+_PLAYS = variants.array_elements(r"""regexp_replace(body, r'"id"\s*:\s*-0(?!\d)', '"id":-1')""")
 
+# SQL for the id of each element of a page's ``body``, or null if the page cannot be read.
+LISTED_IDS = f"transform({_PLAYS}, play -> {_PLAY_ID})"
 
-def _plays_in(body: str, play: str = _PLAY) -> str:
-    """SQL for a page's plays, null where an element is no object.
 
-    One pass reads a regular page. A page with a misshapen element is read again element by
-    element; a copy with its strings emptied tells objects from strings that look like objects.
-    """
-    body = _without_misshapen_leaves(body)
-    shapes = json_array(f"""regexp_replace({body}, r'{_JSON_STRING}', '""')""")
-    one_play = f"if(startswith(shape, '{{'), from_json(element, '{play}'), null)"
-    one_by_one = f"zip_with({json_array(body)}, {shapes}, (element, shape) -> {one_play})"
-    return f"coalesce({json_array(body, play)}, {one_by_one})"
-
-
-def _on_every_core(pages: DataFrame) -> DataFrame:
+def on_every_core(pages: DataFrame) -> DataFrame:
     """Share out a small input: Spark would read it in one task, but it unpacks to much JSON."""
     if not fits_one_task(pages):
         return pages
-    return pages.repartition(pages.sparkSession.sparkContext.defaultParallelism, "response_id")
+    return pages.repartition(pages.sparkSession.sparkContext.defaultParallelism, "body")
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
@@ -126,12 +77,18 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     """
     response = ["response_id", "download_id", "account_id", "kind", "page_no", "fetched_at"]
     reason = (
-        "case when element_no = 0 then 'bad_page' when play.id is null then 'no_id' "
-        "when id is null then 'bad_id' end"
+        "case when id is not null then null when element_no = 0 then 'bad_page' "
+        f"when {_GIVEN_ID} is null then 'no_id' else 'bad_id' end"
+    )
+    leaves = (
+        f"if(kind = '{kind}', {sql}, null) as {name}"
+        for kind, columns in zip(KINDS, (_MOVIE_COLUMNS, _EPISODE_COLUMNS))
+        for name, sql in columns.items()
     )
+    variants.allow_repeated_names(pages.sparkSession)
     return (
-        _on_every_core(pages.where(f"http_status = 200 and kind in {KINDS} and body != ''"))
-        .selectExpr(*response, "body", f"{_plays_in('body')} as plays")
+        on_every_core(pages.where(f"http_status = 200 and kind in {KINDS} and body != ''"))
+        .selectExpr(*response, "body", f"{_PLAYS} as plays")
         .selectExpr(*response, "body", "plays is null as unreadable", "plays")
         .selectExpr(*response, "body", "unreadable", "posexplode_outer(plays) as (position, play)")
         # Dropping empty pages before the explode would have Spark parse every body twice.
@@ -141,7 +98,8 @@ def parse_pages(pages: DataFrame) -> DataFrame:
             "body",
             "play",
             "coalesce(position + 1, 0) as element_no",
-            f"{_play_id('play.id')} as id",
+            f"{_PLAY_ID} as id",
+            f"{_text('watched_at')} as time_text",
         )
         .selectExpr(
             *response,
@@ -149,9 +107,8 @@ def parse_pages(pages: DataFrame) -> DataFrame:
             f"{reason} as reason",
             "if(id is null, body, null) as body",
             "id",
-            f"{times.from_tracker_text('play.watched_at')} as watched_at",
-            *_MOVIE_COLUMNS,
-            *_EPISODE_COLUMNS,
+            f"{times.from_tracker_text('time_text')} as watched_at",
+            *leaves,
         )
     )
 

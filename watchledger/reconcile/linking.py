@@ -98,19 +98,25 @@ def link_candidates(views: DataFrame, keys: DataFrame) -> DataFrame:
     An item with n views and m plays has n * m candidates. Only jobs whose result is made of
     candidates call this; all others work on the two sides.
     """
-    views = views.select(
+    on = ["account_id", "link"]
+    return as_candidates(spread_join(view_side(views), play_side(keys), on, "left"))
+
+
+def view_side(views: DataFrame) -> DataFrame:
+    """What the link join needs of the views."""
+    return views.select(
         "view_id", "account_id", "link", "guid", "grandparent_title", "title", "viewed_at"
     )
-    keys = keys.select(
-        "history_id",
-        "account_id",
-        "link",
-        "web_id",
-        "season_number",
-        "episode_number",
-        "history_at",
-    )
-    return spread_join(views, keys, ["account_id", "link"], "left").selectExpr(*_CANDIDATE_COLUMNS)
+
+
+def play_side(keys: DataFrame) -> DataFrame:
+    """What the link join needs of the plays' links."""
+    numbers = ("season_number", "episode_number")
+    return keys.select("history_id", "account_id", "link", "web_id", *numbers, "history_at")
+
+
+def as_candidates(joined: DataFrame) -> DataFrame:
+    return joined.selectExpr(*_CANDIDATE_COLUMNS)
 
 
 def link_candidates_sql(staged: str, movies: str, episodes: str, zone: str, cell_side: int) -> str:

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from watchledger.functions import guids, times
 from watchledger.operators.matching import match_nearest
-from watchledger.operators.skew import reusable
-from watchledger.reconcile.linking import links_to_play
+from watchledger.operators.skew import reusable, spread_join
+from watchledger.reconcile.linking import history_keys, links_to_play
+from watchledger.scratch import materialize
 
 # Links are tried in this order: by external id as text, a movie before any episode.
 _PRIORITY = ["web_key", "season", "episode"]
@@ -18,11 +19,12 @@ _NO_NUMBER = -(2**62)
 _SEASON_AND_EPISODE = r"(/(0|-?[1-9][0-9]{0,9})){2}\z"
 
 
-def open_entries(views: DataFrame, keys: DataFrame) -> DataFrame:
+def open_entries(views: DataFrame, keys: DataFrame, *lane: str) -> DataFrame:
     """The given views and play links that have a time, in the form that the matcher takes.
 
     A link is spelt out as agent, external id, season and episode. A view's guid does not say
     whether it names a movie or an episode, so it enters under each reading that its agent allows.
+    ``lane`` names further columns of both sides in which a candidate must agree.
     """
     as_movie = f"agent != 'thetvdb', key, {_NO_NUMBER}, {_NO_NUMBER}"
     as_episode = (
@@ -33,6 +35,7 @@ def open_entries(views: DataFrame, keys: DataFrame) -> DataFrame:
         views.where("viewed_at is not null")
         .selectExpr(
             "account_id",
+            *lane,
             "view_id as id",
             f"{times.epoch_seconds('viewed_at')} as at",
             f"{guids.agent_of('link')} as agent",
@@ -43,7 +46,7 @@ def open_entries(views: DataFrame, keys: DataFrame) -> DataFrame:
             "*", f"stack(2, {as_movie}, {as_episode}) as (possible, web_key, season, episode)"
         )
         .where(f"if(possible, agent in {guids.KNOWN_AGENTS}, false)")
-        .selectExpr("account_id", *_LANE, "id", "at", "true as is_view")
+        .selectExpr("account_id", *_LANE, *lane, "id", "at", "true as is_view")
     )
     play_entries = keys.where("watched_at is not null").selectExpr(
         "account_id",
@@ -51,6 +54,7 @@ def open_entries(views: DataFrame, keys: DataFrame) -> DataFrame:
         f"coalesce(season_number, {_NO_NUMBER}) as season",
         f"coalesce(episode_number, {_NO_NUMBER}) as episode",
         f"{guids.agent_of('link')} as agent",
+        *lane,
         "history_id as id",
         f"{times.epoch_seconds('history_at')} as at",
         "false as is_view",
@@ -58,8 +62,8 @@ def open_entries(views: DataFrame, keys: DataFrame) -> DataFrame:
     return view_entries.union(play_entries)
 
 
-def _match(entries: DataFrame, priority: list[str]) -> DataFrame:
-    lane = [name for name in _LANE if name not in priority]
+def _match(entries: DataFrame, priority: list[str], *further: str) -> DataFrame:
+    lane = [name for name in (*_LANE, *further) if name not in priority]
     entries = reusable(entries)
     views, plays = entries.where("is_view"), entries.where("not is_view")
     return match_nearest(views, plays, ["account_id"], priority, lane).selectExpr(
@@ -82,6 +86,20 @@ def cautious_pairs(entries: DataFrame, tolerance: int) -> DataFrame:
     return _match(entries, []).where(f"abs(time_diff) <= {tolerance}")
 
 
+def late_pairs(deleted: DataFrame, plays: DataFrame) -> DataFrame:
+    """:func:`standard_pairs` of deleted views with plays that were watched but not stored by then.
+
+    The views that one repair deleted form a lane of their own, and a play enters the lanes of the
+    repairs that it was late for. So no candidates are listed.
+    """
+    link, repair = ["account_id", "link"], f"{times.epoch_seconds('deleted_at')} as repair"
+    deleted = deleted.selectExpr("*", repair)
+    repairs = materialize(deleted.select(*link, "deleted_at", "repair").distinct())
+    keys = spread_join(history_keys(plays), repairs, link)
+    keys = keys.where("history_at <= deleted_at and deleted_at < date_added")
+    return _match(open_entries(deleted, keys, "repair"), _PRIORITY, "repair")
+
+
 def candidates_per_link(entries: DataFrame) -> DataFrame:
     """For each link, its ``amount`` of candidates: views times plays."""
     amount = F.expr("count_if(is_view) * count_if(not is_view) as amount")

@@ -5,72 +5,44 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watchledger.functions import times
+from watchledger.functions import times, variants
 from watchledger.operators.keyed import last_per_key
 from watchledger.operators.skew import lookup
 from watchledger.plans.preview import after_loading, after_staging_and_pairing
 from watchledger.reconcile import history, linking, staging
+from watchledger.reconcile.downloads import DOWNLOAD, summarize
 from watchledger.reconcile.logs import Logs
 from watchledger.scratch import materialize
 from watchledger.settings import DEFAULTS, EPISODE_TYPE, MOVIE_TYPE, Settings
 from watchledger.sources.pages import limit_pages
 
-_DOWNLOAD = ["download_id", "account_id", "kind"]
 _OWNER = ["account_id", "kind"]
 _START = ["started_at", "download_id"]
 
 
 def _with_ids(pages: DataFrame) -> DataFrame:
     """The deliveries with the play ``ids`` in their bodies, null unless the response is good."""
-    ids = f"if(http_status = 200, {history.listed_ids('body')}, null) as ids"
+    variants.allow_repeated_names(pages.sparkSession)
+    ids = f"if(http_status = 200, {history.LISTED_IDS}, null) as ids"
     return materialize(pages.selectExpr("* except (body)", ids))
 
 
 def summarize_downloads(pages: DataFrame) -> DataFrame:
     """One row per download, with its counts of responses and pages and ``is_complete``."""
-    is_good = f"http_status = 200 and {history.json_array('body')} is not null as good"
-    return _downloads(pages.selectExpr("* except (body)", is_good))
+    variants.allow_repeated_names(pages.sparkSession)
+    is_good = f"http_status = 200 and {variants.array_elements('body')} is not null as good"
+    return summarize(pages.selectExpr("* except (body)", is_good))
 
 
 def describe_responses(pages: DataFrame) -> DataFrame:
     """Each delivery with its body's size and digest, and whether its download is complete."""
-    complete = summarize_downloads(pages).select(*_DOWNLOAD, "is_complete")
+    complete = summarize_downloads(pages).select(*DOWNLOAD, "is_complete")
     described = pages.selectExpr(
         "* except (body)",
         "bigint(octet_length(body)) as body_bytes",
         "sha2(body, 256) as body_sha256",
     )
-    return lookup(described, complete, _DOWNLOAD).select(*described.columns, "is_complete")
-
-
-def _downloads(deliveries: DataFrame) -> DataFrame:
-    responses = materialize(deliveries.distinct())
-    totals = responses.groupBy(_DOWNLOAD).agg(
-        F.expr("min(fetched_at) as started_at"),
-        F.expr("count(*) as responses"),
-        F.expr("count_if(http_status != 200) as failed_responses"),
-        F.expr("bool_or(http_status in (401, 403)) as auth_expired"),
-        F.expr("max(if(http_status = 200, page_count, null)) as pages_expected"),
-    )
-    # The first missing page is page 1 or follows a good page, so only those need looking at.
-    near_good = "stack(3, 1L, false, bigint(page_no), good, page_no + 1L, false) as (page, good)"
-    pages_of_interest = (
-        responses.selectExpr(*_DOWNLOAD, near_good)
-        .groupBy(*_DOWNLOAD, "page")
-        .agg(F.expr("bool_or(good) as good"))
-    )
-    expected = "page between 1 and pages_expected"
-    return (
-        lookup(pages_of_interest, totals, _DOWNLOAD)
-        .groupBy(totals.columns)
-        .agg(
-            F.expr(f"count_if(good and {expected}) as pages_good"),
-            F.expr(f"int(min(if(not good and {expected}, page, null))) as first_missing_page"),
-        )
-        .selectExpr(
-            "*", "(pages_expected >= 1 and pages_expected = pages_good) is true as is_complete"
-        )
-    )
+    return lookup(described, complete, DOWNLOAD).select(*described.columns, "is_complete")
 
 
 def download_completeness(
@@ -86,16 +58,16 @@ def plays_deleted_upstream(
     """The stored plays that the latest complete download no longer lists, and their views."""
     logs = Logs.open(spark, location, settings)
     pages = _with_ids(logs["history_pages"])
-    downloads = _downloads(pages.selectExpr("* except (ids)", "ids is not null as good"))
-    complete = downloads.where("is_complete").select(*_DOWNLOAD, "started_at")
+    downloads = summarize(pages.selectExpr("* except (ids)", "ids is not null as good"))
+    complete = downloads.where("is_complete").select(*DOWNLOAD, "started_at")
     latest = materialize(last_per_key(complete, _OWNER, _START))
-    listed = pages.join(latest, _DOWNLOAD, "left_semi").selectExpr(
-        *_DOWNLOAD, "explode(ids) as history_id"
+    listed = pages.join(latest, DOWNLOAD, "left_semi").selectExpr(
+        *DOWNLOAD, "explode(ids) as history_id"
     )
     return (
         lookup(logs.plays, latest, _OWNER, "inner")
         .where(f"date_added < {times.to_local('started_at', settings.time_zone)}")
-        .join(listed, [*_DOWNLOAD, "history_id"], "left_anti")
+        .join(listed, [*DOWNLOAD, "history_id"], "left_anti")
         .join(logs.ledger.select("history_id", "view_id"), "history_id", "left")
         .select("kind", "history_id", "account_id", "watched_at", "download_id", "view_id")
     )

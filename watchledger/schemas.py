@@ -54,7 +54,10 @@ BACKFILL_TABLES = {
         "item_id bigint, history_id bigint, account_id bigint, guid string, "
         "library_section_id int, marked_at timestamp_ntz, item_type string, title string"
     ),
-    "applied_actions": "item_id bigint, history_id bigint, marked_at timestamp_ntz, view_id bigint",
+    "applied_actions": (
+        "item_id bigint, history_id bigint, marked_at timestamp_ntz, view_id bigint, "
+        "account_id bigint"
+    ),
 }
 
 # The rows that repairs removed from the servers' tables.
@@ -63,6 +66,18 @@ DELETED_TABLES = {
     "deleted_item_state": f"{SERVER_TABLES['item_state']}, deleted_at timestamp_ntz",
 }
 
+# What the safeguards of runs have taken back.
+REVERSAL_TABLES = {
+    "released_pairs": (
+        "view_id bigint, history_id bigint, account_id bigint, reason string, "
+        "released_at timestamp_ntz"
+    ),
+    "undone_deletions": (
+        "deleted_id bigint, deleted_at timestamp_ntz, view_id bigint, history_id bigint, "
+        "account_id bigint, old_viewed_at timestamp_ntz, undone_at timestamp_ntz"
+    ),
+}
+
 TABLES = {
     "history_pages": PAGES,
     "events": EVENTS,
@@ -70,11 +85,21 @@ TABLES = {
     **STORE_TABLES,
     **BACKFILL_TABLES,
     **DELETED_TABLES,
+    **REVERSAL_TABLES,
 }
 
 # Tables that count as empty while they do not exist. Any other missing table is an error:
 # a missing ledger or session table taken for an empty one would get views deleted.
-OPTIONAL_TABLES = frozenset({"ignored_shows", *BACKFILL_TABLES, *DELETED_TABLES})
+OPTIONAL_TABLES = frozenset({"ignored_shows", *BACKFILL_TABLES, *DELETED_TABLES, *REVERSAL_TABLES})
+
+# The columns in which small batches look up single values. Their files get Bloom filters.
+LOOKUP_KEYS = {
+    "history_movies": ("id",),
+    "history_episodes": ("id",),
+    "staged_views": ("id",),
+    "pair_ledger": ("view_id", "history_id"),
+    "received_responses": ("response_id",),
+}
 
 HISTORY_TABLES = {"movies": "history_movies", "episodes": "history_episodes"}
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
 
@@ -25,6 +25,12 @@ class Settings:
             so that a restart writes the same rows; the command line passes the current time.
         output: The store that a job writes to. By default each job makes a new one in the
             cluster's shared folder.
+        heal_ledger: Have a run first release the pairs that have gone bad.
+        hold_unsafe_deletions: Have it delete a view only if its history has arrived whole.
+        undo_early_deletions: Have it bring back the views that were deleted before their play
+            came in, instead of backfilling those plays.
+        account_buckets: Into how many parts an incremental run divides the store. By default
+            that follows from the size of its largest table.
     """
 
     sections: tuple[int, ...] = (1, 2)
@@ -33,10 +39,16 @@ class Settings:
     page_cap: int | None = None
     run_time: datetime = datetime(2025, 1, 1)
     output: str | None = None
+    heal_ledger: bool = False
+    hold_unsafe_deletions: bool = False
+    undo_early_deletions: bool = False
+    account_buckets: int | None = None
 
     def __post_init__(self) -> None:
         if self.page_cap is not None and self.page_cap < 0:
             raise ValueError(f"page_cap must not be negative, got {self.page_cap}")
+        if self.account_buckets is not None and self.account_buckets < 1:
+            raise ValueError(f"account_buckets must be positive, got {self.account_buckets}")
         if not self.sections or not self.metadata_types:
             raise ValueError("sections and metadata_types must not be empty")
         try:
@@ -44,6 +56,11 @@ class Settings:
         except (ZoneInfoNotFoundError, ValueError) as error:
             raise ValueError(f"unknown time zone {self.time_zone!r}") from error
 
+    @property
+    def rules(self) -> Settings:
+        """What decides a run's result: these settings apart from when and where it writes."""
+        return replace(self, run_time=datetime.min, output=None)
+
     @property
     def routine_page_cap(self) -> int:
         """The cap of an incremental load: the first page, unless a cap is set."""

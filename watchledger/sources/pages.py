@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +17,8 @@ _FOLDERS = ("kind", "account_bucket", "pages_from")
 _BYTES_PER_BUCKET = 1 << 30
 _MOST_BUCKETS = 4096
 
+_FILE = ["file_path", "file_size", "file_modification_time"]
+
 _RAW_RESPONSE = schemas.PAGES.removeprefix("response_id bigint, ")
 
 
@@ -45,10 +48,41 @@ def read_pages(spark: SparkSession, path: str | list[str], page_cap: int | None
 
     Folders that lie wholly beyond the cap are not opened.
     """
+    return _scan(spark, path, page_cap).select(schemas.columns_of("history_pages"))
+
+
+def _scan(spark: SparkSession, path: str | list[str], page_cap: int | None) -> DataFrame:
     pages = spark.read.load(path, "parquet", schemas.PAGES)
     if page_cap and "pages_from" in pages.columns:
         pages = pages.where(F.col("pages_from") <= page_cap)
-    return limit_pages(pages, page_cap).select(schemas.columns_of("history_pages"))
+    return limit_pages(pages, page_cap)
+
+
+def read_new_pages(
+    spark: SparkSession, path: str | list[str], loaded: DataFrame | None, page_cap: int | None = 0
+) -> tuple[DataFrame, DataFrame]:
+    """The pages in the files that a record of ``loaded`` ones lacks, and the rows to add to it.
+
+    A file is known by its address, size and time of last change, so one that was written again is
+    new. So is one that was loaded under a lower cap. Files older than every new one stay unopened.
+    """
+    metadata = [f"_metadata.{name}" for name in _FILE]
+    files = spark.read.load(path, "binaryFile").select(*metadata)
+    files = files.withColumn("page_cap", F.lit(page_cap or 0))
+    if loaded is None:
+        return read_pages(spark, path, page_cap), files
+
+    far_enough = f"page_cap = 0 or page_cap >= {page_cap}" if page_cap else "page_cap = 0"
+    files = materialize(absent_from(files, loaded.where(far_enough), _FILE))
+    (oldest,) = files.selectExpr("unix_micros(min(file_modification_time))").first()
+    since = F.timestamp_micros(F.lit(oldest).cast("long"))
+    pages = (
+        _scan(spark, path, page_cap)
+        .where(F.col("_metadata.file_modification_time") >= since)
+        .select("*", *metadata)
+        .join(files, _FILE, "left_semi")
+    )
+    return pages.select(schemas.columns_of("history_pages")), files
 
 
 def land_raw_pages(spark: SparkSession, raw: str, path: str) -> None:
@@ -85,11 +119,16 @@ def _bare_bodies(spark: SparkSession, path: str) -> DataFrame:
     never count as complete. A file was fetched when it was last changed.
     """
     files = spark.read.text(path, wholetext=True)
+    levels = [name for name in files.columns if name != "value"]
+    files = files.selectExpr(
+        *(f"string({name}) as {name}" for name in levels),
+        "unix_seconds(_metadata.file_modification_time) as changed",
+        "value",
+    ).union(_empty_files(spark, path, levels))
 
     def stated(name: str, otherwise: str) -> str:
         return name if name in files.columns else otherwise
 
-    changed_at = times.from_epoch_seconds("unix_seconds(_metadata.file_modification_time)")
     return files.selectExpr(
         f"bigint({stated('download_id', 'xxhash64(kind, bigint(account_id))')}) as download_id",
         "bigint(account_id) as account_id",
@@ -97,11 +136,25 @@ def _bare_bodies(spark: SparkSession, path: str) -> DataFrame:
         "int(page_no) as page_no",
         f"int({stated('page_count', 'null')}) as page_count",
         f"int({stated('http_status', '200')}) as http_status",
-        f"{changed_at} as fetched_at",
+        f"{times.from_epoch_seconds('changed')} as fetched_at",
         "value as body",
     )
 
 
+def _empty_files(spark: SparkSession, path: str, levels: list[str]) -> DataFrame:
+    """Spark reads no row from an empty file, but the refusal of an expired login is just that."""
+    folder = Folder(spark, path)
+    root = folder.uri()
+    empty = [(name.removeprefix(root), at // 1000) for name, size, at in folder.files() if not size]
+    listing = pd.DataFrame(empty, columns=["name", "changed"])
+    return (
+        spark.createDataFrame(listing, "name string, changed long")
+        .where("name rlike '^/kind=' and name not rlike '/[._]'")
+        .selectExpr("str_to_map(name, '/', '=') as stated", "changed")
+        .selectExpr(*(f"stated['{level}']" for level in levels), "changed", "''")
+    )
+
+
 def limit_pages(pages: DataFrame, page_cap: int | None) -> DataFrame:
     """Keep the first ``page_cap`` pages of every download; 0 or None keeps them all."""
     return pages.where(F.col("page_no") <= page_cap) if page_cap else pages

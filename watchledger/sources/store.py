@@ -16,9 +16,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from watchledger import schemas
 from watchledger.files import Folder
 from watchledger.operators.keyed import absent_from
 from watchledger.scratch import concurrently, materialize
+from watchledger.sources.buckets import BUCKET
 from watchledger.sources.tables import TableFiles, Tables, as_ddl
 
 # A glob pattern for the folders that commits write: TABLE/VERSION-RANDOM.
@@ -27,6 +29,15 @@ DATA_FOLDERS = "[a-z]*/[0-9]*-*"
 _MANIFESTS = "_manifests"
 _MAX_UPSERT_LAYERS = 16
 
+# A row group of this many keys fills a Bloom filter of this size, which then passes about one
+# absent key in ten thousand. Parquet gives a smaller group the smallest filter that is as good.
+_FILTERED_ROW_GROUPS = {
+    "parquet.block.row.count.limit": 500_000,
+    "parquet.bloom.filter.max.bytes": 2 << 20,
+    "parquet.bloom.filter.adaptive.enabled": True,
+}
+_BLOOM_FILTER = {"enabled": True, "fpp": 1e-5, "candidates.number": 10}
+
 Position = int | str
 
 
@@ -87,6 +98,14 @@ class Store:
         """Whether a job has already committed this position or a later one."""
         return job in self.progress and self.progress[job] >= position
 
+    def not_taken_in(self, inputs: Mapping[str, TableFiles]) -> dict[str, TableFiles]:
+        """Those of some tables whose files are not as they were when the store last took them."""
+        return {
+            name: files
+            for name, files in inputs.items()
+            if not taken_in(self.spark, {name: files}).items() <= self.progress.items()
+        }
+
     def commit(self, change: Change) -> Tables:
         """Write and publish a change, and return the tables as it leaves them."""
         for name in change.append.keys() & self.tables.files.keys():
@@ -111,10 +130,18 @@ class Store:
             if stored.get(column, data_type) != data_type:
                 raise TypeError(f"{name}.{column} is {stored[column]}, not {data_type}")
 
+    def new_folder(self, name: str) -> str:
+        """An unused address for rows of a table that the next commit publishes."""
+        return f"{self.root}/{name}/{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
+
     def _write(self, name: str, rows: DataFrame) -> TableFiles:
-        path = f"{self.root}/{name}/{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(path)
-        return TableFiles(as_ddl(dict(rows.dtypes)), [path])
+        path, types = self.new_folder(name), dict(rows.dtypes)
+        writer = rows.write.options(**_bloom_filters(schemas.LOOKUP_KEYS.get(name, ())))
+        if not types.pop(BUCKET, None):
+            writer.parquet(path)
+            return TableFiles(as_ddl(types), [path])
+        writer.parquet(path, partitionBy=BUCKET)
+        return TableFiles(as_ddl(types), Folder(self.spark, path).matching(f"{BUCKET}=*"))
 
     def _publish(self, files: dict[str, TableFiles], progress: dict[str, Position]) -> None:
         version = self.version + 1
@@ -139,6 +166,20 @@ def upsert(tables: Tables, name: str, rows: DataFrame, key: list[str]) -> Change
     return Change(append={name: rows}, upsert_keys={name: key})
 
 
+def taken_in(spark: SparkSession, inputs: Mapping[str, TableFiles]) -> dict[str, Position]:
+    """The progress to commit along with some input tables, so that a change of them is noticed."""
+    return {f"source of {name}": files.fingerprint(spark) for name, files in inputs.items()}
+
+
+def _bloom_filters(columns: tuple[str, ...]) -> dict:
+    per_column = {
+        f"parquet.bloom.filter.{option}#{column}": value
+        for column in columns
+        for option, value in _BLOOM_FILTER.items()
+    }
+    return _FILTERED_ROW_GROUPS | per_column if columns else {}
+
+
 def _manifest_name(version: int) -> str:
     return f"{version:012d}.json"
 

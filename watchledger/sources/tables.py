@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from watchledger import schemas
-from watchledger.files import Folder
+from watchledger.files import Folder, digest
 from watchledger.operators.keyed import absent_from, last_per_key
 
 
@@ -39,6 +39,10 @@ class TableFiles:
         paths = [folder.uri() for folder in folders]
         return cls(schema, paths, partitioned=partitioned, foreign=True)
 
+    def fingerprint(self, spark: SparkSession) -> str:
+        """A digest that changes whenever a file is added, removed, resized or written again."""
+        return digest([(path, sorted(Folder(spark, path).files())) for path in self.paths])
+
     def types(self) -> dict[str, str]:
         return {
             column.name: column.dataType.simpleString()
@@ -99,11 +103,14 @@ class Tables:
             return TableFiles(schemas.TABLES[name]).read(self.spark)
         raise KeyError(f"table {name!r} is missing; found {sorted(self.files)}")
 
+    def is_foreign(self, name: str) -> bool:
+        return name in self.files and self.files[name].foreign
+
     def with_all_columns(self, name: str) -> DataFrame:
         """A server's table with the columns that no job declares but a repair must pass on."""
-        table = self.files[name]
-        if not table.foreign:
+        if not self.is_foreign(name):
             return self[name]
+        table = self.files[name]
         found = dict(self.spark.read.load(table.paths[0], table.format).dtypes)
         return replace(table, schema=as_ddl(found | table.types())).read(self.spark)
 
