@@ -12,6 +12,7 @@ from watchledger.plain_sql import plain_sql
 from watchledger.settings import Settings
 from watchledger.sources.store import Store, open_tables
 from watchledger.streaming.confirmations import start_confirmations
+from watchledger.streaming.counters import batch_counters
 from watchledger.streaming.pages import start_download_health, start_ingest
 from watchledger.streaming.views import start_item_summaries, start_staging
 
@@ -42,6 +43,9 @@ def feed(spark, awkward, tmp_path):
                 with pytest.raises(Exception, match="the cluster went away"):
                     start(*streams, DyingStore(spark, root)).awaitTermination()
             start(*streams, Store(spark, root)).awaitTermination()
+        counters = batch_counters(Store(spark, root)).where("counter = 'rows_read'")
+        assert values(counters, "batch_id") == [0, 1, 2]
+        assert sum(values(counters, "total")) == sum(source[name].count() for name in names)
         return open_tables(spark, root)
 
     return run

@@ -2,6 +2,6 @@
 
 A ``start_*`` function takes streaming DataFrames from any source and commits each batch to a
 store exactly once. A ``stream_*`` function replays stored tables through it, stops the stream
-halfway, resumes it, and returns the final table. No stream has a watermark: both logs deliver
-rows years late, and a dropped play would get its view deleted.
+halfway, resumes it, and returns the final table. No row is ever dropped as late: both logs
+deliver rows years late, and a dropped play would get its view deleted.
 """

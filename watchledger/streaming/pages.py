@@ -12,21 +12,33 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from watchledger import schemas
-from watchledger.jobs.output import output_store, working_store
+from watchledger.jobs.output import output_root, output_store, working_store
 from watchledger.jobs.sync import paired_server_log
 from watchledger.operators.keyed import narrowed_to
 from watchledger.plans import steps
-from watchledger.plans.sync import SyncRun
+from watchledger.plans.incremental import IncrementalRun
+from watchledger.plans.sync import fresh_server_tables
 from watchledger.reconcile import history
+from watchledger.reconcile.downloads import IS_AUTH_FAILURE
 from watchledger.reconcile.logs import Logs
 from watchledger.scratch import concurrently, materialize
 from watchledger.settings import DEFAULTS, Settings
 from watchledger.sources.pages import limit_pages
 from watchledger.sources.store import Change, Store, open_tables, upsert
 from watchledger.sources.tables import Tables
+from watchledger.streaming.counters import batch_counters, counted
 from watchledger.streaming.runner import PAGES_RESUME_AT, deliveries, start_batches, start_commits
 
 
+def _with_page_counters(pages: DataFrame) -> DataFrame:
+    return counted(
+        pages,
+        failed_deliveries="count_if(http_status != 200)",
+        auth_failures=f"count_if({IS_AUTH_FAILURE})",
+        body_bytes="sum(octet_length(body))",
+    )
+
+
 def start_ingest(
     pages: DataFrame, store: Store, settings: Settings = DEFAULTS, interval: str | None = None
 ) -> StreamingQuery:
@@ -42,7 +54,7 @@ def start_ingest(
         movies, episodes = concurrently(tables.spark, merges)
         return movies | episodes | steps.quarantine(logs, elements)
 
-    return start_commits(pages, store, "ingest", plan, interval)
+    return start_commits(_with_page_counters(pages), store, "ingest", plan, interval)
 
 
 def _merge_earliest(logs: Logs, elements: DataFrame, kind: str) -> Change:
@@ -83,7 +95,7 @@ def start_download_health(
         .agg(
             F.expr("count(*) as responses"),
             F.expr("count_if(http_status != 200) as failed_responses"),
-            F.expr("count_if(http_status in (401, 403)) as auth_failures"),
+            F.expr(f"count_if({IS_AUTH_FAILURE}) as auth_failures"),
             F.expr("count_if(http_status = 200 and empty) as empty_bodies"),
         )
         .selectExpr(
@@ -105,19 +117,20 @@ def reconcile_stream(
     clock: Callable[[], datetime],
     settings: Settings = DEFAULTS,
     interval: str | None = None,
+    server: str | None = None,
 ) -> StreamingQuery:
-    """Perform one whole run for each batch of pages, on the tables that the last run left.
+    """Perform a run for each batch of pages, reworking only the accounts with new or pending work.
 
     ``clock`` gives a batch its run time. A batch that is replayed keeps the time that it had.
+    ``server`` is a folder with the servers' tables; a batch takes in those that have changed.
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        if not batch.isEmpty():
-            SyncRun(
-                store, batch, replace(settings, run_time=clock()), identity=("batch", batch_id)
-            ).finish()
+        if not store.reached("batch", batch_id) and not batch.isEmpty():
+            now, inputs = replace(settings, run_time=clock()), fresh_server_tables(store, server)
+            IncrementalRun(store, batch, now, inputs, identity=("batch", batch_id)).finish()
 
-    return start_batches(pages, store, "sync", run, interval)
+    return start_batches(_with_page_counters(pages), store, "sync", run, interval)
 
 
 def stream_ingest_history(
@@ -147,6 +160,18 @@ def stream_ingest_history(
     )
 
 
+def stream_batch_counters(
+    spark: SparkSession,
+    location: str,
+    settings: Settings = DEFAULTS,
+    resume_at: datetime = PAGES_RESUME_AT,
+) -> DataFrame:
+    """Replay the landed pages into an empty history, and return what was counted in each batch."""
+    settings = replace(settings, output=output_root(spark, settings))
+    stream_ingest_history(spark, location, settings, resume_at)
+    return batch_counters(output_store(spark, settings))
+
+
 def stream_download_health(
     spark: SparkSession,
     location: str,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator, Mapping
 from datetime import datetime
 from functools import partial
@@ -11,10 +12,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from watchledger.files import Folder
 from watchledger.functions import times
-from watchledger.scratch import concurrently, scratch_scope
+from watchledger.scratch import concurrently, scratch_path, scratch_scope
 from watchledger.session import STATE_ON_DISK, configured
 from watchledger.sources.store import Change, Store
 from watchledger.sources.tables import Tables
+from watchledger.streaming.counters import BatchRecorder, RecordedQuery, counted
 
 # Where a replay stops and resumes, unless it is told otherwise.
 WATCHES_RESUME_AT = datetime(2024, 1, 1)
@@ -41,16 +43,26 @@ def start_batches(
 
     With an ``interval`` such as '1 minute' it runs until stopped; without one it ends when it has
     handled what is there. Its state is kept in RocksDB, unless the session names another store.
+    Each batch's counters are stored for :func:`watchledger.streaming.counters.batch_counters`.
     """
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+
+    def handle_written(batch: DataFrame, batch_id: int) -> None:
+        # Computed exactly once, even a replayed batch updates the state and is counted right.
+        with scratch_scope(store.spark):
+            batch.write.parquet(path := scratch_path(store.spark))
+            handle(store.spark.read.schema(batch.schema).parquet(path), batch_id)
+
+    writer = (
+        counted(rows, rows_handled="count(*)")
+        .writeStream.foreachBatch(handle_written)
+        .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
+        .outputMode(output_mode)
+        .option("checkpointLocation", f"{store.root}/_streams/{name}")
+    )
     spark = rows.sparkSession
     unset = {key: value for key, value in STATE_ON_DISK.items() if not spark.conf.get(key, None)}
     with configured(spark, unset):
-        return (
-            rows.writeStream.foreachBatch(handle)
-            .trigger(**trigger)
-            .start(outputMode=output_mode, checkpointLocation=f"{store.root}/_streams/{name}")
-        )
+        return RecordedQuery(spark, writer, BatchRecorder(store, name))
 
 
 def start_commits(
@@ -64,38 +76,46 @@ def start_commits(
     """Start a stream that commits each batch's change, along with the batch's number."""
 
     def commit_once(batch: DataFrame, batch_id: int) -> None:
-        if store.reached(name, batch_id):
-            # Spark replays the batch to rebuild operator state, so it must still be read through.
-            batch.write.save(format="noop", mode="append")
-            return
-        with scratch_scope(store.spark):
+        if not store.reached(name, batch_id):
             store.commit(plan(store.tables, batch) | Change(progress={name: batch_id}))
 
     return start_batches(rows, store, name, commit_once, interval, output_mode)
 
 
+class Inbox:
+    """Folders in a store into which rows are delivered for its streams to pick up."""
+
+    def __init__(self, store: Store):
+        self._spark, self._folder = store.spark, Folder(store.spark, f"{store.root}/_inbox")
+
+    def land(self, name: str, delivery: str, rows: DataFrame) -> None:
+        """Deliver rows all at once, unless that delivery has been made already."""
+        if not self._folder.holds(f"{name}/{delivery}"):
+            draft = f"_draft-{uuid.uuid4().hex}"
+            rows.write.parquet(f"{self._folder.path}/{draft}")
+            self._of(name).create()
+            self._folder.rename(draft, f"{name}/{delivery}")
+
+    def stream(self, name: str, schema: str) -> DataFrame:
+        return self._spark.readStream.schema(schema).parquet(f"{self._of(name).path}/*")
+
+    def _of(self, name: str) -> Folder:
+        return Folder(self._spark, f"{self._folder.path}/{name}")
+
+
 def deliveries(
     source: Tables, names: list[str], store: Store, resume_at: datetime
 ) -> Iterator[Mapping[str, DataFrame]]:
     """Land tables in the store's inbox in two deliveries, and yield their streams after each.
 
-    The first has the rows from before ``resume_at`` and the second all others. A delivery that
-    has landed already is not made again.
+    The first has the rows from before ``resume_at`` and the second all others.
     """
-    spark, inbox = store.spark, Folder(store.spark, f"{store.root}/_inbox")
+    inbox = Inbox(store)
 
     def land(name: str, delivery: str, test: str) -> None:
-        if not inbox.holds(f"{name}/{delivery}/_SUCCESS"):
-            rows = source[name].where(
-                f"({_ARRIVAL_TIME[name]} < {times.literal(resume_at)}) {test}"
-            )
-            rows.write.parquet(f"{inbox.path}/{name}/{delivery}")
+        earlier = f"{_ARRIVAL_TIME[name]} < {times.literal(resume_at)}"
+        inbox.land(name, delivery, source[name].where(f"({earlier}) {test}"))
 
     for delivery, test in (("earlier", "is true"), ("later", "is not true")):
-        concurrently(spark, (partial(land, name, delivery, test) for name in names))
-        yield {
-            name: spark.readStream.schema(source.files[name].schema).parquet(
-                f"{inbox.path}/{name}/*"
-            )
-            for name in names
-        }
+        concurrently(store.spark, (partial(land, name, delivery, test) for name in names))
+        yield {name: inbox.stream(name, source.files[name].schema) for name in names}
