@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Mapping
 from functools import partial, reduce
 from operator import or_
@@ -10,7 +9,9 @@ from operator import or_
 from pyspark.sql import DataFrame, SparkSession
 
 from watchledger import schemas
+from watchledger.files import digest
 from watchledger.jobs.output import output_root, output_store, publish
+from watchledger.plans.link_index import LinkIndex
 from watchledger.plans.setup import CANDIDATE_VIEW, CatalogStore
 from watchledger.reconcile.linking import count_candidates
 from watchledger.reconcile.logs import Logs
@@ -21,21 +22,26 @@ from watchledger.sources.store import Change, open_tables
 from watchledger.sources.text_dump import read_dump, write_dump
 
 
-def init_store(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Set up a store's four tables and candidate view, fill empty tables, and list the objects.
-
-    The setup is repeated on the filled store, as every later run will do. The catalog database
-    is named after the store's address, so that stores never share one.
-    """
+def _filled_store(spark: SparkSession, location: str, settings: Settings) -> CatalogStore:
+    """The catalog database is named after the store's address, so that stores never share one."""
     root = output_root(spark, settings)
-    database = f"watchledger_{hashlib.sha256(root.encode()).hexdigest()[:12]}"
-    store, given = CatalogStore(spark, root, database), open_tables(spark, location)
+    store = CatalogStore(spark, root, f"watchledger_{digest([root])}")
     store.ensure_tables(settings.time_zone)
+    given = open_tables(spark, location)
     empty = (name for name in schemas.STORE_TABLES if not store.tables.files[name].paths)
     store.commit(Change(append={name: given[name] for name in empty if name in given}))
+    return store
+
+
+def init_store(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Set up a store's four tables and candidate view, fill empty tables, and list the objects.
+
+    The setup is repeated on the filled store, as every later run will do.
+    """
+    store = _filled_store(spark, location, settings)
     store.ensure_tables(settings.time_zone)
 
-    logs = Logs(store.tables, settings)
+    logs, database = Logs(store.tables, settings), store.database
     sizes = {
         name: spark.sql(f"select count(*) as row_count from {database}.{name}")
         for name in schemas.STORE_TABLES
@@ -54,6 +60,15 @@ def init_store(spark: SparkSession, location: str, settings: Settings = DEFAULTS
     return reduce(DataFrame.union, map(describe, sizes))
 
 
+def indexed_link_candidates(
+    spark: SparkSession, location: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Keep both sides of the link join as bucketed catalog tables, and join them for candidates."""
+    index = LinkIndex(_filled_store(spark, location, settings), settings)
+    index.refresh()
+    return index.candidates()
+
+
 def import_view_text_dump(
     spark: SparkSession, location: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

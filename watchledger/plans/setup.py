@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from math import isqrt
 from os.path import commonprefix
 
@@ -40,14 +41,9 @@ class CatalogStore(Store):
     def ensure_tables(self, zone: str) -> None:
         """Create the database, its four tables and the candidate view where they are absent."""
         database, sql = self.database, self.spark.sql
-        no_rows = Folder(self.spark, self._location([]))
-        no_rows.create()
         sql(f"create database if not exists {database} location '{self.root}/_catalog'")
         for name, ddl in schemas.STORE_TABLES.items():
-            sql(
-                f"create table if not exists {database}.{name} ({ddl}) "
-                f"using parquet location '{no_rows.path}'"
-            )
+            self._declare(name, ddl)
         sources = (
             f"{database}.{name}" for name in ("staged_views", *schemas.HISTORY_TABLES.values())
         )
@@ -66,8 +62,21 @@ class CatalogStore(Store):
         self._point_at_published_files()
         return tables
 
-    def _point_at_published_files(self) -> None:
-        for name in schemas.STORE_TABLES:
+    def show(self, name: str, layout: str = "") -> None:
+        """Give a further table, as it is now, a name in the database. ``layout`` is its DDL."""
+        self._declare(name, self.tables.files[name].schema, layout)
+        self._point_at_published_files([name])
+
+    def _declare(self, name: str, columns: str, layout: str = "") -> None:
+        no_rows = Folder(self.spark, self._location([]))
+        no_rows.create()
+        self.spark.sql(
+            f"create table if not exists {self.database}.{name} ({columns}) "
+            f"using parquet {layout} location '{no_rows.path}'"
+        )
+
+    def _point_at_published_files(self, names: Iterable[str] = schemas.STORE_TABLES) -> None:
+        for name in names:
             location = self._location(self.tables.files[name].paths)
             self.spark.sql(f"alter table {self.database}.{name} set location '{location}'")
 

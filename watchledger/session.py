@@ -20,6 +20,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed lookup join even where an aggregation on the same key follows it.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Spare the link index's buckets a sort for as long as each is a single file.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     # A run compiles several hundred small classes, and a stream needs the same ones in each batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
