@@ -149,7 +149,7 @@ def test_the_export_folder_holds_only_the_latest_export(spark, tmp_path):
     settings = Settings(output=str(tmp_path / "store"))
     export_time_corrections(spark, location, settings)
     export_time_corrections(spark, location, replace(settings, time_zone="UTC"))
-    files = (tmp_path / "store/exports/time_corrections").rglob("*.csv")
+    files = (tmp_path / "store/exports").rglob("*.csv")
     rows = [row for path in files for row in csv.DictReader(path.read_text().splitlines())]
     assert values(rows, "view_id", "new_time") == [("1", "2024-01-15 17:00:00")]
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from watchledger.functions import times
 from watchledger.operators.keyed import absent_from
+from watchledger.operators.skew import salted_join
 from watchledger.plans.maintenance import verify_equal
 from watchledger.plans.steps import CHANGES
 from watchledger.scratch import concurrently
@@ -58,7 +59,7 @@ def list_changes(changes: Mapping[str, DataFrame], accounts: DataFrame) -> DataF
     """The changes to both tables in one shape, each with the server that has to make it."""
 
     def listed(name: str, time: str, old_count: str, count: str) -> DataFrame:
-        return changes[name].join(accounts, "account_id", "left").selectExpr(
+        return salted_join(changes[name], accounts, "account_id").selectExpr(
             f"'{name}' as table_name",
             "change_kind",
             "if(change_kind = 'insert', null, id) as row_id",

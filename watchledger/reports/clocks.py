@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from watchledger.functions import times
 from watchledger.operators.ordered import exact_percentiles
-from watchledger.operators.skew import join_null_safe
+from watchledger.operators.skew import join_null_safe, salted_join
 from watchledger.reconcile import linking
 from watchledger.reconcile.logs import Logs
 from watchledger.scratch import materialize
@@ -139,7 +139,7 @@ def infer_server_zones(
     return (
         linking.with_nearest_play(views, logs.keys)
         .where("abs(time_diff) <= 86400")
-        .join(logs.accounts, "account_id")
+        .transform(salted_join, logs.accounts, "account_id", "inner", "view_id", sized_by=views)
         .selectExpr("*", f"{season} as season", "900 * floor((450 - time_diff) / 900) as shift")
         .groupBy("server_id", "season", "shift")
         .agg(F.expr("count(*) as votes"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from watchledger.functions import times
 from watchledger.operators.ordered import with_bursts
-from watchledger.operators.skew import lookup
+from watchledger.operators.skew import lookup, salted_join
 from watchledger.reconcile import repair
 from watchledger.reconcile.logs import Logs
 from watchledger.settings import DEFAULTS, Settings
@@ -37,7 +37,7 @@ def validate_server_log(
     library = logs["library_items"].selectExpr("guid", "true as in_library").distinct()
     broken = ", ".join(f"if({condition}, '{name}', null)" for name, condition in VIEW_RULES.items())
     return (
-        views.join(logs.accounts, "account_id", "left")
+        salted_join(views, logs.accounts, "account_id")
         .transform(lookup, library, ["guid"])
         .transform(lookup, repeated, watch)
         .selectExpr("id as view_id", f"explode(array({broken})) as rule_name", "account_id")
@@ -73,7 +73,7 @@ def deferred_repairs(
     """The servers in use, and how many corrections and deletions wait for each to fall idle."""
     logs = Logs.open(spark, location, settings)
     busy = logs.status.where("busy")
-    views = logs["server_views"].join(busy, "account_id", "left_semi")
+    views = salted_join(logs["server_views"], busy, "account_id", "left_semi")
     waiting = (
         repair.server_edits(views, logs.paired, busy, settings)
         .groupBy("server_id")

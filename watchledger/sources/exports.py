@@ -11,19 +11,22 @@ from watchledger.files import Folder
 
 EXPORTS = "exports"
 
-# A glob pattern for the unfinished and the superseded exports under a store's root.
-STALE_EXPORTS = f"{EXPORTS}/_*"
+# Unfinished and superseded exports lie apart, where nobody picks them up.
+_ASIDE = "_stale_exports"
+STALE_EXPORTS = f"{_ASIDE}/*"
 
 
 def export(spark: SparkSession, root: str, name: str, write: Callable[[str], None]) -> str:
     """Have ``write`` fill a new folder, make that ``exports/NAME`` under ``root``, and return it.
 
-    The address never shows part of an export or files of an earlier one. Like everything in a
+    ``exports`` never holds part of an export or files of an earlier one. Like everything in a
     store, the earlier export is set aside rather than deleted.
     """
-    exports, version = Folder(spark, f"{root}/{EXPORTS}"), uuid.uuid4().hex
-    write(f"{exports.path}/_draft-{version}")
-    if exports.holds(name):
-        exports.rename(name, f"_superseded-{name}-{version}")
-    exports.rename(f"_draft-{version}", name)
-    return f"{exports.path}/{name}"
+    store, version = Folder(spark, root), uuid.uuid4().hex
+    draft, current = f"{_ASIDE}/draft-{version}", f"{EXPORTS}/{name}"
+    write(f"{store.path}/{draft}")
+    Folder(spark, f"{root}/{EXPORTS}").create()
+    if store.holds(current):
+        store.rename(current, f"{_ASIDE}/{name}-{version}")
+    store.rename(draft, current)
+    return f"{store.path}/{current}"
