@@ -110,6 +110,19 @@ def struct_of(**fields) -> pa.StructArray:
     return pa.StructArray.from_arrays([pa.array(v) for v in fields.values()], list(fields))
 
 
+def packed(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
+    """The numbers between each two bounds as bytes, which Spark moves much faster than arrays."""
+    offsets = (bounds * values.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values.tobytes())]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
+def unpacked(rows: pa.Array, dtype: np.dtype | str) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers and the bounds that were :func:`packed`."""
+    values = np.frombuffer(b"".join(rows.to_numpy(zero_copy_only=False)), dtype)
+    return values, np.append(0, np.cumsum(pc.binary_length(rows).to_numpy()) // values.itemsize)
+
+
 def run_starts(keys: np.ndarray) -> np.ndarray:
     """Whether each element differs from the one before it."""
     starts = np.ones(len(keys), bool)

@@ -134,17 +134,3 @@ def band_signatures(
     for seed, tree, node in zip(seeds, trees, nodes):
         signature = scramble(signature ^ shingles.hashes[tree.centre[node]], seed)
     return CompactWindows(first, last, trees[0].centre[nodes[0]]), signature
-
-
-def distinct_per_window(width: int, *sequences: np.ndarray) -> np.ndarray:
-    """For each start, how many different values the windows of some aligned sequences hold.
-
-    The values have 32 bits. An occurrence counts for the windows that hold it but not the
-    previous occurrence of its value.
-    """
-    size = len(sequences[0])
-    positions = np.arange(size, dtype=np.uint64)
-    keys = np.sort(np.concatenate([row.astype(np.uint64) << 32 | positions for row in sequences]))
-    at = (keys & 0xFFFFFFFF).astype(np.int64)
-    previous = np.where(run_starts(keys >> 32), -1, np.roll(at, 1))
-    return covered(np.maximum(previous, at - width) + 1, at + 1, size)[: max(size - width + 1, 0)]
