@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections import defaultdict
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
@@ -51,6 +53,26 @@ def json_type(value: str) -> str:
 
 def text_at(value: str, path: str) -> str:
     """The string, or the digits of the number, at a path such as ``movie.title``; else null."""
-    leaf = f"try_variant_get({value}, '$.{path}')"
-    is_text = f"left(schema_of_variant({leaf}), 3) not in ('OBJ', 'ARR', 'BOO')"
-    return f"if({is_text}, cast({leaf} as string), null)"
+    text = f"try_variant_get({value}, '$.{path}', 'string')"
+    return f"{only_scalars(f'array({text})', value, [path])}[0]"
+
+
+def text_struct(paths: Iterable[str]) -> str:
+    """The type to cast a value to for its text at some paths. What does not fit becomes null."""
+    below = defaultdict(list)
+    for name, _, rest in (path.partition(".") for path in paths):
+        below[name].append(rest)
+    types = (text_struct(rest) if all(rest) else "string" for rest in below.values())
+    return f"struct<{', '.join(f'`{name}` {kind}' for name, kind in zip(below, types))}>"
+
+
+def only_scalars(texts: str, value: str, paths: Iterable[str]) -> str:
+    """The ``texts`` at some paths of a value, null where it has an object, array or boolean.
+
+    Those show as JSON when cast to a string, so types are looked up only if a text looks like it.
+    """
+    looks_like_json = rf"concat_ws('\n', '', {texts}, '') rlike r'\n([\[{{]|true\n|false\n)'"
+    places = ", ".join(f"'$.{path}'" for path in paths)
+    is_scalar = f"{json_type(f'try_variant_get({value}, path)')} in ('string', 'number')"
+    checked = f"zip_with({texts}, array({places}), (text, path) -> if({is_scalar}, text, null))"
+    return f"if({looks_like_json}, {checked}, {texts})"

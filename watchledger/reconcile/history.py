@@ -21,31 +21,22 @@ _MOVIE_IDS = ("tmdb", "imdb", "slug", "tracker")
 _SHOW_IDS = ("tracker", "slug", "tvdb", "imdb", "tmdb", "tvrage")
 _EPISODE_IDS = ("tracker", "tvdb", "imdb", "tmdb", "tvrage")
 
-
-def _text(path: str) -> str:
-    """Every leaf is read as text and typed afterwards, so that an odd value spoils only itself."""
-    return variants.text_at("play", path)
-
-
-def _integer(path: str) -> str:
-    return f"try_cast({_text(path)} as int)"
-
-
-_MOVIE_COLUMNS = {
-    "title": _text("movie.title"),
-    "movie_year": _integer("movie.year"),
-    **{name: _text(f"movie.ids.{name}") for name in _MOVIE_IDS},
-}
-
-_EPISODE_COLUMNS = {
-    "show_title": _text("show.title"),
-    "show_year": _integer("show.year"),
-    "season_number": _integer("episode.season"),
-    "episode_number": _integer("episode.number"),
-    "episode_title": _text("episode.title"),
-    **{f"show_{name}": _text(f"show.ids.{name}") for name in _SHOW_IDS},
-    **{f"episode_{name}": _text(f"episode.ids.{name}") for name in _EPISODE_IDS},
+# Where a play has each column. It is read as text and typed afterwards, so that an odd value
+# spoils only itself.
+_PATHS = {
+    "watched_at": "watched_at",
+    "title": "movie.title",
+    "movie_year": "movie.year",
+    **{name: f"movie.ids.{name}" for name in _MOVIE_IDS},
+    "show_title": "show.title",
+    "show_year": "show.year",
+    "season_number": "episode.season",
+    "episode_number": "episode.number",
+    "episode_title": "episode.title",
+    **{f"show_{name}": f"show.ids.{name}" for name in _SHOW_IDS},
+    **{f"episode_{name}": f"episode.ids.{name}" for name in _EPISODE_IDS},
 }
+_INTEGERS = ("movie_year", "show_year", "season_number", "episode_number")
 
 _GIVEN_ID = "try_variant_get(play, '$.id', 'string')"
 _PLAY_ID = rf"""if(
@@ -61,6 +52,12 @@ _PLAYS = variants.array_elements(r"""regexp_replace(body, r'"id"\s*:\s*-0(?!\d)'
 LISTED_IDS = f"transform({_PLAYS}, play -> {_PLAY_ID})"
 
 
+def _typed(name: str, text: str) -> str:
+    if name == "watched_at":
+        return times.from_tracker_text(text)
+    return f"try_cast({text} as int)" if name in _INTEGERS else text
+
+
 def on_every_core(pages: DataFrame) -> DataFrame:
     """Share out a small input: Spark would read it in one task, but it unpacks to much JSON."""
     if not fits_one_task(pages):
@@ -80,11 +77,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         "case when id is not null then null when element_no = 0 then 'bad_page' "
         f"when {_GIVEN_ID} is null then 'no_id' else 'bad_id' end"
     )
-    leaves = (
-        f"if(kind = '{kind}', {sql}, null) as {name}"
-        for kind, columns in zip(KINDS, (_MOVIE_COLUMNS, _EPISODE_COLUMNS))
-        for name, sql in columns.items()
-    )
+    paths = _PATHS.values()
     variants.allow_repeated_names(pages.sparkSession)
     return (
         on_every_core(pages.where(f"http_status = 200 and kind in {KINDS} and body != ''"))
@@ -99,7 +92,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
             "play",
             "coalesce(position + 1, 0) as element_no",
             f"{_PLAY_ID} as id",
-            f"{_text('watched_at')} as time_text",
+            f"try_cast(play as {variants.text_struct(paths)}) as leaves",
         )
         .selectExpr(
             *response,
@@ -107,8 +100,15 @@ def parse_pages(pages: DataFrame) -> DataFrame:
             f"{reason} as reason",
             "if(id is null, body, null) as body",
             "id",
-            f"{times.from_tracker_text('time_text')} as watched_at",
-            *leaves,
+            "play",
+            f"array({', '.join(f'leaves.{path}' for path in paths)}) as texts",
+        )
+        # A generator keeps the next steps apart, so that they are not handed each play's page.
+        .withColumn("play", F.expr("explode(array(play))"))
+        .withColumn("texts", F.expr(variants.only_scalars("texts", "play", paths)))
+        .selectExpr(
+            "* except (play, texts)",
+            *(f"{_typed(name, f'texts[{place}]')} as {name}" for place, name in enumerate(_PATHS)),
         )
     )
 
