@@ -1,12 +1,23 @@
 """Language identification on invented languages."""
 
+from itertools import combinations
 from random import Random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.helpers import records, values
 from tests.llm.texts import ODD_ROWS, SYLLABLES, documents, prose
-from watchledger.llm.language import fit_languages, identify_languages, keep_identified
+from watchledger.llm.language import (
+    LanguageModel,
+    Mixture,
+    _predict,
+    _Segments,
+    fit_languages,
+    identify_languages,
+    keep_identified,
+)
 
 
 @pytest.fixture(scope="module")
@@ -64,6 +75,41 @@ def test_a_text_can_be_in_every_language_of_the_model(spark):
     assert keep_identified(docs, model).isEmpty()
 
 
+def plain_fit(likelihood, steps=3000):
+    proportions = np.full(len(likelihood), 1 / len(likelihood))
+    for _ in range(steps):
+        joint = likelihood * proportions[:, None]
+        proportions = (joint / joint.sum(axis=0)).mean(axis=1)
+    return np.log(proportions @ likelihood).sum()
+
+
+def test_the_set_of_languages_is_the_best_of_all_sets(model):
+    rng = Random(5)
+    texts = [
+        " ".join(prose(rng, rng.choice([0, 1, 3, 8, 90]), lang) for lang in SYLLABLES) + " kalo"
+        for _ in range(40)
+    ]
+    for text, found in zip(texts, _predict(pa.array(texts), model, Mixture()).to_pylist()):
+        likelihood = np.exp(_Segments.of(pa.array([text]), model).log_likelihood)
+        cost = Mixture().penalty + np.log(likelihood.shape[1]) / 2
+        sets = (list(chosen) for size in (1, 2, 3) for chosen in combinations(range(3), size))
+        best = max(sets, key=lambda chosen: plain_fit(likelihood[chosen], 100) - len(chosen) * cost)
+        assert {x["lang"] for x in found["languages"]} == {model.languages[n] for n in best}
+
+
+def test_a_slow_fit_goes_on_until_it_has_converged():
+    likelihood = np.array([[1, 0.8], [0.8, 1]]).repeat([1080, 920], axis=1)
+    segments = _Segments(np.log(likelihood), np.ones(2000), *np.array([[0], [0], [2000]]))
+    assert plain_fit(likelihood) - plain_fit(likelihood, 8) > 1
+    assert segments.maximise(likelihood, 1e-4)[1] == pytest.approx(plain_fit(likelihood), abs=0.02)
+
+
+def test_a_tie_goes_to_the_name_that_sorts_first(model):
+    twins = LanguageModel(["one", "two"], model.log_probabilities[[0, 0]])
+    (row,) = _predict(pa.array(["kalo mitu"]), twins, Mixture()).to_pylist()
+    assert (row["lang_pred"], row["score"]) == ("one", 0.5)
+
+
 def test_odd_rows(spark, model):
     docs = documents(spark, ODD_ROWS)
     found = records(identify_languages(docs, model))

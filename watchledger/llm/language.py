@@ -36,7 +36,6 @@ _LONGEST_GRAM = 4
 _BUCKET_BITS = 17
 _SMOOTHING = 0.01
 _SEGMENT_LETTERS = 40
-_EM_STEPS = 8
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
 _PREDICTION = (
@@ -59,9 +58,15 @@ class Mixture:
     Attributes:
         penalty: The log-likelihood that a further language has to add, besides the Bayesian
             information criterion's half logarithm of the number of segments.
+        tolerance: A text's proportions are refined until a step gains less log-likelihood.
     """
 
     penalty: float = 20.0
+    tolerance: float = 1e-4
+
+    def __post_init__(self) -> None:
+        if self.tolerance <= 0:
+            raise ValueError("tolerance must be positive")
 
 
 def fit_languages(docs: DataFrame, max_languages: int = 256) -> LanguageModel:
@@ -221,24 +226,33 @@ class _Segments:
     def spread(self, values: np.ndarray) -> np.ndarray:
         return np.repeat(values, self.size, axis=-1)
 
-    def maximise(self, likelihood: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def maximise(self, likelihood: np.ndarray, tolerance: float) -> tuple[np.ndarray, np.ndarray]:
         """Fit each text's proportions of some languages by expectation-maximisation.
 
-        Returns each language's responsibility for each segment, and each text's log-likelihood.
+        Each text stops when its own fit has converged, whichever others share its batch. Returns
+        each language's responsibility for each segment, and each text's log-likelihood.
         """
         proportions = np.full((len(likelihood), len(self.size)), 1 / len(likelihood))
-        for _ in range(_EM_STEPS if len(likelihood) > 1 else 1):
-            joint = likelihood * self.spread(proportions)
+        responsibility, fit = np.empty_like(likelihood), np.full(len(self.size), -np.inf)
+        texts, segments = np.arange(len(self.size)), np.arange(likelihood.shape[1])
+        while len(texts):
+            size = self.size[texts]
+            first = np.cumsum(size) - size
+            joint = likelihood[:, segments] * np.repeat(proportions, size, axis=1)
             evidence = joint.sum(axis=0)
-            responsibility = joint / evidence
-            proportions = np.maximum(self.by_text(responsibility) / self.size, 1e-12)
-        return responsibility, self.by_text(np.log(evidence))
+            responsibility[:, segments] = shares = joint / evidence
+            reached = np.add.reduceat(np.log(evidence), first)
+            rising, fit[texts] = reached - fit[texts] > tolerance, reached
+            proportions = np.add.reduceat(shares, first, axis=1)[:, rising] / size[rising]
+            proportions = np.maximum(proportions, 1e-12)
+            texts, segments = texts[rising], segments[np.repeat(rising, size)]
+        return responsibility, fit
 
 
 def _select_languages(segments: _Segments, mixture: Mixture) -> tuple[np.ndarray, np.ndarray]:
     """Each text's languages by weight, and their responsibilities: 0 for those not selected."""
     likelihood = np.exp(segments.log_likelihood)
-    weight = segments.by_text(segments.maximise(likelihood)[0])
+    weight = segments.by_text(segments.maximise(likelihood, mixture.tolerance)[0])
     leading = np.argsort(-weight, axis=0, kind="stable")
     likelihood = np.take_along_axis(likelihood, segments.spread(leading), axis=0)
 
@@ -248,7 +262,7 @@ def _select_languages(segments: _Segments, mixture: Mixture) -> tuple[np.ndarray
         # No fit is above 0, so from here on even a perfect one would not pay for its languages.
         if (best >= -n_languages * cost).all():
             break
-        responsibility, fit = segments.maximise(likelihood[:n_languages])
+        responsibility, fit = segments.maximise(likelihood[:n_languages], mixture.tolerance)
         penalised = fit - n_languages * cost
         np.copyto(chosen[:n_languages], responsibility, where=segments.spread(penalised > best))
         best = np.maximum(best, penalised)
