@@ -18,7 +18,7 @@ def brute_force(text, items):
     for item_id, item in items:
         wanted = re.findall(r"[^\W_]+", item.lower())
         width = min(13, len(wanted))
-        for start in range(len(tokens) - width + 1 if width >= 7 else 0):
+        for start in range(len(tokens) - width + 1):
             for offset in range(len(wanted) - width + 1):
                 pairs = zip(tokens[start : start + width], wanted[offset:])
                 if sum(a != b for a, b in pairs) <= (2 if width == 13 else 0):
@@ -68,6 +68,14 @@ def test_all_items_that_share_a_passage_are_listed(spark, max_broadcast_seeds):
     assert expected[2][3] == [1, 2, 3, 4, 5]
 
 
+def test_items_shorter_than_every_mask_are_found_whole(spark):
+    docs = documents(spark, enumerate(["Yes.", "so it is, yes", "so is it", "it is"]))
+    benchmark = table(spark, [(1, "yes"), (2, "So it is!")], ITEMS)
+    for overlap, expected in ((Overlap(), [[1], [1, 2]]), (Overlap(min_tokens=2), [[], [2]])):
+        found = values(find_contamination(docs, benchmark, overlap), "doc_id", "item_ids")
+        assert found == list(enumerate([*expected, [], []]))
+
+
 def test_odd_rows(spark):
     leak = prose(Random(2), 15)
     items = table(spark, [(8, leak), (8, leak), (7, leak), (None, leak), (1, None), (2, "")], ITEMS)

@@ -7,7 +7,9 @@ joined on their seeds, and the tokens around each hit are compared one by one.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import DataFrame
@@ -34,16 +36,18 @@ def _picked(mask: str) -> list[int]:
 class Overlap:
     """What counts as an overlap: ``length`` aligned tokens, of which ``substitutions`` may differ.
 
-    An item with fewer tokens than ``length`` has to occur whole and unchanged. One that is shorter
-    than every mask is too short to be told from chance and matches nothing.
+    An item with fewer tokens than ``length`` has to occur whole and unchanged.
 
     Attributes:
         masks: A 1 for each position that is hashed. Masks that could miss an overlap are refused.
+        min_tokens: Shorter items match nothing. Raise it if the benchmark has bare answers, such
+            as "yes", that documents would hold by chance.
     """
 
     length: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("1111011", "111010011")
+    min_tokens: int = 1
 
     def __post_init__(self) -> None:
         if not max(map(len, self.masks)) <= self.length <= 32:
@@ -80,7 +84,8 @@ def find_contamination(
     and ``item_ids``, in ascending order. Where items share a passage, all of them are listed,
     but a null id never is. Case, punctuation and spacing are ignored. Null and empty
     texts on either side match nothing, and rows with a repeated or null ``doc_id`` are each judged
-    by their own text.
+    by their own text. Very long texts are searched whole, other columns are left out whatever
+    their names, and an empty table of documents stays empty.
 
     ``max_broadcast_seeds`` bounds what is broadcast, at about 200 bytes a seed, and never changes
     the result. Within it, the documents are not shuffled at all.
@@ -111,11 +116,14 @@ def _contaminated(
     corpus: Corpus, benchmark: DataFrame, overlap: Overlap, max_broadcast_seeds: int
 ) -> DataFrame:
     def search() -> DataFrame:
-        index = materialize(_benchmark_seeds(benchmark, overlap))
-        seeds = _seeds(corpus.texts, KEY, overlap)
-        hits = _join_seeds(seeds, index.drop("item_ids"), overlap, max_broadcast_seeds)
+        indexes, overlaps = [], []
+        for items, rule in _by_rule(benchmark, overlap):
+            indexes.append(materialize(_benchmark_seeds(items, rule)))
+            seeds = _seeds(corpus.texts, KEY, rule)
+            hits = _join_seeds(seeds, indexes[-1].drop("item_ids"), rule, max_broadcast_seeds)
+            overlaps.append(_verified(hits, rule))
         found = (
-            _verified(hits, overlap)
+            reduce(DataFrame.union, overlaps)
             .groupBy(KEY)
             .agg(
                 F.expr("bigint(size(collect_set(start))) as n_overlaps"),
@@ -123,7 +131,7 @@ def _contaminated(
             )
             .selectExpr(*KEY, "n_overlaps", "explode(item_sets) as item_set")
         )
-        members = index.select("item_set", "item_ids").distinct()
+        members = reduce(DataFrame.union, indexes).select("item_set", "item_ids").distinct()
         return (
             lookup(found, members, ["item_set"], "inner")
             .selectExpr(*KEY, "n_overlaps", "explode_outer(item_ids) as item_id")
@@ -134,6 +142,19 @@ def _contaminated(
     return distill(benchmark.sparkSession, search)
 
 
+def _by_rule(benchmark: DataFrame, overlap: Overlap) -> Iterator[tuple[DataFrame, Overlap]]:
+    """The items with the rule that finds them.
+
+    Those that are shorter than every mask are sought whole, in a further pass for each length.
+    """
+    sized = benchmark.selectExpr("item_id", "text", f"size({_TOKENS}) as n_tokens")
+    sized = sized.where(F.col("n_tokens") >= max(overlap.min_tokens, 1))
+    yield sized, overlap
+    short = sized.where(F.col("n_tokens") < min(map(len, overlap.masks))).select("n_tokens")
+    for (length,) in short.distinct().collect():
+        yield sized.where(F.col("n_tokens") == length), Overlap(length, 0, ("1" * length,))
+
+
 def _seeds(texts: DataFrame, key: list[str], overlap: Overlap) -> DataFrame:
     """One row for each mask and token: the ``seed`` that begins at ``block + at``.
 
