@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import filterfalse
 
 from xxhash import xxh3_64_intdigest
 
@@ -44,6 +45,15 @@ _FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
     "notice pagination popup related replies share sharing sidebar signup social subscribe "
     "toolbar widget".split()
 )
+# Words that only say what shape a box has or where it sits, as in ad-slot or site-footer.
+_BOX_WORDS = frozenset(
+    "area bar block bottom box buttons container form global icons inner item items left links "
+    "list main outer page panel posts primary right secondary section site slot thread top unit "
+    "wrap wrapper".split()
+)
+
+# How much a text counts towards the article if it is in a record, or under a suspicious name.
+_RECORD_SHARE, _SUSPECT_SHARE = 0.25, 0.1
 
 _MARKUP = re.compile(
     r"""<(?: !--(?:-?>|.*?(?:-->|\Z)) | [!?][^>]*+>?
@@ -64,7 +74,10 @@ class Element:
     Attributes:
         token: A hash of its path of tags and names, equal for elements in the same role.
         inside: The indices, in the page's sequence, of itself and all that it holds.
-        furniture: Whether it, or an element around it, declares that it is not content.
+        furniture: Whether its tag, or that of an element around it, says that it is not content.
+        labelled_by: The attribute in which it has a name that says nothing but "furniture".
+        labelled: Whether it or an element around it has such a name.
+        suspect: Whether any word in one of their names is one for furniture.
         owner: The nearest container, itself included, that has no twin in its role on the page.
         in_record: Whether a container that does have twins, such as a comment, lies on the way.
     """
@@ -76,6 +89,9 @@ class Element:
     names: frozenset[str] = frozenset()
     anonymous: bool = True
     muted: bool = False
+    labelled_by: str | None = None
+    labelled: bool = False
+    suspect: bool = False
     n_children: int = 0
     chars: int = 0
     link_chars: int = 0
@@ -100,7 +116,8 @@ class Text:
         """How much it speaks for its owner being the body of the article."""
         if self.parent.furniture:
             return 0.0
-        return (len(self.text) - self.link_chars) * (0.25 if self.parent.in_record else 1.0)
+        share = _RECORD_SHARE**self.parent.in_record * _SUSPECT_SHARE**self.parent.suspect
+        return (len(self.text) - self.link_chars) * share
 
 
 def read_page(html: str) -> list[Element | Text]:
@@ -158,8 +175,9 @@ class _Reader:
                 self._pop()
             self._push(tag, *_describe(attributes))
         elif tag not in _VOID and tag not in ("html", "body") and not attributes.endswith("/"):
-            names, hidden = _describe(attributes)
-            if hidden or tag in _MUTED or self._open[tag] or not _ADVERT_WORDS.isdisjoint(names):
+            names, hidden, labelled_by = _describe(attributes)
+            advert = labelled_by == "class" and not _ADVERT_WORDS.isdisjoint(names)
+            if hidden or tag in _MUTED or self._open[tag] or advert:
                 self._push(tag, names, hidden=True)
 
     def end(self, tag: str) -> None:
@@ -178,7 +196,7 @@ class _Reader:
         self._top.inside = range(len(self._page))
         return self._page
 
-    def _push(self, tag: str, names: list[str], hidden: bool) -> None:
+    def _push(self, tag: str, names: list[str], hidden: bool, label: str | None = None) -> None:
         parent, index = self._top, len(self._page)
         anonymous = parent.anonymous and not names and tag not in ("article", "main", "section")
         # Where nothing on the path has a name, boxes are told apart by their position.
@@ -186,6 +204,7 @@ class _Reader:
         token = _token(f"<{tag}{place} {' '.join(names)}", parent.token)
         muted = hidden or parent.muted
         self._top = Element(tag, token, parent, range(index, 0), frozenset(names), anonymous, muted)
+        self._top.labelled_by = None if tag in HEADINGS else label
         self._page.append(self._top)
         self._open[tag] += 1
         parent.n_children += not muted
@@ -210,15 +229,20 @@ class _Reader:
         self._parts, self._link_chars, self._after_break = [], 0, False
 
 
-def _describe(attributes: str) -> tuple[list[str], bool]:
-    """The words, without digits, in an element's class, id and role, and whether it is hidden."""
+def _describe(attributes: str) -> tuple[list[str], bool, str | None]:
+    """The words in an element's names, whether it is hidden, and the attribute that labels it."""
     if not attributes:
-        return [], False
+        return [], False, None
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
-    words = _NAME_WORD.findall(" ".join(name for name in names if not _DESCRIPTIVE.match(name)))
+    words, labelled_by = [], None
+    for attribute in ("class", "role", "id"):
+        for name in filterfalse(_DESCRIPTIVE.match, values.get(attribute, "").split()):
+            parts = [word.lower() for word in _NAME_WORD.findall(name)]
+            words += parts
+            if (telling := set(parts) - _BOX_WORDS) and telling <= _FURNITURE_WORDS:
+                labelled_by = labelled_by or attribute
     hidden = "hidden" in values or _INVISIBLE.search(values.get("style", "")) is not None
-    return [word.lower() for word in words], hidden
+    return words, hidden, labelled_by
 
 
 def _classify(elements: list[Element]) -> None:
@@ -235,7 +259,12 @@ def _classify(elements: list[Element]) -> None:
     body.owner = body
     for element in others:
         parent = element.parent
-        element.furniture = parent.furniture or _declares_furniture(element, body)
+        wraps = _is_wrapper(element, body)
+        element.labelled_by = None if wraps else element.labelled_by
+        element.furniture = parent.furniture or _is_furniture(element, wraps)
+        element.labelled = parent.labelled or element.labelled_by is not None
+        has_word = not _FURNITURE_WORDS.isdisjoint(element.names)
+        element.suspect = parent.suspect or has_word and not wraps
         element.article = parent.article or (element if element.tag == "article" else None)
         contains = element.tag in _CONTAINERS and len(element.inside) > 2
         if (contains or element.tag in ("article", "main")) and uses[element.token] == 1:
@@ -244,12 +273,13 @@ def _classify(elements: list[Element]) -> None:
             element.owner, element.in_record = parent.owner, parent.in_record or contains
 
 
-def _declares_furniture(element: Element, body: Element) -> bool:
-    if element.tag in _FURNITURE_TAGS:
-        return True
-    if element.tag == "header" or "header" in element.names:
-        return not element.parent.article and element.names.isdisjoint(("entry", "post", "article"))
-    # A form or a box with a suspicious name may be a mere wrapper around the whole content.
+def _is_wrapper(element: Element, body: Element) -> bool:
+    """A form or a box with a suspicious name may be a mere wrapper around the whole content."""
     holds_most = "h1" in element.landmarks and 2 * element.chars > body.chars
-    wrapper = holds_most or "main" in element.landmarks or {"h1", "article"} <= element.landmarks
-    return not wrapper and (element.tag == "form" or not _FURNITURE_WORDS.isdisjoint(element.names))
+    return holds_most or "main" in element.landmarks or {"h1", "article"} <= element.landmarks
+
+
+def _is_furniture(element: Element, wraps: bool) -> bool:
+    if element.tag == "header" or element.names - _BOX_WORDS == {"header"}:
+        return not element.parent.article and element.names.isdisjoint(("entry", "post", "article"))
+    return element.tag in _FURNITURE_TAGS or element.tag == "form" and not wraps

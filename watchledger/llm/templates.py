@@ -12,16 +12,20 @@ host never have to meet.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 from xxhash import xxh3_64_intdigest
 
 from watchledger.llm.batches import per_row, whole_text, with_fields
 from watchledger.llm.markup import HEADINGS, Element, Text, read_page
 from watchledger.operators.keyed import first_per_key
+from watchledger.operators.skew import salted_join
 from watchledger.scratch import distill, materialize
 
 _TOKENS = (
@@ -35,8 +39,8 @@ _LANDMARK_BONUS = 3.0
 _RECORD_DISCOUNT = 0.25
 _MENU_LINK_SHARE = 0.6
 
-# Fewer pages than this may share a headline or an ordinary paragraph by chance.
-_BEYOND_CHANCE = 6
+# A page weighs about as much as this many ordinary rows.
+_ROWS_PER_PAGE = 100
 
 
 @dataclass(frozen=True)
@@ -48,20 +52,24 @@ class Deduction:
             also bounds a template by the size of a few average pages, however large the host.
         min_tokens: How large it must be. One of its tokens must be markup.
         min_valid: The share of its pages on which it must be in one order and properly nested.
+        min_pages_amid_prose: How many pages must have a text of a valid class for it to be dropped
+            even where it stands among the article's own paragraphs, or is its headline. A few
+            pages may share such a text by chance.
     """
 
     min_pages: int = 3
     min_share: float = 0.3
     min_tokens: int = 2
     min_valid: float = 0.9
+    min_pages_amid_prose: int = 6
 
 
 def deduce_templates(pages: DataFrame, deduction: Deduction = Deduction()) -> DataFrame:
     """The template of each ``host`` of the pages (``url``, ``html``) that has one.
 
     ``markup`` maps the token of each of its elements to the mean weight of the text that fills
-    that element's slot. ``fixed_text`` maps the token of each text that the template writes to its
-    number of pages.
+    that element's slot. ``fixed_text`` maps the token of each text that the template writes to
+    whether that is sure enough to drop it from amid the article.
     """
 
     def deduce() -> DataFrame:
@@ -72,7 +80,7 @@ def deduce_templates(pages: DataFrame, deduction: Deduction = Deduction()) -> Da
         )
         vectors = materialize(_occurrence_vectors(tokenised))
         classes = materialize(_equivalence_classes(vectors, tokenised, deduction))
-        return _with_slots(_valid(classes, tokenised, deduction), vectors)
+        return _with_slots(_valid(classes, tokenised, deduction), vectors, deduction)
 
     return distill(pages.sparkSession, deduce)
 
@@ -81,21 +89,47 @@ def extract_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
     """``page_id``, ``url``, the article's ``text`` and its ``n_chars``, for each row.
 
     Character references are decoded, white space in a block becomes one space, and blocks are
-    joined by an empty line. Dropped are scripts and styles, whatever declares itself furniture
-    (menus, headers, footers, sidebars, notices, adverts, forms, comments), the template's own text
-    and the slots other than the article's.
-
-    A page without a template, because its host is small or its ``url`` null, is judged by its own
-    structure. Null, empty or textless ``html`` gives an empty text. Repeated rows get equal texts,
-    and of containers with equal claims the first wins.
+    joined by an empty line. Dropped are scripts and styles, the elements that HTML has for menus,
+    headers, footers, sidebars and forms, the template's own text and the slots other than the
+    article's.
+
+    A name such as ``ad-slot`` or ``comments`` drops a box only if all of it says so, and never the
+    slot that the template shows to be the article. An id that the template lacks is the article's
+    own. A page without a template, because its host is small or its ``url`` null, is judged by its
+    own structure and names.
+
+    Null, empty or textless ``html`` gives an empty text, and very long pages are read whole.
+    Repeated rows get equal texts, and of containers with equal claims the first wins. Other
+    columns are left out, whatever their names, and an empty table stays empty.
     """
-    rows = pages.select("page_id", "url", "html", _host()).join(templates, "host", "left")
-    text = per_row(_extract, "string", whole_text("html"), "markup", "fixed_text")
-    return rows.select("page_id", "url", text.alias("text")).withColumn(
-        "n_chars", F.length("text").cast("long")
+    rows = pages.select("page_id", "url", "html", _host())
+    text = _per_page(_extract, "string", whole_text("html"), "markup", "fixed_text")
+    return (
+        _with_host(rows, templates, "left", "page_id, url")
+        .select("page_id", "url", text.alias("text"))
+        .withColumn("n_chars", F.length("text").cast("long"))
     )
 
 
+def _with_host(rows: DataFrame, by_host: DataFrame, how: str, salt_from: str) -> DataFrame:
+    """Join what is known of each host, dealing the rows of the largest hosts over many tasks."""
+    return salted_join(rows, by_host, "host", how, salt_from, row_weight=_ROWS_PER_PAGE)
+
+
+def _per_page(compute: Callable, schema: str, page: str | Column, *of_host: str) -> Column:
+    """A function of a page and some values of its host, which are unpacked once in each batch."""
+    result_type = to_arrow_type(DataType.fromDDL(schema))
+
+    def of_batch(*arrays: pa.Array) -> pa.Array:
+        hosts, pages, *shared = arrays
+        rows = {host: row for row, host in enumerate(hosts.to_pylist())}
+        unpacked = {host: [values[row].as_py() for values in shared] for host, row in rows.items()}
+        results = (compute(own.as_py(), *unpacked[host.as_py()]) for own, host in zip(pages, hosts))
+        return pa.array(results, result_type)
+
+    return F.arrow_udf(of_batch, schema).asNondeterministic()("host", page, *of_host)
+
+
 def _host() -> Column:
     name = F.regexp_extract("url", r"^\s*(?:[\w+.-]*:?//)?(?:[^/?#@]*@)?([^/?#:\s]+)", 1)
     return F.nullif(F.lower(name), F.lit("")).alias("host")
@@ -134,7 +168,7 @@ def _equivalence_classes(
 ) -> DataFrame:
     return (
         vectors.where(F.col("support") >= deduction.min_pages)
-        .join(materialize(tokenised.groupBy("host").count()), "host")
+        .transform(_with_host, materialize(tokenised.groupBy("host").count()), "inner", "token")
         .where(F.col("support") >= deduction.min_share * F.col("count"))
         .groupBy("host", "vector", "support")
         .agg(F.expr("collect_list(token) as members"), F.expr("any(owner is null) as has_markup"))
@@ -148,9 +182,9 @@ def _valid(classes: DataFrame, tokenised: DataFrame, deduction: Deduction) -> Da
     by_host = classes.groupBy("host").agg(
         F.collect_list(F.struct("vector", "support", "members")).alias("classes")
     )
-    orders = per_row(_orders, "array<struct<vector: long, order: long>>", "sequence", "classes")
+    orders = _per_page(_orders, "array<struct<vector: long, order: long>>", "sequence", "classes")
     agreeing = (
-        tokenised.join(materialize(by_host), "host")
+        _with_host(tokenised, materialize(by_host), "inner", "page")
         .select("host", orders.alias("orders"))
         .selectExpr("host", "inline(orders)")
         .groupBy("host", "vector", "order")
@@ -192,7 +226,7 @@ def _orders(sequence: list[int], classes: list[dict]) -> list[tuple[int, int]]:
     return [(rank[2], hash(tuple(orders[rank]))) for rank in ordered - crossing]
 
 
-def _with_slots(classes: DataFrame, vectors: DataFrame) -> DataFrame:
+def _with_slots(classes: DataFrame, vectors: DataFrame, deduction: Deduction) -> DataFrame:
     """Gather each host's classes into a template, and weigh the text that is left for its slots."""
     members = materialize(classes.selectExpr("host", "explode(members) as token"))
     slots = (
@@ -202,7 +236,7 @@ def _with_slots(classes: DataFrame, vectors: DataFrame) -> DataFrame:
         .agg(F.sum("weight").alias("filling"))
     )
     discount = f"if(occurrences > 1.1 * support, {_RECORD_DISCOUNT}, 1)"
-    fixed = "if(owner is null, null, struct(token, support))"
+    fixed = f"if(owner is null, null, struct(token, support >= {deduction.min_pages_amid_prose}))"
     slot = f"struct(token, coalesce(filling, 0) / support * {discount})"
     return (
         vectors.join(members, ["host", "token"], "left_semi")
@@ -216,23 +250,25 @@ def _with_slots(classes: DataFrame, vectors: DataFrame) -> DataFrame:
 
 
 def _extract(html: str, markup: list[tuple] | None, fixed_text: list[tuple] | None) -> str:
-    page, support = read_page(html), dict(fixed_text or ())
+    page, is_sure = read_page(html), dict(fixed_text or ())
     texts = [item for item in page if isinstance(item, Text)]
-    prose = {text.parent.token for text in texts if text.token not in support}
+    prose = {text.parent.token for text in texts if text.token not in is_sure}
     fixed = {
         text.token
         for text in texts
-        if support.get(text.token, 0) >= _BEYOND_CHANCE
-        or text.token in support and text.parent.token not in prose and text.parent.tag != "h1"
+        if text.token in is_sure
+        and (is_sure[text.token] or text.parent.token not in prose and text.parent.tag != "h1")
     }
     return _article(page, dict(markup or ()), fixed)
 
 
 def _article(page: list[Element | Text], slots: dict[int, float], fixed: set[int]) -> str:
     """The text of the page's heaviest slot, with the headline and whatever lies between them."""
-    filling, own_text = Counter(), Counter()
+    filling, own_text, heaviest = Counter(), Counter(), max(slots, key=slots.get, default=None)
     for item in page:
-        if isinstance(item, Text) and not item.parent.furniture:
+        if not isinstance(item, Text) or item.parent.furniture:
+            continue
+        if not item.parent.labelled or item.parent.owner.token == heaviest:
             filling[item.parent.owner] += item.weight * (item.token not in fixed)
             own_text[item.parent.owner] += item.weight * (item.token in fixed)
     if not filling:
@@ -268,7 +304,8 @@ def _slot_texts(
 ) -> Iterator[str]:
     """The texts in the article's extent, without the template's and without its other boxes.
 
-    Such a box is a menu, or opens with a label that the template writes, as "Comments" is.
+    Such a box is named as furniture, is a menu, or opens with a caption that the template writes,
+    as "Comments" is.
     """
     extent = _extent(page, body)
     skip_to = extent.start
@@ -282,8 +319,10 @@ def _slot_texts(
         elif body.inside.start not in item.inside and item.tag not in HEADINGS:
             loose = item.token in slots or not item.article and not item.parent.owner.parent
             menu = item.tag != "p" and item.link_chars > _MENU_LINK_SHARE * item.chars
-            labelled = item.token in slots and item.owner is item and _opener(page, item) in fixed
-            if "h1" not in item.landmarks and (loose and menu or labelled):
+            captioned = item.token in slots and item.owner is item and _opener(page, item) in fixed
+            is_own_id = item.labelled_by == "id" and slots and item.token not in slots
+            named = item.labelled_by and not is_own_id
+            if named or "h1" not in item.landmarks and (loose and menu or captioned):
                 skip_to = item.inside.stop
 
 
