@@ -69,6 +69,21 @@ def test_a_conversation_cut_into_many_pieces_renders_as_a_whole(spark, model, ro
     assert "".join(text for *_, text in found[1:]) == rendering((row[2], row[4]) for row in rows)
 
 
+def test_a_turn_that_spans_pieces_is_marked_as_continued(spark, model):
+    lines = ["Human: kalo mitu", "rensa veno", "pidal sami", "", "AI: kalo"]
+    parts = table(spark, [(1, *part) for part in enumerate(lines)], PARTS)
+    for piece_chars, expected in ((1000, [False, False]), (20, [False, True, False])):
+        pieces = values(format_transcripts(parts, model, piece_chars), "piece", "messages")
+        assert [message["continued"] for _, messages in pieces for message in messages] == expected
+
+
+def test_a_bound_on_the_speakers_is_reported_and_can_be_lifted(spark):
+    turns = table(spark, [(n, 0, "user", f"name{n % 3}: hello") for n in range(30)], TURNS)
+    with pytest.warns(UserWarning, match="2 most frequent"):
+        assert "name2" not in fit_transcripts(turns, 2).emissions["speaker"]
+    assert "name2" in fit_transcripts(turns, None).emissions["speaker"]
+
+
 def test_odd_rows_under_the_untrained_model(spark):
     cases = [
         ([(0, None), (1, " \n")], []),

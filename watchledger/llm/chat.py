@@ -13,6 +13,7 @@ cuts, so the path is still the best one for the whole conversation.
 from __future__ import annotations
 
 import re
+import warnings
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -53,7 +54,8 @@ _MARKER = re.compile(
 )
 _LEAD = re.compile(r"(\s)|(>)|(```)|([-*]\s|\d+[.)]\s)|()")
 
-_FORMATTED = "messages array<struct<role: string, content: string, start: long>>, text string"
+_MESSAGE = "struct<role: string, content: string, start: long, continued: boolean>"
+_FORMATTED = f"messages array<{_MESSAGE}>, text string"
 
 
 @dataclass(frozen=True)
@@ -74,13 +76,14 @@ class TranscriptModel:
         return self.transitions + scores
 
 
-def fit_transcripts(turns: DataFrame, max_speakers: int = 1_000) -> TranscriptModel:
+def fit_transcripts(turns: DataFrame, max_speakers: int | None = 1_000) -> TranscriptModel:
     """Count the states and features in all labelled ``turns``.
 
     They have ``conv_id``, ``turn``, ``role`` and ``text``, the turn as the transcript shows it,
     marker included. The ``max_speakers`` names that open the most turns are learned one by one and
-    the rest as one. Rows with no text or no known role teach nothing. Without rows the model has
-    only its prior, the usual names and speakers who alternate.
+    the rest as one, with a warning; None learns every name that opens ten. Rows with no text or no
+    known role teach nothing. Without rows the model has only its prior, the usual names and
+    speakers who alternate.
     """
     known = turns.selectExpr("conv_id", "turn", "lower(role) as role", "text").where(
         F.col("role").isin(*ROLES) & F.col("text").rlike(r"\S")
@@ -101,8 +104,11 @@ def fit_transcripts(turns: DataFrame, max_speakers: int = 1_000) -> TranscriptMo
             .agg(F.sum("n").alias("n"))
             .where("n >= 10")
             .orderBy(F.desc("n"), "value")
-            .take(max_speakers)
         )
+        speakers = speakers.collect() if max_speakers is None else speakers.take(max_speakers + 1)
+        if len(speakers[:max_speakers]) < len(speakers):
+            warnings.warn(f"only the {max_speakers} most frequent names are learned", stacklevel=2)
+            speakers.pop()
         names = [_NO_MARKER, *(row.value for row in speakers), *sum(ROLES.values(), ())]
         rare = (F.col("feature") == "speaker") & ~F.col("value").isin(names)
         counts = counts.withColumn("value", F.when(rare, _OTHER).otherwise(F.col("value")))
@@ -121,9 +127,12 @@ def format_transcripts(
     loss masks. Turn delimiters within content are defused by a space.
 
     A conversation is one row unless it exceeds ``piece_chars``. Then the texts of its pieces, in
-    order, concatenate to its rendering, and a turn may go on from one piece to the next. Rows with
-    a null ``conv_id`` are one conversation, null parts come first, ties go by text, and repeated
-    rows are repeated text. A conversation of null or blank texts has no messages and an empty text.
+    order, concatenate to its rendering, and a message that goes on with the turn of the piece
+    before it is marked ``continued``.
+
+    Rows with a null ``conv_id`` are one conversation, null parts come first, ties go by text, and
+    repeated rows are repeated text. A conversation of null or blank texts has no messages and an
+    empty text. Other columns are left out, whatever their names, and an empty table stays empty.
     """
     rows = transcripts.select("conv_id", "part", whole_text("text").alias("text"))
     pieces = distill(rows.sparkSession, partial(_pieces, rows, piece_chars))
@@ -308,6 +317,6 @@ def _format(
         elif content:
             rendered += "\n\n" if entry % 3 == _BLANK or not turn_lines[0] else "\n"
         if number or content:
-            messages.append((list(ROLES)[state // 3], content, len(rendered)))
+            messages.append((list(ROLES)[state // 3], content, len(rendered), not number))
             rendered += content
     return messages, rendered + closing * ends
