@@ -1,5 +1,8 @@
 """Toxicity scores. The abuse is made up for the tests: mild insults and invented slurs."""
 
+import re
+from collections import Counter
+from math import log
 from random import Random
 
 import pyarrow as pa
@@ -36,6 +39,44 @@ def test_unseen_texts_are_classified_by_listed_and_by_mined_words(spark, model):
     assert "grox" in model.lexicon.terms.to_pylist()
 
 
+def terms_of(word):
+    form = re.sub("[^a-z]", "", word.lower())
+    return {f"{form}.", *(form[:length] for length in (4, 5, 6, 7) if len(form) >= length)}
+
+
+def test_the_lexicon_and_its_features_are_those_of_plain_counting(spark):
+    rows = labelled(3, 200)
+    docs = documents(spark, rows, "toxic int")
+    clean, toxic = counts = Counter(), Counter()
+    for _, text, label in rows:
+        counts[label].update(set().union(*map(terms_of, text.split())))
+    usual, expected = (toxic.total() + 1) / (toxic.total() + clean.total() + 2), {}
+    for term, a in toxic.items():
+        sides = ((a, usual), (clean[term], 1 - usual))
+        evidence = sum(n * log(n / ((a + clean[term]) * share)) for n, share in sides if n)
+        weight = log((a / usual + 1) / (clean[term] / (1 - usual) + 1))
+        if a > 1 and weight > 0 and evidence >= 5:
+            expected[term] = weight
+    lexicon = fit_toxicity(docs, docs).lexicon
+    assert dict(zip(lexicon.terms.to_pylist(), lexicon.weight)) == pytest.approx(expected)
+
+    texts = [text for _, text, _ in rows]
+    for text, found in zip(texts, _features(pa.array(texts), INSULTS, lexicon)):
+        words = text.split()
+        weight = {word: max(expected.get(term, 0) for term in terms_of(word)) for word in words}
+        plain = {
+            "insult_density": sum(w.lower().strip(",!") in INSULTS for w in words) / len(words),
+            "capital_rate": sum(map(str.isupper, text)) / sum(map(str.isalpha, text)),
+            "punctuation_rate": text.count(",") / len(words),
+            "weight_density_5": sum(weight.values()) / len(weight),
+            "telling_density_5": sum(weight[word] >= 2 for word in words) / len(words),
+            "top_weight_5": max(weight.values()),
+        }
+        assert {n: value for n, value in zip(FEATURES, found) if n in plain} == pytest.approx(plain)
+    with pytest.warns(UserWarning, match="3 most telling"):
+        assert len(fit_toxicity(docs, docs, max_terms=3).lexicon.terms) == 3
+
+
 def test_features_see_through_obfuscation_and_notice_who_is_addressed(model):
     texts = ["You are a 1d10t", "so STUUUPID !", "you one two three four five fool", "in 2024 w*w"]
     rows = [dict(zip(FEATURES, row)) for row in _features(pa.array(texts), INSULTS, model.lexicon)]

@@ -7,6 +7,7 @@ mined from the labelled documents, so the model follows the labels into any lang
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -100,7 +101,7 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_rows: int = 40_000,
-    max_terms: int = 5_000,
+    max_terms: int | None = None,
     insults: Sequence[str] = INSULTS,
     boosting: Boosting = Boosting(),
 ) -> ToxicityModel:
@@ -108,7 +109,8 @@ def fit_toxicity(
 
     A lexicon always looks good on the documents it was mined from. The trees therefore see each
     document through a lexicon of the other folds, the calibration sees it through trees of the
-    other folds, and near copies are reduced to one. A lexicon has at most ``max_terms`` terms.
+    other folds, and near copies are reduced to one. A lexicon has every telling term of those
+    documents, unless ``max_terms`` cuts it, with a warning.
 
     See :func:`~watchledger.llm.corpus.labelled_sample` for nulls and repeated rows. Without any
     label every text scores 0.
@@ -262,7 +264,8 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             uses = Words(words.text, code, coded.dictionary, words.n_texts).unique()
             size = len(coded.dictionary)
             counts = np.bincount(group[uses.text] * size + uses.code, minlength=2 * _FOLDS * size)
-            columns = [np.append(row, row.sum()) for row in counts.reshape(2 * _FOLDS, size)]
+            counts = counts.reshape(2 * _FOLDS, size) * np.asarray(coded.dictionary.is_valid())
+            columns = [np.append(row, row.sum()) for row in counts]
             names = pa.concat_arrays([coded.dictionary, pa.array([""])])
             yield pa.record_batch([names, *columns], ["term", *_count_names()]).drop_null()
 
@@ -271,7 +274,7 @@ def _count_names(labels: Sequence[str] = ("clean", "toxic"), without: int = -1)
     return [f"{label}_{fold}" for label in labels for fold in range(_FOLDS) if fold != without]
 
 
-def _mine_lexicons(sample: DataFrame, max_terms: int) -> list[Lexicon]:
+def _mine_lexicons(sample: DataFrame, max_terms: int | None) -> list[Lexicon]:
     """One lexicon without each fold and a last one from all, by Dunning's log-likelihood ratio."""
     names = _count_names()
     counts = distill(
@@ -293,16 +296,18 @@ def _mine_lexicons(sample: DataFrame, max_terms: int) -> list[Lexicon]:
             for seen, share in ((a, usual), (b, 1 - usual))
         )
         weight = F.log((a / usual + 1) / (b / (1 - usual) + 1))
-        return (
-            counts.select("term", weight.alias("weight"), evidence.alias("evidence"))
-            .where(f"weight > 0 and evidence >= {_TIERS[0]}")
-            .orderBy(F.desc("evidence"), "term")
-            .limit(max_terms)
-            .withColumn("without", F.lit(without))
-        )
+        terms = counts.select("term", weight.alias("weight"), evidence.alias("evidence"))
+        terms = terms.where(f"weight > 0 and evidence >= {_TIERS[0]}")
+        if max_terms is not None:
+            terms = terms.orderBy(F.desc("evidence"), "term").limit(max_terms + 1)
+        return terms.withColumn("without", F.lit(without))
 
     table = reduce(DataFrame.union, map(mined, range(_FOLDS + 1))).toArrow()
-    parts = (table.filter(pc.field("without") == without) for without in range(_FOLDS + 1))
+    table = table.sort_by([("evidence", "descending"), ("term", "ascending")])
+    whole = [table.filter(pc.field("without") == without) for without in range(_FOLDS + 1)]
+    parts = [part[:max_terms] for part in whole]
+    if sum(map(len, parts)) < len(table):
+        warnings.warn(f"the lexicon is cut to its {max_terms} most telling terms", stacklevel=3)
     return [
         Lexicon(p["term"].combine_chunks(), p["weight"].to_numpy(), p["evidence"].to_numpy())
         for p in parts
