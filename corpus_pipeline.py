@@ -45,11 +45,16 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace ``text`` by ``ids``, ``n_tokens`` and ``lossless``: whether the ids decode to it."""
-    model = PieceModel.load()
-    encoded = encode_documents(docs, model, frequent_chunks(docs, model), decode=True)
-    lossless = F.expr("decoded = coalesce(text, '')")
-    return encoded.withColumn("lossless", lossless).drop("text", "decoded")
+    """Replace ``text`` by ``ids``, ``n_tokens`` and ``lossless``: whether the ids decode to it.
+
+    Input columns with those three names are replaced too, and all others are kept.
+    """
+    model, packed = PieceModel.load(), docs.select(F.struct("*").alias("row"), "text")
+    encoded = encode_documents(packed, model, frequent_chunks(docs, model), decode=True)
+    replaced = ("text", "ids", "n_tokens", "lossless")
+    kept = (F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in replaced)
+    lossless = F.expr("decoded = coalesce(text, '') as lossless")
+    return encoded.select(*kept, "ids", "n_tokens", lossless)
 
 
 STAGES = [
