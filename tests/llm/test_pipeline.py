@@ -2,6 +2,8 @@
 
 from random import Random
 
+import pytest
+
 import corpus_pipeline
 from tests.helpers import records, values
 from tests.llm.texts import ODD_ROWS, documents, prose, table
@@ -47,5 +49,15 @@ def test_each_stage_takes_effect(spark, tmp_path):
         assert processor.decode(row["ids"]) == texts[row["doc_id"]] and row["lossless"]
 
 
+@pytest.mark.parametrize("name", [name for name, _ in corpus_pipeline.STAGES[1:]])
+def test_each_later_stage_alone_on_odd_rows(spark, tmp_path, name):
+    folder = folder_of(spark, tmp_path, [(*row, None, None) for row in ODD_ROWS], [])
+    docs = spark.read.parquet(f"{folder}/documents.parquet").selectExpr("*", "'extra' as decoded")
+    kept = records(dict(corpus_pipeline.STAGES)[name](spark, docs, folder))
+    # The four texts without a word are near duplicates, and so is the repeated row.
+    assert len(kept) == len(ODD_ROWS) - 4 * (name == "simhash_near_dedup")
+    assert {(row["decoded"], row["row"], row["a.b c"]) for row in kept} == {("extra",) * 3}
+
+
 def test_no_rows(spark, tmp_path):
     assert corpus_pipeline.run(spark, folder_of(spark, tmp_path, [], [])).isEmpty()

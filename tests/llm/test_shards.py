@@ -5,10 +5,13 @@ from collections import Counter
 from random import Random
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tests.helpers import records
 from tests.llm.texts import table
+from watchledger.llm.pieces import PieceModel
+from watchledger.llm.queries import training_shards
 from watchledger.llm.shards import ShardLayout, permute, read_sequences, write_shards
 
 TOKENS = "doc_id long, ids binary"
@@ -28,6 +31,39 @@ def test_the_permutation_mixes_and_depends_on_the_key():
     assert 2**39 < permute(indices, 2**40 + 1, 1).max() <= 2**40
 
 
+def mixed(value, seed=0):
+    value = (value + (seed + 1) * 0x9E3779B97F4A7C15) % 2**64
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        value = (value ^ value >> shift) * factor % 2**64
+    return value ^ value >> 31
+
+
+def plain_slot(index, size, key):
+    """One number at a time through six Feistel steps, again and again until it is in range."""
+    base = next(2**bits for bits in range(1, 33) if 4**bits >= size)
+    left, right = divmod(index, base)
+    for step in range(6):
+        left, right = right, left ^ mixed(right ^ mixed(step, key)) % base
+    index = left * base + right
+    return index if index < size else plain_slot(index, size, key)
+
+
+@pytest.mark.parametrize("size", [1, 5, 16, 17, 1000])
+def test_the_permutation_is_that_of_a_plain_network(size):
+    expected = [plain_slot(index, size, 9) for index in range(size)]
+    assert permute(np.arange(size), size, 9).tolist() == expected
+
+
+def test_the_given_documents_come_back_from_their_shards(spark, typical, tmp_path):
+    n_sequences = training_shards(spark, typical, str(tmp_path)).count()
+    sequences, processor = list(read_sequences(str(tmp_path))), PieceModel.load().processor
+    stream = np.concatenate([sequences[plain_slot(n, n_sequences, 0)] for n in range(n_sequences)])
+    stream = stream[stream != processor.eos_id()]
+    found = np.split(stream, np.flatnonzero(stream == processor.bos_id()))[1:]
+    texts = pd.read_parquet(f"{typical}/documents.parquet").text.tolist()
+    assert sorted(ids[1:].tolist() for ids in found) == sorted(processor.encode(texts))
+
+
 def shard_bytes(folder):
     return [path.read_bytes() for path in sorted(folder.glob("shard-*.bin"))]
 

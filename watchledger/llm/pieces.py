@@ -167,7 +167,8 @@ def encode_documents(
     """Add ``ids`` and ``n_tokens``: each row's whole ``text`` between the begin and the end id.
 
     The ids are exactly those of the sentencepiece library. A null text is empty, each row is
-    encoded on its own, and input columns with the names of the new ones are replaced.
+    encoded on its own, and input columns with the names of the new ones are replaced. An empty
+    table stays empty.
 
     Args:
         table: The :func:`frequent_chunks` of this or a similar corpus. It never changes the result.

@@ -97,7 +97,8 @@ def write_shards(
     The index, also stored there, has a row for each sequence: its ``slot``, its number in the token
     stream, its ``shard`` and ``byte_offset``, ``n_tokens`` without padding, the ``crc32`` of its
     bytes and the ``doc_ids`` in it. Every row's ids are written, also those of repeated rows and
-    null ids; null or empty ``ids`` add nothing, and no rows give a manifest without shards.
+    null ids; null or empty ``ids`` add nothing, and no rows give a manifest without shards. Other
+    columns are ignored, whatever their names.
 
     A shard appears whole under its name and is the same on every attempt, so tasks can be repeated.
     The manifest comes last. The shards are written in ``waves``, each of which reads the tokens

@@ -82,7 +82,8 @@ def group_near_duplicates(docs: DataFrame, simhash: SimHash = SimHash()) -> Data
     ``component_id`` is the smallest id that links lead to, null if none of those rows has one.
     ``is_duplicate`` is false for one document of each component, that with the smallest id. Null
     and empty texts have the fingerprint 0 and link like any other. Rows with a repeated or null id
-    each go by their own text; with the same id and text they get the same result.
+    each go by their own text; with the same id and text they get the same result. An empty table
+    stays empty.
     """
     corpus = Corpus.of(docs)
     groups = distill(docs.sparkSession, partial(_groups, corpus, simhash))
