@@ -163,12 +163,12 @@ def test_chains_of_stacks_give_only_true_pairs(spark, monkeypatch):
             lanes = {1, rng.choice([0, 2, *[1] * 40])}
             entries += [(owner, lane // 2, lane, at, side, event) for lane in lanes]
 
-    def found(options_per_pair):
-        monkeypatch.setattr(sweep, "_OPTIONS_PER_PAIR", options_per_pair)
+    def found(stalling):
+        monkeypatch.setattr(sweep, "_is_stalling", lambda *given: stalling)
         return values(certain_pairs(LAYOUT.entries(*both_logs(spark, entries)), LAYOUT, 2), *PAIR)
 
-    with_stacks = found(0)
-    assert len(set(with_stacks)) == len(with_stacks) > 1.1 * len(found(10**6))
+    with_stacks = found(True)
+    assert len(set(with_stacks)) == len(with_stacks) > 1.1 * len(found(False))
     assert set(with_stacks) <= {
         pair for owner in range(400) for pair in brute_force([e for e in entries if e[0] == owner])
     }

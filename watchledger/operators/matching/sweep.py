@@ -22,8 +22,8 @@ from watchledger.operators.matching.stacks import follow_stacks
 from watchledger.operators.ordered import OrderedGroups, after, before, with_row_number
 from watchledger.scratch import materialize
 
-# A sweep that finds fewer pairs than this is stalling, and goes on to the chains of stacks.
-_OPTIONS_PER_PAIR = 20
+# Chains of stacks are followed if the other steps might need more sweeps than this.
+_TOLERABLE_SWEEPS = 4
 
 
 def certain_pairs(entries: DataFrame, layout: Layout, budget: int) -> DataFrame:
@@ -36,7 +36,7 @@ def certain_pairs(entries: DataFrame, layout: Layout, budget: int) -> DataFrame:
     pairs = _zip_borders(options, layout).union(_follow_chains(options, layout)).distinct()
     pairs = materialize(pairs)
     n_pairs = pairs.count()
-    if n_pairs * _OPTIONS_PER_PAIR < options.count():
+    if _is_stalling(options, n_pairs):
         placed = options.select(*layout.lane_key, "side", "id", "at", "place", "outside_rival")
         pairs = pairs.union(follow_stacks(materialize(placed.distinct()), layout))
         pairs = materialize(pairs.distinct())
@@ -47,6 +47,13 @@ def certain_pairs(entries: DataFrame, layout: Layout, budget: int) -> DataFrame:
     return materialize(pairs.unionByName(_match_front(options, layout, budget)).distinct())
 
 
+def _is_stalling(options: DataFrame, n_pairs: int) -> bool:
+    """Whether there are many borders, and the pairs have taken little of the smaller side."""
+    borders, sides = "count_if(depth = 0 and side = 0)", "count_if(side = 0), count_if(side = 1)"
+    n_borders, n_fewer = options.selectExpr(borders, f"least({sides}) / 2").first()
+    return n_borders > _TOLERABLE_SWEEPS and n_fewer > _TOLERABLE_SWEEPS * n_pairs
+
+
 def _options(entries: DataFrame, layout: Layout) -> DataFrame:
     """One row per entry and direction in time in which its lane has an event of the other side.
 
