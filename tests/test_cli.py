@@ -43,6 +43,9 @@ def test_a_first_night(spark, tmp_path, capsys):
     main(["compact", store, "--max-folders", "1"])
     assert values(open_tables(spark, store)["server_views"], "viewed_at") == [local(60), local(540)]
 
+    main(["index-links", store, "first_night", "--buckets", "2"])
+    assert values(spark.table("first_night.play_links"), "history_id") == [1, 9]
+
     main(["run", "account_sync_coverage", store, "--result", result])
     assert values(spark.read.parquet(result), "plays", "plays_paired", "views_unpaired") == [
         (2, 2, 0)

@@ -14,7 +14,8 @@ from watchledger.jobs.repair import reinstate_views
 from watchledger.jobs.setup import land_database_tables
 from watchledger.plans import handover, maintenance
 from watchledger.plans.incremental import IncrementalRun
-from watchledger.plans.setup import open_store
+from watchledger.plans.link_index import LinkIndex
+from watchledger.plans.setup import CatalogStore, open_store
 from watchledger.plans.sync import Locations, SyncRun, reconcile
 from watchledger.registry import entry_points
 from watchledger.scratch import scratch_scope
@@ -71,6 +72,13 @@ def _ingest_list(options: argparse.Namespace) -> None:
     print(f"{options.name}: {entries.count()} entries")
 
 
+def _index_links(options: argparse.Namespace) -> None:
+    """Create or refresh the bucketed tables view_links and play_links in a store's database."""
+    store = CatalogStore(build_session(), options.store, options.database)
+    store.ensure_tables(options.time_zone)
+    LinkIndex(store, _settings(options)).refresh(options.buckets)
+
+
 def _reinstate(options: argparse.Namespace) -> None:
     """Bring back the deleted views whose play has been loaded since."""
     returned = reinstate_views(open_store(build_session(), options.store), _settings(options))
@@ -182,6 +190,11 @@ def _parser() -> argparse.ArgumentParser:
     for argument in ("name", "zone", "store"):
         named_list.add_argument(argument)
 
+    index = add("index-links", _index_links, scope)
+    index.add_argument("store")
+    index.add_argument("database")
+    index.add_argument("--buckets", type=int, help="default: the number of shuffle partitions")
+
     add("reinstate", _reinstate, scope).add_argument("store")
 
     hand_over = add("hand-over", _hand_over)

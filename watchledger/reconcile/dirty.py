@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchledger.operators.keyed import narrowed_to
-from watchledger.operators.skew import join_null_safe
+from watchledger.operators.skew import salted_join
 from watchledger.reconcile import backfill
 from watchledger.reconcile.logs import Logs
 from watchledger.scratch import materialize
@@ -30,7 +30,9 @@ _PLAY_IDS = {"history_movies": "id", "history_episodes": "id", "pair_ledger": "h
 
 def of_accounts(rows: DataFrame, accounts: DataFrame, how: str = "left_semi") -> DataFrame:
     """The rows of some accounts or, with ``left_anti``, of all others."""
-    return join_null_safe(rows, accounts.select("account_id"), ["account_id"], how)
+    owner, salt = "struct(account_id) as _owner", ", ".join(f"`{c}`" for c in rows.columns[:2])
+    rows, accounts = rows.selectExpr("*", owner), accounts.selectExpr(owner)
+    return salted_join(rows, accounts, "_owner", how, salt).drop("_owner")
 
 
 def differing(old: DataFrame, new: DataFrame, key: Column) -> DataFrame:
