@@ -32,6 +32,7 @@ from watchledger.plans import maintenance
 from watchledger.plans.incremental import ACCOUNT_TABLES, COUNTERS, IncrementalRun
 from watchledger.plans.sync import RunTimeTaken
 from watchledger.reconcile import dirty
+from watchledger.reconcile.logs import Logs
 from watchledger.settings import Settings
 from watchledger.sources.buckets import AccountBuckets, bucket_of
 from watchledger.sources.pages import land_pages, read_new_pages
@@ -209,6 +210,27 @@ def test_a_few_accounts_a_night_on_the_given_tables(spark, typical, tmp_path):
         nights.assert_as_whole_run(night)
 
 
+@pytest.mark.parametrize(("skip", "pending"), [(False, [1, 2, 3]), (True, [2, 3])])
+def test_an_action_that_was_tried_and_cannot_pair_need_not_be_work(spark, tmp_path, skip, pending):
+    of_show = {"section_type": "show", "item_type": "episode"}
+    location = write_tables(
+        tmp_path,
+        server_accounts=[account(n) for n in (1, 2, 3)],
+        # Account 3's made view could pair with a play of an ignored show that shares the other id.
+        history_episodes=[
+            *(episode(n, None, account_id=n, show_tmdb="9") for n in (1, 2, 3)),
+            episode(4, account_id=3, show_tvdb="8", show_tmdb="9"),
+        ],
+        ignored_shows=[{"account_id": 3, "tvdb": "8", "enabled": 1}],
+        library_items=[item(1, guid("themoviedb://9/1/1"), **of_show)],
+    )
+    outbox = spark.range(1, 4, 2).selectExpr(
+        "1L as item_id", "id as history_id", f"timestamp_ntz'{RUN_TIME}' as marked_at"
+    )
+    logs = Logs.open(spark, location, Settings(skip_futile_actions=skip)).supposing(outbox=outbox)
+    assert values(dirty.with_pending_work(logs), "account_id") == pending
+
+
 def test_ties_are_followed_to_their_end(spark):
     edges = [(1, 2), (2, None), (None, 4), (5, 6)]
     edges += [edge[::-1] for edge in edges]

@@ -25,10 +25,11 @@ from watchledger.sources.databases import JdbcTable, SqliteTable
 from watchledger.sources.pages import land_raw_pages
 from watchledger.sources.store import Store, open_tables
 
-_SAFEGUARDS = {
+_SWITCHES = {
     "heal_ledger": "first release the pairs that have gone bad",
     "hold_unsafe_deletions": "delete a view only if its history has arrived whole",
     "undo_early_deletions": "bring back the views that were deleted before their play came in",
+    "skip_futile_actions": "rework no account only to queue again an action that cannot pair",
 }
 
 
@@ -142,7 +143,7 @@ def _settings(options: argparse.Namespace) -> Settings:
         options.time_zone,
         options.page_cap,
         account_buckets=options.account_buckets,
-        **{name: getattr(options, name) for name in _SAFEGUARDS},
+        **{name: getattr(options, name) for name in _SWITCHES},
     )
     now = datetime.now(ZoneInfo(settings.time_zone)).replace(tzinfo=None, microsecond=0)
     return replace(settings, run_time=options.run_time or now)
@@ -158,7 +159,7 @@ def _parser() -> argparse.ArgumentParser:
     scope.add_argument("--page-cap", type=int, help="pages read per download; 0 for all")
     scope.add_argument("--run-time", type=datetime.fromisoformat, help="local time; default: now")
     scope.add_argument("--account-buckets", type=int, help="parts of an incremental store")
-    for name, purpose in _SAFEGUARDS.items():
+    for name, purpose in _SWITCHES.items():
         scope.add_argument(f"--{name.replace('_', '-')}", action="store_true", help=purpose)
 
     parser = argparse.ArgumentParser("watchledger", description="Reconcile watch logs on Spark.")

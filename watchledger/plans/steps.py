@@ -88,9 +88,8 @@ def unloaded_pages(logs: Logs, record: str) -> tuple[DataFrame, Change]:
 
 def quarantine(logs: Logs, elements: DataFrame) -> Change:
     """Set aside the pages and plays that cannot be loaded."""
-    return append_if_absent(
-        logs, "quarantine", history.rejects(elements), ["response_id", "element_no"]
-    )
+    rejects = history.rejects(elements)
+    return append_if_absent(logs, "quarantine", rejects, ["response_id", "element_no"], rejects)
 
 
 def ingest_history(logs: Logs, elements: DataFrame, kinds: Iterable[str] = history.KINDS) -> Change:

@@ -327,7 +327,9 @@ def _compare(logs: Logs, exact_pairs: int) -> Change:
     if exact_pairs:
         inexact = inexact.without(_new_pairs(logs).where("time_diff = 0"))
     counters = _counted(2, open_candidates=_open_candidates(inexact))
-    return Change(replace={_PAIRED: logs.paired}) | counters
+    # What an earlier run held back is judged anew or, without that safeguard, deleted.
+    emptied = {"held_views": logs["held_views"].limit(0)} if "held_views" in logs.tables else {}
+    return Change(replace={_PAIRED: logs.paired, **emptied}) | counters
 
 
 def _hold(logs: Logs) -> Change:

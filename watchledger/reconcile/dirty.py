@@ -12,9 +12,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from watchledger.functions import guids, times
 from watchledger.operators.keyed import narrowed_to
 from watchledger.operators.skew import salted_join
-from watchledger.reconcile import backfill
+from watchledger.reconcile import backfill, linking
 from watchledger.reconcile.logs import Logs
 from watchledger.scratch import materialize
 
@@ -97,8 +98,22 @@ def with_pending_work(logs: Logs) -> DataFrame:
     """
     missing = materialize(logs.missing_plays)
     actions = backfill.with_obstacle(logs.actions(missing), logs.accounts, logs.settings, missing)
-    queued = actions.where("obstacle is null").select("account_id")
-    return queued.union(logs.unstaged_views.select("account_id")).distinct()
+    actions = actions.where("obstacle is null")
+    if logs.settings.skip_futile_actions:
+        actions = _promising(materialize(actions), logs)
+    return actions.select("account_id").union(logs.unstaged_views.select("account_id")).distinct()
+
+
+def _promising(actions: DataFrame, logs: Logs) -> DataFrame:
+    """All but the actions that this run has tried in vain and whose view still has no candidate."""
+    tried = logs["outbox"].where(f"marked_at = {times.literal(logs.settings.run_time)}")
+    tried = tried.selectExpr("item_id", "history_id", "true as tried")
+    return (
+        actions.selectExpr("*", f"{guids.link_of('guid')} as link")
+        .transform(linking.with_play_flags, linking.history_keys(logs.unpaired_plays))
+        .join(tried, ["item_id", "history_id"], "left")
+        .where("tried is null or has_timed_play")
+    )
 
 
 def ties(logs: Logs) -> DataFrame:

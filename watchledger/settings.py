@@ -31,6 +31,8 @@ class Settings:
             came in, instead of backfilling those plays.
         account_buckets: Into how many parts an incremental run divides the store. By default
             that follows from the size of its largest table.
+        skip_futile_actions: A play without a time is queued by every run, as its view never pairs.
+            With this, an incremental run repeats that only for accounts that have other work.
     """
 
     sections: tuple[int, ...] = (1, 2)
@@ -43,6 +45,7 @@ class Settings:
     hold_unsafe_deletions: bool = False
     undo_early_deletions: bool = False
     account_buckets: int | None = None
+    skip_futile_actions: bool = False
 
     def __post_init__(self) -> None:
         if self.page_cap is not None and self.page_cap < 0:
