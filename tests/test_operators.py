@@ -20,7 +20,7 @@ from watchledger.operators.ordered import (
     running,
 )
 from watchledger.operators.similar_text import similar_texts
-from watchledger.operators.skew import ROWS_PER_TASK, salted_join, spread_join
+from watchledger.operators.skew import ROWS_PER_TASK, salted_join, split_heavy, spread_join
 from watchledger.session import configured
 
 GROUPS = [0] * 10 + [None] * 5 + [1, 2, 3]
@@ -193,3 +193,9 @@ def test_similar_texts_misses_nothing(spark, limit):
     assert values(found, "text", "target_text", "distance") == sorted(
         (a, b, distance) for a, b in product(*sides) if (distance := edit_distance(a, b)) <= limit
     )
+
+
+def test_a_lower_limit_splits_a_table_that_would_fit_a_task(spark):
+    rows = spark.range(20_000).selectExpr("id", "if(id % 2 = 0, 0, id) as key")
+    assert split_heavy(rows, ["key"])[1] is None
+    assert [part.count() for part in split_heavy(rows, ["key"], 1000)] == [10_000, 10_000]

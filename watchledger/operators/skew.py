@@ -37,9 +37,9 @@ def estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
-def fits_one_task(rows: DataFrame) -> bool:
-    """Whether the size estimate rules out any large group."""
-    return estimated_bytes(rows) <= rows_per_task(rows.sparkSession) * _BYTES_PER_ROW
+def fits_one_task(rows: DataFrame, limit: int | None = None) -> bool:
+    """Whether the size estimate rules out any group above a limit, by default that of a task."""
+    return estimated_bytes(rows) <= (limit or rows_per_task(rows.sparkSession)) * _BYTES_PER_ROW
 
 
 def reusable(rows: DataFrame) -> DataFrame:
@@ -127,7 +127,7 @@ def split_heavy(
     rows: DataFrame, by: Sequence[str], limit: int | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of groups that fit a task, and those of the other groups, if there are any."""
-    if fits_one_task(rows):
+    if fits_one_task(rows, limit):
         return rows, None
     limit = limit or rows_per_task(rows.sparkSession)
     keys = materialize(large_groups(rows, by, limit).drop("_size"))
