@@ -30,6 +30,7 @@ _SWITCHES = {
     "hold_unsafe_deletions": "delete a view only if its history has arrived whole",
     "undo_early_deletions": "bring back the views that were deleted before their play came in",
     "skip_futile_actions": "rework no account only to queue again an action that cannot pair",
+    "ignore_accents": "let external ids link that differ only in accents",
 }
 
 
@@ -76,7 +77,7 @@ def _ingest_list(options: argparse.Namespace) -> None:
 def _index_links(options: argparse.Namespace) -> None:
     """Create or refresh the bucketed tables view_links and play_links in a store's database."""
     store = CatalogStore(build_session(), options.store, options.database)
-    store.ensure_tables(options.time_zone)
+    store.ensure_tables(options.time_zone, options.ignore_accents)
     LinkIndex(store, _settings(options)).refresh(options.buckets)
 
 

@@ -1,9 +1,12 @@
 """The parts of a server's item identifier.
 
-A guid reads ``<19 characters><agent>://<key>?<anything>``. Its *link* is ``agent://key`` in
-lower case. A view and a play are about the same movie or episode if they have a link in common.
+A guid reads ``<19 characters><agent>://<key>?<anything>``. Its *address* is ``agent://key``, and
+its *link* is that in lower case and, on request, without accents. A view and a play are about the
+same movie or episode if they have a link in common.
 """
 
+from watchledger.functions.accents import without_accents
+
 PREFIX_LENGTH = 19
 
 # Metadata agents whose keys are ids that the tracker knows too.
@@ -12,15 +15,24 @@ KNOWN_AGENTS = ("imdb", "themoviedb", "thetvdb")
 _SCHEME = f"(?:{'|'.join(KNOWN_AGENTS)})://"
 
 
-def link_of(guid: str) -> str:
-    """A guid's link, or null unless its first ``//`` closes an agent that follows the prefix."""
+def comparable(text: str, ignore_accents: bool = False) -> str:
+    """The form in which addresses and external ids are compared."""
+    return without_accents(f"lower({text})") if ignore_accents else f"lower({text})"
+
+
+def link_of(guid: str, ignore_accents: bool = False) -> str:
+    return comparable(address_of(guid), ignore_accents)
+
+
+def address_of(guid: str) -> str:
+    """A guid's address, or null unless its first ``//`` closes an agent that follows the prefix."""
     head = f"substring_index({guid}, '?', 1)"
     before_slashes = f"substring_index({head}, '//', 1)"
     parses = (
         f"contains({head}, '//') and endswith({before_slashes}, ':') "
         f"and length({before_slashes}) > {PREFIX_LENGTH + 1}"
     )
-    return f"if({parses}, lower(substr({head}, {PREFIX_LENGTH + 1})), null)"
+    return f"if({parses}, substr({head}, {PREFIX_LENGTH + 1}), null)"
 
 
 def agent_of(link: str) -> str:

@@ -26,7 +26,7 @@ def _filled_store(spark: SparkSession, location: str, settings: Settings) -> Cat
     """The catalog database is named after the store's address, so that stores never share one."""
     root = output_root(spark, settings)
     store = CatalogStore(spark, root, f"watchledger_{digest([root])}")
-    store.ensure_tables(settings.time_zone)
+    store.ensure_tables(settings.time_zone, settings.ignore_accents)
     given = open_tables(spark, location)
     empty = (name for name in schemas.STORE_TABLES if not store.tables.files[name].paths)
     store.commit(Change(append={name: given[name] for name in empty if name in given}))
@@ -39,7 +39,7 @@ def init_store(spark: SparkSession, location: str, settings: Settings = DEFAULTS
     The setup is repeated on the filled store, as every later run will do.
     """
     store = _filled_store(spark, location, settings)
-    store.ensure_tables(settings.time_zone)
+    store.ensure_tables(settings.time_zone, settings.ignore_accents)
 
     logs, database = Logs(store.tables, settings), store.database
     sizes = {

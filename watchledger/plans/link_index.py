@@ -98,7 +98,8 @@ class LinkIndex:
         return {f"indexed {name}": self._mark(files[name].paths) for name in names}
 
     def _mark(self, paths: list[str]) -> str:
-        return f"{len(paths)} {digest([self.settings.time_zone, paths])}"
+        rules = self.settings.time_zone, self.settings.ignore_accents
+        return f"{len(paths)} {digest([*rules, paths])}"
 
     def _appended(self, name: str) -> TableFiles | None:
         """A source's folders that are not indexed yet, or None if indexed ones have gone."""

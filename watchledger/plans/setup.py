@@ -38,7 +38,7 @@ class CatalogStore(Store):
             raise ValueError(f"{database!r} is not a plain database name")
         self.database = database
 
-    def ensure_tables(self, zone: str) -> None:
+    def ensure_tables(self, zone: str, ignore_accents: bool = False) -> None:
         """Create the database, its four tables and the candidate view where they are absent."""
         database, sql = self.database, self.spark.sql
         sql(f"create database if not exists {database} location '{self.root}/_catalog'")
@@ -47,10 +47,8 @@ class CatalogStore(Store):
         sources = (
             f"{database}.{name}" for name in ("staged_views", *schemas.HISTORY_TABLES.values())
         )
-        sql(
-            f"create view if not exists {database}.{CANDIDATE_VIEW} "
-            f"as {link_candidates_sql(*sources, zone, isqrt(rows_per_task(self.spark)))}"
-        )
+        text = link_candidates_sql(*sources, zone, isqrt(rows_per_task(self.spark)), ignore_accents)
+        sql(f"create view if not exists {database}.{CANDIDATE_VIEW} as {text}")
         if self.progress.get("database") != database:
             super().commit(
                 Change(adopt=missing_tables(self.tables), progress={"database": database})

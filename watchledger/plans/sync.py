@@ -78,7 +78,7 @@ def prepare_run(
     """The run of ``settings.run_time`` on these locations, not yet begun or not yet resumed."""
     if locations.database:
         store = CatalogStore(spark, locations.store, locations.database)
-        store.ensure_tables(settings.time_zone)
+        store.ensure_tables(settings.time_zone, settings.ignore_accents)
     else:
         store = open_store(spark, locations.store)
     inputs = fresh_server_tables(store, locations.server)
@@ -281,9 +281,10 @@ def _open_candidates(unpaired: Unpaired) -> int:
 
 def _queue(logs: Logs) -> Change:
     inexact, left = Unpaired(logs[_UNPAIRED]).after(_new_pairs(logs))
-    missing, seen = observed(
-        backfill.missing_plays(left.plays, left.views, logs["ignored_shows"]), rows="count(*)"
+    missing = backfill.missing_plays(
+        left.plays, left.views, logs["ignored_shows"], logs.settings.ignore_accents
     )
+    missing, seen = observed(missing, rows="count(*)")
     missing, candidates = concurrently(
         logs.tables.spark, [partial(materialize, missing), partial(_open_candidates, inexact)]
     )
@@ -317,7 +318,7 @@ def _insert(logs: Logs) -> Change:
 
 def _set_apart_again(logs: Logs) -> Change:
     """Only the made views can still pair: the first pass left no other view a candidate."""
-    views = linking.parse_guids(logs.tables.last_written("staged_views"))
+    views = logs.with_links(logs.tables.last_written("staged_views"))
     plays = linking.with_view_flag(Unpaired(logs[_UNPAIRED]).plays, views).where("has_view")
     return Change(replace={_UNPAIRED: Unpaired.of(views, plays).rows})
 

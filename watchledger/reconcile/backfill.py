@@ -34,14 +34,20 @@ def lookup_tokens(plays: DataFrame) -> DataFrame:
     return plays.selectExpr("*", *_TOKENS)
 
 
-def with_ignore_cause(plays: DataFrame, ignored_shows: DataFrame) -> DataFrame:
+def with_ignore_cause(
+    plays: DataFrame, ignored_shows: DataFrame, ignore_accents: bool = False
+) -> DataFrame:
     """Add ``ignore_cause``: why the account's ignore list covers an episode, or null.
 
     The list errs on the side of not marking. Once an account has an entry, an episode whose show
     has no id might be listed, and an entry without an id might mean any show.
     """
     list_key = "concat('list ', account_id)"
-    both_keys = f"explode(array({list_key}, concat(account_id, ' ', lower(tvdb)))) as key"
+    entry_key, show_key = (
+        f"concat(account_id, ' ', {guids.comparable(show, ignore_accents)})"
+        for show in ("tvdb", "primary_id")
+    )
+    both_keys = f"explode(array({list_key}, {entry_key})) as key"
     # One aggregate serves both lookups: that of an account's list and that of a single entry.
     entries = (
         ignored_shows.where("enabled = 1")
@@ -55,28 +61,31 @@ def with_ignore_cause(plays: DataFrame, ignored_shows: DataFrame) -> DataFrame:
         when show_key is null then 'no_tvdb'
         when has_null_entry then 'null_entry' end"""
     return (
-        plays.selectExpr("*", f"{list_key} as list_key")
-        .selectExpr("*", "concat(account_id, ' ', lower(primary_id)) as show_key")
+        plays.selectExpr("*", f"{list_key} as list_key", f"{show_key} as show_key")
         .transform(lookup, entries.toDF("list_key", "has_null_entry"), ["list_key"])
         .transform(lookup, entries.toDF("show_key", "entry"), ["show_key"])
         .selectExpr(*plays.columns, f"{cause} as ignore_cause")
     )
 
 
-def drop_ignored_shows(plays: DataFrame, ignored_shows: DataFrame) -> DataFrame:
-    return (
-        with_ignore_cause(plays, ignored_shows).where("ignore_cause is null").drop("ignore_cause")
-    )
+def drop_ignored_shows(
+    plays: DataFrame, ignored_shows: DataFrame, ignore_accents: bool = False
+) -> DataFrame:
+    plays = with_ignore_cause(plays, ignored_shows, ignore_accents)
+    return plays.where("ignore_cause is null").drop("ignore_cause")
 
 
 def missing_plays(
-    unpaired_plays: DataFrame, unpaired_views: DataFrame, ignored_shows: DataFrame
+    unpaired_plays: DataFrame,
+    unpaired_views: DataFrame,
+    ignored_shows: DataFrame,
+    ignore_accents: bool = False,
 ) -> DataFrame:
     """The unpaired plays to backfill, with their tokens.
 
     A play is held back while an unpaired view links to it, since that view may be its own.
     """
-    wanted = drop_ignored_shows(unpaired_plays, ignored_shows)
+    wanted = drop_ignored_shows(unpaired_plays, ignored_shows, ignore_accents)
     missing = with_view_flag(wanted, unpaired_views).where("not has_view")
     return missing.selectExpr(
         "kind",
@@ -84,8 +93,8 @@ def missing_plays(
         "account_id",
         *_TOKENS,
         "watched_at",
-        "primary_address",
-        "tmdb_address",
+        "primary_link",
+        "tmdb_link",
     )
 
 
@@ -153,7 +162,7 @@ def with_obstacle(
     obstacle = (
         F.when(F.expr("sync_enabled is distinct from 1"), "account")
         .when(~in_sections(settings), "section")
-        .when(~F.expr(links_to_play(guids.link_of("guid"))), "guid")
+        .when(~F.expr(links_to_play(guids.link_of("guid", settings.ignore_accents))), "guid")
     )
     switches = accounts.select("account_id", "sync_enabled")
     return (

@@ -109,7 +109,7 @@ def _promising(actions: DataFrame, logs: Logs) -> DataFrame:
     tried = logs["outbox"].where(f"marked_at = {times.literal(logs.settings.run_time)}")
     tried = tried.selectExpr("item_id", "history_id", "true as tried")
     return (
-        actions.selectExpr("*", f"{guids.link_of('guid')} as link")
+        actions.selectExpr("*", f"{guids.link_of('guid', logs.settings.ignore_accents)} as link")
         .transform(linking.with_play_flags, linking.history_keys(logs.unpaired_plays))
         .join(tried, ["item_id", "history_id"], "left")
         .where("tried is null or has_timed_play")

@@ -1,7 +1,7 @@
 """Which views and plays are about the same movie or episode.
 
 A play has up to two *addresses*, one under its primary agent and one under ``themoviedb``. Their
-lower-case forms are its links, and a view has the one link in its guid. With both sides unpivoted
+comparable forms are its links, and a view has the one link in its guid. With both sides unpivoted
 to links, a single equi-join covers every agent and both kinds of play.
 """
 
@@ -36,11 +36,7 @@ _PLAY_COLUMNS = {
     ),
 }
 
-_BOTH_LINKS = (
-    "stack(2, lower(primary_address), primary_id, lower(tmdb_address), tmdb_id) as (link, web_id)"
-)
-
-_VIEW_COLUMNS = ("id as view_id", "* except (id)", f"{guids.link_of('guid')} as link")
+_BOTH_LINKS = "stack(2, primary_link, primary_id, tmdb_link, tmdb_id) as (link, web_id)"
 
 _CANDIDATE_COLUMNS = (
     "view_id",
@@ -67,14 +63,26 @@ def _play_projections(zone: str) -> list[list[str]]:
     ]
 
 
-def union_history(movies: DataFrame, episodes: DataFrame, zone: str) -> DataFrame:
+def _with_play_links(ignore_accents: bool) -> list[str]:
+    agents = ("primary", "tmdb")
+    return ["*", *(f"{guids.comparable(f'{a}_address', ignore_accents)} {a}_link" for a in agents)]
+
+
+def _with_view_link(ignore_accents: bool) -> list[str]:
+    return ["id as view_id", "* except (id)", f"{guids.link_of('guid', ignore_accents)} as link"]
+
+
+def union_history(
+    movies: DataFrame, episodes: DataFrame, zone: str, ignore_accents: bool = False
+) -> DataFrame:
     """All plays in one shape, with ``history_at``, their wall-clock time in the servers' zone.
 
     ``tracker_id`` names the movie or episode at the tracker; ``title_id`` and ``play_title``
-    name the movie or the whole show. An address with a null part is null.
+    name the movie or the whole show. An address with a null part is null, and so is its link.
     """
     of_movies, of_episodes = _play_projections(zone)
-    return movies.selectExpr(of_movies).union(episodes.selectExpr(of_episodes))
+    plays = movies.selectExpr(of_movies).union(episodes.selectExpr(of_episodes))
+    return plays.selectExpr(_with_play_links(ignore_accents))
 
 
 def history_keys(plays: DataFrame) -> DataFrame:
@@ -82,14 +90,20 @@ def history_keys(plays: DataFrame) -> DataFrame:
     return plays.selectExpr("*", _BOTH_LINKS).where("link is not null")
 
 
-def parse_guids(views: DataFrame) -> DataFrame:
+def web_key_of(link: str) -> str:
+    """SQL for the external id in a link of the play on the same row, as the link spells it."""
+    key = guids.key_of(link)
+    return f"left({key}, length({key}) - coalesce(length(concat({_EPISODE_PATH})), 0))"
+
+
+def parse_guids(views: DataFrame, ignore_accents: bool = False) -> DataFrame:
     """Views with their ``link``, and ``id`` renamed to ``view_id``."""
-    return views.selectExpr(*_VIEW_COLUMNS)
+    return views.selectExpr(_with_view_link(ignore_accents))
 
 
 def links_to_play(link: str) -> str:
     """SQL for whether a link belongs to the play on the same row. Never null."""
-    return f"coalesce({link} in (lower(primary_address), lower(tmdb_address)), false)"
+    return f"coalesce({link} in (primary_link, tmdb_link), false)"
 
 
 def link_candidates(views: DataFrame, keys: DataFrame) -> DataFrame:
@@ -119,7 +133,9 @@ def as_candidates(joined: DataFrame) -> DataFrame:
     return joined.selectExpr(*_CANDIDATE_COLUMNS)
 
 
-def link_candidates_sql(staged: str, movies: str, episodes: str, zone: str, cell_side: int) -> str:
+def link_candidates_sql(
+    staged: str, movies: str, episodes: str, zone: str, cell_side: int, ignore_accents: bool = False
+) -> str:
     """:func:`link_candidates` over three catalog tables, as the text of a view.
 
     An item with more than ``cell_side`` views or plays is laid out as a grid, as by
@@ -130,8 +146,9 @@ def link_candidates_sql(staged: str, movies: str, episodes: str, zone: str, cell
         for columns, table in zip(_play_projections(zone), (movies, episodes))
     )
     return f"""
-        with view_links as (select {', '.join(_VIEW_COLUMNS)} from {staged}),
-        play_links as (select *, {_BOTH_LINKS} from ({plays})),
+        with view_links as (select {', '.join(_with_view_link(ignore_accents))} from {staged}),
+        plays as (select {', '.join(_with_play_links(ignore_accents))} from ({plays})),
+        play_links as (select *, {_BOTH_LINKS} from plays),
         grids as (
             select account_id, link,
                 ceil(count_if(is_view) / {cell_side}) as n_rows,
@@ -183,7 +200,7 @@ def with_view_flag(plays: DataFrame, views: DataFrame) -> DataFrame:
     """Add ``has_view``: whether any of the views links to the play."""
     seen = views.selectExpr("account_id", "link", "true as seen").distinct()
     return (
-        plays.selectExpr("*", "lower(primary_address) as link_1", "lower(tmdb_address) as link_2")
+        plays.selectExpr("*", "primary_link as link_1", "tmdb_link as link_2")
         .transform(lookup, seen.toDF("account_id", "link_1", "seen_1"), ["account_id", "link_1"])
         .transform(lookup, seen.toDF("account_id", "link_2", "seen_2"), ["account_id", "link_2"])
         .selectExpr(

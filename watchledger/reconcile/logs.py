@@ -37,6 +37,10 @@ class Logs:
         """The same logs with further pairs in the ledger."""
         return self.supposing(pair_ledger=self.ledger.unionByName(pairs, allowMissingColumns=True))
 
+    def with_links(self, views: DataFrame) -> DataFrame:
+        """Any views with their ``link``, and ``id`` renamed to ``view_id``."""
+        return linking.parse_guids(views, self.settings.ignore_accents)
+
     @cached_property
     def ledger(self) -> DataFrame:
         return self["pair_ledger"]
@@ -52,13 +56,13 @@ class Logs:
     @cached_property
     def views(self) -> DataFrame:
         """The staged views, with their links."""
-        return linking.parse_guids(self["staged_views"])
+        return self.with_links(self["staged_views"])
 
     @cached_property
     def plays(self) -> DataFrame:
         """The stored plays of both kinds."""
-        zone = self.settings.time_zone
-        return linking.union_history(self["history_movies"], self["history_episodes"], zone)
+        kinds = self["history_movies"], self["history_episodes"]
+        return linking.union_history(*kinds, self.settings.time_zone, self.settings.ignore_accents)
 
     @cached_property
     def keys(self) -> DataFrame:
@@ -86,9 +90,8 @@ class Logs:
 
     @cached_property
     def missing_plays(self) -> DataFrame:
-        return backfill.missing_plays(
-            self.unpaired_plays, self.unpaired_views, self["ignored_shows"]
-        )
+        free = self.unpaired_plays, self.unpaired_views
+        return backfill.missing_plays(*free, self["ignored_shows"], self.settings.ignore_accents)
 
     @cached_property
     def corrections(self) -> DataFrame:

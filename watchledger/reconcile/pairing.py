@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from watchledger.functions import guids, times
 from watchledger.operators.matching import match_nearest
 from watchledger.operators.skew import reusable, spread_join
-from watchledger.reconcile.linking import history_keys, links_to_play
+from watchledger.reconcile.linking import history_keys, links_to_play, web_key_of
 from watchledger.scratch import materialize
 
 # Links are tried in this order: by external id as text, a movie before any episode.
@@ -50,7 +50,7 @@ def open_entries(views: DataFrame, keys: DataFrame, *lane: str) -> DataFrame:
     )
     play_entries = keys.where("watched_at is not null").selectExpr(
         "account_id",
-        "lower(web_id) as web_key",
+        f"{web_key_of('link')} as web_key",
         f"coalesce(season_number, {_NO_NUMBER}) as season",
         f"coalesce(episode_number, {_NO_NUMBER}) as episode",
         f"{guids.agent_of('link')} as agent",

@@ -47,7 +47,7 @@ def unpaired_play_reasons(
     logs = after_staging_and_pairing(Logs.open(spark, location, settings))
     plays = backfill.lookup_tokens(logs.unpaired_plays)
     plays = backfill.with_library_flag(plays, backfill.scan_catalog(logs["library_items"]))
-    plays = backfill.with_ignore_cause(plays, logs["ignored_shows"])
+    plays = backfill.with_ignore_cause(plays, logs["ignored_shows"], settings.ignore_accents)
     reason = """case
         when ignore_cause is not null then 'ignored'
         when has_view then 'blocked'
@@ -127,7 +127,7 @@ def show_sync_progress(
     plays = logs.plays.where("kind = 'episodes'").dropna(subset=episode)
     first_gap = "min(if(on_server, null, struct(season_number, episode_number)))"
     return (
-        linking.with_view_flag(plays, linking.parse_guids(logs["server_views"]))
+        linking.with_view_flag(plays, logs.with_links(logs["server_views"]))
         .groupBy(episode)
         .agg(
             F.expr("count(*) as plays"),

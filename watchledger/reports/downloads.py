@@ -84,12 +84,13 @@ def page_cap_losses(spark: SparkSession, location: str, settings: Settings = DEF
             history.earliest_plays(within_cap, kind).withColumnRenamed("fetched_at", "date_added")
             for kind in history.KINDS
         )
-        return linking.union_history(movies, episodes, settings.time_zone).selectExpr(
+        plays = linking.union_history(movies, episodes, settings.time_zone, settings.ignore_accents)
+        return plays.selectExpr(
             "account_id",
             "primary_id",
             "tmdb_id",
-            "primary_address",
-            "tmdb_address",
+            "primary_link",
+            "tmdb_link",
             f"{capped} as capped",
         )
 
@@ -101,7 +102,7 @@ def page_cap_losses(spark: SparkSession, location: str, settings: Settings = DEF
         .agg(F.expr("bool_or(not capped) as in_full"), F.expr("bool_or(capped) as in_capped"))
     )
     views = (
-        linking.parse_guids(staging.filter_scope(logs["server_views"], logs.accounts, settings))
+        logs.with_links(staging.filter_scope(logs["server_views"], logs.accounts, settings))
         .transform(lookup, reach.where("in_full"), link, "inner")
         .groupBy("account_id")
         .agg(F.expr("count(*) as views_linked"), F.expr("count_if(not in_capped) as views_lost"))

@@ -54,7 +54,7 @@ def approx_log_overlap(
 ) -> DataFrame:
     """Per agent, about how many (account, item) keys each log has and how many they share."""
     logs = Logs.open(spark, location, settings)
-    on_server = linking.parse_guids(logs["server_views"]).where("account_id is not null")
+    on_server = logs.with_links(logs["server_views"]).where("account_id is not null")
     keys = (
         on_server.selectExpr("account_id", "link", "true as on_server")
         .union(logs.keys.selectExpr("account_id", "link", "false"))

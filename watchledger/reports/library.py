@@ -69,8 +69,9 @@ def ignore_list_impact(
 ) -> DataFrame:
     """What each ignore list keeps from backfill, including what it drops only for a missing id."""
     logs = Logs.open(spark, location, settings)
+    episodes = logs.plays.where("kind = 'episodes'")
     return (
-        backfill.with_ignore_cause(logs.plays.where("kind = 'episodes'"), logs["ignored_shows"])
+        backfill.with_ignore_cause(episodes, logs["ignored_shows"], settings.ignore_accents)
         .where("ignore_cause is not null")
         .join(logs.ledger.select("history_id", "view_id"), "history_id", "left")
         .groupBy("account_id", F.expr("ignore_cause as cause"))
@@ -88,8 +89,9 @@ def duplicate_library_items(
     """Every copy of the movies and episodes that the library holds more than once, by any agent."""
     logs = Logs.open(spark, location, settings)
     tracker_item = ["kind", "tracker_id"]
+    link = f"{guids.link_of('guid', settings.ignore_accents)} as link"
     items = backfill.scan_catalog(logs["library_items"]).selectExpr(
-        "item_id", "guid", "library_section_id", f"{guids.link_of('guid')} as link"
+        "item_id", "guid", "library_section_id", link
     )
     known = logs.keys.where("tracker_id is not null").select(*tracker_item, "link").distinct()
     copies = materialize(spread_join(materialize(known), items, ["link"]).drop("link"))
@@ -111,11 +113,12 @@ def suggest_guid_migrations(
     tracker's plays carry along with it.
     """
     logs = Logs.open(spark, location, settings)
-    library, link = logs["library_items"], f"{guids.link_of('guid')} as link"
+    library = logs["library_items"]
+    link = f"{guids.link_of('guid', settings.ignore_accents)} as link"
     items = backfill.scan_catalog(library).selectExpr(link, "item_id", "guid as library_guid")
     items = first_per_key(items.where("link is not null"), ["link"], ["item_id"])
     through_plays = (
-        logs.plays.selectExpr("lower(primary_address) as a", "lower(tmdb_address) as b")
+        logs.plays.selectExpr("primary_link as a", "tmdb_link as b")
         .selectExpr("stack(2, a, b, b, a) as (link, other)")
         .dropna()
         .groupBy("link", "other")

@@ -26,7 +26,8 @@ def parse_view_guids(
     spark: SparkSession, location: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Every server guid split into agent and key, and whether it can link at all."""
-    return linking.parse_guids(Logs.open(spark, location, settings)["server_views"]).selectExpr(
+    logs = Logs.open(spark, location, settings)
+    return logs.with_links(logs["server_views"]).selectExpr(
         "view_id",
         f"{guids.agent_of('link')} as agent",
         f"{guids.key_of('link')} as link_key",
@@ -82,6 +83,48 @@ def link_rates_by_agent(
     )
 
 
+def links_by_spelling(
+    spark: SparkSession, location: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """How many staged views find a play as they are spelt, or only in another case or accents.
+
+    ``spelling`` is the first that holds of 'same', 'case', 'accents' and 'no_play', and ``items``
+    counts the different accounts and addresses. A repair deletes the unpaired views under 'accents'
+    unless the run has ``ignore_accents``. Views whose guid does not parse are left out.
+    """
+    logs = Logs.open(spark, location, settings)
+    forms = ("address", guids.comparable("address"), guids.comparable("address", True))
+    each_form = f"posexplode(array({', '.join(forms)})) as (level, form)"
+    both_addresses = "explode(array(primary_address, tmdb_address)) as address"
+    played = (
+        logs.plays.selectExpr("account_id", both_addresses)
+        .dropna()
+        .selectExpr("account_id", each_form, "true as played")
+        .distinct()
+    )
+    items = (
+        logs.views.selectExpr("view_id", "account_id", f"{guids.address_of('guid')} as address")
+        .where("address is not null")
+        .join(logs.ledger.select("view_id", "history_id"), "view_id", "left")
+        .groupBy("account_id", "address")
+        .agg(F.expr("count(*) as views"), F.expr("count_if(history_id is null) as unpaired"))
+    )
+    return (
+        lookup(items.selectExpr("*", each_form), played, ["account_id", "level", "form"])
+        .groupBy(items.columns)
+        .agg(F.expr("min(if(played, level, null)) as level"))
+        .groupBy(
+            F.expr(f"{guids.agent_of(forms[-1])} as agent"),
+            F.expr("decode(level, 0, 'same', 1, 'case', 2, 'accents', 'no_play') as spelling"),
+        )
+        .agg(
+            F.expr("count(*) as items"),
+            F.expr("sum(views) as view_count"),
+            F.expr("sum(unpaired) as unpaired_views"),
+        )
+    )
+
+
 def suggest_links_by_title(
     spark: SparkSession,
     location: str,

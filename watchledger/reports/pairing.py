@@ -39,7 +39,7 @@ def rank_open_candidates(
             "web_id",
             "time_diff",
             "time_diff != 0 as inexact",
-            "lower(web_id) as web_key",
+            f"{guids.comparable('web_id', settings.ignore_accents)} as web_key",
             "season_number",
             "episode_number",
             "abs(time_diff) as distance",

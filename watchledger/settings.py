@@ -33,6 +33,8 @@ class Settings:
             that follows from the size of its largest table.
         skip_futile_actions: A play without a time is queued by every run, as its view never pairs.
             With this, an incremental run repeats that only for accounts that have other work.
+        ignore_accents: Let external ids that differ only in accents link, and match the ignore
+            list. The library is still searched for ids exactly as the tracker spells them.
     """
 
     sections: tuple[int, ...] = (1, 2)
@@ -46,6 +48,7 @@ class Settings:
     undo_early_deletions: bool = False
     account_buckets: int | None = None
     skip_futile_actions: bool = False
+    ignore_accents: bool = False
 
     def __post_init__(self) -> None:
         if self.page_cap is not None and self.page_cap < 0:

@@ -76,9 +76,10 @@ def start_confirmations(
     ``confirmed_views`` has each view with every play that confirms it, and ``view_verdicts`` every
     view with whether it is ``confirmed`` so far.
     """
-    keys = linking.history_keys(linking.union_history(movies, episodes, settings.time_zone))
+    plays = linking.union_history(movies, episodes, settings.time_zone, settings.ignore_accents)
+    keys = linking.history_keys(plays)
     watches = (
-        linking.parse_guids(views)
+        linking.parse_guids(views, settings.ignore_accents)
         .select(*_VIEW, "link")
         .unionByName(
             keys.select("history_id", "account_id", "history_at", "link"), allowMissingColumns=True
