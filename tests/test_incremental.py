@@ -1,5 +1,6 @@
 """Runs that rework only some accounts, against whole runs done one statement after another."""
 
+from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
 
@@ -16,6 +17,7 @@ from tests.helpers import (
     episode,
     guid,
     item,
+    local,
     movie,
     page,
     pair,
@@ -30,13 +32,13 @@ from watchledger.jobs.staging import stage_server_views
 from watchledger.jobs.sync import paired_server_log, run_at, sync_nightly_increment, sync_run
 from watchledger.plans import maintenance
 from watchledger.plans.incremental import ACCOUNT_TABLES, COUNTERS, IncrementalRun
-from watchledger.plans.sync import RunTimeTaken
+from watchledger.plans.sync import RunTimeTaken, SyncRun
 from watchledger.reconcile import dirty
 from watchledger.reconcile.logs import Logs
 from watchledger.settings import Settings
 from watchledger.sources.buckets import AccountBuckets, bucket_of
 from watchledger.sources.pages import land_pages, read_new_pages
-from watchledger.sources.store import Store, open_tables
+from watchledger.sources.store import Change, Store, open_tables
 from watchledger.streaming.pages import reconcile_stream
 
 BUCKETS = AccountBuckets(1000)
@@ -210,6 +212,71 @@ def test_a_few_accounts_a_night_on_the_given_tables(spark, typical, tmp_path):
         nights.assert_as_whole_run(night)
 
 
+def assert_undoes_as_whole_run(nights: Nights, night: int, *pages: dict) -> None:
+    """Run a night both ways from the same state, with deleted views free to return."""
+    spark, settings = nights.spark, replace(nights.settings(night), undo_early_deletions=True)
+    whole = Store(spark, str(nights.root / f"whole-{night}"))
+    whole.commit(Change(adopt=nights.store.tables.files))
+    arrived = open_tables(spark, nights.deliver(night, *pages))["history_pages"]
+    sync_nightly_increment(spark, nights.folder, settings)
+    both = nights.store.tables, SyncRun(whole, arrived, settings).finish()
+    assert_same_rows(*(paired_server_log(tables, settings) for tables in both))
+    assert_same_rows(*(tables["undone_deletions"] for tables in both))
+    assert_same_rows(*(tables["item_state"].drop("id") for tables in both))
+
+
+def test_deleted_views_return_without_reworking_other_accounts(spark, tmp_path):
+    gone = {"deleted_at": local(3600)}
+    tables = {
+        "server_accounts": [account(n) for n in range(1, 6)],
+        # Account 1's play is late. The id of account 2's deleted view has gone to account 3.
+        # Account 4's deleted view has a living twin until that is corrected. Account 5 is quiet.
+        "server_views": [
+            view(10, guid=SECOND, device_id=77),
+            view(30, account_id=3),
+            view(41, 30, account_id=4),
+            view(5000, account_id=5),
+        ],
+        "deleted_views": [
+            view(30, account_id=2, guid=SECOND, **gone), view(40, 30, account_id=4, **gone)
+        ],
+        "history_movies": [
+            *(movie(n, account_id=n) for n in (3, 4, 5)),
+            movie(44, -900, account_id=4, date_added=local(7200)),
+        ],
+    }
+    nights = Nights(spark, tmp_path, tables)
+    nights.deliver(0, page(1, []))
+    first = replace(nights.settings(0), undo_early_deletions=True)
+    sync_nightly_increment(spark, nights.folder, first)
+    before = nights.store
+    assert values(before.tables["server_views"], "id") == [30, 41, 5000]
+    assert values(before.tables["pending_accounts"], "account_id") == [4]
+
+    late = page(2, [delivered(1)]), page(3, [delivered(2)], account_id=2)
+    assert_undoes_as_whole_run(nights, 1, *late)
+    assert nights.rewritten(before) == {1, 2, 4}
+    *kept, moved = values(nights.store.tables["server_views"], "id", "account_id", "device_id")
+    assert kept == [(10, 1, 77), (30, 3, None), (40, 4, None), (41, 4, None), (5000, 5, None)]
+    assert moved[1] == 2
+
+
+@pytest.mark.slow
+def test_deleted_views_return_to_a_few_accounts_of_the_given_tables(spark, typical, tmp_path):
+    given = {name: pq.read_table(f"{typical}/{name}.parquet").to_pylist() for name in INPUT_TABLES}
+    pages = given.pop("history_pages")
+    nights = Nights(spark, tmp_path, given)
+    nights.deliver(0, *(row for row in pages if row["download_id"] % 4))
+    first = replace(nights.settings(0), undo_early_deletions=True)
+    sync_nightly_increment(spark, nights.folder, first)
+    before = nights.store.tables
+
+    assert_undoes_as_whole_run(nights, 1, *(row for row in pages if not row["download_id"] % 4))
+    after = nights.store.tables
+    assert not after.appended_since(before, "undone_deletions").isEmpty()
+    assert set(before.files["server_views"].paths) & set(after.files["server_views"].paths)
+
+
 @pytest.mark.parametrize(("skip", "pending"), [(False, [1, 2, 3]), (True, [2, 3])])
 def test_an_action_that_was_tried_and_cannot_pair_need_not_be_work(spark, tmp_path, skip, pending):
     of_show = {"section_type": "show", "item_type": "episode"}

@@ -18,7 +18,7 @@ from watchledger import schemas
 from watchledger.files import digest
 from watchledger.functions import times
 from watchledger.operators.skew import estimated_bytes
-from watchledger.plans import steps, sync
+from watchledger.plans import safeguards, steps, sync
 from watchledger.reconcile import dirty
 from watchledger.reconcile.downloads import IS_AUTH_FAILURE
 from watchledger.reconcile.logs import Logs
@@ -36,6 +36,9 @@ ACCOUNT_TABLES = (
 )
 _SHARED_TABLES = ("library_items", "server_sessions")
 
+# The tables that say which views may return. They only grow, so they need no buckets.
+_UNDO_TABLES = ("deleted_views", "undone_deletions")
+
 # The columns of ``account_counters``, after the run time and the account.
 COUNTERS = (
     *("responses", "auth_failures", "plays_added"),
@@ -58,7 +61,6 @@ class IncrementalRun(sync.SyncRun):
 
     Every account is reworked, and the buckets are laid out anew, if nothing is known of what is
     settled: in the first run, under other settings, or once another job has changed the tables.
-    So it is with ``undo_early_deletions``, which has to see every id in use.
 
     The ``run_log`` counts only what the reworked accounts have. ``account_counters`` gets a row
     for each account in which the run received or changed anything.
@@ -86,6 +88,8 @@ class IncrementalRun(sync.SyncRun):
     def _state_of(self, files: Mapping[str, TableFiles]) -> str:
         """A digest of all that the record of pending work and ties was derived from."""
         names = (*ACCOUNT_TABLES, *_SHARED_TABLES)
+        if self.settings.undo_early_deletions:
+            names += _UNDO_TABLES
         return digest([self.settings.rules, self.assume_idle, *map(files.get, names)])
 
     @cached_property
@@ -98,7 +102,6 @@ class IncrementalRun(sync.SyncRun):
 
         return (
             self.store.progress.get(_SETTLED) == self._state_of(stored.files)
-            and not self.settings.undo_early_deletions
             and all(map(keeps_its_columns, self.inputs.keys() & ACCOUNT_TABLES))
         )
 
@@ -158,9 +161,8 @@ class IncrementalRun(sync.SyncRun):
 
     def _review(self, logs: Logs) -> Change:
         """Note what the next run has to know of the reworked accounts, and count their changes."""
-        ties, old_pairs = dirty.ties(logs), logs.ledger.limit(0)
+        old_pairs = logs.ledger.limit(0)
         if _CHOSEN in logs.tables:
-            ties = ties.union(dirty.of_accounts(logs["account_ties"], logs[_CHOSEN], "left_anti"))
             old_pairs = _in_buckets(self.store.tables, "pair_ledger", self._chosen_buckets(logs))
         elif "pair_ledger" in self.store.tables:
             old_pairs = self.store.tables["pair_ledger"]
@@ -171,7 +173,7 @@ class IncrementalRun(sync.SyncRun):
             sync.STATE_IDS: steps.used_state_ids(logs, known.get(sync.STATE_IDS, 0)),
         }
         return Change(
-            replace={"account_ties": ties, "pending_accounts": dirty.with_pending_work(logs)},
+            replace={"account_ties": _all_ties(logs), "pending_accounts": _pending(logs)},
             append={"account_counters": _account_counters(logs, old_pairs)},
             progress={key: totals_of(ids, top="max(id)")["top"] for key, ids in used.items()},
         )
@@ -219,6 +221,23 @@ def _in_buckets(tables: Tables, name: str, buckets: Collection[int]) -> DataFram
     return replace(tables, files={name: within(tables.files[name], buckets)}).with_all_columns(name)
 
 
+def _all_ties(logs: Logs) -> DataFrame:
+    """The ties of the reworked accounts as they are now, and the recorded ones of all others."""
+    if _CHOSEN not in logs.tables:
+        return dirty.ties(logs)
+    chosen = logs[_CHOSEN]
+    if logs.settings.undo_early_deletions:
+        logs = logs.supposing(deleted_views=dirty.of_accounts(logs["deleted_views"], chosen))
+    return dirty.ties(logs).union(dirty.of_accounts(logs["account_ties"], chosen, "left_anti"))
+
+
+def _pending(logs: Logs) -> DataFrame:
+    accounts = dirty.with_pending_work(logs)
+    if logs.settings.undo_early_deletions:
+        return accounts.union(safeguards.with_views_to_return(logs)).distinct()
+    return accounts
+
+
 def _new_plays(logs: Logs) -> DataFrame:
     loaded = map(logs.tables.last_written, schemas.HISTORY_TABLES.values())
     return reduce(DataFrame.union, (plays.select("id", "account_id") for plays in loaded))

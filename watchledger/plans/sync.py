@@ -144,14 +144,14 @@ class SyncRun:
 
     def _plan(self, draft: Store) -> dict[str, Step]:
         """The steps in order. Each reads the draft's progress only when its turn has come."""
-        settings = self.settings
+        settings, known_id = self.settings, self._known_progress().get(VIEW_IDS)
         plan = {
             "release": steps.release_backfills,
             "load": partial(_load, self.pages),
             "heal": settings.heal_ledger and safeguards.heal_ledger,
             "set apart": _set_apart,
             "pair": partial(_pair, 1),
-            "find deleted": settings.undo_early_deletions and _find_deleted,
+            "find deleted": settings.undo_early_deletions and partial(_find_deleted, known_id),
             "queue": _queue,
             "return deleted": settings.undo_early_deletions and _return_deleted,
             "make views": lambda logs: _make_views(logs, draft.progress),
@@ -259,9 +259,9 @@ def _pair(pass_no: int, logs: Logs) -> Change:
     )
 
 
-def _find_deleted(logs: Logs) -> Change:
+def _find_deleted(known_id: int | None, logs: Logs) -> Change:
     """Choose the deleted views that return, and keep their plays from being backfilled."""
-    returning = materialize(safeguards.early_deletions(logs, logs[_STATUS]))
+    returning = materialize(safeguards.early_deletions(logs, logs[_STATUS], known_id))
     left = Unpaired(logs[_UNPAIRED]).without(returning.selectExpr("id as view_id", "history_id"))
     return Change(replace={_RETURNING: returning, _UNPAIRED: left.rows})
 

@@ -2,7 +2,8 @@
 
 An account is *dirty* if its input has changed or the last run left it work. Two accounts are *tied*
 if their rows name the same view or play, as a pair across accounts does; neither can then be
-reconciled without the other's rows.
+reconciled without the other's rows. Where deleted views may return, their ids tie accounts too,
+since such a view keeps its id only if no other account has it by then.
 """
 
 from __future__ import annotations
@@ -29,6 +30,10 @@ _VIEW_IDS = {
 _PLAY_IDS = {"history_movies": "id", "history_episodes": "id", "pair_ledger": "history_id"}
 
 
+def _view_ids(logs: Logs) -> dict[str, str]:
+    return _VIEW_IDS | ({"deleted_views": "id"} if logs.settings.undo_early_deletions else {})
+
+
 def of_accounts(rows: DataFrame, accounts: DataFrame, how: str = "left_semi") -> DataFrame:
     """The rows of some accounts or, with ``left_anti``, of all others."""
     owner, salt = "struct(account_id) as _owner", ", ".join(f"`{c}`" for c in rows.columns[:2])
@@ -52,8 +57,8 @@ def differing(old: DataFrame, new: DataFrame, key: Column) -> DataFrame:
 
 
 def claiming_views(logs: Logs, ids: DataFrame) -> list[DataFrame]:
-    """The accounts whose staged views, pairs or made views have one of some view ``ids``."""
-    stored = {table: column for table, column in _VIEW_IDS.items() if table != "server_views"}
+    """The accounts whose rows in the store's own tables name one of some view ``ids``."""
+    stored = {table: column for table, column in _view_ids(logs).items() if table != "server_views"}
     return [_claiming(logs, table, column, ids) for table, column in stored.items()]
 
 
@@ -117,10 +122,10 @@ def _promising(actions: DataFrame, logs: Logs) -> DataFrame:
 
 
 def ties(logs: Logs) -> DataFrame:
-    """Each ``account_id`` with each account that it is ``tied_to``. An id has at most four rows."""
+    """Each ``account_id`` with each account that it is ``tied_to``. An id has only a few rows."""
     claims = (
         logs[table].selectExpr(f"{is_view} as is_view", f"{column} as id", "account_id")
-        for is_view, columns in ((True, _VIEW_IDS), (False, _PLAY_IDS))
+        for is_view, columns in ((True, _view_ids(logs)), (False, _PLAY_IDS))
         for table, column in columns.items()
     )
     return (
