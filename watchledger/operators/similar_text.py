@@ -59,8 +59,9 @@ def similar_texts(
             "text",
         )
     )
+    # Spark sizes both sides by the files of their texts, of which they are a large multiple.
     return (
-        spread_join(guesses, segments, signature)
+        spread_join(guesses, segments, signature, broadcast=False)
         .selectExpr(
             *on,
             "text",

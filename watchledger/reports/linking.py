@@ -136,9 +136,11 @@ def suggest_links_by_title(
 
     Titles are compared only within an account, episode and stretch of time, and each distinct
     title once. The view then takes the nearest play of each similar title, so neither a busy
-    account nor thousands of replays of one title multiply the work.
+    account nor thousands of replays of one title multiply the work. Ids and titles take many
+    times more memory than their files do, so neither the ledger nor the logs are broadcast.
     """
     logs = Logs.open(spark, location, settings)
+    logs = logs.supposing(pair_ledger=logs.ledger.hint("merge"))
     scope = ["account_id", "episode"]
     is_movie = f"metadata_type = {MOVIE_TYPE}"
     views = (
@@ -166,7 +168,7 @@ def suggest_links_by_title(
     reachable = plays.withColumn("slot", F.explode(F.expr(times.slots_around("at", max_gap))))
     titles = similar_texts(views, reachable, [*scope, "slot"], max_distance)
     nearest = nearest_join(
-        materialize(views.join(titles, [*scope, "slot", "text"])),
+        materialize(views.join(titles.hint("merge"), [*scope, "slot", "text"])),
         plays.withColumnRenamed("text", "target_text"),
         [*scope, "target_text"],
         "view_id",
