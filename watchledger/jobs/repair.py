@@ -53,8 +53,10 @@ def repair_staged_views(
     """Keep the staging table in step with a repair, and return it."""
     store = working_store(spark, location, settings)
     logs = Logs(store.tables, settings)
-    staged = repaired_staging(logs["staged_views"], logs.paired, logs.status).drop("corrected")
-    return store.commit(Change(replace={"staged_views": staged}))["staged_views"]
+    with scratch_scope(spark):
+        staged = repaired_staging(logs["staged_views"], materialize(logs.paired), logs.status)
+        change = Change(replace={"staged_views": staged.drop("corrected")})
+        return store.commit(change)["staged_views"]
 
 
 def export_time_corrections(
