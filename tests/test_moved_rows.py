@@ -7,6 +7,7 @@ import pytest
 
 from tests.helpers import plan_of, values
 from watchledger.plans import steps
+from watchledger.plans.safeguards import heal_ledger
 from watchledger.reconcile import repair
 from watchledger.reconcile.logs import Logs
 from watchledger.reconcile.unpaired import Unpaired
@@ -45,6 +46,11 @@ def test_summaries_look_up_their_account_in_place(logs):
     assert plan_of(refreshed).count("SortMergeJoin") == 3
 
 
+def test_healing_does_not_shuffle_the_tables_that_it_filters(logs):
+    for rows in heal_ledger(logs).replace.values():
+        assert set(shuffled_by(rows)) == {"_word"}
+
+
 def test_a_store_compresses_its_files_tightly(spark, tmp_path):
     Store(spark, str(tmp_path)).commit(Change(replace={"numbers": spark.range(9).coalesce(1)}))
     (file,) = tmp_path.rglob("*.parquet")
