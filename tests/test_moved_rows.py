@@ -7,6 +7,7 @@ import pytest
 
 from tests.helpers import plan_of, values
 from watchledger.plans import steps
+from watchledger.plans.handover import apply_changes
 from watchledger.plans.safeguards import heal_ledger
 from watchledger.reconcile import repair
 from watchledger.reconcile.logs import Logs
@@ -51,6 +52,14 @@ def test_healing_does_not_shuffle_the_tables_that_it_filters(logs):
         assert set(shuffled_by(rows)) == {"_word"}
 
 
+def test_applying_changes_does_not_shuffle_the_log(logs):
+    views = logs["server_views"]
+    changes = materialize(views.where("id % 2 = 0").selectExpr("'delete' as change_kind", "*"))
+    applied = apply_changes(views, changes)
+    assert set(shuffled_by(applied)) == {"_word"}
+    assert values(applied, "id") == values(views.where("id % 2 != 0"), "id")
+
+
 def test_a_store_compresses_its_files_tightly(spark, tmp_path):
     Store(spark, str(tmp_path)).commit(Change(replace={"numbers": spark.range(9).coalesce(1)}))
     (file,) = tmp_path.rglob("*.parquet")

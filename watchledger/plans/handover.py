@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from watchledger.functions import times
-from watchledger.operators.keyed import absent_from
+from watchledger.operators.id_sets import without_ids
 from watchledger.operators.skew import salted_join
 from watchledger.plans.maintenance import verify_equal
 from watchledger.plans.steps import CHANGES
@@ -42,7 +42,7 @@ def export_changes(store: Store, run_time: datetime) -> dict[str, DataFrame]:
 def apply_changes(table: DataFrame, changes: DataFrame) -> DataFrame:
     """A server's table once it has carried out the changes."""
     written = changes.where("change_kind != 'delete'").select(table.columns)
-    return absent_from(table, changes, ["id"]).union(written)
+    return without_ids(table, changes, "id").union(written)
 
 
 def verify_changes(before: Tables, changes: Mapping[str, DataFrame], after: Tables) -> None:
