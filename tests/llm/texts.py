@@ -63,3 +63,18 @@ def table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     fields = to_arrow_schema(StructType.fromDDL(schema))
     given = pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)
     return materialize(spark.createDataFrame(given).coalesce(2))
+
+
+def hidden_in_crowds() -> tuple[list[str], list[int]]:
+    """Made-up texts that mostly consist of a stock phrase, and the numbers of the near copies.
+
+    A copy differs from its source in one word. Texts with the same phrase, which is too short to
+    be cut, come before the source and between the two.
+    """
+    rng, texts, copies = Random(10), [], []
+    for _ in range(12):
+        phrase, ending = words(rng, 44), words(rng, 5)
+        crowd = [phrase + words(rng, 6, "bb") for _ in range(60)]
+        texts += [*crowd[:30], [*phrase, "one", *ending], *crowd[30:], [*phrase, "two", *ending]]
+        copies.append(len(texts) - 1)
+    return list(map(" ".join, texts)), copies
