@@ -6,7 +6,7 @@ import pytest
 
 import corpus_pipeline
 from tests.helpers import records, values
-from tests.llm.texts import ODD_ROWS, documents, prose, table
+from tests.llm.texts import ODD_ROWS, documents, hidden_in_crowds, prose, table
 from watchledger.llm.pieces import PieceModel
 from watchledger.scratch import materialize
 
@@ -59,5 +59,12 @@ def test_each_later_stage_alone_on_odd_rows(spark, tmp_path, name):
     assert {(row["decoded"], row["row"], row["a.b c"]) for row in kept} == {("extra",) * 3}
 
 
+def test_a_copy_goes_whose_source_is_in_the_middle_of_a_crowd(spark, tmp_path):
+    texts, copies = hidden_in_crowds()
+    docs = documents(spark, [(*row, "aa", -1) for row in enumerate(texts)], COLUMNS)
+    kept = corpus_pipeline.remove_repeated_passages(spark, docs, str(tmp_path))
+    assert values(kept, "doc_id") == [n for n in range(len(texts)) if n not in copies]
+
+
 def test_no_rows(spark, tmp_path):
     assert corpus_pipeline.run(spark, folder_of(spark, tmp_path, [], [])).isEmpty()
