@@ -5,7 +5,7 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
-from tests.helpers import plan_of, values
+from tests.helpers import assert_same_rows, plan_of, values
 from watchledger.plans import steps
 from watchledger.plans.handover import apply_changes
 from watchledger.plans.safeguards import heal_ledger
@@ -14,6 +14,7 @@ from watchledger.reconcile.logs import Logs
 from watchledger.reconcile.unpaired import Unpaired
 from watchledger.scratch import materialize
 from watchledger.session import configured
+from watchledger.sources.buckets import AccountBuckets, within
 from watchledger.sources.store import Change, Store
 
 
@@ -64,3 +65,14 @@ def test_a_store_compresses_its_files_tightly(spark, tmp_path):
     Store(spark, str(tmp_path)).commit(Change(replace={"numbers": spark.range(9).coalesce(1)}))
     (file,) = tmp_path.rglob("*.parquet")
     assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
+
+
+@pytest.mark.parametrize(("count", "shuffles"), [(8, 0), (64, 1)])
+def test_few_buckets_are_written_in_place(spark, logs, tmp_path, count, shuffles):
+    views, buckets = logs["server_views"], AccountBuckets(count)
+    assert len(shuffled_by(buckets.laid_out(views))) == shuffles
+    tables = Store(spark, str(tmp_path)).commit(Change(replace={"views": buckets.laid_out(views)}))
+    assert_same_rows(tables["views"], views)
+    some = list(range(0, count, 2))
+    stored = within(tables.files["views"], some).read(spark)
+    assert_same_rows(stored, views.where(buckets.column.isin(some)))

@@ -16,6 +16,9 @@ BUCKET = "store_bucket"
 # The bucket of the rows without an account, which holds no others.
 NO_ACCOUNT = -1
 
+# With more buckets than this, a file from every task for every bucket would be too small.
+_MOST_WRITTEN_IN_PLACE = 16
+
 
 @dataclass(frozen=True)
 class AccountBuckets:
@@ -29,9 +32,14 @@ class AccountBuckets:
         return F.expr(f"if(account_id is null, {NO_ACCOUNT}, {hashed})")
 
     def laid_out(self, rows: DataFrame) -> DataFrame:
-        """Rows ready to be committed. A large bucket is written by several tasks."""
+        """Rows ready to be committed. A large bucket is written by several tasks.
+
+        While the buckets are few, each task deals its own rows into them and nothing is shuffled.
+        """
         bucketed = rows.withColumn(BUCKET, self.column)
-        return bucketed.hint("rebalance", BUCKET).sortWithinPartitions(BUCKET, "account_id")
+        if self.count > _MOST_WRITTEN_IN_PLACE:
+            bucketed = bucketed.hint("rebalance", BUCKET)
+        return bucketed.sortWithinPartitions(BUCKET, "account_id")
 
 
 def bucket_of(path: str) -> int | None:
