@@ -16,6 +16,7 @@ from watchledger.scratch import materialize
 from watchledger.session import configured
 from watchledger.sources.buckets import AccountBuckets, within
 from watchledger.sources.store import Change, Store
+from watchledger.streaming.runner import Inbox
 
 
 @pytest.fixture
@@ -76,3 +77,18 @@ def test_few_buckets_are_written_in_place(spark, logs, tmp_path, count, shuffles
     some = list(range(0, count, 2))
     stored = within(tables.files["views"], some).read(spark)
     assert_same_rows(stored, views.where(buckets.column.isin(some)))
+
+
+def test_the_logs_are_not_shuffled_to_find_what_is_still_unpaired(logs):
+    for free, rows, key in (
+        (logs.unpaired_views, logs.views, "view_id"),
+        (logs.unpaired_plays, logs.plays, "history_id"),
+    ):
+        assert set(shuffled_by(free)) == {"_word"}
+        assert_same_rows(free, rows.join(logs.ledger, key, "left_anti"))
+
+
+def test_an_inbox_compresses_its_files_tightly(spark, tmp_path):
+    Inbox(Store(spark, str(tmp_path))).land("numbers", "first", spark.range(9).coalesce(1))
+    (file,) = tmp_path.rglob("*.parquet")
+    assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"

@@ -8,6 +8,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from watchledger.operators.id_sets import without_ids
 from watchledger.reconcile import backfill, linking, pairing, repair, staging
 from watchledger.settings import DEFAULTS, Settings
 from watchledger.sources.store import open_tables
@@ -71,11 +72,11 @@ class Logs:
 
     @cached_property
     def unpaired_views(self) -> DataFrame:
-        return self.views.join(self.ledger, "view_id", "left_anti")
+        return without_ids(self.views, self.ledger, "view_id")
 
     @cached_property
     def unpaired_plays(self) -> DataFrame:
-        return self.plays.join(self.ledger, "history_id", "left_anti")
+        return without_ids(self.plays, self.ledger, "history_id")
 
     @cached_property
     def managed_views(self) -> DataFrame:

@@ -140,11 +140,12 @@ def suggest_links_by_title(
     times more memory than their files do, so neither the ledger nor the logs are broadcast.
     """
     logs = Logs.open(spark, location, settings)
-    logs = logs.supposing(pair_ledger=logs.ledger.hint("merge"))
+    ledger = logs.ledger.hint("merge")
     scope = ["account_id", "episode"]
     is_movie = f"metadata_type = {MOVIE_TYPE}"
     views = (
-        logs.unpaired_views.where(f"metadata_type in ({MOVIE_TYPE}, {EPISODE_TYPE})")
+        logs.views.join(ledger, "view_id", "left_anti")
+        .where(f"metadata_type in ({MOVIE_TYPE}, {EPISODE_TYPE})")
         .transform(linking.with_play_flags, logs.keys)
         .where("not has_play")
         .selectExpr(
@@ -155,7 +156,7 @@ def suggest_links_by_title(
             f"{times.epoch_seconds('viewed_at')} as at",
         )
     )
-    plays = logs.unpaired_plays.selectExpr(
+    plays = logs.plays.join(ledger, "history_id", "left_anti").selectExpr(
         "history_id",
         "account_id",
         "if(kind = 'movies', '', concat(season_number, '/', episode_number)) as episode",

@@ -49,7 +49,7 @@ def start_batches(
     def handle_written(batch: DataFrame, batch_id: int) -> None:
         # Computed exactly once, even a replayed batch updates the state and is counted right.
         with scratch_scope(store.spark):
-            batch.write.parquet(path := scratch_path(store.spark))
+            batch.write.parquet(path := scratch_path(store.spark), compression="zstd")
             handle(store.spark.read.schema(batch.schema).parquet(path), batch_id)
 
     writer = (
@@ -92,7 +92,7 @@ class Inbox:
         """Deliver rows all at once, unless that delivery has been made already."""
         if not self._folder.holds(f"{name}/{delivery}"):
             draft = f"_draft-{uuid.uuid4().hex}"
-            rows.write.parquet(f"{self._folder.path}/{draft}")
+            rows.write.parquet(f"{self._folder.path}/{draft}", compression="zstd")
             self._of(name).create()
             self._folder.rename(draft, f"{name}/{delivery}")
 
