@@ -5,11 +5,12 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
+from tests import helpers
 from tests.helpers import assert_same_rows, plan_of, values
 from watchledger.plans import steps
 from watchledger.plans.handover import apply_changes
 from watchledger.plans.safeguards import heal_ledger
-from watchledger.reconcile import repair
+from watchledger.reconcile import backfill, repair
 from watchledger.reconcile.logs import Logs
 from watchledger.reconcile.unpaired import Unpaired
 from watchledger.scratch import materialize
@@ -25,11 +26,38 @@ def logs(spark, awkward):
         yield Logs.open(spark, awkward)
 
 
+@pytest.fixture
+def logs_of(spark, tmp_path):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield lambda **tables: Logs.open(spark, helpers.write_tables(tmp_path / "given", **tables))
+
+
+def many_views() -> list[dict]:
+    return [helpers.view(n, n, guid=helpers.guid(f"imdb://tt{n}")) for n in range(500)]
+
+
 def shuffled_by(rows) -> list[str]:
     """The first key of each shuffle."""
     return re.findall(r"Exchange hashpartitioning\((\w+)", plan_of(rows))
 
 
+def shuffled_with(rows, column: str) -> int:
+    """How many rows that carry a column are shuffled to compute some rows."""
+
+    def total(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return total(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return total(node.plan())
+        below = sum(total(node.children().apply(n)) for n in range(node.children().size()))
+        if node.nodeName() == "Exchange" and f"{column}:" in node.schema().catalogString():
+            return below + node.metrics().apply("shuffleRecordsWritten").value()
+        return below
+
+    rows.collect()
+    return total(rows._jdf.queryExecution().executedPlan())
+
+
 def test_new_and_unpaired_rows_are_found_in_place(logs):
     assert "id" not in shuffled_by(logs.unstaged_views)
     unpaired = Unpaired.of(logs.views, logs.plays).without(logs.ledger)
@@ -92,3 +120,11 @@ def test_an_inbox_compresses_its_files_tightly(spark, tmp_path):
     Inbox(Store(spark, str(tmp_path))).land("numbers", "first", spark.range(9).coalesce(1))
     (file,) = tmp_path.rglob("*.parquet")
     assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
+
+
+def test_only_the_made_views_are_compared_with_a_snapshot(spark, logs_of):
+    logs = logs_of(staged_views=many_views(), server_views=[*many_views()[2:], helpers.view(1, 9)])
+    applied = spark.range(3).toDF("view_id")
+    gone = backfill.unconfirmed_backfills(applied, logs["staged_views"], logs["server_views"])
+    assert shuffled_with(gone, "guid") == 5
+    assert values(gone, "view_id") == [0, 1]

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchledger.functions import guids, times
+from watchledger.operators.id_sets import only_ids
 from watchledger.operators.keyed import with_fresh_ids
 from watchledger.operators.skew import lookup, salted_join, spread_join
 from watchledger.reconcile.linking import links_to_play, with_view_flag
@@ -200,9 +201,5 @@ def unconfirmed_backfills(applied: DataFrame, staged: DataFrame, views: DataFram
     """The ``view_id`` of each made view that the servers' log does not hold as it was staged."""
     same = ["id", "struct(account_id, guid, viewed_at) as watch"]
     made = applied.where("view_id is not null").selectExpr("view_id as id")
-    held = (
-        staged.join(made, "id", "left_semi")
-        .selectExpr(same)
-        .join(views.selectExpr(same), ["id", "watch"])
-    )
-    return made.join(held, "id", "left_anti").toDF("view_id")
+    staged, views = (only_ids(rows, made, "id").selectExpr(same) for rows in (staged, views))
+    return made.join(staged.join(views, ["id", "watch"]), "id", "left_anti").toDF("view_id")
