@@ -9,7 +9,7 @@ from tests import helpers
 from tests.helpers import assert_same_rows, plan_of, values
 from watchledger.plans import steps
 from watchledger.plans.handover import apply_changes
-from watchledger.plans.safeguards import heal_ledger
+from watchledger.plans.safeguards import early_deletions, heal_ledger
 from watchledger.reconcile import backfill, repair
 from watchledger.reconcile.logs import Logs
 from watchledger.reconcile.unpaired import Unpaired
@@ -128,3 +128,16 @@ def test_only_the_made_views_are_compared_with_a_snapshot(spark, logs_of):
     gone = backfill.unconfirmed_backfills(applied, logs["staged_views"], logs["server_views"])
     assert shuffled_with(gone, "guid") == 5
     assert values(gone, "view_id") == [0, 1]
+
+
+def test_deleted_views_return_without_a_shuffle_of_all_ids_in_use(logs_of, written_plans):
+    deleted = helpers.view(7, guid=helpers.guid("imdb://late"), deleted_at=helpers.local(60))
+    logs = logs_of(
+        server_views=many_views(),
+        deleted_views=[deleted],
+        history_movies=[helpers.movie(1, imdb="late", date_added=helpers.local(120))],
+        server_accounts=[helpers.account()],
+    )
+    ((view_id, deleted_id),) = values(early_deletions(logs, logs.status), "id", "deleted_id")
+    assert view_id >= 500 and deleted_id == 7
+    assert not re.search(r"SortMergeJoin \[id#\d+L\], .*LeftSemi", "".join(written_plans))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from watchledger.functions import times
 from watchledger.jobs.sync import run_at
+from watchledger.operators.id_sets import only_ids
 from watchledger.operators.skew import lookup
 from watchledger.plans.steps import CHANGES
 from watchledger.reconcile.repair import ITEM
@@ -87,13 +88,9 @@ def sync_undo_early_deletions(
     """
     after = run_at(spark, location, replace(settings, undo_early_deletions=True)).finish()
     final = after["server_views"].selectExpr("id as view_id", "guid", "device_id", "viewed_at")
-    return (
-        after["undone_deletions"]
-        .where(f"undone_at = {times.literal(settings.run_time)}")
-        .join(final, "view_id")
-        .selectExpr(
-            "deleted_id",
-            "view_id = deleted_id as id_kept",
-            *("history_id", "account_id", "guid", "device_id", "old_viewed_at", "viewed_at"),
-        )
+    undone = after["undone_deletions"].where(f"undone_at = {times.literal(settings.run_time)}")
+    return undone.join(only_ids(final, undone, "view_id"), "view_id").selectExpr(
+        "deleted_id",
+        "view_id = deleted_id as id_kept",
+        *("history_id", "account_id", "guid", "device_id", "old_viewed_at", "viewed_at"),
     )
