@@ -141,3 +141,11 @@ def test_deleted_views_return_without_a_shuffle_of_all_ids_in_use(logs_of, writt
     ((view_id, deleted_id),) = values(early_deletions(logs, logs.status), "id", "deleted_id")
     assert view_id >= 500 and deleted_id == 7
     assert not re.search(r"SortMergeJoin \[id#\d+L\], .*LeftSemi", "".join(written_plans))
+
+
+def test_new_views_meet_only_the_summaries_of_their_accounts(logs_of):
+    stored = [{"id": n, "account_id": n, "guid": helpers.guid()} for n in range(500)]
+    logs = logs_of(item_state=stored, server_views=many_views()[1:3])
+    added = steps.blank_summaries(logs, logs["server_views"])
+    assert shuffled_with(added, "guid") < 10
+    assert values(added, "account_id", "guid") == [(1, helpers.guid("imdb://tt2"))]
