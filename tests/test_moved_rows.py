@@ -10,7 +10,7 @@ from tests.helpers import assert_same_rows, plan_of, values
 from watchledger.plans import steps
 from watchledger.plans.handover import apply_changes
 from watchledger.plans.safeguards import early_deletions, heal_ledger
-from watchledger.reconcile import backfill, repair
+from watchledger.reconcile import backfill, linking, repair
 from watchledger.reconcile.logs import Logs
 from watchledger.reconcile.unpaired import Unpaired
 from watchledger.scratch import materialize
@@ -36,6 +36,15 @@ def many_views() -> list[dict]:
     return [helpers.view(n, n, guid=helpers.guid(f"imdb://tt{n}")) for n in range(500)]
 
 
+@pytest.fixture
+def few_linked(logs_of):
+    """Of many plays, the movies 0 and 1 have a view. An episode has the id of one of them."""
+    movies = [helpers.movie(n, imdb=f"tt{n}") for n in range(500)]
+    return logs_of(
+        staged_views=many_views()[:2], history_movies=movies, history_episodes=[helpers.episode(1)]
+    )
+
+
 def shuffled_by(rows) -> list[str]:
     """The first key of each shuffle."""
     return re.findall(r"Exchange hashpartitioning\((\w+)", plan_of(rows))
@@ -149,3 +158,9 @@ def test_new_views_meet_only_the_summaries_of_their_accounts(logs_of):
     added = steps.blank_summaries(logs, logs["server_views"])
     assert shuffled_with(added, "guid") < 10
     assert values(added, "account_id", "guid") == [(1, helpers.guid("imdb://tt2"))]
+
+
+def test_plays_without_a_view_are_not_shuffled_for_the_second_pairing(few_linked):
+    linked = linking.plays_with_view(few_linked.plays, few_linked.views)
+    assert shuffled_with(linked, "watched_at") < 10
+    assert values(linked, "kind", "history_id") == [("movies", 0), ("movies", 1)]

@@ -319,7 +319,7 @@ def _insert(logs: Logs) -> Change:
 def _set_apart_again(logs: Logs) -> Change:
     """Only the made views can still pair: the first pass left no other view a candidate."""
     views = logs.with_links(logs.tables.last_written("staged_views"))
-    plays = linking.with_view_flag(Unpaired(logs[_UNPAIRED]).plays, views).where("has_view")
+    plays = linking.plays_with_view(Unpaired(logs[_UNPAIRED]).plays, views)
     return Change(replace={_UNPAIRED: Unpaired.of(views, plays).rows})
 
 
