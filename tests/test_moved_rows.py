@@ -164,3 +164,11 @@ def test_plays_without_a_view_are_not_shuffled_for_the_second_pairing(few_linked
     linked = linking.plays_with_view(few_linked.plays, few_linked.views)
     assert shuffled_with(linked, "watched_at") < 10
     assert values(linked, "kind", "history_id") == [("movies", 0), ("movies", 1)]
+
+
+def test_plays_without_a_view_are_not_shuffled_to_be_found_missing(few_linked):
+    missing = linking.plays_without_view(few_linked.plays, few_linked.views)
+    assert shuffled_with(missing, "watched_at") < 10
+    expected = [("episodes", 1), *(("movies", n) for n in range(2, 500))]
+    assert values(missing, "kind", "history_id") == expected
+    assert values(few_linked.missing_plays, "kind", "history_id") == expected
