@@ -7,6 +7,7 @@ import pytest
 
 from tests import helpers
 from tests.helpers import assert_same_rows, plan_of, values
+from watchledger.jobs.sync import repaired_view_changes
 from watchledger.plans import steps
 from watchledger.plans.handover import apply_changes
 from watchledger.plans.safeguards import early_deletions, heal_ledger
@@ -172,3 +173,15 @@ def test_plays_without_a_view_are_not_shuffled_to_be_found_missing(few_linked):
     expected = [("episodes", 1), *(("movies", n) for n in range(2, 500))]
     assert values(missing, "kind", "history_id") == expected
     assert values(few_linked.missing_plays, "kind", "history_id") == expected
+
+
+def test_a_preview_compares_only_the_views_that_change(spark, logs_of, tmp_path):
+    logs = logs_of(
+        server_views=[*many_views(), helpers.view(900, account_id=2)],
+        server_accounts=[helpers.account(2)],
+    )
+    change = steps.repair_server_views(logs, logs.paired, logs.status)
+    after = Store(spark, str(tmp_path / "store")).commit(change)
+    changes = repaired_view_changes(logs.tables, after)
+    assert shuffled_with(changes, "guid") == 1
+    assert values(changes, "id", "change_kind") == [(900, "delete")]
