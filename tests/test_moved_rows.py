@@ -11,7 +11,7 @@ from watchledger.jobs.sync import repaired_view_changes
 from watchledger.plans import steps
 from watchledger.plans.handover import apply_changes
 from watchledger.plans.safeguards import early_deletions, heal_ledger
-from watchledger.reconcile import backfill, linking, repair
+from watchledger.reconcile import backfill, history, linking, repair
 from watchledger.reconcile.logs import Logs
 from watchledger.reconcile.unpaired import Unpaired
 from watchledger.scratch import materialize
@@ -185,3 +185,12 @@ def test_a_preview_compares_only_the_views_that_change(spark, logs_of, tmp_path)
     changes = repaired_view_changes(logs.tables, after)
     assert shuffled_with(changes, "guid") == 1
     assert values(changes, "id", "change_kind") == [(900, "delete")]
+
+
+def test_plays_that_are_delivered_once_are_not_shuffled(logs_of):
+    first = [{"id": n, "movie": {"title": "first"}} for n in range(100)]
+    pages = [helpers.page(1, first), helpers.page(2, [{"id": 5, "movie": {"title": "second"}}])]
+    elements = history.parsed_once(logs_of(history_pages=pages)["history_pages"])
+    plays = history.earliest_plays(elements, "movies")
+    assert shuffled_with(plays, "title") <= 2
+    assert values(plays, "id", "title") == [(n, "first") for n in range(100)]

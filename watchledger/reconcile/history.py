@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from watchledger import schemas
 from watchledger.functions import times, variants
+from watchledger.operators.id_sets import with_id_flags
 from watchledger.operators.keyed import first_per_key, last_per_key
 from watchledger.operators.skew import fits_one_task
 from watchledger.scratch import materialize
@@ -134,8 +135,15 @@ def _deliveries(elements: DataFrame, kind: str) -> DataFrame:
 
 
 def earliest_plays(elements: DataFrame, kind: str) -> DataFrame:
-    """Each play of a kind as it was first delivered, with the ``ARRIVAL`` columns."""
-    return first_per_key(_deliveries(elements, kind), ["id"], ARRIVAL)
+    """Each play of a kind as it was first delivered, with the ``ARRIVAL`` columns.
+
+    ``elements`` are read more than once, so that only plays with several deliveries are shuffled.
+    """
+    deliveries = _deliveries(elements, kind)
+    repeated = materialize(deliveries.groupBy("id").count().where("count > 1").select("id"))
+    flagged = with_id_flags(deliveries, repeated, "id", repeated="true")
+    once, often = (flagged.where(test).drop("repeated") for test in ("not repeated", "repeated"))
+    return once.union(first_per_key(often, ["id"], ARRIVAL))
 
 
 def latest_plays(elements: DataFrame, kind: str) -> DataFrame:
