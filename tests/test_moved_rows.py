@@ -8,7 +8,7 @@ import pytest
 from tests import helpers
 from tests.helpers import assert_same_rows, plan_of, values
 from watchledger.jobs.sync import repaired_view_changes
-from watchledger.plans import steps
+from watchledger.plans import maintenance, steps
 from watchledger.plans.handover import apply_changes
 from watchledger.plans.safeguards import early_deletions, heal_ledger
 from watchledger.reconcile import backfill, history, linking, repair
@@ -194,3 +194,17 @@ def test_plays_that_are_delivered_once_are_not_shuffled(logs_of):
     plays = history.earliest_plays(elements, "movies")
     assert shuffled_with(plays, "title") <= 2
     assert values(plays, "id", "title") == [(n, "first") for n in range(100)]
+
+
+def test_a_restore_shuffles_only_the_rows_that_it_reverts(logs_of):
+    views = logs_of(server_views=many_views())["server_views"]
+    repaired = views.where("id >= 200").selectExpr(
+        *(name if name != "title" else "if(id = 300, '', title) as title" for name in views.columns)
+    )
+    undone = maintenance.brought_back(repaired, views)
+    assert shuffled_with(undone, "guid") == 2
+    expected = [*((n, "insert", None) for n in range(200)), (300, "update", "title")]
+    assert values(undone, "id", "change_kind", "changed_columns") == expected
+    maintenance.verify_equal("views", views, views.select(views.columns[::-1]))
+    with pytest.raises(maintenance.RestoreMismatch, match="id 300"):
+        maintenance.verify_equal("views", views.where("id >= 200"), repaired)

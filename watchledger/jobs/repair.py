@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchledger.jobs.output import output_root, working_store
-from watchledger.operators.keyed import absent_from, diff_rows, last_per_key, with_fresh_ids
+from watchledger.operators.keyed import absent_from, last_per_key, with_fresh_ids
 from watchledger.plans import steps
-from watchledger.plans.maintenance import copy_server_tables, verify_restored
+from watchledger.plans.maintenance import brought_back, copy_server_tables, verify_restored
 from watchledger.reconcile.history import parsed_once
 from watchledger.reconcile.logs import Logs
 from watchledger.reconcile.pairing import cautious_pairs
@@ -84,8 +84,8 @@ def backup_and_restore_server(
     restored = copy_server_tables(backup, store)
     verify_restored(original, restored)
 
-    def brought_back(name: str, time: str, count: str) -> DataFrame:
-        return diff_rows(repaired[name], restored[name], "id", deletes=False).selectExpr(
+    def listed(name: str, time: str, count: str) -> DataFrame:
+        return brought_back(repaired[name], restored[name]).selectExpr(
             f"'{name}' as table_name",
             "id",
             "if(old is null, 'reinsert', 'revert') as undo_kind",
@@ -95,8 +95,8 @@ def backup_and_restore_server(
             f"{count} as restored_count",
         )
 
-    return brought_back("server_views", "new.viewed_at", "bigint(null)").union(
-        brought_back("item_state", "new.last_viewed_at", "new.view_count")
+    return listed("server_views", "new.viewed_at", "bigint(null)").union(
+        listed("item_state", "new.last_viewed_at", "new.view_count")
     )
 
 

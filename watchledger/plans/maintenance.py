@@ -6,11 +6,14 @@ from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from watchledger.files import Folder
+from watchledger.operators.id_sets import only_ids, with_id_flags
 from watchledger.operators.keyed import diff_rows
 from watchledger.plans.sync import DRAFTS
-from watchledger.scratch import concurrently
+from watchledger.reconcile.dirty import differing
+from watchledger.scratch import concurrently, materialize
 from watchledger.sources.buckets import bucket_of
 from watchledger.sources.exports import STALE_EXPORTS
 from watchledger.sources.store import DATA_FOLDERS, Change, Store
@@ -19,6 +22,8 @@ from watchledger.sources.tables import Tables
 # The servers' tables that a repair changes. Both are keyed by ``id``.
 REPAIRED_TABLES = ("server_views", "item_state")
 
+_IDS_PER_BLOCK = 1024
+
 
 class RestoreMismatch(RuntimeError):
     """A table that was restored, or rebuilt from changes, differs from what it should be."""
@@ -31,9 +36,29 @@ def copy_server_tables(source: Tables, target: Store) -> Tables:
     )
 
 
+def brought_back(repaired: DataFrame, restored: DataFrame) -> DataFrame:
+    """The inserts and updates of :func:`diff_rows`. Only the updated rows are shuffled whole."""
+    flagged = with_id_flags(restored, repaired, "id", _kept="true")
+    kept, lost = (flagged.where(test).drop("_kept") for test in ("_kept", "not _kept"))
+    changed = materialize(differing(repaired, kept, F.col("id")).toDF("id"))
+    reverted = (only_ids(rows, changed, "id") for rows in (repaired, restored))
+    reinserted = diff_rows(repaired.limit(0), lost, "id", deletes=False)
+    return reinserted.union(diff_rows(*reverted, "id", deletes=False))
+
+
 def verify_equal(name: str, expected: DataFrame, actual: DataFrame) -> None:
-    """Raise unless two versions of a table, keyed by ``id``, are equal in every row and column."""
-    (lowest_id,) = diff_rows(expected, actual, "id").selectExpr("min(id)").first()
+    """Raise unless two versions of a table, keyed by ``id``, are equal in every row and column.
+
+    Blocks of ids are compared by their rows' hashes, and only those that differ row by row.
+    """
+    versions = expected, actual.select(*(f"`{column}`" for column in expected.columns))
+    block = F.expr(f"id div {_IDS_PER_BLOCK}")
+    unequal = materialize(differing(*versions, block).toDF("_block"))
+    suspects = (
+        only_ids(rows.withColumn("_block", block), unequal, "_block").drop("_block")
+        for rows in versions
+    )
+    (lowest_id,) = diff_rows(*suspects, "id").selectExpr("min(id)").first()
     if lowest_id is not None:
         raise RestoreMismatch(f"{name} differs at id {lowest_id}")
 
