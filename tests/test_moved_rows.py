@@ -208,3 +208,22 @@ def test_a_restore_shuffles_only_the_rows_that_it_reverts(logs_of):
     maintenance.verify_equal("views", views, views.select(views.columns[::-1]))
     with pytest.raises(maintenance.RestoreMismatch, match="id 300"):
         maintenance.verify_equal("views", views.where("id >= 200"), repaired)
+
+
+def test_summaries_and_views_are_shuffled_by_item_once(logs, written_plans):
+    state, status = logs["item_state"], materialize(logs.status)
+    materialize(repair.refresh_item_state(state, state.limit(0), logs["server_views"], status))
+    by_item = re.findall(r"Exchange hashpartitioning\(account_id\S+ guid", "".join(written_plans))
+    assert len(by_item) == 2
+
+
+@pytest.mark.parametrize("task_rows", [250_000, 20])
+def test_an_item_with_many_summaries_is_recounted(logs_of, rows_per_task, task_rows):
+    item = {"account_id": 1, "guid": helpers.guid()}
+    stored = [{"id": n, **item, "view_count": None if n else 7} for n in range(100)]
+    lone = {"id": 100, "account_id": 1, "guid": helpers.guid("imdb://tt2")}
+    logs = logs_of(item_state=[*stored, lone], server_views=many_views()[:3])
+    rows_per_task(task_rows)
+    state = logs["item_state"]
+    refreshed = repair.refresh_item_state(state, state.limit(0), logs["server_views"], logs.status)
+    assert values(refreshed, "id", "view_count") == [*((n, 1) for n in range(100)), (100, None)]

@@ -35,8 +35,9 @@ def repair_server_views(
 def _repair_server(store: Store, settings: Settings) -> Tables:
     logs = Logs(store.tables, settings)
     with scratch_scope(store.spark):
-        change = steps.repair_server_views(logs, logs.paired, logs.status)
-        summaries = steps.repair_item_state(logs, change.replace["server_views"], logs.status)
+        status = materialize(logs.status)
+        change = steps.repair_server_views(logs, logs.paired, status)
+        summaries = steps.repair_item_state(logs, change.replace["server_views"], status)
         return store.commit(change | summaries)
 
 

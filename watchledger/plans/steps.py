@@ -234,7 +234,7 @@ def repair_item_state(
 ) -> Change:
     """Rebuild the servers' summaries, and any ``added`` ones, from their repaired log."""
     stored = logs.tables.with_all_columns("item_state")
-    added = stored.limit(0) if added is None else added
+    added = stored.limit(0) if added is None else materialize(added)
     same = "view_count <=> old_view_count and last_viewed_at <=> old_last_viewed_at"
     state = repair.refresh_item_state(stored, added, views, status)
     state = state.selectExpr("*", f"is_new != is_orphan or not ({same}) as is_changed")
