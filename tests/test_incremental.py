@@ -36,6 +36,7 @@ from watchledger.plans.sync import RunTimeTaken, SyncRun
 from watchledger.reconcile import dirty
 from watchledger.reconcile.logs import Logs
 from watchledger.settings import Settings
+from watchledger.sources import buckets
 from watchledger.sources.buckets import AccountBuckets, bucket_of
 from watchledger.sources.pages import land_pages, read_new_pages
 from watchledger.sources.store import Change, Store, open_tables
@@ -298,6 +299,46 @@ def test_an_action_that_was_tried_and_cannot_pair_need_not_be_work(spark, tmp_pa
     assert values(dirty.with_pending_work(logs), "account_id") == pending
 
 
+def test_buckets_that_gain_rows_are_neither_compared_nor_copied(spark, tmp_path, monkeypatch):
+    twin = movie(2, imdb="tt9")
+    odd_plays = [twin, twin, movie(3, None, imdb=None), movie(4, None, account_id=None, imdb=None)]
+    location = write_tables(
+        tmp_path / "in",
+        without=["history_pages"],
+        server_accounts=[account(1)],
+        server_views=[view(10), view(20, account_id=None, guid=None)],
+        history_movies=[movie(1), *odd_plays],
+        library_items=[item(2, SECOND), item(6, SIXTH)],
+    )
+    compared, differing = [], dirty.differing
+
+    def noting_columns(old, new, key):
+        compared.extend(old.columns)
+        return differing(old, new, key)
+
+    monkeypatch.setattr(dirty, "differing", noting_columns)
+    monkeypatch.setattr(buckets, "_MOST_FOLDERS", 2, raising=False)
+
+    def run(night: int, *plays: dict):
+        source = write_tables(tmp_path / f"pages-{night}", history_pages=[page(night, list(plays))])
+        land_pages(open_tables(spark, source)["history_pages"], f"{location}/history_pages.parquet")
+        settings = Settings(run_time=RUN_TIME + timedelta(night), output=str(tmp_path / "store"))
+        return run_at(spark, location, settings, IncrementalRun).finish()
+
+    first, second = run(0), run(1, delivered(5), delivered(5))
+    assert set(first.files["history_movies"].paths) < set(second.files["history_movies"].paths)
+    assert not {"watched_at", "viewed_at", "view_id", "view_count"} & set(compared)
+    assert values(second["history_movies"], "id") == [1, 2, 2, 3, 4, 5]
+
+    third = run(2, delivered(6, "tt6"))
+    assert len(third.files["history_movies"].paths) == len(first.files["history_movies"].paths)
+    assert values(third["history_movies"], "id") == [1, 2, 2, 3, 4, 5, 6]
+    assert values(third["outbox"], "history_id") == [5, 6]
+    assert values(third["pair_ledger"], "history_id") == [1, 5, 6]
+    assert values(third["server_views"], "guid") == [guid(), SECOND, SIXTH, None]
+    assert third.files.keys() == first.files.keys()
+
+
 def test_ties_are_followed_to_their_end(spark):
     edges = [(1, 2), (2, None), (None, 4), (5, 6)]
     edges += [edge[::-1] for edge in edges]

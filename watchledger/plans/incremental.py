@@ -2,7 +2,8 @@
 
 The store keeps its tables in buckets of accounts. The run finds the dirty accounts and those tied
 to them (see :mod:`watchledger.reconcile.dirty`), cuts their rows out of their buckets, performs the
-ordinary steps on those alone, and rewrites each bucket of each table whose rows then differ.
+ordinary steps on those alone, and rewrites each bucket of each table whose rows then differ. The
+tables that only grow have their new rows added to their buckets instead.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from watchledger.reconcile import dirty
 from watchledger.reconcile.downloads import IS_AUTH_FAILURE
 from watchledger.reconcile.logs import Logs
 from watchledger.scratch import materialize, totals_of
-from watchledger.sources.buckets import NO_ACCOUNT, AccountBuckets, within, without
+from watchledger.sources.buckets import NO_ACCOUNT, AccountBuckets, have_room, within, without
 from watchledger.sources.store import Change, Position, Store
 from watchledger.sources.tables import TableFiles, Tables
 
@@ -36,6 +37,9 @@ ACCOUNT_TABLES = (
 )
 _SHARED_TABLES = ("library_items", "server_sessions")
 
+# The tables in buckets to which the steps of a run only ever add rows.
+_GROWING_TABLES = (*schemas.HISTORY_TABLES.values(), "outbox")
+
 # The tables that say which views may return. They only grow, so they need no buckets.
 _UNDO_TABLES = ("deleted_views", "undone_deletions")
 
@@ -45,7 +49,9 @@ COUNTERS = (
     *("pairs_added", "views_added", "views_deleted", "views_corrected"),
 )
 
-_WORK = _CHOSEN, _ARRIVALS = "chosen_accounts", "arrivals"
+_CHOSEN, _ARRIVALS = "chosen_accounts", "arrivals"
+_NEW_PLAYS = {name: f"new_{name}" for name in schemas.HISTORY_TABLES.values()}
+_WORK = (_CHOSEN, _ARRIVALS, *_NEW_PLAYS.values())
 _BUCKETS, _SETTLED = "account buckets", "settled"
 
 _BYTES_PER_BUCKET = 1 << 28
@@ -157,7 +163,8 @@ class IncrementalRun(sync.SyncRun):
         if NO_ACCOUNT not in buckets:
             unowned = _in_buckets(logs.tables, "server_views", [NO_ACCOUNT])
             rows["server_views"] = rows["server_views"].union(unowned.where("account_id is null"))
-        return Change(replace=rows)
+        loaded = {new: _last_folder(logs.tables.files[name]) for name, new in _NEW_PLAYS.items()}
+        return Change(replace=rows, adopt=loaded)
 
     def _review(self, logs: Logs) -> Change:
         """Note what the next run has to know of the reworked accounts, and count their changes."""
@@ -188,28 +195,49 @@ class IncrementalRun(sync.SyncRun):
         )
 
     def _merge(self, logs: Logs) -> Change:
-        """Give the draft the store's buckets back, and write anew those in which rows differ."""
+        """Give the draft the store's buckets back, and extend or write anew those that change."""
         stored, chosen, bucket = self.store.tables, logs[_CHOSEN], self._buckets.column
-        kept, rewritten = {}, {}
-        for name, changed in self._changed_buckets(logs).items():
-            kept[name] = without(stored.files[name], changed)
-            if changed:
+        added, kept, written = _added_rows(logs), {}, {}
+        for name, changed in self._changed_buckets(logs, added).items():
+            kept[name] = stored.files[name]
+            if not changed:
+                continue
+            if self._only_grows(name) and have_room(kept[name], changed):
+                rows = added[name]
+            else:
+                kept[name] = without(kept[name], changed)
                 others = dirty.of_accounts(_in_buckets(stored, name, changed), chosen, "left_anti")
                 own = logs.tables.with_all_columns(name).where(bucket.isin(changed))
-                rewritten[name] = self._buckets.laid_out(others.unionByName(own))
-        return Change(adopt=kept, append=rewritten)
+                rows = others.unionByName(own)
+            written[name] = self._buckets.laid_out(rows)
+        return Change(adopt=kept, append=written)
 
-    def _changed_buckets(self, logs: Logs) -> dict[str, set[int]]:
-        buckets, chosen = self._chosen_buckets(logs), logs[_CHOSEN]
-        changed = {name: set() for name in _account_tables(logs.tables)}
+    def _only_grows(self, name: str) -> bool:
+        return name in _GROWING_TABLES and name not in self.inputs
 
-        def differences(name: str) -> DataFrame:
-            old = dirty.of_accounts(_in_buckets(self.store.tables, name, buckets), chosen)
-            new = dirty.of_accounts(logs.tables.with_all_columns(name), chosen)
-            return dirty.differing(old, new, self._buckets.column).selectExpr(f"'{name}'", "key")
+    def _changed_buckets(self, logs: Logs, added: Mapping[str, DataFrame]) -> dict[str, set[int]]:
+        """The buckets with ``added`` rows, and any other whose rows turn out to differ."""
+        buckets, chosen, bucket = self._chosen_buckets(logs), logs[_CHOSEN], self._buckets.column
+        changed = {name: set() for name in _account_tables(logs.tables)}
 
-        for name, bucket in reduce(DataFrame.union, map(differences, changed)).collect():
-            changed[name].add(bucket)
+        def note(found: Mapping[str, DataFrame]) -> None:
+            named = (keys.select(F.lit(name), "key") for name, keys in found.items())
+            for name, key in reduce(DataFrame.union, named).distinct().collect():
+                changed[name].add(key)
+
+        def differences(name: str, unsure: set[int]) -> DataFrame:
+            old = dirty.of_accounts(_in_buckets(self.store.tables, name, unsure), chosen)
+            new = logs.tables.with_all_columns(name).where(bucket.isin(unsure))
+            return dirty.differing(old, dirty.of_accounts(new, chosen), bucket)
+
+        note({name: rows.select(bucket.alias("key")) for name, rows in added.items()})
+        compared = {
+            name: differences(name, unsure)
+            for name, known in changed.items()
+            if not self._only_grows(name) and (unsure := buckets - known)
+        }
+        if compared:
+            note(compared)
         return changed
 
 
@@ -221,6 +249,26 @@ def _in_buckets(tables: Tables, name: str, buckets: Collection[int]) -> DataFram
     return replace(tables, files={name: within(tables.files[name], buckets)}).with_all_columns(name)
 
 
+def _last_folder(files: TableFiles) -> TableFiles:
+    return replace(files, paths=files.paths[-1:])
+
+
+def _added_rows(logs: Logs) -> dict[str, DataFrame]:
+    """All that a run has added to each growing table, and signs of new rows in some others.
+
+    Made views and added summaries have ids that were never used, so their accounts have changed.
+    The last pairs are those of made views, which stay in both logs because they are paired.
+    """
+    written, chosen = logs.tables.last_written, logs[_CHOSEN]
+    of_made_views = ("server_views", "staged_views", "pair_ledger", "applied_actions")
+    return {
+        **{name: dirty.of_accounts(logs[new], chosen) for name, new in _NEW_PLAYS.items()},
+        "outbox": written("outbox"),
+        **dict.fromkeys(of_made_views, written("pair_ledger")),
+        "item_state": written(steps.CHANGES["item_state"]).where("change_kind = 'insert'"),
+    }
+
+
 def _all_ties(logs: Logs) -> DataFrame:
     """The ties of the reworked accounts as they are now, and the recorded ones of all others."""
     if _CHOSEN not in logs.tables:

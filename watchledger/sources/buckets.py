@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Collection
 from dataclasses import dataclass, replace
 
@@ -19,6 +20,9 @@ NO_ACCOUNT = -1
 # With more buckets than this, a file from every task for every bucket would be too small.
 _MOST_WRITTEN_IN_PLACE = 16
 
+# A bucket that has this many folders is not given another, but written whole again.
+_MOST_FOLDERS = 8
+
 
 @dataclass(frozen=True)
 class AccountBuckets:
@@ -54,5 +58,11 @@ def within(files: TableFiles, buckets: Collection[int]) -> TableFiles:
     return replace(files, paths=[path for path in files.paths if bucket_of(path) in wanted])
 
 
+def have_room(files: TableFiles, buckets: Collection[int]) -> bool:
+    """Whether each of some buckets may get a further folder."""
+    folders = Counter(map(bucket_of, files.paths))
+    return all(folders[bucket] < _MOST_FOLDERS for bucket in buckets)
+
+
 def without(files: TableFiles, buckets: Collection[int]) -> TableFiles:
     return replace(files, paths=[path for path in files.paths if bucket_of(path) not in buckets])
