@@ -337,6 +337,29 @@ def test_buckets_that_gain_rows_are_neither_compared_nor_copied(spark, tmp_path,
     assert values(third["pair_ledger"], "history_id") == [1, 5, 6]
     assert values(third["server_views"], "guid") == [guid(), SECOND, SIXTH, None]
     assert third.files.keys() == first.files.keys()
+    highest = Store(spark, str(tmp_path / "store")).progress["highest view id"]
+    assert highest == max(values(third["server_views"], "id"))
+
+
+def test_pending_work_is_found_in_one_pass_over_the_history(spark, tmp_path, written_plans):
+    repeated = movie(4, account_id=4)
+    location = write_tables(
+        tmp_path,
+        server_accounts=[account(n) for n in range(1, 7)],
+        staged_views=[view(10), view(30, account_id=3), view(50, account_id=5, guid=None)],
+        pair_ledger=[pair(10, 1)],
+        history_movies=[
+            *(movie(n, account_id=n) for n in (1, 2, 3, 4, 5)),
+            *(repeated, movie(6, account_id=6, imdb=None), movie(7, account_id=None)),
+        ],
+        library_items=[item(1)],
+    )
+    assert values(dirty.with_pending_work(Logs.open(spark, location)), "account_id") == [2, 4, 5]
+    lines = "".join(written_plans).splitlines()
+    assert sum("FileScan" in line and "show_tvdb#" in line for line in lines) == 1
+
+    empty = Logs.open(spark, write_tables(tmp_path / "empty"))
+    assert dirty.with_pending_work(empty).isEmpty()
 
 
 def test_ties_are_followed_to_their_end(spark):

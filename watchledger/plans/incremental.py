@@ -75,10 +75,11 @@ class IncrementalRun(sync.SyncRun):
     def _plan(self, draft: Store) -> dict[str, sync.Step]:
         ordinary = super()._plan(draft) | {"load": sync.stage}
         before = {"take in": self._take_in, "count arrivals": _count_arrivals}
+        review = {"review": lambda logs: self._review(logs, draft.progress["first made id"])}
         if not self._is_settled:
-            return before | ordinary | {"review": self._review, "lay out": self._lay_out}
+            return before | ordinary | review | {"lay out": self._lay_out}
         narrowing = {"choose": self._choose, "narrow": self._narrow}
-        return before | narrowing | ordinary | {"review": self._review, "merge": self._merge}
+        return before | narrowing | ordinary | review | {"merge": self._merge}
 
     def _publication(self, draft: Store) -> Change:
         change = super()._publication(draft)
@@ -166,7 +167,7 @@ class IncrementalRun(sync.SyncRun):
         loaded = {new: _last_folder(logs.tables.files[name]) for name, new in _NEW_PLAYS.items()}
         return Change(replace=rows, adopt=loaded)
 
-    def _review(self, logs: Logs) -> Change:
+    def _review(self, logs: Logs, first_made_id: int | None) -> Change:
         """Note what the next run has to know of the reworked accounts, and count their changes."""
         old_pairs = logs.ledger.limit(0)
         if _CHOSEN in logs.tables:
@@ -174,9 +175,11 @@ class IncrementalRun(sync.SyncRun):
         elif "pair_ledger" in self.store.tables:
             old_pairs = self.store.tables["pair_ledger"]
 
+        # A made view's id stays in use and lies above all older ones, whose files need no reading.
         known = self._known_progress()
+        view_id = max(known.get(sync.VIEW_IDS, 0), first_made_id or 0)
         used = {
-            sync.VIEW_IDS: steps.used_view_ids(logs, known.get(sync.VIEW_IDS, 0)),
+            sync.VIEW_IDS: steps.used_view_ids(logs, view_id),
             sync.STATE_IDS: steps.used_state_ids(logs, known.get(sync.STATE_IDS, 0)),
         }
         return Change(
