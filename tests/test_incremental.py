@@ -21,6 +21,7 @@ from tests.helpers import (
     movie,
     page,
     pair,
+    plan_of,
     scanned,
     values,
     view,
@@ -362,6 +363,50 @@ def test_pending_work_is_found_in_one_pass_over_the_history(spark, tmp_path, wri
     assert dirty.with_pending_work(empty).isEmpty()
 
 
+@pytest.mark.parametrize(("hold", "pending"), [(False, [2, 4]), (True, [4])])
+def test_a_run_is_reviewed_from_the_rows_that_it_set_apart(
+    spark, tmp_path, written_plans, hold, pending
+):
+    # The views of accounts 2 and 3 cannot pair, nor can the plays of 4 and 5. 3 and 5 are busy.
+    twice = movie(4, None, account_id=4)
+    location = write_tables(
+        tmp_path / "in",
+        server_accounts=[account(n) for n in range(1, 7)],
+        server_sessions=[{"session_id": n, "server_id": n} for n in (3, 5)],
+        server_views=[
+            *(view(10), view(20, None, account_id=2), view(30, None, account_id=3)),
+            view(70, account_id=None, guid=None),
+        ],
+        history_movies=[
+            *(movie(n, account_id=n) for n in (1, 2, 3, 6)),
+            *(twice, twice, movie(5, None, account_id=5), movie(7, account_id=None, imdb=None)),
+        ],
+        pair_ledger=[pair(90, 9) | {"date_added": RUN_TIME}],
+        library_items=[item(1)],
+    )
+    settings = Settings(output=str(tmp_path / "store"), hold_unsafe_deletions=hold)
+    run_at(spark, location, settings, IncrementalRun).advance("log")
+    written_plans.clear()
+    tables = run_at(spark, location, settings, IncrementalRun).advance("review")
+    assert "show_tvdb#" not in "".join(written_plans)
+    assert values(tables["pending_accounts"], "account_id") == pending
+    assert values(dirty.with_pending_work(Logs(tables, settings)), "account_id") == pending
+    paired = tables["account_counters"].where("pairs_added > 0")
+    assert values(paired, "account_id", "pairs_added") == [(1, 1), (6, 1)]
+
+
+def test_ties_are_found_in_one_pass_over_the_ledger(spark, tmp_path):
+    location = write_tables(
+        tmp_path,
+        server_views=[view(10, account_id=None), view(1, account_id=4), view(None, account_id=5)],
+        pair_ledger=[pair(10, 1), pair(10, 1), pair(None, None, 6)],
+        history_movies=[movie(1, account_id=2)],
+    )
+    ties = dirty.ties(Logs.open(spark, location))
+    assert plan_of(ties).count("FileScan") == 5
+    assert values(ties, "account_id", "tied_to") == [(1, 2), (1, None), (2, 1), (None, 1)]
+
+
 def test_ties_are_followed_to_their_end(spark):
     edges = [(1, 2), (2, None), (None, 4), (5, 6)]
     edges += [edge[::-1] for edge in edges]

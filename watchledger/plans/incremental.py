@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 from watchledger import schemas
 from watchledger.files import digest
 from watchledger.functions import times
+from watchledger.operators.id_sets import only_ids, without_ids
 from watchledger.operators.skew import estimated_bytes
 from watchledger.plans import safeguards, steps, sync
 from watchledger.reconcile import dirty
 from watchledger.reconcile.downloads import IS_AUTH_FAILURE
 from watchledger.reconcile.logs import Logs
+from watchledger.reconcile.unpaired import Unpaired
 from watchledger.scratch import materialize, totals_of
 from watchledger.sources.buckets import NO_ACCOUNT, AccountBuckets, have_room, within, without
 from watchledger.sources.store import Change, Position, Store
@@ -51,7 +53,8 @@ COUNTERS = (
 
 _CHOSEN, _ARRIVALS = "chosen_accounts", "arrivals"
 _NEW_PLAYS = {name: f"new_{name}" for name in schemas.HISTORY_TABLES.values()}
-_WORK = (_CHOSEN, _ARRIVALS, *_NEW_PLAYS.values())
+_OLD_PAIRS, _FREE_BEFORE, _FREE_AFTER = "old_pairs", "free_before_pairing", "free_after_pairing"
+_WORK = (_CHOSEN, _ARRIVALS, *_NEW_PLAYS.values(), _OLD_PAIRS, _FREE_BEFORE, _FREE_AFTER)
 _BUCKETS, _SETTLED = "account buckets", "settled"
 
 _BYTES_PER_BUCKET = 1 << 28
@@ -74,6 +77,11 @@ class IncrementalRun(sync.SyncRun):
 
     def _plan(self, draft: Store) -> dict[str, sync.Step]:
         ordinary = super()._plan(draft) | {"load": sync.stage}
+        ordinary |= {
+            "release": _keeping(ordinary["release"], "pair_ledger", _OLD_PAIRS),
+            "queue": _keeping(ordinary["queue"], "unpaired", _FREE_BEFORE),
+            "set apart again": _keeping(ordinary["set apart again"], "unpaired", _FREE_AFTER),
+        }
         before = {"take in": self._take_in, "count arrivals": _count_arrivals}
         review = {"review": lambda logs: self._review(logs, draft.progress["first made id"])}
         if not self._is_settled:
@@ -169,12 +177,6 @@ class IncrementalRun(sync.SyncRun):
 
     def _review(self, logs: Logs, first_made_id: int | None) -> Change:
         """Note what the next run has to know of the reworked accounts, and count their changes."""
-        old_pairs = logs.ledger.limit(0)
-        if _CHOSEN in logs.tables:
-            old_pairs = _in_buckets(self.store.tables, "pair_ledger", self._chosen_buckets(logs))
-        elif "pair_ledger" in self.store.tables:
-            old_pairs = self.store.tables["pair_ledger"]
-
         # A made view's id stays in use and lies above all older ones, whose files need no reading.
         known = self._known_progress()
         view_id = max(known.get(sync.VIEW_IDS, 0), first_made_id or 0)
@@ -184,7 +186,7 @@ class IncrementalRun(sync.SyncRun):
         }
         return Change(
             replace={"account_ties": _all_ties(logs), "pending_accounts": _pending(logs)},
-            append={"account_counters": _account_counters(logs, old_pairs)},
+            append={"account_counters": _account_counters(logs)},
             progress={key: totals_of(ids, top="max(id)")["top"] for key, ids in used.items()},
         )
 
@@ -244,6 +246,11 @@ class IncrementalRun(sync.SyncRun):
         return changed
 
 
+def _keeping(step: sync.Step, table: str, name: str) -> sync.Step:
+    """A step that also keeps a table as it found it, under another name and without a copy."""
+    return lambda logs: step(logs) | Change(adopt={name: logs.tables.files[table]})
+
+
 def _account_tables(tables: Tables) -> list[str]:
     return [name for name in ACCOUNT_TABLES if name in tables]
 
@@ -256,6 +263,12 @@ def _last_folder(files: TableFiles) -> TableFiles:
     return replace(files, paths=files.paths[-1:])
 
 
+def _unshared(tables: Tables, name: str, other: str) -> DataFrame:
+    """The rows in those folders of a table that another version of it does not have."""
+    files, shared = tables.files[name], set(tables.files[other].paths)
+    return replace(files, paths=[p for p in files.paths if p not in shared]).read(tables.spark)
+
+
 def _added_rows(logs: Logs) -> dict[str, DataFrame]:
     """All that a run has added to each growing table, and signs of new rows in some others.
 
@@ -282,8 +295,24 @@ def _all_ties(logs: Logs) -> DataFrame:
     return dirty.ties(logs).union(dirty.of_accounts(logs["account_ties"], chosen, "left_anti"))
 
 
+def _left_unpaired(logs: Logs) -> Unpaired:
+    """The unpaired rows of the repaired logs, found among those that the run has set apart.
+
+    A repair leaves an unpaired view staged only if its server is busy or the view is held.
+    """
+    views = Unpaired(logs[_FREE_BEFORE]).views.union(Unpaired(logs["unpaired"]).views)
+    spared = only_ids(views, logs["status"].where("busy"), "account_id")
+    if logs.settings.hold_unsafe_deletions:
+        spared = spared.union(only_ids(views, logs["held_views"], "view_id"))
+    second_pairs = logs.tables.last_written("pair_ledger")
+    return Unpaired.of(
+        without_ids(spared, _unshared(logs.tables, "pair_ledger", _OLD_PAIRS), "view_id"),
+        without_ids(Unpaired(logs[_FREE_AFTER]).plays, second_pairs, "history_id"),
+    )
+
+
 def _pending(logs: Logs) -> DataFrame:
-    accounts = dirty.with_pending_work(logs)
+    accounts = dirty.with_pending_work(logs, _left_unpaired(logs))
     if logs.settings.undo_early_deletions:
         return accounts.union(safeguards.with_views_to_return(logs)).distinct()
     return accounts
@@ -302,9 +331,11 @@ def _count_arrivals(logs: Logs) -> Change:
     return Change(replace={_ARRIVALS: _sum_per_account(responses, plays)})
 
 
-def _account_counters(logs: Logs, old_pairs: DataFrame) -> DataFrame:
+def _account_counters(logs: Logs) -> DataFrame:
     of_run = f"date_added = {times.literal(logs.settings.run_time)}"
-    pairs = logs.ledger.where(of_run).subtract(old_pairs.where(of_run))
+    written = _unshared(logs.tables, "pair_ledger", _OLD_PAIRS)
+    replaced = _unshared(logs.tables, _OLD_PAIRS, "pair_ledger")
+    pairs = written.where(of_run).subtract(replaced.where(of_run))
     views = logs.tables.last_written(steps.CHANGES["server_views"]).selectExpr(
         "account_id",
         "int(change_kind = 'insert') as views_added",

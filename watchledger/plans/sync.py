@@ -27,6 +27,9 @@ from watchledger.sources.tables import TableFiles, Tables
 # The folder of a store in which runs keep their drafts.
 DRAFTS = "runs"
 
+# Goes up when steps hand on other tables than before, so that an older draft is begun anew.
+_DRAFT_FORMAT = 2
+
 # If a draft's progress has these, new views and summaries get ids above them.
 VIEW_IDS, STATE_IDS = "highest view id", "highest state id"
 
@@ -196,7 +199,8 @@ class SyncRun:
 
     def _draft(self) -> Store:
         # Named after the store's version, inputs and rules, an outdated draft is never resumed.
-        given = digest([type(self).__name__, self.settings.rules, sorted(self._sources.items())])
+        kind = type(self).__name__, _DRAFT_FORMAT
+        given = digest([kind, self.settings.rules, sorted(self._sources.items())])
         parts = (*self._identity(), given, self.store.version)
         name = re.sub(r"[^\w-]", "", "{}-{}-{}-from-{}".format(*parts))
         draft = Store(self.store.spark, f"{self.store.root}/{DRAFTS}/{name}")

@@ -8,6 +8,7 @@ since such a view keeps its id only if no other account has it by then.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -97,13 +98,16 @@ def no_longer_shielded(old: DataFrame, new: DataFrame, item_state: DataFrame) ->
     return item_state.select("account_id")
 
 
+@dataclass(frozen=True)
 class _ReconciledLogs(Logs):
     """Logs as a run leaves them. Their few unpaired rows are looked for once and written down."""
 
+    known_unpaired: Unpaired | None = None
+
     @cached_property
     def _unpaired(self) -> Unpaired:
-        unpaired = Unpaired.of(super().unpaired_views, super().unpaired_plays)
-        return Unpaired(materialize(unpaired.rows))
+        free = self.known_unpaired or Unpaired.of(super().unpaired_views, super().unpaired_plays)
+        return Unpaired(materialize(free.rows))
 
     @property
     def unpaired_views(self) -> DataFrame:
@@ -114,12 +118,13 @@ class _ReconciledLogs(Logs):
         return self._unpaired.plays
 
 
-def with_pending_work(logs: Logs) -> DataFrame:
+def with_pending_work(logs: Logs, unpaired: Unpaired | None = None) -> DataFrame:
     """The accounts for which another run would stage a view or queue an action, with no new input.
 
     Everything else that a run does follows from those two, or else it has been done already.
+    A caller that knows the ``unpaired`` rows saves the search for them in both logs and the ledger.
     """
-    logs = _ReconciledLogs(logs.tables, logs.settings, logs.overrides)
+    logs = _ReconciledLogs(logs.tables, logs.settings, logs.overrides, unpaired)
     missing = materialize(logs.missing_plays)
     actions = backfill.with_obstacle(logs.actions(missing), logs.accounts, logs.settings, missing)
     actions = actions.where("obstacle is null")
@@ -142,13 +147,15 @@ def _promising(actions: DataFrame, logs: Logs) -> DataFrame:
 
 def ties(logs: Logs) -> DataFrame:
     """Each ``account_id`` with each account that it is ``tied_to``. An id has only a few rows."""
-    claims = (
-        logs[table].selectExpr(f"{is_view} as is_view", f"{column} as id", "account_id")
-        for is_view, columns in ((True, _view_ids(logs)), (False, _PLAY_IDS))
-        for table, column in columns.items()
-    )
+    sides = {True: _view_ids(logs), False: _PLAY_IDS}
+
+    def claims(table: str) -> DataFrame:
+        ids = [f"{is_view}, {named[table]}" for is_view, named in sides.items() if table in named]
+        stacked = f"stack({len(ids)}, {', '.join(ids)}) as (is_view, id)"
+        return logs[table].selectExpr(stacked, "account_id")
+
     return (
-        reduce(DataFrame.union, claims)
+        reduce(DataFrame.union, map(claims, sides[True] | sides[False]))
         .where("id is not null")
         .groupBy("is_view", "id")
         .agg(F.expr("collect_set(struct(account_id)) as owners"))
