@@ -328,6 +328,8 @@ def test_buckets_that_gain_rows_are_neither_compared_nor_copied(spark, tmp_path,
 
     first, second = run(0), run(1, delivered(5), delivered(5))
     assert set(first.files["history_movies"].paths) < set(second.files["history_movies"].paths)
+    assert set(first.files["pair_ledger"].paths) < set(second.files["pair_ledger"].paths)
+    assert values(second["pair_ledger"], "history_id") == [1, 5]
     assert not {"watched_at", "viewed_at", "view_id", "view_count"} & set(compared)
     assert values(second["history_movies"], "id") == [1, 2, 2, 3, 4, 5]
 

@@ -14,7 +14,7 @@ from watchledger.plans.safeguards import early_deletions, heal_ledger
 from watchledger.reconcile import backfill, history, linking, repair
 from watchledger.reconcile.logs import Logs
 from watchledger.reconcile.unpaired import Unpaired
-from watchledger.scratch import materialize
+from watchledger.scratch import fresh_path, materialize
 from watchledger.session import configured
 from watchledger.sources.buckets import AccountBuckets, within
 from watchledger.sources.store import Change, Store
@@ -140,6 +140,25 @@ def test_only_the_made_views_are_compared_with_a_snapshot(spark, logs_of):
     assert values(gone, "view_id") == [0, 1]
 
 
+@pytest.mark.parametrize(("staged", "paired"), [([], []), ([9], []), ([], [9])])
+def test_tables_are_copied_only_for_released_views_that_they_name(spark, logs_of, staged, paired):
+    logs = logs_of(
+        server_views=[helpers.view(1)],
+        staged_views=[helpers.view(n) for n in (1, 1, None, *staged)],
+        pair_ledger=[helpers.pair(n, n) for n in (1, None, *paired)],
+    )
+    made = spark.sql("values 1L, 9L, 9L, null as made(view_id)")
+    actions = {"applied_actions": steps.shaped_as("applied_actions", made)}
+    store = Store(spark, fresh_path(spark, "store"))
+    before = store.commit(Change(adopt=logs.tables.files, replace=actions))
+    after = store.commit(steps.release_backfills(Logs(before)))
+    assert values(after["applied_actions"], "view_id") == [1, None, None, None]
+    assert values(after["staged_views"], "id") == [1, 1, None]
+    assert values(after["pair_ledger"], "view_id") == [1, None]
+    for name in ("staged_views", "pair_ledger"):
+        assert (after.files[name] != before.files[name]) == bool(staged or paired)
+
+
 def test_deleted_views_return_without_a_shuffle_of_all_ids_in_use(logs_of, written_plans):
     deleted = helpers.view(7, guid=helpers.guid("imdb://late"), deleted_at=helpers.local(60))
     logs = logs_of(

stream_sync: stop copying a ledger that loses no pair

Symptom: A batch copied the staged views and the ledger to release made views that neither table held, and then rewrote whole ledger buckets to add a few pairs.
Evidence: At sf0.01 the second batch read and wrote 5,550 rows of those tables for 35 made views that a repair had already deleted.
Fix: Both tables are copied only if a key lookup finds a released view in one of them. A ledger that has only grown gets its new pairs as further folders of its buckets.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 4542 -> 4190 s, shuffle 4.57 -> 4.44 GB, spill 0.00 -> 0.00 GB, read 12.72 -> 10.35 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 384 -> 384 MB; at 6 GB of input CPU 16537 -> 12848 s, shuffle 65.15 -> 62.59 GB, spill 1.53 -> 1.78 GB, read 77.03 -> 63.03 GB, longest task 77 -> 54 s, peak JVM execution memory of a task 939 -> 939 MB; with hot keys, at 1 GB of input CPU 5091 -> 3804 s, shuffle 5.46 -> 5.30 GB, spill 0.00 -> 0.00 GB, read 14.54 -> 11.73 GB, longest task 23 -> 25 s, peak JVM execution memory of a task 384 -> 384 MB.

@@ -207,7 +207,7 @@ class IncrementalRun(sync.SyncRun):
             kept[name] = stored.files[name]
             if not changed:
                 continue
-            if self._only_grows(name) and have_room(kept[name], changed):
+            if self._only_grows(logs, name) and have_room(kept[name], changed):
                 rows = added[name]
             else:
                 kept[name] = without(kept[name], changed)
@@ -217,7 +217,9 @@ class IncrementalRun(sync.SyncRun):
             written[name] = self._buckets.laid_out(rows)
         return Change(adopt=kept, append=written)
 
-    def _only_grows(self, name: str) -> bool:
+    def _only_grows(self, logs: Logs, name: str) -> bool:
+        if name == "pair_ledger":
+            return _kept_all_pairs(logs.tables)
         return name in _GROWING_TABLES and name not in self.inputs
 
     def _changed_buckets(self, logs: Logs, added: Mapping[str, DataFrame]) -> dict[str, set[int]]:
@@ -239,7 +241,7 @@ class IncrementalRun(sync.SyncRun):
         compared = {
             name: differences(name, unsure)
             for name, known in changed.items()
-            if not self._only_grows(name) and (unsure := buckets - known)
+            if not self._only_grows(logs, name) and (unsure := buckets - known)
         }
         if compared:
             note(compared)
@@ -269,6 +271,11 @@ def _unshared(tables: Tables, name: str, other: str) -> DataFrame:
     return replace(files, paths=[p for p in files.paths if p not in shared]).read(tables.spark)
 
 
+def _kept_all_pairs(tables: Tables) -> bool:
+    """Whether a run has only added to the ledger, which it writes anew to release a pair."""
+    return set(tables.files[_OLD_PAIRS].paths) <= set(tables.files["pair_ledger"].paths)
+
+
 def _added_rows(logs: Logs) -> dict[str, DataFrame]:
     """All that a run has added to each growing table, and signs of new rows in some others.
 
@@ -277,12 +284,15 @@ def _added_rows(logs: Logs) -> dict[str, DataFrame]:
     """
     written, chosen = logs.tables.last_written, logs[_CHOSEN]
     of_made_views = ("server_views", "staged_views", "pair_ledger", "applied_actions")
-    return {
+    added = {
         **{name: dirty.of_accounts(logs[new], chosen) for name, new in _NEW_PLAYS.items()},
         "outbox": written("outbox"),
         **dict.fromkeys(of_made_views, written("pair_ledger")),
         "item_state": written(steps.CHANGES["item_state"]).where("change_kind = 'insert'"),
     }
+    if _kept_all_pairs(logs.tables):
+        added["pair_ledger"] = _unshared(logs.tables, "pair_ledger", _OLD_PAIRS)
+    return added
 
 
 def _all_ties(logs: Logs) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from watchledger import schemas
 from watchledger.functions import times
 from watchledger.operators.id_sets import without_ids
-from watchledger.operators.keyed import absent_from, may_be_in
+from watchledger.operators.keyed import absent_from, may_be_in, narrowed_to
 from watchledger.operators.skew import fits_one_task
 from watchledger.reconcile import backfill, downloads, history, repair
 from watchledger.reconcile.logs import Logs
@@ -180,6 +180,8 @@ def release_backfills(logs: Logs) -> Change:
     A made view only stands in for the one that its server logs, under an id of its own, when it
     carries out the action. With the stand-in's staged row and pair gone, that view is staged and
     paired like any other, and a play whose action was never carried out is queued again.
+
+    Made views that a repair deleted have no staged row or pair; neither table is copied for them.
     """
     if "applied_actions" not in logs.tables:
         return Change()
@@ -189,15 +191,16 @@ def release_backfills(logs: Logs) -> Change:
         return Change()
     standing = applied.where("view_id is not null")
     released = standing.join(gone, "view_id", "left_semi").drop("view_id")
-    return Change(
-        replace={
-            "staged_views": without_ids(staged, gone.toDF("id"), "id"),
-            "pair_ledger": without_ids(logs.ledger, gone, "view_id"),
-            "applied_actions": applied.where("view_id is null")
-            .union(absent_from(standing, gone, ["view_id"]))
-            .union(shaped_as("applied_actions", released)),
-        }
-    )
+    tables = {
+        "applied_actions": applied.where("view_id is null")
+        .union(absent_from(standing, gone, ["view_id"]))
+        .union(shaped_as("applied_actions", released))
+    }
+    named = staged.selectExpr("id as view_id").union(logs.ledger.select("view_id"))
+    if not narrowed_to(named, gone, "view_id").isEmpty():
+        tables["staged_views"] = without_ids(staged, gone.toDF("id"), "id")
+        tables["pair_ledger"] = without_ids(logs.ledger, gone, "view_id")
+    return Change(replace=tables)
 
 
 def repair_server_views(
