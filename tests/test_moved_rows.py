@@ -1,13 +1,15 @@
 """The steps of a run leave wide rows where they are, even if no table may be broadcast."""
 
 import re
+from dataclasses import replace
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests import helpers
 from tests.helpers import assert_same_rows, plan_of, values
-from watchledger.jobs.sync import repaired_view_changes
+from watchledger.jobs.sync import repaired_view_changes, run_at
 from watchledger.plans import maintenance, steps
 from watchledger.plans.handover import apply_changes
 from watchledger.plans.safeguards import early_deletions, heal_ledger
@@ -16,6 +18,7 @@ from watchledger.reconcile.logs import Logs
 from watchledger.reconcile.unpaired import Unpaired
 from watchledger.scratch import fresh_path, materialize
 from watchledger.session import configured
+from watchledger.settings import Settings
 from watchledger.sources.buckets import AccountBuckets, within
 from watchledger.sources.store import Change, Store
 from watchledger.streaming.runner import Inbox
@@ -194,6 +197,30 @@ def test_plays_without_a_view_are_not_shuffled_to_be_found_missing(few_linked):
     assert values(few_linked.missing_plays, "kind", "history_id") == expected
 
 
+def test_rows_that_have_paired_are_not_read_with_those_left(spark, logs_of):
+    logs = logs_of(staged_views=[*many_views(), helpers.view(499), helpers.view(None, guid=None)])
+    pairs = spark.range(499).selectExpr("id as view_id", "id as history_id", "id % 2 as time_diff")
+    inexact, left = Unpaired.of(logs.views, logs.plays).after(pairs)
+    views = left.views
+    assert len(views.collect()) == helpers.scanned(views, "numOutputRows", "link") == 3
+    assert values(left.views, "view_id") == [499, 499, None]
+    assert values(inexact.views, "view_id") == [*range(1, 500, 2), 499, None]
+    assert left.plays.isEmpty()
+
+
+def test_a_run_without_new_pages_leaves_the_history_as_it_is(spark, tmp_path):
+    pages = [helpers.page(1, [{"id": 1}, {"id": 1}, {}]), helpers.page(2, None)]
+    location = helpers.write_tables(tmp_path / "in", history_pages=pages)
+    first = Settings(output=str(tmp_path / "store"))
+    second = replace(first, run_time=first.run_time + timedelta(1))
+    before, after = (run_at(spark, location, settings).finish() for settings in (first, second))
+    for name in ("history_movies", "history_episodes", "quarantine", "received_responses"):
+        assert after.files[name] == before.files[name]
+    assert values(after["history_movies"], "id") == [1]
+    found = after.appended_since(before, "run_log").where("counter like '%found'")
+    assert values(found, "counter", "total") == [("episodes_found", 0), ("movies_found", 0)]
+
+
 def test_a_preview_compares_only_the_views_that_change(spark, logs_of, tmp_path):
     logs = logs_of(
         server_views=[*many_views(), helpers.view(900, account_id=2)],
